@@ -1,0 +1 @@
+"""Quality measures for hold-out predictions."""

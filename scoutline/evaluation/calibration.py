@@ -1,0 +1,148 @@
+"""How well predicted probabilities agree with observed rates, and how to make them agree better."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.evaluation.curves import score_levels
+from scoutline.evaluation.predictions import CLASS_KEYS, per_model
+from scoutline.operators.joins import fetch_small, local_table
+from scoutline.operators.statistics import histogram
+from scoutline.sources.storage import checkpoint
+
+# Scores are limited to this range before their log-odds are taken.
+SCORE_LIMITS = (0.000001, 0.999999)
+MAX_RUNS = 100_000
+MAX_NEWTON_STEPS = 100
+
+
+def calibration_bins(scores: DataFrame, match_bins: int = 10, roi_bins: int = 8) -> DataFrame:
+    """Mean probability and observed rate of ``class_scores`` in each non-empty equal bin of [0, 1].
+
+    A probability on an edge falls in the lower bin.
+    """
+    edges_below = " + ".join(f"int({edge} / bins < score)" for edge in range(1, max(match_bins, roi_bins) + 1))
+    return (
+        scores.withColumn("bins", per_model(match_bins, roi_bins))
+        .groupBy(*CLASS_KEYS, F.expr(edges_below).alias("bin"))
+        .agg(
+            F.count("*").alias("creators"),
+            F.avg("score").alias("mean_probability"),
+            F.expr("avg(int(positive)) AS observed_rate"),
+        )
+    )
+
+
+def calibration_errors(bins: DataFrame) -> DataFrame:
+    """The expected calibration error: the mean gap of ``calibration_bins``, weighted by their rows."""
+    return bins.groupBy(*CLASS_KEYS).agg(
+        F.sum("creators").alias("creators"),
+        F.expr("sum(creators * abs(mean_probability - observed_rate)) / sum(creators) AS ece"),
+    )
+
+
+def score_histograms(scores: DataFrame, match_bins: int = 30, roi_bins: int = 20) -> DataFrame:
+    """How ``class_scores`` spread within each actual class, each group over its own range."""
+    counts = histogram(scores, [*CLASS_KEYS, "actual"], F.col("score"), per_model(match_bins, roi_bins))
+    return counts.withColumnRenamed("rows", "creators")
+
+
+@dataclass
+class _SigmoidFit:
+    """Newton's method with step halving for one run, on standardised log-odds."""
+
+    run: dict
+    best: np.ndarray
+    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    loss: float = math.inf
+    brier: float = math.nan
+    settled: bool = False
+
+    def trial(self) -> dict:
+        slope, intercept = map(float, self.best + self.step)
+        return self.run | {"slope": slope, "intercept": intercept}
+
+    def learn(self, sums: dict) -> None:
+        """Take the trial if it did no worse, and aim the next one."""
+        if sums["loss"] > self.loss * (1 + 1e-12):
+            self.step = self.step / 2
+            return
+        self.best, self.loss, self.brier = self.best + self.step, sums["loss"], sums["brier"]
+        self.step = -np.linalg.lstsq(np.array(sums["hessian"]), np.array(sums["gradient"]), rcond=None)[0]
+        self.settled = bool(np.abs(self.step).max() <= 1e-10 * max(1.0, np.abs(self.best).max()))
+
+    def result(self) -> dict:
+        slope = float(self.best[0]) / self.run["spread"]
+        intercept = float(self.best[1]) - slope * self.run["centre"]
+        return self.run | {"slope": slope, "intercept": intercept, "brier_after": self.brier}
+
+
+def platt_scaling(scores: DataFrame) -> DataFrame:
+    """Fit per run a sigmoid of the log-odds to Platt's smoothed targets (Platt, 1999).
+
+    Runs need both labels and two distinct scores. All runs are fitted together: each Newton step is
+    one aggregation over the distinct scores and brings back a handful of sums per run.
+    """
+    spark = scores.sparkSession
+    limited = "least(greatest(score, {}D), {}D)".format(*SCORE_LIMITS)
+    levels = checkpoint(
+        score_levels(scores, ["run_name"]).selectExpr(
+            "*", "positives + negatives AS rows", f"ln({limited} / (1 - {limited})) AS log_odds"
+        )
+    )
+    runs = levels.groupBy("run_name").agg(
+        F.sum("rows").alias("creators"),
+        F.avg("log_odds").alias("centre"),
+        F.expr("max(log_odds) - min(log_odds) AS spread"),
+        F.expr("least(sum(positives), sum(negatives)) AS rarer_label"),
+        F.expr("(sum(positives) + 1) / (sum(positives) + 2) AS high_target"),
+        F.expr("1 / (sum(negatives) + 2) AS low_target"),
+        F.expr("ln((sum(positives) + 1) / (sum(negatives) + 1)) AS prior"),
+        F.expr(f"{_brier('score')} AS brier_before"),
+    )
+    fits = {
+        run["run_name"]: _SigmoidFit(run, np.array([0.0, run["prior"]]))
+        for run in fetch_small(runs.where("rarer_label > 0 AND spread > 0"), MAX_RUNS, "runs").to_pylist()
+    }
+    for _ in range(MAX_NEWTON_STEPS):
+        trials = [fit.trial() for fit in fits.values() if not fit.settled]
+        if not trials:
+            columns = "creators bigint, slope double, intercept double, brier_before double, brier_after double"
+            return local_table(spark, [fit.result() for fit in fits.values()], f"run_name string, {columns}")
+        for sums in fetch_small(_newton_sums(levels, trials), MAX_RUNS, "runs").to_pylist():
+            fits[sums["run_name"]].learn(sums)
+    raise ArithmeticError(f"Platt scaling did not settle in {MAX_NEWTON_STEPS} steps")
+
+
+def _brier(score: str) -> str:
+    return f"sum(positives * (1 - {score}) * (1 - {score}) + negatives * {score} * {score}) / sum(rows)"
+
+
+def _newton_sums(levels: DataFrame, trials: list[dict]) -> DataFrame:
+    """Per trial, the cross-entropy with its gradient and Hessian, and the calibrated Brier score."""
+    numbers = ("slope", "intercept", "centre", "spread", "high_target", "low_target")
+    schema = ", ".join(["run_name string", *(f"{name} double" for name in numbers)])
+    return (
+        levels.join(F.broadcast(local_table(levels.sparkSession, trials, schema)), "run_name")
+        .selectExpr(
+            "*",
+            "(log_odds - centre) / spread AS x",
+            "slope * x + intercept AS margin",
+            "1 / (1 + exp(-margin)) AS p",
+            "positives * high_target + negatives * low_target AS targets",
+            "rows * p - targets AS miss",
+            "rows * p * (1 - p) AS bend",
+        )
+        .groupBy("run_name")
+        .agg(
+            F.expr("sum(rows * (greatest(margin, 0) + log1p(exp(-abs(margin)))) - targets * margin) AS loss"),
+            F.expr("array(sum(miss * x), sum(miss)) AS gradient"),
+            F.expr("array(array(sum(bend * x * x), sum(bend * x)), array(sum(bend * x), sum(bend))) AS hessian"),
+            F.expr(f"{_brier('p')} AS brier"),
+        )
+    )

@@ -1,0 +1,80 @@
+"""Measures of the predicted class: confusion matrices, precision, recall and F1."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.evaluation.predictions import RUN_KEYS, per_model
+from scoutline.schemas import MATCH, ROI
+
+CLASS_MEASURES = ("precision", "recall", "f1")
+
+
+def confusion_matrices(predictions: DataFrame) -> DataFrame:
+    """One row per run and model: its ``creators``, and ``matrix[actual][predicted]`` with every cell."""
+    rows = (
+        ", ".join(f"count_if(actual = {actual} AND predicted = {predicted})" for predicted in ROI.classes)
+        for actual in ROI.classes
+    )
+    grid = ", ".join(f"array({row})" for row in rows)
+    return (
+        predictions.groupBy(*RUN_KEYS)
+        .agg(F.count("*").alias("creators"), F.expr(f"array({grid}) AS grid"))
+        .withColumn("classes", per_model(len(MATCH.classes), len(ROI.classes)))
+        .selectExpr(*RUN_KEYS, "creators", "transform(slice(grid, 1, classes), row -> slice(row, 1, classes)) AS matrix")
+    )
+
+
+def confusion_cells(predictions: DataFrame) -> DataFrame:
+    """One row per cell of each confusion matrix, with its count and its percent of all rows."""
+    return (
+        confusion_matrices(predictions)
+        .selectExpr(*RUN_KEYS, "creators AS total", "posexplode(matrix) AS (actual, row)")
+        .selectExpr("*", "posexplode(row) AS (predicted, creators)")
+        .selectExpr(*RUN_KEYS, "actual", "predicted", "creators", "100 * creators / total AS percent")
+    )
+
+
+def class_measures(predictions: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and support of every class, even an absent one. Zero denominators give 0.
+
+    Each row also repeats the ``creators``, ``accuracy`` and ``matrix`` of its run and model.
+    """
+    return (
+        confusion_matrices(predictions)
+        .selectExpr(
+            "*",
+            "aggregate(transform(matrix, (row, i) -> row[i]), 0L, (sum, n) -> sum + n) / creators AS accuracy",
+            "posexplode(matrix) AS (class_no, actuals)",
+        )
+        .selectExpr(
+            "*",
+            "actuals[class_no] AS hits",
+            "aggregate(actuals, 0L, (sum, n) -> sum + n) AS support",
+            "aggregate(matrix, 0L, (sum, row) -> sum + row[class_no]) AS chosen",
+        )
+        .selectExpr(
+            *RUN_KEYS,
+            "class_no",
+            "hits / greatest(chosen, 1) AS precision",
+            "hits / greatest(support, 1) AS recall",
+            "2 * hits / greatest(chosen + support, 1) AS f1",
+            "support",
+            "creators",
+            "accuracy",
+            "matrix",
+        )
+    )
+
+
+def classification_report(predictions: DataFrame) -> DataFrame:
+    """The measures of each class as an ``entry``, followed by their 'macro' and 'weighted' means."""
+    weighted = class_measures(predictions).selectExpr(
+        "*", "stack(3, string(class_no), 1L, 'macro', 1L, 'weighted', support) AS (entry, weight)"
+    )
+    return weighted.groupBy(*RUN_KEYS, "entry").agg(
+        *(F.expr(f"sum({measure} * weight) / sum(weight) AS {measure}") for measure in CLASS_MEASURES),
+        F.sum("support").alias("support"),
+        F.max("accuracy").alias("accuracy"),
+    )

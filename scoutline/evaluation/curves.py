@@ -1,0 +1,170 @@
+"""Measures of ranking quality: ROC and precision-recall curves, their areas and the best threshold.
+
+All take rows with a ``score``, a boolean ``positive`` and the ``keys`` of their curve. Rows are
+first counted per distinct score, and the running counts are taken in slices, so a curve is exact
+however many rows it has. Products of counts are formed as doubles or decimals, since they outgrow
+64 bits at a few billion rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.operators.joins import broadcast_if_small
+from scoutline.operators.ranking import OrderedGroups, latest
+from scoutline.sources.storage import checkpoint
+
+HAS_BOTH_LABELS = "total_positives > 0 AND total_negatives > 0"
+RATES = ("running_positives / total_positives AS tpr", "running_negatives / total_negatives AS fpr")
+
+# The estimates use 2 ** 11 - 1 edges per curve (16 KB), so few curves' edges make a broadcast.
+EDGE_BITS = 11
+EDGE_ACCURACY = 20_000
+MAX_BROADCAST_CURVES = 1_000
+
+
+def score_levels(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The numbers of ``positives`` and ``negatives`` at each distinct score."""
+    return scores.groupBy(*keys, "score").agg(
+        F.expr("count_if(positive) AS positives"), F.expr("count_if(NOT positive) AS negatives")
+    )
+
+
+def _from_highest(scores: DataFrame, keys: Sequence[str]) -> OrderedGroups:
+    return OrderedGroups.by_range(score_levels(scores, keys), keys, [F.desc("score")])
+
+
+def _accumulated(levels: OrderedGroups, points: str = "1") -> DataFrame:
+    return levels.with_totals(positives=F.col("positives"), negatives=F.col("negatives"), points=F.expr(points)).rows
+
+
+def _areas(levels: OrderedGroups, keys: Sequence[str]) -> DataFrame:
+    return (
+        _accumulated(levels)
+        .groupBy(*keys)
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.expr("sum(negatives * (running_positives - positives / 2)) AS wins"),
+            F.expr("sum(positives * (running_positives / (running_positives + running_negatives))) AS precisions"),
+            F.expr("sum(positives * (1 - score) * (1 - score) + negatives * score * score) AS squared_errors"),
+        )
+        .selectExpr(
+            *keys,
+            "positives",
+            "negatives",
+            "try_divide(wins, double(positives) * negatives) AS roc_auc",
+            "try_divide(precisions, positives) AS average_precision",
+            "squared_errors / (positives + negatives) AS brier",
+        )
+    )
+
+
+def ranking_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per curve: ``positives``, ``negatives``, ``roc_auc``, ``average_precision`` and ``brier``.
+
+    Ties count half in the ROC area, which is null if a label is missing. Average precision is the
+    step sum, not a trapezoid area, and is null without positives.
+    """
+    return _areas(_from_highest(scores, keys), keys)
+
+
+def _with_start(points: DataFrame, **start: str) -> DataFrame:
+    """Put a point 0 with the given SQL values and no threshold before each curve's first point."""
+    start = {"point_no": "0", "threshold": "NULL", **start}
+    return (
+        points.withColumn("_start", F.expr("explode(IF(point_no = 1, array(true, false), array(false)))"))
+        .withColumns({name: F.expr(f"IF(_start, {value}, {name})") for name, value in start.items()})
+        .drop("_start")
+    )
+
+
+def _roc_points(levels: OrderedGroups, keys: Sequence[str]) -> DataFrame:
+    step = F.struct("positives", "negatives")
+    marked = levels.with_neighbours(step, "previous_step", "next_step")
+    kept = "previous_step IS NULL OR NOT next_step <=> struct(positives, negatives)"
+    points = (
+        _accumulated(marked, points=f"int({kept})")
+        .where(f"({kept}) AND {HAS_BOTH_LABELS}")
+        .selectExpr(
+            *keys,
+            "running_points AS point_no",
+            "score AS threshold",
+            "running_positives AS true_positives",
+            "running_negatives AS false_positives",
+            *RATES,
+        )
+    )
+    return _with_start(points, true_positives="0", false_positives="0", tpr="0", fpr="0")
+
+
+def roc_curves(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ROC curve of every group with both labels, from (0, 0), without points amid equal steps."""
+    return _roc_points(_from_highest(scores, keys), keys)
+
+
+def roc_curves_with_area(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``roc_curves`` with each curve's area as ``auc`` on all its points."""
+    levels = _from_highest(scores, keys)
+    areas = _areas(levels, keys).selectExpr(*keys, "roc_auc AS auc")
+    return _roc_points(levels, keys).join(broadcast_if_small(areas), list(keys))
+
+
+def precision_recall_curves(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Precision and recall at every distinct score, with the share of positives as ``baseline``."""
+    points = (
+        _accumulated(_from_highest(scores, keys))
+        .where("total_positives > 0")
+        .selectExpr(
+            *keys,
+            "running_points AS point_no",
+            "score AS threshold",
+            "running_positives / (running_positives + running_negatives) AS precision",
+            "running_positives / total_positives AS recall",
+            "total_positives / (total_positives + total_negatives) AS baseline",
+        )
+    )
+    return _with_start(points, precision="1", recall="0")
+
+
+def best_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The threshold with the greatest ``tpr - fpr`` (Youden's J), the highest one on a tie.
+
+    J is compared as an exact fraction. If it is never above 0, the threshold is null.
+    """
+    lead = """CAST(running_positives AS decimal(18)) * CAST(total_negatives AS decimal(18))
+        - CAST(running_negatives AS decimal(18)) * CAST(total_positives AS decimal(18)) AS lead"""
+    points = _accumulated(_from_highest(scores, keys)).where(HAS_BOTH_LABELS).selectExpr(*keys, "score", lead, *RATES)
+    return (
+        latest(points, keys, ["lead", "score"])
+        .selectExpr(
+            *keys, "IF(lead > 0, score, NULL) AS threshold", "IF(lead > 0, tpr, 0) AS tpr", "IF(lead > 0, fpr, 0) AS fpr"
+        )
+        .withColumn("youden_j", F.expr("tpr - fpr"))
+    )
+
+
+def estimated_ranking_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """ROC area and average precision within 0.005, without sorting or shuffling the scores.
+
+    Edges are sketched quantiles of the positives' scores, so they follow any crowding. Each edge is
+    a bin of its own, which keeps ties exact, and between two edges lies at most a share d < 0.0006
+    of the positives. Taking such a gap as one tie moves the ROC area by at most d / 2, and average
+    precision by at most d * (3 + ln(1 / d) / 2), about 0.004.
+    """
+    scores = checkpoint(scores.select(*keys, "score", "positive"))
+    shares = ", ".join(f"{edge / 2**EDGE_BITS}D" for edge in range(1, 2**EDGE_BITS))
+    edges = scores.groupBy(*keys).agg(
+        F.expr(f"percentile_approx(IF(positive, score, NULL), array({shares}), {EDGE_ACCURACY}) AS edges")
+    )
+    placed = scores.join(broadcast_if_small(edges.where("edges IS NOT NULL"), MAX_BROADCAST_CURVES), list(keys))
+    # A binary search, one bit per step, for the number of edges at or below the score.
+    placed = placed.withColumn("below", F.lit(0))
+    for bit in reversed(range(EDGE_BITS)):
+        placed = placed.withColumn("below", F.expr(f"below + IF(edges[below + {2**bit - 1}] <= score, {2**bit}, 0)"))
+    binned = placed.withColumn("score", F.expr("below + IF(get(edges, below - 1) = score, 0D, 0.5D)"))
+    levels = OrderedGroups.unsliced(score_levels(binned, keys), keys, [F.desc("score")])
+    return _areas(levels, keys).where("negatives > 0").drop("brier")

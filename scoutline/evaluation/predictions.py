@@ -1,0 +1,68 @@
+"""The shape in which the evaluation functions take predictions.
+
+A *prediction* is a row ``(run_name, model, actual, predicted, scores)``, where ``scores`` maps each
+scored class to its probability. A *class score* is one entry of that map as a row of its own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import MATCH_THRESHOLD, likeliest_class
+from scoutline.schemas import MATCH, ROI, Target
+
+RUN_KEYS = ["run_name", "model"]
+CLASS_KEYS = [*RUN_KEYS, "class_no"]
+
+# Per model, where a scored row holds each class's probability.
+PROBABILITIES = {
+    MATCH: {1: "match_score"},
+    ROI: {band: f"roi_probabilities[{band}]" for band in ROI.classes},
+}
+
+
+def logged_predictions(score_log: DataFrame, *targets: Target) -> DataFrame:
+    """The complete predictions of ``targets`` in a score log; repeated rows count once."""
+    return _as_predictions(_flattened(score_log, targets).distinct(), targets)
+
+
+def run_predictions(scored: DataFrame, run_name: str, target: Target) -> DataFrame:
+    """The predictions in a table that has each creator once, with its label and the model's output."""
+    return _as_predictions(_flattened(scored.withColumn("run_name", F.lit(run_name)), (target,)), (target,))
+
+
+def _flattened(scored: DataFrame, targets: tuple[Target, ...]) -> DataFrame:
+    probabilities = (
+        f"{source} AS {target.model}_{class_no}" for target in targets for class_no, source in PROBABILITIES[target].items()
+    )
+    return scored.selectExpr("run_name", "channel_id", *(target.label for target in targets), *probabilities)
+
+
+def _as_predictions(flat: DataFrame, targets: tuple[Target, ...]) -> DataFrame:
+    def prediction(target: Target) -> Column:
+        names = {class_no: f"{target.model}_{class_no}" for class_no in target.scored_classes}
+        if target == MATCH:
+            predicted = (F.col(names[1]) >= MATCH_THRESHOLD).cast("int")
+        else:
+            predicted = likeliest_class(F.array(*names.values()))
+        return F.struct(
+            F.lit(target.model).alias("model"),
+            F.col(target.label).alias("actual"),
+            predicted.alias("predicted"),
+            F.expr(f"map({', '.join(f'{class_no}, {name}' for class_no, name in names.items())})").alias("scores"),
+        )
+
+    rows = flat.select("run_name", F.inline(F.array(*map(prediction, targets))))
+    return rows.where("actual IS NOT NULL AND predicted IS NOT NULL")
+
+
+def class_scores(predictions: DataFrame) -> DataFrame:
+    """One row per prediction and scored class: its ``score``, and whether it is ``positive`` for it."""
+    scores = predictions.selectExpr(*RUN_KEYS, "actual", "explode(scores) AS (class_no, score)")
+    return scores.withColumn("positive", F.expr("actual = class_no"))
+
+
+def per_model(match: int, roi: int) -> Column:
+    """A setting that depends on the row's model."""
+    return F.expr(f"IF(model = '{MATCH.model}', {match:d}, {roi:d})")

@@ -1,0 +1,84 @@
+"""One nested, graded report per run, for each of the two models."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.evaluation.confusion import CLASS_MEASURES, class_measures
+from scoutline.evaluation.curves import ranking_metrics
+from scoutline.evaluation.predictions import CLASS_KEYS, class_scores
+from scoutline.functions.bands import MATCH_BRIER_GRADES, ROI_BRIER_GRADES, auc_grade, brier_grade, roi_name
+from scoutline.schemas import MATCH, Target
+from scoutline.sources.storage import checkpoint
+
+BAND_METRICS = (*CLASS_MEASURES, "auc", "brier")
+
+
+def _scored_classes(predictions: DataFrame) -> DataFrame:
+    """All measures of every scored class, from the predicted classes and from the probabilities."""
+    predictions = checkpoint(predictions)
+    return class_measures(predictions).join(ranking_metrics(class_scores(predictions), CLASS_KEYS), CLASS_KEYS)
+
+
+def _bands(predictions: DataFrame) -> DataFrame:
+    return _scored_classes(predictions).withColumns({"band_name": roi_name(F.col("class_no")), "auc": F.col("roc_auc")})
+
+
+def _with_grades(reports: DataFrame, auc: str, brier: str, brier_grades: dict[str, float]) -> DataFrame:
+    grades = F.struct(
+        auc_grade(F.col("metrics")[auc]).alias("auc_grade"),
+        brier_grade(F.col("metrics")[brier], brier_grades).alias("brier_grade"),
+    )
+    return reports.withColumn("grades", grades)
+
+
+def graded_reports(predictions: DataFrame, target: Target) -> DataFrame:
+    """Per run of one model's predictions: ``creators``, ``metrics``, ``confusion_matrix`` and ``grades``.
+
+    A report on return bands also has each band's own figures in ``bands``.
+    """
+    return _match_reports(predictions) if target == MATCH else _roi_reports(predictions)
+
+
+def _match_reports(predictions: DataFrame) -> DataFrame:
+    reports = _scored_classes(predictions).select(
+        "run_name",
+        "creators",
+        F.struct("accuracy", *CLASS_MEASURES, "roc_auc", "average_precision", "brier").alias("metrics"),
+        F.col("matrix").alias("confusion_matrix"),
+    )
+    return _with_grades(reports, "roc_auc", "brier", MATCH_BRIER_GRADES)
+
+
+def _roi_reports(predictions: DataFrame) -> DataFrame:
+    metrics = """struct(
+        max(accuracy) AS accuracy,
+        avg(precision) AS macro_precision,
+        avg(recall) AS macro_recall,
+        avg(f1) AS macro_f1,
+        sum(f1 * support) / sum(support) AS weighted_f1,
+        IF(count(auc) = count(*), avg(auc), NULL) AS macro_auc,
+        avg(brier) AS mean_brier)"""
+    band = F.struct(F.col("class_no").alias("band"), "band_name", "support", *BAND_METRICS)
+    reports = (
+        _bands(predictions)
+        .groupBy("run_name")
+        .agg(
+            F.max("creators").alias("creators"),
+            F.expr(metrics).alias("metrics"),
+            F.sort_array(F.collect_list(band)).alias("bands"),
+            F.max("matrix").alias("confusion_matrix"),
+        )
+    )
+    return _with_grades(reports, "macro_auc", "mean_brier", ROI_BRIER_GRADES)
+
+
+def headlines(reports: DataFrame) -> DataFrame:
+    """The overall metrics and grades of nested reports as flat columns."""
+    return reports.select("run_name", "creators", "metrics.*", "grades.*")
+
+
+def band_scorecards(predictions: DataFrame) -> DataFrame:
+    """One row per run, return band and metric, for comparing the bands."""
+    return _bands(predictions).unpivot(["run_name", "band_name"], list(BAND_METRICS), "metric", "value")

@@ -1,0 +1,86 @@
+"""Named bands for sizes, engagement, scores and model quality, and the video category names."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The least value of each band, from the highest band down.
+SIZE_BANDS = {"mega": 1_000_000, "mid": 100_000, "micro": 10_000, "nano": float("-inf")}
+ENGAGEMENT_BANDS = {"high": 0.05, "medium": 0.02, "low": float("-inf")}
+MATCH_TIERS = {"high": 0.8, "medium": 0.5, "low": float("-inf")}
+AUC_GRADES = {"EXCELLENT": 0.85, "GOOD": 0.75, "FAIR": 0.65, "POOR": float("-inf")}
+
+# The greatest Brier score of each grade, from the best grade on.
+MATCH_BRIER_GRADES = {"EXCELLENT": 0.1, "GOOD": 0.2, "FAIR": 0.25, "POOR": float("inf")}
+ROI_BRIER_GRADES = {"EXCELLENT": 0.15, "GOOD": 0.25, "FAIR": float("inf")}
+
+# The match score from which a creator counts as a match, and the names of return bands 0 to 2.
+MATCH_THRESHOLD = 0.5
+ROI_NAMES = ("Low", "Medium", "High")
+
+# The video service's category codes.
+CATEGORY_NAMES = {
+    "1": "Film & Animation",
+    "2": "Autos & Vehicles",
+    "10": "Music",
+    "15": "Pets & Animals",
+    "17": "Sports",
+    "19": "Travel & Events",
+    "20": "Gaming",
+    "22": "People & Blogs",
+    "23": "Comedy",
+    "24": "Entertainment",
+    "25": "News & Politics",
+    "26": "Howto & Style",
+    "27": "Education",
+    "28": "Science & Technology",
+    "29": "Nonprofits & Activism",
+}
+
+
+def look_up(key: Column, entries: Mapping[str, object], value_type: str = "string") -> Column:
+    """The value that a short constant table gives ``key``, or null. Spark folds the table to a literal."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>"), key)
+
+
+def _first_reached(value: Column, least_values: Mapping[str, float]) -> Column:
+    return F.coalesce(*(F.when(value >= least, name) for name, least in least_values.items()))
+
+
+def size_band(subscribers: Column) -> Column:
+    return _first_reached(subscribers, SIZE_BANDS)
+
+
+def engagement_band(rate: Column) -> Column:
+    return _first_reached(rate, ENGAGEMENT_BANDS)
+
+
+def match_tier(score: Column) -> Column:
+    return _first_reached(score, MATCH_TIERS)
+
+
+def auc_grade(auc: Column) -> Column:
+    return _first_reached(auc, AUC_GRADES)
+
+
+def brier_grade(brier: Column, grades: Mapping[str, float]) -> Column:
+    return F.coalesce(*(F.when(brier <= most, name) for name, most in grades.items()))
+
+
+def roi_name(band: Column) -> Column:
+    """The name of a return band. Anything but the lowest and highest band reads as the middle one."""
+    low, medium, high = ROI_NAMES
+    return F.when(band == 0, low).when(band == 2, high).otherwise(medium)
+
+
+def likeliest_class(values: Column) -> Column:
+    """The zero-based place of an array's greatest value, the lowest on a tie."""
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
+def category_name(category_id: Column) -> Column:
+    return F.coalesce(look_up(category_id, CATEGORY_NAMES), F.lit("Unknown"))

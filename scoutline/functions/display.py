@@ -1,0 +1,33 @@
+"""Numbers and highlights as they are shown to a campaign manager."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def compact_number(value: Column) -> Column:
+    """``1.2M``, ``3.4K`` or the truncated integer. True ties go to the even digit."""
+
+    def in_units(unit: float, suffix: str) -> Column:
+        return F.concat(F.call_function("format_number", value / unit, F.lit("0.0")), F.lit(suffix))
+
+    return (
+        F.when(value >= 1e6, in_units(1e6, "M"))
+        .when(value >= 1e3, in_units(1e3, "K"))
+        .otherwise(F.coalesce(value.try_cast("bigint").cast("string"), F.lit("0")))
+    )
+
+
+def engagement_pct() -> Column:
+    """A creator's mean engagement rate in percent."""
+    return F.col("avg_engagement_rate") * 100
+
+
+def insight_flags() -> dict[str, Column]:
+    """The strengths that a creator's card points out."""
+    return {
+        "high_engagement": engagement_pct() > 3,
+        "strong_loyalty": F.col("subscriber_view_ratio") > 0.3,
+        "active_posting": F.col("posts_per_week") >= 2,
+    }

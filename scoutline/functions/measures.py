@@ -1,0 +1,53 @@
+"""The formulas behind the creator features."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from scoutline.functions.parsing import instant
+
+MICROSECONDS_PER_DAY = 86_400_000_000
+DAYS_PER_MONTH = 30
+MAX_LOYALTY = 10.0
+# A video is well viewed if it reaches this share of its channel's mean views.
+WELL_VIEWED_SHARE = 0.5
+
+
+def engagement_rate(views: Column, likes: Column, comments: Column) -> Column:
+    """Reactions per view. One is added to the views, so a video without views has a rate too."""
+    return (likes.cast("double") + comments) / (views.cast("double") + 1)
+
+
+def is_well_viewed(views: Column, avg_views: Column) -> Column:
+    return views >= avg_views * WELL_VIEWED_SHARE
+
+
+def view_stability(std_views: Column, avg_views: Column) -> Column:
+    """The spread of views relative to their mean; higher means less stable."""
+    return std_views / (avg_views + 1)
+
+
+def loyalty(avg_views: Column, subscribers: Column) -> Column:
+    """Mean views per subscriber, limited to 0 to 10. An unknown subscriber count is taken as 1."""
+    ratio = F.try_divide(avg_views, F.coalesce(subscribers.cast("double"), F.lit(1.0)) + 1)
+    return F.when(ratio > MAX_LOYALTY, MAX_LOYALTY).when(ratio < 0, 0.0).otherwise(ratio)
+
+
+def whole_days(start: Column, end: Column) -> Column:
+    """Whole 24-hour periods from ``start`` to ``end``, rounded toward minus infinity."""
+    elapsed = F.unix_micros(end) - F.unix_micros(start)
+    day = F.lit(MICROSECONDS_PER_DAY)
+    return F.call_function("div", elapsed - F.pmod(elapsed, day), day)
+
+
+def age_in_months(created_at: Column, as_of: datetime) -> Column:
+    """Age in months of 30 days; negative for a future date and null for an unknown one."""
+    return whole_days(created_at, instant(as_of)) / DAYS_PER_MONTH
+
+
+def posts_per_week(dated_videos: Column, span_days: Column) -> Column:
+    """Videos per week over a span that counts as one week at least; 0 below two videos."""
+    return F.when(dated_videos < 2, 0.0).otherwise(dated_videos / F.greatest(span_days / 7, F.lit(1.0)))

@@ -1,0 +1 @@
+"""Boosted-tree models: preparing inputs, fitting, scoring and explaining."""

@@ -1,0 +1,225 @@
+"""Explain a model's margins by exact Shapley values, for every creator, and summarise them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import ROI_NAMES, look_up
+from scoutline.models.encoding import with_inputs
+from scoutline.models.model import Model
+from scoutline.models.scoring import over_batches, with_predictions
+from scoutline.models.trees import expected_value, shapley_values
+from scoutline.operators.joins import broadcast_if_small, fetch_small
+from scoutline.operators.ranking import numbered, top_k
+from scoutline.schemas import FEATURES, MATCH, ROI
+
+# Interactions are measured in runs of a tenth of the creators, but of at most 50. A run whose
+# values span less than the last number is taken as constant.
+RUNS_AT_LEAST = 10
+MAX_RUN_LENGTH = 50
+CONSTANT_SPAN = 1e-9
+
+# Per model, the themes in order of precedence. A feature has the first one that its name contains.
+THEMES = {
+    MATCH.model: ("engagement", "subscriber_view_ratio", "posts_per_week", "consistency"),
+    ROI.model: ("subscriber_view_ratio", "engagement", "subscriber_count", "consistency"),
+}
+THEME_SUBJECTS = {
+    "engagement": "How actively viewers like and comment",
+    "subscriber_view_ratio": "How many subscribers come back to watch",
+    "posts_per_week": "How often a creator publishes",
+    "subscriber_count": "The size of the audience",
+    "consistency": "How evenly a creator's videos perform",
+    "other": "A further trait of the channel",
+}
+PREDICTIONS = {MATCH.model: "match score", ROI.model: "predicted return band"}
+
+
+def attribution_vectors(creators: DataFrame, model: Model, keep: Sequence[str] = ("channel_id",)) -> DataFrame:
+    """One row per creator and scored class, with the arrays ``feature_values`` and ``attributions``.
+
+    Both are in the order of ``FEATURES``. ``base_value`` plus the attributions is the margin.
+    """
+    ensembles = model.with_features(FEATURES).ensembles
+    values = over_batches(lambda matrix: np.vstack([shapley_values(trees, matrix) for trees in ensembles]), "inputs")
+    classes = ", ".join(
+        f"""struct(
+            {class_no} AS class_no,
+            {sum(map(expected_value, trees))!r}D AS base_value,
+            slice(all_classes, {place * len(FEATURES) + 1}, {len(FEATURES)}) AS attributions)"""
+        for place, (class_no, trees) in enumerate(zip(model.target.scored_classes, ensembles))
+    )
+    return (
+        with_inputs(creators, model.codes)
+        .select(*keep, F.expr("array(inputs.*) AS feature_values"), values.alias("all_classes"))
+        .selectExpr(*keep, f"'{model.name}' AS model", "feature_values", f"inline(array({classes}))")
+    )
+
+
+def _entries(features: Sequence[str] = FEATURES) -> str:
+    """SQL for an array with one ``(feature, feature_value, attribution)`` per feature of a vector."""
+    entries = ", ".join(
+        f"struct('{name}' AS feature, feature_values[{place}] AS feature_value, attributions[{place}] AS attribution)"
+        for place, name in enumerate(FEATURES)
+        if name in features
+    )
+    return f"CAST(array({entries}) AS array<struct<feature: string, feature_value: double, attribution: double>>)"
+
+
+def _feature_at(place: str) -> str:
+    names = ", ".join(f"'{name}'" for name in FEATURES)
+    return f"array({names})[{place}]"
+
+
+def by_feature(vectors: DataFrame) -> DataFrame:
+    """Attribution vectors as a long table with one row per feature."""
+    others = [name for name in vectors.columns if name not in ("feature_values", "attributions", "base_value")]
+    return vectors.selectExpr("*", "posexplode_outer(attributions) AS (place, attribution)").selectExpr(
+        *others,
+        f"{_feature_at('place')} AS feature",
+        "feature_values[place] AS feature_value",
+        "attribution",
+        "base_value",
+    )
+
+
+def importances(attributions: DataFrame, top: int = len(FEATURES)) -> DataFrame:
+    """Rank each model's features by mean absolute attribution over all creators and classes."""
+    means = attributions.groupBy("model", "feature").agg(F.avg(F.abs("attribution")).alias("importance"))
+    ranked = top_k(means, ["model"], [F.desc("importance"), "feature"], top)
+    return ranked.select("model", "rank", "feature", "importance")
+
+
+def band_importances(attributions: DataFrame, top: int = 15) -> DataFrame:
+    """The return-band model's leading features, with their importance for each band and overall."""
+    names = [f"importance_{name.lower()}" for name in ROI_NAMES]
+    per_band = attributions.groupBy("model", "feature").agg(
+        *(F.expr(f"avg(IF(class_no = {band}, abs(attribution), NULL)) AS {name}") for band, name in enumerate(names))
+    )
+    overall = per_band.withColumn("importance", F.expr(f"({' + '.join(names)}) / {len(names)}"))
+    ranked = top_k(overall, ["model"], [F.desc("importance"), "feature"], top)
+    return ranked.select("rank", "feature", *names, "importance")
+
+
+def compare_importances(ranked: DataFrame, top: int = 12) -> DataFrame:
+    """Put both models' ``importances`` on one scale, where each model's leading feature is 1."""
+    greatest = F.max("importance").over(Window.partitionBy("model"))
+    side_by_side = (
+        ranked.withColumn("scaled", F.coalesce(F.try_divide("importance", greatest), F.lit(0.0)))
+        .groupBy("feature")
+        .agg(*(F.expr(f"max(IF(model = '{name}', scaled, 0D)) AS {name}_importance") for name in PREDICTIONS))
+        .withColumn("mean_importance", F.expr("(match_importance + roi_importance) / 2"))
+    )
+    return top_k(side_by_side, [], [F.desc("mean_importance"), "feature"], top).select("rank", *side_by_side.columns)
+
+
+def insights(ranked: DataFrame, top: int = 5) -> DataFrame:
+    """Give each model's leading features in ``importances`` a ``theme`` and a sentence about it."""
+    model, feature = F.col("model"), F.col("feature")
+    themes = (
+        F.when((model == name) & feature.contains(theme), theme) for name, texts in THEMES.items() for theme in texts
+    )
+    sentence = F.format_string(
+        "%s (%s) ranks number %s among the influences on the %s.",
+        look_up(F.col("theme"), THEME_SUBJECTS),
+        feature,
+        "rank",
+        look_up(model, PREDICTIONS),
+    )
+    leading = ranked.where(F.col("rank") <= top)
+    return leading.withColumn("theme", F.coalesce(*themes, F.lit("other"))).withColumn("insight", sentence)
+
+
+def summary_points(attributions: DataFrame, top: int = 15) -> DataFrame:
+    """Every creator's value and attribution for one model's leading features."""
+    leading = importances(attributions, top).selectExpr("feature", "rank AS feature_rank")
+    points = attributions.join(broadcast_if_small(leading), "feature")
+    return points.select("feature", "feature_rank", "channel_id", "feature_value", "attribution")
+
+
+def _with_strongest_first(vectors: DataFrame) -> DataFrame:
+    """Add ``strongest``: a vector's features by absolute attribution, then by name."""
+    entry = f"""struct(
+        -abs(attribution) AS weakness, {_feature_at("place")} AS feature,
+        feature_values[place] AS feature_value, attribution AS attribution)"""
+    return vectors.withColumn("strongest", F.expr(f"sort_array(transform(attributions, (attribution, place) -> {entry}))"))
+
+
+def recommendation_reasons(shortlists: DataFrame, catalog: DataFrame, match: Model, reasons: int = 3) -> DataFrame:
+    """The features that moved each shortlisted creator's score most. Only these creators are explained."""
+    keep = ["campaign_id", "rank", "channel_id"]
+    chosen = catalog.join(broadcast_if_small(shortlists.select(keep)), "channel_id")
+    return (
+        _with_strongest_first(attribution_vectors(chosen, match, keep))
+        .selectExpr(*keep, f"posexplode(slice(strongest, 1, {reasons})) AS (place, reason)")
+        .selectExpr("campaign_id", "rank", "place + 1 AS reason_no", "channel_id", "reason.* EXCEPT (weakness)")
+    )
+
+
+def best_creator_waterfall(catalog: DataFrame, match: Model, steps: int = 12) -> DataFrame:
+    """The way from the base value to the margin of the best-scoring creator, largest steps first.
+
+    The last step, 'other', sums all features that have no step of their own.
+    """
+    best = with_predictions(catalog, match).orderBy(F.desc("match_score"), "channel_id").limit(1)
+    so_far = Window.partitionBy("channel_id").orderBy("step")
+    return (
+        _with_strongest_first(attribution_vectors(best, match))
+        .selectExpr("channel_id", "base_value", "posexplode_outer(strongest) AS (place, entry)")
+        .withColumn("step", F.least(F.col("place") + 1, F.lit(steps)))
+        .groupBy(
+            "step",
+            "channel_id",
+            F.expr(f"IF(step < {steps}, entry.feature, 'other') AS feature"),
+            F.expr(f"IF(step < {steps}, entry.feature_value, NULL) AS feature_value"),
+        )
+        .agg(F.sum("entry.attribution").alias("attribution"), F.max("base_value").alias("base_value"))
+        .withColumn("running_margin", F.col("base_value") + F.sum("attribution").over(so_far))
+    )
+
+
+def leading_features(ranked: DataFrame, top: int = 3) -> list[str]:
+    """The names of the first features in one model's ``importances``."""
+    leading = ranked.where(F.col("rank") <= top).select("feature")
+    return fetch_small(leading, top, "leading features")["feature"].to_pylist()
+
+
+def interactions(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For each of ``features``, rank all others by how strongly they interact with it.
+
+    Creators are ordered by the feature's value and cut into short runs. Within a run the feature
+    barely changes, so whatever its attribution still follows there is an interaction. A partner's
+    ``strength`` sums its absolute correlations with the attribution over all runs.
+    """
+    points = vectors.selectExpr("channel_id", "feature_values", f"inline({_entries(features)})")
+    placed = numbered(points, ["feature"], ["feature_value", "channel_id"], "place", size="creators")
+    run = f"(place - 1) DIV greatest(least(creators DIV {RUNS_AT_LEAST}, {MAX_RUN_LENGTH}), 1)"
+    correlation = f"""
+        IF(least(max(other) - min(other), max(attribution) - min(attribution)) < {CONSTANT_SPAN}, 0D,
+           abs(try_divide(covar_pop(other, attribution), stddev_pop(other) * stddev_pop(attribution))))"""
+    strengths = (
+        placed.selectExpr("feature", f"{run} AS run", "attribution", "posexplode(feature_values) AS (partner, other)")
+        .groupBy("feature", "run", "partner")
+        .agg(F.expr(correlation).alias("correlation"))
+        .groupBy("feature", "partner")
+        .agg(F.sum("correlation").alias("strength"))
+        .withColumn("partner", F.expr(_feature_at("partner")))
+        .where("partner != feature")
+    )
+    return top_k(strengths, ["feature"], [F.desc("strength"), "partner"], len(FEATURES))
+
+
+def dependence(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every creator's value and attribution for ``features``, beside each one's strongest partner."""
+    partners = interactions(vectors, features).where("rank = 1").select("feature", "partner")
+    place = look_up(F.col("partner"), {name: place for place, name in enumerate(FEATURES)}, "int")
+    return (
+        vectors.selectExpr("channel_id", "feature_values", f"inline({_entries(features)})")
+        .join(broadcast_if_small(partners.withColumn("place", place)), "feature")
+        .withColumn("partner_value", F.expr("feature_values[place]"))
+        .select("feature", "channel_id", "feature_value", "attribution", "partner", "partner_value")
+    )

@@ -1,0 +1,183 @@
+"""Fit boosted-tree models with MLlib, and choose their number of rounds by cross-validation.
+
+MLlib boosts two classes only, so the return-band model is three one-against-rest ensembles whose
+odds are normalised. Fitted trees are turned into the same node table as any stored model, so that
+scoring, importance and attribution work alike on both.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.evaluation.curves import ranking_metrics
+from scoutline.models.encoding import CategoryCodes, with_inputs
+from scoutline.models.model import Model, fetch_nodes
+from scoutline.models.staging import PATIENCE, staged_losses, staged_scores, with_early_stopping
+from scoutline.operators.joins import broadcast_if_small, union_all
+from scoutline.operators.sampling import FOLDS, SEED, class_weights, with_split
+from scoutline.schemas import FEATURES, MATCH, Target
+from scoutline.session import run_together
+from scoutline.sources.storage import checkpoint, working_folder
+
+# The part of MLlib's saved tree layout that the node table is made from.
+SAVED_TREES_SCHEMA = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, gain: double,
+        leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How trees are grown and how their number is searched. Depth 5 allows up to 32 leaves."""
+
+    folds: int = FOLDS
+    round_limit: int = 500
+    patience: int = PATIENCE
+    learning_rate: float = 0.05
+    max_depth: int = 5
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    min_rows_per_leaf: int = 20
+    max_bins: int = 255
+    seed: int = SEED
+    balance_bands: bool = False
+    concurrent_fits: int = 5
+
+    def __post_init__(self) -> None:
+        if self.folds < 2 or self.round_limit < 1:
+            raise ValueError("Cross-validation needs at least two folds and one boosting round")
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """One target's labelled creators: ``channel_id, label, inputs, weight, split, fold``."""
+
+    target: Target
+    codes: CategoryCodes
+    rows: DataFrame
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where("split = 'train'")
+
+
+def prepare(catalog: DataFrame, target: Target, settings: BoostingSettings) -> TrainingSet:
+    """Encode, weigh and split the catalog, once, for all the fits that follow."""
+    codes = CategoryCodes.fit(catalog)
+    encoded = with_inputs(catalog, codes).select("channel_id", target.label, "inputs")
+    rows = with_split(encoded, target, settings.folds, seed=settings.seed).drop(target.label)
+    if target == MATCH or settings.balance_bands:
+        # Without any non-match, the matches would have no weight at all.
+        weights = class_weights(catalog, (target,)).selectExpr("label", "IF(weight > 0, weight, 1D) AS weight")
+        rows = rows.join(broadcast_if_small(weights), "label")
+    else:
+        rows = rows.withColumn("weight", F.lit(1.0))
+
+    prepared = TrainingSet(target, codes, checkpoint(rows))
+    if prepared.train.where(F.col("fold") == settings.folds - 1).isEmpty():
+        raise ValueError(f"Too few creators have a {target.label} to fill {settings.folds} folds")
+    return prepared
+
+
+def fit(data: TrainingSet, rounds: int, settings: BoostingSettings) -> Model:
+    """Fit a model with a given number of boosting rounds on all train rows."""
+    (model,) = _fit_each(data, [data.train], rounds, settings)
+    return model
+
+
+def cross_validate(data: TrainingSet, settings: BoostingSettings) -> DataFrame:
+    """Per boosting round, the mean validation log loss over the folds, and which round ``is_best``.
+
+    Rows end at the round limit or where early stopping cuts in. The match model also gets its mean
+    validation ROC area. Only train rows take part.
+    """
+    fold = F.col("fold")
+    numbers = range(settings.folds)
+    models = _fit_each(data, [data.train.where(fold != number) for number in numbers], settings.round_limit, settings)
+    held_out = [data.train.where(fold == number) for number in numbers]
+
+    results = union_all(map(staged_losses, held_out, models)).withColumn("roc_auc", F.lit(None).cast("double"))
+    if data.target == MATCH:
+        scores = union_all(staged_scores(held_out[n], models[n]).withColumn("fold", F.lit(n)) for n in numbers)
+        areas = ranking_metrics(scores, ["fold", "round"]).select("round", "roc_auc")
+        results = results.unionByName(areas, allowMissingColumns=True)
+    curve = (
+        results.groupBy("round")
+        .agg(F.avg("log_loss").alias("mean_loss"), F.avg("roc_auc").alias("mean_auc"))
+        .selectExpr(
+            f"'{data.target.model}' AS model",
+            "round",
+            f"{settings.folds} AS folds",
+            f"{settings.round_limit} AS round_limit",
+            "mean_loss",
+            "mean_auc",
+        )
+    )
+    return with_early_stopping(checkpoint(curve), "mean_loss", settings.patience).where("reached").drop("reached")
+
+
+def _fit_each(data: TrainingSet, parts: Sequence[DataFrame], rounds: int, settings: BoostingSettings) -> list[Model]:
+    """One model per part of the rows. A fit is a long chain of short jobs, so several run at once."""
+    classes = data.target.scored_classes
+    fits = [partial(_fit_class, part, data.target, class_no, rounds, settings) for part in parts for class_no in classes]
+    nodes = iter(run_together(data.rows.sparkSession, fits, settings.concurrent_fits))
+    return [Model(data.target, pa.concat_tables([next(nodes) for _ in classes]), data.codes) for _ in parts]
+
+
+def _fit_class(rows: DataFrame, target: Target, class_no: int, rounds: int, settings: BoostingSettings) -> pa.Table:
+    examples = rows.select(
+        (F.col("label") == class_no).cast("double").alias("label"),
+        array_to_vector(F.expr("array(inputs.*)")).alias("features"),
+        "weight",
+    )
+    learner = GBTClassifier(
+        weightCol="weight",
+        maxIter=rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+    )
+    return fetch_nodes(export_nodes(rows.sparkSession, learner.fit(examples), target.model, class_no))
+
+
+def export_nodes(spark: SparkSession, fitted: GBTClassificationModel, model: str, class_no: int) -> DataFrame:
+    """An MLlib ensemble over the 24 features as rows of the node table, with leaves in log-odds.
+
+    MLlib gives its first tree full weight and the later ones the step size, and its sum of trees
+    is half the log-odds. Its gains are per unit of weight; here they are totals.
+    """
+    folder = working_folder(spark, "ensemble")
+    fitted.save(folder)
+    names = ", ".join(f"'{feature}'" for feature in FEATURES)
+    return (
+        spark.read.schema(SAVED_TREES_SCHEMA)
+        .parquet(f"{folder}/data")
+        .selectExpr("treeID", "nodeData.*", "nodeData.leftChild < 0 AS is_leaf")
+        .selectExpr(
+            f"'{model}' AS model",
+            f"{class_no} AS class_no",
+            "treeID + 1 AS tree_no",
+            "id AS node_no",
+            f"IF(is_leaf, '', array({names})[split.featureIndex]) AS feature",
+            "IF(is_leaf, 0D, split.leftCategoriesOrThreshold[0]) AS threshold",
+            "leftChild AS left_no",
+            "rightChild AS right_no",
+            f"IF(is_leaf, 2 * prediction * IF(treeID = 0, 1D, {fitted.getStepSize()!r}D), 0D) AS leaf_value",
+            "IF(is_leaf, 0D, gain * impurityStats[0]) AS gain",
+            "rawCount AS cover",
+        )
+    )

@@ -1,0 +1,91 @@
+"""Turn creators into the numeric inputs of a model."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import look_up
+from scoutline.operators.joins import broadcast_if_small, fetch_if_small
+from scoutline.operators.ranking import numbered
+from scoutline.schemas import FEATURES, TARGETS, TEXT_FEATURES
+
+# The category that stands for a missing value in training.
+MISSING_CATEGORY = "nan"
+# Features that take another column's value when a table lacks them altogether.
+STAND_INS = {"videos_collected": "video_count"}
+# Up to this many codes are written into the query; more are joined.
+MAX_INLINE_CODES = 256
+
+
+@dataclass(frozen=True, eq=False)
+class CategoryCodes:
+    """A ``(feature, category, code)`` table, and the category that a null counts as, if any."""
+
+    table: DataFrame
+    missing_category: str | None = None
+
+    @classmethod
+    def fit(cls, catalog: DataFrame) -> CategoryCodes:
+        """Number each text feature's distinct values from 0, in code-point order."""
+        categories = (
+            catalog.unpivot([], list(TEXT_FEATURES), "feature", "category")
+            .fillna({"category": MISSING_CATEGORY})
+            .distinct()
+        )
+        placed = numbered(categories, ["feature"], ["category"], "place")
+        return cls(placed.selectExpr("feature", "category", "int(place - 1) AS code"), MISSING_CATEGORY)
+
+    def attach(self, creators: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add ``<feature>_code`` for each feature; null for a category without a code."""
+        if self._inline is not None:
+            return creators.withColumns({f"{feature}_code": self._inline_code(feature) for feature in features})
+        for feature in features:
+            codes = self.table.where(F.col("feature") == feature)
+            codes = broadcast_if_small(codes.selectExpr("category AS _category", f"code AS {feature}_code"))
+            creators = creators.join(codes, self._category(feature) == F.col("_category"), "left").drop("_category")
+        return creators
+
+    @cached_property
+    def _inline(self) -> list[dict] | None:
+        fetched = fetch_if_small(self.table, MAX_INLINE_CODES)
+        return None if fetched is None else fetched.to_pylist()
+
+    def _inline_code(self, feature: str) -> Column:
+        codes = {entry["category"]: entry["code"] for entry in self._inline if entry["feature"] == feature}
+        return look_up(self._category(feature), codes, "int")
+
+    def _category(self, feature: str) -> Column:
+        return F.col(feature) if self.missing_category is None else F.coalesce(feature, F.lit(self.missing_category))
+
+
+def with_inputs(
+    creators: DataFrame, codes: CategoryCodes, features: Sequence[str] = FEATURES, name: str = "inputs"
+) -> DataFrame:
+    """Add a struct with the ``features`` as doubles, bound by name.
+
+    A text feature becomes its code. Whatever is missing, unknown or not a number becomes 0.
+    """
+    present = set(creators.columns)
+    coded = {feature: f"{feature}_code" for feature in TEXT_FEATURES if feature in present and feature in features}
+
+    def source(feature: str) -> str:
+        column = feature if feature in present else STAND_INS.get(feature)
+        return coded.get(column, column) if column in present else "NULL"
+
+    fields = ", ".join(f"coalesce(nanvl(try_cast({source(f)} AS double), 0D), 0D) AS {f}" for f in features)
+    return codes.attach(creators, list(coded)).withColumn(name, F.expr(f"struct({fields})")).drop(*coded.values())
+
+
+def serving_matrix(creators: DataFrame, codes: CategoryCodes) -> DataFrame:
+    """``channel_id`` and the 24 inputs in model order, under codes fitted earlier."""
+    return with_inputs(creators, codes).select("channel_id", "inputs.*")
+
+
+def training_matrix(catalog: DataFrame, codes: CategoryCodes) -> DataFrame:
+    """``channel_id``, the 24 inputs in model order, and both labels as stored."""
+    return with_inputs(catalog, codes).select("channel_id", "inputs.*", *(target.label for target in TARGETS))

@@ -1,0 +1,92 @@
+"""A boosted-tree model, defined by a table of nodes and a table of category codes."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from scoutline.models.encoding import CategoryCodes
+from scoutline.models.trees import Node
+from scoutline.operators.joins import fetch_small
+from scoutline.schemas import FEATURES, MODEL_NODES, Target
+
+# Trees travel to every task, so their size is checked. 500 boosting rounds make about 125,000 nodes.
+MAX_NODES = 1_000_000
+
+
+class ModelError(ValueError):
+    """A model is missing or incomplete."""
+
+
+@dataclass(frozen=True, eq=False)
+class Model:
+    """One ensemble of trees per scored class. A class's margin is the sum of the leaves reached."""
+
+    target: Target
+    nodes: pa.Table
+    codes: CategoryCodes
+    features: tuple[str, ...] = FEATURES
+
+    @property
+    def name(self) -> str:
+        return self.target.model
+
+    @cached_property
+    def ensembles(self) -> list[list[Node]]:
+        """Per scored class, the roots of its trees in boosting order."""
+        rows = defaultdict(lambda: defaultdict(dict))
+        for row in self.nodes.to_pylist():
+            rows[row["class_no"]][row["tree_no"]][row["node_no"]] = row
+        places = {feature: place for place, feature in enumerate(self.features)}
+        last_tree = pc.max(self.nodes["tree_no"]).as_py() or 1
+        try:
+            return [
+                [_subtree(rows[class_no][tree_no], 0, places) for tree_no in range(1, last_tree + 1)]
+                for class_no in self.target.scored_classes
+            ]
+        except KeyError as missing:
+            raise ModelError(f"A tree of model '{self.name}' lacks the node or feature {missing}") from None
+
+    def with_features(self, features: tuple[str, ...]) -> Model:
+        """The same model, taking its inputs in another order."""
+        return self if features == self.features else replace(self, features=features)
+
+    def node_table(self) -> DataFrame:
+        return self.codes.table.sparkSession.createDataFrame(self.nodes, MODEL_NODES.schema)
+
+
+def _subtree(rows: dict[int, dict], node_no: int, places: dict[str, int]) -> Node:
+    row = rows[node_no]
+    if row["left_no"] < 0:
+        return Node(row["cover"], row["leaf_value"])
+    left, right = (_subtree(rows, row[side], places) for side in ("left_no", "right_no"))
+    return Node(row["cover"], feature=places[row["feature"]], threshold=row["threshold"], left=left, right=right)
+
+
+def fetch_nodes(nodes: DataFrame) -> pa.Table:
+    return fetch_small(nodes.selectExpr(*MODEL_NODES.columns), MAX_NODES, "model nodes")
+
+
+def models_from_tables(nodes: DataFrame, codes: DataFrame, *targets: Target) -> list[Model]:
+    """The models of ``targets`` from one node table, sharing one code table."""
+    fetched = fetch_nodes(nodes.where(F.col("model").isin([target.model for target in targets])))
+    shared = CategoryCodes(codes)
+    return [Model(target, fetched.filter(pc.equal(fetched["model"], target.model)), shared) for target in targets]
+
+
+def gain_importance(nodes: DataFrame) -> DataFrame:
+    """Rank every model's 24 features by their total split gain; unused features have none."""
+    unused = nodes.select("model").distinct().withColumn("feature", F.explode(F.lit(list(FEATURES))))
+    splits = nodes.where("left_no >= 0").select("model", "feature", "gain")
+    return (
+        splits.unionByName(unused, allowMissingColumns=True)
+        .groupBy("model", "feature")
+        .agg(F.count("gain").alias("splits"), F.coalesce(F.sum("gain"), F.lit(0.0)).alias("total_gain"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(F.desc("total_gain"), "feature")))
+    )

@@ -1,0 +1,86 @@
+"""Score creators with boosted-tree models, without a shuffle.
+
+The trees are walked over Arrow batches. Written as SQL ``CASE`` expressions, even a hundred trees
+pass the JVM's limit on the size of a generated method.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import MATCH_THRESHOLD, ROI_NAMES, likeliest_class, match_tier, roi_name
+from scoutline.models.encoding import with_inputs
+from scoutline.models.model import Model
+from scoutline.models.trees import as_lists, as_matrix, margins
+from scoutline.schemas import MATCH
+
+
+def over_batches(compute: Callable[[np.ndarray], np.ndarray], inputs: str) -> Column:
+    """Apply a function from matrix to matrix to a struct of model inputs, giving a list per row."""
+
+    def apply_model(batch: pa.Array) -> pa.Array:
+        return as_lists(compute(as_matrix(batch)))
+
+    return F.arrow_udf(apply_model, "array<double>")(inputs)
+
+
+def _margins(model: Model, inputs: str) -> Column:
+    ensembles = model.ensembles
+    return over_batches(lambda matrix: np.stack([margins(trees, matrix) for trees in ensembles]), inputs)
+
+
+def with_margins(creators: DataFrame, *models: Model) -> DataFrame:
+    """Add ``<model>_margins``, one per scored class. All models share one pass over the batches."""
+    inputs = {(model.codes, model.features): f"_inputs_{place}" for place, model in enumerate(models)}
+    for (codes, features), name in inputs.items():
+        creators = with_inputs(creators, codes, features, name)
+    columns = {f"{model.name}_margins": _margins(model, inputs[model.codes, model.features]) for model in models}
+    return creators.withColumns(columns).drop(*inputs.values())
+
+
+def with_predictions(creators: DataFrame, *models: Model) -> DataFrame:
+    """Add ``match_score`` for a match model; ``roi_probabilities`` and ``predicted_band`` for a band model."""
+    columns = {}
+    for model in models:
+        if model.target == MATCH:
+            columns["match_score"] = F.expr("1 / (1 + exp(-match_margins[0]))")
+        else:
+            odds = [f"exp(roi_margins[{band}] - array_max(roi_margins))" for band in model.target.classes]
+            shares = ", ".join(f"{own} / ({' + '.join(odds)})" for own in odds)
+            columns["roi_probabilities"] = F.expr(f"array({shares})")
+            columns["predicted_band"] = likeliest_class(F.col("roi_margins"))
+    return with_margins(creators, *models).withColumns(columns).drop(*(f"{model.name}_margins" for model in models))
+
+
+def band_probabilities() -> list[Column]:
+    """``roi_probabilities`` as the columns ``p_low``, ``p_medium`` and ``p_high``."""
+    return [F.expr(f"roi_probabilities[{band}] AS p_{name.lower()}") for band, name in enumerate(ROI_NAMES)]
+
+
+def score_table(creators: DataFrame, match: Model, roi: Model) -> DataFrame:
+    """Both models' predictions for every creator, with the resulting tier and band names."""
+    score = F.col("match_score")
+    return with_predictions(creators, match, roi).select(
+        "channel_id",
+        score,
+        (score >= MATCH_THRESHOLD).alias("is_match"),
+        match_tier(score).alias("match_tier"),
+        *band_probabilities(),
+        "predicted_band",
+        roi_name(F.col("predicted_band")).alias("roi_name"),
+    )
+
+
+def margin_table(creators: DataFrame, *models: Model) -> DataFrame:
+    """One row per creator, model and scored class, with the raw ``margin``."""
+    entries = ", ".join(
+        f"struct('{model.name}' AS model, {class_no} AS class_no, {model.name}_margins[{place}] AS margin)"
+        for model in models
+        for place, class_no in enumerate(model.target.scored_classes)
+    )
+    return with_margins(creators, *models).selectExpr("channel_id", f"inline(array({entries}))")

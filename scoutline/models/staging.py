@@ -1,0 +1,85 @@
+"""Replay a model tree by tree, to see how its quality grows and where boosting should stop."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from scoutline.models.encoding import with_inputs
+from scoutline.models.model import Model
+from scoutline.models.scoring import over_batches
+from scoutline.models.trees import as_matrix, staged_margins
+from scoutline.operators.joins import union_all
+
+# Boosting stops after this many rounds in a row without a new lowest loss.
+PATIENCE = 50
+
+
+def labelled_inputs(catalog: DataFrame, model: Model) -> DataFrame:
+    """The ``label`` and ``inputs`` of every creator that has the model's label."""
+    labelled = with_inputs(catalog.dropna(subset=[model.target.label]), model.codes, model.features)
+    return labelled.select(F.col(model.target.label).alias("label"), "inputs")
+
+
+def staged_losses(examples: DataFrame, model: Model) -> DataFrame:
+    """The mean ``log_loss`` of ``(label, inputs)`` rows after each boosting ``round``.
+
+    Each batch of rows sends on one sum per round. The sums are added as decimals, so that rounds
+    with equal predictions get equal losses in whatever order the batches arrive.
+    """
+    ensembles = model.ensembles
+
+    def batch_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs, labels = as_matrix(batch["inputs"]), batch["label"].to_numpy()
+            sums = []
+            for stage in zip(*(staged_margins(trees, inputs) for trees in ensembles)):
+                by_class = np.stack(stage if len(stage) > 1 else (np.zeros(len(labels)), *stage))
+                by_class -= by_class.max(axis=0)
+                sums.append((np.log(np.exp(by_class).sum(axis=0)) - labels.choose(by_class)).sum())
+            yield pa.record_batch({"rows": [batch.num_rows], "losses": [sums]})
+
+    return (
+        examples.select("label", "inputs")
+        .mapInArrow(batch_losses, "rows bigint, losses array<double>")
+        .selectExpr("rows", "posexplode(losses) AS (place, loss)")
+        .groupBy(F.expr("place + 1 AS round"))
+        .agg(F.expr("double(sum(CAST(loss AS decimal(38, 18)))) / sum(rows) AS log_loss"))
+    )
+
+
+def staged_scores(examples: DataFrame, model: Model) -> DataFrame:
+    """For a two-class model, every row's margin as ``score`` after each boosting ``round``."""
+    (trees,) = model.ensembles
+    stages = over_batches(lambda matrix: np.stack(list(staged_margins(trees, matrix))), "inputs")
+    return (
+        examples.select("label", stages.alias("stages"))
+        .selectExpr("label", "posexplode_outer(stages) AS (place, score)")
+        .selectExpr("place + 1 AS round", "label = 1 AS positive", "score")
+    )
+
+
+def with_early_stopping(curves: DataFrame, loss: str, patience: int = PATIENCE) -> DataFrame:
+    """Mark per ``model`` the rounds that early stopping would have ``reached``, and which ``is_best``."""
+    by_model = Window.partitionBy("model")
+    best_so_far = F.min(F.struct(loss, "round")).over(by_model.orderBy("round"))["round"]
+    exhausted = F.when(F.col("round") - F.col("_best") >= patience, F.col("round"))
+    return (
+        curves.withColumn("_best", best_so_far)
+        .withColumn("reached", F.col("round") <= F.coalesce(F.min(exhausted).over(by_model), "round"))
+        .withColumn("is_best", F.col("round") == F.max(F.when(F.col("reached"), F.col("_best"))).over(by_model))
+        .drop("_best")
+    )
+
+
+def loss_curves(catalog: DataFrame, *models: Model) -> DataFrame:
+    """Each model's log loss on the labelled catalog, round by round, with early stopping marked."""
+    curves = union_all(
+        staged_losses(labelled_inputs(catalog, model), model).select(F.lit(model.name).alias("model"), "*")
+        for model in models
+    )
+    return with_early_stopping(curves, "log_loss")

@@ -1,0 +1,109 @@
+"""What a task computes for one Arrow batch of creators: tree margins and their Shapley values.
+
+Inputs are matrices with one row per feature and one column per creator. The module depends on
+nothing else in the package and travels with the tasks, so executors need no installed copy.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Node(NamedTuple):
+    """A leaf with its ``value``, or a split that sends inputs up to ``threshold`` to the left."""
+
+    cover: int
+    value: float = 0.0
+    feature: int = -1
+    threshold: float = 0.0
+    left: Node | None = None
+    right: Node | None = None
+
+
+def as_matrix(inputs: pa.StructArray) -> np.ndarray:
+    return np.stack([feature.to_numpy(zero_copy_only=False) for feature in inputs.flatten()])
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One list per creator, from a matrix with one column per creator."""
+    offsets = np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
+
+
+def _leaf_values(node: Node, inputs: np.ndarray) -> np.ndarray | float:
+    if node.left is None:
+        return node.value
+    goes_left = inputs[node.feature] <= node.threshold
+    return np.where(goes_left, _leaf_values(node.left, inputs), _leaf_values(node.right, inputs))
+
+
+def margins(trees: Sequence[Node], inputs: np.ndarray) -> np.ndarray:
+    """The sum of the leaves that each creator reaches."""
+    return sum((_leaf_values(tree, inputs) for tree in trees), np.zeros(inputs.shape[1]))
+
+
+def staged_margins(trees: Sequence[Node], inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """The margins after each further tree."""
+    total = np.zeros(inputs.shape[1])
+    for tree in trees:
+        total = total + _leaf_values(tree, inputs)
+        yield total
+
+
+def _leaves(node: Node, conditions: dict[int, tuple[float, float, float]]) -> Iterator[tuple[float, dict]]:
+    """Each leaf's value and, per feature on its path, the interval (low, high] and its share of cover."""
+    if node.left is None:
+        yield node.value, conditions
+        return
+    low, high, share = conditions.get(node.feature, (-np.inf, np.inf, 1.0))
+    sides = ((node.left, low, min(high, node.threshold)), (node.right, max(low, node.threshold), high))
+    for child, *interval in sides:
+        yield from _leaves(child, conditions | {node.feature: (*interval, share * child.cover / node.cover)})
+
+
+def expected_value(node: Node) -> float:
+    """A tree's mean output over its training rows."""
+    if node.left is None:
+        return node.value
+    return sum(child.cover * expected_value(child) for child in (node.left, node.right)) / node.cover
+
+
+def shapley_values(trees: Sequence[Node], inputs: np.ndarray) -> np.ndarray:
+    """Exact path-dependent Shapley values of the margin (Lundberg, Erion and Lee, 2018).
+
+    Each leaf is a game of its own whose worth is a product over the features on its path: a known
+    feature gives 1 or 0, as the creator meets its interval or not, and an unknown one its share of
+    cover. A feature's Shapley value in such a game is the integral over [0, 1] of a polynomial,
+    which Gauss-Legendre quadrature gives exactly. It depends only on which intervals a creator
+    meets, so it is worked out per pattern where patterns are fewer than creators.
+    """
+    values = np.zeros_like(inputs)
+    quadratures = {}
+    for leaf_value, conditions in (leaf for tree in trees for leaf in _leaves(tree, {}) if leaf[1]):
+        depth = len(conditions)
+        if depth not in quadratures:
+            quadratures[depth] = np.polynomial.legendre.leggauss((depth + 1) // 2)
+        shares = np.array([[share] for _, _, share in conditions.values()])
+        met = [(inputs[feature] > low) & (inputs[feature] <= high) for feature, (low, high, _) in conditions.items()]
+        if 2**depth < inputs.shape[1]:
+            patterns = np.arange(2**depth) >> np.arange(depth)[:, None] & 1
+            bits = (2 ** np.arange(depth)).astype(np.min_scalar_type(2**depth - 1))
+            pattern_of = sum(meets * bit for meets, bit in zip(met, bits)).astype(np.intp)
+        else:
+            patterns, pattern_of = np.array(met), np.arange(inputs.shape[1])
+        gains = patterns - shares
+        credit = np.zeros_like(gains)
+        for point, weight in zip(*quadratures[depth]):
+            factors = shares + gains * ((point + 1) / 2)
+            credit += factors.prod(axis=0) / factors * (weight / 2)
+        for feature, per_pattern in zip(conditions, leaf_value * gains * credit):
+            values[feature] += per_pattern.take(pattern_of)
+    return values

@@ -1,0 +1,113 @@
+"""Match creators to brand campaigns.
+
+A score doesn't depend on the campaign, so each creator is scored once and all campaigns are
+answered in one job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import match_tier, roi_name
+from scoutline.functions.display import engagement_pct
+from scoutline.operators.joins import broadcast_if_small, union_all
+from scoutline.operators.ranking import top_k
+
+# The settings of a campaign that leaves them open.
+DEFAULT_SETTINGS = {"min_er": 0.0, "min_subs": 0, "top_n": 20}
+# What a campaign's filters look at in a creator.
+FILTERED_COLUMNS = ("niche", "size_band", "avg_engagement_rate", "subscriber_count")
+
+
+def _suits(niche: Column, size_bands: Column, min_er: Column, min_subs: Column) -> Column:
+    any_size = size_bands.isNull() | (F.size(size_bands) == 0)
+    return (
+        (F.col("niche") == niche)
+        & (engagement_pct() >= min_er)
+        & (F.col("subscriber_count") >= min_subs)
+        & (any_size | F.array_contains(size_bands, F.col("size_band")))
+    )
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("match_score"), F.asc("channel_id")]
+
+
+def candidates(
+    creators: DataFrame, niche: str, size_bands: Sequence[str] = (), min_er: float = 0.0, min_subs: int = 0
+) -> DataFrame:
+    """The creators that pass one campaign's filters. ``min_er`` is in percent; no sizes means any."""
+    sizes = F.lit(list(size_bands)).cast("array<string>")
+    return creators.where(_suits(F.lit(niche), sizes, F.lit(min_er), F.lit(min_subs)))
+
+
+@dataclass(frozen=True)
+class Campaigns:
+    """Campaigns with their defaults filled in, ready to be joined to any number of creators."""
+
+    settings: DataFrame
+    longest_list: int
+
+    @classmethod
+    def prepare(cls, campaigns: DataFrame) -> Campaigns:
+        settings = campaigns.fillna(DEFAULT_SETTINGS).withColumnRenamed("niche", "wanted_niche")
+        longest = settings.select("top_n").orderBy(F.desc("top_n")).first()
+        return cls(broadcast_if_small(settings), longest.top_n if longest else 0)
+
+    def wanted(self, creators: DataFrame) -> DataFrame:
+        """The creators that suit at least one campaign, and so are worth scoring."""
+        return self._join(creators, "left_semi")
+
+    def pools(self, creators: DataFrame) -> DataFrame:
+        """One row for each campaign and creator that suits it."""
+        return self._join(creators, "inner").select("campaign_id", "top_n", *creators.columns)
+
+    def shortlists(self, scored: DataFrame) -> DataFrame:
+        """Each campaign's ``top_n`` suitable creators by match score, then id, with ``rank`` from 1."""
+        return self._cut(self.pools(scored))
+
+    def merge_shortlists(self, *shortlists: DataFrame) -> DataFrame:
+        """The shortlists over several sets of creators, from those of each set. Repeats count once."""
+        entries = union_all(lists.select("campaign_id", "channel_id", "match_score") for lists in shortlists)
+        once = entries.groupBy("campaign_id", "channel_id").agg(F.max("match_score").alias("match_score"))
+        return self._cut(once.join(self.settings, "campaign_id"))
+
+    def summaries(self, scored: DataFrame) -> DataFrame:
+        """One row per campaign about its whole pool, before the list is cut."""
+        figures = self.pools(scored).groupBy("campaign_id").agg(
+            F.count("*").alias("creators"),
+            F.avg(engagement_pct()).alias("mean_engagement_pct"),
+            F.count_if(F.col("predicted_band") == 2).alias("high_roi"),
+            F.avg("match_score").alias("mean_match_score"),
+        )
+        nobody = self.settings.selectExpr("campaign_id", "0L AS creators", "0L AS high_roi")
+        return (
+            figures.unionByName(nobody, allowMissingColumns=True)
+            .groupBy("campaign_id")
+            .agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
+        )
+
+    def _cut(self, pools: DataFrame) -> DataFrame:
+        return top_k(pools, ["campaign_id"], _best_first(), self.longest_list).where("rank <= top_n")
+
+    def _join(self, creators: DataFrame, how: str) -> DataFrame:
+        suits = _suits(*map(F.col, ("wanted_niche", "size_bands", "min_er", "min_subs")))
+        return creators.join(self.settings, suits, how)
+
+
+def as_recommendations(shortlists: DataFrame) -> DataFrame:
+    """Shortlists as a campaign manager sees them, with the names of tiers and bands."""
+    return shortlists.select(
+        "campaign_id",
+        "rank",
+        "channel_id",
+        "title",
+        "size_band",
+        "match_score",
+        match_tier(F.col("match_score")).alias("match_tier"),
+        roi_name(F.col("predicted_band")).alias("roi_name"),
+    )

@@ -1,0 +1,146 @@
+"""Serve the creator catalog: clean it, describe it, and look up and compare its creators."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import likeliest_class, roi_name
+from scoutline.functions.display import compact_number, engagement_pct, insight_flags
+from scoutline.models.model import Model
+from scoutline.models.scoring import with_predictions
+from scoutline.operators.joins import broadcast_if_small, splittable
+from scoutline.operators.ranking import earliest, latest, numbered
+from scoutline.schemas import TEXT_FEATURES
+
+# The ways in which exported tables spell an unknown category.
+UNKNOWN_CATEGORIES = ("", "nan", "NaN", "None", "Unknown")
+
+DISPLAYED_NUMBERS = (
+    "subscriber_count",
+    "total_views",
+    "video_count",
+    "avg_views",
+    "median_views",
+    "avg_engagement_rate",
+    "median_engagement_rate",
+    "subscriber_view_ratio",
+    "view_consistency",
+    "posts_per_week",
+)
+
+# What is shown for a creator without a prediction.
+FALLBACK_PREDICTION = {"match_score": 0.5, "roi_band": 1}
+
+
+def servable(catalog: DataFrame, categories: Sequence[str] = TEXT_FEATURES) -> DataFrame:
+    """The creators whose ``categories`` are all known, with missing displayed numbers set to 0."""
+    known = " AND ".join(f"{name} NOT IN {UNKNOWN_CATEGORIES}" for name in categories)
+    return catalog.where(known or "true").fillna(0, list(DISPLAYED_NUMBERS))
+
+
+def headline_figures(creators: DataFrame) -> DataFrame:
+    """One row with the numbers of creators, niches and countries, and the mean engagement."""
+    per_pair = creators.groupBy("niche", "country").agg(
+        F.count("*").alias("creators"), F.sum("avg_engagement_rate").alias("rates")
+    )
+    return per_pair.selectExpr(
+        "coalesce(sum(creators), 0) AS creators",
+        "count(DISTINCT niche) AS niches",
+        "count(DISTINCT country) AS countries",
+        "100 * (sum(rates) / sum(creators)) AS mean_engagement_pct",
+    )
+
+
+def facets(creators: DataFrame) -> DataFrame:
+    """The niches, size bands and titles to choose from. Niches and bands get their sorted ``position``."""
+
+    def counted(*columns: str) -> DataFrame:
+        values = creators.unpivot([], list(columns), "facet", "value").dropna()
+        return values.groupBy("facet", "value").agg(F.count("*").alias("creators"))
+
+    menus = numbered(counted("niche", "size_band"), ["facet"], ["value"], "position")
+    return menus.withColumn("position", F.col("position").cast("int")).unionByName(
+        counted("title"), allowMissingColumns=True
+    )
+
+
+def cards(creators: DataFrame) -> DataFrame:
+    """Each creator's compact numbers and insight flags."""
+    return creators.select(
+        "channel_id",
+        compact_number(F.col("subscriber_count")).alias("subscribers_text"),
+        compact_number(F.col("total_views")).alias("total_views_text"),
+        compact_number(F.col("avg_views")).alias("avg_views_text"),
+        *(flag.alias(name) for name, flag in insight_flags().items()),
+    )
+
+
+def profiles(creators: DataFrame, match: Model, roi: Model) -> DataFrame:
+    """Per title, the figures and predictions of its creator: the smallest id if several share it."""
+    chosen = earliest(creators.where("title IS NOT NULL"), ["title"], ["channel_id"])
+    return with_predictions(chosen, match, roi).select(
+        "title",
+        "channel_id",
+        "niche",
+        "country",
+        "size_band",
+        "subscriber_count",
+        "total_views",
+        "video_count",
+        "avg_views",
+        engagement_pct().alias("engagement_pct"),
+        "posts_per_week",
+        "subscriber_view_ratio",
+        "view_consistency",
+        "match_score",
+        roi_name(F.col("predicted_band")).alias("roi_name"),
+    )
+
+
+def compare(comparisons: DataFrame, creators: DataFrame, match: Model, roi: Model) -> DataFrame:
+    """Put each comparison's creators side by side and mark the best match, the first chosen on a tie.
+
+    Repeated and unknown titles drop out, and so does a comparison left with fewer than two.
+    """
+    choices = (
+        comparisons.selectExpr("comparison_id", "titles", "explode(array_distinct(array_compact(titles))) AS title")
+        .withColumn("position", F.expr("int(array_position(titles, title))"))
+        .drop("titles")
+    )
+    wanted = creators.join(broadcast_if_small(choices.select("title").distinct()), "title", "left_semi")
+    comparison = Window.partitionBy("comparison_id")
+    return (
+        choices.join(splittable(profiles(wanted, match, roi)), "title")
+        .select(
+            "comparison_id",
+            "position",
+            "title",
+            "channel_id",
+            "niche",
+            "subscriber_count",
+            "engagement_pct",
+            (F.col("match_score") * 100).alias("match_pct"),
+            "roi_name",
+            (F.row_number().over(comparison.orderBy(F.desc("match_score"), "position")) == 1).alias("is_best"),
+            F.count("*").over(comparison).alias("remaining"),
+        )
+        .where("remaining >= 2")
+        .drop("remaining")
+    )
+
+
+def newest_predictions(catalog: DataFrame, score_log: DataFrame) -> DataFrame:
+    """Every creator's newest complete logged prediction, or a neutral one flagged ``is_fallback``."""
+    logged = score_log.dropna(subset=["match_score", "roi_probabilities"]).select(
+        "channel_id", "scored_at", "run_name", "match_score", likeliest_class(F.col("roi_probabilities")).alias("roi_band")
+    )
+    newest = latest(logged, ["channel_id"], ["scored_at", "run_name"]).drop("scored_at")
+    return (
+        catalog.select("channel_id")
+        .join(newest, "channel_id", "left")
+        .withColumn("is_fallback", F.col("run_name").isNull())
+        .fillna(FALLBACK_PREDICTION)
+    )

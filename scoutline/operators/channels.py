@@ -1,0 +1,45 @@
+"""Keep the stored channel table in step with what the video service reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.schemas import FETCHED_CHANNELS
+
+
+def merge_fetched(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Merge freshly fetched channels into the stored ones, telling each row's ``action``.
+
+    An unknown channel is 'inserted' without a niche. A stored one is 'updated' in all but its
+    niche if the fetch is newer, and otherwise 'kept', so a stale response never wins.
+    """
+    values = ", ".join(FETCHED_CHANNELS.columns[1:])
+    action = F.expr(
+        """CASE
+            WHEN old IS NULL THEN 'inserted'
+            WHEN new IS NOT NULL AND (old.collected_at IS NULL OR old.collected_at < new.collected_at) THEN 'updated'
+            ELSE 'kept'
+        END"""
+    )
+    return (
+        stored.selectExpr("channel_id", "niche", f"struct({values}) AS old")
+        .join(fetched.selectExpr("channel_id", f"struct({values}) AS new"), "channel_id", "full")
+        .withColumn("action", action)
+        .withColumn("merged", F.expr("IF(action = 'kept', old, new)"))
+        .select("channel_id", "merged.*", "niche", "action")
+    )
+
+
+def collection_report(listed: DataFrame, channels: DataFrame, videos: DataFrame) -> DataFrame:
+    """For each listed channel, whether it was 'collected' or 'failed', and what was collected."""
+    collected = channels.selectExpr("channel_id", "'collected' AS status", "title", "subscriber_count")
+    uploads = videos.groupBy("channel_id").agg(
+        F.count("*").alias("videos_collected"), F.sum("view_count").alias("total_video_views")
+    )
+    return (
+        listed.select("channel_id", "niche")
+        .join(collected, "channel_id", "left")
+        .join(uploads, "channel_id", "left")
+        .fillna({"status": "failed", "videos_collected": 0, "total_video_views": 0})
+    )

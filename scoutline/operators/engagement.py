@@ -1,0 +1,207 @@
+"""Per-channel measures of views, engagement and posting, from stored videos.
+
+Every stored row counts, repeats too, and a missing count is 0. Sums, means and deviations are
+combined inside each task before the shuffle. Medians and view consistency can't be, so they have
+two routes with equal results: an ordinary channel's values are gathered in one row, and the rows
+of a crowded channel stay spread over the cluster.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from scoutline.functions import measures
+from scoutline.functions.bands import engagement_band
+from scoutline.operators.joins import broadcast_if_small
+from scoutline.operators.ranking import top_k
+from scoutline.operators.responses import VIDEOS_PER_CHANNEL
+from scoutline.operators.statistics import describe
+from scoutline.sources.storage import checkpoint
+
+# A channel with about this many rows or more is crowded.
+CROWDED_ROWS = 100_000
+# How many of those rows are expected in the probe that looks for crowded channels.
+PROBE_ROWS = 200
+
+# Spark's quantile sketch misplaces a value by at most 1 / accuracy of the rows, so these two
+# sketched quantiles, ten times as far from the middle, always enclose the exact median.
+SKETCH_ACCURACY = 10_000
+MEDIAN_BRACKET = (0.499, 0.501)
+
+COUNTS = ("view_count", "like_count", "comment_count")
+MEDIANS = {"median_views": "view_count", "median_engagement_rate": "engagement_rate"}
+TOTALS = {
+    "video_rows": "count(*)",
+    "videos_collected": "count(video_id)",
+    "avg_views": "avg(view_count)",
+    "std_views": "stddev_samp(view_count)",
+    "total_video_views": "sum(view_count)",
+    "avg_likes": "avg(like_count)",
+    "total_likes": "sum(like_count)",
+    "avg_comments": "avg(comment_count)",
+    "total_comments": "sum(comment_count)",
+    "avg_engagement_rate": "avg(engagement_rate)",
+    "er_stability": "stddev_samp(engagement_rate)",
+    "dated_videos": "count(published_at)",
+    "first_published_at": "min(published_at)",
+    "last_published_at": "max(published_at)",
+}
+
+
+def with_engagement_rate(videos: DataFrame) -> DataFrame:
+    """Fill missing counts with 0 and add each video's ``engagement_rate``."""
+    rate = measures.engagement_rate(*map(F.col, COUNTS))
+    return videos.fillna(0, list(COUNTS)).withColumn("engagement_rate", rate)
+
+
+def recent_videos(videos: DataFrame, per_channel: int = VIDEOS_PER_CHANNEL) -> DataFrame:
+    """Each channel's most recently published videos, ranked from 1; undated ones come last."""
+    distinct = (
+        videos.dropna(subset=["channel_id", "video_id"])
+        .groupBy("channel_id", "video_id")
+        .agg(F.max("published_at").alias("published_at"))
+    )
+    ranked = top_k(distinct, ["channel_id"], [F.desc_nulls_last("published_at"), "video_id"], per_channel)
+    return ranked.select("channel_id", "rank", "video_id", "published_at")
+
+
+def channel_totals(videos: DataFrame) -> DataFrame:
+    """Per channel, every measure but the medians and view consistency. Also works on a stream."""
+    return _with_derived(_channel_rows(videos).groupBy("channel_id").agg(*_totals()))
+
+
+def channel_measures(videos: DataFrame, crowded_rows: int | None = CROWDED_ROWS) -> DataFrame:
+    """Per channel, the columns of ``channel_totals``, both exact medians and ``view_consistency``.
+
+    Pass ``crowded_rows=None`` if the videos are already limited to a few per channel.
+    """
+    ordinary, crowded = _split_by_size(_channel_rows(videos), crowded_rows)
+    measured = _measure_gathered(ordinary)
+    if crowded is not None:
+        measured = measured.unionByName(_measure_spread(crowded))
+    return _with_derived(measured)
+
+
+def view_consistency(videos: DataFrame, crowded_rows: int | None = CROWDED_ROWS) -> DataFrame:
+    """Per channel, the share of its rows that reach half of its mean views."""
+
+    def share(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("channel_id").agg(
+            F.count("*").alias("video_rows"), F.avg(_well_viewed().cast("int")).alias("view_consistency")
+        )
+
+    ordinary, crowded = _split_by_size(_channel_rows(videos), crowded_rows)
+    shares = share(ordinary.withColumn("avg_views", F.avg("view_count").over(Window.partitionBy("channel_id"))))
+    if crowded is None:
+        return shares
+    means = crowded.groupBy("channel_id").agg(F.avg("view_count").alias("avg_views"))
+    return shares.unionByName(share(crowded.join(broadcast_if_small(means), "channel_id")))
+
+
+def approximate_medians(videos: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per channel, both medians from a mergeable sketch, within ``1 / accuracy`` in rank."""
+    return (
+        _channel_rows(videos)
+        .groupBy("channel_id")
+        .agg(
+            F.count("*").alias("video_rows"),
+            *(F.percentile_approx(value, 0.5, accuracy).cast("double").alias(name) for name, value in MEDIANS.items()),
+        )
+    )
+
+
+def loyalty_ratios(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """Mean views per subscriber for every channel with videos, even one that ``channels`` lacks."""
+    subscribers = channels.select("channel_id", "subscriber_count")
+    ratio = measures.loyalty(F.col("avg_views"), F.col("subscriber_count"))
+    return (
+        channel_totals(videos)
+        .join(subscribers, "channel_id", "left")
+        .select("channel_id", "avg_views", ratio.alias("subscriber_view_ratio"))
+    )
+
+
+def _channel_rows(videos: DataFrame) -> DataFrame:
+    return with_engagement_rate(videos.where("channel_id IS NOT NULL"))
+
+
+def _totals() -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in TOTALS.items()]
+
+
+def _well_viewed() -> Column:
+    return measures.is_well_viewed(F.col("view_count"), F.col("avg_views"))
+
+
+def _with_derived(totals: DataFrame) -> DataFrame:
+    span_days = measures.whole_days(F.col("first_published_at"), F.col("last_published_at"))
+    return totals.withColumns(
+        {
+            "span_days": span_days,
+            "posts_per_week": measures.posts_per_week(F.col("dated_videos"), span_days),
+            "view_stability": measures.view_stability(F.col("std_views"), F.col("avg_views")),
+            "er_band": engagement_band(F.col("avg_engagement_rate")),
+        }
+    )
+
+
+def _split_by_size(rows: DataFrame, crowded_rows: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary channels, and those of crowded channels if there are any.
+
+    A thin probe of the id column picks each channel's route, which costs far less than counting
+    every channel. It never affects results: both routes are exact and use all rows.
+    """
+    if crowded_rows is None:
+        return rows, None
+    share = min(1.0, PROBE_ROWS / crowded_rows)
+    probed = rows.select("channel_id").sample(share, seed=0).groupBy("channel_id").count()
+    crowded = checkpoint(probed.where(F.col("count") >= crowded_rows * share).select("channel_id"))
+    if crowded.isEmpty():
+        return rows, None
+    crowded = broadcast_if_small(crowded)
+    return rows.join(crowded, "channel_id", "left_anti"), rows.join(crowded, "channel_id", "left_semi")
+
+
+def _measure_gathered(rows: DataFrame) -> DataFrame:
+    """One shuffle: each channel's views and rates travel as two lists beside its totals."""
+    lists = (F.expr(f"sort_array(collect_list({value})) AS {value}s") for value in MEDIANS.values())
+    medians = (
+        F.expr(f"(double({value}s[(video_rows - 1) DIV 2]) + {value}s[video_rows DIV 2]) / 2 AS {name}")
+        for name, value in MEDIANS.items()
+    )
+    well_viewed = F.filter("view_counts", lambda views: measures.is_well_viewed(views, F.col("avg_views")))
+    consistency = (F.size(well_viewed) / F.col("video_rows")).alias("view_consistency")
+    return rows.groupBy("channel_id").agg(*_totals(), *lists).select("channel_id", *TOTALS, *medians, consistency)
+
+
+def _measure_spread(rows: DataFrame) -> DataFrame:
+    """Two scans, and only a sliver of each channel's rows is ever shuffled.
+
+    The first scan finds the totals and a narrow bracket around each median. The second moves all
+    values outside a bracket onto its ends. That leaves the median where it is, but makes nearly all
+    rows alike, so that they are counted together before the shuffle.
+    """
+    brackets = (
+        F.percentile_approx(F.col(value).cast("double"), MEDIAN_BRACKET, SKETCH_ACCURACY).alias(f"{value}_bracket")
+        for value in MEDIANS.values()
+    )
+    totals = checkpoint(rows.groupBy("channel_id").agg(*_totals(), *brackets))
+    clamped = (
+        F.expr(f"least(greatest({value}, {value}_bracket[0]), {value}_bracket[1]) AS {name}")
+        for name, value in MEDIANS.items()
+    )
+    tallies = checkpoint(
+        rows.join(broadcast_if_small(totals), "channel_id")
+        .groupBy("channel_id", *clamped)
+        .agg(F.count("*").alias("rows"), F.count_if(_well_viewed()).alias("well_viewed"))
+    )
+    values = tallies.unpivot(["channel_id", "rows"], list(MEDIANS), "measure", "value")
+    medians = (
+        describe(values, ["channel_id", "measure"], "value", {"median": 0.5}, weight="rows")
+        .groupBy("channel_id")
+        .pivot("measure", list(MEDIANS))
+        .max("median")
+    )
+    consistency = tallies.groupBy("channel_id").agg(F.expr("sum(well_viewed) / sum(rows) AS view_consistency"))
+    return totals.select("channel_id", *TOTALS).join(medians, "channel_id").join(consistency, "channel_id")

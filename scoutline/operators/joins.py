@@ -1,0 +1,60 @@
+"""Combine tables safely when one join key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a lookup table of any size so that adaptive execution can split hot join keys.
+
+    Spark splits a skewed join partition only when both sides come straight from a shuffle made for
+    that join. A lookup that was just grouped on the join key would skip its shuffle and so send
+    all rows of a hot key to one task; rebalancing it prevents that.
+    """
+    return lookup.hint("rebalance")
+
+
+def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All of ``rows`` as a local table, or None if there are more than ``max_rows``."""
+    fetched = rows.limit(max_rows + 1).toArrow()
+    return fetched if fetched.num_rows <= max_rows else None
+
+
+def fetch_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
+    """All of a table that is small by nature, such as a model. A larger one is an error."""
+    fetched = fetch_if_small(rows, max_rows)
+    if fetched is None:
+        raise ValueError(f"Expected at most {max_rows:,} {what}")
+    return fetched
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a lookup table after checking its size; a large one is shuffled, splittably.
+
+    A small lookup is computed here, once, however often the result is used.
+    """
+    fetched = fetch_if_small(lookup, max_rows)
+    if fetched is None:
+        return splittable(lookup)
+    return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
+
+
+def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few computed rows as a DataFrame. Through Arrow, they become part of the plan and need no job."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same column names."""
+    return reduce(lambda rows, more: rows.unionByName(more), parts)

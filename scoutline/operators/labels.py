@@ -1,0 +1,60 @@
+"""Training labels made by rules, for lack of recorded campaign results (weak supervision)."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+RULE_INPUTS = ["avg_engagement_rate", "subscriber_view_ratio", "er_stability", "view_consistency", "posts_per_week"]
+
+
+class VotingRule(NamedTuple):
+    """SQL conditions for a vote of 1 and, failing that, of 0. Otherwise the rule abstains."""
+
+    good: str
+    poor: str = "false"
+
+
+# The limits that define a good match.
+MATCH_RULES = {
+    "vote_engagement": VotingRule("avg_engagement_rate > 0.04", "avg_engagement_rate < 0.01"),
+    "vote_loyalty": VotingRule("subscriber_view_ratio > 0.3", "subscriber_view_ratio < 0.05"),
+    "vote_consistency": VotingRule("er_stability < 0.02 AND view_consistency > 0.6", "er_stability > 0.05"),
+    "vote_activity": VotingRule("posts_per_week >= 1", "posts_per_week < 0.25"),
+    "vote_micro": VotingRule("size_band = 'micro' AND avg_engagement_rate > 0.05"),
+}
+MATCH_WITHOUT_VOTES = "avg_engagement_rate > 0.02"
+
+# The points that define return on investment, and the least points of the two upper bands.
+ROI_POINTS = (
+    "CASE WHEN avg_engagement_rate > 0.05 THEN 2 WHEN avg_engagement_rate > 0.025 THEN 1 ELSE 0 END",
+    "CASE WHEN subscriber_view_ratio > 0.4 THEN 2 WHEN subscriber_view_ratio > 0.15 THEN 1 ELSE 0 END",
+    "CASE WHEN view_consistency > 0.7 THEN 1 ELSE 0 END",
+    "CASE size_band WHEN 'micro' THEN 1 WHEN 'mega' THEN -1 ELSE 0 END",
+)
+MEDIUM_ROI_POINTS = 2
+HIGH_ROI_POINTS = 4
+
+
+def with_match_label(creators: DataFrame, rules: Mapping[str, VotingRule] = MATCH_RULES) -> DataFrame:
+    """Add one vote per rule and their majority as ``match_quality``; a tie is a match.
+
+    Missing numbers count as 0.
+    """
+    votes = {name: F.expr(f"CASE WHEN {good} THEN 1 WHEN {poor} THEN 0 END") for name, (good, poor) in rules.items()}
+    lead = sum(F.coalesce(F.col(name) * 2 - 1, F.lit(0)) for name in rules)
+    is_match = F.when(F.coalesce(*rules).isNull(), F.expr(MATCH_WITHOUT_VOTES)).otherwise(lead >= 0)
+    return creators.fillna(0, RULE_INPUTS).withColumns(votes).withColumn("match_quality", is_match.cast("int"))
+
+
+def with_roi_label(creators: DataFrame) -> DataFrame:
+    """Add ``roi_points``, from -1 to 6, and the ``roi_band`` they earn. Missing numbers count as 0."""
+    points = F.col("roi_points")
+    return (
+        creators.fillna(0, RULE_INPUTS)
+        .withColumn("roi_points", F.expr(" + ".join(ROI_POINTS)))
+        .withColumn("roi_band", F.when(points >= HIGH_ROI_POINTS, 2).when(points >= MEDIUM_ROI_POINTS, 1).otherwise(0))
+    )

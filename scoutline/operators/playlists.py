@@ -1,0 +1,126 @@
+"""Rebuild uploads playlists from their landed pages, and follow them to the videos.
+
+A playlist starts at the page with the empty token, and each page names the next. The chain ends at
+a token that is missing, names no page, or names a page already visited.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.operators.joins import broadcast_if_small, splittable
+from scoutline.operators.ranking import earliest, latest
+from scoutline.operators.responses import PLAYLIST_ITEM, VIDEOS_PER_CHANNEL, item_lists
+from scoutline.sources.storage import checkpoint
+
+# Playlists with more pages than this are not gathered into one row but followed by joins.
+MAX_GATHERED_PAGES = 256
+
+PAGE_KEY = ["playlist_id", "page_token"]
+
+
+def playlist_pages(responses: DataFrame) -> DataFrame:
+    """The latest good answer for each page: its ``next_token`` and its ``video_ids`` in order."""
+    answers = item_lists(responses, "playlist_items", PLAYLIST_ITEM).selectExpr(
+        "request_key AS playlist_id",
+        "page_token",
+        "nextPageToken AS next_token",
+        "items.contentDetails.videoId AS video_ids",
+        "fetched_at",
+        "response_id",
+    )
+    return latest(answers, PAGE_KEY, ["fetched_at", "response_id"]).drop("fetched_at", "response_id")
+
+
+def playlist_entries(responses: DataFrame, max_gathered_pages: int = MAX_GATHERED_PAGES) -> DataFrame:
+    """One row per item on each playlist's chain of pages, with its ``position`` and ``page_no`` from 1."""
+    pages = checkpoint(playlist_pages(responses))
+    sizes = pages.groupBy("playlist_id").count()
+    long_playlists = broadcast_if_small(sizes.where(F.col("count") > max_gathered_pages).select("playlist_id"))
+
+    reached = _walk_in_row(pages.join(long_playlists, "playlist_id", "left_anti"))
+    if not long_playlists.isEmpty():
+        reached = reached.unionByName(_walk_by_doubling(pages.join(long_playlists, "playlist_id", "left_semi")))
+    return reached.selectExpr("*", "posexplode(video_ids) AS (place, video_id)").selectExpr(
+        "playlist_id", "int(items_before + place + 1) AS position", "int(page_no) AS page_no", "video_id"
+    )
+
+
+def _walk_in_row(pages: DataFrame) -> DataFrame:
+    """Follow short chains after a single shuffle, by folding over each playlist's own pages."""
+    walk = """
+        aggregate(
+            pages,
+            named_struct(
+                'at', int(array_position(tokens, '')),
+                'items', 0L,
+                'path', CAST(array() AS array<struct<at: int, items_before: bigint>>)),
+            (state, unused) -> IF(
+                coalesce(state.at, 0) = 0 OR array_contains(state.path.at, state.at),
+                state,
+                named_struct(
+                    'at', int(array_position(tokens, element_at(pages, state.at).next_token)),
+                    'items', state.items + size(element_at(pages, state.at).video_ids),
+                    'path', concat(state.path, array(named_struct('at', state.at, 'items_before', state.items))))),
+            state -> transform(
+                state.path,
+                (step, place) -> named_struct(
+                    'page_no', place + 1L,
+                    'items_before', step.items_before,
+                    'video_ids', element_at(pages, step.at).video_ids)))
+    """
+    return (
+        pages.groupBy("playlist_id")
+        .agg(F.expr("collect_list(struct(page_token, next_token, video_ids)) AS pages"))
+        .withColumn("tokens", F.col("pages.page_token"))
+        .selectExpr("playlist_id", f"inline({walk})")
+    )
+
+
+def _walk_by_doubling(pages: DataFrame) -> DataFrame:
+    """Follow chains of any length with joins on single pages, in a logarithmic number of passes.
+
+    ``jumps`` tells for each page which page lies ``stride`` steps ahead and how many items lie
+    between. Jumping from every reached page doubles the known part of a chain, and joining the
+    jumps with themselves doubles the stride. A loop only leads back to pages that are already
+    reached by a shorter way. A playlist is finished once its known part fails to double.
+    """
+    reached = pages.where("page_token = ''").selectExpr(*PAGE_KEY, "1L AS page_no", "0L AS items_before")
+    jumps = pages.where("next_token IS NOT NULL").selectExpr(
+        *PAGE_KEY, "next_token AS target", "bigint(size(video_ids)) AS items"
+    )
+    stride = 1
+    while not jumps.isEmpty():
+        landed = reached.join(jumps, PAGE_KEY).selectExpr(
+            "playlist_id",
+            "target AS page_token",
+            f"page_no + {stride} AS page_no",
+            "items_before + items AS items_before",
+        )
+        reached = checkpoint(earliest(reached.unionByName(landed), PAGE_KEY, ["page_no"]))
+        stride *= 2
+        unfinished = reached.where(F.col("page_no") == stride).select("playlist_id")
+        onward = jumps.toDF("playlist_id", "target", "onward_target", "onward_items")
+        jumps = checkpoint(
+            jumps.join(splittable(unfinished), "playlist_id", "left_semi")
+            .join(onward, ["playlist_id", "target"])
+            .selectExpr(*PAGE_KEY, "onward_target AS target", "items + onward_items AS items")
+        )
+    return reached.join(pages, PAGE_KEY).select("playlist_id", "page_no", "items_before", "video_ids")
+
+
+def listed_uploads(
+    channels: DataFrame, entries: DataFrame, videos: DataFrame, per_channel: int = VIDEOS_PER_CHANNEL
+) -> DataFrame:
+    """The ``videos`` at the first positions of each channel's uploads playlist.
+
+    A video listed twice keeps its first position. One without details drops out and is not replaced.
+    """
+    leading = (
+        entries.where(F.col("position") <= per_channel)
+        .groupBy("playlist_id", "video_id")
+        .agg(F.min("position").alias("position"))
+    )
+    listed = channels.select("channel_id", "playlist_id").join(splittable(leading), "playlist_id")
+    return listed.join(videos, ["channel_id", "video_id"])

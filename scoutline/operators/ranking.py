@@ -1,0 +1,159 @@
+"""Order-dependent operations that hold up when one group has most of the rows.
+
+A window partitioned by a group sends the whole group to one task. The helpers here either reduce
+each group before the shuffle or cut it into ordered slices that different tasks work on.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from scoutline.sources.storage import checkpoint
+
+Order = Sequence[Column | str]
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Per key, the row that is greatest in ``order``. Each task sends on one row per key."""
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def earliest(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Per key, the row that is least in ``order``. Each task sends on one row per key."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable) -> DataFrame:
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    winner = pick(F.expr(f"struct({others})"), F.struct(*order))
+    return rows.groupBy(*keys).agg(winner.alias("_row")).select(*keys, "_row.*")
+
+
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1.
+
+    Because the limit is a literal, Spark cuts every group to ``k`` rows inside each input task,
+    before the shuffle. Spark does that only up to a threshold; above it, a first ranking over
+    salted groups does the same.
+    """
+    conf = rows.sparkSession.conf
+    if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(conf.get("spark.sql.shuffle.partitions"))))
+        rows = _ranked(rows, [*keys, salt], order, k, rank).drop(rank)
+    return _ranked(rows, keys, order, k, rank)
+
+
+def _ranked(rows: DataFrame, groups: Order, order: Order, k: int, rank: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= k)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Groups cut into consecutive slices of their sort order, for exact windows over huge groups.
+
+    A window runs inside each slice. What it needs from the other slices comes from a summary with
+    one row per group and slice. The order must have no ties within a group.
+    """
+
+    sliced: DataFrame
+    order: Order
+    one_slice: bool = False
+
+    @classmethod
+    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
+        """Let Spark's range partitioning find slices of even size, whatever the distribution.
+
+        The checkpoint fixes the sampled boundaries, so every later read sees the same slices.
+        """
+        ranges = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        sliced = checkpoint(ranges)
+        return cls(_with_group(sliced, keys), order, sliced.rdd.getNumPartitions() <= 1)
+
+    @classmethod
+    def by_prefix(cls, rows: DataFrame, keys: Sequence[str], order: Order, prefix: Column) -> OrderedGroups:
+        """Slice on an evenly spread expression that never falls along the order."""
+        return cls(_with_group(rows.withColumn("_slice", prefix), keys), order)
+
+    @classmethod
+    def unsliced(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
+        """Leave the groups whole. Only for groups whose size is bounded by construction."""
+        return cls(_with_group(rows.withColumn("_slice", F.lit(0)), keys), order, one_slice=True)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop("_group", "_slice")
+
+    def with_totals(self, **amounts: Column) -> OrderedGroups:
+        """Add each amount's sum up to this row as ``running_<name>``, and in all as ``total_<name>``."""
+        so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = {f"running_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        if self.one_slice:
+            whole = self._within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            totals = {f"total_{name}": F.sum(amount).over(whole) for name, amount in amounts.items()}
+            return replace(self, sliced=self.sliced.withColumns(running | totals))
+
+        earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
+        every = self._across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        summary = (
+            self.sliced.groupBy("_group", "_slice")
+            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+            .select(
+                "_group",
+                "_slice",
+                F.struct(*(F.sum(name).over(earlier).alias(f"running_{name}") for name in amounts)).alias("_before"),
+                *(F.sum(name).over(every).alias(f"total_{name}") for name in amounts),
+            )
+        )
+        shifted = {name: value + F.coalesce(F.col("_before")[name], F.lit(0)) for name, value in running.items()}
+        joined = self.sliced.join(summary, ["_group", "_slice"])
+        return replace(self, sliced=joined.withColumns(shifted).drop("_before"))
+
+    def with_neighbours(self, value: Column, previous: str, following: str) -> OrderedGroups:
+        """Add a never-null ``value`` as the rows before and after have it; null at a group's ends."""
+        inside = self.sliced.withColumns(
+            {previous: F.lag(value).over(self._within), following: F.lead(value).over(self._within)}
+        )
+        if self.one_slice:
+            return replace(self, sliced=inside)
+
+        is_first, is_last = F.col(previous).isNull(), F.col(following).isNull()
+        summary = (
+            inside.where(is_first | is_last)
+            .groupBy("_group", "_slice")
+            .agg(F.max(F.when(is_first, value)).alias("first"), F.max(F.when(is_last, value)).alias("last"))
+            .select(
+                "_group",
+                "_slice",
+                F.lag("last").over(self._across).alias("_before"),
+                F.lead("first").over(self._across).alias("_after"),
+            )
+        )
+        linked = inside.join(summary, ["_group", "_slice"]).withColumns(
+            {previous: F.coalesce(previous, "_before"), following: F.coalesce(following, "_after")}
+        )
+        return replace(self, sliced=linked.drop("_before", "_after"))
+
+    @property
+    def _within(self) -> WindowSpec:
+        return Window.partitionBy("_group", "_slice").orderBy(*self.order)
+
+    @property
+    def _across(self) -> WindowSpec:
+        return Window.partitionBy("_group").orderBy("_slice")
+
+
+def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Structs with null fields equal each other, so groups with a null key survive the joins.
+    return rows.withColumn("_group", F.struct(*keys))
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Order, place: str, size: str | None = None) -> DataFrame:
+    """Number every group's rows from 1 in ``place``; optionally add the group's ``size``."""
+    counted = OrderedGroups.by_range(rows, keys, order).with_totals(rows=F.lit(1)).rows
+    counted = counted.withColumnRenamed("running_rows", place)
+    return counted.withColumnRenamed("total_rows", size) if size else counted.drop("total_rows")

@@ -1,0 +1,105 @@
+"""Decide which requested creators are new, and describe them from the landed responses."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.models.model import Model
+from scoutline.models.scoring import with_predictions
+from scoutline.operators.features import with_newcomer_features
+from scoutline.operators.joins import broadcast_if_small, splittable
+from scoutline.operators.ranking import earliest
+from scoutline.operators.responses import about, registration_channels, registration_videos, search_hits
+from scoutline.sources.storage import checkpoint
+
+# What registration stores in the channel table; its other columns stay null.
+REGISTERED_CHANNEL_COLUMNS = (
+    "channel_id",
+    "title",
+    "country",
+    "created_at",
+    "subscriber_count",
+    "total_views",
+    "video_count",
+    "niche",
+)
+
+
+def resolve_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per request, with its ``kind``, ``lookup_key`` and the ``channel_id`` it asks for.
+
+    Input that starts with 'UC' is an id. Anything else is a handle, which is looked up without its
+    leading '@' among the landed search responses.
+    """
+    classified = requests.distinct().selectExpr(
+        "request_id",
+        "niche",
+        "requested_at",
+        """CASE
+            WHEN coalesce(channel_input, '') = '' THEN 'empty'
+            WHEN startswith(channel_input, 'UC') THEN 'id'
+            ELSE 'handle'
+        END AS kind""",
+        "trim(LEADING '@' FROM nullif(channel_input, '')) AS lookup_key",
+    )
+    return (
+        classified.join(splittable(search_hits(responses)), F.expr("lookup_key = handle"), "left")
+        .withColumn("channel_id", F.expr("IF(kind = 'id', lookup_key, found_id)"))
+        .drop("handle", "found_id")
+    )
+
+
+def requested_channels(resolved: DataFrame, responses: DataFrame, channels: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per requested channel that the service knows, with its earliest request.
+
+    ``is_new`` tells that neither stored table holds it. The result is checkpointed, so it stays as
+    it is while those tables grow.
+    """
+    asked = resolved.where("channel_id IS NOT NULL").select("channel_id", "request_id", "niche", "requested_at")
+    first_requests = checkpoint(earliest(asked, ["channel_id"], ["requested_at", "request_id"]))
+    ids = broadcast_if_small(first_requests.select("channel_id"))
+    stored = channels.select("channel_id").union(catalog.select("channel_id")).join(ids, "channel_id", "left_semi")
+    return checkpoint(
+        registration_channels(about(responses, ids))
+        .join(first_requests, "channel_id")
+        .join(stored.distinct().withColumn("is_stored", F.lit(True)), "channel_id", "left")
+        .selectExpr(*REGISTERED_CHANNEL_COLUMNS, "request_id", "is_stored IS NULL AS is_new")
+    )
+
+
+def newcomers(requested: DataFrame, responses: DataFrame, as_of: datetime) -> DataFrame:
+    """The new ones among ``requested_channels``, with their 24 features and their recent ``videos``."""
+    new = requested.where("is_new").drop("is_new")
+    videos = checkpoint(registration_videos(about(responses, broadcast_if_small(new.select("channel_id")))))
+    lists = videos.groupBy("channel_id").agg(F.collect_list(F.struct(*videos.columns)).alias("videos"))
+    return with_newcomer_features(new, videos, as_of).join(lists, "channel_id", "left")
+
+
+def with_first_predictions(creators: DataFrame, match: Model, roi: Model) -> DataFrame:
+    """Score newcomers. For one without videos, the models see its lifetime video count instead."""
+    collected = F.col("videos_collected")
+    assumed = creators.withColumns({"_collected": collected, "videos_collected": F.coalesce(collected, "video_count")})
+    return with_predictions(assumed, match, roi).withColumn("videos_collected", F.col("_collected")).drop("_collected")
+
+
+def request_outcomes(resolved: DataFrame, requested: DataFrame, registered: DataFrame) -> DataFrame:
+    """Per request: 'registered' with its predictions, 'refused' as a known creator, or 'not_found'."""
+    found = requested.selectExpr("channel_id", "'refused' AS unless_registered")
+    accepted = registered.selectExpr(
+        "request_id", "'registered' AS status", "videos_collected", "match_score", "predicted_band"
+    )
+    return (
+        resolved.join(splittable(found), "channel_id", "left")
+        .join(accepted, "request_id", "left")
+        .selectExpr(
+            "request_id",
+            "channel_id",
+            "coalesce(status, unless_registered, 'not_found') AS status",
+            "coalesce(videos_collected, 0) AS videos_added",
+            "match_score",
+            "predicted_band",
+        )
+    )

@@ -1,0 +1,234 @@
+"""Turn the video service's landed JSON responses into typed rows.
+
+A response can be damaged, delivered twice or answered again later. Bad responses are passed over,
+and of the good ones the latest wins.
+"""
+
+from __future__ import annotations
+
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.functions.parsing import is_count_or_absent, parse_time
+from scoutline.operators.ranking import latest, top_k
+from scoutline.schemas import FETCHED_CHANNELS, VIDEOS
+
+# What the stored tables keep of a description (in characters), a tag list and a channel's uploads.
+CHANNEL_DESCRIPTION_LENGTH = 500
+VIDEO_DESCRIPTION_LENGTH = 300
+TAGS_PER_VIDEO = 10
+VIDEOS_PER_CHANNEL = 30
+
+# The members of each endpoint's items that are read. The service sends counts as text.
+CHANNEL_ITEM = """struct<
+    snippet: struct<
+        title: string, description: string, customUrl: string, country: string, publishedAt: string,
+        thumbnails: struct<default: struct<url: string>, medium: struct<url: string>, high: struct<url: string>>>,
+    statistics: struct<
+        subscriberCount: string, viewCount: string, videoCount: string, hiddenSubscriberCount: boolean>,
+    contentDetails: struct<relatedPlaylists: struct<uploads: string>>,
+    brandingSettings: struct<channel: struct<keywords: string>>>"""
+VIDEO_ITEM = """struct<
+    id: string,
+    snippet: struct<
+        title: string, description: string, publishedAt: string, categoryId: string, tags: array<string>>,
+    statistics: struct<viewCount: string, likeCount: string, commentCount: string>,
+    contentDetails: struct<duration: string, definition: string>>"""
+PLAYLIST_ITEM = "struct<contentDetails: struct<videoId: string>>"
+SEARCH_ITEM = "struct<snippet: struct<channelId: string>>"
+AUDITED_ITEM = """struct<
+    id: string,
+    statistics: struct<
+        subscriberCount: string, viewCount: string, videoCount: string, likeCount: string, commentCount: string>>"""
+
+CHANNEL_COUNTS = {"subscriber_count": "subscriberCount", "total_views": "viewCount", "video_count": "videoCount"}
+VIDEO_COUNTS = {"view_count": "viewCount", "like_count": "likeCount", "comment_count": "commentCount"}
+FAILED_OUTCOMES = ("unreadable", "error", "invalid")
+
+
+def _with_document(responses: DataFrame, members: str) -> DataFrame:
+    """Add the parsed body as ``document``; null unless the body is exactly one JSON object.
+
+    Spark's parser ignores whatever follows the first value. The body is therefore set into an
+    envelope whose last member is reached only if the body ends where it should. Unpacking it with
+    a generator keeps later filters from parsing the body again.
+    """
+    envelope = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"_closed":true}'))
+    parsed = F.from_json(
+        envelope,
+        f"document struct<{members}>, _closed boolean",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    unpacked = responses.select("*", F.inline(F.array(parsed)))
+    return unpacked.withColumn("document", F.expr("IF(_closed, document, NULL)")).drop("_closed")
+
+
+def item_lists(responses: DataFrame, endpoint: str, item_schema: str) -> DataFrame:
+    """The responses of one endpoint that carry a list of ``items``, even an empty one."""
+    members = f"items: array<{item_schema}>, nextPageToken: string"
+    return (
+        _with_document(responses.where(F.col("endpoint") == endpoint), members)
+        .selectExpr("response_id", "request_key", "page_token", "fetched_at", "document.*")
+        .where("items IS NOT NULL")
+    )
+
+
+def about(responses: DataFrame, keys: DataFrame) -> DataFrame:
+    """The responses to requests for the values in the single column of ``keys``.
+
+    Narrowing first spares parsing the bodies of all other responses.
+    """
+    return responses.join(keys.toDF("request_key"), "request_key", "left_semi")
+
+
+def _has_readable_counts(item: Column, counts: dict[str, str]) -> Column:
+    return reduce(operator.and_, (is_count_or_absent(item["statistics"][member]) for member in counts.values()))
+
+
+def _is_valid_video(item: Column) -> Column:
+    return item["id"].isNotNull() & _has_readable_counts(item, VIDEO_COUNTS)
+
+
+def _count_columns(counts: dict[str, str]) -> list[str]:
+    return [
+        f"try_cast(coalesce(item.statistics.{member}, '0') AS bigint) AS {name}" for name, member in counts.items()
+    ]
+
+
+def channel_observations(responses: DataFrame) -> DataFrame:
+    """One row per delivery of a valid channel response. A missing title is still null here."""
+    return (
+        item_lists(responses, "channels", CHANNEL_ITEM)
+        .withColumn("item", F.get("items", 0))
+        .where((F.size("items") > 0) & _has_readable_counts(F.col("item"), CHANNEL_COUNTS))
+        .selectExpr(
+            "request_key AS channel_id",
+            "item.snippet.title",
+            "coalesce(item.snippet.description, '') AS description",
+            "coalesce(item.snippet.customUrl, '') AS custom_url",
+            "coalesce(item.snippet.country, 'Unknown') AS country",
+            "item.snippet.publishedAt AS created_at",
+            *_count_columns(CHANNEL_COUNTS),
+            "coalesce(item.statistics.hiddenSubscriberCount, false) AS hidden_subscriber_count",
+            "coalesce(item.brandingSettings.channel.keywords, '') AS keywords",
+            "fetched_at AS collected_at",
+            "item.contentDetails.relatedPlaylists.uploads AS playlist_id",
+            "item.snippet.thumbnails",
+            "response_id",
+        )
+        .withColumn("created_at", parse_time(F.col("created_at")))
+    )
+
+
+def channels_with_playlists(responses: DataFrame) -> DataFrame:
+    """The rows of ``fetched_channels``, each with the ``playlist_id`` of the channel's uploads."""
+    observed = channel_observations(responses).drop("thumbnails").fillna({"title": ""})
+    observed = observed.withColumn("description", F.substring("description", 1, CHANNEL_DESCRIPTION_LENGTH))
+    return latest(observed, ["channel_id"], ["collected_at", "response_id"]).drop("response_id")
+
+
+def fetched_channels(responses: DataFrame) -> DataFrame:
+    """Each channel as its latest valid response describes it. Also works on a stream."""
+    return channels_with_playlists(responses).select(FETCHED_CHANNELS.columns)
+
+
+def registration_channels(responses: DataFrame) -> DataFrame:
+    """Channels as registration needs them: with a title, the whole description and a thumbnail."""
+    observed = channel_observations(responses).where("title IS NOT NULL")
+    urls = ", ".join(f"nullif(thumbnails.{size}.url, '')" for size in ("default", "medium", "high"))
+    shown = observed.selectExpr(
+        "channel_id",
+        "title",
+        *CHANNEL_COUNTS,
+        "country",
+        "description",
+        "created_at",
+        "custom_url",
+        f"coalesce({urls}, '') AS thumbnail",
+        "collected_at",
+        "response_id",
+    )
+    return latest(shown, ["channel_id"], ["collected_at", "response_id"]).drop("collected_at", "response_id")
+
+
+def video_observations(responses: DataFrame) -> DataFrame:
+    """One row per item of each delivery of a valid video response. One bad item voids a response."""
+    return (
+        item_lists(responses, "videos", VIDEO_ITEM)
+        .where(F.forall("items", _is_valid_video))
+        .selectExpr("response_id", "request_key", "fetched_at", "posexplode(items) AS (place, item)")
+        .selectExpr(
+            "response_id",
+            "place + 1 AS item_no",
+            "item.id AS video_id",
+            "request_key AS channel_id",
+            "coalesce(item.snippet.title, '') AS title",
+            f"left(coalesce(item.snippet.description, ''), {VIDEO_DESCRIPTION_LENGTH}) AS description",
+            "item.snippet.publishedAt AS published_at",
+            "coalesce(item.snippet.categoryId, '') AS category_id",
+            f"slice(coalesce(item.snippet.tags, array()), 1, {TAGS_PER_VIDEO}) AS tags",
+            "coalesce(item.contentDetails.duration, '') AS duration",
+            "coalesce(item.contentDetails.definition, '') AS definition",
+            *_count_columns(VIDEO_COUNTS),
+            "fetched_at AS collected_at",
+        )
+        .withColumn("published_at", parse_time(F.col("published_at")))
+    )
+
+
+def fetched_videos(responses: DataFrame, columns: list[str] = VIDEOS.columns) -> DataFrame:
+    """Each video of each channel as last observed. Only the wanted ``columns`` are shuffled."""
+    recency = F.expr("struct(collected_at, response_id, -item_no)").alias("recency")
+    observed = video_observations(responses).select(*columns, recency)
+    return latest(observed, ["channel_id", "video_id"], ["recency"]).select(columns)
+
+
+def registration_videos(responses: DataFrame, per_channel: int = VIDEOS_PER_CHANNEL) -> DataFrame:
+    """Each channel's most recently published videos among those with a title and a date."""
+    videos = fetched_videos(responses, ["video_id", "channel_id", "title", "published_at", *VIDEO_COUNTS])
+    usable = videos.where("title != '' AND published_at IS NOT NULL")
+    return top_k(usable, ["channel_id"], [F.desc("published_at"), "video_id"], per_channel).drop("rank")
+
+
+def search_hits(responses: DataFrame) -> DataFrame:
+    """For each searched ``handle``, the first channel of the latest answer; null if it found none."""
+    answers = item_lists(responses, "search", SEARCH_ITEM).selectExpr(
+        "request_key AS handle", "get(items, 0).snippet.channelId AS found_id", "fetched_at", "response_id"
+    )
+    return latest(answers, ["handle"], ["fetched_at", "response_id"]).select("handle", "found_id")
+
+
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """One row per response with its ``outcome`` and number of ``deliveries``.
+
+    The outcome is the first that applies of unreadable, error, empty, invalid and ok. Only failed
+    responses keep their body.
+    """
+    endpoint, items = F.col("endpoint"), F.col("document.items")
+    outcome = (
+        F.when(F.col("document").isNull(), "unreadable")
+        .when(F.col("document.error").isNotNull(), "error")
+        .when(items.isNull() | (F.size(items) == 0), "empty")
+        .when((endpoint == "channels") & ~_has_readable_counts(F.get(items, 0), CHANNEL_COUNTS), "invalid")
+        .when((endpoint == "videos") & ~F.forall(items, _is_valid_video), "invalid")
+        .otherwise("ok")
+    )
+    return (
+        _with_document(responses, f"items: array<{AUDITED_ITEM}>, error: variant")
+        .withColumn("outcome", outcome)
+        .withColumn("body", F.when(F.col("outcome").isin(*FAILED_OUTCOMES), F.col("body")))
+        .groupBy(*responses.columns, "outcome")
+        .agg(F.count("*").alias("deliveries"))
+    )
+
+
+def count_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Deliveries, distinct responses and distinct request keys per endpoint and outcome."""
+    return outcomes.groupBy("endpoint", "outcome").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("responses"),
+        F.count_distinct("request_key").alias("request_keys"),
+    )

@@ -1,0 +1,145 @@
+"""Rosters: hand-kept CSV lists of the channels to collect, one file per topic.
+
+Operators start from a table of lines ``(file_path, line_no, line)``, so that files with different
+headers are read in one job and a long file is shared among tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import look_up
+from scoutline.functions.parsing import csv_fields, parse_number, parse_time, unquote
+from scoutline.operators.joins import broadcast_if_small, splittable
+from scoutline.operators.ranking import earliest
+from scoutline.operators.statistics import describe
+from scoutline.sources.storage import checkpoint
+
+# The niche of each known roster file name. Any other name is its own niche, in lower case.
+FILE_NICHES = {
+    "Finance": "finance",
+    "Investment": "finance",
+    "Money": "finance",
+    "crypto": "finance",
+    "health": "health",
+    "oral_health": "health",
+    "physio": "health",
+    "motivation": "lifestyle",
+    "self-improvement": "lifestyle",
+    "vlogs": "lifestyle",
+}
+
+# The lower-cased header name under which roster files list each column.
+HEADER_NAMES = {
+    "channel_id": "channel_id",
+    "title": "title",
+    "country": "country",
+    "published_at": "publishedat",
+    "subscriber_count": "subscribercount",
+    "view_count": "viewcount",
+    "video_count": "videocount",
+}
+
+REQUESTS_PER_CHANNEL = 4
+MICRO_MIN_SUBSCRIBERS = 5_000
+MICRO_MAX_SUBSCRIBERS = 100_000
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    text = F.regexp_replace("line", r"\r\z", "")
+    return lines.where(F.col("file_path").endswith(".csv") & F.col("line").rlike(r"\S")).select(
+        "file_path", "line_no", csv_fields(text).alias("fields"), F.is_valid_utf8("line").alias("is_text")
+    )
+
+
+def _header_name(field: Column) -> Column:
+    name = F.lower(F.regexp_replace(unquote(field), r"\A[\s\x{FEFF}]+|\s+\z", ""))
+    return F.regexp_replace(name, r"\Achannelid\z", "channel_id")
+
+
+def _file_layouts(lines: DataFrame) -> DataFrame:
+    """Per CSV file: where its header puts each column (from 1; 0 if absent), and what is wrong with it."""
+    is_header = F.col("line_no") == 1
+    records = _records(lines).withColumn("names", F.when(is_header, F.transform("fields", _header_name)))
+    header_width = F.max(F.when(is_header, F.size("fields")))
+    problem = (
+        F.when(~F.bool_and("is_text"), "not UTF-8 text")
+        .when(header_width.isNull(), "no header in line 1")
+        .when(F.max(F.size("fields")) > header_width, "a line has more fields than the header")
+    )
+    return records.groupBy("file_path").agg(
+        F.count_if(~is_header).alias("data_lines"),
+        problem.alias("reason"),
+        *(F.expr(f"int(max(array_position(names, '{name}'))) AS {column}") for column, name in HEADER_NAMES.items()),
+    )
+
+
+def skipped_files(lines: DataFrame) -> DataFrame:
+    """The CSV files that ``parse_roster`` leaves out, with the reason and the lines lost."""
+    return _file_layouts(lines).where("reason IS NOT NULL").select("file_path", "reason", "data_lines")
+
+
+def parse_roster(lines: DataFrame) -> DataFrame:
+    """One typed row per data line of every readable CSV file, with fields bound by header name.
+
+    Text is never trimmed. Absent, empty and unreadable fields are null.
+    """
+    layouts = _file_layouts(lines).where("reason IS NULL").select("file_path", *HEADER_NAMES)
+    fields = (
+        _records(lines.where("line_no > 1"))
+        .join(splittable(layouts), "file_path")
+        .selectExpr("file_path", "line_no", *(f"get(fields, {column} - 1) AS {column}" for column in HEADER_NAMES))
+        .withColumns({column: F.nullif(unquote(F.col(column)), F.lit("")) for column in HEADER_NAMES})
+    )
+    counts = {column: parse_number(F.col(column)) for column in ("subscriber_count", "view_count", "video_count")}
+    return fields.withColumns({"published_at": parse_time(F.col("published_at")), **counts})
+
+
+def listed_channels(lines: DataFrame) -> DataFrame:
+    """One row per listed channel, from its first line, with its source file and niche."""
+    entries = parse_roster(lines).where("channel_id IS NOT NULL")
+    source_file = F.col("source_file")
+    return (
+        earliest(entries, ["channel_id"], ["file_path", "line_no"])
+        .withColumn("source_file", F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", ""))
+        .withColumn("niche", F.coalesce(look_up(source_file, FILE_NICHES), F.lower(source_file)))
+        .drop("file_path", "line_no")
+    )
+
+
+def in_niche(listed: DataFrame, niche: str | None = None) -> DataFrame:
+    """The listed channels of one niche, named in any case; all of them without a niche."""
+    return listed if niche is None else listed.where(F.col("niche") == niche.lower())
+
+
+def in_subscriber_range(channels: DataFrame, least: float = 0, most: float = float("inf")) -> DataFrame:
+    """Channels with a subscriber count from ``least`` to ``most``; all if the table has no counts."""
+    if "subscriber_count" not in channels.columns:
+        return channels
+    return channels.where(F.col("subscriber_count").try_cast("double").between(least, most))
+
+
+def micro_creators(
+    listed: DataFrame, least: float = MICRO_MIN_SUBSCRIBERS, most: float = MICRO_MAX_SUBSCRIBERS
+) -> DataFrame:
+    """Listed channels within a subscriber range, each with the number of them in its niche."""
+    found = in_subscriber_range(listed, least, most).select("channel_id", "title", "niche", "subscriber_count")
+    found = checkpoint(found)
+    per_niche = found.groupBy("niche").agg(F.count("*").alias("niche_channels"))
+    return found.join(broadcast_if_small(per_niche), "niche").select(*found.columns, "niche_channels")
+
+
+def summarise_roster(listed: DataFrame) -> DataFrame:
+    """Channels, request cost and subscriber figures: overall, by niche and by source file."""
+    scoped = listed.selectExpr(
+        "stack(3, 'all', '', 'niche', niche, 'source_file', source_file) AS (scope, name)", "subscriber_count"
+    )
+    figures = {"min": "minimum", "max": "maximum", "mean": "mean", "median": "median"}
+    return describe(scoped, ["scope", "name"], "subscriber_count", {"median": 0.5}).select(
+        "scope",
+        "name",
+        F.col("rows").alias("channels"),
+        (F.col("rows") * REQUESTS_PER_CHANNEL).alias("estimated_cost"),
+        *(F.col(figure).try_cast("bigint").alias(f"{name}_subscribers") for name, figure in figures.items()),
+    )

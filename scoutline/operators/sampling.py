@@ -1,0 +1,100 @@
+"""Repeatable samples, hold-outs, folds and class weights.
+
+Chance comes from a seeded hash of the channel id. So a draw doesn't depend on how the input is
+ordered or divided, and a task that runs again draws the same rows.
+"""
+
+from __future__ import annotations
+
+import math
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import look_up
+from scoutline.operators.joins import fetch_small
+from scoutline.operators.ranking import OrderedGroups
+from scoutline.schemas import MATCH, TARGETS, Target
+
+SEED = 42
+TEST_SHARE = Fraction(1, 5)
+FOLDS = 5
+SAMPLE_SIZE = 500
+
+
+def _lot(seed: int, purpose: str) -> Column:
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), "channel_id")
+
+
+def fixed_sample(creators: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` creators, or all if there are fewer, drawn evenly without replacement."""
+    return creators.orderBy(_lot(seed, "sample"), "channel_id").limit(size)
+
+
+def class_sizes(creators: DataFrame, target: Target) -> dict[int, int]:
+    """The number of creators in each class that occurs."""
+    counts = creators.dropna(subset=[target.label]).groupBy(target.label).count()
+    rows = fetch_small(counts, len(target.classes), f"classes of {target.label}").to_pylist()
+    return dict(sorted((row[target.label], row["count"]) for row in rows))
+
+
+def hold_out_sizes(sizes: dict[int, int], share: Fraction = TEST_SHARE) -> dict[int, int]:
+    """Share out ``ceil(share * total)`` places among the classes, by largest remainder."""
+    total = sum(sizes.values())
+    places = math.ceil(share * total)
+    held = {label: places * size // total for label, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda label: -(places * sizes[label] % total))
+    for label in by_remainder[: places - sum(held.values())]:
+        held[label] += 1
+    return held
+
+
+def with_split(
+    creators: DataFrame, target: Target, folds: int = FOLDS, test_share: Fraction = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """The labelled creators with their ``label``, ``split`` and, for train rows, ``fold``.
+
+    Each class is shuffled by lot. Its first rows are held out, in exact proportion, and the rest
+    are dealt into the folds in turn. The lots are even, so their leading bits slice a class of any
+    size into even parts.
+    """
+    sizes = class_sizes(creators, target)
+    held = hold_out_sizes(sizes, test_share)
+    dealt_before = {label: sum(sizes[other] - held[other] for other in sizes if other < label) for label in sizes}
+
+    def of_class(numbers: dict[int, int]) -> Column:
+        return look_up(F.col("label").cast("string"), {str(label): n for label, n in numbers.items()}, "bigint")
+
+    labelled = creators.dropna(subset=[target.label])
+    drawn = labelled.withColumns({"label": F.col(target.label), "_lot": _lot(seed, target.label)})
+    bits = int(creators.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
+    shuffled = OrderedGroups.by_prefix(drawn, ["label"], ["_lot", "channel_id"], F.shiftright("_lot", 64 - bits))
+    train_place = F.col("running_rows") - 1 - of_class(held)
+    assignment = {
+        "split": F.when(train_place < 0, "test").otherwise("train"),
+        "fold": F.when(train_place >= 0, (train_place + of_class(dealt_before)) % folds).cast("int"),
+    }
+    return shuffled.with_totals(rows=F.lit(1)).rows.withColumns(assignment).drop("_lot", "running_rows", "total_rows")
+
+
+def class_weights(catalog: DataFrame, targets: tuple[Target, ...] = TARGETS) -> DataFrame:
+    """Each label's classes with their size, share and the training weight that offsets imbalance.
+
+    Matches are weighted by non-matches / matches. Return bands get equal weight in total.
+    """
+    counts = (
+        catalog.unpivot([], [target.label for target in targets], "target", "label")
+        .dropna()
+        .groupBy("target", "label")
+        .agg(F.count("*").alias("creators"))
+    )
+    of_target, creators, label = Window.partitionBy("target"), F.col("creators"), F.col("label")
+    total = F.sum(creators).over(of_target)
+    negatives = F.sum(F.when(label == 0, creators).otherwise(0)).over(of_target)
+    weight = (
+        F.when(F.col("target") != MATCH.label, total / (F.count("*").over(of_target) * creators))
+        .when(label == 1, negatives / creators)
+        .otherwise(1.0)
+    )
+    return counts.withColumns({"share": creators / total, "weight": weight})

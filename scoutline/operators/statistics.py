@@ -1,0 +1,81 @@
+"""Exact quantiles and histograms of groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoutline.operators.joins import broadcast_if_small
+from scoutline.operators.ranking import OrderedGroups
+
+
+def describe(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    weight: str | None = None,
+) -> DataFrame:
+    """Per group: ``rows``, and the ``count``, ``mean``, ``std``, ``minimum``, ``maximum`` and named
+    quantiles of the non-null values.
+
+    Quantiles are exact and interpolate linearly. Unlike Spark's ``percentile``, this holds no group
+    in one task: it counts each distinct value and finds the wanted places in the running counts.
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    tallies = rows.groupBy(*keys, F.col(value).alias("_value")).agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    tallies = tallies.withColumn("_count", F.expr("IF(_value IS NULL, 0, _rows)"))
+    number = F.col("_value").cast("double")
+    placed = (
+        OrderedGroups.by_range(tallies, keys, ["_value"])
+        .with_totals(count=F.col("_count"), sum=number * F.col("_count"))
+        .rows.withColumn("_mean", F.try_divide("total_sum", "total_count"))
+    )
+    count = F.coalesce(F.sum("_count"), F.lit(0))
+    squares = F.sum(F.col("_count") * (number - F.col("_mean")) ** 2)
+    return placed.groupBy(*keys).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        count.alias("count"),
+        F.max("_mean").alias("mean"),
+        F.when(count > 1, F.sqrt(squares / (count - 1))).alias("std"),
+        F.min("_value").alias("minimum"),
+        F.max("_value").alias("maximum"),
+        *(_quantile(share).alias(name) for name, share in quantiles.items()),
+    )
+
+
+def _quantile(share: float) -> Column:
+    place = f"{float(share)!r}D * (total_count - 1)"
+    below = f"min(IF(running_count > floor({place}), double(_value), NULL))"
+    above = f"min(IF(running_count > ceil({place}), double(_value), NULL))"
+    return F.expr(f"{below} + ({above} - {below}) * max({place} - floor({place}))")
+
+
+def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bins: Column) -> DataFrame:
+    """Count each group's non-null values in equal bins between its own extremes, ``lo`` and ``hi``.
+
+    Every ``bin`` from 0 has a row, with its count in ``rows``. A bin holds its lower edge, and the
+    last bin both edges. If all values are equal, the range is widened by a half each way. ``bins``
+    may depend on the keys.
+    """
+    values = rows.select(*keys, value.alias("_value")).where("_value IS NOT NULL")
+    widening = "IF(min(_value) = max(_value), 0.5D, 0D)"
+    ranges = values.groupBy(*keys).agg(
+        F.expr(f"struct(min(_value) - {widening} AS lo, max(_value) + {widening} AS hi)").alias("_range")
+    )
+    if keys:
+        ranged = values.join(broadcast_if_small(ranges), list(keys))
+    else:
+        ranged = values.withColumn("_range", ranges.scalar())
+
+    place = F.floor(F.expr("(_value - _range.lo) / (_range.hi - _range.lo)") * bins)
+    return (
+        ranged.groupBy(*keys, "_range", F.least(place, bins - 1).cast("int").alias("bin"))
+        .count()
+        .groupBy(*keys, "_range")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), bins - 1)))
+        .select(*keys, "bin", "_range.lo", "_range.hi", F.expr("coalesce(_counts[bin], 0)").alias("rows"))
+    )

@@ -1,0 +1,65 @@
+"""All steps in one job: from stored channels and videos to every campaign's recommendations."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.models.boosting import BoostingSettings
+from scoutline.operators.campaigns import FILTERED_COLUMNS, Campaigns
+from scoutline.plans.features import build_features
+from scoutline.plans.progress import Progress
+from scoutline.plans.serving import score_wanted
+from scoutline.plans.training import DEFAULT_SETTINGS, train_model
+from scoutline.schemas import CAMPAIGNS, CREATOR_CATALOG, DOUBLE, INT, LONG, STRING, TARGETS, Table, Target
+from scoutline.session import run_together
+from scoutline.sources.storage import checkpoint
+from scoutline.sources.tables import read_table, table_path, write_table
+
+RECOMMENDATIONS = Table(
+    "recommendations",
+    {
+        "campaign_id": STRING,
+        "rank": INT,
+        "candidates": LONG,
+        "channel_id": STRING,
+        "match_score": DOUBLE,
+        "predicted_band": INT,
+    },
+)
+
+
+def recommend_from_scratch(
+    spark: SparkSession,
+    channels_path: str,
+    videos_path: str,
+    campaigns_path: str,
+    output_path: str,
+    as_of: datetime,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Build the catalog, train both models on it, and rank creators for every campaign.
+
+    The output folder gets ``creator_catalog.parquet``, the bundle ``models`` with both reports, and
+    ``recommendations.parquet``. A restart reuses finished stages, and new campaigns alone cause no
+    new training.
+    """
+    catalog_path, models_path = table_path(output_path, CREATOR_CATALOG), f"{output_path}/models"
+    recommendations_path = table_path(output_path, RECOMMENDATIONS)
+    progress = Progress(spark, output_path, [channels_path, videos_path], (as_of, settings))
+
+    def train(target: Target) -> None:
+        action = partial(train_model, spark, catalog_path, models_path, target, settings)
+        progress.stage(f"{target.model}_model", f"{models_path}/{target.model}", action)
+
+    progress.stage("features", catalog_path, partial(build_features, spark, channels_path, videos_path, output_path, as_of))
+    run_together(spark, [partial(train, target) for target in TARGETS])
+
+    campaigns = Campaigns.prepare(read_table(spark, campaigns_path, CAMPAIGNS))
+    scored = score_wanted(spark, campaigns, catalog_path, models_path)
+    scored = checkpoint(scored.select("channel_id", *FILTERED_COLUMNS, "match_score", "predicted_band"))
+    pool_sizes = campaigns.summaries(scored).selectExpr("campaign_id", "creators AS candidates")
+    recommendations = campaigns.shortlists(scored).join(pool_sizes, "campaign_id")
+    return write_table(recommendations.select(RECOMMENDATIONS.columns), recommendations_path)

@@ -1,0 +1,28 @@
+"""Jobs that grade the hold-out predictions logged by past training runs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.evaluation.predictions import logged_predictions
+from scoutline.evaluation.reports import graded_reports, headlines
+from scoutline.schemas import MATCH, ROI, SCORE_LOG, Target
+from scoutline.sources.storage import checkpoint
+from scoutline.sources.tables import read_table, write_json
+
+
+def evaluate_match_runs(spark: SparkSession, score_log_path: str, output_path: str) -> DataFrame:
+    """Write one JSON report per run to ``match_reports``, and return each run's metrics and grades."""
+    return _evaluate(spark, score_log_path, output_path, MATCH)
+
+
+def evaluate_roi_runs(spark: SparkSession, score_log_path: str, output_path: str) -> DataFrame:
+    """Write one JSON report per run to ``roi_reports``, and return each run's metrics and grades."""
+    return _evaluate(spark, score_log_path, output_path, ROI)
+
+
+def _evaluate(spark: SparkSession, score_log_path: str, output_path: str, target: Target) -> DataFrame:
+    predictions = logged_predictions(read_table(spark, score_log_path, SCORE_LOG), target)
+    reports = checkpoint(graded_reports(predictions, target))
+    write_json(reports.selectExpr("*", "run_name AS run"), f"{output_path}/{target.model}_reports", ("run",))
+    return headlines(reports)

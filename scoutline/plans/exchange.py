@@ -1,0 +1,25 @@
+"""The job that hands the stored tables to other tools as CSV."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.schemas import CHANNELS, VIDEOS
+from scoutline.session import run_together
+from scoutline.sources.tables import read_csv, read_table, write_csv
+
+
+def export_stored_tables(spark: SparkSession, channels_path: str, videos_path: str, output_path: str) -> None:
+    """Replace the CSV folders ``channels`` and ``videos`` in the output folder."""
+    run_together(
+        spark,
+        [
+            lambda: write_csv(read_table(spark, channels_path, CHANNELS), f"{output_path}/channels"),
+            lambda: write_csv(read_table(spark, videos_path, VIDEOS), f"{output_path}/videos"),
+        ],
+    )
+
+
+def read_exported_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The channels and videos that ``export_stored_tables`` wrote, with their declared schemas."""
+    return read_csv(spark, f"{folder}/channels", CHANNELS), read_csv(spark, f"{folder}/videos", VIDEOS)

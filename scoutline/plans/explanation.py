@@ -1,0 +1,58 @@
+"""Jobs that explain the models: over the whole catalog, and for each recommendation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.models import attribution
+from scoutline.models.scoring import with_predictions
+from scoutline.operators.campaigns import Campaigns
+from scoutline.operators.catalog import servable
+from scoutline.schemas import CAMPAIGNS, CREATOR_CATALOG, MATCH
+from scoutline.session import run_together
+from scoutline.sources.model_store import load_models
+from scoutline.sources.storage import checkpoint
+from scoutline.sources.tables import read_table, write_json, write_table
+
+
+def explain_models(spark: SparkSession, catalog_path: str, models_path: str, output_path: str) -> DataFrame:
+    """Attribute both models' predictions for every creator, and return each model's leading features.
+
+    Writes ``attributions`` (partitioned by model), ``insights`` as JSON, and the tables
+    ``importance``, ``band_importance``, ``importance_comparison``, ``waterfall`` and ``dependence``.
+    """
+    catalog = read_table(spark, catalog_path, CREATOR_CATALOG)
+    match, roi = load_models(spark, models_path)
+
+    def write(name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        return write_table(rows, f"{output_path}/{name}", partition_by)
+
+    match_vectors = checkpoint(attribution.attribution_vectors(catalog, match))
+    vectors = match_vectors.unionByName(attribution.attribution_vectors(catalog, roi))
+    attributions = write("attributions", attribution.by_feature(vectors), "model")
+    ranked = write("importance", attribution.importances(attributions))
+    insights = attribution.insights(ranked)
+    leading = attribution.leading_features(ranked.where(F.col("model") == match.name))
+    run_together(
+        spark,
+        [
+            lambda: write_json(insights, f"{output_path}/insights"),
+            lambda: write("band_importance", attribution.band_importances(attributions.where(F.col("model") == roi.name))),
+            lambda: write("importance_comparison", attribution.compare_importances(ranked)),
+            lambda: write("waterfall", attribution.best_creator_waterfall(catalog, match)),
+            lambda: write("dependence", attribution.dependence(match_vectors, leading)),
+        ],
+    )
+    return insights
+
+
+def explain_recommendations(
+    spark: SparkSession, campaigns_path: str, catalog_path: str, models_path: str, reasons: int = 3
+) -> DataFrame:
+    """For every recommended creator, the features that moved its match score most."""
+    campaigns = Campaigns.prepare(read_table(spark, campaigns_path, CAMPAIGNS))
+    creators = servable(read_table(spark, catalog_path, CREATOR_CATALOG))
+    (match,) = load_models(spark, models_path, (MATCH,))
+    shortlists = campaigns.shortlists(with_predictions(campaigns.wanted(creators), match))
+    return attribution.recommendation_reasons(shortlists, creators, match, reasons)

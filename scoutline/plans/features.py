@@ -1,0 +1,57 @@
+"""Jobs that build the creator catalog from the stored channels and videos, and keep it current."""
+
+from __future__ import annotations
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.functions.parsing import instant
+from scoutline.operators.features import changed_creator_features, creator_features
+from scoutline.operators.profiling import summarise_features, value_distributions
+from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
+from scoutline.session import run_together
+from scoutline.sources.tables import read_table, table_path, write_json, write_table
+from scoutline.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
+
+
+def build_features(
+    spark: SparkSession, channels_path: str, videos_path: str, output_path: str, as_of: datetime
+) -> DataFrame:
+    """Compute every creator's 24 features and two labels, and return the table as stored.
+
+    Replaces ``creator_catalog.parquet`` in the output folder, and reports its size, key means and
+    band and label distributions in ``reports``. Channel ages are counted up to ``as_of``.
+    """
+    channels, videos = read_table(spark, channels_path, CHANNELS), read_table(spark, videos_path, VIDEOS)
+    catalog = write_table(creator_features(channels, videos, as_of), table_path(output_path, CREATOR_CATALOG))
+    reports = f"{output_path}/reports"
+    run_together(
+        spark,
+        [
+            lambda: write_json(summarise_features(catalog), f"{reports}/feature_summary"),
+            lambda: write_json(value_distributions(catalog), f"{reports}/value_distributions"),
+        ],
+    )
+    log.info("Built the catalog in %s; its summary is in %s", output_path, reports)
+    return catalog
+
+
+def refresh_features(
+    spark: SparkSession, channels_path: str, videos_path: str, catalog_path: str, since: datetime, as_of: datetime
+) -> DataFrame:
+    """Recompute only the creators with videos collected from ``since`` on, and merge them into the catalog.
+
+    Returns the whole catalog, with these creators marked ``refreshed``. Only their rows are written,
+    as a new version of the table, so a refresh can be stopped or repeated safely.
+    """
+    channels, videos = read_table(spark, channels_path, CHANNELS), read_table(spark, videos_path, VIDEOS)
+    arrived = videos.where(F.col("collected_at") >= instant(since))
+    catalog = VersionedTable(spark, catalog_path, CREATOR_CATALOG)
+    changed = catalog.upsert(changed_creator_features(channels, videos, arrived, as_of))
+    marks = changed.selectExpr("channel_id", "true AS refreshed")
+    return catalog.read().join(marks, "channel_id", "left").fillna({"refreshed": False})

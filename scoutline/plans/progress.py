@@ -1,0 +1,37 @@
+"""Let a stopped job resume after its last finished stage."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from scoutline.sources.storage import exists, read_marker, write_marker
+
+log = logging.getLogger(__name__)
+
+
+class Progress:
+    """Remembers in ``<output>/_progress`` from which input files and settings each stage was made.
+
+    A stage is skipped only if it finished for exactly these, and its output is still there.
+    """
+
+    def __init__(self, spark: SparkSession, output_path: str, input_paths: Sequence[str], settings: object) -> None:
+        self._spark = spark
+        self._folder = f"{output_path}/_progress"
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        versions = [f"{path}/_versions/*" for path in input_paths if exists(spark, f"{path}/_versions")]
+        stamps = files.load([*input_paths, *versions]).selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
+        self._fingerprint = f"{stamps.first()[0]} {settings!r}"
+
+    def stage(self, name: str, output_path: str, action: Callable[[], object]) -> None:
+        """Run ``action``, which writes ``output_path``, unless that is already done."""
+        marker = f"{self._folder}/{name}"
+        if read_marker(self._spark, marker) == self._fingerprint and exists(self._spark, output_path):
+            log.info("Stage '%s' is already done", name)
+            return
+        write_marker(self._spark, marker, "started")
+        action()
+        write_marker(self._spark, marker, self._fingerprint)

@@ -1,0 +1,8 @@
+"""Ready-made queries over a data folder that holds one ``<table>.parquet`` per table.
+
+Every query takes ``(spark, data_dir)`` and returns a DataFrame. Queries never change the data
+folder: those that run a writing job give it a new folder under ``spark.checkpoint.dir``.
+
+Each ``*_sql`` module states its neighbour's results in plain DuckDB SQL, and the tests compare
+the two.
+"""

@@ -1,0 +1,86 @@
+"""Queries on landed responses and on the channel and video tables made from them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.functions.bands import category_name
+from scoutline.operators import playlists, profiling, responses
+from scoutline.plans import collection, exchange
+from scoutline.schemas import API_RESPONSES, CHANNELS, ROSTER_LINES, VIDEOS
+from scoutline.sources.storage import working_folder
+from scoutline.sources.tables import load, table_path, working_copy
+
+
+def collect_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the collection job and return its report per listed channel."""
+    roster_path, responses_path = table_path(data_dir, ROSTER_LINES), table_path(data_dir, API_RESPONSES)
+    return collection.collect_creators(spark, roster_path, responses_path, working_folder(spark, "collection"))
+
+
+def flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per channel, from its latest valid response."""
+    return responses.fetched_channels(load(spark, data_dir, API_RESPONSES))
+
+
+def flatten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per channel and video, from the latest valid response that has it."""
+    return responses.fetched_videos(load(spark, data_dir, API_RESPONSES))
+
+
+def playlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploads playlist in order, rebuilt from its chain of pages."""
+    return playlists.playlist_entries(load(spark, data_dir, API_RESPONSES))
+
+
+def resolve_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The details of the first 30 videos in each channel's uploads playlist."""
+    landed = load(spark, data_dir, API_RESPONSES)
+    details = responses.fetched_videos(landed, ["channel_id", "video_id", "published_at", *responses.VIDEO_COUNTS])
+    return playlists.listed_uploads(responses.channels_with_playlists(landed), playlists.playlist_entries(landed), details)
+
+
+def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the responses by endpoint and outcome, and quarantine the failed ones."""
+    return collection.audit_responses(spark, table_path(data_dir, API_RESPONSES), working_folder(spark, "audit"))
+
+
+def upsert_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A working copy of the channel table, refreshed from the landed responses."""
+    channels_path = table_path(working_copy(spark, data_dir, CHANNELS), CHANNELS)
+    return collection.refresh_channels(spark, table_path(data_dir, API_RESPONSES), channels_path)
+
+
+def raw_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export channels and videos as CSV, read both back, and return the videos as read."""
+    folder = working_folder(spark, "csv")
+    exchange.export_stored_tables(spark, table_path(data_dir, CHANNELS), table_path(data_dir, VIDEOS), folder)
+    _, videos = exchange.read_exported_tables(spark, folder)
+    return videos
+
+
+def video_category_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored video with the name of its category."""
+    name = category_name(F.col("category_id")).alias("category_name")
+    return load(spark, data_dir, VIDEOS).select("video_id", "channel_id", "category_id", name)
+
+
+def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of stored rows that the feature job would drop, fill or count twice."""
+    return profiling.audit_stored_tables(load(spark, data_dir, CHANNELS), load(spark, data_dir, VIDEOS))
+
+
+def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has been collected, overall and by niche."""
+    return profiling.summarise_collection(load(spark, data_dir, CHANNELS), load(spark, data_dir, VIDEOS))
+
+
+def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact moments and quartiles of the stored channels' subscriber counts."""
+    return profiling.profile_subscribers(load(spark, data_dir, CHANNELS))
+
+
+def subscriber_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored channels in 30 equal bins of logarithmic subscriber count."""
+    return profiling.subscriber_histogram(load(spark, data_dir, CHANNELS))

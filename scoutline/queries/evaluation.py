@@ -1,0 +1,91 @@
+"""Queries that evaluate the hold-out predictions of past training runs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.evaluation import calibration, confusion, curves, reports
+from scoutline.evaluation.predictions import class_scores, logged_predictions
+from scoutline.plans.evaluation import evaluate_match_runs, evaluate_roi_runs
+from scoutline.schemas import MATCH, ROI, SCORE_LOG, Target
+from scoutline.sources.storage import working_folder
+from scoutline.sources.tables import load, table_path
+
+
+def _predictions(spark: SparkSession, data_dir: str, *targets: Target) -> DataFrame:
+    return logged_predictions(load(spark, data_dir, SCORE_LOG), *targets)
+
+
+def _scores(spark: SparkSession, data_dir: str, *targets: Target) -> DataFrame:
+    return class_scores(_predictions(spark, data_dir, *targets))
+
+
+def match_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's graded match metrics; the nested reports are written as JSON."""
+    return evaluate_match_runs(spark, table_path(data_dir, SCORE_LOG), working_folder(spark, "evaluation"))
+
+
+def roi_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's graded return-band metrics; the nested reports are written as JSON."""
+    return evaluate_roi_runs(spark, table_path(data_dir, SCORE_LOG), working_folder(spark, "evaluation"))
+
+
+def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted classes, for each run and model."""
+    return confusion.confusion_cells(_predictions(spark, data_dir, MATCH, ROI))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class and on average, for each run and model."""
+    return confusion.classification_report(_predictions(spark, data_dir, MATCH, ROI))
+
+
+def roi_class_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three return bands compared on five metrics, for each run."""
+    return reports.band_scorecards(_predictions(spark, data_dir, ROI))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's exact ROC curve for the match score."""
+    return curves.roc_curves(_scores(spark, data_dir, MATCH), ["run_name"])
+
+
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's exact precision-recall curve for the match score."""
+    return curves.precision_recall_curves(_scores(spark, data_dir, MATCH), ["run_name"])
+
+
+def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match score that best separates good from poor creators in each run."""
+    return curves.best_thresholds(_scores(spark, data_dir, MATCH), ["run_name"])
+
+
+def roi_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's one-against-rest ROC curve for every return band, with its area."""
+    scores = _scores(spark, data_dir, ROI).withColumnRenamed("class_no", "band")
+    return curves.roc_curves_with_area(scores, ["run_name", "band"]).drop("true_positives", "false_positives")
+
+
+def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's ROC area and average precision, estimated within 0.005."""
+    return curves.estimated_ranking_metrics(_scores(spark, data_dir, MATCH), ["run_name"])
+
+
+def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed rates in equal bins, per run, model and class."""
+    return calibration.calibration_bins(_scores(spark, data_dir, MATCH, ROI))
+
+
+def calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected calibration error per run, model and class."""
+    return calibration.calibration_errors(calibration_bins(spark, data_dir))
+
+
+def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predicted probabilities spread within each actual class, per run and model."""
+    return calibration.score_histograms(_scores(spark, data_dir, MATCH, ROI))
+
+
+def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sigmoid that calibrates each run's match scores, and the Brier score before and after."""
+    return calibration.platt_scaling(_scores(spark, data_dir, MATCH))

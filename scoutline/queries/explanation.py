@@ -1,0 +1,85 @@
+"""Queries that explain the stored models by Shapley values, over the whole catalog."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.models import attribution
+from scoutline.operators.joins import union_all
+from scoutline.plans import explanation
+from scoutline.schemas import CAMPAIGNS, CREATOR_CATALOG, MATCH, ROI, Target
+from scoutline.sources.model_store import load_models
+from scoutline.sources.storage import checkpoint, working_folder
+from scoutline.sources.tables import load, table_path
+
+
+def _vectors(spark: SparkSession, data_dir: str, *targets: Target) -> DataFrame:
+    catalog = load(spark, data_dir, CREATOR_CATALOG)
+    return union_all(attribution.attribution_vectors(catalog, model) for model in load_models(spark, data_dir, targets))
+
+
+def _attributions(spark: SparkSession, data_dir: str, *targets: Target) -> DataFrame:
+    return attribution.by_feature(_vectors(spark, data_dir, *targets))
+
+
+def _match_vectors_and_leaders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    vectors = checkpoint(_vectors(spark, data_dir, MATCH))
+    return vectors, attribution.leading_features(attribution.importances(attribution.by_feature(vectors)))
+
+
+def explain_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the explanation job and return each model's five leading features with an insight."""
+    catalog_path = table_path(data_dir, CREATOR_CATALOG)
+    return explanation.explain_models(spark, catalog_path, data_dir, working_folder(spark, "explanation"))
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three strongest reasons behind every recommendation."""
+    campaigns_path, catalog_path = table_path(data_dir, CAMPAIGNS), table_path(data_dir, CREATOR_CATALOG)
+    return explanation.explain_recommendations(spark, campaigns_path, catalog_path, data_dir)
+
+
+def explain_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to every creator's match log-odds."""
+    return _attributions(spark, data_dir, MATCH).drop("model", "class_no")
+
+
+def explain_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to every creator's margin for each return band."""
+    return _attributions(spark, data_dir, ROI).drop("model")
+
+
+def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 features that move match predictions most."""
+    return attribution.importances(_attributions(spark, data_dir, MATCH), top=15).drop("model")
+
+
+def attribution_class_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 features that move return-band predictions most, with their weight in each band."""
+    return attribution.band_importances(_attributions(spark, data_dir, ROI))
+
+
+def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12 features that matter most to both models, on one scale."""
+    return attribution.compare_importances(attribution.importances(_attributions(spark, data_dir, MATCH, ROI)))
+
+
+def attribution_summary_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every creator's value and attribution for the match model's 15 leading features."""
+    return attribution.summary_points(attribution.by_feature(checkpoint(_vectors(spark, data_dir, MATCH))))
+
+
+def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the best-scoring creator gets from the base value to its match prediction."""
+    (match,) = load_models(spark, data_dir, (MATCH,))
+    return attribution.best_creator_waterfall(load(spark, data_dir, CREATOR_CATALOG), match)
+
+
+def attribution_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the match model's three leading features, all others ranked by interaction strength."""
+    return attribution.interactions(*_match_vectors_and_leaders(spark, data_dir))
+
+
+def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value against attribution for the match model's three leading features, with their partners."""
+    return attribution.dependence(*_match_vectors_and_leaders(spark, data_dir))

@@ -1,0 +1,117 @@
+"""Queries that compute creator features and labels, and describe the feature table."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.functions.parsing import instant
+from scoutline.operators import engagement, labels, profiling
+from scoutline.operators.features import base_features, creator_features
+from scoutline.plans.features import build_features, refresh_features
+from scoutline.queries.settings import AS_OF, REFRESH_CUT_OFF
+from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
+from scoutline.sources.storage import working_folder
+from scoutline.sources.tables import load, table_path, write_table
+
+
+def build_creator_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Run the feature job and return its table of 24 features and two labels per creator."""
+    channels_path, videos_path = table_path(data_dir, CHANNELS), table_path(data_dir, VIDEOS)
+    return build_features(spark, channels_path, videos_path, working_folder(spark, "features"), as_of)
+
+
+def refresh_changed_features(spark: SparkSession, data_dir: str, cut_off: datetime = REFRESH_CUT_OFF) -> DataFrame:
+    """Store the feature table as it stood at the cut-off, then refresh it with the later videos."""
+    collected_at = F.col("collected_at")
+    earlier = load(spark, data_dir, VIDEOS).where(collected_at.isNull() | (collected_at < instant(cut_off)))
+    catalog_path = working_folder(spark, "features")
+    write_table(creator_features(load(spark, data_dir, CHANNELS), earlier, AS_OF), catalog_path)
+    channels_path, videos_path = table_path(data_dir, CHANNELS), table_path(data_dir, VIDEOS)
+    return refresh_features(spark, channels_path, videos_path, catalog_path, cut_off, AS_OF)
+
+
+def recent_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's 30 most recently published videos."""
+    return engagement.recent_videos(load(spark, data_dir, VIDEOS))
+
+
+def video_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored video with its filled counts and its engagement rate."""
+    rated = engagement.with_engagement_rate(load(spark, data_dir, VIDEOS))
+    return rated.select("video_id", "channel_id", *engagement.COUNTS, "engagement_rate")
+
+
+def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's views, likes, comments and engagement, with their stability and band."""
+    return engagement.channel_measures(load(spark, data_dir, VIDEOS)).select(
+        "channel_id",
+        "avg_views",
+        "median_views",
+        "std_views",
+        "total_video_views",
+        "avg_likes",
+        "total_likes",
+        "avg_comments",
+        "total_comments",
+        "avg_engagement_rate",
+        "median_engagement_rate",
+        "er_stability",
+        "videos_collected",
+        "view_stability",
+        "er_band",
+    )
+
+
+def approx_channel_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's median views and engagement, estimated in a single scan."""
+    return engagement.approximate_medians(load(spark, data_dir, VIDEOS))
+
+
+def view_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each channel's videos that reach half of its mean views."""
+    return engagement.view_consistency(load(spark, data_dir, VIDEOS))
+
+
+def posting_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many videos each channel posts per week."""
+    totals = engagement.channel_totals(load(spark, data_dir, VIDEOS))
+    return totals.select("channel_id", "dated_videos", "span_days", "posts_per_week")
+
+
+def loyalty_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's mean views per subscriber."""
+    return engagement.loyalty_ratios(load(spark, data_dir, VIDEOS), load(spark, data_dir, CHANNELS))
+
+
+def channel_base_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each stored channel's filled base columns, age and size band."""
+    return base_features(load(spark, data_dir, CHANNELS), as_of)
+
+
+def match_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creator's five votes and the match label they give."""
+    voted = labels.with_match_label(load(spark, data_dir, CREATOR_CATALOG))
+    return voted.select("channel_id", *labels.MATCH_RULES, "match_quality")
+
+
+def roi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creator's return-on-investment points and band."""
+    return labels.with_roi_label(load(spark, data_dir, CREATOR_CATALOG)).select("channel_id", "roi_points", "roi_band")
+
+
+def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the catalog spreads over size bands, engagement bands and both labels."""
+    return profiling.value_distributions(load(spark, data_dir, CREATOR_CATALOG))
+
+
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's size and its mean engagement, loyalty and posting rate."""
+    return profiling.summarise_features(load(spark, data_dir, CREATOR_CATALOG))
+
+
+def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric feature's range, with estimated quartiles and distinct values."""
+    return profiling.sketch_features(load(spark, data_dir, CREATOR_CATALOG))

@@ -1,0 +1,55 @@
+"""Queries on requests to add a creator."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.operators import registration, responses
+from scoutline.plans import registration as jobs
+from scoutline.queries.settings import AS_OF
+from scoutline.schemas import API_RESPONSES, CHANNELS, CREATOR_CATALOG, FEATURES, REGISTRATIONS, VIDEOS
+from scoutline.sources.tables import append_rows, load, table_path, working_copy
+
+
+def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registration.resolve_requests(load(spark, data_dir, REGISTRATIONS), load(spark, data_dir, API_RESPONSES))
+
+
+def _requested(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed, channels, catalog = (load(spark, data_dir, table) for table in (API_RESPONSES, CHANNELS, CREATOR_CATALOG))
+    return registration.requested_channels(_resolved(spark, data_dir), landed, channels, catalog)
+
+
+def register_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the registration job on working copies of the tables, and return each request's outcome."""
+    tables_path = working_copy(spark, data_dir, CHANNELS, VIDEOS, CREATOR_CATALOG)
+    requests_path, responses_path = table_path(data_dir, REGISTRATIONS), table_path(data_dir, API_RESPONSES)
+    return jobs.register_creators(spark, requests_path, responses_path, data_dir, tables_path, AS_OF)
+
+
+def resolve_channel_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel that each request asks for, by id or by handle."""
+    return _resolved(spark, data_dir).select("request_id", "kind", "lookup_key", "channel_id")
+
+
+def flatten_channels_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel as registration shows it: titled, with its whole description and a thumbnail."""
+    return responses.registration_channels(load(spark, data_dir, API_RESPONSES))
+
+
+def flatten_videos_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's 30 latest videos, as registration stores them."""
+    return responses.registration_videos(load(spark, data_dir, API_RESPONSES))
+
+
+def onboarding_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 features of every creator that registration would add."""
+    creators = registration.newcomers(_requested(spark, data_dir), load(spark, data_dir, API_RESPONSES), AS_OF)
+    return creators.selectExpr("channel_id", "title", *FEATURES)
+
+
+def append_registered_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A working copy of the channel table with the newly requested channels appended."""
+    tables_path = working_copy(spark, data_dir, CHANNELS)
+    append_rows(_requested(spark, data_dir).where("is_new"), table_path(tables_path, CHANNELS), CHANNELS)
+    return load(spark, tables_path, CHANNELS)

@@ -1,0 +1,48 @@
+"""Queries on the rosters of channels to collect."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.operators import roster
+from scoutline.schemas import ROSTER_LINES
+from scoutline.sources.storage import working_folder
+from scoutline.sources.tables import load, write_json
+
+log = logging.getLogger(__name__)
+
+
+def roster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the readable roster files, typed. Skipped files are reported as JSON."""
+    lines = load(spark, data_dir, ROSTER_LINES)
+    report_path = working_folder(spark, "skipped-roster-files")
+    write_json(roster.skipped_files(lines), report_path)
+    log.info("Skipped roster files are listed with their reasons in %s", report_path)
+    return roster.parse_roster(lines)
+
+
+def roster_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster files that need repair before their channels can be collected."""
+    return roster.skipped_files(load(spark, data_dir, ROSTER_LINES))
+
+
+def roster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct listed channels, each with its source file and niche."""
+    return roster.listed_channels(load(spark, data_dir, ROSTER_LINES))
+
+
+def roster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and request cost of a collection: overall, by niche and by file."""
+    return roster.summarise_roster(roster_catalog(spark, data_dir))
+
+
+def roster_ids_by_niche(spark: SparkSession, data_dir: str, niche: str | None = "Finance") -> DataFrame:
+    """The channel ids to collect for one niche."""
+    return roster.in_niche(roster_catalog(spark, data_dir), niche).select("channel_id", "source_file")
+
+
+def roster_micro_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed channels with 5,000 to 100,000 subscribers, counted by niche."""
+    return roster.micro_creators(roster_catalog(spark, data_dir))

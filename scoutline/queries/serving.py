@@ -1,0 +1,102 @@
+"""Queries that serve brands: browsing, scoring, recommending and comparing creators."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.functions.display import engagement_pct
+from scoutline.models import encoding
+from scoutline.models.scoring import margin_table
+from scoutline.operators import catalog
+from scoutline.operators.campaigns import candidates
+from scoutline.plans import serving
+from scoutline.schemas import CAMPAIGNS, COMPARISONS, CREATOR_CATALOG, MODEL_CODES, SCORE_LOG
+from scoutline.sources.model_store import load_models, save_models
+from scoutline.sources.storage import working_folder
+from scoutline.sources.tables import load, table_path
+
+
+def _servable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.servable(load(spark, data_dir, CREATOR_CATALOG))
+
+
+def recommend_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign's best creators under the stored models, in order."""
+    campaigns_path, catalog_path = table_path(data_dir, CAMPAIGNS), table_path(data_dir, CREATOR_CATALOG)
+    return serving.recommend_creators(spark, campaigns_path, catalog_path, data_dir)
+
+
+def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and quality of every campaign's whole pool of suitable creators."""
+    campaigns_path, catalog_path = table_path(data_dir, CAMPAIGNS), table_path(data_dir, CREATOR_CATALOG)
+    return serving.summarise_campaigns(spark, campaigns_path, catalog_path, data_dir)
+
+
+def campaign_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    niche: str = "health",
+    size_bands: Sequence[str] = ("nano", "micro", "mid"),
+    min_er: float = 2.0,
+    min_subs: int = 10_000,
+) -> DataFrame:
+    """All creators that pass one campaign's filters."""
+    found = candidates(_servable(spark, data_dir), niche, size_bands, min_er, min_subs)
+    return found.select("channel_id", "title", "size_band", "subscriber_count", engagement_pct().alias("engagement_pct"))
+
+
+def creator_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's creator with its predictions, performance and quality figures."""
+    return serving.profile_creators(spark, table_path(data_dir, CREATOR_CATALOG), data_dir)
+
+
+def compare_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creators of each comparison side by side, with the best match marked."""
+    comparisons_path, catalog_path = table_path(data_dir, COMPARISONS), table_path(data_dir, CREATOR_CATALOG)
+    return serving.compare_creators(spark, comparisons_path, catalog_path, data_dir)
+
+
+def score_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored models' predictions for the whole catalog."""
+    return serving.score_creators(spark, table_path(data_dir, CREATOR_CATALOG), data_dir)
+
+
+def serving_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every creator as the 24 numeric inputs of the stored models."""
+    codes = encoding.CategoryCodes(load(spark, data_dir, MODEL_CODES))
+    return encoding.serving_matrix(load(spark, data_dir, CREATOR_CATALOG), codes)
+
+
+def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the stored models as a bundle, and compute all margins from the reloaded bundle alone."""
+    bundle = working_folder(spark, "models")
+    save_models(spark, load_models(spark, data_dir), bundle)
+    return margin_table(load(spark, data_dir, CREATOR_CATALOG), *load_models(spark, bundle))
+
+
+def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every creator's newest logged prediction, or a flagged fallback."""
+    return catalog.newest_predictions(load(spark, data_dir, CREATOR_CATALOG), load(spark, data_dir, SCORE_LOG))
+
+
+def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creators that can be shown, with their categories and displayed numbers."""
+    shown = ("channel_id", "title", "niche", "country", "size_band", "er_band", *catalog.DISPLAYED_NUMBERS)
+    return _servable(spark, data_dir).select(*shown)
+
+
+def catalog_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of the servable catalog."""
+    return catalog.headline_figures(_servable(spark, data_dir))
+
+
+def catalog_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The niches, size bands and titles that a user can choose from."""
+    return catalog.facets(_servable(spark, data_dir))
+
+
+def creator_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each servable creator's compact numbers and insight flags."""
+    return catalog.cards(_servable(spark, data_dir))

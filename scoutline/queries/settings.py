@@ -1,0 +1,11 @@
+"""The parameter values of the ready-made queries. The jobs and operators take them as arguments."""
+
+from datetime import UTC, datetime
+
+from scoutline.models.boosting import BoostingSettings
+
+AS_OF = datetime(2026, 1, 1, tzinfo=UTC)
+REFRESH_CUT_OFF = datetime(2025, 12, 1, tzinfo=UTC)
+
+# A short search for interactive use. The training jobs search 5 folds and 500 boosting rounds.
+SHORT_SEARCH = BoostingSettings(folds=3, round_limit=10, concurrent_fits=9)

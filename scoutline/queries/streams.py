@@ -1,0 +1,75 @@
+"""Queries that replay a whole stored table through a stream, and return what the stream stored."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.plans.registration import registered_creators
+from scoutline.queries.settings import AS_OF
+from scoutline.schemas import (
+    API_RESPONSES,
+    CAMPAIGNS,
+    CHANNELS,
+    CREATOR_CATALOG,
+    ENGAGEMENT_TOTALS,
+    FETCHED_CHANNELS,
+    REGISTRATIONS,
+    SHORTLISTS,
+    VIDEO_OBSERVATIONS,
+    VIDEOS,
+    Table,
+)
+from scoutline.sources.storage import working_folder
+from scoutline.sources.tables import load, read_table_or_empty, table_path, working_copy
+from scoutline.streaming import creators, ingest
+from scoutline.streaming.feed import Feed
+
+
+def _replay(spark: SparkSession, data_dir: str, table: Table) -> Feed:
+    return Feed.replaying(load(spark, data_dir, table), working_folder(spark, "feed"))
+
+
+def stream_channel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel table after all responses have landed."""
+    path = working_folder(spark, "channels")
+    ingest.ingest_channels(spark, _replay(spark, data_dir, API_RESPONSES), path).awaitTermination()
+    return read_table_or_empty(spark, path, FETCHED_CHANNELS)
+
+
+def stream_video_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video observation, stored once, after all responses have landed."""
+    path = working_folder(spark, "observations")
+    ingest.ingest_videos(spark, _replay(spark, data_dir, API_RESPONSES), path).awaitTermination()
+    return read_table_or_empty(spark, path, VIDEO_OBSERVATIONS)
+
+
+def stream_engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's running totals after all videos have arrived."""
+    path = working_folder(spark, "totals")
+    ingest.track_engagement(spark, _replay(spark, data_dir, VIDEOS), path).awaitTermination()
+    return read_table_or_empty(spark, path, ENGAGEMENT_TOTALS)
+
+
+def stream_campaign_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign's shortlist after all creators have entered the catalog."""
+    path, feed = working_folder(spark, "shortlists"), _replay(spark, data_dir, CREATOR_CATALOG)
+    creators.maintain_shortlists(spark, feed, table_path(data_dir, CAMPAIGNS), data_dir, path).awaitTermination()
+    return read_table_or_empty(spark, path, SHORTLISTS)
+
+
+def stream_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creators added to working copies of the tables after all requests have arrived."""
+    tables_path = working_copy(spark, data_dir, CHANNELS, VIDEOS, CREATOR_CATALOG)
+    feed, responses_path = _replay(spark, data_dir, REGISTRATIONS), table_path(data_dir, API_RESPONSES)
+    creators.register_arrivals(spark, feed, responses_path, data_dir, tables_path, AS_OF).awaitTermination()
+    return registered_creators(spark, tables_path).selectExpr(
+        "channel_id",
+        "request_id",
+        "niche",
+        "title",
+        "videos_collected AS videos_added",
+        "avg_engagement_rate",
+        "size_band",
+        "match_score",
+        "predicted_band",
+    )

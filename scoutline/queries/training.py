@@ -1,0 +1,89 @@
+"""Queries that prepare training data, train models and look into their trees."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoutline.models import boosting, encoding, model, staging
+from scoutline.models.boosting import BoostingSettings
+from scoutline.operators import sampling
+from scoutline.operators.joins import union_all
+from scoutline.plans import training
+from scoutline.plans.end_to_end import recommend_from_scratch
+from scoutline.queries.settings import AS_OF, SHORT_SEARCH
+from scoutline.schemas import CAMPAIGNS, CHANNELS, CREATOR_CATALOG, MODEL_NODES, TARGETS, VIDEOS, Target
+from scoutline.session import run_together
+from scoutline.sources.model_store import load_models
+from scoutline.sources.storage import working_folder
+from scoutline.sources.tables import load, table_path
+
+
+def train_match_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_SEARCH) -> DataFrame:
+    """Train the match model and return every labelled creator's split and score."""
+    catalog_path = table_path(data_dir, CREATOR_CATALOG)
+    return training.train_match_model(spark, catalog_path, working_folder(spark, "models"), settings)
+
+
+def train_roi_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_SEARCH) -> DataFrame:
+    """Train the return-band model and return every labelled creator's split and probabilities."""
+    catalog_path = table_path(data_dir, CREATOR_CATALOG)
+    return training.train_roi_model(spark, catalog_path, working_folder(spark, "models"), settings)
+
+
+def raw_to_recommendations(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_SEARCH) -> DataFrame:
+    """Build features from the stored channels and videos, train both models and answer every campaign."""
+    inputs = (table_path(data_dir, table) for table in (CHANNELS, VIDEOS, CAMPAIGNS))
+    return recommend_from_scratch(spark, *inputs, working_folder(spark, "recommendations"), AS_OF, settings)
+
+
+def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_SEARCH) -> DataFrame:
+    """Both models' cross-validated loss per boosting round, with the best round marked."""
+    catalog = load(spark, data_dir, CREATOR_CATALOG)
+
+    def curve(target: Target) -> DataFrame:
+        return boosting.cross_validate(boosting.prepare(catalog, target, settings), settings)
+
+    return union_all(run_together(spark, [partial(curve, target) for target in TARGETS]))
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category codes that training fits on the catalog."""
+    return encoding.CategoryCodes.fit(load(spark, data_dir, CREATOR_CATALOG)).table
+
+
+def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog as 24 numeric inputs, with both labels beside them."""
+    catalog = load(spark, data_dir, CREATOR_CATALOG)
+    return encoding.training_matrix(catalog, encoding.CategoryCodes.fit(catalog))
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label's class sizes and the training weights that offset their imbalance."""
+    return sampling.class_weights(load(spark, data_dir, CREATOR_CATALOG))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each label, the hold-out and the five folds, with class shares kept."""
+    catalog = load(spark, data_dir, CREATOR_CATALOG)
+    return union_all(
+        sampling.with_split(catalog, target).selectExpr(f"'{target.label}' AS target", "channel_id", "label", "split", "fold")
+        for target in TARGETS
+    )
+
+
+def fixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of 500 creators."""
+    creators = load(spark, data_dir, CREATOR_CATALOG).select("channel_id", "title", "niche", "subscriber_count")
+    return sampling.fixed_sample(creators)
+
+
+def staged_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored models' loss on the labelled catalog after each boosting round."""
+    return staging.loss_curves(load(spark, data_dir, CREATOR_CATALOG), *load_models(spark, data_dir))
+
+
+def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's features, ranked by total split gain."""
+    return model.gain_importance(load(spark, data_dir, MODEL_NODES))

@@ -1,0 +1,38 @@
+"""A Spark session with the settings that suit Scoutline's jobs, and concurrent actions on it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Joins on popular titles, handles and channels rely on adaptive execution to split them.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep state for every channel or response, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app_name: str = "scoutline", settings: dict[str, str] | None = None) -> SparkSession:
+    """Get or create a session. The master and the cluster's sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Submit independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

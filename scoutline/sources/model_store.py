@@ -1,0 +1,64 @@
+"""Save and load models.
+
+A bundle is a folder with one subfolder per model, holding ``nodes`` and ``codes`` as Parquet and a
+``manifest.json``. The manifest is written last, so a model is either whole or reported as an error.
+"""
+
+from __future__ import annotations
+
+import json
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from scoutline.models.encoding import CategoryCodes
+from scoutline.models.model import Model, ModelError, fetch_nodes, models_from_tables
+from scoutline.schemas import MODEL_CODES, MODEL_NODES, TARGETS, Target
+from scoutline.session import run_together
+from scoutline.sources.storage import checkpoint, exists, is_written, read_marker, write_marker
+from scoutline.sources.tables import load, read_table, table_path, write_table
+
+
+def save_models(spark: SparkSession, models: list[Model], bundle: str) -> None:
+    """Write each model's trees, category codes and feature order into a bundle."""
+    run_together(spark, [partial(_save_bundled, spark, model, bundle) for model in models])
+
+
+def _save_bundled(spark: SparkSession, model: Model, bundle: str) -> None:
+    folder = f"{bundle}/{model.name}"
+    # The codes may still be read from the very folder that is about to be replaced.
+    codes = checkpoint(model.codes.table)
+    manifest = {
+        "features": model.features,
+        "missing_category": model.codes.missing_category,
+        "nodes": model.nodes.num_rows,
+        "codes": codes.count(),
+    }
+    write_marker(spark, f"{folder}/manifest.json", "")
+    write_table(model.node_table(), f"{folder}/nodes")
+    write_table(codes, f"{folder}/codes")
+    write_marker(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=2))
+
+
+def load_models(spark: SparkSession, path: str, targets: tuple[Target, ...] = TARGETS) -> list[Model]:
+    """The models of ``targets``, from a bundle or from a data folder's node and code tables."""
+    if exists(spark, table_path(path, MODEL_NODES)):
+        return models_from_tables(load(spark, path, MODEL_NODES), load(spark, path, MODEL_CODES), *targets)
+    return run_together(spark, [partial(_load_bundled, spark, path, target) for target in targets])
+
+
+def _load_bundled(spark: SparkSession, bundle: str, target: Target) -> Model:
+    folder = f"{bundle}/{target.model}"
+    try:
+        manifest = json.loads(read_marker(spark, f"{folder}/manifest.json") or "")
+    except json.JSONDecodeError:
+        raise ModelError(f"{folder} holds no finished model: its manifest is missing or cut off") from None
+    for part in ("nodes", "codes"):
+        if not is_written(spark, f"{folder}/{part}"):
+            raise ModelError(f"The model in {folder} lacks its {part}")
+
+    nodes = fetch_nodes(read_table(spark, f"{folder}/nodes", MODEL_NODES))
+    codes = read_table(spark, f"{folder}/codes", MODEL_CODES)
+    if (nodes.num_rows, codes.count()) != (manifest["nodes"], manifest["codes"]):
+        raise ModelError(f"The model in {folder} doesn't have the nodes and codes that its manifest lists")
+    return Model(target, nodes, CategoryCodes(codes, manifest["missing_category"]), tuple(manifest["features"]))

@@ -1,0 +1,27 @@
+"""Read roster files as a table of numbered lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.operators.ranking import numbered
+from scoutline.schemas import ROSTER_LINES
+from scoutline.sources.tables import align, read_table
+
+
+def read_roster(spark: SparkSession, path: str) -> DataFrame:
+    """Roster lines from a ``.parquet`` table of lines, or from the CSV files below a folder."""
+    if path.rstrip("/").endswith(".parquet"):
+        return read_table(spark, path, ROSTER_LINES)
+
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    # Spark reports paths URL-encoded but leaves plus signs, which decoding would turn into spaces.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = text.select(
+        file_path.alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+    )
+    return align(numbered(lines, ["file_path"], ["block_start", "read_order"], "line_no"), ROSTER_LINES)

@@ -1,0 +1,83 @@
+"""The cluster's shared storage: working folders, reliable checkpoints and small marker files.
+
+Paths go through Hadoop's file system layer, so they can name any store that Spark can read.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data: ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="scoutline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new, unused folder on shared storage."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once onto shared storage, where they survive the loss of any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` ran to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in ``folder`` that match a glob pattern."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return []
+    entries = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    system, location = _locate(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

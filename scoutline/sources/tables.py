@@ -1,0 +1,129 @@
+"""Parquet and CSV tables, always read with their declared schema."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scoutline.functions.parsing import parse_count, parse_number, parse_time
+from scoutline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, Table
+from scoutline.session import run_together
+from scoutline.sources.storage import exists, working_folder
+from scoutline.sources.versioned import VersionedTable
+
+# RFC 4180 quoting. A fixed line separator keeps carriage returns inside text from being rewritten.
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+# A CSV file with line breaks in its fields is read by one task, so files are kept moderate.
+CSV_ROWS_PER_FILE = 500_000
+
+
+def table_path(folder: str, table: Table) -> str:
+    """Where a data folder keeps ``table``."""
+    return f"{folder}/{table.name}.parquet"
+
+
+def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a Parquet file or folder in its current version, or CSV if the path ends in ``.csv``."""
+    if path.endswith(".csv"):
+        return import_csv(spark, path, table)
+    if table.key:
+        return VersionedTable(spark, path, table).read()
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def read_table_or_empty(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Like ``read_table``, but a table that doesn't exist yet has no rows."""
+    return read_table(spark, path, table) if exists(spark, path) else empty_table(spark, table)
+
+
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    return align(spark.range(0), table)
+
+
+def load(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read ``table`` from a data folder."""
+    return read_table(spark, table_path(folder, table), table)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as stored."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def working_copy(spark: SparkSession, folder: str, *tables: Table) -> str:
+    """Copy tables of a data folder into a new one on shared storage, for a job that changes them."""
+    copy = working_folder(spark, "tables")
+    run_together(spark, [partial(write_table, load(spark, folder, table), table_path(copy, table)) for table in tables])
+    return copy
+
+
+def write_json(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Replace the JSON documents at ``path``, one per row; undefined figures are written as null."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).json(path, ignoreNullFields=False)
+
+
+def align(rows: DataFrame, table: Table) -> DataFrame:
+    """Give ``rows`` exactly the table's columns, matched by name; absent ones are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({name if name in present else 'NULL'} AS {kind.simpleString()}) AS {name}"
+            for name, kind in table.types.items()
+        )
+    )
+
+
+def append_rows(rows: DataFrame, path: str, table: Table) -> None:
+    """Add rows to a stored table, aligned by column name. An absent table is created."""
+    versioned = VersionedTable(rows.sparkSession, path, table)
+    if versioned.has_versions():
+        versioned.upsert(align(rows, table))
+    else:
+        align(rows, table).write.mode("append").parquet(path)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace the CSV folder at ``path``. Lists are written as JSON text, empty text as null."""
+    lists = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
+    (
+        rows.withColumns({name: F.to_json(name) for name in lists})
+        .write.mode("overwrite")
+        .options(**CSV_OPTIONS, timestampFormat=CSV_TIME_FORMAT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+        .csv(path, quoteAll=True, emptyValue="")
+    )
+
+
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a folder made by ``write_csv``. A wrong header or a damaged record stops the job."""
+    lists = {name: kind for name, kind in table.types.items() if isinstance(kind, T.ArrayType)}
+    flat = Table(table.name, table.types | dict.fromkeys(lists, STRING))
+    rows = spark.read.options(**CSV_OPTIONS).csv(
+        path, schema=flat.schema, multiLine=True, enforceSchema=False, mode="FAILFAST"
+    )
+    return rows.withColumns({name: F.from_json(name, kind) for name, kind in lists.items()})
+
+
+def import_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read CSV exported by another tool: columns bind by name, and unreadable values are null."""
+    text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    present = {name: kind for name, kind in table.types.items() if name in text.columns}
+    return align(text.withColumns({name: _typed(F.col(name), kind) for name, kind in present.items()}), table)
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType):
+        return F.from_json(text, kind)
+    parse = {LONG: parse_count, DOUBLE: parse_number, TIMESTAMP: parse_time}.get(kind)
+    return parse(text) if parse else text.try_cast(kind)

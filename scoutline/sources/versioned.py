@@ -1,0 +1,82 @@
+"""Replace rows of a Parquet table by key without putting the stored rows at risk."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.operators.ranking import latest
+from scoutline.schemas import Table
+from scoutline.sources.storage import exists, is_written, matching_names
+
+WHOLE = "whole"
+CHANGES = "changes"
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A Parquet folder with numbered versions in ``_versions``: whole tables, or only changed rows.
+
+    Every write goes to a new folder and counts only once it is complete, so a stopped job leaves
+    the earlier table readable and can simply run again. A table has one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    table: Table
+    max_changes: int = 32
+
+    def has_versions(self) -> bool:
+        return exists(self.spark, self._versions)
+
+    def read(self) -> DataFrame:
+        """The newest whole table with all later changes applied."""
+        whole, *later = self._current_folders()
+        if not later:
+            return self._scan(whole)
+        changes = self._scan(*later).withColumn("_file", F.col("_metadata.file_path"))
+        untouched = self._scan(whole).join(changes, list(self.table.key), "left_anti")
+        return latest(changes, self.table.key, ["_file"]).select(self.table.columns).unionByName(untouched)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored."""
+        return self._write(rows, WHOLE)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace ``rows``, which must be unique by key, and return them as stored.
+
+        Only these rows are written. Once ``max_changes`` such writes have piled up, they are
+        folded into a whole version so that reading stays cheap.
+        """
+        stored = self._write(rows, CHANGES if exists(self.spark, self.path) else WHOLE)
+        if len(self._current_folders()) > self.max_changes:
+            self.replace(self.read())
+        return stored
+
+    @property
+    def _versions(self) -> str:
+        return f"{self.path}/_versions"
+
+    def _names(self) -> list[str]:
+        return matching_names(self.spark, self._versions, f"[0-9]*-{{{WHOLE},{CHANGES}}}")
+
+    def _current_folders(self) -> list[str]:
+        """The newest whole table, which at first is the folder's own files, and the changes since."""
+        folders: list[str] = []
+        for name in reversed(self._names()):
+            if is_written(self.spark, f"{self._versions}/{name}"):
+                folders.insert(0, f"{self._versions}/{name}")
+                if name.endswith(WHOLE):
+                    return folders
+        return [self.path, *folders]
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.table.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        number = max((int(name.partition("-")[0]) for name in self._names()), default=0) + 1
+        folder = f"{self._versions}/{number:010d}-{kind}"
+        rows.selectExpr(*self.table.columns).write.parquet(folder)
+        return self._scan(folder)

@@ -1,0 +1,53 @@
+"""Streams that react to new creators: registering them, and updating the campaigns' shortlists."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from scoutline.models.scoring import with_predictions
+from scoutline.operators.campaigns import Campaigns
+from scoutline.operators.catalog import servable
+from scoutline.plans.registration import register_requests
+from scoutline.schemas import API_RESPONSES, CAMPAIGNS, CREATOR_CATALOG, MATCH, REGISTRATIONS, SHORTLISTS
+from scoutline.sources.model_store import load_models
+from scoutline.sources.tables import read_table, read_table_or_empty
+from scoutline.sources.versioned import VersionedTable
+from scoutline.streaming.feed import Feed
+
+
+def register_arrivals(
+    spark: SparkSession, feed: Feed, responses_path: str, models_path: str, tables_path: str, as_of: datetime
+) -> StreamingQuery:
+    """Register creators as their requests land, each exactly once.
+
+    The stored tables are the stream's memory: a late, repeated or replayed request finds its
+    creator there and is refused. Each batch sees the responses that have landed by then.
+    """
+    models = load_models(spark, models_path)
+
+    def register(requests: DataFrame) -> None:
+        responses = read_table(requests.sparkSession, responses_path, API_RESPONSES)
+        register_requests(requests, responses, models, tables_path, as_of)
+
+    return feed.for_each_batch(feed.read(spark, REGISTRATIONS), register)
+
+
+def maintain_shortlists(
+    spark: SparkSession, feed: Feed, campaigns_path: str, models_path: str, table_path: str
+) -> StreamingQuery:
+    """Keep every campaign's shortlist in a table while creators enter the catalog.
+
+    A creator that has left a list can never return to it, so the lists are all the state needed.
+    """
+    campaigns = Campaigns.prepare(read_table(spark, campaigns_path, CAMPAIGNS))
+    (match,) = load_models(spark, models_path, (MATCH,))
+
+    def update(creators: DataFrame) -> None:
+        arrived = campaigns.shortlists(with_predictions(campaigns.wanted(creators), match))
+        lists = campaigns.merge_shortlists(arrived, read_table_or_empty(spark, table_path, SHORTLISTS))
+        VersionedTable(spark, table_path, SHORTLISTS).replace(lists)
+
+    return feed.for_each_batch(servable(feed.read(spark, CREATOR_CATALOG)), update)

@@ -1,0 +1,48 @@
+"""A folder in which Parquet files land, read as a stream that can stop and resume."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from scoutline.schemas import Table
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Where files land, and where one stream keeps its progress and state.
+
+    With an ``interval`` such as '1 minute', the stream runs until it is stopped. Without one, it
+    works off everything that has landed and then ends.
+    """
+
+    landing_path: str
+    progress_path: str
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+    @classmethod
+    def replaying(cls, rows: DataFrame, folder: str, batches: int = 3) -> Feed:
+        """Land all rows of a stored table in a new folder, to be streamed in about ``batches`` batches."""
+        landing_path = f"{folder}/landing"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing_path)
+        files = rows.sparkSession.read.format("binaryFile").load(landing_path).count()
+        return cls(landing_path, f"{folder}/progress", math.ceil(files / batches))
+
+    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        reader = spark.readStream.schema(table.schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.landing_path)
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
+
+    def for_each_batch(self, changes: DataFrame, store: Callable[[DataFrame], object]) -> StreamingQuery:
+        """Hand each batch's new or changed rows to ``store``, which may get a batch again after a stop."""
+        return self.start(changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: store(rows)))

@@ -1,0 +1,50 @@
+"""Streams that keep channels, videos and engagement totals current.
+
+None has a watermark, because no row may be dropped for being late. Their state is therefore one
+entry per channel or response, spread over the executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from scoutline.operators.engagement import channel_totals
+from scoutline.operators.responses import fetched_channels, video_observations
+from scoutline.schemas import API_RESPONSES, ENGAGEMENT_TOTALS, FETCHED_CHANNELS, VIDEOS
+from scoutline.sources.versioned import VersionedTable
+from scoutline.streaming.feed import Feed
+
+
+def ingest_channels(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
+    """Keep each channel's newest valid response in a table, in whatever order responses land."""
+    newest = fetched_channels(feed.read(spark, API_RESPONSES))
+    return feed.for_each_batch(newest, VersionedTable(spark, table_path, FETCHED_CHANNELS).upsert)
+
+
+def ingest_videos(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
+    """Append the items of each valid video response to a table, once however often it is delivered."""
+    responses = _without_nearby_copies(feed.read(spark, API_RESPONSES).where("endpoint = 'videos'"))
+    observations = video_observations(responses.dropDuplicates(["response_id"]))
+    return feed.start(observations.writeStream.format("parquet").option("path", table_path))
+
+
+def track_engagement(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
+    """Keep each channel's totals, mean engagement and posting rate in a table while videos land."""
+    totals = channel_totals(feed.read(spark, VIDEOS)).select(ENGAGEMENT_TOTALS.columns)
+    return feed.for_each_batch(totals, VersionedTable(spark, table_path, ENGAGEMENT_TOTALS).upsert)
+
+
+def _without_nearby_copies(responses: DataFrame) -> DataFrame:
+    """Thin out copies where they are read: a stream's de-duplication sends all of them to one task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["response_id"].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return responses.mapInArrow(first_of_each, responses.schema)
