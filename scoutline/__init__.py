@@ -1,3 +1,8 @@
-"""Scoutline: find, score and explain video creators for brand campaigns with Apache Spark."""
+"""Scoutline: find, score and explain video creators for brand campaigns with Apache Spark.
 
-__version__ = "0.1.0"
+A batch job is a function of a session and a data folder, which holds one ``<table>.parquet`` per table,
+and returns its result as a DataFrame. A job that writes also takes an ``output_dir``; without one it
+writes to a new folder under ``spark.checkpoint.dir``.
+"""
+
+__version__ = "0.2.0"

@@ -1 +1 @@
-"""Column expressions: parsing, per-row measures, bands and display text."""
+"""Logic that jobs of several modules share: parsing text, and ordering groups too large for one task."""

@@ -1,57 +1,26 @@
-"""Read numbers, times and CSV fields from text. Bad text becomes null and never stops a job."""
+"""Read numbers and times from hand-made or foreign text. Bad text becomes null and never stops a job.
 
-from __future__ import annotations
-
-from datetime import UTC, datetime
+Spark's own casts are too lenient for that: they read ``NaN`` and ``5d`` as numbers, and ``2019`` as a time.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"\A[0-9]+\z"
-DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 ISO_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})"
-# What stands between the quotes of a quoted CSV field. Possessive, so long fields need no stack.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-
-
-def is_count_or_absent(text: Column) -> Column:
-    """Whether ``text`` is null or consists of one or more digits."""
-    return text.isNull() | text.rlike(DIGITS)
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number as a double. An exponent and outer spaces are allowed."""
-    number = F.when(text.rlike(DECIMAL), text).try_cast("double")
+    number = F.when(text.rlike(DECIMAL_NUMBER), text).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_count(text: Column) -> Column:
-    """A 64-bit count. One written as a decimal number, such as ``7400.0``, is truncated."""
-    return F.coalesce(text.try_cast("bigint"), parse_number(text).try_cast("bigint"))
-
-
 def parse_time(text: Column) -> Column:
-    """An ISO-8601 time, with or without a fraction. One without a zone is taken as UTC.
-
-    The pattern comes first because Spark's own cast also reads a bare number as a year.
-    """
-    zoned = F.when(text.rlike(rf"{ISO_TIME}{ISO_ZONE}\z"), text)
-    return zoned.when(text.rlike(rf"{ISO_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
-
-
-def instant(moment: datetime) -> Column:
-    """A timestamp literal. A time without a zone is UTC, whatever the machine's or session's zone."""
-    return F.lit((moment if moment.tzinfo else moment.replace(tzinfo=UTC)).isoformat()).cast("timestamp")
-
-
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV record, however many, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf',((?:"{QUOTED_TEXT}"?)?[^,]*)'), 1)
-
-
-def unquote(field: Column) -> Column:
-    """The text of a CSV field: outer quotes removed and doubled quotes made single."""
-    parts = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+    """An ISO-8601 time, with or without a fraction. One without a zone is UTC, whatever the session's zone."""
+    return (
+        F.when(text.rlike(rf"\A{ISO_TIME}{ISO_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{ISO_TIME}\z"), F.concat(text, F.lit("Z")))
+        .try_cast("timestamp")
+    )

@@ -1 +1 @@
-"""Transformations that take and return DataFrames."""
+"""Jobs over stored tables: features, profiles, training inputs, scores, evaluation and explanation."""

@@ -1,100 +1,419 @@
-"""The 24 features of a creator, from its channel row and its videos."""
+"""Describe every creator by 24 features, and label it by rules, from the stored channels and videos.
 
-from __future__ import annotations
+Every stored video row counts, repeats too, and a missing count is 0. Sums, means and deviations are
+combined inside each task before the shuffle, so a channel's size doesn't matter to them. Exact medians
+and view consistency can't be; ``measure_channels`` explains how they cope with a huge channel.
 
-from datetime import datetime
+Nobody has measured what a creator really earns a brand, so the two training labels come from rules.
+"""
 
-from pyspark.sql import DataFrame
+import logging
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.bands import size_band
-from scoutline.functions.measures import age_in_months, loyalty
-from scoutline.operators.engagement import COUNTS, CROWDED_ROWS, channel_measures
-from scoutline.operators.joins import broadcast_if_small
-from scoutline.operators.labels import with_match_label, with_roi_label
-from scoutline.schemas import CREATOR_CATALOG, FEATURES, NUMERIC_FEATURES
-from scoutline.sources.storage import checkpoint
-
-CHANNEL_COLUMNS = ("channel_id", "title", "subscriber_count", "total_views", "video_count", "country", "niche")
-
-# The age assumed when no creation date is to be had.
-ASSUMED_AGE_MONTHS = 24.0
-
-# What registration assumes about a creator without videos. Its other video measures are 0.
-NEWCOMER_DEFAULTS = {
-    "channel_age_months": ASSUMED_AGE_MONTHS,
-    "avg_engagement_rate": 0.01,
-    "median_engagement_rate": 0.01,
-    "er_stability": 0.1,
-    "view_stability": 0.1,
-    "view_consistency": 0.5,
-    "subscriber_view_ratio": 0.01,
-    "size_band": "nano",
-    "er_band": "low",
-}
-
-
-def _with_channel_features(channels: DataFrame, as_of: datetime) -> DataFrame:
-    dated = "created_at" in channels.columns
-    return channels.withColumns(
+from scoutline.functions.large_groups import exact_quantile, slice_in_order, with_running_totals
+from scoutline.operators.profiling import feature_summary, value_distributions
+from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
+from scoutline.storage import ensure_checkpoint_dir, is_same_path, new_folder
+
+logger = logging.getLogger(__name__)
+
+# Jobs never read the clock, so that a run can be repeated. These are the times they assume unless told.
+DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=UTC)
+DEFAULT_CUT_OFF = datetime(2025, 12, 1, tzinfo=UTC)
+
+MICROSECONDS_PER_DAY = 86_400_000_000
+MAX_LOYALTY = 10.0
+
+# A channel with more video rows than this is crowded. At most the largest so many are singled out.
+CROWDED_ROWS = 100_000
+MAX_CROWDED_CHANNELS = 10_000
+
+# Spark's quantile sketch misplaces a value by at most 1 / accuracy of the rows. These two sketched
+# quantiles lie ten times as far from the middle, so they always enclose the exact median.
+SKETCH_ACCURACY = 10_000
+MEDIAN_BRACKET = [0.499, 0.501]
+
+MEDIANS = {"median_views": "view_count", "median_engagement_rate": "engagement_rate"}
+VOTES = ["vote_engagement", "vote_loyalty", "vote_consistency", "vote_activity", "vote_micro"]
+
+
+# Measures of a channel's videos
+
+
+def with_engagement_rate(videos: DataFrame) -> DataFrame:
+    """Fill missing counts and add each video's reactions per view. The rate isn't capped at 1."""
+    rate = (F.col("like_count").cast("double") + F.col("comment_count")) / (F.col("view_count") + 1.0)
+    return videos.fillna(0, ["view_count", "like_count", "comment_count"]).withColumn("engagement_rate", rate)
+
+
+def channel_totals(videos: DataFrame, *further_aggregates: Column) -> DataFrame:
+    """Per channel, all measures that can be merged from parts. Also works on a stream."""
+    span = F.unix_micros(F.max("published_at")) - F.unix_micros(F.min("published_at"))
+    totals = (
+        with_engagement_rate(videos.where(F.isnotnull("channel_id")))
+        .groupBy("channel_id")
+        .agg(
+            F.count("*").alias("video_rows"),
+            F.count("video_id").alias("videos_collected"),
+            F.avg("view_count").alias("avg_views"),
+            F.stddev_samp("view_count").alias("std_views"),
+            F.sum("view_count").alias("total_video_views"),
+            F.avg("like_count").alias("avg_likes"),
+            F.sum("like_count").alias("total_likes"),
+            F.avg("comment_count").alias("avg_comments"),
+            F.sum("comment_count").alias("total_comments"),
+            F.avg("engagement_rate").alias("avg_engagement_rate"),
+            F.stddev_samp("engagement_rate").alias("er_stability"),
+            F.count("published_at").alias("dated_videos"),
+            F.floor(span / MICROSECONDS_PER_DAY).alias("span_days"),
+            *further_aggregates,
+        )
+    )
+    dated_videos, rate = F.col("dated_videos"), F.col("avg_engagement_rate")
+    weeks = F.greatest(F.col("span_days") / 7, F.lit(1.0))
+    return totals.withColumns(
         {
-            "channel_age_months": age_in_months(F.col("created_at"), as_of) if dated else F.lit(ASSUMED_AGE_MONTHS),
-            "size_band": size_band(F.coalesce("subscriber_count", F.lit(0))),
+            "posts_per_week": F.when(dated_videos < 2, 0.0).otherwise(dated_videos / weeks),
+            "view_stability": F.col("std_views") / (F.col("avg_views") + 1),
+            "er_band": F.when(rate < 0.02, "low").when(rate < 0.05, "medium").otherwise("high"),
         }
     )
 
 
-def _with_all_features(channels: DataFrame, measured: DataFrame, as_of: datetime) -> DataFrame:
-    """Channels beside their video measures, with nothing filled in yet."""
-    joined = _with_channel_features(channels, as_of).join(measured, "channel_id", "left")
-    return joined.withColumn("subscriber_view_ratio", loyalty(F.col("avg_views"), F.col("subscriber_count")))
+def crowded_channel_ids(videos: DataFrame) -> list[str]:
+    """The channels whose rows are too many for one task, found from the id column alone.
 
+    Any other channel has at most ``CROWDED_ROWS`` rows, or 1 / ``MAX_CROWDED_CHANNELS`` of the table.
+    """
+    sizes = videos.where(F.isnotnull("channel_id")).groupBy("channel_id").count()
+    largest = sizes.where(F.col("count") > CROWDED_ROWS).orderBy(F.desc("count")).take(MAX_CROWDED_CHANNELS)
+    return [channel.channel_id for channel in largest]
 
-def _zero_filled(rows: DataFrame) -> DataFrame:
-    return rows.fillna(0).fillna("0")
 
+def measure_channels(videos: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Per channel, its ``channel_totals``, both exact medians and its view consistency.
 
-def base_features(channels: DataFrame, as_of: datetime) -> DataFrame:
-    """The features that need no videos. Missing numbers are 0 and missing text is '0'."""
-    described = _with_channel_features(channels, as_of)
-    return _zero_filled(described.select(*CHANNEL_COLUMNS, "channel_age_months", "size_band"))
+    An ordinary channel's values are gathered in one row, while those of a crowded channel stay spread
+    over the cluster. Both ways use every row and give the same result. ``only`` is a table of the
+    channels to measure, if not all are wanted.
+    """
+    crowded_ids = crowded_channel_ids(videos)
+    is_crowded = F.col("channel_id").isin(crowded_ids)
+    ordinary = videos.where(~is_crowded)
+    if only is not None:
+        ordinary = ordinary.join(only, "channel_id", "left_semi")
+        crowded_ids = [channel.channel_id for channel in only.where(is_crowded).select("channel_id").collect()]
 
+    measures = measure_small_channels(ordinary)
+    if crowded_ids:
+        measures = measures.unionByName(_measure_crowded_channels(videos.where(F.col("channel_id").isin(crowded_ids))))
+    return measures
+
+
+def measure_small_channels(videos: DataFrame) -> DataFrame:
+    """One shuffle, in which each channel's views and rates travel as two lists beside its totals."""
+    totals = channel_totals(
+        videos,
+        F.sort_array(F.collect_list(F.col("view_count").cast("double"))).alias("views"),
+        F.sort_array(F.collect_list("engagement_rate")).alias("rates"),
+    )
+    views, rates, rows = F.col("views"), F.col("rates"), F.col("video_rows")
+    below, above = F.floor((rows - 1) / 2), F.floor(rows / 2)
+    return totals.withColumns(
+        {
+            "median_views": (views[below] + views[above]) / 2,
+            "median_engagement_rate": (rates[below] + rates[above]) / 2,
+            "view_consistency": F.size(F.filter(views, lambda count: count >= F.col("avg_views") / 2)) / rows,
+        }
+    ).drop("views", "rates")
 
-def creator_features(
-    channels: DataFrame, videos: DataFrame, as_of: datetime, crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
-    """One catalog row per channel: the 24 features and both rule-made labels, without nulls.
 
-    A channel without videos has zero video measures and the engagement band '0'. Videos of
-    unknown channels are ignored.
+def _measure_crowded_channels(videos: DataFrame) -> DataFrame:
+    """Two scans, in which only a sliver of each channel's rows is ever shuffled.
+
+    The first scan finds the totals and a narrow bracket around each median. The second moves all values
+    outside a bracket onto its ends. That leaves the median where it is, but makes nearly all rows alike,
+    so that they are counted together before the shuffle.
     """
-    described = _with_all_features(channels, channel_measures(videos, crowded_rows), as_of)
-    filled = _zero_filled(described.selectExpr("channel_id", "title", *FEATURES))
-    return with_roi_label(with_match_label(filled)).selectExpr(*CREATOR_CATALOG.columns)
+    ensure_checkpoint_dir(videos.sparkSession)
+    brackets = [
+        F.percentile_approx(F.col(value).cast("double"), MEDIAN_BRACKET, SKETCH_ACCURACY).alias(f"{value}_bracket")
+        for value in MEDIANS.values()
+    ]
+    totals = channel_totals(videos, *brackets).checkpoint()
 
+    clamped = [
+        F.least(F.greatest(value, F.get(f"{value}_bracket", 0)), F.get(f"{value}_bracket", 1)).alias(median)
+        for median, value in MEDIANS.items()
+    ]
+    tallies = (
+        with_engagement_rate(videos)
+        # There are at most MAX_CROWDED_CHANNELS totals.
+        .join(F.broadcast(totals), "channel_id")
+        .groupBy("channel_id", *clamped)
+        .agg(F.count("*").alias("rows"), F.count_if(F.col("view_count") >= F.col("avg_views") / 2).alias("well_viewed"))
+        .unpivot(["channel_id", "rows", "well_viewed"], list(MEDIANS), "measure", "value")
+        .groupBy("channel_id", "measure", "value")
+        .agg(F.sum("rows").alias("rows"), F.sum("well_viewed").alias("well_viewed"))
+    )
+    group = ["channel_id", "measure"]
+    middles = (
+        with_running_totals(slice_in_order(tallies, group, ["value"]), group, ["value"], ["rows"])
+        .groupBy(*group)
+        .agg(
+            exact_quantile("value", "rows", 0.5).alias("median"),
+            (F.sum("well_viewed") / F.sum("rows")).alias("view_consistency"),
+        )
+        .groupBy("channel_id", "view_consistency")
+        .pivot("measure", list(MEDIANS))
+        .max("median")
+    )
+    return totals.join(middles, "channel_id").drop("view_count_bracket", "engagement_rate_bracket")
 
-def changed_creator_features(channels: DataFrame, videos: DataFrame, arrived: DataFrame, as_of: datetime) -> DataFrame:
-    """The catalog rows of just the channels that occur in ``arrived``, over all their ``videos``."""
-    changed = broadcast_if_small(arrived.select("channel_id").dropna().distinct())
-    history = videos.select("channel_id", "video_id", "published_at", *COUNTS).join(changed, "channel_id", "left_semi")
-    return creator_features(channels.join(changed, "channel_id", "left_semi"), checkpoint(history), as_of)
 
+def recent_videos(spark: SparkSession, data_dir: str, per_channel: int = 30) -> DataFrame:
+    """Each channel's most recently published videos, ranked from 1. Undated ones come last."""
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+    newest_first = Window.partitionBy("channel_id").orderBy(F.desc_nulls_last("published_at"), "video_id")
+    return (
+        videos.where(F.isnotnull("channel_id") & F.isnotnull("video_id"))
+        .groupBy("channel_id", "video_id")
+        .agg(F.max("published_at").alias("published_at"))
+        # With a literal limit on the rank, every task cuts each channel down before the shuffle.
+        .withColumn("rank", F.row_number().over(newest_first))
+        .where(F.col("rank") <= per_channel)
+        .select("channel_id", "rank", "video_id", "published_at")
+    )
 
-def with_newcomer_features(channels: DataFrame, recent_videos: DataFrame, as_of: datetime) -> DataFrame:
-    """Add the features to channels being registered, each with at most a few dozen recent videos.
 
-    A creator without videos gets ``NEWCOMER_DEFAULTS`` and a null ``videos_collected``. With a
-    single video, the deviations stay null.
-    """
-    described = _with_all_features(channels, channel_measures(recent_videos, crowded_rows=None), as_of)
-    zeros = {name: 0 for name in NUMERIC_FEATURES if name not in (*CHANNEL_COLUMNS, "videos_collected")}
-    defaults = {
-        name: F.when(F.col("video_rows").isNull(), value).otherwise(F.col(name))
-        for name, value in (zeros | NEWCOMER_DEFAULTS).items()
-    }
-    carried = [name for name in channels.columns if name not in FEATURES]
+def video_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored video with its filled counts and its engagement rate."""
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+    return with_engagement_rate(videos.select("video_id", "channel_id", "view_count", "like_count", "comment_count"))
+
+
+def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's views, likes, comments and engagement. With a single video, the deviations are null."""
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+    return measure_channels(videos).select(
+        "channel_id",
+        "avg_views",
+        "median_views",
+        "std_views",
+        "total_video_views",
+        "avg_likes",
+        "total_likes",
+        "avg_comments",
+        "total_comments",
+        "avg_engagement_rate",
+        "median_engagement_rate",
+        "er_stability",
+        "videos_collected",
+        "view_stability",
+        "er_band",
+    )
+
+
+def approx_channel_medians(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
+    """Each channel's medians from one scan with a mergeable sketch, off by at most 1 / ``accuracy`` in rank."""
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
     return (
-        described.withColumns(defaults)
-        .fillna({"channel_age_months": ASSUMED_AGE_MONTHS})
-        .selectExpr(*carried, *FEATURES)
+        with_engagement_rate(videos.where(F.isnotnull("channel_id")))
+        .groupBy("channel_id")
+        .agg(
+            F.count("*").alias("video_rows"),
+            F.percentile_approx(F.col("view_count").cast("double"), 0.5, accuracy).alias("median_views"),
+            F.percentile_approx("engagement_rate", 0.5, accuracy).alias("median_engagement_rate"),
+        )
     )
+
+
+def view_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each channel's videos that reach half of its mean views."""
+    videos = (
+        spark.read.schema(VIDEOS)
+        .parquet(f"{data_dir}/videos.parquet")
+        .where(F.isnotnull("channel_id"))
+        .select("channel_id", F.zeroifnull("view_count").alias("view_count"))
+    )
+    crowded_ids = crowded_channel_ids(videos)
+    is_crowded = F.col("channel_id").isin(crowded_ids)
+
+    mean = F.avg("view_count")
+    share = F.count_if(F.col("view_count") >= F.col("avg_views") / 2) / F.count("*")
+    figures = [F.count("*").alias("video_rows"), share.alias("view_consistency")]
+
+    ordinary = videos.where(~is_crowded).withColumn("avg_views", mean.over(Window.partitionBy("channel_id")))
+    shares = ordinary.groupBy("channel_id").agg(*figures)
+    if crowded_ids:
+        # A window would send a crowded channel to one task. Its mean, one of few, goes to its rows instead.
+        crowded = videos.where(is_crowded)
+        means = crowded.groupBy("channel_id").agg(mean.alias("avg_views"))
+        shares = shares.unionByName(crowded.join(F.broadcast(means), "channel_id").groupBy("channel_id").agg(*figures))
+    return shares
+
+
+def posting_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's videos per week, over the whole days from its first to its last, but at least a week."""
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+    return channel_totals(videos).select("channel_id", "dated_videos", "span_days", "posts_per_week")
+
+
+# Features of the channel itself
+
+
+def with_loyalty(creators: DataFrame) -> DataFrame:
+    """Add mean views per subscriber. An unknown subscriber count is 1; without videos the ratio is null."""
+    ratio = F.col("avg_views") / (F.coalesce("subscriber_count", F.lit(1)) + 1.0)
+    return creators.withColumn("subscriber_view_ratio", F.when(ratio > MAX_LOYALTY, MAX_LOYALTY).otherwise(ratio))
+
+
+def with_age_and_size(channels: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the age in months of 30 whole days, which is null without a creation date, and the size band."""
+    days = F.floor((F.unix_micros(F.lit(as_of)) - F.unix_micros("created_at")) / MICROSECONDS_PER_DAY)
+    subscribers = F.zeroifnull("subscriber_count")
+    size_band = (
+        F.when(subscribers < 10_000, "nano")
+        .when(subscribers < 100_000, "micro")
+        .when(subscribers < 1_000_000, "mid")
+        .otherwise("mega")
+    )
+    return channels.withColumns({"channel_age_months": days / 30, "size_band": size_band})
+
+
+def loyalty_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience loyalty as mean views per subscriber, for every channel with videos, even an unknown one."""
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    views = (
+        videos.where(F.isnotnull("channel_id"))
+        .groupBy("channel_id")
+        .agg(F.avg(F.zeroifnull("view_count")).alias("avg_views"))
+    )
+    creators = views.join(channels.select("channel_id", "subscriber_count"), "channel_id", "left")
+    return with_loyalty(creators).drop("subscriber_count")
+
+
+def channel_base_features(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The features that need no videos. Missing numbers become 0, and missing text becomes '0'."""
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    base = ["channel_id", "title", "subscriber_count", "total_views", "video_count", "country", "niche"]
+    return with_age_and_size(channels, as_of).select(*base, "channel_age_months", "size_band").fillna(0).fillna("0")
+
+
+# Labels
+
+
+def with_match_label(creators: DataFrame) -> DataFrame:
+    """Let five rules vote 1, vote 0 or abstain, and add the majority as ``match_quality``.
+
+    A tie counts as a match. If all rules abstain, engagement decides. The numbers must not be null.
+    """
+    rate, loyalty = F.col("avg_engagement_rate"), F.col("subscriber_view_ratio")
+    rate_spread, posts = F.col("er_stability"), F.col("posts_per_week")
+    is_steady = (rate_spread < 0.02) & (F.col("view_consistency") > 0.6)
+    voted = creators.withColumns(
+        {
+            "vote_engagement": F.when(rate > 0.04, 1).when(rate < 0.01, 0),
+            "vote_loyalty": F.when(loyalty > 0.3, 1).when(loyalty < 0.05, 0),
+            "vote_consistency": F.when(is_steady, 1).when(rate_spread > 0.05, 0),
+            "vote_activity": F.when(posts >= 1, 1).when(posts < 0.25, 0),
+            "vote_micro": F.when((F.col("size_band") == "micro") & (rate > 0.05), 1),
+        }
+    )
+    lead = sum(F.zeroifnull(F.col(vote) - 0.5) for vote in VOTES)
+    is_match = F.when(F.coalesce(*VOTES).isNull(), rate > 0.02).otherwise(lead >= 0)
+    return voted.withColumn("match_quality", is_match.cast("int"))
+
+
+def with_roi_label(creators: DataFrame) -> DataFrame:
+    """Award ``roi_points`` from -1 to 6, and add the ``roi_band`` they reach. The numbers must not be null."""
+    rate, loyalty, size = F.col("avg_engagement_rate"), F.col("subscriber_view_ratio"), F.col("size_band")
+    points = (
+        F.when(rate > 0.05, 2).when(rate > 0.025, 1).otherwise(0)
+        + F.when(loyalty > 0.4, 2).when(loyalty > 0.15, 1).otherwise(0)
+        + F.when(F.col("view_consistency") > 0.7, 1).otherwise(0)
+        + F.when(size == "micro", 1).when(size == "mega", -1).otherwise(0)
+    )
+    band = F.when(F.col("roi_points") >= 4, 2).when(F.col("roi_points") >= 2, 1).otherwise(0)
+    return creators.withColumn("roi_points", points).withColumn("roi_band", band)
+
+
+def match_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the catalog's creators as good or poor matches anew, and show each rule's vote."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    return with_match_label(catalog.fillna(0)).select("channel_id", *VOTES, "match_quality")
+
+
+def roi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the catalog's creators with their return-on-investment band anew, and show their points."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    return with_roi_label(catalog.fillna(0)).select("channel_id", "roi_points", "roi_band")
+
+
+# The whole feature table
+
+
+def labelled_creators(channels: DataFrame, measures: DataFrame, as_of: datetime) -> DataFrame:
+    """One catalog row per channel, with nothing missing. Without videos, the measures are 0 and the band is '0'."""
+    creators = with_age_and_size(channels, as_of).join(measures, "channel_id", "left")
+    filled = with_loyalty(creators).fillna(0).fillna("0")
+    return with_roi_label(with_match_label(filled)).select(CREATOR_CATALOG.names)
+
+
+def build_creator_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write the table of features and labels as ``creator_catalog.parquet``, and report on it in JSON."""
+    output_dir = output_dir or new_folder(spark, "features")
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+
+    catalog = labelled_creators(channels, measure_channels(videos), as_of)
+    catalog.write.mode("overwrite").parquet(f"{output_dir}/creator_catalog.parquet")
+
+    feature_summary(spark, output_dir).write.mode("overwrite").json(f"{output_dir}/feature_summary")
+    value_distributions(spark, output_dir).write.mode("overwrite").json(f"{output_dir}/value_distributions")
+    logger.info("Wrote the feature table, its summary and its distributions to %s", output_dir)
+    return spark.read.schema(CREATOR_CATALOG).parquet(f"{output_dir}/creator_catalog.parquet")
+
+
+def refresh_changed_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_path: str | None = None,
+    cut_off: datetime = DEFAULT_CUT_OFF,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Recompute only the creators with videos collected since ``cut_off``, and merge them into the feature table.
+
+    ``features_path`` is the table that was built at the cut-off; a first run has none and builds it. That
+    table is only read, and the merged one goes to ``output_dir``, so a stopped refresh loses nothing.
+    """
+    output_dir = output_dir or new_folder(spark, "features")
+    merged_path = f"{output_dir}/creator_catalog.parquet"
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+    has_arrived_since = F.col("collected_at") >= F.lit(cut_off)
+
+    if features_path is None:
+        features_path = f"{output_dir}/catalog_at_cut_off.parquet"
+        earlier_videos = videos.where(F.isnull("collected_at") | ~has_arrived_since)
+        first_table = labelled_creators(channels, measure_channels(earlier_videos), as_of)
+        first_table.write.mode("overwrite").parquet(features_path)
+    if is_same_path(spark, features_path, merged_path):
+        raise ValueError(f"{features_path} is read while the merged table is written; choose another output_dir")
+    stored = spark.read.schema(CREATOR_CATALOG).parquet(features_path)
+
+    changed_ids = videos.where(has_arrived_since).select("channel_id").distinct()
+    changed_channels = channels.join(changed_ids, "channel_id", "left_semi")
+    recomputed = labelled_creators(changed_channels, measure_channels(videos, only=changed_ids), as_of)
+    untouched = stored.join(changed_channels, "channel_id", "left_anti")
+
+    merged = untouched.withColumn("refreshed", F.lit(False)).unionByName(recomputed.withColumn("refreshed", F.lit(True)))
+    merged.write.mode("overwrite").parquet(merged_path)
+    return spark.read.schema(merged.schema).parquet(merged_path)

@@ -1,159 +1,222 @@
-"""Summaries and checks of the stored channels, videos and feature table."""
+"""Describe and check the stored tables: what was collected, what is wrong with it, and what the catalog holds."""
 
-from __future__ import annotations
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from collections.abc import Sequence
+from scoutline.functions.large_groups import exact_quantile, slice_in_order, with_running_totals
+from scoutline.schemas import CHANNELS, CREATOR_CATALOG, NUMERIC_FEATURES, VIDEOS
+
+# The video service's category codes and their names.
+CATEGORY_NAMES = {
+    "1": "Film & Animation",
+    "2": "Autos & Vehicles",
+    "10": "Music",
+    "15": "Pets & Animals",
+    "17": "Sports",
+    "19": "Travel & Events",
+    "20": "Gaming",
+    "22": "People & Blogs",
+    "23": "Comedy",
+    "24": "Entertainment",
+    "25": "News & Politics",
+    "26": "Howto & Style",
+    "27": "Education",
+    "28": "Science & Technology",
+    "29": "Nonprofits & Activism",
+}
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from scoutline.operators.statistics import describe, histogram
-from scoutline.schemas import NUMERIC_FEATURES
+# Channels and videos
 
-QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-BANDS_AND_LABELS = ("size_band", "er_band", "match_quality", "roi_band")
 
-# Faults that show in a single video row.
-VIDEO_CHECKS = {
-    "video_without_id": "video_id IS NULL",
-    "video_without_channel": "channel_id IS NULL",
-    "video_without_date": "published_at IS NULL",
-    "video_missing_count": "view_count IS NULL OR like_count IS NULL OR comment_count IS NULL",
-}
+def video_category_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored video with the name of its category, or 'Unknown'."""
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+    names = F.map_from_arrays(F.lit(list(CATEGORY_NAMES)), F.lit(list(CATEGORY_NAMES.values())))
+    name = F.coalesce(F.try_element_at(names, "category_id"), F.lit("Unknown"))
+    return videos.select("video_id", "channel_id", "category_id", name.alias("category_name"))
 
 
-def _overall_and_by_niche(rows: DataFrame, value: str) -> DataFrame:
-    scoped = rows.selectExpr("stack(2, 'all', '', 'niche', niche) AS (scope, name)", value)
-    return scoped.where("name IS NOT NULL").withColumnRenamed("name", "niche")
+def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that the feature job would silently drop, fill or count twice, in eight checks."""
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+
+    # Videos are counted per channel before the join, so a huge channel is a single row in it.
+    lacks_count = F.isnull("view_count") | F.isnull("like_count") | F.isnull("comment_count")
+    per_channel = videos.groupBy("channel_id").agg(
+        F.count("*").alias("videos"),
+        F.count("video_id").alias("with_id"),
+        F.count("published_at").alias("with_date"),
+        F.count_if(lacks_count).alias("lacking_count"),
+    )
+    stored = channels.select("channel_id", "subscriber_count", F.lit(1).alias("channels"))
+    joined = per_channel.join(stored, "channel_id", "full")
+    distinct_ids = videos.agg(F.count_distinct("video_id").alias("distinct_ids"))
+
+    video_rows, channel_rows, with_id = F.sum("videos"), F.sum("channels"), F.sum("with_id")
+    is_orphan = F.isnotnull("channel_id") & F.isnull("channels")
+    checks = {
+        "video_without_id": (video_rows - with_id, video_rows),
+        "video_without_channel": (F.sum(F.when(F.isnull("channel_id"), F.col("videos"))), video_rows),
+        "orphan_video": (F.sum(F.when(is_orphan, F.col("videos"))), video_rows),
+        "video_without_date": (video_rows - F.sum("with_date"), video_rows),
+        "video_missing_count": (F.sum("lacking_count"), video_rows),
+        "repeated_video": (with_id - F.sum("distinct_ids"), video_rows),
+        "channel_without_videos": (F.sum(F.when(F.isnull("videos"), F.col("channels"))), channel_rows),
+        "channel_missing_subscribers": (F.sum(F.when(F.isnull("subscriber_count"), F.col("channels"))), channel_rows),
+    }
+    results = [
+        F.struct(F.lit(name).alias("check_name"), failing.alias("failing"), checked.alias("checked"))
+        for name, (failing, checked) in checks.items()
+    ]
+    return (
+        joined.unionByName(distinct_ids, allowMissingColumns=True)
+        .agg(F.array(*results).alias("results"))
+        .select(F.inline("results"))
+        .fillna(0)
+    )
 
 
-def summarise_collection(channels: DataFrame, videos: DataFrame) -> DataFrame:
-    """Channels, video rows and subscriber figures, overall and by niche.
+def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels, videos and exact subscriber figures, overall and by niche.
 
     Channels without a niche and videos without a known channel count only overall.
     """
-    groups = ["scope", "niche"]
-    subscribers = _overall_and_by_niche(channels, "subscriber_count")
-    per_channel = videos.groupBy("channel_id").agg(F.count("*").alias("videos"))
-    uploads = per_channel.join(channels.select("channel_id", "niche"), "channel_id", "left")
-    overall = channels.sparkSession.sql("SELECT 'all' AS scope, '' AS niche, 0L AS videos")
-    video_counts = _overall_and_by_niche(uploads, "videos").unionByName(overall)
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+
+    video_counts = videos.groupBy("channel_id").agg(F.count("*").alias("videos"))
+    # This row counts for nothing, but gives even empty tables their overall line.
+    nobody = spark.range(1).select(F.lit(0).alias("channels"))
+    group = ["scope", "niche"]
+    tallies = (
+        channels.select("channel_id", "niche", "subscriber_count", F.lit(1).alias("channels"))
+        .join(video_counts, "channel_id", "full")
+        .unionByName(nobody, allowMissingColumns=True)
+        .withColumn("all", F.lit(""))
+        .unpivot(["subscriber_count", "channels", "videos"], ["all", "niche"], "scope", "niche")
+        .where(F.isnotnull("niche"))
+        .groupBy(*group, "subscriber_count")
+        .agg(
+            F.sum("channels").alias("channels"),
+            F.sum("videos").alias("videos"),
+            F.count("subscriber_count").alias("known"),
+        )
+    )
+    sliced = slice_in_order(tallies, group, ["subscriber_count"])
+    channel_count, video_count = F.sum("channels"), F.zeroifnull(F.sum("videos"))
     return (
-        describe(subscribers, groups, "subscriber_count", {"median": 0.5})
-        .join(video_counts.groupBy(*groups).agg(F.sum("videos").alias("videos")), groups, "full")
-        .fillna(0, ["rows", "videos"])
-        .selectExpr(
-            *groups,
-            "rows AS channels",
-            "videos",
-            "videos / greatest(rows, 1) AS videos_per_channel",
-            "minimum AS min_subscribers",
-            "maximum AS max_subscribers",
-            "median AS median_subscribers",
+        with_running_totals(sliced, group, ["subscriber_count"], ["known"])
+        .groupBy(*group)
+        .agg(
+            channel_count.alias("channels"),
+            video_count.alias("videos"),
+            (video_count / F.greatest(channel_count, F.lit(1))).alias("videos_per_channel"),
+            F.min("subscriber_count").alias("min_subscribers"),
+            F.max("subscriber_count").alias("max_subscribers"),
+            exact_quantile("subscriber_count", "known", 0.5).alias("median_subscribers"),
         )
     )
 
 
-def profile_subscribers(channels: DataFrame) -> DataFrame:
-    """One row with the exact moments and quartiles of the known subscriber counts."""
-    return describe(channels, [], "subscriber_count", QUARTILES).selectExpr(
-        "count AS channels", "mean", "std", "double(minimum) AS minimum", *QUARTILES, "double(maximum) AS maximum"
+def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact moments and quartiles of the channels' known subscriber counts."""
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    value, count = F.col("subscriber_count").cast("double"), F.col("count")
+    tallies = (
+        channels.where(F.isnotnull("subscriber_count"))
+        .groupBy("subscriber_count")
+        .count()
+        .withColumn("subscribers", value * count)
+    )
+    sliced = slice_in_order(tallies, [], ["subscriber_count"])
+    mean = F.col("subscribers_total") / F.col("count_total")
+    return with_running_totals(sliced, [], ["subscriber_count"], ["count", "subscribers"]).agg(
+        F.zeroifnull(F.sum(count)).alias("channels"),
+        F.max(mean).alias("mean"),
+        F.sqrt(F.try_divide(F.sum(count * (value - mean) ** 2), F.sum(count) - 1)).alias("std"),
+        F.min(value).alias("minimum"),
+        exact_quantile("subscriber_count", "count", 0.25).alias("q25"),
+        exact_quantile("subscriber_count", "count", 0.5).alias("q50"),
+        exact_quantile("subscriber_count", "count", 0.75).alias("q75"),
+        F.max(value).alias("maximum"),
     )
 
 
-def subscriber_histogram(channels: DataFrame, bins: int = 30) -> DataFrame:
-    """Channels in equal bins of ``log10(subscribers + 1)``, with each bin's edges."""
-    magnitude = F.log10(F.col("subscriber_count").cast("double") + 1)
-    return histogram(channels, [], magnitude, F.lit(bins)).selectExpr(
-        "bin",
-        f"lo + bin * (hi - lo) / {bins} AS lower_edge",
-        f"lo + (bin + 1) * (hi - lo) / {bins} AS upper_edge",
-        "rows AS channels",
+def subscriber_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Count the channels in equal bins of log10(subscribers + 1), empty bins too.
+
+    A bin holds its lower edge, and the last one both edges. A range without width is widened to 1.
+    """
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    sizes = channels.where(F.isnotnull("subscriber_count")).select(F.log10(F.col("subscriber_count") + 1.0).alias("size"))
+
+    lo, hi = sizes.agg(F.min("size"), F.max("size")).first()
+    if lo is None:
+        return spark.createDataFrame([], "bin int, lower_edge double, upper_edge double, channels bigint")
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+
+    place = F.least(F.floor((F.col("size") - lo) / (hi - lo) * bins), F.lit(bins - 1))
+    counts = sizes.groupBy(place.alias("id")).count()
+    bin_no = F.col("id")
+    return (
+        spark.range(bins, numPartitions=1)
+        .join(counts, "id", "left")
+        .select(
+            bin_no.cast("int").alias("bin"),
+            (lo + bin_no * (hi - lo) / bins).alias("lower_edge"),
+            (lo + (bin_no + 1) * (hi - lo) / bins).alias("upper_edge"),
+            F.zeroifnull("count").alias("channels"),
+        )
     )
 
 
-def audit_stored_tables(channels: DataFrame, videos: DataFrame) -> DataFrame:
-    """Count the rows that the feature job would silently drop, fill or count twice."""
-    per_channel = videos.groupBy("channel_id").agg(
-        F.count("*").alias("video_rows"),
-        *(F.expr(f"count_if({fault}) AS {name}") for name, fault in VIDEO_CHECKS.items()),
-    )
-    stored = channels.selectExpr("channel_id", "subscriber_count", "true AS is_stored")
-    video_checks = {
-        **{name: f"sum({name})" for name in VIDEO_CHECKS},
-        "orphan_video": "sum(video_rows) FILTER (WHERE channel_id IS NOT NULL AND is_stored IS NULL)",
-    }
-    channel_checks = {
-        "channel_without_videos": "count_if(video_rows IS NULL)",
-        "channel_missing_subscribers": "count_if(is_stored AND subscriber_count IS NULL)",
-    }
-    matched = _checks(
-        per_channel.join(stored, "channel_id", "full"),
-        {name: (failing, "sum(video_rows)") for name, failing in video_checks.items()}
-        | {name: (failing, "count(is_stored)") for name, failing in channel_checks.items()},
-    )
-    repeats = _checks(videos, {"repeated_video": ("count(video_id) - count(DISTINCT video_id)", "count(*)")})
-    return matched.unionByName(repeats)
+# The catalog
 
 
-def _checks(rows: DataFrame, aggregates: dict[str, tuple[str, str]]) -> DataFrame:
-    results = ", ".join(
-        f"struct('{name}' AS check_name, coalesce({failing}, 0) AS failing, coalesce({checked}, 0) AS checked)"
-        for name, (failing, checked) in aggregates.items()
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the catalog and its mean engagement, loyalty and posting rate."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    return catalog.agg(
+        F.count("*").alias("creators"),
+        F.avg("avg_engagement_rate").alias("mean_engagement_rate"),
+        F.avg("subscriber_view_ratio").alias("mean_subscriber_view_ratio"),
+        F.avg("posts_per_week").alias("mean_posts_per_week"),
     )
-    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
 
 
-def value_distributions(catalog: DataFrame, columns: Sequence[str] = BANDS_AND_LABELS) -> DataFrame:
-    """How the creators spread over the non-null values of each band or label column."""
-    counts = (
-        catalog.select(*(F.col(name).cast("string") for name in columns))
-        .unpivot([], list(columns), "column_name", "value")
-        .dropna()
+def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the creators spread over size bands, engagement bands and both labels. Nulls are left out."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    return (
+        catalog.select("size_band", "er_band", F.col("match_quality").cast("string"), F.col("roi_band").cast("string"))
+        .unpivot([], None, "column_name", "value")
+        .where(F.isnotnull("value"))
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("creators"))
-    )
-    return counts.withColumn("share", F.col("creators") / F.sum("creators").over(Window.partitionBy("column_name")))
-
-
-def summarise_features(catalog: DataFrame) -> DataFrame:
-    """One row with the size of a feature table and its mean engagement, loyalty and posting rate."""
-    return catalog.selectExpr(
-        "count(*) AS creators",
-        "avg(avg_engagement_rate) AS mean_engagement_rate",
-        "avg(subscriber_view_ratio) AS mean_subscriber_view_ratio",
-        "avg(posts_per_week) AS mean_posts_per_week",
+        .withColumn("share", F.col("creators") / F.sum("creators").over(Window.partitionBy("column_name")))
     )
 
 
-def sketch_features(catalog: DataFrame, accuracy: int = 1_000, distinct_bits: int = 14) -> DataFrame:
-    """Profile every numeric feature in one scan, with sketches of a fixed size.
+def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every numeric feature in one scan, with sketches whose size doesn't depend on the catalog's.
 
-    Counts and extremes are exact. Quartiles are within ``1 / accuracy`` in rank. Distinct counts
-    have a standard error below ``1.04 / sqrt(2 ** distinct_bits)``, by default 0.8 percent.
+    The quartiles are off by at most 0.1% in rank, and the distinct counts have a standard error of 0.8%.
     """
-    shares = ", ".join(map(str, QUARTILES.values()))
-    profiles = ", ".join(
-        f"""struct(
-            '{name}' AS feature,
-            count({name}) AS creators,
-            min({name}) AS minimum,
-            percentile_approx({name}, array({shares}), {accuracy}) AS quartiles,
-            max({name}) AS maximum,
-            hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {distinct_bits}))
-                AS distinct_values)"""
-        for name in NUMERIC_FEATURES
-    )
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    fingerprint = F.when(F.isnotnull("value"), F.xxhash64("value"))
     return (
-        catalog.selectExpr(*(f"double({name}) AS {name}" for name in NUMERIC_FEATURES))
-        .selectExpr(f"array({profiles}) AS profiles")
-        .selectExpr("inline(profiles)")
-        .selectExpr(
-            "feature",
-            "creators",
-            "minimum",
-            *(f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
-            "maximum",
-            "distinct_values",
+        catalog.unpivot([], NUMERIC_FEATURES, "feature", "value")
+        .groupBy("feature")
+        .agg(
+            F.count("value").alias("creators"),
+            F.min("value").alias("minimum"),
+            F.percentile_approx("value", [0.25, 0.5, 0.75], 1_000).alias("quartiles"),
+            F.max("value").alias("maximum"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, 14)).alias("distinct_values"),
         )
+        .withColumns({name: F.get("quartiles", place) for place, name in enumerate(["q25", "q50", "q75"])})
+        .select("feature", "creators", "minimum", "q25", "q50", "q75", "maximum", "distinct_values")
     )

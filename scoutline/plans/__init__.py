@@ -1 +1 @@
-"""Whole batch jobs, from input locations to output locations."""
+"""Jobs that chain several steps: collection, training, serving and registration."""

@@ -1,102 +1,123 @@
-"""Jobs that turn rosters and landed responses into the stored channel and video tables."""
-
-from __future__ import annotations
+"""Build and refresh the stored channel and video tables from the rosters and the landed responses."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.schemas import API_RESPONSES, CHANNELS, ROSTER_LINES, VIDEOS
+from scoutline.sources.responses import VIDEOS_PER_CHANNEL, latest_channels, listed_uploads
+from scoutline.sources.rosters import file_layouts, listed_channels, parse_lines, read_roster_files
+from scoutline.storage import ensure_checkpoint_dir, exists, is_same_path, new_folder, progress_marker, write_file
+
+logger = logging.getLogger(__name__)
 
-from scoutline.operators.channels import collection_report, merge_fetched
-from scoutline.operators.playlists import listed_uploads, playlist_entries
-from scoutline.operators.profiling import summarise_collection
-from scoutline.operators.responses import (
-    FAILED_OUTCOMES,
-    VIDEOS_PER_CHANNEL,
-    channels_with_playlists,
-    count_outcomes,
-    fetched_channels,
-    fetched_videos,
-    response_outcomes,
-)
-from scoutline.operators.roster import listed_channels, skipped_files
-from scoutline.plans.progress import Progress
-from scoutline.schemas import API_RESPONSES, CHANNELS, STRING, VIDEOS, Table
-from scoutline.session import run_together
-from scoutline.sources.roster_files import read_roster
-from scoutline.sources.storage import checkpoint
-from scoutline.sources.tables import empty_table, read_table, table_path, write_json, write_table
-from scoutline.sources.versioned import VersionedTable
-
-log = logging.getLogger(__name__)
-
-UPLOAD_PLAYLISTS = Table("upload_playlists", {"channel_id": STRING, "playlist_id": STRING})
-MERGED_CHANNELS = Table(CHANNELS.name, CHANNELS.types | {"action": STRING}, CHANNELS.key)
+COLLECTION_REPORT = """
+    channel_id string, niche string, status string, title string, subscriber_count bigint,
+    videos_collected bigint, total_video_views bigint"""
 
 
 def collect_creators(
     spark: SparkSession,
-    roster_path: str,
-    responses_path: str,
-    output_path: str,
-    videos_per_channel: int = VIDEOS_PER_CHANNEL,
+    data_dir: str,
+    output_dir: str | None = None,
+    roster_dir: str | None = None,
+    responses_path: str | None = None,
+    per_channel: int = VIDEOS_PER_CHANNEL,
 ) -> DataFrame:
-    """Collect every listed channel with its latest uploads, and return a report per listed channel.
+    """Write the tables of the listed channels and of their first uploads, and report on every listed channel.
 
-    Replaces ``channels.parquet`` and ``videos.parquet`` in the output folder, and reports the failed
-    channels, skipped roster files and totals in ``reports``. Nothing is written if no channel is
-    listed. A stopped run resumes after its last finished table.
+    The roster is the CSV files below ``roster_dir``, or else the data folder's table of lines. A listed
+    channel has failed if no valid response describes it. Besides ``channels.parquet``, ``videos.parquet``
+    and the report, the job writes ``skipped_files``, ``failed_channels`` and ``niche_totals``. It writes
+    nothing if no channel is listed. A stopped run resumes after its last finished stage.
     """
-    lines = read_roster(spark, roster_path)
-    listed = checkpoint(listed_channels(lines).select("channel_id", "niche"))
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_folder(spark, "collection")
+    roster_path = roster_dir or f"{data_dir}/roster_lines.parquet"
+    responses_path = responses_path or f"{data_dir}/api_responses.parquet"
+    lines = read_roster_files(spark, roster_dir) if roster_dir else spark.read.schema(ROSTER_LINES).parquet(roster_path)
+    responses = spark.read.schema(API_RESPONSES).parquet(responses_path)
+    marker = progress_marker(spark, [roster_path, responses_path], per_channel)
+
+    # Which channels are wanted.
+    layouts = file_layouts(lines).checkpoint()
+    listed = listed_channels(parse_lines(lines, layouts)).select("channel_id", "niche").checkpoint()
     if listed.isEmpty():
-        log.warning("No channel is listed in %s; %d files were unreadable", roster_path, skipped_files(lines).count())
-        return collection_report(listed, empty_table(spark, CHANNELS), empty_table(spark, VIDEOS))
-
-    responses = read_table(spark, responses_path, API_RESPONSES)
-    channels_path, videos_path, playlists_path = (
-        table_path(output_path, table) for table in (CHANNELS, VIDEOS, UPLOAD_PLAYLISTS)
+        logger.warning("No readable roster file in %s lists a channel, so nothing was written", roster_path)
+        return spark.createDataFrame([], COLLECTION_REPORT)
+    skipped = layouts.where(F.isnotnull("reason")).select("file_path", "reason", "data_lines")
+    skipped.write.mode("overwrite").json(f"{output_dir}/skipped_files")
+
+    # The channels. The next stage needs their playlists, which the channel table has no column for.
+    found_path = f"{output_dir}/found_channels.parquet"
+    found = latest_channels(responses).join(listed, "channel_id")
+    if not exists(spark, f"{found_path}/{marker}"):
+        found.write.mode("overwrite").parquet(found_path)
+        write_file(spark, f"{found_path}/{marker}")
+    found = spark.read.schema(found.schema).parquet(found_path)
+    found.select(CHANNELS.names).write.mode("overwrite").parquet(f"{output_dir}/channels.parquet")
+
+    # Their videos.
+    videos_path = f"{output_dir}/videos.parquet"
+    if not exists(spark, f"{videos_path}/{marker}"):
+        uploads = listed_uploads(found, responses, VIDEOS.names[2:], per_channel)
+        uploads.select(VIDEOS.names).write.mode("overwrite").parquet(videos_path)
+        write_file(spark, f"{videos_path}/{marker}")
+    videos = spark.read.schema(VIDEOS).parquet(videos_path)
+
+    # The reports, from what was written.
+    video_totals = videos.groupBy("channel_id").agg(
+        F.count("*").alias("videos_collected"), F.sum("view_count").alias("total_video_views")
     )
-
-    def write_channels() -> None:
-        collected = checkpoint(channels_with_playlists(responses).join(listed, "channel_id"))
-        write_table(collected.select(UPLOAD_PLAYLISTS.columns).dropna(), playlists_path)
-        write_table(collected.select(CHANNELS.columns), channels_path)
-
-    def write_videos() -> None:
-        playlists = read_table(spark, playlists_path, UPLOAD_PLAYLISTS)
-        uploads = listed_uploads(playlists, playlist_entries(responses), fetched_videos(responses), videos_per_channel)
-        write_table(uploads.select(VIDEOS.columns), videos_path)
-
-    progress = Progress(spark, output_path, [roster_path, responses_path], videos_per_channel)
-    progress.stage("channels", channels_path, write_channels)
-    progress.stage("videos", videos_path, write_videos)
-
-    channels, videos = read_table(spark, channels_path, CHANNELS), read_table(spark, videos_path, VIDEOS)
-    reports = f"{output_path}/reports"
-    run_together(
-        spark,
-        [
-            lambda: write_json(listed.join(channels, "channel_id", "left_anti"), f"{reports}/failed_channels"),
-            lambda: write_json(skipped_files(lines), f"{reports}/skipped_files"),
-            lambda: write_json(summarise_collection(channels, videos), f"{reports}/collection_summary"),
-        ],
+    collected = found.select("channel_id", F.lit("collected").alias("status"), "title", "subscriber_count")
+    report = (
+        listed.join(collected, "channel_id", "left")
+        .join(video_totals, "channel_id", "left")
+        .fillna({"status": "failed", "videos_collected": 0, "total_video_views": 0})
     )
-    log.info("Collected into %s; failures and totals are in %s", output_path, reports)
-    return collection_report(listed, channels, videos)
+    report.write.mode("overwrite").parquet(f"{output_dir}/collection_report.parquet")
+    report = spark.read.schema(COLLECTION_REPORT).parquet(f"{output_dir}/collection_report.parquet")
+
+    has_failed = F.col("status") == "failed"
+    report.where(has_failed).select("channel_id", "niche").write.mode("overwrite").json(f"{output_dir}/failed_channels")
+    niche_totals = report.rollup("niche").agg(
+        F.count_if(~has_failed).alias("collected"),
+        F.count_if(has_failed).alias("failed"),
+        F.sum("videos_collected").alias("videos"),
+    )
+    niche_totals.write.mode("overwrite").json(f"{output_dir}/niche_totals", ignoreNullFields=False)
+    logger.info("Wrote channels, videos, failed channels and totals by niche to %s", output_dir)
+    return report
 
 
-def refresh_channels(spark: SparkSession, responses_path: str, channels_path: str) -> DataFrame:
-    """Merge newly landed responses into the channel table and return it, with each row's ``action``.
+def upsert_channel_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge newly landed responses into the channel table, and tell for each row which ``action`` was taken.
 
-    The result becomes a new version of the table, so a stopped run changes nothing.
+    An unknown channel is inserted without a niche. A known one is updated, except for its niche, unless
+    its stored row is at least as new. The stored table is only read, and the merged one goes to
+    ``output_dir``, so a stopped run loses nothing.
     """
-    fetched = fetched_channels(read_table(spark, responses_path, API_RESPONSES))
-    merged = merge_fetched(read_table(spark, channels_path, CHANNELS), fetched)
-    return VersionedTable(spark, channels_path, MERGED_CHANNELS).replace(merged)
-
+    output_dir = output_dir or new_folder(spark, "channels")
+    if is_same_path(spark, data_dir, output_dir):
+        raise ValueError(f"The table in {data_dir} is read while the merged one is written; choose another output_dir")
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+
+    figures = F.struct(*(name for name in CHANNELS.names if name not in ("channel_id", "niche")))
+    stored = channels.select("channel_id", "niche", figures.alias("stored"))
+    fresh = latest_channels(responses).select("channel_id", figures.alias("fresh"))
+    action = (
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.isnull("fresh") | (F.col("stored.collected_at") >= F.col("fresh.collected_at")), "kept")
+        .otherwise("updated")
+    )
+    merged = (
+        stored.join(fresh, "channel_id", "full")
+        .withColumn("action", action)
+        .withColumn("figures", F.when(F.col("action") == "kept", F.col("stored")).otherwise(F.col("fresh")))
+        .select("channel_id", "figures.*", "niche", "action")
+    )
 
-def audit_responses(spark: SparkSession, responses_path: str, output_path: str) -> DataFrame:
-    """Count the outcomes per endpoint, and write each failed response once to ``quarantine``."""
-    outcomes = checkpoint(response_outcomes(read_table(spark, responses_path, API_RESPONSES)))
-    write_table(outcomes.where(outcomes["outcome"].isin(*FAILED_OUTCOMES)), f"{output_path}/quarantine")
-    return count_outcomes(outcomes)
+    merged.write.mode("overwrite").parquet(f"{output_dir}/channels.parquet")
+    return spark.read.schema(merged.schema).parquet(f"{output_dir}/channels.parquet")

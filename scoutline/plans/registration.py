@@ -1,93 +1,263 @@
-"""The job that adds requested creators to the stored tables, each exactly once.
+"""Add creators on request: find their channels, compute and score their features, and store each of them once.
 
-Plain Parquet has no transaction over several tables. So the new creators are first written to one
-staging table, named in a marker, and then appended from there. If a run stops in between, the next
-one finds the marker and adds only the rows that are still missing. Run one writer at a time.
+A creator that the channel table or the catalog already holds is refused, never updated. Of several
+requests for a new creator the earliest wins. Predictions go into ``registration_log.parquet``, and the
+new catalog rows have no labels, so that no model is ever trained on its own output.
 """
 
-from __future__ import annotations
-
-import uuid
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoutline.models.model import Model
-from scoutline.operators import registration
-from scoutline.operators.joins import broadcast_if_small
-from scoutline.schemas import API_RESPONSES, CHANNELS, CREATOR_CATALOG, FIRST_PREDICTIONS, REGISTRATIONS, VIDEOS, Table
-from scoutline.session import run_together
-from scoutline.sources.model_store import load_models
-from scoutline.sources.storage import checkpoint, is_written, read_marker, write_marker
-from scoutline.sources.tables import align, append_rows, read_table, read_table_or_empty, table_path, write_table
+from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS
+from scoutline.operators.features import DEFAULT_AS_OF, measure_small_channels, with_age_and_size, with_loyalty
+from scoutline.operators.scoring import Model, load_models, with_predictions
+from scoutline.schemas import (
+    API_RESPONSES,
+    CHANNELS,
+    CREATOR_CATALOG,
+    FEATURES,
+    REGISTRATION_LOG,
+    REGISTRATIONS,
+    VIDEOS,
+)
+from scoutline.sources.responses import SEARCH_ITEM, latest_channels, parse_bodies, registration_videos
+from scoutline.storage import ensure_checkpoint_dir, exists, new_folder
 
+# The age in months of a channel without a creation date.
+UNKNOWN_AGE = 24.0
 
-def register_creators(
-    spark: SparkSession, requests_path: str, responses_path: str, models_path: str, tables_path: str, as_of: datetime
-) -> DataFrame:
-    """Register every requested creator that isn't stored yet, and return each request's outcome.
+# The features of a registered creator without videos. They stand in for missing measures.
+NO_VIDEO_MEASURES = {
+    "avg_views": 0.0,
+    "median_views": 0.0,
+    "total_video_views": 0,
+    "avg_likes": 0.0,
+    "total_likes": 0,
+    "avg_comments": 0.0,
+    "total_comments": 0,
+    "avg_engagement_rate": 0.01,
+    "median_engagement_rate": 0.01,
+    "view_consistency": 0.5,
+    "posts_per_week": 0.0,
+    "subscriber_view_ratio": 0.01,
+    "er_band": "low",
+}
+# These too, but they can also be null or known for other reasons, so they are set rather than filled in.
+NO_VIDEO_OVERRIDES = {
+    "std_views": 0.0,
+    "er_stability": 0.1,
+    "view_stability": 0.1,
+    "channel_age_months": UNKNOWN_AGE,
+    "size_band": "nano",
+}
+
+REGISTERED_CHANNEL_COLUMNS = [
+    "channel_id",
+    "title",
+    "country",
+    "created_at",
+    "subscriber_count",
+    "total_views",
+    "video_count",
+    "niche",
+]
+
+# The tables that registration adds to, in the order in which it writes them.
+STORED_TABLES = {
+    "registration_log": REGISTRATION_LOG,
+    "videos": VIDEOS,
+    "channels": CHANNELS,
+    "creator_catalog": CREATOR_CATALOG,
+}
+
+
+def resolve_requests(registrations: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per request, with the ``channel_id`` that its input names directly or through a search for a handle."""
+    typed = F.col("channel_input")
+    is_id = typed.startswith("UC")
+    requests = registrations.distinct().withColumns(
+        {
+            "kind": F.when(is_id, "id").when(typed != "", "handle").otherwise("empty"),
+            "given_id": F.when(is_id, typed),
+            "handle": F.when(~is_id & (typed != ""), F.regexp_replace(typed, r"\A@+", "")),
+            "salt": F.pmod(F.xxhash64("request_id"), F.lit(SALTS)),
+        }
+    )
+
+    first_hit = F.get("document.items", 0)["snippet"]["channelId"]
+    searches = (
+        parse_bodies(responses.where(F.col("endpoint") == "search"), SEARCH_ITEM)
+        .where(F.isnotnull("document.items"))
+        .groupBy(F.col("request_key").alias("handle"))
+        .agg(F.max_by(first_hit, F.struct("fetched_at", "response_id")).alias("found_id"))
+    )
+    # A large share of the requests can have the same handle, or none, so it is looked up once per salt in use.
+    answers = requests.select("handle", "salt").distinct().join(searches, "handle")
+    return requests.join(answers, ["handle", "salt"], "left").select(
+        "request_id",
+        "kind",
+        F.coalesce("given_id", "handle").alias("lookup_key"),
+        F.coalesce("given_id", "found_id").alias("channel_id"),
+        "niche",
+        "requested_at",
+        "salt",
+    )
 
-    ``tables_path`` is the data folder with the channel, video and catalog tables; absent ones are
-    created. Stored rows never change. A new catalog row has no labels: the creator's predictions go
-    to ``first_predictions.parquet``, so that training never learns from a model's own output.
+
+def look_up_creators(requests: DataFrame, responses: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requested channels that the responses describe, and the latest videos of the new ones among them.
+
+    A channel ``is_new`` unless it is among ``stored_ids``. It has the ``request_id`` and ``niche`` of its
+    earliest request, and the ``salts`` of all its requests.
     """
-    requests = read_table(spark, requests_path, REGISTRATIONS)
-    responses = read_table(spark, responses_path, API_RESPONSES)
-    return register_requests(requests, responses, load_models(spark, models_path), tables_path, as_of)
+    ensure_checkpoint_dir(requests.sparkSession)
+    wanted = (
+        requests.where(F.isnotnull("channel_id"))
+        .groupBy("channel_id")
+        .agg(F.min(F.struct("requested_at", "request_id", "niche")).alias("first"), F.collect_set("salt").alias("salts"))
+        .select("channel_id", "first.request_id", "first.niche", "salts")
+        .checkpoint()
+    )
+    # A few requests shouldn't cost parsing every response and shuffling every stored id. With many, the
+    # responses are reduced per channel first, because a join would gather an often polled one in one task.
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted_ids = F.broadcast(wanted.select(F.col("channel_id").alias("wanted_id")))
+        responses = responses.join(wanted_ids, F.col("request_key") == F.col("wanted_id"), "left_semi")
+        stored_ids = stored_ids.join(wanted_ids, F.col("channel_id") == F.col("wanted_id"), "left_semi")
+
+    found = (
+        latest_channels(responses, for_registration=True)
+        .join(wanted, "channel_id")
+        .join(stored_ids.distinct().withColumn("is_stored", F.lit(True)), "channel_id", "left")
+        .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", F.isnull("is_stored").alias("is_new"))
+        .checkpoint()
+    )
+    return found, registration_videos(responses).join(found.where(F.col("is_new")), "channel_id", "left_semi")
+
 
+def with_onboarding_features(channels: DataFrame, videos: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the features of new channels, each of which has a few videos at most.
 
-def register_requests(
-    requests: DataFrame, responses: DataFrame, models: list[Model], tables_path: str, as_of: datetime
+    Unlike in the feature job, a single video leaves the deviations null, and no videos leave ``videos_collected`` null.
+    """
+    measured = with_age_and_size(channels, as_of).join(measure_small_channels(videos), "channel_id", "left")
+    has_no_videos = F.isnull("videos_collected")
+    overrides = {name: F.when(has_no_videos, value).otherwise(F.col(name)) for name, value in NO_VIDEO_OVERRIDES.items()}
+    return with_loyalty(measured).fillna({"channel_age_months": UNKNOWN_AGE, **NO_VIDEO_MEASURES}).withColumns(overrides)
+
+
+def store_new_creators(
+    requests: DataFrame, responses: DataFrame, models: list[Model], tables_dir: str, as_of: datetime
 ) -> DataFrame:
-    """``register_creators`` for one batch of requests, with both models already loaded."""
+    """Add the new creators among resolved requests to the tables in ``tables_dir``, and return the channels found.
+
+    Parquet has no transactions, so the order of the writes makes a restart safe. A creator enters the
+    log first and the catalog last. One that is in the log but not in the catalog is half written: it
+    counts as new again, and gets only the rows that it lacks. The tables must have one writer at a time.
+    """
     spark = requests.sparkSession
-    marker = f"{tables_path}/_staging/unfinished"
-
-    resumed = None
-    unfinished = read_marker(spark, marker)
-    if unfinished and is_written(spark, f"{tables_path}/_staging/{unfinished}"):
-        resumed = spark.read.parquet(f"{tables_path}/_staging/{unfinished}")
-        _store(resumed, tables_path, resuming=True)
-
-    channels, catalog = (_stored(spark, tables_path, table) for table in (CHANNELS, CREATOR_CATALOG))
-    resolved = checkpoint(registration.resolve_requests(requests, responses))
-    requested = registration.requested_channels(resolved, responses, channels, catalog)
-    creators = registration.with_first_predictions(registration.newcomers(requested, responses, as_of), *models)
-
-    batch = uuid.uuid4().hex
-    write_marker(spark, marker, batch)
-    staged = write_table(creators, f"{tables_path}/_staging/{batch}")
-    _store(staged, tables_path, resuming=False)
-    write_marker(spark, marker, "")
-    return registration.request_outcomes(resolved, requested, staged if resumed is None else staged.unionByName(resumed))
-
-
-def registered_creators(spark: SparkSession, tables_path: str) -> DataFrame:
-    """The catalog rows of all registered creators, with their request and first predictions."""
-    return _stored(spark, tables_path, FIRST_PREDICTIONS).join(_stored(spark, tables_path, CREATOR_CATALOG), "channel_id")
-
-
-def _stored(spark: SparkSession, tables_path: str, table: Table) -> DataFrame:
-    return read_table_or_empty(spark, table_path(tables_path, table), table)
-
-
-def _store(creators: DataFrame, tables_path: str, resuming: bool) -> None:
-    spark = creators.sparkSession
-
-    def add(table: Table, rows: DataFrame) -> None:
-        if resuming:
-            ids = broadcast_if_small(creators.select("channel_id"))
-            written = _stored(spark, tables_path, table).join(ids, "channel_id", "left_semi")
-            rows = align(rows, table).exceptAll(align(written, table))
-        append_rows(rows, table_path(tables_path, table), table)
-
-    run_together(
-        spark,
-        [
-            partial(add, CHANNELS, creators.select(*registration.REGISTERED_CHANNEL_COLUMNS)),
-            partial(add, VIDEOS, creators.selectExpr("inline(videos)")),
-            partial(add, CREATOR_CATALOG, creators.fillna({"videos_collected": 0})),
-            partial(add, FIRST_PREDICTIONS, creators),
-        ],
+    stored = {}
+    for table, schema in STORED_TABLES.items():
+        if not exists(spark, f"{tables_dir}/{table}.parquet"):
+            spark.range(0).to(schema).write.parquet(f"{tables_dir}/{table}.parquet")
+        stored[table] = spark.read.schema(schema).parquet(f"{tables_dir}/{table}.parquet")
+
+    collected = stored["channels"].join(stored["registration_log"], "channel_id", "left_anti")
+    stored_ids = collected.select("channel_id").unionByName(stored["creator_catalog"].select("channel_id"))
+    found, videos = look_up_creators(requests, responses, stored_ids)
+    channels = found.where(F.col("is_new"))
+    if channels.isEmpty():
+        return found
+    videos = videos.checkpoint()
+
+    # For the models, the channel's own video count stands in where no videos were collected.
+    features = with_onboarding_features(channels, videos, as_of).withColumns(
+        {"videos_added": F.zeroifnull("videos_collected"), "videos_collected": F.coalesce("videos_collected", "video_count")}
+    )
+    creators = with_predictions(features, models).withColumn("videos_collected", F.col("videos_added")).checkpoint()
+
+    is_resuming = not stored["registration_log"].join(channels, "channel_id", "left_semi").isEmpty()
+    additions = {"registration_log": creators, "videos": videos, "channels": creators, "creator_catalog": creators}
+    for table, schema in STORED_TABLES.items():
+        rows = additions[table]
+        if is_resuming:
+            rows = rows.join(stored[table], videos.columns if table == "videos" else "channel_id", "left_anti")
+        rows.to(schema).write.mode("append").parquet(f"{tables_dir}/{table}.parquet")
+    return found
+
+
+def resolve_channel_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell channel ids from handles in the requests, and resolve each handle by its latest landed search."""
+    registrations = spark.read.schema(REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    return resolve_requests(registrations, responses).select("request_id", "kind", "lookup_key", "channel_id")
+
+
+def onboarding_features(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The 24 features of the creators that the requests would add. Nothing is stored."""
+    registrations = spark.read.schema(REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+
+    stored_ids = channels.select("channel_id").unionByName(catalog.select("channel_id"))
+    found, videos = look_up_creators(resolve_requests(registrations, responses), responses, stored_ids)
+    return with_onboarding_features(found.where(F.col("is_new")), videos, as_of).select("channel_id", "title", *FEATURES)
+
+
+def append_registered_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the newly registered channels to a copy of the channel table in ``output_dir``, and return that table.
+
+    The copy is made on the first run. The five columns that registration doesn't fill are null.
+    """
+    path = f"{output_dir or new_folder(spark, 'channels')}/channels.parquet"
+    registrations = spark.read.schema(REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet").write.mode("ignore").parquet(path)
+
+    stored_ids = spark.read.schema(CHANNELS).parquet(path).select("channel_id").unionByName(catalog.select("channel_id"))
+    found, _ = look_up_creators(resolve_requests(registrations, responses), responses, stored_ids)
+    found.where(F.col("is_new")).to(CHANNELS).write.mode("append").parquet(path)
+    return spark.read.schema(CHANNELS).parquet(path)
+
+
+def register_creators(
+    spark: SparkSession,
+    data_dir: str,
+    tables_dir: str | None = None,
+    models_dir: str | None = None,
+    requests_path: str | None = None,
+    responses_path: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Register the requested creators, and answer every request as 'registered', 'refused' or 'not_found'.
+
+    The creators are added to the channel, video and catalog tables in ``tables_dir``, and absent tables
+    are created. Without a ``tables_dir`` this is a trial run on copies of the data folder's tables.
+    """
+    ensure_checkpoint_dir(spark)
+    registrations = spark.read.schema(REGISTRATIONS).parquet(requests_path or f"{data_dir}/registrations.parquet")
+    responses = spark.read.schema(API_RESPONSES).parquet(responses_path or f"{data_dir}/api_responses.parquet")
+    models = load_models(spark, models_dir or data_dir)
+    if tables_dir is None:
+        tables_dir = new_folder(spark, "registration")
+        for table in ("channels", "videos", "creator_catalog"):
+            original = spark.read.schema(STORED_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+            original.write.parquet(f"{tables_dir}/{table}.parquet")
+
+    requests = resolve_requests(registrations, responses).checkpoint()
+    found = store_new_creators(requests, responses, models, tables_dir, as_of)
+
+    log = spark.read.schema(REGISTRATION_LOG).parquet(f"{tables_dir}/registration_log.parquet").drop("request_id")
+    winners = found.where(F.col("is_new")).select("channel_id", "request_id").join(log, "channel_id").drop("channel_id")
+    known = found.select("channel_id", F.explode("salts").alias("salt"), F.lit(True).alias("is_found"))
+    status = F.when(F.isnotnull("videos_added"), "registered").when(F.col("is_found"), "refused").otherwise("not_found")
+    return (
+        requests.join(known, ["channel_id", "salt"], "left")
+        .join(winners, "request_id", "left")
+        .select("request_id", "channel_id", status.alias("status"), "videos_added", "match_score", "predicted_band")
+        .fillna(0, "videos_added")
     )

@@ -1,53 +1,329 @@
-"""Jobs that answer a brand's questions from the catalog and the models."""
+"""Answer a brand's questions from the catalog: browse it, get recommendations, and compare creators.
 
-from __future__ import annotations
+A creator's score doesn't depend on the campaign, so each creator is scored once and all campaigns are
+answered in one job. Predictions always come from the models, never from the stored labels.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from scoutline.models.scoring import score_table, with_predictions
-from scoutline.operators.campaigns import Campaigns, as_recommendations
-from scoutline.operators.catalog import compare, profiles, servable
-from scoutline.schemas import CAMPAIGNS, COMPARISONS, CREATOR_CATALOG
-from scoutline.sources.model_store import load_models
-from scoutline.sources.tables import read_table
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS
+from scoutline.operators.explanation import with_attributions, with_strongest_first
+from scoutline.operators.scoring import Model, load_models, with_predictions
+from scoutline.schemas import CAMPAIGNS, COMPARISONS, CREATOR_CATALOG, TEXT_FEATURES
+from scoutline.storage import ensure_checkpoint_dir
 
-def score_creators(spark: SparkSession, catalog_path: str, models_path: str) -> DataFrame:
-    """Score the whole catalog with both models."""
-    return score_table(read_table(spark, catalog_path, CREATOR_CATALOG), *load_models(spark, models_path))
+# The texts that stand for an unknown category. They are compared exactly, so the country 'NA' is known.
+UNKNOWN_CATEGORIES = ["", "nan", "NaN", "None", "Unknown"]
 
+# The settings of a campaign that leaves them open.
+CAMPAIGN_DEFAULTS = {"min_er": 0.0, "min_subs": 0, "top_n": 20}
 
-def recommend_creators(spark: SparkSession, campaigns_path: str, catalog_path: str, models_path: str) -> DataFrame:
-    """For every campaign, its best suitable creators in order of match score."""
-    campaigns = Campaigns.prepare(read_table(spark, campaigns_path, CAMPAIGNS))
-    return as_recommendations(campaigns.shortlists(score_wanted(spark, campaigns, catalog_path, models_path)))
 
+# Browsing
 
-def summarise_campaigns(spark: SparkSession, campaigns_path: str, catalog_path: str, models_path: str) -> DataFrame:
-    """For every campaign, the size and quality of its whole pool of suitable creators."""
-    campaigns = Campaigns.prepare(read_table(spark, campaigns_path, CAMPAIGNS))
-    return campaigns.summaries(score_wanted(spark, campaigns, catalog_path, models_path))
 
+def servable_creators(catalog: DataFrame, required: Sequence[str] = TEXT_FEATURES) -> DataFrame:
+    """The creators whose ``required`` categories are known, with null numbers as 0 and an ``engagement_pct``."""
+    is_known = F.lit(True)
+    for name in required:
+        is_known &= ~F.col(name).isin(UNKNOWN_CATEGORIES)
+    return catalog.where(is_known).fillna(0).withColumn("engagement_pct", F.col("avg_engagement_rate") * 100)
 
-def profile_creators(spark: SparkSession, catalog_path: str, models_path: str, title: str | None = None) -> DataFrame:
-    """Predictions, performance and quality figures for every title, or for just one."""
-    creators = _servable_creators(spark, catalog_path)
-    if title is not None:
-        creators = creators.where(creators["title"] == title)
-    return profiles(creators, *load_models(spark, models_path))
 
+def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creators that can be shown to a brand, with their categories and displayed numbers."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    return servable_creators(catalog).select(
+        "channel_id",
+        "title",
+        "niche",
+        "country",
+        "size_band",
+        "er_band",
+        "subscriber_count",
+        "total_views",
+        "video_count",
+        "avg_views",
+        "median_views",
+        "avg_engagement_rate",
+        "median_engagement_rate",
+        "subscriber_view_ratio",
+        "view_consistency",
+        "posts_per_week",
+    )
 
-def compare_creators(spark: SparkSession, comparisons_path: str, catalog_path: str, models_path: str) -> DataFrame:
-    """Score the creators of each comparison side by side and mark the best match."""
-    comparisons = read_table(spark, comparisons_path, COMPARISONS)
-    return compare(comparisons, _servable_creators(spark, catalog_path), *load_models(spark, models_path))
 
+def catalog_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of the servable catalog."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    # Two distinct counts would triple every row, so they are taken over the pairs that occur.
+    return (
+        servable_creators(catalog)
+        .groupBy("niche", "country")
+        .agg(F.count("*").alias("creators"), F.sum("engagement_pct").alias("engagement"))
+        .agg(
+            F.zeroifnull(F.sum("creators")).alias("creators"),
+            F.count_distinct("niche").alias("niches"),
+            F.count_distinct("country").alias("countries"),
+            (F.sum("engagement") / F.sum("creators")).alias("mean_engagement_pct"),
+        )
+    )
 
-def score_wanted(spark: SparkSession, campaigns: Campaigns, catalog_path: str, models_path: str) -> DataFrame:
-    """The servable creators that suit some campaign, with both models' predictions."""
-    wanted = campaigns.wanted(_servable_creators(spark, catalog_path))
-    return with_predictions(wanted, *load_models(spark, models_path))
 
+def catalog_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The niches, size bands and titles that a user can choose from, with their numbers of creators.
 
-def _servable_creators(spark: SparkSession, catalog_path: str) -> DataFrame:
-    return servable(read_table(spark, catalog_path, CREATOR_CATALOG))
+    Niches and size bands fill menus and have a ``position``. Titles are too many for that and have none.
+    """
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    creators = servable_creators(catalog)
+    menus = (
+        creators.unpivot([], ["niche", "size_band"], "facet", "value")
+        .groupBy("facet", "value")
+        .agg(F.count("*").alias("creators"))
+        .withColumn("position", F.row_number().over(Window.partitionBy("facet").orderBy("value")))
+    )
+    titles = (
+        creators.where(F.isnotnull("title"))
+        .groupBy(F.lit("title").alias("facet"), F.col("title").alias("value"))
+        .agg(F.count("*").alias("creators"))
+    )
+    return menus.unionByName(titles, allowMissingColumns=True)
+
+
+def compact_number(number: Column) -> Column:
+    """A number as short text, such as '999', '1.2K' or '3.0M'. An exact half rounds to the even digit."""
+    unit = F.when(number >= 1_000_000, 1_000_000).otherwise(1_000)
+    suffix = F.when(number >= 1_000_000, "M").otherwise("K")
+    shortened = F.concat(F.replace(F.format_number(number / unit, 1), F.lit(",")), suffix)
+    return F.when(number >= 1_000, shortened).otherwise(F.zeroifnull(number.try_cast("long")).cast("string"))
+
+
+def creator_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each servable creator's card shows: compact numbers and three flags for its strengths."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    return servable_creators(catalog).select(
+        "channel_id",
+        compact_number(F.col("subscriber_count")).alias("subscribers_text"),
+        compact_number(F.col("total_views")).alias("total_views_text"),
+        compact_number(F.col("avg_views")).alias("avg_views_text"),
+        (F.col("engagement_pct") > 3).alias("high_engagement"),
+        (F.col("subscriber_view_ratio") > 0.3).alias("strong_loyalty"),
+        (F.col("posts_per_week") >= 2).alias("active_posting"),
+    )
+
+
+# Campaigns
+
+
+def meets_campaign_limits() -> Column:
+    """Whether a creator has a size, engagement and audience that a campaign accepts. No sizes means any."""
+    any_size = F.isnull("size_bands") | (F.size("size_bands") == 0)
+    return (
+        (any_size | F.array_contains("size_bands", F.col("size_band")))
+        & (F.col("engagement_pct") >= F.col("min_er"))
+        & (F.col("subscriber_count") >= F.col("min_subs"))
+    )
+
+
+def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Each campaign's ``top_n`` suitable creators with their predictions, ranked by match score, then id.
+
+    Pairing every creator with every campaign of its niche would multiply the catalog before it is
+    sorted. But creators of one niche and size that clear the same limits suit exactly the same
+    campaigns, so only the best few of each such group can make any list. Only they are paired.
+    """
+    campaigns = campaigns.fillna(CAMPAIGN_DEFAULTS)
+    limits = campaigns.groupBy("niche").agg(F.collect_set("min_er").alias("ers"), F.collect_set("min_subs").alias("subs"))
+    campaign_count, longest_list = campaigns.agg(F.count("*"), F.zeroifnull(F.max("top_n"))).first()
+    if campaign_count <= BROADCAST_ROWS:
+        campaigns, limits = F.broadcast(campaigns), F.broadcast(limits)
+
+    cleared = {
+        "ers_cleared": F.size(F.filter("ers", lambda limit: limit <= F.col("engagement_pct"))),
+        "subs_cleared": F.size(F.filter("subs", lambda limit: limit <= F.col("subscriber_count"))),
+    }
+    wanted = creators.join(limits, "niche").withColumns(cleared).drop("ers", "subs")
+
+    # With a literal limit on a rank, every task cuts each group down before the shuffle.
+    best_first = [F.desc("match_score"), "channel_id"]
+    among_peers = Window.partitionBy("niche", "size_band", *cleared).orderBy(*best_first)
+    rank = F.col("rank")
+    return (
+        with_predictions(wanted, models)
+        .withColumn("rank", F.row_number().over(among_peers))
+        .where(rank <= longest_list)
+        .join(campaigns, "niche")
+        .where(meets_campaign_limits())
+        .withColumn("rank", F.row_number().over(Window.partitionBy("campaign_id").orderBy(*best_first)))
+        .where((rank <= longest_list) & (rank <= F.col("top_n")))
+    )
+
+
+def recommend_creators(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, campaigns_path: str | None = None
+) -> DataFrame:
+    """For every campaign, its best suitable creators in order.
+
+    The catalog comes from ``data_dir``, and so do the models and the campaigns unless they are named.
+    """
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path or f"{data_dir}/campaigns.parquet")
+    models = load_models(spark, models_dir or data_dir)
+    return shortlist_creators(servable_creators(catalog), campaigns, models).select(
+        "campaign_id", "rank", "channel_id", "title", "size_band", "match_score", "match_tier", "roi_name"
+    )
+
+
+def explain_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    campaigns_path: str | None = None,
+    reasons: int = 3,
+) -> DataFrame:
+    """The features that moved each recommended creator's match score most, whether up or down."""
+    ensure_checkpoint_dir(spark)
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path or f"{data_dir}/campaigns.parquet")
+    (match,) = load_models(spark, models_dir or data_dir, ["match"])
+
+    # The ranking sorts narrow rows. Features are fetched again, and explained, for the chosen creators only.
+    chosen = shortlist_creators(servable_creators(catalog), campaigns, [match])
+    chosen = chosen.select("campaign_id", "rank", "channel_id").checkpoint()
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    return (
+        with_strongest_first(with_attributions(catalog.join(chosen, "channel_id"), match))
+        .select("*", F.posexplode(F.slice("strongest", 1, reasons)).alias("place", "reason"))
+        .select("campaign_id", "rank", (F.col("place") + 1).alias("reason_no"), "channel_id", "reason.*")
+        .drop("weakness")
+    )
+
+
+def campaign_summary(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, campaigns_path: str | None = None
+) -> DataFrame:
+    """The size and quality of every campaign's whole pool of suitable creators, before its list is cut."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path or f"{data_dir}/campaigns.parquet")
+    models = load_models(spark, models_dir or data_dir)
+
+    settings = campaigns.fillna(CAMPAIGN_DEFAULTS)
+    if campaigns.count() <= BROADCAST_ROWS:
+        settings = F.broadcast(settings)
+    pools = (
+        with_predictions(servable_creators(catalog).join(settings, "niche", "left_semi"), models)
+        .join(settings, "niche")
+        .where(meets_campaign_limits())
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("creators"),
+            F.avg("engagement_pct").alias("mean_engagement_pct"),
+            F.count_if(F.col("roi_name") == "High").alias("high_roi"),
+            F.avg("match_score").alias("mean_match_score"),
+        )
+    )
+    return campaigns.select("campaign_id").join(pools, "campaign_id", "left").fillna(0, ["creators", "high_roi"])
+
+
+def campaign_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    niche: str = "health",
+    size_bands: Sequence[str] = ("nano", "micro", "mid"),
+    min_er: float = 2.0,
+    min_subs: int = 10_000,
+) -> DataFrame:
+    """Every creator that passes one campaign's filters. ``min_er`` is in percent."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    settings = {"size_bands": F.lit(list(size_bands)).cast("array<string>"), "min_er": F.lit(min_er), "min_subs": F.lit(min_subs)}
+    return (
+        servable_creators(catalog)
+        .withColumns(settings)
+        .where((F.col("niche") == niche) & meets_campaign_limits())
+        .select("channel_id", "title", "size_band", "subscriber_count", "engagement_pct")
+    )
+
+
+# Single creators. Users know them by title; of creators that share one, the smallest id is meant.
+
+
+def creator_profiles(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, title: str | None = None
+) -> DataFrame:
+    """The predictions, performance and quality figures of every title's creator, or of just one ``title``."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    models = load_models(spark, models_dir or data_dir)
+
+    creators = servable_creators(catalog).where(F.isnotnull("title") if title is None else F.col("title") == title)
+    profile = F.struct(
+        "channel_id",
+        "niche",
+        "country",
+        "size_band",
+        "subscriber_count",
+        "total_views",
+        "video_count",
+        "avg_views",
+        "engagement_pct",
+        "posts_per_week",
+        "subscriber_view_ratio",
+        "view_consistency",
+        "match_score",
+        "roi_name",
+    )
+    return (
+        with_predictions(creators, models)
+        .groupBy("title")
+        .agg(F.min_by(profile, "channel_id").alias("profile"))
+        .select("title", "profile.*")
+    )
+
+
+def compare_creators(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, comparisons_path: str | None = None
+) -> DataFrame:
+    """Score the creators of each comparison side by side, and mark the best; the first chosen wins a tie.
+
+    Unknown titles drop out, and so does a comparison that is left with fewer than two creators.
+    """
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    comparisons = spark.read.schema(COMPARISONS).parquet(comparisons_path or f"{data_dir}/comparisons.parquet")
+    models = load_models(spark, models_dir or data_dir)
+
+    # A popular title is in a large share of all comparisons, so it is joined once per salt in use.
+    choices = comparisons.select(
+        "*",
+        F.explode(F.array_distinct("titles")).alias("title"),
+        F.pmod(F.xxhash64("comparison_id"), F.lit(SALTS)).alias("salt"),
+    )
+    chosen_titles = choices.groupBy("title").agg(F.collect_set("salt").alias("salts"))
+
+    creators = servable_creators(catalog)
+    owners = creators.groupBy("title").agg(F.min("channel_id").alias("channel_id")).join(chosen_titles, "title")
+    scored = with_predictions(owners.join(creators.drop("title"), "channel_id"), models)
+
+    side_by_side = Window.partitionBy("comparison_id")
+    place = F.row_number().over(side_by_side.orderBy(F.desc("match_score"), "position"))
+    return (
+        choices.join(scored.withColumn("salt", F.explode("salts")), ["title", "salt"])
+        .withColumn("position", F.array_position("titles", F.col("title")).cast("int"))
+        .withColumns({"is_best": place == 1, "compared": F.count("*").over(side_by_side)})
+        .where(F.col("compared") >= 2)
+        .select(
+            "comparison_id",
+            "position",
+            "title",
+            "channel_id",
+            "niche",
+            "subscriber_count",
+            "engagement_pct",
+            (F.col("match_score") * 100).alias("match_pct"),
+            "roi_name",
+            "is_best",
+        )
+    )

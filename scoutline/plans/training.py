@@ -1,108 +1,436 @@
-"""Jobs that train, evaluate and save a model."""
+"""Train, evaluate and save the match model and the return model, and run all steps from raw tables on.
 
-from __future__ import annotations
+The trees are fitted by MLlib, which boosts two classes only. The return model is therefore three
+one-against-rest ensembles whose odds are normalised. Fitted trees are turned into rows of the node
+table, so that scoring and explanation treat a new model like any stored one.
+"""
 
+import json
 import logging
-from collections.abc import Callable
-from dataclasses import asdict
-from functools import partial
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.evaluation.calibration import calibration_bins, score_histograms
-from scoutline.evaluation.curves import best_thresholds, precision_recall_curves, roc_curves
-from scoutline.evaluation.predictions import CLASS_KEYS, class_scores, run_predictions
-from scoutline.evaluation.reports import graded_reports
-from scoutline.functions.bands import MATCH_THRESHOLD
-from scoutline.models.boosting import BoostingSettings, cross_validate, fit, prepare
-from scoutline.models.model import Model, gain_importance
-from scoutline.models.scoring import band_probabilities, with_predictions
-from scoutline.schemas import CREATOR_CATALOG, MATCH, ROI, Target
-from scoutline.session import run_together
-from scoutline.sources.model_store import save_models
-from scoutline.sources.tables import read_table, write_json, write_table
-
-log = logging.getLogger(__name__)
-
-DEFAULT_SETTINGS = BoostingSettings()
-
-# Per model, the tables that are written about the test rows' class scores.
-COMMON_TABLES = {
-    "roc": partial(roc_curves, keys=CLASS_KEYS),
-    "calibration": calibration_bins,
-    "histograms": score_histograms,
-}
-TEST_TABLES = {
-    ROI: COMMON_TABLES,
-    MATCH: {
-        **COMMON_TABLES,
-        "precision_recall": partial(precision_recall_curves, keys=CLASS_KEYS),
-        "best_threshold": partial(best_thresholds, keys=CLASS_KEYS),
-    },
-}
+from scoutline.functions.large_groups import BROADCAST_ROWS, with_running_totals
+from scoutline.operators import evaluation
+from scoutline.operators.features import DEFAULT_AS_OF, build_creator_features
+from scoutline.operators.preparation import FOLDS, MISSING_CATEGORY, SEED, fit_category_codes, weigh_classes, with_split
+from scoutline.operators.scoring import (
+    MATCH_THRESHOLD,
+    Model,
+    collect_nodes,
+    load_models,
+    margin,
+    save_model,
+    with_inputs,
+    with_predictions,
+)
+from scoutline.plans.serving import CAMPAIGN_DEFAULTS, meets_campaign_limits, servable_creators, shortlist_creators
+from scoutline.schemas import (
+    BAND_PROBABILITIES,
+    CAMPAIGNS,
+    CREATOR_CATALOG,
+    FEATURES,
+    LABELS,
+    MODEL_NAMES,
+    MODEL_NODES,
+    SCORED_CLASSES,
+)
+from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, progress_marker, write_file
+
+logger = logging.getLogger(__name__)
+
+# Early stopping gives up after this many boosting rounds in a row without a new lowest loss.
+PATIENCE = 50
+
+# The part of the table in which MLlib saves an ensemble that the node table is made from.
+SAVED_TREES = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, gain: double,
+        leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How trees are grown and how their number is searched. A depth of 5 allows up to 32 leaves."""
+
+    folds: int = FOLDS
+    round_limit: int = 500
+    patience: int = PATIENCE
+    learning_rate: float = 0.05
+    max_depth: int = 5
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    min_rows_per_leaf: int = 20
+    max_bins: int = 255
+    seed: int = SEED
+    balance_bands: bool = False
+    concurrent_fits: int = 5
+
+    def __post_init__(self) -> None:
+        if self.folds < 2 or self.round_limit < 1:
+            raise ValueError("Cross-validation needs at least two folds and one boosting round")
+
+
+# The search that the jobs run unless they are given settings. The command line runs the full one.
+SHORT_SEARCH = BoostingSettings(folds=3, round_limit=10, concurrent_fits=9)
+
+
+def _run_side_by_side(spark: SparkSession, tasks: Sequence[Callable], at_once: int | None = None) -> list:
+    """Run independent chains of Spark jobs at once, so that the cluster isn't idle between their short stages."""
+    with ThreadPoolExecutor(at_once or len(tasks)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in running]
+
+
+# Fitting
+
+
+def prepare_examples(catalog: DataFrame, codes: DataFrame, name: str, settings: BoostingSettings) -> DataFrame:
+    """The creators that have a model's label, with their features, ``inputs``, ``weight``, ``split`` and ``fold``."""
+    ensure_checkpoint_dir(catalog.sparkSession)
+    labelled = catalog.where(F.isnotnull(LABELS[name])).select(
+        "channel_id", *FEATURES, F.lit(LABELS[name]).alias("target"), F.col(LABELS[name]).alias("label")
+    )
+    # Every fit reads these rows, and must find them in the same partitions if it has to read them again.
+    examples = with_split(labelled, settings.folds, settings.seed).checkpoint()
+    if examples.where(F.col("fold") == settings.folds - 1).isEmpty():
+        raise ValueError(f"Too few creators have a {LABELS[name]} to fill {settings.folds} folds")
+
+    weights = [1.0] * (max(SCORED_CLASSES[name]) + 1)
+    if name == "match" or settings.balance_bands:
+        for row in weigh_classes(labelled).take(len(weights)):
+            # Without any non-match, the matches would have no weight at all.
+            weights[row.label] = row.weight or 1.0
+    return with_inputs(examples, codes, FEATURES, MISSING_CATEGORY).withColumn("weight", F.lit(weights)[F.col("label")])
+
+
+def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, settings: BoostingSettings) -> list[dict]:
+    """Boost trees for one class against the rest, and return them as rows of the node table."""
+    spark = examples.sparkSession
+    learner = GBTClassifier(
+        weightCol="weight",
+        maxIter=rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+    )
+    is_class = (F.col("label") == class_no).cast("double")
+    fitted = learner.fit(examples.select(is_class.alias("label"), array_to_vector("inputs").alias("features"), "weight"))
+
+    # PySpark shows an ensemble's nodes only in its saved form. MLlib gives the first tree full weight and
+    # the later ones the step size, and their sum is half the log-odds. Its gains are per unit of weight.
+    folder = new_folder(spark, "ensemble")
+    fitted.save(folder)
+    is_leaf = F.col("leftChild") < 0
+    tree_weight = F.when(F.col("treeID") == 0, 1.0).otherwise(settings.learning_rate)
+    nodes = (
+        spark.read.schema(SAVED_TREES)
+        .parquet(f"{folder}/data")
+        .select("treeID", "nodeData.*")
+        .select(
+            F.lit(name).alias("model"),
+            F.lit(class_no).alias("class_no"),
+            (F.col("treeID") + 1).alias("tree_no"),
+            F.col("id").alias("node_no"),
+            F.when(is_leaf, "").otherwise(F.get(F.lit(FEATURES), "split.featureIndex")).alias("feature"),
+            F.when(is_leaf, 0.0).otherwise(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+            F.col("leftChild").alias("left_no"),
+            F.col("rightChild").alias("right_no"),
+            F.when(is_leaf, 2 * tree_weight * F.col("prediction")).otherwise(0.0).alias("leaf_value"),
+            F.when(is_leaf, 0.0).otherwise(F.col("gain") * F.get("impurityStats", 0)).alias("gain"),
+            F.col("rawCount").alias("cover"),
+        )
+    )
+    return collect_nodes(nodes)
+
+
+def fit_models(
+    parts: Sequence[DataFrame], codes: DataFrame, name: str, rounds: int, settings: BoostingSettings
+) -> list[Model]:
+    """One model for each of several sets of examples."""
+    classes = SCORED_CLASSES[name]
+    fits = [partial(fit_ensemble, part, name, class_no, rounds, settings) for part in parts for class_no in classes]
+    ensembles = iter(_run_side_by_side(codes.sparkSession, fits, settings.concurrent_fits))
+    return [
+        Model(name, [node for _ in classes for node in next(ensembles)], codes, missing_category=MISSING_CATEGORY)
+        for _ in parts
+    ]
+
+
+# Choosing the number of rounds
+
+
+def replay_rounds(examples: DataFrame, model: Model) -> DataFrame:
+    """One row per example and boosting ``round``, with its ``margins`` and ``loss`` after that round.
+
+    The examples need ``inputs`` and a ``label``. A two-class model counts as having margin 0 for class 0.
+    """
+    staged = {f"class_{number}": margin(model.trees(number), by_round=True) for number in SCORED_CLASSES[model.name]}
+    per_class = [F.col(column)[F.col("round") - 1] for column in staged]
+    if len(per_class) == 1:
+        per_class.insert(0, F.lit(0.0))
+
+    largest, margins = F.greatest(*per_class), F.array(*per_class)
+    loss = largest - margins[F.col("label")] + F.log(sum(F.exp(value - largest) for value in per_class))
+    rounds = F.sequence(F.lit(1), F.lit(max(node["tree_no"] for node in model.nodes)))
+    return examples.withColumns(staged).withColumn("round", F.explode(rounds)).withColumns({"margins": margins, "loss": loss})
+
+
+def with_early_stopping(curves: DataFrame, loss: str, patience: int) -> DataFrame:
+    """Mark the rounds of each model's loss curve that a search ``reached``, and which of them ``is_best``."""
+    by_round = Window.partitionBy("model").orderBy("round")
+    whole_curve = Window.partitionBy("model")
+    number, best_so_far = F.col("round"), F.col("best_so_far")
+
+    # Equal losses can differ in their last digits with the order of summing. That is no improvement.
+    lowest_before = F.min(loss).over(by_round.rowsBetween(Window.unboundedPreceding, -1))
+    improves = lowest_before.isNull() | (F.col(loss) < lowest_before * (1 - 1e-13))
+    last_round = F.min(F.when(number - best_so_far >= patience, number)).over(whole_curve)
+    return (
+        curves.withColumn("improves", improves)
+        .withColumn("best_so_far", F.max(F.when(F.col("improves"), number)).over(by_round))
+        .withColumn("reached", number <= F.coalesce(last_round, number))
+        .withColumn("is_best", number == F.max(F.when(F.col("reached"), best_so_far)).over(whole_curve))
+        .drop("improves", "best_so_far")
+    )
+
+
+def cross_validate(examples: DataFrame, codes: DataFrame, name: str, settings: BoostingSettings) -> DataFrame:
+    """Replay on each fold of the train rows the model that was fitted on the other folds. Test rows take no part."""
+    fold, numbers = F.col("fold"), range(settings.folds)
+    models = fit_models([examples.where(fold != number) for number in numbers], codes, name, settings.round_limit, settings)
+    replays = (replay_rounds(examples.where(fold == number), models[number]) for number in numbers)
+    return reduce(DataFrame.unionByName, replays).withColumn("model", F.lit(name))
+
+
+def validation_curves(replayed: DataFrame, patience: int) -> DataFrame:
+    """Per model and round until the search stops, the ``mean_loss`` over the folds, and whether it ``is_best``."""
+    curves = (
+        replayed.groupBy("model", "round", "fold")
+        .agg(F.avg("loss").alias("loss"))
+        .groupBy("model", "round")
+        .agg(F.avg("loss").alias("mean_loss"))
+    )
+    return with_early_stopping(curves, "mean_loss", patience).where(F.col("reached"))
+
+
+def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_SEARCH) -> DataFrame:
+    """Both models' cross-validated loss after each boosting round, and the match model's ROC area."""
+    ensure_checkpoint_dir(spark)
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    codes = fit_category_codes(catalog).checkpoint()
+
+    def validate(name: str) -> DataFrame:
+        replayed = cross_validate(prepare_examples(catalog, codes, name, settings), codes, name, settings)
+        return replayed.select("model", "round", "fold", "label", "margins", "loss")
+
+    match, roi = _run_side_by_side(spark, [partial(validate, name) for name in MODEL_NAMES])
+
+    curve = ["model", "round", "fold"]
+    scores = match.withColumns(
+        {"actual": F.col("label"), "class_no": F.lit(1), "probability": 1 / (1 + F.exp(-F.get("margins", 1)))}
+    )
+    thresholds = evaluation.sliced_thresholds(scores, curve)
+    areas = (
+        with_running_totals(thresholds, curve, [F.desc("threshold")], ["positives", "negatives"])
+        .groupBy(curve)
+        .agg(*evaluation.ranking_metrics())
+        .groupBy("model", "round")
+        .agg(F.avg("roc_auc").alias("mean_auc"))
+    )
+    return (
+        validation_curves(match.unionByName(roi), settings.patience)
+        .join(areas, ["model", "round"], "left")
+        .withColumns({"folds": F.lit(settings.folds), "round_limit": F.lit(settings.round_limit)})
+        .select("model", "round", "folds", "round_limit", "mean_loss", "mean_auc", "is_best")
+    )
+
+
+def staged_loss_curve(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, patience: int = PATIENCE
+) -> DataFrame:
+    """Replay the stored models round by round on the labelled catalog, and show where early stopping would cut them."""
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    curves = []
+    for model in load_models(spark, models_dir or data_dir):
+        labelled = catalog.withColumn("label", F.col(LABELS[model.name])).where(F.isnotnull("label"))
+        replayed = replay_rounds(with_inputs(labelled, model.codes, model.features, model.missing_category), model)
+        losses = replayed.groupBy("round").agg(F.avg("loss").alias("log_loss"))
+        curves.append(losses.select(F.lit(model.name).alias("model"), "*"))
+    return with_early_stopping(reduce(DataFrame.unionByName, curves), "log_loss", patience)
+
+
+def gain_importance(spark: SparkSession, data_dir: str, nodes_path: str | None = None) -> DataFrame:
+    """Rank each model's 24 features by the total training gain of the splits on them, unused features too."""
+    nodes = spark.read.schema(MODEL_NODES).parquet(nodes_path or f"{data_dir}/model_nodes.parquet")
+    splits = nodes.where(F.col("left_no") >= 0).select("model", "feature", "gain")
+    every_feature = nodes.select("model").distinct().withColumn("feature", F.explode(F.lit(FEATURES)))
+    return (
+        splits.unionByName(every_feature, allowMissingColumns=True)
+        .groupBy("model", "feature")
+        .agg(F.count("gain").alias("splits"), F.zeroifnull(F.sum("gain")).alias("total_gain"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(F.desc("total_gain"), "feature")))
+    )
+
+
+# The training jobs
+
+
+def search_and_fit(catalog: DataFrame, name: str, settings: BoostingSettings) -> tuple[DataFrame, Model]:
+    """Choose the number of rounds by cross-validation and refit on all train rows. Returns the examples too."""
+    ensure_checkpoint_dir(catalog.sparkSession)
+    codes = fit_category_codes(catalog).checkpoint()
+    examples = prepare_examples(catalog, codes, name, settings)
+
+    curve = validation_curves(cross_validate(examples, codes, name, settings), settings.patience)
+    best = curve.where(F.col("is_best")).first()
+    logger.info("The %s model's validation loss is lowest, at %.4f, after %d rounds", name, best.mean_loss, best.round)
+
+    (model,) = fit_models([examples.where(F.col("split") == "train")], codes, name, best.round, settings)
+    return examples, model
+
+
+def evaluate_hold_out(
+    predictions: DataFrame, model: Model, settings: BoostingSettings, output_dir: str, table_jobs: Sequence[Callable]
+) -> None:
+    """Log the test rows' predictions as a run, and write that run's evaluation tables and ``report.json``."""
+    spark, run_dir, now = predictions.sparkSession, f"{output_dir}/{model.name}_training", datetime.now(UTC)
+    run = {"run_name": F.lit(f"{model.name}-{now:%Y%m%d-%H%M%S}"), "scored_at": F.lit(now)}
+    predictions.where(F.col("split") == "test").withColumns(run).write.mode("overwrite").parquet(f"{run_dir}/score_log.parquet")
+
+    def write_table(job: Callable) -> None:
+        job(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/{job.__name__}.parquet")
+
+    def write_report() -> None:
+        report_job = evaluation.match_evaluation_report if model.name == "match" else evaluation.roi_evaluation_report
+        report_job(spark, run_dir, run_dir)
+        report = json.loads(spark.read.text(f"{run_dir}/{model.name}_reports").first().value)
+        gains = gain_importance(spark, output_dir, f"{output_dir}/models/{model.name}/nodes").orderBy("rank")
+        report["gain_importance"] = {row.feature: row.total_gain for row in gains.take(len(FEATURES))}
+        report["training"] = {
+            "finished_at": now.isoformat(),
+            "train_rows": predictions.count() - report["creators"],
+            "test_rows": report["creators"],
+            "features": len(FEATURES),
+            "rounds": max(node["tree_no"] for node in model.nodes),
+            "settings": asdict(settings),
+        }
+        write_file(spark, f"{run_dir}/report.json", json.dumps(report, indent=2))
+
+    _run_side_by_side(spark, [write_report, *(partial(write_table, job) for job in table_jobs)])
 
 
 def train_match_model(
-    spark: SparkSession, catalog_path: str, models_path: str, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = SHORT_SEARCH
 ) -> DataFrame:
-    """Train the classifier of good matches, and return every labelled creator's split and score."""
-    predicted = (F.col("match_score") >= MATCH_THRESHOLD).cast("int").alias("predicted")
-    scored = train_model(spark, catalog_path, models_path, MATCH, settings)
-    return scored.select("channel_id", MATCH.label, "split", "match_score", predicted)
+    """Train the classifier of good matches, and return its prediction for every labelled creator.
+
+    The model goes into the bundle ``models``. Its predictions, its report and the test rows' ROC,
+    precision-recall, calibration and histogram tables go into ``match_training``.
+    """
+    output_dir = output_dir or new_folder(spark, "training")
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+
+    examples, model = search_and_fit(catalog, "match", settings)
+    save_model(spark, model, f"{output_dir}/models")
+
+    predictions = with_predictions(examples, [model]).select(
+        "channel_id",
+        F.col("label").alias("match_quality"),
+        "split",
+        "match_score",
+        (F.col("match_score") >= MATCH_THRESHOLD).cast("int").alias("predicted"),
+    )
+    predictions.write.mode("overwrite").parquet(f"{output_dir}/match_training/predictions.parquet")
+    predictions = spark.read.schema(predictions.schema).parquet(f"{output_dir}/match_training/predictions.parquet")
+
+    tables = [evaluation.roc_curve, evaluation.pr_curve, evaluation.calibration_bins, evaluation.score_histograms]
+    evaluate_hold_out(predictions, model, settings, output_dir, tables)
+    return predictions
 
 
 def train_roi_model(
-    spark: SparkSession, catalog_path: str, models_path: str, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = SHORT_SEARCH
 ) -> DataFrame:
-    """Train the classifier of return bands, and return every labelled creator's split and probabilities."""
-    predicted = F.col("predicted_band").alias("predicted")
-    scored = train_model(spark, catalog_path, models_path, ROI, settings)
-    return scored.select("channel_id", ROI.label, "split", *band_probabilities(), predicted)
+    """Train the classifier of return bands, and return its prediction for every labelled creator.
+
+    The model goes into the bundle ``models``. Its predictions, its report and the test rows' ROC,
+    calibration and histogram tables go into ``roi_training``.
+    """
+    output_dir = output_dir or new_folder(spark, "training")
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+
+    examples, model = search_and_fit(catalog, "roi", settings)
+    save_model(spark, model, f"{output_dir}/models")
+
+    predictions = with_predictions(examples, [model]).select(
+        "channel_id",
+        F.col("label").alias("roi_band"),
+        "split",
+        *BAND_PROBABILITIES,
+        F.col("predicted_band").alias("predicted"),
+    )
+    predictions.write.mode("overwrite").parquet(f"{output_dir}/roi_training/predictions.parquet")
+    predictions = spark.read.schema(predictions.schema).parquet(f"{output_dir}/roi_training/predictions.parquet")
+
+    logged = predictions.withColumn("roi_probabilities", F.array(*BAND_PROBABILITIES))
+    tables = [evaluation.roi_roc_curves, evaluation.calibration_bins, evaluation.score_histograms]
+    evaluate_hold_out(logged, model, settings, output_dir, tables)
+    return predictions
 
 
-def train_model(
-    spark: SparkSession, catalog_path: str, models_path: str, target: Target, settings: BoostingSettings
+def raw_to_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    settings: BoostingSettings = SHORT_SEARCH,
 ) -> DataFrame:
-    """Hold out a fifth, choose the boosting rounds on the rest, refit, save and evaluate.
+    """Build a catalog from the stored channels and videos, train both models on it, and answer every campaign.
 
-    The model goes into the bundle at ``models_path``. Its folder there also gets the
-    ``cross_validation`` curve, all ``predictions``, a JSON ``report`` and the ``TEST_TABLES``.
+    Run again with the same ``output_dir``, inputs and settings, it reuses the stages that had finished.
     """
-    folder = f"{models_path}/{target.model}"
-    catalog = read_table(spark, catalog_path, CREATOR_CATALOG)
-    data = prepare(catalog, target, settings)
+    output_dir = output_dir or new_folder(spark, "recommendations")
+    marker = progress_marker(spark, [f"{data_dir}/channels.parquet", f"{data_dir}/videos.parquet"], as_of, settings)
 
-    curve = write_table(cross_validate(data, settings), f"{folder}/cross_validation")
-    rounds = curve.where("is_best").first()["round"]
-    log.info("Cross-validation chose %d boosting rounds for model '%s'", rounds, target.model)
-    model = fit(data, rounds, settings)
-    save_models(spark, [model], models_path)
+    if not exists(spark, f"{output_dir}/creator_catalog.parquet/{marker}"):
+        build_creator_features(spark, data_dir, output_dir, as_of)
+        write_file(spark, f"{output_dir}/creator_catalog.parquet/{marker}")
 
-    outputs = with_predictions(catalog.dropna(subset=[target.label]), model).drop(*model.features)
-    scored = write_table(outputs.join(data.rows.select("channel_id", "split"), "channel_id"), f"{folder}/predictions")
-    tested = run_predictions(scored.where("split = 'test'"), "hold-out", target)
+    def train(name: str, job: Callable) -> None:
+        if not exists(spark, f"{output_dir}/models/{name}/nodes/{marker}"):
+            job(spark, output_dir, output_dir, settings)
+            write_file(spark, f"{output_dir}/models/{name}/nodes/{marker}")
 
-    def write_test_table(name: str, build: Callable[[DataFrame], DataFrame]) -> None:
-        write_table(build(class_scores(tested)), f"{folder}/{name}")
+    _run_side_by_side(spark, [partial(train, "match", train_match_model), partial(train, "roi", train_roi_model)])
 
-    def write_report() -> None:
-        report = _with_training_facts(graded_reports(tested, target), model, scored, asdict(settings) | {"rounds": rounds})
-        write_json(report, f"{folder}/report")
-
-    run_together(spark, [write_report, *(partial(write_test_table, *entry) for entry in TEST_TABLES[target].items())])
-    return scored
-
-
-def _with_training_facts(report: DataFrame, model: Model, scored: DataFrame, parameters: dict) -> DataFrame:
-    ranking = "sort_array(collect_list(struct(rank, feature, splits, total_gain)))"
-    sizes = f"""struct(
-        count_if(split = 'train') AS train, count_if(split = 'test') AS test, {len(model.features)} AS features)"""
-    return report.withColumns(
-        {
-            "gain_importance": gain_importance(model.node_table()).selectExpr(ranking).scalar(),
-            "sizes": scored.selectExpr(sizes).scalar(),
-            "parameters": F.struct(*(F.lit(value).alias(name) for name, value in parameters.items())),
-            "trained_at": F.current_timestamp(),
-        }
+    creators = servable_creators(spark.read.schema(CREATOR_CATALOG).parquet(f"{output_dir}/creator_catalog.parquet"))
+    campaigns = spark.read.schema(CAMPAIGNS).parquet(f"{data_dir}/campaigns.parquet").fillna(CAMPAIGN_DEFAULTS)
+    pool_sizes = (
+        creators.join(F.broadcast(campaigns) if campaigns.count() <= BROADCAST_ROWS else campaigns, "niche")
+        .where(meets_campaign_limits())
+        .groupBy("campaign_id")
+        .agg(F.count("*").alias("candidates"))
+    )
+    recommendations = (
+        shortlist_creators(creators, campaigns, load_models(spark, f"{output_dir}/models"))
+        .join(pool_sizes, "campaign_id")
+        .select("campaign_id", "rank", "candidates", "channel_id", "match_score", "predicted_band")
     )
+    recommendations.write.mode("overwrite").parquet(f"{output_dir}/recommendations.parquet")
+    return spark.read.schema(recommendations.schema).parquet(f"{output_dir}/recommendations.parquet")

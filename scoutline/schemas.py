@@ -1,217 +1,203 @@
-"""The tables that Scoutline reads and writes, and the features that its models take."""
-
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-from pyspark.sql import types as T
-
-STRING = T.StringType()
-INT = T.IntegerType()
-LONG = T.LongType()
-DOUBLE = T.DoubleType()
-BOOLEAN = T.BooleanType()
-TIMESTAMP = T.TimestampType()
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's name, its column types in order and, if it has one, its unique key."""
-
-    name: str
-    types: dict[str, T.DataType]
-    key: tuple[str, ...] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        return list(self.types)
-
-    @property
-    def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(name, kind) for name, kind in self.types.items()])
-
-
-# The 24 model inputs, in model order.
-FEATURE_TYPES = {
-    "subscriber_count": LONG,
-    "total_views": LONG,
-    "video_count": LONG,
-    "country": STRING,
-    "niche": STRING,
-    "channel_age_months": DOUBLE,
-    "avg_views": DOUBLE,
-    "median_views": DOUBLE,
-    "std_views": DOUBLE,
-    "total_video_views": LONG,
-    "avg_likes": DOUBLE,
-    "total_likes": LONG,
-    "avg_comments": DOUBLE,
-    "total_comments": LONG,
-    "avg_engagement_rate": DOUBLE,
-    "median_engagement_rate": DOUBLE,
-    "er_stability": DOUBLE,
-    "videos_collected": LONG,
-    "view_stability": DOUBLE,
-    "view_consistency": DOUBLE,
-    "posts_per_week": DOUBLE,
-    "subscriber_view_ratio": DOUBLE,
-    "size_band": STRING,
-    "er_band": STRING,
-}
-FEATURES = tuple(FEATURE_TYPES)
-TEXT_FEATURES = tuple(name for name in FEATURES if FEATURE_TYPES[name] == STRING)
-NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in TEXT_FEATURES)
-
-
-@dataclass(frozen=True)
-class Target:
-    """What a model predicts: its label column, the label's classes and those that get a score."""
-
-    model: str
-    label: str
-    classes: tuple[int, ...]
-    scored_classes: tuple[int, ...]
-
-
-MATCH = Target("match", "match_quality", classes=(0, 1), scored_classes=(1,))
-ROI = Target("roi", "roi_band", classes=(0, 1, 2), scored_classes=(0, 1, 2))
-TARGETS = (MATCH, ROI)
-
-ROSTER_LINES = Table("roster_lines", {"file_path": STRING, "line_no": INT, "line": STRING})
-
-API_RESPONSES = Table(
-    "api_responses",
-    {
-        "response_id": LONG,
-        "endpoint": STRING,
-        "request_key": STRING,
-        "page_token": STRING,
-        "fetched_at": TIMESTAMP,
-        "body": STRING,
-    },
+"""The schemas of the stored tables, and the features and classes of the two models."""
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
 )
 
-FETCHED_CHANNELS = Table(
-    "fetched_channels",
-    {
-        "channel_id": STRING,
-        "title": STRING,
-        "description": STRING,
-        "custom_url": STRING,
-        "country": STRING,
-        "created_at": TIMESTAMP,
-        "subscriber_count": LONG,
-        "total_views": LONG,
-        "video_count": LONG,
-        "hidden_subscriber_count": BOOLEAN,
-        "keywords": STRING,
-        "collected_at": TIMESTAMP,
-    },
-    key=("channel_id",),
+# One row per line of the hand-kept CSV lists of channels. Line 1 of a file is its header.
+ROSTER_LINES = StructType(
+    [
+        StructField("file_path", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("line", StringType()),
+    ]
 )
 
-CHANNELS = Table("channels", {**FETCHED_CHANNELS.types, "niche": STRING}, key=("channel_id",))
-
-VIDEOS = Table(
-    "videos",
-    {
-        "video_id": STRING,
-        "channel_id": STRING,
-        "title": STRING,
-        "description": STRING,
-        "published_at": TIMESTAMP,
-        "category_id": STRING,
-        "tags": T.ArrayType(STRING),
-        "duration": STRING,
-        "definition": STRING,
-        "view_count": LONG,
-        "like_count": LONG,
-        "comment_count": LONG,
-        "collected_at": TIMESTAMP,
-    },
+# One row per delivery of an answer of the video service. Rows with the same response_id are copies.
+API_RESPONSES = StructType(
+    [
+        StructField("response_id", LongType()),
+        StructField("endpoint", StringType()),
+        StructField("request_key", StringType()),
+        StructField("page_token", StringType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("body", StringType()),
+    ]
 )
 
-VIDEO_OBSERVATIONS = Table("video_observations", {"response_id": LONG, "item_no": INT, **VIDEOS.types})
+# One row per channel.
+CHANNELS = StructType(
+    [
+        StructField("channel_id", StringType()),
+        StructField("title", StringType()),
+        StructField("description", StringType()),
+        StructField("custom_url", StringType()),
+        StructField("country", StringType()),
+        StructField("created_at", TimestampType()),
+        StructField("subscriber_count", LongType()),
+        StructField("total_views", LongType()),
+        StructField("video_count", LongType()),
+        StructField("hidden_subscriber_count", BooleanType()),
+        StructField("keywords", StringType()),
+        StructField("collected_at", TimestampType()),
+        StructField("niche", StringType()),
+    ]
+)
 
-CREATOR_CATALOG = Table(
-    "creator_catalog",
-    {"channel_id": STRING, "title": STRING, **FEATURE_TYPES, "match_quality": INT, "roi_band": INT},
-    key=("channel_id",),
+# One row per time a video was stored. Any column can be null, the ids too.
+VIDEOS = StructType(
+    [
+        StructField("video_id", StringType()),
+        StructField("channel_id", StringType()),
+        StructField("title", StringType()),
+        StructField("description", StringType()),
+        StructField("published_at", TimestampType()),
+        StructField("category_id", StringType()),
+        StructField("tags", ArrayType(StringType())),
+        StructField("duration", StringType()),
+        StructField("definition", StringType()),
+        StructField("view_count", LongType()),
+        StructField("like_count", LongType()),
+        StructField("comment_count", LongType()),
+        StructField("collected_at", TimestampType()),
+    ]
 )
 
-SCORE_LOG = Table(
-    "score_log",
-    {
-        "run_name": STRING,
-        "channel_id": STRING,
-        "scored_at": TIMESTAMP,
-        "match_quality": INT,
-        "match_score": DOUBLE,
-        "roi_band": INT,
-        "roi_probabilities": T.ArrayType(DOUBLE),
-    },
+# The 24 inputs of both models, in model order.
+FEATURE_FIELDS = [
+    StructField("subscriber_count", LongType()),
+    StructField("total_views", LongType()),
+    StructField("video_count", LongType()),
+    StructField("country", StringType()),
+    StructField("niche", StringType()),
+    StructField("channel_age_months", DoubleType()),
+    StructField("avg_views", DoubleType()),
+    StructField("median_views", DoubleType()),
+    StructField("std_views", DoubleType()),
+    StructField("total_video_views", LongType()),
+    StructField("avg_likes", DoubleType()),
+    StructField("total_likes", LongType()),
+    StructField("avg_comments", DoubleType()),
+    StructField("total_comments", LongType()),
+    StructField("avg_engagement_rate", DoubleType()),
+    StructField("median_engagement_rate", DoubleType()),
+    StructField("er_stability", DoubleType()),
+    StructField("videos_collected", LongType()),
+    StructField("view_stability", DoubleType()),
+    StructField("view_consistency", DoubleType()),
+    StructField("posts_per_week", DoubleType()),
+    StructField("subscriber_view_ratio", DoubleType()),
+    StructField("size_band", StringType()),
+    StructField("er_band", StringType()),
+]
+FEATURES = [field.name for field in FEATURE_FIELDS]
+TEXT_FEATURES = [field.name for field in FEATURE_FIELDS if field.dataType == StringType()]
+NUMERIC_FEATURES = [name for name in FEATURES if name not in TEXT_FEATURES]
+
+# One row per creator. Registered creators have no labels.
+CREATOR_CATALOG = StructType(
+    [
+        StructField("channel_id", StringType()),
+        StructField("title", StringType()),
+        *FEATURE_FIELDS,
+        StructField("match_quality", IntegerType()),
+        StructField("roi_band", IntegerType()),
+    ]
 )
 
-CAMPAIGNS = Table(
-    "campaigns",
-    {
-        "campaign_id": STRING,
-        "niche": STRING,
-        "size_bands": T.ArrayType(STRING),
-        "min_er": DOUBLE,
-        "min_subs": LONG,
-        "top_n": INT,
-    },
+# Per model, the label that it learns and the classes that have trees of their own.
+LABELS = {"match": "match_quality", "roi": "roi_band"}
+SCORED_CLASSES = {"match": [1], "roi": [0, 1, 2]}
+MODEL_NAMES = tuple(LABELS)
+
+# The return-on-investment bands 0, 1 and 2, and the columns that hold their probabilities.
+BAND_NAMES = ["Low", "Medium", "High"]
+BAND_PROBABILITIES = ["p_low", "p_medium", "p_high"]
+
+# Hold-out predictions of training runs. Rows with the same run and channel are copies.
+SCORE_LOG = StructType(
+    [
+        StructField("run_name", StringType()),
+        StructField("channel_id", StringType()),
+        StructField("scored_at", TimestampType()),
+        StructField("match_quality", IntegerType()),
+        StructField("match_score", DoubleType()),
+        StructField("roi_band", IntegerType()),
+        StructField("roi_probabilities", ArrayType(DoubleType())),
+    ]
 )
 
-COMPARISONS = Table("comparisons", {"comparison_id": LONG, "titles": T.ArrayType(STRING)})
+# What brands look for. min_er is in percent.
+CAMPAIGNS = StructType(
+    [
+        StructField("campaign_id", StringType()),
+        StructField("niche", StringType()),
+        StructField("size_bands", ArrayType(StringType())),
+        StructField("min_er", DoubleType()),
+        StructField("min_subs", LongType()),
+        StructField("top_n", IntegerType()),
+    ]
+)
 
-REGISTRATIONS = Table(
-    "registrations",
-    {"request_id": LONG, "channel_input": STRING, "niche": STRING, "requested_at": TIMESTAMP},
+# The titles of creators that a user put side by side, in the order chosen.
+COMPARISONS = StructType(
+    [
+        StructField("comparison_id", LongType()),
+        StructField("titles", ArrayType(StringType())),
+    ]
 )
 
-MODEL_CODES = Table("model_codes", {"feature": STRING, "category": STRING, "code": INT})
-
-MODEL_NODES = Table(
-    "model_nodes",
-    {
-        "model": STRING,
-        "class_no": INT,
-        "tree_no": INT,
-        "node_no": INT,
-        "feature": STRING,
-        "threshold": DOUBLE,
-        "left_no": INT,
-        "right_no": INT,
-        "leaf_value": DOUBLE,
-        "gain": DOUBLE,
-        "cover": LONG,
-    },
+# One row per delivery of a request to add a creator. Rows with the same request_id are copies.
+REGISTRATIONS = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("channel_input", StringType()),
+        StructField("niche", StringType()),
+        StructField("requested_at", TimestampType()),
+    ]
 )
 
-FIRST_PREDICTIONS = Table(
-    "first_predictions",
-    {"channel_id": STRING, "request_id": LONG, "match_score": DOUBLE, "predicted_band": INT},
+# One row per registered creator, with the request that added it and its first predictions.
+REGISTRATION_LOG = StructType(
+    [
+        StructField("channel_id", StringType()),
+        StructField("request_id", LongType()),
+        StructField("videos_added", LongType()),
+        StructField("match_score", DoubleType()),
+        StructField("predicted_band", IntegerType()),
+    ]
 )
 
-ENGAGEMENT_TOTALS = Table(
-    "engagement_totals",
-    {
-        "channel_id": STRING,
-        "video_rows": LONG,
-        "total_video_views": LONG,
-        "total_likes": LONG,
-        "total_comments": LONG,
-        "avg_engagement_rate": DOUBLE,
-        "er_stability": DOUBLE,
-        "posts_per_week": DOUBLE,
-    },
-    key=("channel_id",),
+# The number that stands for each category of a text feature.
+MODEL_CODES = StructType(
+    [
+        StructField("feature", StringType()),
+        StructField("category", StringType()),
+        StructField("code", IntegerType()),
+    ]
 )
 
-SHORTLISTS = Table(
-    "shortlists",
-    {"campaign_id": STRING, "rank": INT, "channel_id": STRING, "match_score": DOUBLE},
-    key=("campaign_id", "rank"),
+# One row per node of a boosted tree. Node 0 is the root, and a leaf has -1 for both children.
+MODEL_NODES = StructType(
+    [
+        StructField("model", StringType()),
+        StructField("class_no", IntegerType()),
+        StructField("tree_no", IntegerType()),
+        StructField("node_no", IntegerType()),
+        StructField("feature", StringType()),
+        StructField("threshold", DoubleType()),
+        StructField("left_no", IntegerType()),
+        StructField("right_no", IntegerType()),
+        StructField("leaf_value", DoubleType()),
+        StructField("gain", DoubleType()),
+        StructField("cover", LongType()),
+    ]
 )

@@ -1 +1 @@
-"""Reading and writing tables, roster files and models."""
+"""Jobs that turn outside formats into typed tables: roster files, service responses and CSV exports."""
