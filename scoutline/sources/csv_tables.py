@@ -34,6 +34,21 @@ READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "F
 
 IMPORTABLE_TABLES = {"channels": CHANNELS, "videos": VIDEOS, "creator_catalog": CREATOR_CATALOG}
 
+# What the round trips return, stated in plain DuckDB SQL. The tests compare the jobs with it.
+VIDEOS_AFTER_CSV_SQL = """
+SELECT * REPLACE (
+    nullif(video_id, '') AS video_id, nullif(channel_id, '') AS channel_id, nullif(title, '') AS title,
+    nullif(description, '') AS description, nullif(category_id, '') AS category_id,
+    nullif(duration, '') AS duration, nullif(definition, '') AS definition)
+FROM videos
+"""
+CATALOG_AFTER_CSV_SQL = """
+SELECT * REPLACE (
+    nullif(channel_id, '') AS channel_id, nullif(title, '') AS title, nullif(country, '') AS country,
+    nullif(niche, '') AS niche, nullif(size_band, '') AS size_band, nullif(er_band, '') AS er_band)
+FROM creator_catalog
+"""
+
 
 def raw_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export channels and videos as CSV folders, read both back, and return the videos as read.
