@@ -151,65 +151,71 @@ def ranking_metrics() -> list[Column]:
     ]
 
 
-def _roc_points(scores: DataFrame, with_area: bool) -> DataFrame:
-    """The origin and the corners of each ROC curve that has both positives and negatives.
+def _roc_points(scores: DataFrame) -> DataFrame:
+    """The origin, the corners and the area of each ROC curve that has both positives and negatives.
 
     A threshold is no corner if the step to it equals the step from it, unless it is the first.
     """
     sliced = sliced_thresholds(scores, CURVE)
-    falling = [F.desc("threshold")]
-
-    # The step from a slice's last threshold is the one that opens the next slice.
-    step = F.struct("positives", "negatives")
     across_slices = Window.partitionBy(CURVE).orderBy("slice")
+    within_slice = Window.partitionBy(*CURVE, "slice").orderBy(F.desc("threshold"))
+    step, positives = F.struct("positives", "negatives"), F.col("positives")
+
+    # What a slice needs to know of the others. The step from its last threshold opens the next slice.
     borders = (
         sliced.groupBy(*CURVE, "slice")
-        .agg(F.max_by(step, "threshold").alias("opening"), F.max("threshold").alias("highest"))
-        .withColumns({"opening": F.lead("opening").over(across_slices), "highest": F.max("highest").over(across_slices)})
+        .agg(F.max(F.struct("threshold", step.alias("step"))).alias("first"), F.sum(positives).alias("positives"))
+        .select(
+            *CURVE,
+            "slice",
+            F.lead("first.step").over(across_slices).alias("next_opening"),
+            F.max("first.threshold").over(across_slices).alias("highest"),
+            (F.sum(positives).over(across_slices) - positives).alias("positives_above"),
+        )
     )
-    next_step = F.coalesce(F.lead(step).over(Window.partitionBy(*CURVE, "slice").orderBy(falling)), "opening")
+    next_step = F.coalesce(F.lead(step).over(within_slice), "next_opening")
     is_corner = (F.col("threshold") == F.col("highest")) | ~step.eqNullSafe(next_step)
-    marked = sliced.join(borders, [*CURVE, "slice"]).withColumn("corners", is_corner.cast("long"))
+    positives_so_far = F.sum(positives).over(within_slice.rowsBetween(Window.unboundedPreceding, 0))
+    outscoring = F.col("positives_above") + positives_so_far - positives / 2
+    marked = sliced.join(borders, [*CURVE, "slice"]).withColumns(
+        {"corners": is_corner.cast("long"), "ordered_pairs": F.col("negatives") * outscoring}
+    )
+    counted = with_running_totals(
+        marked, CURVE, [F.desc("threshold")], ["positives", "negatives", "corners", "ordered_pairs"]
+    )
 
-    points = with_running_totals(marked, CURVE, falling, ["positives", "negatives", "corners"])
+    number, is_real = F.col("corners_so_far"), F.col("point_no") > 0
     all_positives, all_negatives = F.col("positives_total"), F.col("negatives_total")
-    points = points.where((F.col("corners") == 1) & (all_positives > 0) & (all_negatives > 0))
-    if with_area:
-        areas = (
-            with_running_totals(sliced, CURVE, falling, ["positives", "negatives"])
-            .groupBy(CURVE)
-            .agg(*ranking_metrics(), F.collect_set("slice").alias("slices"))
-            .select(*CURVE, F.explode("slices").alias("slice"), F.col("roc_auc").alias("auc"))
-        )
-        points = points.join(areas, [*CURVE, "slice"])
-
-    # The first corner is doubled, and its copy becomes the origin.
-    number = F.col("corners_so_far")
-    is_real = F.col("point_no") > 0
     true_positives = F.when(is_real, F.col("positives_so_far")).otherwise(0)
     false_positives = F.when(is_real, F.col("negatives_so_far")).otherwise(0)
-    return points.withColumn("point_no", F.explode(F.sequence(F.when(number == 1, 0).otherwise(number), number))).withColumns(
-        {
-            "threshold": F.when(is_real, F.col("threshold")),
-            "true_positives": true_positives,
-            "false_positives": false_positives,
-            "tpr": true_positives / all_positives,
-            "fpr": false_positives / all_negatives,
-        }
+    return (
+        counted.where((F.col("corners") == 1) & (all_positives > 0) & (all_negatives > 0))
+        # The first corner is doubled, and its copy becomes the origin.
+        .withColumn("point_no", F.explode(F.sequence(F.when(number == 1, 0).otherwise(number), number)))
+        .withColumns(
+            {
+                "threshold": F.when(is_real, F.col("threshold")),
+                "true_positives": true_positives,
+                "false_positives": false_positives,
+                "tpr": true_positives / all_positives,
+                "fpr": false_positives / all_negatives,
+                "auc": F.col("ordered_pairs_total") / all_positives / all_negatives,
+            }
+        )
     )
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact ROC curve for the match score."""
     score_log = spark.read.schema(SCORE_LOG).parquet(f"{data_dir}/score_log.parquet")
-    points = _roc_points(class_scores(score_log, ["match"]), with_area=False)
+    points = _roc_points(class_scores(score_log, ["match"]))
     return points.select("run_name", "point_no", "threshold", "true_positives", "false_positives", "tpr", "fpr")
 
 
 def roi_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact ROC curve for every return band against the rest, with its area."""
     score_log = spark.read.schema(SCORE_LOG).parquet(f"{data_dir}/score_log.parquet")
-    points = _roc_points(class_scores(score_log, ["roi"]), with_area=True)
+    points = _roc_points(class_scores(score_log, ["roi"]))
     return points.select("run_name", F.col("class_no").alias("band"), "point_no", "threshold", "tpr", "fpr", "auc")
 
 

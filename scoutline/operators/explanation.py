@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import slice_in_order, with_running_totals
 from scoutline.operators.scoring import Model, load_models, with_inputs, with_predictions
 from scoutline.schemas import BAND_NAMES, CREATOR_CATALOG, FEATURES, MODEL_NAMES, SCORED_CLASSES
 from scoutline.storage import ensure_checkpoint_dir, new_folder
@@ -43,59 +42,59 @@ THEME_SUBJECTS = {
 # Attributions
 
 
-def leaf_paths(trees: list[list[dict]]) -> list[tuple[float, dict]]:
-    """Each leaf's value, and per input on its path the interval (low, high] and its share of training rows."""
-    paths = []
-    for tree in trees:
-        open_nodes = [(tree[0], {})]
-        while open_nodes:
-            node, conditions = open_nodes.pop()
-            if "left" not in node:
-                paths.append((node["value"], conditions))
-                continue
+def leaf_paths(tree: list[dict]) -> list[tuple[float, list[int], np.ndarray]]:
+    """For each leaf below a split: its value, the inputs on its path, and a column of three numbers per input.
+
+    They are the interval (low, high] that leads to the leaf, and the share of training rows that took it.
+    """
+    paths, open_nodes = [], [(tree[0], {})]
+    while open_nodes:
+        node, conditions = open_nodes.pop()
+        if "left" in node:
             low, high, share = conditions.get(node["input"], (-np.inf, np.inf, 1.0))
-            sides = {node["left"]: (low, min(high, node["threshold"])), node["right"]: (max(low, node["threshold"]), high)}
-            for place, interval in sides.items():
-                condition = (*interval, share * tree[place]["cover"] / node["cover"])
-                open_nodes.append((tree[place], conditions | {node["input"]: condition}))
+            intervals = {"left": (low, min(high, node["threshold"])), "right": (max(low, node["threshold"]), high)}
+            for side, interval in intervals.items():
+                child = tree[node[side]]
+                condition = (*interval, share * child["cover"] / node["cover"])
+                open_nodes.append((child, conditions | {node["input"]: condition}))
+        elif conditions:
+            paths.append((node["value"], list(conditions), np.array(list(conditions.values())).T[:, :, None]))
     return paths
 
 
-def shapley_values(paths: list[tuple[float, dict]]) -> Column:
+def shapley_values(trees: list[list[dict]]) -> Column:
     """The attributions of a row's ``inputs``, as an array in the same order.
 
     Each leaf is a game of its own, whose worth is a product over the inputs on its path: a known input
     gives 1 or 0, as the creator meets its interval or not, and an unknown one gives its share. An input's
     Shapley value in such a game is the integral of a polynomial over [0, 1] (Owen, 1972), which Gaussian
-    quadrature gives exactly. It depends only on which intervals are met, so it is worked out once per
-    such pattern, unless a path is so long that it has more patterns than the batch has creators.
+    quadrature gives exactly.
     """
-    quadratures = {depth: np.polynomial.legendre.leggauss(depth // 2 + 1) for depth in {len(path) for _, path in paths}}
+    games = [([node for node in tree if "left" in node], leaf_paths(tree)) for tree in trees]
+    depth = max((len(places) for _, paths in games for _, places, _ in paths), default=1)
+    points, weights = np.polynomial.legendre.leggauss((depth + 1) // 2)
+    points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
 
     @F.arrow_udf("array<double>")
     def attribute(batch: pa.Array) -> pa.Array:
         inputs = batch.flatten().to_numpy().reshape(len(batch), -1).T.copy()
         values = np.zeros_like(inputs)
-        for leaf_value, conditions in paths:
-            depth = len(conditions)
-            if depth == 0:
-                continue
-            met = [(inputs[place] > low) & (inputs[place] <= high) for place, (low, high, _) in conditions.items()]
-            if 2**depth < len(batch):
-                patterns = np.arange(2**depth) >> np.arange(depth)[:, None] & 1
-                bits = (2 ** np.arange(depth)).astype(np.min_scalar_type(2**depth - 1))
-                pattern_of_creator = sum(meets * bit for meets, bit in zip(met, bits)).astype(np.intp)
-            else:
-                patterns, pattern_of_creator = np.array(met), np.arange(len(batch))
-
-            shares = np.array([[share] for _, _, share in conditions.values()])
-            gains = patterns - shares
-            integral = np.zeros_like(gains)
-            for point, weight in zip(*quadratures[depth]):
-                factors = shares + gains * (point + 1) / 2
-                integral += factors.prod(axis=0) / factors * weight / 2
-            for place, per_pattern in zip(conditions, leaf_value * gains * integral):
-                values[place] += per_pattern.take(pattern_of_creator)
+        for splits, paths in games:
+            # Creators on the same side of all a tree's splits are of one kind, and one of each kind is enough.
+            sides = np.zeros(len(batch), np.min_scalar_type(2 ** len(splits) - 1))
+            for split in splits:
+                sides = 2 * sides + (inputs[split["input"]] <= split["threshold"])
+            _, first_of_kind, kind = np.unique(sides, return_index=True, return_inverse=True)
+            examples = inputs[:, first_of_kind]
+
+            per_kind = np.zeros_like(examples)
+            for leaf_value, places, (low, high, shares) in paths:
+                gains = ((examples[places] > low) & (examples[places] <= high)) - shares
+                factors = shares + gains * points
+                integral = (factors.prod(axis=1, keepdims=True) * weights / factors).sum(axis=0)
+                per_kind[places] += leaf_value * gains * integral
+            for place in {split["input"] for split in splits}:
+                values[place] += per_kind[place].take(kind)
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(inputs), values.T.ravel())
 
     return attribute("inputs")
@@ -106,17 +105,16 @@ def with_attributions(creators: DataFrame, model: Model) -> DataFrame:
 
     Both arrays are in the order of ``FEATURES``, whatever order the model was saved with.
     """
-    model = replace(model, features=FEATURES)
     classes = []
     for class_no in SCORED_CLASSES[model.name]:
-        paths = leaf_paths(model.trees(class_no))
-        base_value = sum(value * np.prod([share for _, _, share in path.values()]) for value, path in paths)
+        trees = replace(model, features=FEATURES).trees(class_no)
+        base_value = sum(node["value"] * node["cover"] / tree[0]["cover"] for tree in trees for node in tree)
         classes.append(
             F.struct(
                 F.lit(model.name).alias("model"),
                 F.lit(class_no).alias("class_no"),
-                F.lit(float(base_value)).alias("base_value"),
-                shapley_values(paths).alias("attributions"),
+                F.lit(base_value).alias("base_value"),
+                shapley_values(trees).alias("attributions"),
             )
         )
     return with_inputs(creators, model.codes, FEATURES, model.missing_category).select("*", F.inline(F.array(*classes)))
@@ -285,6 +283,7 @@ def feature_points(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
         "channel_id",
         F.col("inputs")[place].alias("feature_value"),
         F.col("attributions")[place].alias("attribution"),
+        "place",
         "inputs",
     )
 
@@ -296,22 +295,39 @@ def rank_partners(points: DataFrame) -> DataFrame:
     changes, so whatever its attribution still follows there is an interaction. A partner's ``strength``
     sums its absolute correlations with the attribution over all runs.
     """
-    order = ["feature_value", "channel_id"]
-    sliced = slice_in_order(points, ["feature"], order).withColumn("creators", F.lit(1))
-    numbered = with_running_totals(sliced, ["feature"], order, ["creators"])
-    run_length = F.greatest(F.least(F.floor(F.col("creators_total") / MIN_RUNS), F.lit(MAX_RUN_LENGTH)), F.lit(1))
-    run = F.floor((F.col("creators_so_far") - 1) / run_length)
+    # Range partitioning sorts the points in many tasks. It finds its bounds anew on every run, so the
+    # result is checkpointed before it is counted. A serial number rises by one within each part.
+    order = ["place", "feature_value", "channel_id"]
+    ordered = (
+        points.select(*order, "attribution", "inputs")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(order)
+        .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .drop("feature_value", "channel_id")
+        .checkpoint()
+    )
+    of_feature, count = Window.partitionBy("place"), F.sum("count")
+    run_length = F.greatest(F.least(F.floor(count.over(of_feature) / MIN_RUNS), F.lit(MAX_RUN_LENGTH)), F.lit(1))
+    offset = count.over(of_feature.orderBy("part")) - 1 - F.col("last_serial")
+    # There is at most one such row per feature and shuffle partition.
+    parts = (
+        ordered.groupBy("place", "part")
+        .agg(F.count("*").alias("count"), F.max("serial").alias("last_serial"))
+        .select("place", "part", offset.alias("offset"), run_length.alias("run_length"))
+    )
+    run = F.floor((F.col("serial") + F.col("offset")) / F.col("run_length"))
 
     span = F.least(F.max("partner_value") - F.min("partner_value"), F.max("attribution") - F.min("attribution"))
     # corr() itself would fail on a constant run by dividing by zero.
     spreads = F.stddev_pop("partner_value") * F.stddev_pop("attribution")
     correlation = F.when(span < CONSTANT_SPAN, 0.0).otherwise(F.covar_pop("partner_value", "attribution") / spreads)
     return (
-        numbered.withColumn("run", run)
-        .select("feature", "run", "attribution", F.posexplode("inputs").alias("place", "partner_value"))
-        .groupBy("feature", "run", "place")
+        ordered.join(F.broadcast(parts), ["place", "part"])
+        .withColumn("run", run)
+        .select("place", "run", "attribution", F.posexplode("inputs").alias("partner_place", "partner_value"))
+        .groupBy("place", "run", "partner_place")
         .agg(correlation.alias("correlation"))
-        .groupBy("feature", F.lit(FEATURES)[F.col("place")].alias("partner"))
+        .groupBy(F.get(F.lit(FEATURES), "place").alias("feature"), F.get(F.lit(FEATURES), "partner_place").alias("partner"))
         .agg(F.sum(F.abs("correlation")).alias("strength"))
         .where(F.col("partner") != F.col("feature"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("strength"), "partner")))
@@ -326,7 +342,7 @@ def with_strongest_partner(points: DataFrame) -> DataFrame:
         F.lit([FEATURES.index(partner) for partner in strongest.values()]).cast("array<int>"),
     )
     place = partner_places[F.col("feature")]
-    return points.withColumns({"partner": F.lit(FEATURES)[place], "partner_value": F.col("inputs")[place]}).drop("inputs")
+    return points.withColumns({"partner": F.lit(FEATURES)[place], "partner_value": F.col("inputs")[place]}).drop("place", "inputs")
 
 
 def attribution_interactions(
@@ -371,14 +387,16 @@ def explain_models(
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
     match, roi = load_models(spark, models_dir or data_dir)
 
-    kept = ["channel_id", "model", "class_no", "base_value", "inputs", "attributions"]
-    match_vectors = with_attributions(catalog, match).select(kept).checkpoint()
-    attributions = per_feature(match_vectors.unionByName(with_attributions(catalog, roi).select(kept))).select(
-        "channel_id", "class_no", "feature", "feature_value", "attribution", "base_value", "model"
-    )
-    attributions.write.mode("overwrite").partitionBy("model").parquet(f"{output_dir}/attributions.parquet")
+    vector = ["channel_id", "class_no", "base_value", "inputs", "attributions"]
+    match_vectors = with_attributions(catalog, match).select(vector).checkpoint()
+    # Each model's partition is written by itself, because partitionBy() would sort all rows first.
+    for name, vectors in {"match": match_vectors, "roi": with_attributions(catalog, roi)}.items():
+        attributions = per_feature(vectors).select(
+            "channel_id", "class_no", "feature", "feature_value", "attribution", "base_value"
+        )
+        attributions.write.mode("overwrite").parquet(f"{output_dir}/attributions.parquet/model={name}")
 
-    ranked = rank_features(spark.read.schema(attributions.schema).parquet(f"{output_dir}/attributions.parquet"))
+    ranked = rank_features(spark.read.parquet(f"{output_dir}/attributions.parquet"))
     ranked.write.mode("overwrite").parquet(f"{output_dir}/importance.parquet")
     ranked = spark.read.schema(ranked.schema).parquet(f"{output_dir}/importance.parquet")
 

@@ -203,20 +203,24 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric feature in one scan, with sketches whose size doesn't depend on the catalog's.
 
-    The quartiles are off by at most 0.1% in rank, and the distinct counts have a standard error of 0.8%.
+    The quartiles are off by about 0.15% in rank at worst, and the distinct counts have a standard error of 0.8%.
     """
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
     fingerprint = F.when(F.isnotnull("value"), F.xxhash64("value"))
+    quartiles = {
+        name: F.when(F.col("creators") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
+        for name, share in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items()
+    }
     return (
         catalog.unpivot([], NUMERIC_FEATURES, "feature", "value")
         .groupBy("feature")
         .agg(
             F.count("value").alias("creators"),
             F.min("value").alias("minimum"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], 1_000).alias("quartiles"),
             F.max("value").alias("maximum"),
+            F.kll_sketch_agg_double("value", 2_000).alias("sketch"),
             F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, 14)).alias("distinct_values"),
         )
-        .withColumns({name: F.get("quartiles", place) for place, name in enumerate(["q25", "q50", "q75"])})
-        .select("feature", "creators", "minimum", "q25", "q50", "q75", "maximum", "distinct_values")
+        .withColumns(quartiles)
+        .select("feature", "creators", "minimum", *quartiles, "maximum", "distinct_values")
     )

@@ -148,9 +148,11 @@ def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequen
     }
     wanted = creators.join(limits, "niche").withColumns(cleared).drop("ers", "subs")
 
-    # With a literal limit on a rank, every task cuts each group down before the shuffle.
+    # With a literal limit on a rank, every task cuts each group down before the shuffle. The hash leads
+    # the group's columns only because Spark sorts quickest by a number that tells the groups apart.
     best_first = [F.desc("match_score"), "channel_id"]
-    among_peers = Window.partitionBy("niche", "size_band", *cleared).orderBy(*best_first)
+    peers = ["niche", "size_band", *cleared]
+    among_peers = Window.partitionBy(F.xxhash64(*peers), *peers).orderBy(*best_first)
     rank = F.col("rank")
     return (
         with_predictions(wanted, models)

@@ -67,9 +67,14 @@ def read_roster_files(spark: SparkSession, roster_dir: str) -> DataFrame:
 
 def split_records(lines: DataFrame) -> DataFrame:
     """The non-blank lines of CSV files, each with all its ``fields``, however many."""
-    record = F.concat(F.lit(","), F.regexp_replace("line", r"\r\z", ""))
-    is_record = F.col("file_path").endswith(".csv") & F.col("line").rlike(r"\S")
-    return lines.where(is_record).withColumn("fields", F.regexp_extract_all(record, F.lit(CSV_FIELD), 1))
+    line, record = F.col("line"), F.col("record")
+    # Most lines have no quotes, and splitting those at their commas is three times as fast as the pattern.
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), 1)
+    return (
+        lines.where(F.col("file_path").endswith(".csv") & line.rlike(r"\S"))
+        .withColumn("record", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+        .withColumn("fields", F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ",")))
+    )
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
