@@ -6,10 +6,11 @@ from scoutline.operators.scoring_sql import INPUTS_OF, SCORE_CREATORS
 # both the intervals that a creator meets and a coalition of known features are such numbers.
 ATTRIBUTIONS = f"""
 WITH RECURSIVE inputs AS MATERIALIZED ({INPUTS_OF.format(creators="creator_catalog")}),
+leaves AS MATERIALIZED (SELECT *, row_number() OVER () AS leaf FROM model_nodes WHERE left_no < 0),
 climb AS (
-    SELECT node_id AS leaf, model, class_no, tree_no, node_no, cover,
+    SELECT leaf, model, class_no, tree_no, node_no, cover,
            NULL::VARCHAR AS feature, NULL::DOUBLE AS low, NULL::DOUBLE AS high, 1::DOUBLE AS share
-    FROM model_nodes WHERE left_no < 0
+    FROM leaves
     UNION ALL
     SELECT leaf, model, class_no, tree_no, parent.node_no, parent.cover, parent.feature,
            if(climb.node_no = right_no, threshold, '-inf'), if(climb.node_no = left_no, threshold, 'inf'),
@@ -37,7 +38,7 @@ credits AS (
     GROUP BY ALL),
 totals AS (
     SELECT channel_id, model, class_no, credits.feature, sum(leaf_value * credit) AS attribution
-    FROM patterns JOIN credits USING (leaf, met) JOIN model_nodes ON node_id = leaf
+    FROM patterns JOIN credits USING (leaf, met) JOIN leaves USING (leaf)
     GROUP BY ALL),
 bases AS (
     SELECT model, class_no, sum(node.leaf_value * node.cover / root.cover) AS base_value

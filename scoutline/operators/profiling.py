@@ -211,8 +211,10 @@ def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         name: F.when(F.col("creators") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
         for name, share in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items()
     }
+    # A row of nulls counts for nothing, but gives every feature its line even in an empty catalog.
     return (
-        catalog.unpivot([], NUMERIC_FEATURES, "feature", "value")
+        catalog.unionByName(spark.range(1).to(CREATOR_CATALOG))
+        .unpivot([], NUMERIC_FEATURES, "feature", "value")
         .groupBy("feature")
         .agg(
             F.count("value").alias("creators"),

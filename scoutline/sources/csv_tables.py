@@ -12,11 +12,13 @@ from scoutline.functions.parsing import parse_number, parse_time
 from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
 from scoutline.storage import new_folder
 
-# RFC 4180 quoting. A fixed line separator keeps carriage returns inside text from being rewritten.
+# RFC 4180 quoting. A fixed line separator keeps carriage returns inside text from being rewritten, and
+# unless the escape has an escape of its own, the parser takes NUL characters for one and drops them.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
