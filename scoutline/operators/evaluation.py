@@ -37,7 +37,8 @@ def class_scores(score_log: DataFrame, models: Sequence[str], keep_copies: bool
     ``actual`` is the creator's label, and ``predicted`` the model's choice, the lowest band on a tie.
     """
     # Plain numbers, unlike an array, can be de-duplicated in a hash table instead of by sorting.
-    rows = score_log.withColumns({name: F.get("roi_probabilities", band) for band, name in enumerate(BAND_PROBABILITIES)})
+    bands = {name: F.get("roi_probabilities", band) for band, name in enumerate(BAND_PROBABILITIES)}
+    rows = score_log.withColumns(bands)
     if not keep_copies:
         rows = rows.dropDuplicates(["run_name", "channel_id"])
 
@@ -102,7 +103,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # Each class contributes to three lines of the report, and every line is a weighted mean.
-    weights = F.create_map(F.col("actual").cast("string"), F.lit(1), F.lit("macro"), F.lit(1), F.lit("weighted"), "support")
+    own_line = F.col("actual").cast("string")
+    weights = F.create_map(own_line, F.lit(1), F.lit("macro"), F.lit(1), F.lit("weighted"), "support")
     weight = F.col("weight")
     return (
         per_class.select("*", F.explode(weights).alias("entry", "weight"))
@@ -255,7 +257,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     true_positives, all_positives = F.col("positives_so_far"), F.col("positives_total")
     false_positives, all_negatives = F.col("negatives_so_far"), F.col("negatives_total")
     # J is compared over the common denominator, so that rounding can't decide a tie.
-    lead = true_positives.cast("decimal(18, 0)") * all_negatives - false_positives.cast("decimal(18, 0)") * all_positives
+    exact = "decimal(18, 0)"
+    lead = true_positives.cast(exact) * all_negatives - false_positives.cast(exact) * all_positives
     candidate = F.struct(
         lead.alias("lead"),
         "threshold",
@@ -392,25 +395,24 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate each run's match scores by a logistic curve over their log-odds (Platt, 1999).
 
-    All runs are fitted together by Newton's method, with one aggregation per pass. A step that raises
-    a run's loss is halved and tried again (Lin, Lin and Weng, 2007).
+    All runs are fitted together by Newton's method, with one aggregation per pass.
     """
     ensure_checkpoint_dir(spark)
     score_log = spark.read.schema(SCORE_LOG).parquet(f"{data_dir}/score_log.parquet")
 
-    score, positives, rows = F.col("probability"), F.col("positives"), F.col("rows")
+    score, positives, negatives = F.col("probability"), F.col("positives"), F.col("negatives")
     limited = F.least(F.greatest(score, F.lit(SCORE_LIMIT)), F.lit(1 - SCORE_LIMIT))
     points = (
         class_scores(score_log, ["match"])
         .groupBy("run_name", score)
-        .agg(F.count_if(F.col("actual") == 1).alias("positives"), F.count("*").alias("rows"))
+        .agg(F.count_if(F.col("actual") == 1).alias("positives"), F.count_if(F.col("actual") != 1).alias("negatives"))
         .withColumn("log_odds", F.log(limited / (1 - limited)))
         .checkpoint()
     )
 
     # Each fit starts as a flat line at the run's share of matches. Its targets are smoothed away from 0
     # and 1, and it works on log-odds rescaled to [-1, 1], which keeps the steps well conditioned.
-    matches, others = F.sum(positives), F.sum(rows - positives)
+    matches, others = F.sum(positives), F.sum(negatives)
     fits = (
         points.groupBy("run_name")
         .agg(
@@ -428,53 +430,67 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     are_few = fits.count() <= BROADCAST_ROWS
 
-    x = (F.col("log_odds") - F.col("centre")) / F.col("radius")
-    line = F.col("slope") * x + F.col("intercept")
-    calibrated = 1 / (1 + F.exp(-line))
-    targets = positives * F.col("high_target") + (rows - positives) * F.col("low_target")
-    residual, curvature = rows * calibrated - targets, rows * calibrated * (1 - calibrated)
-    loss = F.sum(rows * (F.greatest(line, F.lit(0.0)) + F.log1p(F.exp(-F.abs(line)))) - targets * line)
-    slope_gradient, intercept_gradient = F.sum(residual * x), F.sum(residual)
-    h_slope, h_mixed, h_intercept = F.sum(curvature * x * x), F.sum(curvature * x), F.sum(curvature)
-    determinant = h_slope * h_intercept - h_mixed * h_mixed + 1e-12
-    newton_step = {
-        "slope": (h_mixed * intercept_gradient - h_intercept * slope_gradient) / determinant,
-        "intercept": (h_mixed * slope_gradient - h_slope * intercept_gradient) / determinant,
-    }
-    measured = [loss.alias("loss"), *(step.alias(f"{name}_newton") for name, step in newton_step.items())]
-
-    has_improved = F.col("loss") <= F.col("least_loss")
-    update = {"least_loss": F.least("loss", "least_loss")}
-    for name in newton_step:
-        step = F.when(has_improved, F.col(f"{name}_newton")).otherwise(F.col(f"{name}_step") / 2)
-        update |= {f"{name}_step": step, name: F.col(name) + F.when(has_improved, step).otherwise(-step)}
-    is_moving = F.greatest(F.abs("slope_step"), F.abs("intercept_step")) > PLATT_TOLERANCE
-
     for _ in range(PLATT_MAX_PASSES):
-        fitted_points = points.join(F.broadcast(fits) if are_few else fits, "run_name")
-        fits = fitted_points.groupBy(fits.columns).agg(*measured).withColumns(update).select(fits.columns).checkpoint()
-        if fits.where(is_moving).isEmpty():
+        fits = _take_newton_step(_apply_fits(points, fits, are_few), fits.columns).checkpoint()
+        if fits.where(F.greatest(F.abs("slope_step"), F.abs("intercept_step")) > PLATT_TOLERANCE).isEmpty():
             break
     else:
         raise RuntimeError(f"Platt scaling didn't converge in {PLATT_MAX_PASSES} passes")
 
+    def brier_score(probability: Column) -> Column:
+        return F.sum(positives * (1 - probability) ** 2 + negatives * probability**2) / (matches + others)
+
     slope = F.col("slope") / F.col("radius")
     return (
-        points.join(F.broadcast(fits) if are_few else fits, "run_name")
+        _apply_fits(points, fits, are_few)
         .groupBy("run_name")
         .agg(
-            F.sum(rows).alias("creators"),
+            (matches + others).alias("creators"),
             F.max(slope).alias("slope"),
             F.max(F.col("intercept") - slope * F.col("centre")).alias("intercept"),
-            _brier_score(score, positives, rows - positives).alias("brier_before"),
-            _brier_score(calibrated, positives, rows - positives).alias("brier_after"),
+            brier_score(score).alias("brier_before"),
+            brier_score(F.col("calibrated")).alias("brier_after"),
         )
     )
 
 
-def _brier_score(probability: Column, positives: Column, negatives: Column) -> Column:
-    """The mean squared difference between probability and outcome, over rows that count several creators each."""
-    return F.sum(positives * (1 - probability) ** 2 + negatives * probability**2) / F.sum(positives + negatives)
+def _apply_fits(points: DataFrame, fits: DataFrame, are_few: bool) -> DataFrame:
+    """Give each point its run's fit, its rescaled log-odds ``x``, the fitted ``line`` and the ``calibrated`` score."""
+    return (
+        points.join(F.broadcast(fits) if are_few else fits, "run_name")
+        .withColumn("x", (F.col("log_odds") - F.col("centre")) / F.col("radius"))
+        .withColumn("line", F.col("slope") * F.col("x") + F.col("intercept"))
+        .withColumn("calibrated", 1 / (1 + F.exp(-F.col("line"))))
+    )
+
+
+def _take_newton_step(fitted: DataFrame, fit_columns: list[str]) -> DataFrame:
+    """Move each fit on by a Newton step or, if its last step raised its loss, back by half of that step."""
+    x, line, calibrated = F.col("x"), F.col("line"), F.col("calibrated")
+    rows = F.col("positives") + F.col("negatives")
+    targets = F.col("positives") * F.col("high_target") + F.col("negatives") * F.col("low_target")
+    loss = F.sum(rows * (F.greatest(line, F.lit(0.0)) + F.log1p(F.exp(-F.abs(line)))) - targets * line)
+
+    residual, curvature = rows * calibrated - targets, rows * calibrated * (1 - calibrated)
+    by_slope, by_intercept = F.sum(residual * x), F.sum(residual)
+    by_slope_twice, by_both, by_intercept_twice = F.sum(curvature * x * x), F.sum(curvature * x), F.sum(curvature)
+    determinant = by_slope_twice * by_intercept_twice - by_both * by_both + 1e-12
+
+    has_improved = F.col("loss") <= F.col("least_loss")
+    update = {"least_loss": F.least("loss", "least_loss")}
+    for name in ("slope", "intercept"):
+        step = F.when(has_improved, F.col(f"{name}_newton")).otherwise(F.col(f"{name}_step") / 2)
+        update |= {f"{name}_step": step, name: F.col(name) + F.when(has_improved, step).otherwise(-step)}
+    return (
+        fitted.groupBy(fit_columns)
+        .agg(
+            loss.alias("loss"),
+            ((by_both * by_intercept - by_intercept_twice * by_slope) / determinant).alias("slope_newton"),
+            ((by_both * by_slope - by_slope_twice * by_intercept) / determinant).alias("intercept_newton"),
+        )
+        .withColumns(update)
+        .select(fit_columns)
+    )
 
 
 # Reports
@@ -528,7 +544,10 @@ def match_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str
             "confusion_matrix": F.array(F.array(true_negatives, false_positives), "predicted_as"),
             "auc_grade": _auc_grade(F.col("roc_auc")),
             "brier_grade": (
-                F.when(brier <= 0.1, "EXCELLENT").when(brier <= 0.2, "GOOD").when(brier <= 0.25, "FAIR").otherwise("POOR")
+                F.when(brier <= 0.1, "EXCELLENT")
+                .when(brier <= 0.2, "GOOD")
+                .when(brier <= 0.25, "FAIR")
+                .otherwise("POOR")
             ),
         }
     )

@@ -48,7 +48,8 @@ FROM classes GROUP BY run_name, model
 """
 
 THRESHOLDS = f"""
-SELECT *, (sum(positives) OVER falling)::BIGINT AS true_positives, (sum(negatives) OVER falling)::BIGINT AS false_positives,
+SELECT *, (sum(positives) OVER falling)::BIGINT AS true_positives,
+       (sum(negatives) OVER falling)::BIGINT AS false_positives,
        sum(positives) OVER curve AS all_positives, sum(negatives) OVER curve AS all_negatives,
        row_number() OVER falling AS place,
        [positives, negatives] IS DISTINCT FROM lead([positives, negatives]) OVER falling AS turns

@@ -195,7 +195,9 @@ def importance_comparison(
         rank_features(per_feature(vectors))
         .withColumn("scaled", scaled)
         .groupBy("feature")
-        .agg(*(F.max(F.when(F.col("model") == name, F.col("scaled"))).alias(f"{name}_importance") for name in MODEL_NAMES))
+        .pivot("model", list(MODEL_NAMES))
+        .max("scaled")
+        .withColumnsRenamed({name: f"{name}_importance" for name in MODEL_NAMES})
         .withColumn("mean_importance", (F.col("match_importance") + F.col("roi_importance")) / 2)
         .select(rank.alias("rank"), "*")
         .where(F.col("rank") <= top)
@@ -321,13 +323,14 @@ def rank_partners(points: DataFrame) -> DataFrame:
     # corr() itself would fail on a constant run by dividing by zero.
     spreads = F.stddev_pop("partner_value") * F.stddev_pop("attribution")
     correlation = F.when(span < CONSTANT_SPAN, 0.0).otherwise(F.covar_pop("partner_value", "attribution") / spreads)
+    names = F.lit(FEATURES)
     return (
         ordered.join(F.broadcast(parts), ["place", "part"])
         .withColumn("run", run)
         .select("place", "run", "attribution", F.posexplode("inputs").alias("partner_place", "partner_value"))
         .groupBy("place", "run", "partner_place")
         .agg(correlation.alias("correlation"))
-        .groupBy(F.get(F.lit(FEATURES), "place").alias("feature"), F.get(F.lit(FEATURES), "partner_place").alias("partner"))
+        .groupBy(F.get(names, "place").alias("feature"), F.get(names, "partner_place").alias("partner"))
         .agg(F.sum(F.abs("correlation")).alias("strength"))
         .where(F.col("partner") != F.col("feature"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("strength"), "partner")))
@@ -342,7 +345,8 @@ def with_strongest_partner(points: DataFrame) -> DataFrame:
         F.lit([FEATURES.index(partner) for partner in strongest.values()]).cast("array<int>"),
     )
     place = partner_places[F.col("feature")]
-    return points.withColumns({"partner": F.lit(FEATURES)[place], "partner_value": F.col("inputs")[place]}).drop("place", "inputs")
+    partner = {"partner": F.lit(FEATURES)[place], "partner_value": F.col("inputs")[place]}
+    return points.withColumns(partner).drop("place", "inputs")
 
 
 def attribution_interactions(

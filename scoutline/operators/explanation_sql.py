@@ -32,8 +32,8 @@ worths AS (
     GROUP BY ALL),
 credits AS (
     SELECT leaf, met, feature,
-           sum(if(known & bit > 0, worth, -worth) * factorial(others) * factorial(depth - 1 - others) / factorial(depth))
-               AS credit
+           sum(if(known & bit > 0, worth, -worth)
+               * factorial(others) * factorial(depth - 1 - others) / factorial(depth)) AS credit
     FROM (SELECT *, bit_count(known & ~bit)::INTEGER AS others FROM worths JOIN conditions USING (leaf))
     GROUP BY ALL),
 totals AS (

@@ -394,6 +394,7 @@ def refresh_changed_features(
     ``features_path`` is the table that was built at the cut-off; a first run has none and builds it. That
     table is only read, and the merged one goes to ``output_dir``, so a stopped refresh loses nothing.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_folder(spark, "features")
     merged_path = f"{output_dir}/creator_catalog.parquet"
     channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
@@ -409,11 +410,15 @@ def refresh_changed_features(
         raise ValueError(f"{features_path} is read while the merged table is written; choose another output_dir")
     stored = spark.read.schema(CREATOR_CATALOG).parquet(features_path)
 
-    changed_ids = videos.where(has_arrived_since).select("channel_id").distinct()
-    changed_channels = channels.join(changed_ids, "channel_id", "left_semi")
-    recomputed = labelled_creators(changed_channels, measure_channels(videos, only=changed_ids), as_of)
-    untouched = stored.join(changed_channels, "channel_id", "left_anti")
+    # Channels that were added since the table was built are due as well.
+    with_new_videos = videos.where(has_arrived_since).select("channel_id").distinct()
+    up_to_date = stored.join(with_new_videos, "channel_id", "left_anti")
+    due_ids = channels.select("channel_id").join(up_to_date, "channel_id", "left_anti").checkpoint()
+
+    due_channels = channels.join(due_ids, "channel_id", "left_semi")
+    recomputed = labelled_creators(due_channels, measure_channels(videos, only=due_ids), as_of)
+    untouched = stored.join(due_ids, "channel_id", "left_anti").withColumn("refreshed", F.lit(False))
+    merged = untouched.unionByName(recomputed.withColumn("refreshed", F.lit(True)))
 
-    merged = untouched.withColumn("refreshed", F.lit(False)).unionByName(recomputed.withColumn("refreshed", F.lit(True)))
     merged.write.mode("overwrite").parquet(merged_path)
     return spark.read.schema(merged.schema).parquet(merged_path)

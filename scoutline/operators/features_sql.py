@@ -77,7 +77,8 @@ FROM channels
 
 LABELS_OF = """
 WITH filled AS (
-    SELECT channel_id, size_band, coalesce(avg_engagement_rate, 0) AS rate, coalesce(subscriber_view_ratio, 0) AS loyalty,
+    SELECT channel_id, size_band,
+           coalesce(avg_engagement_rate, 0) AS rate, coalesce(subscriber_view_ratio, 0) AS loyalty,
            coalesce(er_stability, 0) AS spread, coalesce(view_consistency, 0) AS consistency,
            coalesce(posts_per_week, 0) AS posts
     FROM {creators}),

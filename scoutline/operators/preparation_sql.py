@@ -20,7 +20,8 @@ RANKED_FEATURES = ", ".join(
 TRAINING_MATRIX = f"SELECT channel_id, {RANKED_FEATURES}, match_quality, roi_band FROM creator_catalog"
 
 CLASS_WEIGHTS = """
-SELECT 'match_quality' AS target, match_quality AS label, count(*) AS creators, creators / sum(creators) OVER () AS share,
+SELECT 'match_quality' AS target, match_quality AS label, count(*) AS creators,
+       creators / sum(creators) OVER () AS share,
        if(label = 0, 1, (SELECT count(*) FROM creator_catalog WHERE match_quality = 0) / creators) AS weight
 FROM creator_catalog WHERE match_quality IS NOT NULL GROUP BY match_quality
 UNION ALL

@@ -150,7 +150,7 @@ def subscriber_histogram(spark: SparkSession, data_dir: str, bins: int = 30) ->
     A bin holds its lower edge, and the last one both edges. A range without width is widened to 1.
     """
     channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
-    sizes = channels.where(F.isnotnull("subscriber_count")).select(F.log10(F.col("subscriber_count") + 1.0).alias("size"))
+    sizes = channels.select(F.log10(F.col("subscriber_count") + 1.0).alias("size")).where(F.isnotnull("size"))
 
     lo, hi = sizes.agg(F.min("size"), F.max("size")).first()
     if lo is None:

@@ -15,8 +15,8 @@ FROM videos
 STORED_TABLE_AUDIT = """
 SELECT 'video_without_id' AS check_name, count(*) - count(video_id) AS failing, count(*) AS checked FROM videos
 UNION ALL SELECT 'video_without_channel', count(*) - count(channel_id), count(*) FROM videos
-UNION ALL SELECT 'orphan_video', count(channel_id) FILTER (channel_id NOT IN (SELECT channel_id FROM channels)), count(*)
-          FROM videos
+UNION ALL SELECT 'orphan_video', count(channel_id) FILTER (channel_id NOT IN (SELECT channel_id FROM channels)),
+                 count(*) FROM videos
 UNION ALL SELECT 'video_without_date', count(*) - count(published_at), count(*) FROM videos
 UNION ALL SELECT 'video_missing_count', count(*) - count(view_count + like_count + comment_count), count(*) FROM videos
 UNION ALL SELECT 'repeated_video', count(video_id) - count(DISTINCT video_id), count(*) FROM videos

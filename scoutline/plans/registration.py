@@ -5,7 +5,10 @@ requests for a new creator the earliest wins. Predictions go into ``registration
 new catalog rows have no labels, so that no model is ever trained on its own output.
 """
 
+import logging
+import secrets
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ from scoutline.schemas import (
 from scoutline.sources.responses import SEARCH_ITEM, latest_channels, parse_bodies, registration_videos
 from scoutline.storage import ensure_checkpoint_dir, exists, new_folder
 
+logger = logging.getLogger(__name__)
+
 # The age in months of a channel without a creation date.
 UNKNOWN_AGE = 24.0
 
@@ -72,6 +77,10 @@ STORED_TABLES = {
     "creator_catalog": CREATOR_CATALOG,
 }
 
+# An append commits all finished task output in its staging folder, including what a killed job left there.
+# Giving this option a new number each time gives every append a staging folder of its own.
+STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 def resolve_requests(registrations: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per request, with the ``channel_id`` that its input names directly or through a search for a handle."""
@@ -106,20 +115,27 @@ def resolve_requests(registrations: DataFrame, responses: DataFrame) -> DataFram
     )
 
 
-def look_up_creators(requests: DataFrame, responses: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def look_up_creators(
+    requests: DataFrame, responses: DataFrame, stored: dict[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     """The requested channels that the responses describe, and the latest videos of the new ones among them.
 
-    A channel ``is_new`` unless it is among ``stored_ids``. It has the ``request_id`` and ``niche`` of its
-    earliest request, and the ``salts`` of all its requests.
+    A channel has the ``request_id`` and ``niche`` of its earliest request, the ``salts`` of all its
+    requests, and the names of the ``stored`` tables that it is ``known_to``. It ``is_new`` if none holds it,
+    or if an interrupted registration left it in the log but not in the catalog.
     """
     ensure_checkpoint_dir(requests.sparkSession)
+    earliest = F.min(F.struct("requested_at", "request_id", "niche"))
     wanted = (
         requests.where(F.isnotnull("channel_id"))
         .groupBy("channel_id")
-        .agg(F.min(F.struct("requested_at", "request_id", "niche")).alias("first"), F.collect_set("salt").alias("salts"))
-        .select("channel_id", "first.request_id", "first.niche", "salts")
+        .agg(earliest.alias("earliest"), F.collect_set("salt").alias("salts"))
+        .select("channel_id", "earliest.request_id", "earliest.niche", "salts")
         .checkpoint()
     )
+    ids_per_table = (rows.select("channel_id", F.lit(table).alias("table")) for table, rows in stored.items())
+    stored_ids = reduce(DataFrame.unionByName, ids_per_table)
+
     # A few requests shouldn't cost parsing every response and shuffling every stored id. With many, the
     # responses are reduced per channel first, because a join would gather an often polled one in one task.
     if wanted.count() <= BROADCAST_ROWS:
@@ -127,11 +143,14 @@ def look_up_creators(requests: DataFrame, responses: DataFrame, stored_ids: Data
         responses = responses.join(wanted_ids, F.col("request_key") == F.col("wanted_id"), "left_semi")
         stored_ids = stored_ids.join(wanted_ids, F.col("channel_id") == F.col("wanted_id"), "left_semi")
 
+    known = stored_ids.groupBy("channel_id").agg(F.collect_set("table").alias("known_to"))
+    is_logged = F.array_contains("known_to", "registration_log")
+    is_new = F.isnull("known_to") | (is_logged & ~F.array_contains("known_to", "creator_catalog"))
     found = (
         latest_channels(responses, for_registration=True)
         .join(wanted, "channel_id")
-        .join(stored_ids.distinct().withColumn("is_stored", F.lit(True)), "channel_id", "left")
-        .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", F.isnull("is_stored").alias("is_new"))
+        .join(known, "channel_id", "left")
+        .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", "known_to", is_new.alias("is_new"))
         .checkpoint()
     )
     return found, registration_videos(responses).join(found.where(F.col("is_new")), "channel_id", "left_semi")
@@ -140,12 +159,14 @@ def look_up_creators(requests: DataFrame, responses: DataFrame, stored_ids: Data
 def with_onboarding_features(channels: DataFrame, videos: DataFrame, as_of: datetime) -> DataFrame:
     """Add the features of new channels, each of which has a few videos at most.
 
-    Unlike in the feature job, a single video leaves the deviations null, and no videos leave ``videos_collected`` null.
+    Unlike in the feature job, a single video leaves the deviations null, and a channel without videos
+    gets stand-in measures and a null ``videos_collected``.
     """
     measured = with_age_and_size(channels, as_of).join(measure_small_channels(videos), "channel_id", "left")
-    has_no_videos = F.isnull("videos_collected")
-    overrides = {name: F.when(has_no_videos, value).otherwise(F.col(name)) for name, value in NO_VIDEO_OVERRIDES.items()}
-    return with_loyalty(measured).fillna({"channel_age_months": UNKNOWN_AGE, **NO_VIDEO_MEASURES}).withColumns(overrides)
+    no_videos = F.isnull("videos_collected")
+    overrides = {name: F.when(no_videos, value).otherwise(F.col(name)) for name, value in NO_VIDEO_OVERRIDES.items()}
+    filled = with_loyalty(measured).fillna({"channel_age_months": UNKNOWN_AGE, **NO_VIDEO_MEASURES})
+    return filled.withColumns(overrides)
 
 
 def store_new_creators(
@@ -154,8 +175,8 @@ def store_new_creators(
     """Add the new creators among resolved requests to the tables in ``tables_dir``, and return the channels found.
 
     Parquet has no transactions, so the order of the writes makes a restart safe. A creator enters the
-    log first and the catalog last. One that is in the log but not in the catalog is half written: it
-    counts as new again, and gets only the rows that it lacks. The tables must have one writer at a time.
+    log first and the catalog last. One that is in the log but not in the catalog is half written: when
+    its request is run again, it gets the rows that it lacks. The tables must have one writer at a time.
     """
     spark = requests.sparkSession
     stored = {}
@@ -164,27 +185,30 @@ def store_new_creators(
             spark.range(0).to(schema).write.parquet(f"{tables_dir}/{table}.parquet")
         stored[table] = spark.read.schema(schema).parquet(f"{tables_dir}/{table}.parquet")
 
-    collected = stored["channels"].join(stored["registration_log"], "channel_id", "left_anti")
-    stored_ids = collected.select("channel_id").unionByName(stored["creator_catalog"].select("channel_id"))
-    found, videos = look_up_creators(requests, responses, stored_ids)
+    creator_tables = {table: rows for table, rows in stored.items() if table != "videos"}
+    found, videos = look_up_creators(requests, responses, creator_tables)
     channels = found.where(F.col("is_new"))
-    if channels.isEmpty():
+    new_count, half_written_count = channels.agg(F.count("*"), F.count("known_to")).first()
+    logger.info("Registering %d creators, of which %d were half written", new_count, half_written_count)
+    if new_count == 0:
         return found
     videos = videos.checkpoint()
 
     # For the models, the channel's own video count stands in where no videos were collected.
-    features = with_onboarding_features(channels, videos, as_of).withColumns(
-        {"videos_added": F.zeroifnull("videos_collected"), "videos_collected": F.coalesce("videos_collected", "video_count")}
+    features = (
+        with_onboarding_features(channels, videos, as_of)
+        .withColumn("videos_added", F.zeroifnull("videos_collected"))
+        .withColumn("videos_collected", F.coalesce("videos_collected", "video_count"))
     )
     creators = with_predictions(features, models).withColumn("videos_collected", F.col("videos_added")).checkpoint()
 
-    is_resuming = not stored["registration_log"].join(channels, "channel_id", "left_semi").isEmpty()
-    additions = {"registration_log": creators, "videos": videos, "channels": creators, "creator_catalog": creators}
     for table, schema in STORED_TABLES.items():
-        rows = additions[table]
-        if is_resuming:
-            rows = rows.join(stored[table], videos.columns if table == "videos" else "channel_id", "left_anti")
-        rows.to(schema).write.mode("append").parquet(f"{tables_dir}/{table}.parquet")
+        rows, key = (videos, videos.columns) if table == "videos" else (creators, ["channel_id"])
+        if half_written_count > 0:
+            rows = rows.join(stored[table], key, "left_anti")
+        # to() picks the table's columns by name, and makes those null that the rows lack.
+        writer = rows.to(schema).write.mode("append").option(STAGING_NUMBER, secrets.randbits(31))
+        writer.parquet(f"{tables_dir}/{table}.parquet")
     return found
 
 
@@ -202,9 +226,10 @@ def onboarding_features(spark: SparkSession, data_dir: str, as_of: datetime = DE
     channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
 
-    stored_ids = channels.select("channel_id").unionByName(catalog.select("channel_id"))
-    found, videos = look_up_creators(resolve_requests(registrations, responses), responses, stored_ids)
-    return with_onboarding_features(found.where(F.col("is_new")), videos, as_of).select("channel_id", "title", *FEATURES)
+    requests = resolve_requests(registrations, responses)
+    found, videos = look_up_creators(requests, responses, {"channels": channels, "creator_catalog": catalog})
+    features = with_onboarding_features(found.where(F.col("is_new")), videos, as_of)
+    return features.select("channel_id", "title", *FEATURES)
 
 
 def append_registered_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -212,15 +237,20 @@ def append_registered_channels(spark: SparkSession, data_dir: str, output_dir: s
 
     The copy is made on the first run. The five columns that registration doesn't fill are null.
     """
-    path = f"{output_dir or new_folder(spark, 'channels')}/channels.parquet"
+    output_dir = output_dir or new_folder(spark, "channels")
     registrations = spark.read.schema(REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
-    spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet").write.mode("ignore").parquet(path)
 
-    stored_ids = spark.read.schema(CHANNELS).parquet(path).select("channel_id").unionByName(catalog.select("channel_id"))
-    found, _ = look_up_creators(resolve_requests(registrations, responses), responses, stored_ids)
-    found.where(F.col("is_new")).to(CHANNELS).write.mode("append").parquet(path)
+    path = f"{output_dir}/channels.parquet"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet").write.mode("errorifexists").parquet(path)
+    channels = spark.read.schema(CHANNELS).parquet(path)
+
+    requests = resolve_requests(registrations, responses)
+    found, _ = look_up_creators(requests, responses, {"channels": channels, "creator_catalog": catalog})
+    new_channels = found.where(F.col("is_new")).to(CHANNELS)
+    new_channels.write.mode("append").option(STAGING_NUMBER, secrets.randbits(31)).parquet(path)
     return spark.read.schema(CHANNELS).parquet(path)
 
 

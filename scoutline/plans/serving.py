@@ -137,16 +137,18 @@ def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequen
     campaigns, so only the best few of each such group can make any list. Only they are paired.
     """
     campaigns = campaigns.fillna(CAMPAIGN_DEFAULTS)
-    limits = campaigns.groupBy("niche").agg(F.collect_set("min_er").alias("ers"), F.collect_set("min_subs").alias("subs"))
+    limits = campaigns.groupBy("niche").agg(
+        F.collect_set("min_er").alias("er_limits"), F.collect_set("min_subs").alias("subs_limits")
+    )
     campaign_count, longest_list = campaigns.agg(F.count("*"), F.zeroifnull(F.max("top_n"))).first()
     if campaign_count <= BROADCAST_ROWS:
         campaigns, limits = F.broadcast(campaigns), F.broadcast(limits)
 
     cleared = {
-        "ers_cleared": F.size(F.filter("ers", lambda limit: limit <= F.col("engagement_pct"))),
-        "subs_cleared": F.size(F.filter("subs", lambda limit: limit <= F.col("subscriber_count"))),
+        "er_limits_cleared": F.size(F.filter("er_limits", lambda limit: limit <= F.col("engagement_pct"))),
+        "subs_limits_cleared": F.size(F.filter("subs_limits", lambda limit: limit <= F.col("subscriber_count"))),
     }
-    wanted = creators.join(limits, "niche").withColumns(cleared).drop("ers", "subs")
+    wanted = creators.join(limits, "niche").withColumns(cleared).drop("er_limits", "subs_limits")
 
     # With a literal limit on a rank, every task cuts each group down before the shuffle. The hash leads
     # the group's columns only because Spark sorts quickest by a number that tells the groups apart.
@@ -242,10 +244,10 @@ def campaign_candidates(
 ) -> DataFrame:
     """Every creator that passes one campaign's filters. ``min_er`` is in percent."""
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
-    settings = {"size_bands": F.lit(list(size_bands)).cast("array<string>"), "min_er": F.lit(min_er), "min_subs": F.lit(min_subs)}
     return (
         servable_creators(catalog)
-        .withColumns(settings)
+        .withColumn("size_bands", F.lit(list(size_bands)).cast("array<string>"))
+        .withColumns({"min_er": F.lit(min_er), "min_subs": F.lit(min_subs)})
         .where((F.col("niche") == niche) & meets_campaign_limits())
         .select("channel_id", "title", "size_band", "subscriber_count", "engagement_pct")
     )

@@ -61,7 +61,8 @@ WHERE (coalesce(len(size_bands), 0) = 0 OR list_contains(size_bands, size_band))
 """
 
 RECOMMEND_CREATORS = f"""
-SELECT campaign_id, (row_number() OVER (PARTITION BY campaign_id ORDER BY match_score DESC, channel_id))::INTEGER AS rank,
+SELECT campaign_id,
+       (row_number() OVER (PARTITION BY campaign_id ORDER BY match_score DESC, channel_id))::INTEGER AS rank,
        channel_id, title, size_band, match_score, match_tier, roi_name
 FROM ({CAMPAIGN_POOLS})
 QUALIFY rank <= coalesce(top_n, 20)
@@ -71,7 +72,8 @@ CAMPAIGN_SHORTLISTS = f"SELECT campaign_id, rank, channel_id, match_score FROM (
 
 EXPLAIN_RECOMMENDATIONS = f"""
 SELECT campaign_id, rank,
-       (row_number() OVER (PARTITION BY campaign_id, rank ORDER BY abs(attribution) DESC, feature))::INTEGER AS reason_no,
+       (row_number() OVER (PARTITION BY campaign_id, rank
+                           ORDER BY abs(attribution) DESC, feature))::INTEGER AS reason_no,
        channel_id, feature, feature_value, attribution
 FROM ({RECOMMEND_CREATORS}) JOIN ({EXPLAIN_MATCH}) USING (channel_id)
 QUALIFY reason_no <= 3

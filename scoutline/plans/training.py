@@ -42,6 +42,7 @@ from scoutline.schemas import (
     LABELS,
     MODEL_NAMES,
     MODEL_NODES,
+    SCORE_LOG,
     SCORED_CLASSES,
 )
 from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, progress_marker, write_file
@@ -129,8 +130,8 @@ def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, set
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    is_class = (F.col("label") == class_no).cast("double")
-    fitted = learner.fit(examples.select(is_class.alias("label"), array_to_vector("inputs").alias("features"), "weight"))
+    is_class = (F.col("label") == class_no).cast("double").alias("label")
+    fitted = learner.fit(examples.select(is_class, array_to_vector("inputs").alias("features"), "weight"))
 
     # PySpark shows an ensemble's nodes only in its saved form. MLlib gives the first tree full weight and
     # the later ones the step size, and their sum is half the log-odds. Its gains are per unit of weight.
@@ -188,7 +189,8 @@ def replay_rounds(examples: DataFrame, model: Model) -> DataFrame:
     largest, margins = F.greatest(*per_class), F.array(*per_class)
     loss = largest - margins[F.col("label")] + F.log(sum(F.exp(value - largest) for value in per_class))
     rounds = F.sequence(F.lit(1), F.lit(max(node["tree_no"] for node in model.nodes)))
-    return examples.withColumns(staged).withColumn("round", F.explode(rounds)).withColumns({"margins": margins, "loss": loss})
+    per_round = examples.withColumns(staged).withColumn("round", F.explode(rounds))
+    return per_round.withColumns({"margins": margins, "loss": loss})
 
 
 def with_early_stopping(curves: DataFrame, loss: str, patience: int) -> DataFrame:
@@ -213,7 +215,8 @@ def with_early_stopping(curves: DataFrame, loss: str, patience: int) -> DataFram
 def cross_validate(examples: DataFrame, codes: DataFrame, name: str, settings: BoostingSettings) -> DataFrame:
     """Replay on each fold of the train rows the model that was fitted on the other folds. Test rows take no part."""
     fold, numbers = F.col("fold"), range(settings.folds)
-    models = fit_models([examples.where(fold != number) for number in numbers], codes, name, settings.round_limit, settings)
+    other_folds = [examples.where(fold != number) for number in numbers]
+    models = fit_models(other_folds, codes, name, settings.round_limit, settings)
     replays = (replay_rounds(examples.where(fold == number), models[number]) for number in numbers)
     return reduce(DataFrame.unionByName, replays).withColumn("model", F.lit(name))
 
@@ -311,7 +314,8 @@ def evaluate_hold_out(
     """Log the test rows' predictions as a run, and write that run's evaluation tables and ``report.json``."""
     spark, run_dir, now = predictions.sparkSession, f"{output_dir}/{model.name}_training", datetime.now(UTC)
     run = {"run_name": F.lit(f"{model.name}-{now:%Y%m%d-%H%M%S}"), "scored_at": F.lit(now)}
-    predictions.where(F.col("split") == "test").withColumns(run).write.mode("overwrite").parquet(f"{run_dir}/score_log.parquet")
+    score_log = predictions.where(F.col("split") == "test").withColumns(run).to(SCORE_LOG)
+    score_log.write.mode("overwrite").parquet(f"{run_dir}/score_log.parquet")
 
     def write_table(job: Callable) -> None:
         job(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/{job.__name__}.parquet")

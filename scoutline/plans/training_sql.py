@@ -28,7 +28,8 @@ losses AS (
 searched AS (
     SELECT *, (min((log_loss, round)) OVER (PARTITION BY model ORDER BY round))[2] AS best_so_far FROM losses),
 stopped AS (
-    SELECT *, round <= coalesce(min(round) FILTER (round - best_so_far = 50) OVER (PARTITION BY model), round) AS reached
+    SELECT *,
+           round <= coalesce(min(round) FILTER (round - best_so_far = 50) OVER (PARTITION BY model), round) AS reached
     FROM searched)
 SELECT model, round, log_loss, reached, round = max(best_so_far) FILTER (reached) OVER (PARTITION BY model) AS is_best
 FROM stopped

@@ -20,7 +20,7 @@ TAGS_PER_VIDEO = 10
 VIDEOS_PER_CHANNEL = 30
 
 # A playlist with more pages than this is long: it is followed by joins instead of inside one row.
-MAX_GATHERED_PAGES = 128
+MAX_GATHERED_PAGES = 1_000
 # With more long playlists than this, they aren't singled out, and all playlists are followed by joins.
 MAX_LONG_PLAYLISTS = 10_000
 
@@ -329,14 +329,16 @@ def _follow_by_doubling(pages: DataFrame) -> DataFrame:
     Jumping from every reached page doubles the known part of a chain, and joining the jumps with
     themselves doubles the stride. A loop only leads to pages that were reached by a shorter way.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
-    key = ["playlist_id", "page_token"]
+    spark, key = pages.sparkSession, ["playlist_id", "page_token"]
+    folder = new_folder(spark, "playlists")
     pages = pages.select(*key, "page.*").checkpoint()
     reached = pages.where(F.col("page_token") == "").select(*key, F.lit(1).alias("page_no"), F.lit(0).alias("before"))
     jumps = pages.where(F.isnotnull("next_token")).select(
         *key, F.col("next_token").alias("target"), F.size("video_ids").cast("long").alias("items")
     )
 
+    # Each pass is written as tables. A checkpoint would keep Spark's estimate of a table's size, which
+    # every self-join squares, until just computing with that number stalls the job.
     stride = 1
     while True:
         landed = reached.join(jumps, key).select(
@@ -345,21 +347,21 @@ def _follow_by_doubling(pages: DataFrame) -> DataFrame:
             (F.col("page_no") + stride).alias("page_no"),
             (F.col("before") + F.col("items")).alias("before"),
         )
-        reached = (
-            reached.unionByName(landed)
-            .groupBy(*key)
-            .agg(F.min("page_no").alias("page_no"), F.min("before").alias("before"))
-            .checkpoint()
-        )
+        shortest = [F.min("page_no").alias("page_no"), F.min("before").alias("before")]
+        reached = reached.unionByName(landed).groupBy(key).agg(*shortest)
         stride *= 2
+        reached.write.parquet(f"{folder}/reached-{stride}")
+        reached = spark.read.schema(reached.schema).parquet(f"{folder}/reached-{stride}")
         if reached.where(F.col("page_no") == stride).isEmpty():
             break
-        onward = jumps.toDF("playlist_id", "target", "onward_target", "onward_items")
+
         jumps = (
-            jumps.join(onward, ["playlist_id", "target"])
-            .select(*key, F.col("onward_target").alias("target"), (F.col("items") + F.col("onward_items")).alias("items"))
-            .checkpoint()
+            jumps.join(jumps.toDF("playlist_id", "target", "next_target", "next_items"), ["playlist_id", "target"])
+            .withColumns({"target": F.col("next_target"), "items": F.col("items") + F.col("next_items")})
+            .select(*key, "target", "items")
         )
+        jumps.write.parquet(f"{folder}/jumps-{stride}")
+        jumps = spark.read.schema(jumps.schema).parquet(f"{folder}/jumps-{stride}")
 
     return (
         reached.join(pages, key)

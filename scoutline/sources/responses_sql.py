@@ -116,7 +116,8 @@ chain AS (
     WHERE page_token = chain.next_token AND page_token NOT IN visited)
 SELECT playlist_id, (row_number() OVER (PARTITION BY playlist_id ORDER BY page_no, place))::INTEGER AS position,
        page_no, item ->> '$.contentDetails.videoId' AS video_id
-FROM (SELECT playlist_id, len(visited)::INTEGER AS page_no, generate_subscripts(items, 1) AS place, unnest(items) AS item
+FROM (SELECT playlist_id, len(visited)::INTEGER AS page_no,
+             generate_subscripts(items, 1) AS place, unnest(items) AS item
       FROM chain)
 """
 

@@ -49,7 +49,7 @@ REQUESTS_PER_CHANNEL = 4
 
 
 def read_roster_files(spark: SparkSession, roster_dir: str) -> DataFrame:
-    """The numbered lines of all CSV files below a folder. A long file is read by several tasks."""
+    """The numbered lines of all CSV files below a folder. Each line must be a whole record."""
     text = spark.read.text(roster_dir, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     # Spark reports paths URL-encoded but leaves plus signs, which decoding would turn into spaces.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -61,7 +61,8 @@ def read_roster_files(spark: SparkSession, roster_dir: str) -> DataFrame:
         F.lit(1).alias("lines"),
     )
     file_order = ["split_start", "read_order"]
-    counted = with_running_totals(slice_in_order(lines, ["file_path"], file_order), ["file_path"], file_order, ["lines"])
+    sliced = slice_in_order(lines, ["file_path"], file_order)
+    counted = with_running_totals(sliced, ["file_path"], file_order, ["lines"])
     return counted.select("file_path", F.col("lines_so_far").cast("int").alias("line_no"), "line")
 
 

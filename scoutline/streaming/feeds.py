@@ -45,18 +45,15 @@ def last_finished_batch(spark: SparkSession, table_dir: str) -> int:
     raise FileNotFoundError(f"No batch has been stored in {table_dir} yet")
 
 
-def current_channel_rows(spark: SparkSession, table_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Each channel's row in a table that ``upsert_channel_rows`` keeps, after a given batch or the newest."""
-    last = last_finished_batch(spark, table_dir) if batch_id is None else batch_id
-    folders = [f"{table_dir}/batch_id={number}" for number in range(last - last % WHOLE_TABLE_EVERY, last + 1)]
-    return (
-        spark.read.option("basePath", table_dir)
-        .parquet(*folders)
-        .groupBy("channel_id")
-        .agg(F.max_by(F.struct("*"), "batch_id").alias("current"))
-        .select("current.*")
-        .drop("batch_id")
-    )
+def _rows_up_to(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
+    """The last whole table and the changes after it, up to a batch. Each row has its ``batch_id``."""
+    batch_ids = range(batch_id - batch_id % WHOLE_TABLE_EVERY, batch_id + 1)
+    return spark.read.option("basePath", table_dir).parquet(*(f"{table_dir}/batch_id={number}" for number in batch_ids))
+
+
+def _newest_per_channel(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("channel_id").agg(F.max_by(F.struct("*"), "batch_id").alias("row"))
+    return newest.select("row.*").drop("batch_id")
 
 
 def upsert_channel_rows(changed: DataFrame, batch_id: int, table_dir: str) -> None:
@@ -66,14 +63,16 @@ def upsert_channel_rows(changed: DataFrame, batch_id: int, table_dir: str) -> No
     only its changes, in a folder of its own, and now and then the whole table, so that reading stays
     cheap. Earlier folders are never touched, and a replayed batch just writes its folder again.
     """
-    rows = changed.persist()
+    rows = changed
     if batch_id > 0 and batch_id % WHOLE_TABLE_EVERY == 0:
-        earlier = current_channel_rows(changed.sparkSession, table_dir, batch_id - 1)
-        rows = earlier.join(changed, "channel_id", "left_anti").unionByName(changed)
-    try:
-        rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-    finally:
-        changed.unpersist()
+        earlier = _rows_up_to(changed.sparkSession, table_dir, batch_id - 1)
+        rows = _newest_per_channel(earlier.unionByName(changed.withColumn("batch_id", F.lit(batch_id))))
+    rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+
+def current_channel_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each channel's current row in a table that ``upsert_channel_rows`` keeps."""
+    return _newest_per_channel(_rows_up_to(spark, table_dir, last_finished_batch(spark, table_dir)))
 
 
 # Streams of responses and videos
@@ -88,7 +87,7 @@ def ingest_channels(
     trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep each channel's newest valid response, in whatever order they land. See ``current_channel_rows``."""
-    responses = spark.readStream.schema(API_RESPONSES).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    responses = spark.readStream.load(landing_dir, "parquet", API_RESPONSES, maxFilesPerTrigger=files_per_batch)
     return (
         latest_channels(responses)
         .drop("playlist_id")
@@ -109,7 +108,7 @@ def ingest_videos(
     trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append the items of each valid video response to a Parquet table, once, however often it is delivered."""
-    responses = spark.readStream.schema(API_RESPONSES).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    responses = spark.readStream.load(landing_dir, "parquet", API_RESPONSES, maxFilesPerTrigger=files_per_batch)
 
     # Unlike a batch's, a stream's de-duplication sends all copies of a response to one task. Those that
     # lie close together are therefore dropped where they are read.
@@ -141,7 +140,7 @@ def track_engagement(
     trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep each channel's totals, engagement and posting rate while videos land. See ``current_channel_rows``."""
-    videos = spark.readStream.schema(VIDEOS).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    videos = spark.readStream.load(landing_dir, "parquet", VIDEOS, maxFilesPerTrigger=files_per_batch)
     totals = channel_totals(videos).select(
         "channel_id",
         "video_rows",
@@ -178,7 +177,7 @@ def maintain_shortlists(
 
     A creator that has left a list can never return to it, so the previous lists are all the state needed.
     """
-    creators = spark.readStream.schema(CREATOR_CATALOG).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    creators = spark.readStream.load(landing_dir, "parquet", CREATOR_CATALOG, maxFilesPerTrigger=files_per_batch)
     campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path)
     models = load_models(spark, models_dir, ["match"])
     best_first = Window.partitionBy("campaign_id").orderBy(F.desc("match_score"), "channel_id")
@@ -222,14 +221,19 @@ def register_arrivals(
     The tables are the stream's memory: a late, repeated or replayed request finds its creator there and
     is refused. Each batch sees the responses that have landed by then.
     """
-    requests = spark.readStream.schema(REGISTRATIONS).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    requests = spark.readStream.load(landing_dir, "parquet", REGISTRATIONS, maxFilesPerTrigger=files_per_batch)
     models = load_models(spark, models_dir)
 
     def register(arrivals: DataFrame, _: int) -> None:
         responses = spark.read.schema(API_RESPONSES).parquet(responses_path)
         store_new_creators(resolve_requests(arrivals, responses), responses, models, tables_dir, as_of)
 
-    return requests.writeStream.foreachBatch(register).option("checkpointLocation", progress_dir).trigger(**trigger).start()
+    return (
+        requests.writeStream.foreachBatch(register)
+        .option("checkpointLocation", progress_dir)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def registered_creators(spark: SparkSession, tables_dir: str) -> DataFrame:

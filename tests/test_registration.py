@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoutline.plans import registration
 from scoutline.plans.registration_sql import APPEND_REGISTERED_CHANNELS, ONBOARDING_FEATURES, REGISTER_CREATORS
 from scoutline.sources.responses_sql import FLATTEN_VIDEOS_ONLINE
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, write_rows
 
 TABLES_AFTER_REGISTRATION = {
     "registration_log": f"""
@@ -57,6 +57,13 @@ def test_a_restart_finishes_half_written_creators(spark, odd_dir, tables_dir, st
     assert_each_creator_is_stored_once(spark, tables_dir, odd_dir)
 
 
+def test_task_output_left_by_a_killed_run_is_not_committed(spark, odd_dir, tables_dir):
+    leftover = f"{tables_dir}/videos.parquet/_temporary/0/task_0_0000_m_000000/leftover.parquet"
+    write_rows(leftover, "videos", [{"video_id": "left over"}])
+    registration.register_creators(spark, odd_dir, tables_dir)
+    assert_each_creator_is_stored_once(spark, tables_dir, odd_dir)
+
+
 def test_absent_tables_are_created(spark, odd_dir, tmp_path):
     registered = registration.register_creators(spark, odd_dir, str(tmp_path)).where(F.col("status") == "registered")
 

@@ -108,9 +108,10 @@ def test_playlists_followed_by_joins_are_the_same(spark, odd_dir, monkeypatch, m
     assert_same_rows(responses.playlist_entries(spark, odd_dir), run_sql(responses_sql.PLAYLIST_ENTRIES, odd_dir))
 
 
-def test_a_long_chain_that_loops_is_followed_once(spark, tmp_path):
+@pytest.mark.parametrize("pages", [300, responses.MAX_GATHERED_PAGES + 24], ids=["in one row", "by joins"])
+def test_a_long_chain_that_loops_is_followed_once(spark, tmp_path, pages):
     draw = random.Random(1)
-    tokens = ["", *map(str, draw.sample(range(10_000), 299))]
+    tokens = ["", *map(str, draw.sample(range(10_000), pages - 1))]
     landed, expected = [response(-1, "playlist_items", "UU1", [{}], page_token="unreached")], []
     for page_no, (token, next_token) in enumerate(zip(tokens, [*tokens[1:], tokens[100]]), 1):
         video_ids = [f"v{draw.randrange(50)}" for _ in range(draw.randrange(3))]
