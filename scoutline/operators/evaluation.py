@@ -331,6 +331,12 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str, max_error: float
 # Calibration
 
 
+def _brier_score(probability: Column) -> Column:
+    """The mean squared difference between probability and outcome, over counted positives and negatives."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    return F.sum(positives * (1 - probability) ** 2 + negatives * probability**2) / F.sum(positives + negatives)
+
+
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted probability against the observed rate, in equal bins. An edge belongs to the lower bin."""
     score_log = spark.read.schema(SCORE_LOG).parquet(f"{data_dir}/score_log.parquet")
@@ -437,9 +443,6 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         raise RuntimeError(f"Platt scaling didn't converge in {PLATT_MAX_PASSES} passes")
 
-    def brier_score(probability: Column) -> Column:
-        return F.sum(positives * (1 - probability) ** 2 + negatives * probability**2) / (matches + others)
-
     slope = F.col("slope") / F.col("radius")
     return (
         _apply_fits(points, fits, are_few)
@@ -448,8 +451,8 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
             (matches + others).alias("creators"),
             F.max(slope).alias("slope"),
             F.max(F.col("intercept") - slope * F.col("centre")).alias("intercept"),
-            brier_score(score).alias("brier_before"),
-            brier_score(F.col("calibrated")).alias("brier_after"),
+            _brier_score(score).alias("brier_before"),
+            _brier_score(F.col("calibrated")).alias("brier_after"),
         )
     )
 
@@ -519,7 +522,7 @@ def class_metrics(score_log: DataFrame, model: str) -> DataFrame:
             F.sum("chosen").alias("chosen"),
             F.array(*(F.sum(name) for name in confusions)).alias("predicted_as"),
             *ranking_metrics(),
-            _brier_score(F.col("threshold"), positives, negatives).alias("brier"),
+            _brier_score(F.col("threshold")).alias("brier"),
         )
         .withColumn("hits", F.get("predicted_as", "class_no"))
         .withColumns(_threshold_metrics(F.col("hits"), F.col("chosen"), F.col("support")))

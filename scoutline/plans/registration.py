@@ -86,24 +86,31 @@ def resolve_requests(registrations: DataFrame, responses: DataFrame) -> DataFram
     """One row per request, with the ``channel_id`` that its input names directly or through a search for a handle."""
     typed = F.col("channel_input")
     is_id = typed.startswith("UC")
+    handle = F.when(~is_id & (typed != ""), F.regexp_replace(typed, r"\A@+", ""))
     requests = registrations.distinct().withColumns(
         {
             "kind": F.when(is_id, "id").when(typed != "", "handle").otherwise("empty"),
             "given_id": F.when(is_id, typed),
-            "handle": F.when(~is_id & (typed != ""), F.regexp_replace(typed, r"\A@+", "")),
+            "handle": handle,
             "salt": F.pmod(F.xxhash64("request_id"), F.lit(SALTS)),
         }
     )
 
+    # A few requests shouldn't cost parsing and shuffling every search.
+    searches = responses.where(F.col("endpoint") == "search")
+    if registrations.count() <= BROADCAST_ROWS:
+        asked = F.broadcast(registrations.select(handle.alias("request_key")))
+        searches = searches.join(asked, "request_key", "left_semi")
     first_hit = F.get("document.items", 0)["snippet"]["channelId"]
-    searches = (
-        parse_bodies(responses.where(F.col("endpoint") == "search"), SEARCH_ITEM)
+    hits = (
+        parse_bodies(searches, SEARCH_ITEM)
         .where(F.isnotnull("document.items"))
         .groupBy(F.col("request_key").alias("handle"))
         .agg(F.max_by(first_hit, F.struct("fetched_at", "response_id")).alias("found_id"))
     )
+
     # A large share of the requests can have the same handle, or none, so it is looked up once per salt in use.
-    answers = requests.select("handle", "salt").distinct().join(searches, "handle")
+    answers = requests.select("handle", "salt").distinct().join(hits, "handle")
     return requests.join(answers, ["handle", "salt"], "left").select(
         "request_id",
         "kind",

@@ -133,14 +133,16 @@ def _responses(draw):
         return details if draw.random() < 0.02 else {"id": f"v{draw.randrange(45)}", **details}
 
     def page():
-        items = [{"contentDetails": _some_of(draw, videoId=f"v{draw.randrange(45)}")} for _ in range(draw.choice([0, 14]))]
+        details = [_some_of(draw, videoId=f"v{draw.randrange(45)}") for _ in range(draw.choice([0, 14]))]
+        items = [{"contentDetails": entry} for entry in details]
         return {"items": items, **_some_of(draw, nextPageToken=draw.choice(["", "a", "b", "c", "d", "e", "lost"]))}
 
     asked = []
     for number, channel_id in enumerate(CHANNEL_IDS):
         asked += [("channels", channel_id, "", {"items": [channel(number), channel(0)]}) for _ in range(number % 4)]
         batches = 60 if number == 23 else number % 3
-        asked += [("videos", channel_id, "", {"items": [video() for _ in range(1 + number % 5)]}) for _ in range(batches)]
+        for _ in range(batches):
+            asked.append(("videos", channel_id, "", {"items": [video() for _ in range(1 + number % 5)]}))
         asked += [("playlist_items", f"UU{number % 9}", token, page()) for token in draw.sample(["", *"abcde"], 4)]
         hits = [{"snippet": _some_of(draw, channelId=channel_id)}, {"snippet": {"channelId": "UC0"}}]
         asked.append(("search", draw.choice(["", "ann", "Ann", "bo", "cy", "a@b", "UC3"]), "", {"items": hits}))
@@ -161,7 +163,9 @@ def _channels(draw):
         {
             "channel_id": channel_id,
             **{name: _or_null(draw, draw.choice(TEXTS)) for name in ("title", "description", "custom_url", "keywords")},
-            **{name: _or_null(draw, draw.choice(COUNTS)) for name in ("subscriber_count", "total_views", "video_count")},
+            "subscriber_count": _or_null(draw, draw.choice(COUNTS)),
+            "total_views": _or_null(draw, draw.choice(COUNTS)),
+            "video_count": _or_null(draw, draw.choice(COUNTS)),
             "country": draw.choice([None, "Unknown", "NA", "US"]),
             "created_at": _or_null(draw, at(draw.choice([-30_000.5, 1_463.5, 1_464, 1_464.5, 9_000]))),
             "hidden_subscriber_count": _or_null(draw, False),
@@ -257,7 +261,8 @@ def _campaigns(draw):
 
 
 def _registrations(draw):
-    inputs = [None, "", "@", "@@ann", "ann", "@Ann", " @bo", "@bo", "cy", "@a@b", "@UC3", "UC", "UCunheard", *CHANNEL_IDS]
+    handles = ["@", "@@ann", "ann", "@Ann", " @bo", "@bo", "cy", "@a@b", "@UC3"]
+    inputs = [None, "", *handles, "UC", "UCunheard", *CHANNEL_IDS]
     return [
         {
             "request_id": number,

@@ -120,7 +120,9 @@ def test_job_agrees_with_sql(spark, data_dir, empty_dir, job):
     assert_same_rows(job(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("other", [{"a": [1, 2], "b": [0.5, 0.1000001]}, {"a": [1, 2], "b": [0.5, None]}, {"a": [1, 1], "b": [0.5, 0.1]}])
+@pytest.mark.parametrize(
+    "other", [{"a": [1, 2], "b": [0.5, 0.1000001]}, {"a": [1, 2], "b": [0.5, None]}, {"a": [1, 1], "b": [0.5, 0.1]}]
+)
 def test_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):
         assert_same_rows(pa.table({"a": [2, 1], "b": [0.1, 0.5]}), pa.table(other))

@@ -49,7 +49,8 @@ def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, odd_dir, t
 def test_collects_from_csv_files_and_skips_unreadable_ones(spark, odd_dir, tmp_path):
     known_id = run_sql(FLATTEN_CHANNELS, odd_dir)["channel_id"][0].as_py()
     (tmp_path / "lists").mkdir()
-    (tmp_path / "lists" / "Money.csv").write_text(f'\ufeffchannelId,title\r\n{known_id},"A, B"\r\nUCgone,C\r\n', "utf-8")
+    roster = f'﻿channelId,title\r\n{known_id},"A, B"\r\nUCgone,C\r\n'
+    (tmp_path / "lists" / "Money.csv").write_bytes(roster.encode())
     # Made-up bytes that aren't UTF-8.
     (tmp_path / "lists" / "broken.csv").write_bytes(b"channelId\n\xff\xfe\n")
 

@@ -28,7 +28,7 @@ def match_run(run_name, labelled_scores):
 
 def cells(matrix):
     """One (actual, predicted) pair per creator that a confusion matrix counts."""
-    return [(row, column) for row, counts in enumerate(matrix) for column, count in enumerate(counts) for _ in range(count)]
+    return [cell for cell, count in np.ndenumerate(matrix) for _ in range(count)]
 
 
 def test_four_scores_worked_by_hand(spark, tmp_path):
@@ -36,7 +36,8 @@ def test_four_scores_worked_by_hand(spark, tmp_path):
 
     (report,) = rows_of(evaluation.match_evaluation_report(spark, data_dir))
 
-    assert [report[name] for name in ("roc_auc", "average_precision", "brier")] == pytest.approx([0.75, 5 / 6, 0.158125])
+    figures = [report[name] for name in ("roc_auc", "average_precision", "brier")]
+    assert figures == pytest.approx([0.75, 5 / 6, 0.158125])
     assert (report["auc_grade"], report["brier_grade"]) == ("GOOD", "GOOD")
     assert evaluation.best_threshold(spark, data_dir).collect() == [("run", 0.8, 0.5, 0.0, 0.5)]
 
@@ -62,7 +63,8 @@ def test_band_report_is_written_as_nested_json(spark, tmp_path):
     evaluation.roi_evaluation_report(spark, write_tables(tmp_path, score_log=run), str(tmp_path))
 
     (report,) = read_json_lines(tmp_path / "roi_reports")
-    figures = [report["metrics"][name] for name in ("accuracy", "macro_precision", "macro_recall", "macro_f1", "weighted_f1")]
+    names = ["accuracy", "macro_precision", "macro_recall", "macro_f1", "weighted_f1"]
+    figures = [report["metrics"][name] for name in names]
     assert figures == pytest.approx([0.935644, 0.936070, 0.913812, 0.923703, 0.935507], abs=1e-6)
     assert report["confusion_matrix"] == matrix
     per_band = {band["band_name"]: band["f1"] for band in report["bands"]}
@@ -108,7 +110,8 @@ def test_platt_scaling_reaches_the_least_cross_entropy(spark, tmp_path, difficul
     unfit = {"flat", "only matches", "no matches", "unlabelled", "near zero"}
     assert set(fits) == {row["run_name"] for row in difficult_log} - unfit
     for name, fit in fits.items():
-        rows = {row["channel_id"]: (row["match_quality"], row["match_score"]) for row in difficult_log if row["run_name"] == name}
+        run = [row for row in difficult_log if row["run_name"] == name]
+        rows = {row["channel_id"]: (row["match_quality"], row["match_score"]) for row in run}
         labels, scores = np.array([row for row in rows.values() if None not in row]).T
         limited = np.clip(scores, 1e-6, 1 - 1e-6)
         x = np.log(limited / (1 - limited))
@@ -127,7 +130,8 @@ def test_platt_scaling_reaches_the_least_cross_entropy(spark, tmp_path, difficul
 @given(st.lists(st.lists(st.integers(-5, 5) | st.integers(0, 10**12), min_size=1, max_size=40), min_size=1, max_size=6))
 def test_sliced_quantiles_equal_numpy(spark, groups):
     shares = [0.0, 0.25, 0.5, 0.9, 1.0]
-    rows = spark.createDataFrame([(key, value) for key, values in enumerate(groups) for value in values], "key int, value long")
+    pairs = [(key, value) for key, values in enumerate(groups) for value in values]
+    rows = spark.createDataFrame(pairs, "key int, value long")
     sliced = slice_in_order(rows.groupBy("key", "value").count(), ["key"], ["value"])
     quantiles = F.array(*(exact_quantile("value", "count", share) for share in shares))
 

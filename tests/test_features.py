@@ -122,10 +122,16 @@ def test_approximate_medians_stay_within_their_error(spark, tmp_path, large_chan
 def test_approximate_profile_stays_within_its_errors(spark, tmp_path):
     draw = random.Random(4)
     catalog = [
-        {"channel_id": str(number), "avg_views": draw.lognormvariate(0, 4), "total_views": number, "video_count": number % 3}
+        {
+            "channel_id": str(number),
+            "avg_views": draw.lognormvariate(0, 4),
+            "total_views": number,
+            "video_count": number % 3,
+        }
         for number in range(60_000)
     ]
-    catalog += [{"channel_id": "a", "posts_per_week": -2.5}, {"channel_id": "b", "posts_per_week": 4.0, "avg_likes": 0.0}]
+    catalog.append({"channel_id": "a", "posts_per_week": -2.5})
+    catalog.append({"channel_id": "b", "posts_per_week": 4.0, "avg_likes": 0.0})
 
     profile = keyed(profiling.approx_feature_profile(spark, write_tables(tmp_path, creator_catalog=catalog)), "feature")
 
@@ -153,7 +159,8 @@ def test_refresh_leaves_other_creators_untouched_and_can_be_repeated(spark, odd_
         features.refresh_changed_features(spark, odd_dir, f"{tmp_path}/new", features_path)
 
     once = features.refresh_changed_features(spark, odd_dir, f"{tmp_path}/new", features_path)
-    twice = features.refresh_changed_features(spark, odd_dir, f"{tmp_path}/newer", f"{tmp_path}/new/creator_catalog.parquet")
+    refreshed_path = f"{tmp_path}/new/creator_catalog.parquet"
+    twice = features.refresh_changed_features(spark, odd_dir, f"{tmp_path}/newer", refreshed_path)
 
     assert {row["refreshed"] for row in expected} == {True, False}
     titles = {row["channel_id"]: row["title"] if row["refreshed"] else "as stored" for row in expected}

@@ -66,7 +66,9 @@ def test_number_of_passes_through_python(plan_of, job, passes):
     assert plan.count("Python") == plan.count("ArrowEvalPython") == passes
 
 
-@pytest.mark.parametrize("job", [responses.flatten_channels, responses.flatten_videos, responses.playlist_entries], ids=name_of)
+@pytest.mark.parametrize(
+    "job", [responses.flatten_channels, responses.flatten_videos, responses.playlist_entries], ids=name_of
+)
 def test_bodies_are_parsed_once_and_only_for_their_endpoint(plan_of, job):
     plan = plan_of(job)
     assert plan.count("from_json") == 1
@@ -86,7 +88,9 @@ def test_scans_read_only_what_is_needed(plan_of, job, columns):
     assert re.findall(r"ReadSchema: struct<(.*)>", plan_of(job)) == [columns]
 
 
-@pytest.mark.parametrize("job", [serving.recommend_creators, features.recent_videos, responses.flatten_videos_online], ids=name_of)
+@pytest.mark.parametrize(
+    "job", [serving.recommend_creators, features.recent_videos, responses.flatten_videos_online], ids=name_of
+)
 def test_rankings_are_cut_before_each_shuffle(plan_of, job):
     plan = plan_of(job)
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == len(re.findall(r"Window \[", plan)) > 0

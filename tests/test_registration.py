@@ -68,8 +68,10 @@ def test_absent_tables_are_created(spark, odd_dir, tmp_path):
     registered = registration.register_creators(spark, odd_dir, str(tmp_path)).where(F.col("status") == "registered")
 
     for table in ("channels", "creator_catalog"):
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}.parquet").select("channel_id"), registered.select("channel_id"))
-    assert spark.read.parquet(f"{tmp_path}/videos.parquet").count() == registered.agg(F.sum("videos_added")).first()[0] > 0
+        stored = spark.read.parquet(f"{tmp_path}/{table}.parquet")
+        assert_same_rows(stored.select("channel_id"), registered.select("channel_id"))
+    videos_added = sum(row["videos_added"] for row in rows_of(registered))
+    assert spark.read.parquet(f"{tmp_path}/videos.parquet").count() == videos_added > 0
 
 
 def test_requests_too_many_to_broadcast_get_the_same_answers(spark, odd_dir, tables_dir, monkeypatch, set_conf):

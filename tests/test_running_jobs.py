@@ -32,7 +32,8 @@ def test_options_reach_the_job(spark, odd_dir, tmp_path, main):
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, odd_dir, tmp_path, main):
-    main(["track_engagement", f"{odd_dir}/videos.parquet", f"{tmp_path}/table", f"{tmp_path}/progress", "--files-per-batch", "1"])
+    folders = [f"{odd_dir}/videos.parquet", f"{tmp_path}/table", f"{tmp_path}/progress"]
+    main(["track_engagement", *folders, "--files-per-batch", "1"])
     assert_same_rows(current_channel_rows(spark, f"{tmp_path}/table"), run_sql(ENGAGEMENT_TOTALS, odd_dir))
 
 
@@ -62,5 +63,6 @@ def test_a_cluster_never_gets_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         ensure_checkpoint_dir(SimpleNamespace(sparkContext=context, conf={}))
 
-    assert ensure_checkpoint_dir(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
+    assert ensure_checkpoint_dir(configured) == "/shared"
     context.setCheckpointDir.assert_called_once_with("/shared")

@@ -125,7 +125,8 @@ def test_absent_features_are_zero_but_video_count_stands_in(spark, odd_dir, tmp_
 
     (row,) = rows_of(scoring.serving_matrix(spark, str(tmp_path)))
 
-    assert row == {"channel_id": "UC1", **dict.fromkeys(FEATURES, 0), "size_band": 2, "video_count": 7, "videos_collected": 7}
+    given = {"channel_id": "UC1", "size_band": 2, "video_count": 7, "videos_collected": 7}
+    assert row == dict.fromkeys(FEATURES, 0) | given
 
 
 def test_codes_too_many_to_inline_are_joined(spark, odd_dir, monkeypatch):
@@ -153,7 +154,8 @@ def test_a_bundle_keeps_its_feature_order_even_when_saved_over_itself(spark, odd
     assert list(match.features) == FEATURES[::-1]
     expected = run_sql(scoring_sql.SCORE_CREATORS, odd_dir).select(["channel_id", "match_score"])
     assert_same_rows(scored.select(expected.column_names), expected)
-    assert_same_rows(explanation.explain_match(spark, odd_dir, str(bundle)), run_sql(explanation_sql.EXPLAIN_MATCH, odd_dir))
+    explained = explanation.explain_match(spark, odd_dir, str(bundle))
+    assert_same_rows(explained, run_sql(explanation_sql.EXPLAIN_MATCH, odd_dir))
 
 
 def test_a_missing_or_incomplete_bundle_is_an_error(spark, odd_dir, bundle, stop_at_write):

@@ -133,7 +133,13 @@ def test_any_text_survives_csv_and_a_second_export_adds_nothing(spark, tmp_path)
     texts = [*pieces, *("".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in range(1_500)), "x" * 200_000]
     times = [datetime(year, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC) for year in (1901, 1969, 2025, 9999)]
     videos = [
-        {"video_id": text, "title": text, "tags": [text, ""], "view_count": 2**63 - 1, "published_at": draw.choice(times)}
+        {
+            "video_id": text,
+            "title": text,
+            "tags": [text, ""],
+            "view_count": 2**63 - 1,
+            "published_at": draw.choice(times),
+        }
         for text in texts
     ]
     channels = [{"channel_id": str(number), "description": text, "niche": text} for number, text in enumerate(texts)]
@@ -155,7 +161,8 @@ def test_foreign_csv_binds_by_name_and_never_replaces_a_table(spark, tmp_path):
         "NaN,v2,x,many,yesterday,,NA\n"
     )
 
-    videos = keyed(csv_tables.import_csv_table(spark, f"{tmp_path}/data", "videos", f"{tmp_path}/videos.csv"), "video_id")
+    imported = csv_tables.import_csv_table(spark, f"{tmp_path}/data", "videos", f"{tmp_path}/videos.csv")
+    videos = keyed(imported, "video_id")
 
     columns = ["like_count", "view_count", "published_at", "tags", "title", "channel_id"]
     assert [videos["v1"][name] for name in columns] == [7400, 2**53 + 1, at(0), ["a", "b"], 'two\n"lines"', None]

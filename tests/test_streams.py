@@ -57,7 +57,8 @@ def test_an_unfinished_batch_is_not_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         feeds.current_channel_rows(spark, str(tmp_path))
     for batch_id in range(2):
-        feeds.upsert_channel_rows(spark.createDataFrame([("UC1", batch_id)], ["channel_id", "value"]), batch_id, str(tmp_path))
+        changed = spark.createDataFrame([("UC1", batch_id)], ["channel_id", "value"])
+        feeds.upsert_channel_rows(changed, batch_id, str(tmp_path))
     (tmp_path / "batch_id=1" / "_SUCCESS").unlink()
     assert feeds.current_channel_rows(spark, str(tmp_path)).collect() == [("UC1", 0)]
 

@@ -31,14 +31,16 @@ def area_under_roc(rows, is_positive, score):
 def labelled_catalog(band_sizes):
     bands = [band for band, size in enumerate(band_sizes) for _ in range(size)] + [None] * 3
     return [
-        {"channel_id": f"UC{number:05}", "roi_band": band, "match_quality": band and 1} for number, band in enumerate(bands)
+        {"channel_id": f"UC{number:05}", "roi_band": band, "match_quality": band and 1}
+        for number, band in enumerate(bands)
     ]
 
 
 @pytest.mark.parametrize("band_sizes", [(44, 961, 1), (1, 4, 1), (3, 3, 3), (0, 0, 1), (0, 0, 0)])
 def test_split_keeps_class_shares_exactly(spark, tmp_path, band_sizes):
     catalog = labelled_catalog(band_sizes)
-    split = keyed(preparation.stratified_split(spark, write_tables(tmp_path, creator_catalog=catalog)), "target", "channel_id")
+    data_dir = write_tables(tmp_path, creator_catalog=catalog)
+    split = keyed(preparation.stratified_split(spark, data_dir), "target", "channel_id")
 
     total = sum(band_sizes)
     assert len(split) == 2 * total
@@ -58,7 +60,8 @@ def test_draws_are_random_but_depend_only_on_the_seed(spark, tmp_path, set_conf)
     catalog = labelled_catalog((1_000, 1_000, 1_000))
     in_order = write_tables(tmp_path / "in order", creator_catalog=catalog)
     shuffled = write_tables(tmp_path / "shuffled", creator_catalog=random.Random(0).sample(catalog, len(catalog)))
-    split, sample = preparation.stratified_split(spark, in_order).toArrow(), preparation.fixed_sample(spark, in_order).toArrow()
+    split = preparation.stratified_split(spark, in_order).toArrow()
+    sample = preparation.fixed_sample(spark, in_order).toArrow()
 
     set_conf("spark.sql.shuffle.partitions", "9")
     assert_same_rows(preparation.stratified_split(spark, shuffled), split)
@@ -85,7 +88,8 @@ def test_early_stopping_ignores_what_comes_after_the_stop(spark):
 
     last_reached = marked.where(F.col("reached")).groupBy("model").count()
     assert dict(last_reached.collect()) == {"stops": 4, "recovers": 4, "flat": 3}
-    assert sorted(marked.where(F.col("is_best")).select("model", "round").collect()) == [("flat", 1), ("recovers", 3), ("stops", 2)]
+    best = marked.where(F.col("is_best")).select("model", "round")
+    assert sorted(best.collect()) == [("flat", 1), ("recovers", 3), ("stops", 2)]
 
 
 def test_exported_trees_predict_what_mllib_predicts(spark, odd_dir, tmp_path, monkeypatch):
@@ -96,7 +100,8 @@ def test_exported_trees_predict_what_mllib_predicts(spark, odd_dir, tmp_path, mo
 
     (model,) = training.fit_models([examples], codes, "match", 3, settings)
 
-    by_mllib = GBTClassificationModel.load(f"{tmp_path}/ensemble").transform(examples.withColumn("features", array_to_vector("inputs")))
+    vectors = examples.withColumn("features", array_to_vector("inputs"))
+    by_mllib = GBTClassificationModel.load(f"{tmp_path}/ensemble").transform(vectors)
     expected = by_mllib.select("channel_id", vector_to_array("probability")[1].alias("match_score"))
     assert_same_rows(scoring.with_predictions(examples, [model]).select(expected.columns), expected)
     labels = Counter(row["match_quality"] for row in odd_tables()["creator_catalog"])
@@ -142,7 +147,8 @@ def test_match_model_ranks_held_out_creators_well(spark, sample_dir, tmp_path):
 
     labelled = spark.read.parquet(f"{sample_dir}/creator_catalog.parquet").where(F.isnotnull("match_quality"))
     rescored = scoring.with_predictions(labelled, scoring.load_models(spark, f"{tmp_path}/models", ["match"]))
-    assert_same_rows(rescored.select("channel_id", "match_quality", "match_score"), predictions.drop("split", "predicted"))
+    expected = predictions.drop("split", "predicted")
+    assert_same_rows(rescored.select(expected.columns), expected)
 
     report = json.loads((tmp_path / "match_training" / "report.json").read_text())
     assert report["metrics"]["roc_auc"] == pytest.approx(area)
@@ -169,7 +175,8 @@ def test_return_model_ranks_held_out_creators_well(spark, sample_dir, tmp_path):
 
     labelled = spark.read.parquet(f"{sample_dir}/creator_catalog.parquet").where(F.isnotnull("roi_band"))
     rescored = scoring.with_predictions(labelled, scoring.load_models(spark, f"{tmp_path}/models", ["roi"]))
-    assert_same_rows(rescored.select("channel_id", "roi_band", *BAND_PROBABILITIES), predictions.drop("split", "predicted"))
+    expected = predictions.drop("split", "predicted")
+    assert_same_rows(rescored.select(expected.columns), expected)
 
     report = json.loads((tmp_path / "roi_training" / "report.json").read_text())
     assert [band["roc_auc"] for band in report["bands"]] == pytest.approx(areas)
