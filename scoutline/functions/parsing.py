@@ -13,8 +13,8 @@ ISO_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})"
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number as a double. An exponent and outer spaces are allowed."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def parse_time(text: Column) -> Column:

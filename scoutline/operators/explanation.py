@@ -324,6 +324,8 @@ def rank_partners(points: DataFrame) -> DataFrame:
     spreads = F.stddev_pop("partner_value") * F.stddev_pop("attribution")
     correlation = F.when(span < CONSTANT_SPAN, 0.0).otherwise(F.covar_pop("partner_value", "attribution") / spreads)
     names = F.lit(FEATURES)
+    # Equal strengths can differ in their last digits with the order of summing, which mustn't decide a tie.
+    strongest_first = Window.partitionBy("feature").orderBy(F.round("strength", 10).desc(), "partner")
     return (
         ordered.join(F.broadcast(parts), ["place", "part"])
         .withColumn("run", run)
@@ -333,7 +335,7 @@ def rank_partners(points: DataFrame) -> DataFrame:
         .groupBy(F.get(names, "place").alias("feature"), F.get(names, "partner_place").alias("partner"))
         .agg(F.sum(F.abs("correlation")).alias("strength"))
         .where(F.col("partner") != F.col("feature"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("strength"), "partner")))
+        .withColumn("rank", F.row_number().over(strongest_first))
     )
 
 
@@ -390,6 +392,9 @@ def explain_models(
     output_dir = output_dir or new_folder(spark, "explanation")
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
     match, roi = load_models(spark, models_dir or data_dir)
+    # A small catalog is read by few tasks, but 96 rows per creator are work enough for all cores.
+    if catalog.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        catalog = catalog.repartition(spark.sparkContext.defaultParallelism, "channel_id")
 
     vector = ["channel_id", "class_no", "base_value", "inputs", "attributions"]
     match_vectors = with_attributions(catalog, match).select(vector).checkpoint()

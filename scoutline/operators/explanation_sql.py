@@ -1,11 +1,11 @@
 """The results of the explanation jobs, stated in plain DuckDB SQL. The tests compare the jobs with it."""
 
-from scoutline.operators.scoring_sql import INPUTS_OF, SCORE_CREATORS
+from scoutline.operators.scoring_sql import MODEL_INPUTS, SCORE_CREATORS
 
 # Shapley's own formula, leaf by leaf. The features on a leaf's path are the bits of a number, so that
 # both the intervals that a creator meets and a coalition of known features are such numbers.
 ATTRIBUTIONS = f"""
-WITH RECURSIVE inputs AS MATERIALIZED ({INPUTS_OF.format(creators="creator_catalog")}),
+WITH RECURSIVE inputs AS MATERIALIZED ({MODEL_INPUTS}),
 leaves AS MATERIALIZED (SELECT *, row_number() OVER () AS leaf FROM model_nodes WHERE left_no < 0),
 climb AS (
     SELECT leaf, model, class_no, tree_no, node_no, cover,
@@ -116,7 +116,7 @@ correlations AS (
     FROM runs JOIN points ON points.channel_id = runs.channel_id AND points.feature <> runs.feature
     GROUP BY runs.feature, points.feature, run)
 SELECT feature, partner, sum(correlation) AS strength,
-       (row_number() OVER (PARTITION BY feature ORDER BY strength DESC, partner))::INTEGER AS rank
+       (row_number() OVER (PARTITION BY feature ORDER BY round(strength, 10) DESC, partner))::INTEGER AS rank
 FROM correlations
 GROUP BY feature, partner
 """

@@ -203,7 +203,7 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric feature in one scan, with sketches whose size doesn't depend on the catalog's.
 
-    The quartiles are off by about 0.15% in rank at worst, and the distinct counts have a standard error of 0.8%.
+    A quartile is rarely off by more than 0.15% in rank, and the distinct counts have a standard error of 0.8%.
     """
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
     fingerprint = F.when(F.isnotnull("value"), F.xxhash64("value"))

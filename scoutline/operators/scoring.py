@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.functions.large_groups import BROADCAST_ROWS
 from scoutline.schemas import (
     BAND_NAMES,
     BAND_PROBABILITIES,
@@ -157,9 +158,13 @@ def with_inputs(
         sources.setdefault("videos_collected", "video_count")
 
     some_codes = codes.take(MAX_INLINE_CODES + 1)
+    can_inline = len(some_codes) <= MAX_INLINE_CODES
+    if not can_inline and codes.count() <= BROADCAST_ROWS:
+        codes = F.broadcast(codes)
+
     for name in (name for name in TEXT_FEATURES if name in given):
         category = F.coalesce(name, F.lit(missing_category))
-        if len(some_codes) <= MAX_INLINE_CODES:
+        if can_inline:
             # Spark folds this into a constant map, which is far quicker to build than one literal per entry.
             known = json.dumps({code.category: code.code for code in some_codes if code.feature == name})
             sources[name] = F.try_element_at(F.from_json(F.lit(known), "map<string, int>"), category)

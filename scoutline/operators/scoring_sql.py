@@ -14,21 +14,26 @@ ENCODED_FEATURES = ", ".join(
 
 SERVING_MATRIX = f"SELECT channel_id, {ENCODED_FEATURES} FROM creator_catalog"
 
-INPUTS_OF = f"""
+MODEL_INPUTS = f"""
 SELECT channel_id, unnest({FEATURES}) AS feature, unnest([{", ".join(FEATURES)}]) AS feature_value
-FROM (SELECT channel_id, {ENCODED_FEATURES} FROM {{creators}})
+FROM ({SERVING_MATRIX})
 """
 
 LEAVES_OF = f"""
-WITH RECURSIVE inputs AS MATERIALIZED ({INPUTS_OF}),
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS creator, channel_id, [{", ".join(FEATURES)}] AS inputs
+    FROM (SELECT channel_id, {ENCODED_FEATURES} FROM {{creators}})),
+nodes AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY model, class_no, tree_no) AS tree, list_position({FEATURES}, feature) AS place
+    FROM model_nodes),
 walk AS (
-    SELECT channel_id, model, class_no, tree_no, node_no
-    FROM (SELECT channel_id, 0 AS node_no FROM {{creators}}) JOIN model_nodes USING (node_no)
+    SELECT creator, unnest((SELECT list(DISTINCT tree) FROM nodes)) AS tree, 0 AS node_no FROM vectors
     UNION ALL
-    SELECT channel_id, model, class_no, tree_no, if(feature_value <= threshold, left_no, right_no)
-    FROM walk JOIN model_nodes USING (model, class_no, tree_no, node_no) JOIN inputs USING (channel_id, feature))
+    SELECT creator, tree, if(inputs[place] <= threshold, left_no, right_no)
+    FROM walk JOIN nodes USING (tree, node_no) JOIN vectors USING (creator)
+    WHERE left_no >= 0)
 SELECT channel_id, model, class_no, tree_no, leaf_value
-FROM walk JOIN model_nodes USING (model, class_no, tree_no, node_no)
+FROM walk JOIN nodes USING (tree, node_no) JOIN vectors USING (creator)
 WHERE left_no < 0
 """
 

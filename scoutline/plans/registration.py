@@ -25,7 +25,7 @@ from scoutline.schemas import (
     REGISTRATIONS,
     VIDEOS,
 )
-from scoutline.sources.responses import SEARCH_ITEM, latest_channels, parse_bodies, registration_videos
+from scoutline.sources.responses import SEARCH_ITEM, parse_bodies, registration_channels, registration_videos
 from scoutline.storage import ensure_checkpoint_dir, exists, new_folder
 
 logger = logging.getLogger(__name__)
@@ -154,7 +154,7 @@ def look_up_creators(
     is_logged = F.array_contains("known_to", "registration_log")
     is_new = F.isnull("known_to") | (is_logged & ~F.array_contains("known_to", "creator_catalog"))
     found = (
-        latest_channels(responses, for_registration=True)
+        registration_channels(responses)
         .join(wanted, "channel_id")
         .join(known, "channel_id", "left")
         .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", "known_to", is_new.alias("is_new"))

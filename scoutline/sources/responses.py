@@ -119,67 +119,80 @@ def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 # Channels
 
 
-def latest_channels(responses: DataFrame, for_registration: bool = False) -> DataFrame:
-    """Each channel as its latest valid response describes it. Also works on a stream.
-
-    Collection gets the columns of the channel table and the uploads' ``playlist_id``. Registration gets
-    the whole description and a ``thumbnail``, and takes no response without a title.
-    """
-    answers = (
+def channel_observations(responses: DataFrame) -> DataFrame:
+    """One row per delivery of a valid channel response, from its first item. A missing title is still null."""
+    urls = [F.nullif(f"item.snippet.thumbnails.{size}.url", F.lit("")) for size in ("default", "medium", "high")]
+    return (
         parse_bodies(responses.where(F.col("endpoint") == "channels"), CHANNEL_ITEM)
         .where(F.size("document.items") > 0)
         .withColumn("item", F.get("document.items", 0))
         .where(_is_valid_channel(F.col("item")))
-        .select("response_id", "request_key", "fetched_at", "item.*")
-        .withColumns(
-            {
-                "description": F.col("snippet.description"),
-                "custom_url": F.col("snippet.customUrl"),
-                "created_at": F.col("snippet.publishedAt"),
-                "subscriber_count": F.col("statistics.subscriberCount").try_cast("long"),
-                "total_views": F.col("statistics.viewCount").try_cast("long"),
-                "video_count": F.col("statistics.videoCount").try_cast("long"),
-            }
-        )
-    )
-    if for_registration:
-        answers = answers.where(F.isnotnull("snippet.title"))
-        urls = [F.nullif(f"snippet.thumbnails.{size}.url", F.lit("")) for size in ("default", "medium", "high")]
-        defaults = {"thumbnail": ""}
-        channel = F.struct(
-            "snippet.title",
-            "subscriber_count",
-            "total_views",
-            "video_count",
-            "snippet.country",
-            "description",
-            "created_at",
-            "custom_url",
-            F.coalesce(*urls).alias("thumbnail"),
-        )
-    else:
-        defaults = {"hidden_subscriber_count": False, "keywords": ""}
-        channel = F.struct(
-            "snippet.title",
-            F.substring("description", 1, CHANNEL_DESCRIPTION_LENGTH).alias("description"),
-            "custom_url",
-            "snippet.country",
-            "created_at",
-            "subscriber_count",
-            "total_views",
-            "video_count",
-            F.col("statistics.hiddenSubscriberCount").alias("hidden_subscriber_count"),
-            "brandingSettings.channel.keywords",
+        .select(
+            "response_id",
+            F.col("request_key").alias("channel_id"),
+            "item.snippet.title",
+            "item.snippet.description",
+            F.col("item.snippet.customUrl").alias("custom_url"),
+            "item.snippet.country",
+            parse_time(F.col("item.snippet.publishedAt")).alias("created_at"),
+            F.col("item.statistics.subscriberCount").try_cast("long").alias("subscriber_count"),
+            F.col("item.statistics.viewCount").try_cast("long").alias("total_views"),
+            F.col("item.statistics.videoCount").try_cast("long").alias("video_count"),
+            F.col("item.statistics.hiddenSubscriberCount").alias("hidden_subscriber_count"),
+            "item.brandingSettings.channel.keywords",
             F.col("fetched_at").alias("collected_at"),
-            F.col("contentDetails.relatedPlaylists.uploads").alias("playlist_id"),
+            F.col("item.contentDetails.relatedPlaylists.uploads").alias("playlist_id"),
+            F.coalesce(*urls).alias("thumbnail"),
         )
+        .fillna("", ["description", "custom_url", "keywords", "thumbnail"])
+        .fillna(0, ["subscriber_count", "total_views", "video_count"])
+        .fillna({"country": "Unknown", "hidden_subscriber_count": False})
+    )
+
+
+def latest_channels(responses: DataFrame) -> DataFrame:
+    """Each channel as last observed, with the ``playlist_id`` of its uploads. Also works on a stream."""
+    channel = F.struct(
+        F.coalesce("title", F.lit("")).alias("title"),
+        F.substring("description", 1, CHANNEL_DESCRIPTION_LENGTH).alias("description"),
+        "custom_url",
+        "country",
+        "created_at",
+        "subscriber_count",
+        "total_views",
+        "video_count",
+        "hidden_subscriber_count",
+        "keywords",
+        "collected_at",
+        "playlist_id",
+    )
+    return (
+        channel_observations(responses)
+        .groupBy("channel_id")
+        .agg(F.max_by(channel, F.struct("collected_at", "response_id")).alias("latest"))
+        .select("channel_id", "latest.*")
+    )
+
+
+def registration_channels(responses: DataFrame) -> DataFrame:
+    """Each channel as last observed with a title, with its whole description and its first usable thumbnail."""
+    channel = F.struct(
+        "title",
+        "subscriber_count",
+        "total_views",
+        "video_count",
+        "country",
+        "description",
+        "created_at",
+        "custom_url",
+        "thumbnail",
+    )
     return (
-        answers.groupBy(F.col("request_key").alias("channel_id"))
-        .agg(F.max_by(channel, F.struct("fetched_at", "response_id")).alias("latest"))
+        channel_observations(responses)
+        .where(F.isnotnull("title"))
+        .groupBy("channel_id")
+        .agg(F.max_by(channel, F.struct("collected_at", "response_id")).alias("latest"))
         .select("channel_id", "latest.*")
-        .withColumn("created_at", parse_time(F.col("created_at")))
-        .fillna({"title": "", "description": "", "custom_url": "", "country": "Unknown", **defaults})
-        .fillna(0)
     )
 
 
@@ -192,7 +205,7 @@ def flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_channels_online(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel as registration shows it: with a title, its whole description and a thumbnail."""
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
-    return latest_channels(responses, for_registration=True)
+    return registration_channels(responses)
 
 
 # Videos

@@ -134,16 +134,15 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def listed_channels(entries: DataFrame) -> DataFrame:
     """One row per channel among parsed lines, from its first line, with its ``source_file`` and ``niche``."""
-    details = ["title", "country", "published_at", "subscriber_count", "view_count", "video_count"]
+    in_file_order = Window.partitionBy("channel_id").orderBy("file_path", "line_no")
     niches = F.map_from_arrays(F.lit(list(FILE_NICHES)), F.lit(list(FILE_NICHES.values())))
     return (
-        entries.groupBy("channel_id")
-        .agg(F.min_by(F.struct("file_path", *details), F.struct("file_path", "line_no")).alias("first"))
-        .where(F.isnotnull("channel_id"))
-        .select("channel_id", "first.*")
+        # With a literal limit on the rank, every task keeps one line per channel before the shuffle.
+        entries.withColumn("rank", F.row_number().over(in_file_order))
+        .where((F.col("rank") == 1) & F.isnotnull("channel_id"))
         .withColumn("source_file", F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", ""))
         .withColumn("niche", F.coalesce(F.try_element_at(niches, "source_file"), F.lower("source_file")))
-        .drop("file_path")
+        .drop("file_path", "line_no", "rank")
     )
 
 
