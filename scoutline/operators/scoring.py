@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import BROADCAST_ROWS
+from scoutline.functions.parsing import parse_number
 from scoutline.schemas import (
     BAND_NAMES,
     BAND_PROBABILITIES,
@@ -28,6 +29,7 @@ from scoutline.schemas import (
     MODEL_CODES,
     MODEL_NAMES,
     MODEL_NODES,
+    NUMERIC_FEATURES,
     SCORE_LOG,
     SCORED_CLASSES,
     TEXT_FEATURES,
@@ -59,6 +61,10 @@ class Model:
     features: Sequence[str] = tuple(FEATURES)
     missing_category: str | None = None
 
+    @property
+    def rounds(self) -> int:
+        return max(node["tree_no"] for node in self.nodes)
+
     def trees(self, class_no: int) -> list[list[dict]]:
         """A class's trees in the order of their rounds, as plain data that any executor can unpickle.
 
@@ -149,13 +155,13 @@ def with_inputs(
 ) -> DataFrame:
     """Add ``inputs``, the array of a creator's features as doubles. Features bind by name.
 
-    A text feature becomes its code. Null numbers, null or unknown categories and absent columns are 0,
-    except that ``video_count`` stands in for an absent ``videos_collected`` column.
+    A text feature becomes its code. Null or unreadable numbers, null or unknown categories and absent
+    columns are 0, except that ``video_count`` stands in for an absent ``videos_collected`` column.
     """
-    zero, given = F.lit(0.0), creators.columns
-    sources = {name: name for name in given}
-    if "video_count" in given:
-        sources.setdefault("videos_collected", "video_count")
+    zero, given = F.lit(0.0), dict(creators.dtypes)
+    numbers = [name for name in NUMERIC_FEATURES if name in given]
+    sources = {name: parse_number(F.col(name)) if given[name] == "string" else name for name in numbers}
+    sources.setdefault("videos_collected", sources.get("video_count", zero))
 
     some_codes = codes.take(MAX_INLINE_CODES + 1)
     can_inline = len(some_codes) <= MAX_INLINE_CODES

@@ -33,10 +33,12 @@ logger = logging.getLogger(__name__)
 # The age in months of a channel without a creation date.
 UNKNOWN_AGE = 24.0
 
-# The features of a registered creator without videos. They stand in for missing measures.
-NO_VIDEO_MEASURES = {
+# The features of a registered creator without videos, whatever its channel's age and subscribers.
+NO_VIDEO_FEATURES = {
+    "channel_age_months": UNKNOWN_AGE,
     "avg_views": 0.0,
     "median_views": 0.0,
+    "std_views": 0.0,
     "total_video_views": 0,
     "avg_likes": 0.0,
     "total_likes": 0,
@@ -44,18 +46,13 @@ NO_VIDEO_MEASURES = {
     "total_comments": 0,
     "avg_engagement_rate": 0.01,
     "median_engagement_rate": 0.01,
+    "er_stability": 0.1,
+    "view_stability": 0.1,
     "view_consistency": 0.5,
     "posts_per_week": 0.0,
     "subscriber_view_ratio": 0.01,
-    "er_band": "low",
-}
-# These too, but they can also be null or known for other reasons, so they are set rather than filled in.
-NO_VIDEO_OVERRIDES = {
-    "std_views": 0.0,
-    "er_stability": 0.1,
-    "view_stability": 0.1,
-    "channel_age_months": UNKNOWN_AGE,
     "size_band": "nano",
+    "er_band": "low",
 }
 
 REGISTERED_CHANNEL_COLUMNS = [
@@ -171,9 +168,8 @@ def with_onboarding_features(channels: DataFrame, videos: DataFrame, as_of: date
     """
     measured = with_age_and_size(channels, as_of).join(measure_small_channels(videos), "channel_id", "left")
     no_videos = F.isnull("videos_collected")
-    overrides = {name: F.when(no_videos, value).otherwise(F.col(name)) for name, value in NO_VIDEO_OVERRIDES.items()}
-    filled = with_loyalty(measured).fillna({"channel_age_months": UNKNOWN_AGE, **NO_VIDEO_MEASURES})
-    return filled.withColumns(overrides)
+    stand_ins = {name: F.when(no_videos, value).otherwise(F.col(name)) for name, value in NO_VIDEO_FEATURES.items()}
+    return with_loyalty(measured).fillna(UNKNOWN_AGE, "channel_age_months").withColumns(stand_ins)
 
 
 def store_new_creators(
@@ -272,8 +268,9 @@ def register_creators(
 ) -> DataFrame:
     """Register the requested creators, and answer every request as 'registered', 'refused' or 'not_found'.
 
-    The creators are added to the channel, video and catalog tables in ``tables_dir``, and absent tables
-    are created. Without a ``tables_dir`` this is a trial run on copies of the data folder's tables.
+    The creators are added to the channel, video and catalog tables in ``tables_dir``, which must be
+    folders and are created if absent. Without a ``tables_dir``, this is a trial run on copies of the
+    data folder's tables.
     """
     ensure_checkpoint_dir(spark)
     registrations = spark.read.schema(REGISTRATIONS).parquet(requests_path or f"{data_dir}/registrations.parquet")

@@ -20,7 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import BROADCAST_ROWS, with_running_totals
-from scoutline.operators import evaluation
+from scoutline.operators.evaluation import (
+    calibration_bins,
+    match_evaluation_report,
+    pr_curve,
+    ranking_metrics,
+    roc_curve,
+    roi_evaluation_report,
+    roi_roc_curves,
+    score_histograms,
+    sliced_thresholds,
+)
 from scoutline.operators.features import DEFAULT_AS_OF, build_creator_features
 from scoutline.operators.preparation import FOLDS, MISSING_CATEGORY, SEED, fit_category_codes, weigh_classes, with_split
 from scoutline.operators.scoring import (
@@ -188,7 +198,7 @@ def replay_rounds(examples: DataFrame, model: Model) -> DataFrame:
 
     largest, margins = F.greatest(*per_class), F.array(*per_class)
     loss = largest - margins[F.col("label")] + F.log(sum(F.exp(value - largest) for value in per_class))
-    rounds = F.sequence(F.lit(1), F.lit(max(node["tree_no"] for node in model.nodes)))
+    rounds = F.sequence(F.lit(1), F.lit(model.rounds))
     per_round = examples.withColumns(staged).withColumn("round", F.explode(rounds))
     return per_round.withColumns({"margins": margins, "loss": loss})
 
@@ -244,15 +254,16 @@ def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSetting
 
     match, roi = _run_side_by_side(spark, [partial(validate, name) for name in MODEL_NAMES])
 
+    # The match model has one exact ROC curve for every round and fold.
     curve = ["model", "round", "fold"]
     scores = match.withColumns(
         {"actual": F.col("label"), "class_no": F.lit(1), "probability": 1 / (1 + F.exp(-F.get("margins", 1)))}
     )
-    thresholds = evaluation.sliced_thresholds(scores, curve)
+    thresholds = sliced_thresholds(scores, curve)
     areas = (
         with_running_totals(thresholds, curve, [F.desc("threshold")], ["positives", "negatives"])
         .groupBy(curve)
-        .agg(*evaluation.ranking_metrics())
+        .agg(*ranking_metrics())
         .groupBy("model", "round")
         .agg(F.avg("roc_auc").alias("mean_auc"))
     )
@@ -308,35 +319,22 @@ def search_and_fit(catalog: DataFrame, name: str, settings: BoostingSettings) ->
     return examples, model
 
 
-def evaluate_hold_out(
-    predictions: DataFrame, model: Model, settings: BoostingSettings, output_dir: str, table_jobs: Sequence[Callable]
-) -> None:
-    """Log the test rows' predictions as a run, and write that run's evaluation tables and ``report.json``."""
-    spark, run_dir, now = predictions.sparkSession, f"{output_dir}/{model.name}_training", datetime.now(UTC)
-    run = {"run_name": F.lit(f"{model.name}-{now:%Y%m%d-%H%M%S}"), "scored_at": F.lit(now)}
-    score_log = predictions.where(F.col("split") == "test").withColumns(run).to(SCORE_LOG)
-    score_log.write.mode("overwrite").parquet(f"{run_dir}/score_log.parquet")
-
-    def write_table(job: Callable) -> None:
-        job(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/{job.__name__}.parquet")
-
-    def write_report() -> None:
-        report_job = evaluation.match_evaluation_report if model.name == "match" else evaluation.roi_evaluation_report
-        report_job(spark, run_dir, run_dir)
-        report = json.loads(spark.read.text(f"{run_dir}/{model.name}_reports").first().value)
-        gains = gain_importance(spark, output_dir, f"{output_dir}/models/{model.name}/nodes").orderBy("rank")
-        report["gain_importance"] = {row.feature: row.total_gain for row in gains.take(len(FEATURES))}
-        report["training"] = {
-            "finished_at": now.isoformat(),
-            "train_rows": predictions.count() - report["creators"],
-            "test_rows": report["creators"],
-            "features": len(FEATURES),
-            "rounds": max(node["tree_no"] for node in model.nodes),
-            "settings": asdict(settings),
-        }
-        write_file(spark, f"{run_dir}/report.json", json.dumps(report, indent=2))
+def write_report(predictions: DataFrame, model: Model, settings: BoostingSettings, output_dir: str) -> None:
+    """Write a run's ``report.json``: its evaluation report, with the gain importances and how it was trained."""
+    spark, run_dir = predictions.sparkSession, f"{output_dir}/{model.name}_training"
+    report = json.loads(spark.read.text(f"{run_dir}/{model.name}_reports").first().value)
 
-    _run_side_by_side(spark, [write_report, *(partial(write_table, job) for job in table_jobs)])
+    gains = gain_importance(spark, output_dir, nodes_path=f"{output_dir}/models/{model.name}/nodes")
+    report["gain_importance"] = {row.feature: row.total_gain for row in gains.orderBy("rank").take(len(FEATURES))}
+    report["training"] = {
+        "finished_at": datetime.now(UTC).isoformat(),
+        "train_rows": predictions.count() - report["creators"],
+        "test_rows": report["creators"],
+        "features": len(FEATURES),
+        "rounds": model.rounds,
+        "settings": asdict(settings),
+    }
+    write_file(spark, f"{run_dir}/report.json", json.dumps(report, indent=2))
 
 
 def train_match_model(
@@ -348,6 +346,7 @@ def train_match_model(
     precision-recall, calibration and histogram tables go into ``match_training``.
     """
     output_dir = output_dir or new_folder(spark, "training")
+    run_dir = f"{output_dir}/match_training"
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
 
     examples, model = search_and_fit(catalog, "match", settings)
@@ -360,11 +359,22 @@ def train_match_model(
         "match_score",
         (F.col("match_score") >= MATCH_THRESHOLD).cast("int").alias("predicted"),
     )
-    predictions.write.mode("overwrite").parquet(f"{output_dir}/match_training/predictions.parquet")
-    predictions = spark.read.schema(predictions.schema).parquet(f"{output_dir}/match_training/predictions.parquet")
+    predictions.write.mode("overwrite").parquet(f"{run_dir}/predictions.parquet")
+    predictions = spark.read.schema(predictions.schema).parquet(f"{run_dir}/predictions.parquet")
 
-    tables = [evaluation.roc_curve, evaluation.pr_curve, evaluation.calibration_bins, evaluation.score_histograms]
-    evaluate_hold_out(predictions, model, settings, output_dir, tables)
+    # The test rows are logged as a run of their own, which is what the evaluation jobs read.
+    run = {"run_name": F.lit(f"match-{datetime.now(UTC):%Y%m%d-%H%M%S}"), "scored_at": F.current_timestamp()}
+    score_log = predictions.where(F.col("split") == "test").withColumns(run).to(SCORE_LOG)
+    score_log.write.mode("overwrite").parquet(f"{run_dir}/score_log.parquet")
+    evaluations = [
+        lambda: match_evaluation_report(spark, run_dir, output_dir=run_dir),
+        lambda: roc_curve(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/roc_curve.parquet"),
+        lambda: pr_curve(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/pr_curve.parquet"),
+        lambda: calibration_bins(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/calibration_bins.parquet"),
+        lambda: score_histograms(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/score_histograms.parquet"),
+    ]
+    _run_side_by_side(spark, evaluations)
+    write_report(predictions, model, settings, output_dir)
     return predictions
 
 
@@ -377,6 +387,7 @@ def train_roi_model(
     calibration and histogram tables go into ``roi_training``.
     """
     output_dir = output_dir or new_folder(spark, "training")
+    run_dir = f"{output_dir}/roi_training"
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
 
     examples, model = search_and_fit(catalog, "roi", settings)
@@ -389,12 +400,25 @@ def train_roi_model(
         *BAND_PROBABILITIES,
         F.col("predicted_band").alias("predicted"),
     )
-    predictions.write.mode("overwrite").parquet(f"{output_dir}/roi_training/predictions.parquet")
-    predictions = spark.read.schema(predictions.schema).parquet(f"{output_dir}/roi_training/predictions.parquet")
-
-    logged = predictions.withColumn("roi_probabilities", F.array(*BAND_PROBABILITIES))
-    tables = [evaluation.roi_roc_curves, evaluation.calibration_bins, evaluation.score_histograms]
-    evaluate_hold_out(logged, model, settings, output_dir, tables)
+    predictions.write.mode("overwrite").parquet(f"{run_dir}/predictions.parquet")
+    predictions = spark.read.schema(predictions.schema).parquet(f"{run_dir}/predictions.parquet")
+
+    # The test rows are logged as a run of their own, which is what the evaluation jobs read.
+    run = {
+        "run_name": F.lit(f"roi-{datetime.now(UTC):%Y%m%d-%H%M%S}"),
+        "scored_at": F.current_timestamp(),
+        "roi_probabilities": F.array(*BAND_PROBABILITIES),
+    }
+    score_log = predictions.where(F.col("split") == "test").withColumns(run).to(SCORE_LOG)
+    score_log.write.mode("overwrite").parquet(f"{run_dir}/score_log.parquet")
+    evaluations = [
+        lambda: roi_evaluation_report(spark, run_dir, output_dir=run_dir),
+        lambda: roi_roc_curves(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/roi_roc_curves.parquet"),
+        lambda: calibration_bins(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/calibration_bins.parquet"),
+        lambda: score_histograms(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/score_histograms.parquet"),
+    ]
+    _run_side_by_side(spark, evaluations)
+    write_report(predictions, model, settings, output_dir)
     return predictions
 
 
@@ -412,10 +436,12 @@ def raw_to_recommendations(
     output_dir = output_dir or new_folder(spark, "recommendations")
     marker = progress_marker(spark, [f"{data_dir}/channels.parquet", f"{data_dir}/videos.parquet"], as_of, settings)
 
+    # Features and labels.
     if not exists(spark, f"{output_dir}/creator_catalog.parquet/{marker}"):
         build_creator_features(spark, data_dir, output_dir, as_of)
         write_file(spark, f"{output_dir}/creator_catalog.parquet/{marker}")
 
+    # Both models, with their reports.
     def train(name: str, job: Callable) -> None:
         if not exists(spark, f"{output_dir}/models/{name}/nodes/{marker}"):
             job(spark, output_dir, output_dir, settings)
@@ -423,6 +449,7 @@ def raw_to_recommendations(
 
     _run_side_by_side(spark, [partial(train, "match", train_match_model), partial(train, "roi", train_roi_model)])
 
+    # The recommendations, each with the number of candidates that its campaign had.
     creators = servable_creators(spark.read.schema(CREATOR_CATALOG).parquet(f"{output_dir}/creator_catalog.parquet"))
     campaigns = spark.read.schema(CAMPAIGNS).parquet(f"{data_dir}/campaigns.parquet").fillna(CAMPAIGN_DEFAULTS)
     pool_sizes = (

@@ -129,6 +129,12 @@ def test_absent_features_are_zero_but_video_count_stands_in(spark, odd_dir, tmp_
     assert row == dict.fromkeys(FEATURES, 0) | given
 
 
+def test_numbers_given_as_text_are_read_or_zero(spark, odd_dir):
+    creator = spark.createDataFrame([("12.5", "many")], ["subscriber_count", "total_views"])
+    codes = spark.read.parquet(f"{odd_dir}/model_codes.parquet")
+    assert scoring.with_inputs(creator, codes).first().inputs == [12.5] + [0] * 23
+
+
 def test_codes_too_many_to_inline_are_joined(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_INLINE_CODES", 3)
     assert_same_rows(scoring.score_creators(spark, odd_dir), run_sql(scoring_sql.SCORE_CREATORS, odd_dir))
