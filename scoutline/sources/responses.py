@@ -5,6 +5,8 @@ they are passed over, and of the good ones the latest wins. The winner is picked
 each task forwards one row per key even for a channel that is polled all the time.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -278,11 +280,11 @@ def flatten_videos_online(spark: SparkSession, data_dir: str, per_channel: int =
 # Playlists
 
 
-def follow_playlists(responses: DataFrame) -> DataFrame:
+def follow_playlists(responses: DataFrame, last_position: float = math.inf) -> DataFrame:
     """One row per item on each playlist's chain of pages, with its ``position`` and ``page_no`` from 1.
 
     A chain starts at the page with the empty token. It ends at a token that is missing, names no page,
-    or names a page already visited.
+    or names a page already visited. Only the items up to ``last_position`` are wanted.
     """
     answers = responses.where(F.col("endpoint") == "playlist_items").withColumnRenamed("request_key", "playlist_id")
     page = F.struct(
@@ -304,11 +306,14 @@ def follow_playlists(responses: DataFrame) -> DataFrame:
         .take(MAX_LONG_PLAYLISTS + 1)
     )
     if not long_playlists:
-        return _follow_in_one_row(pages)
-    if len(long_playlists) > MAX_LONG_PLAYLISTS:
-        return _follow_by_doubling(pages)
-    is_long = F.col("playlist_id").isin([playlist.playlist_id for playlist in long_playlists])
-    return _follow_in_one_row(pages.where(~is_long)).unionByName(_follow_by_doubling(pages.where(is_long)))
+        entries = _follow_in_one_row(pages)
+    elif len(long_playlists) > MAX_LONG_PLAYLISTS:
+        entries = _follow_by_doubling(pages, last_position)
+    else:
+        is_long = F.col("playlist_id").isin([playlist.playlist_id for playlist in long_playlists])
+        long_entries = _follow_by_doubling(pages.where(is_long), last_position)
+        entries = _follow_in_one_row(pages.where(~is_long)).unionByName(long_entries)
+    return entries.where(F.col("position") <= last_position)
 
 
 def _follow_in_one_row(pages: DataFrame) -> DataFrame:
@@ -335,7 +340,7 @@ def _follow_in_one_row(pages: DataFrame) -> DataFrame:
     )
 
 
-def _follow_by_doubling(pages: DataFrame) -> DataFrame:
+def _follow_by_doubling(pages: DataFrame, last_position: float) -> DataFrame:
     """Follow chains of any length with joins on single pages, in a logarithmic number of passes.
 
     ``jumps`` tells for each page which page lies ``stride`` steps ahead, and how many items lie between.
@@ -365,7 +370,7 @@ def _follow_by_doubling(pages: DataFrame) -> DataFrame:
         stride *= 2
         reached.write.parquet(f"{folder}/reached-{stride}")
         reached = spark.read.schema(reached.schema).parquet(f"{folder}/reached-{stride}")
-        if reached.where(F.col("page_no") == stride).isEmpty():
+        if reached.where((F.col("page_no") == stride) & (F.col("before") < last_position)).isEmpty():
             break
 
         jumps = (
@@ -415,5 +420,8 @@ def playlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_uploads(spark: SparkSession, data_dir: str, per_channel: int = VIDEOS_PER_CHANNEL) -> DataFrame:
     """Follow each channel to its uploads playlist, and on to the figures of its first listed videos."""
+    ensure_checkpoint_dir(spark)
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
-    return listed_uploads(latest_channels(responses), responses, VIDEO_FIGURES, per_channel)
+    # The salted join reads the channels twice, which shouldn't mean parsing them twice.
+    channels = latest_channels(responses).select("channel_id", "playlist_id").checkpoint()
+    return listed_uploads(channels, responses, VIDEO_FIGURES, per_channel)

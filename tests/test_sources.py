@@ -106,6 +106,7 @@ def test_playlists_followed_by_joins_are_the_same(spark, odd_dir, monkeypatch, m
     monkeypatch.setattr(responses, "MAX_GATHERED_PAGES", 5)
     monkeypatch.setattr(responses, "MAX_LONG_PLAYLISTS", max_long_playlists)
     assert_same_rows(responses.playlist_entries(spark, odd_dir), run_sql(responses_sql.PLAYLIST_ENTRIES, odd_dir))
+    assert_same_rows(responses.resolve_uploads(spark, odd_dir), run_sql(responses_sql.RESOLVE_UPLOADS, odd_dir))
 
 
 @pytest.mark.parametrize("pages", [300, responses.MAX_GATHERED_PAGES + 24], ids=["in one row", "by joins"])
@@ -119,9 +120,10 @@ def test_a_long_chain_that_loops_is_followed_once(spark, tmp_path, pages):
         landed.append(response(page_no, "playlist_items", "UU1", body, page_token=token))
         expected += [(page_no, video) for video in video_ids]
 
-    entries = keyed(responses.playlist_entries(spark, write_tables(tmp_path, api_responses=landed)), "position")
-
-    assert {place: (row["page_no"], row["video_id"]) for place, row in entries.items()} == dict(enumerate(expected, 1))
+    table = spark.read.parquet(f"{write_tables(tmp_path, api_responses=landed)}/api_responses.parquet")
+    numbered = [("UU1", position, *entry) for position, entry in enumerate(expected, 1)]
+    assert sorted(responses.follow_playlists(table).collect()) == numbered
+    assert sorted(responses.follow_playlists(table, last_position=30).collect()) == numbered[:30]
 
 
 # CSV
