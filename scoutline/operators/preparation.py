@@ -23,6 +23,7 @@ def fit_category_codes(catalog: DataFrame) -> DataFrame:
     return (
         catalog.unpivot([], TEXT_FEATURES, "feature", "category")
         .fillna(MISSING_CATEGORY)
+        # Each task drops its repeats before the shuffle, so the window sees a vocabulary, not the creators.
         .distinct()
         .withColumn("code", F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1)
     )

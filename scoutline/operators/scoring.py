@@ -5,8 +5,8 @@ return on investment to expect. A model is a table of tree nodes and a table of
 folder holds both models as ``model_nodes.parquet`` and ``model_codes.parquet``. A bundle, which training
 writes, has one subfolder per model with its ``nodes``, its ``codes`` and a ``manifest.json``.
 
-Scoring needs no shuffle. The trees travel with the tasks and are walked over Arrow batches, because a
-few hundred trees as ``when`` expressions are more code than the JVM will compile.
+Scoring needs no shuffle. The trees travel with the tasks and are walked over Arrow batches. As nested
+``when`` expressions, a model of some hundred trees takes many times as long to plan and run.
 """
 
 import json

@@ -395,8 +395,7 @@ def listed_uploads(channels: DataFrame, responses: DataFrame, details: list[str]
     A video listed twice keeps its first position. One without details drops out and isn't replaced.
     """
     leading = (
-        follow_playlists(responses)
-        .where(F.col("position") <= per_channel)
+        follow_playlists(responses, last_position=per_channel)
         .groupBy("playlist_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "video_id")))["video_id"].alias("video_ids"))
     )

@@ -44,7 +44,7 @@ HEADER_NAMES = {
 # A comma and the field after it. The group is the text between the field's quotes, or else the bare field.
 CSV_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*)'
 
-LINES_PER_BLOCK = 10_000
+LINES_PER_BLOCK = 1_000
 REQUESTS_PER_CHANNEL = 4
 
 

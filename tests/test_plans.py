@@ -89,7 +89,9 @@ def test_scans_read_only_what_is_needed(plan_of, job, columns):
 
 
 @pytest.mark.parametrize(
-    "job", [serving.recommend_creators, features.recent_videos, responses.flatten_videos_online], ids=name_of
+    "job",
+    [serving.recommend_creators, features.recent_videos, responses.flatten_videos_online, rosters.roster_catalog],
+    ids=name_of,
 )
 def test_rankings_are_cut_before_each_shuffle(plan_of, job):
     plan = plan_of(job)
