@@ -45,12 +45,6 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
-    """Realistic tables, small tables full of odd rows, and tables without rows."""
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

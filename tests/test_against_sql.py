@@ -1,5 +1,7 @@
 """Every job whose result SQL can state must agree with that SQL, as DuckDB computes it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -113,11 +115,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request):
+    """Realistic tables, small tables full of odd rows, and tables without rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected jobs, started side by side. On small tables, one job alone leaves most cores idle."""
+    selected = [test.callspec.params["job"] for test in request.session.items if "running" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_agrees_with_sql(spark, data_dir, empty_dir, job):
+def test_job_agrees_with_sql(running, data_dir, empty_dir, job):
     expected = run_sql(STATEMENTS[job], data_dir)
     assert expected.num_rows > 0 or data_dir == empty_dir
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(running[job].result(), expected)
 
 
 @pytest.mark.parametrize(
