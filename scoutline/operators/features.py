@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import exact_quantile, slice_in_order, with_running_totals
+from scoutline.functions.large_groups import BROADCAST_ROWS, exact_quantile, slice_in_order, with_running_totals
 from scoutline.operators.profiling import feature_summary, value_distributions
 from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
 from scoutline.storage import ensure_checkpoint_dir, is_same_path, new_folder
@@ -414,6 +414,9 @@ def refresh_changed_features(
     with_new_videos = videos.where(has_arrived_since).select("channel_id").distinct()
     up_to_date = stored.join(with_new_videos, "channel_id", "left_anti")
     due_ids = channels.select("channel_id").join(up_to_date, "channel_id", "left_anti").checkpoint()
+    # If few channels are due, the others' videos are dropped where they are read instead of being shuffled.
+    if due_ids.count() <= BROADCAST_ROWS:
+        due_ids = F.broadcast(due_ids)
 
     due_channels = channels.join(due_ids, "channel_id", "left_semi")
     recomputed = labelled_creators(due_channels, measure_channels(videos, only=due_ids), as_of)

@@ -205,10 +205,15 @@ def store_new_creators(
     )
     creators = with_predictions(features, models).withColumn("videos_collected", F.col("videos_added")).checkpoint()
 
+    # Finishing a few half-written creators shouldn't cost shuffling the stored tables.
+    half_written_ids = channels.where(F.isnotnull("known_to")).select("channel_id")
     for table, schema in STORED_TABLES.items():
         rows, key = (videos, videos.columns) if table == "videos" else (creators, ["channel_id"])
         if half_written_count > 0:
-            rows = rows.join(stored[table], key, "left_anti")
+            present = stored[table]
+            if half_written_count <= BROADCAST_ROWS:
+                present = present.join(F.broadcast(half_written_ids), "channel_id", "left_semi")
+            rows = rows.join(present, key, "left_anti")
         # to() picks the table's columns by name, and makes those null that the rows lack.
         writer = rows.to(schema).write.mode("append").option(STAGING_NUMBER, secrets.randbits(31))
         writer.parquet(f"{tables_dir}/{table}.parquet")

@@ -170,7 +170,9 @@ def test_refresh_leaves_other_creators_untouched_and_can_be_repeated(spark, odd_
         features.refresh_changed_features(spark, odd_dir, f"{tmp_path}/earlier", features_path)
 
 
-def test_refresh_adds_the_channels_that_the_stored_table_lacks(spark, odd_dir, empty_dir):
+@pytest.mark.parametrize("broadcast_rows", [0, features.BROADCAST_ROWS], ids=["many due", "few due"])
+def test_refresh_adds_the_channels_that_the_stored_table_lacks(spark, odd_dir, empty_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(features, "BROADCAST_ROWS", broadcast_rows)
     merged = features.refresh_changed_features(spark, odd_dir, features_path=f"{empty_dir}/creator_catalog.parquet")
     expected = f"SELECT *, true AS refreshed FROM ({features_sql.BUILD_CREATOR_FEATURES})"
     assert_same_rows(merged, run_sql(expected, odd_dir))

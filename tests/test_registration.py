@@ -45,8 +45,14 @@ def test_a_second_run_refuses_everyone_and_adds_nothing(spark, odd_dir, tables_d
     assert_each_creator_is_stored_once(spark, tables_dir, odd_dir)
 
 
-@pytest.mark.parametrize("table", ["videos", "channels", "creator_catalog"])
-def test_a_restart_finishes_half_written_creators(spark, odd_dir, tables_dir, stop_at_write, table):
+@pytest.mark.parametrize(
+    ("table", "can_broadcast"), [("videos", True), ("channels", True), ("creator_catalog", True), ("channels", False)]
+)
+def test_a_restart_finishes_half_written_creators(
+    spark, odd_dir, tables_dir, stop_at_write, monkeypatch, table, can_broadcast
+):
+    if not can_broadcast:
+        monkeypatch.setattr(registration, "BROADCAST_ROWS", 0)
     stop_at_write(f"/{table}.parquet")
     with pytest.raises(InterruptedError):
         registration.register_creators(spark, odd_dir, tables_dir)
