@@ -34,14 +34,14 @@ MATCHES_TYPE = "array<struct<item_id: long, similarity: double>>"
 BLOCK_WORDS = 500_000
 # Texts are laid end to end and fingerprinted in stretches, so that short and long ones cost the same per word.
 TEXTS_AT_ONCE = 256
-POSITIONS_AT_ONCE = 32_768
+POSITIONS_AT_ONCE = 16_384
 # A key of the index is a block's number followed by its 16 bits.
 BLOCK_OFFSETS = np.arange(4) << 16
 
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """The items of one length. ``keys`` is sorted, and ``owners`` holds the item of each key.
+    """The items of one span. The items with the sorted ``keys[k]`` are ``owners[starts[k] : starts[k + 1]]``.
 
     Bit b of ``marks[value]`` says whether block b has a key with that value, which rules out most windows at once.
     """
@@ -49,9 +49,10 @@ class HammingIndex:
     items: Sequence[Row]
     fingerprints: np.ndarray
     max_distance: int
+    marks: np.ndarray
     keys: np.ndarray
+    starts: np.ndarray
     owners: np.ndarray
-    marks: np.ndarray
 
 
 def shingles_of(words: Sequence[str]) -> Counter[str]:
@@ -60,51 +61,61 @@ def shingles_of(words: Sequence[str]) -> Counter[str]:
     return Counter(map(" ".join, zip(*(words[offset:] for offset in range(width)))))
 
 
-def window_fingerprints(words: Sequence[str], lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each length that fits, the SimHash of the words of every window, from running sums of their hashes' bits."""
-    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    counter_type = np.min_scalar_type(max(lengths))
+def deciding_span(length: int) -> int:
+    """How many words from its start decide the SimHash of a window of this length.
+
+    In a window of even length, a bit that ties is decided without the last word. That word can't overturn any
+    other bit, so the window shares its fingerprint with the odd one before it, which halves the work.
+    """
+    return length - 1 + length % 2
+
+
+def window_fingerprints(words: Sequence[str], spans: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each span that fits, the SimHash of the words of every window, from running sums of their hashes' bits."""
+    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
+    counter_type = np.min_scalar_type(max(spans))
     bits = np.zeros((len(words) + 1, 64), counter_type)
     bits[1:] = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
     # Several counters are added as one 64-bit number. They overflow into each other, but that cancels out in the
     # difference of two sums, because a window's own counts fit the counters.
     sums = bits.view(np.uint64).cumsum(axis=0)
-    for length in lengths:
-        if length <= len(words):
-            counts = (sums[length:] - sums[:-length]).view(counter_type)
-            yield length, np.packbits(counts > length // 2).view(np.uint64)
+    for span in spans:
+        if span <= len(words):
+            counts = (sums[span:] - sums[:-span]).view(counter_type)
+            yield span, np.packbits(counts > span // 2).view(np.uint64)
 
 
 def build_index(items: Sequence[Row], fingerprints: np.ndarray, max_distance: int) -> HammingIndex:
     values = np.arange(2**16)
     flips = values[np.bitwise_count(values) <= max_distance // 4]
-    keys = (fingerprints.view(np.uint16).reshape(-1, 4) + BLOCK_OFFSETS)[:, :, None] ^ flips
+    entries = (fingerprints.view(np.uint16).reshape(-1, 4) + BLOCK_OFFSETS)[:, :, None] ^ flips
+    keys, counts = np.unique(entries, return_counts=True)
     marks = np.zeros(2**16, np.uint8)
     np.bitwise_or.at(marks, keys & 0xFFFF, (1 << (keys >> 16)).astype(np.uint8))
-    order = np.argsort(keys, axis=None)
-    owners = (order // keys[0].size).astype(np.int32)
-    return HammingIndex(items, fingerprints, max_distance, keys.ravel()[order].astype(np.int32), owners, marks)
+    owners = np.argsort(entries, axis=None) // entries[0].size
+    return HammingIndex(items, fingerprints, max_distance, marks, keys, np.append(0, counts.cumsum()), owners)
 
 
 def search_index(index: HammingIndex, fingerprints: np.ndarray) -> set[tuple[int, int]]:
     """All pairs of a fingerprint's place and an item's place that are within the index's radius."""
     blocks = fingerprints.view(np.uint16)
     # A fingerprint's four marks are read as one number, and the mask picks bit b of byte b.
-    places = np.flatnonzero(index.marks.take(blocks, mode="wrap").view("<u4") & 0x08040201 != 0)
-    keys = (blocks.reshape(-1, 4)[places] + BLOCK_OFFSETS).astype(np.int32).ravel()
-    first = index.keys.searchsorted(keys)
-    counts = index.keys.searchsorted(keys, "right") - first
-    entries = np.arange(counts.sum()) + (first + counts - counts.cumsum()).repeat(counts)
-    places, owners = places.repeat(4).repeat(counts), index.owners[entries]
+    marks = index.marks.take(blocks, mode="wrap").view("<u4") & 0x08040201
+    hits = np.flatnonzero(marks.view(np.uint8) != 0)
+    found = index.keys.searchsorted(blocks[hits] + BLOCK_OFFSETS[hits & 3])
+    ends = index.starts[found + 1]
+    counts = ends - index.starts[found]
+    places = (hits >> 2).repeat(counts)
+    owners = index.owners[np.arange(len(places)) + (ends - counts.cumsum()).repeat(counts)]
     near = np.bitwise_count(fingerprints[places] ^ index.fingerprints[owners]) <= index.max_distance
     return set(zip(places[near].tolist(), owners[near].tolist()))
 
 
 def weighted_similarity(window: Sequence[str], item: Row) -> float:
     """Weighted Jaccard similarity of the shingles, repeats included. A shingle that the item lacks weighs 1."""
-    ours, theirs = shingles_of(window), shingles_of(item.words)
-    shared = math.fsum(count * item.weights[shingle] for shingle, count in (ours & theirs).items())
-    return shared / math.fsum(count * item.weights.get(shingle, 1) for shingle, count in (ours | theirs).items())
+    ours, theirs, weights = shingles_of(window), shingles_of(item.words), item.weights
+    shared = math.fsum(count * weights[shingle] for shingle, count in (ours & theirs).items())
+    return shared / math.fsum(count * weights.get(shingle, 1) for shingle, count in (ours | theirs).items())
 
 
 def match_texts(
@@ -119,11 +130,12 @@ def match_texts(
     matches = {}
     for start in range(0, len(words), POSITIONS_AT_ONCE):
         stretch = words[start : start + POSITIONS_AT_ONCE + max(indexes) - 1]
-        for length, fingerprints in window_fingerprints(stretch, list(indexes)):
-            for offset, owner in search_index(indexes[length], fingerprints):
-                text_place, item = bisect_right(ends, start + offset), indexes[length].items[owner]
-                if start + offset + length <= ends[text_place]:
-                    similarity = weighted_similarity(stretch[offset : offset + length], item)
+        for span, fingerprints in window_fingerprints(stretch, list(indexes)):
+            for offset, owner in search_index(indexes[span], fingerprints):
+                first, item = start + offset, indexes[span].items[owner]
+                text_place, end = bisect_right(ends, first), first + len(item.words)
+                if end <= ends[text_place]:
+                    similarity = weighted_similarity(words[first:end], item)
                     if similarity >= matches.get((text_place, item.item_id), min_similarity):
                         matches[text_place, item.item_id] = similarity
     return matches
@@ -159,13 +171,13 @@ def matches_in(
     spark: SparkSession, text: Column, items: Sequence[Row], max_distance: int, min_similarity: float
 ) -> Column:
     """The ``item_id`` and best ``similarity`` of each of these items that a text holds."""
-    by_length = defaultdict(list)
+    by_span = defaultdict(list)
     for item in items:
-        by_length[len(item.words)].append(item)
+        by_span[deciding_span(len(item.words))].append(item)
     index_fields = {}
-    for length, group in by_length.items():
-        fingerprints = [found[0] for item in group for _, found in window_fingerprints(item.words, [length])]
-        index_fields[length] = vars(build_index(group, np.array(fingerprints), max_distance))
+    for span, group in by_span.items():
+        fingerprints = [found[0] for item in group for _, found in window_fingerprints(item.words, [span])]
+        index_fields[span] = vars(build_index(group, np.array(fingerprints), max_distance))
     shared_fields = spark.sparkContext.broadcast(index_fields)
 
     @F.pandas_udf(MATCHES_TYPE)

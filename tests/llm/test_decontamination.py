@@ -3,14 +3,15 @@ import random
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
-from xxhash import xxh64_intdigest
 
 from scoutline.llm import decontamination
 from scoutline.llm.common import split_words
 from scoutline.llm.decontamination import (
     build_index,
     contamination_report,
+    deciding_span,
     drop_contaminated,
     find_benchmark_items,
     search_index,
@@ -28,6 +29,11 @@ def matches_of(spark, texts, items, **options) -> list[dict]:
     return [dict(row.matches) for row in found.orderBy("doc_id").collect()]
 
 
+def hash_bits(words: list[str]) -> np.ndarray:
+    hashes = pd.util.hash_array(np.array(words, object)).tolist()
+    return np.array([[value >> bit & 1 for bit in range(64)] for value in hashes])
+
+
 def test_words_ignore_case_and_punctuation_in_any_script():
     assert split_words("Straße, “naïve” ЖУК—大小 x_1") == ["strasse", "naïve", "жук", "大", "小", "x", "1"]
 
@@ -35,7 +41,7 @@ def test_words_ignore_case_and_punctuation_in_any_script():
 @pytest.mark.parametrize("lengths", [[1, 2, 30, 255], [7, 256, 599, 601]])
 def test_window_fingerprints_equal_a_plain_count(lengths):
     words = prose(1, 300).split() + ["same"] * 300
-    bits = np.array([[xxh64_intdigest(word) >> bit & 1 for bit in range(64)] for word in words])
+    bits = hash_bits(words)
     found = dict(window_fingerprints(words, lengths))
     assert list(found) == [length for length in lengths if length <= len(words)]
     for length, fingerprints in found.items():
@@ -43,6 +49,14 @@ def test_window_fingerprints_equal_a_plain_count(lengths):
         assert fingerprints.tolist() == [sum(1 << int(bit) for bit in np.flatnonzero(ones)) for ones in majorities]
 
 
+@pytest.mark.parametrize("length", [1, 2, 14, 15, 40])
+def test_the_deciding_span_gives_the_whole_windows_majority_wherever_there_is_one(length):
+    words = prose(length, length).split()
+    fingerprint = int(next(window_fingerprints(words, [deciding_span(length)]))[1][0])
+    for bit, ones in enumerate(hash_bits(words).sum(axis=0)):
+        assert 2 * ones == length or fingerprint >> bit & 1 == (2 * ones > length)
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = random.Random(radius)
