@@ -10,10 +10,10 @@ import hashlib
 import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Vocabularies are broadcast, so a file far larger than any of them is refused.
 MAX_RANKS_FILE_BYTES = 64 * 2**20
-# A task remembers the ids of this many recent pieces.
+# A task remembers the ids of at most this many pieces.
 REMEMBERED_PIECES = 2**19
 # The rank of a pair that isn't in the vocabulary.
 NO_RANK = 2**24
@@ -86,6 +86,20 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PackedIds(dict):
+    """Pieces' ids as little-endian bytes, merged on first use. All are forgotten when there are too many."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        ids = merge_pairs(piece.encode(), self.ranks)
+        self[piece] = packed = struct.pack(f"<{len(ids)}i", *ids)
+        return packed
+
+
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``. There are no special tokens; their spellings are plain text.
 
@@ -94,17 +108,12 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
     """
     shared_ranks = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary, split = shared_ranks.value, regex.compile(pattern).findall
-
-        @lru_cache(REMEMBERED_PIECES)
-        def packed_ids(piece: str) -> bytes:
-            ids = merge_pairs(piece.encode(), vocabulary)
-            return struct.pack(f"<{len(ids)}i", *ids)
-
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packed_ids, split = PackedIds(shared_ranks.value).__getitem__, regex.compile(pattern).findall
         for texts in batches:
-            yield texts.map(lambda text: np.frombuffer(b"".join(map(packed_ids, split(text or ""))), "<i4"))
+            packed = (b"".join(map(packed_ids, split(text.as_py() or ""))) for text in texts)
+            yield pa.array([np.frombuffer(ids, "<i4") for ids in packed], pa.list_(pa.int32()))
 
     # Without this mark, the optimizer would repeat the encoding for every function that reads the ids.
     return documents.withColumn("token_ids", encode.asNondeterministic()("text"))
@@ -115,15 +124,16 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     The result is null if the array is null or holds a null or unknown id. An existing ``decoded`` is replaced.
     """
-    shared_tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-
-    @F.pandas_udf("binary")
-    def decode(id_arrays: pd.Series) -> pd.Series:
-        def spell(ids: np.ndarray) -> bytes | None:
-            tokens = list(map(shared_tokens.value.get, ids.tolist()))
-            return b"".join(tokens) if all(tokens) else None
+    tokens = {rank: token for token, rank in ranks.items()}
+    # Tokens by id, and a null after them that stands for every unknown id.
+    unknown = max(tokens) + 1
+    shared_tokens = encoded.sparkSession.sparkContext.broadcast(pa.array(map(tokens.get, range(unknown + 1))))
 
-        return id_arrays.map(spell, na_action="ignore")
+    @F.arrow_udf("binary")
+    def decode(id_arrays: pa.Array) -> pa.Array:
+        ids = pc.min_element_wise(id_arrays.values, unknown)
+        spellings = shared_tokens.value.take(pc.if_else(pc.less(ids, 0), unknown, ids))
+        return pc.binary_join(pa.ListArray.from_arrays(id_arrays.offsets, spellings, mask=id_arrays.is_null()), b"")
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
@@ -137,9 +147,10 @@ def tokenize_documents(documents: DataFrame, tokenizer_dir: str | None = None) -
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
-    @F.pandas_udf("string")
-    def digest_of(id_arrays: pd.Series) -> pd.Series:
-        return id_arrays.map(lambda ids: hashlib.sha256(ids.astype("<u4")).hexdigest())
+    @F.arrow_udf("string")
+    def digest_of(id_arrays: pa.Array) -> pa.Array:
+        rows = id_arrays.to_numpy(zero_copy_only=False)
+        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows], pa.string())
 
     return decode_tokens(encode_texts(documents.select("doc_id", "text"), ranks), ranks).select(
         "doc_id",
