@@ -1,19 +1,31 @@
-"""What several corpus jobs share: word splitting, bounded training samples, and lookups on hot keys."""
+"""What several corpus jobs share: word splitting, bounded batches and training samples, and lookups on hot keys."""
 
 import unicodedata
 
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import SALTS
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 ASCII_SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 OTHER_SEPARATORS = regex.compile(r"[^\x00-\x7f\w]+")
 UNSPACED_LETTER = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]")
 BEYOND_LATIN_LETTERS = regex.compile(r"[^\x00-\x7f\xc0-\u024f]")
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by bytes, unless the caller has chosen a bound.
+
+    Spark's default lets a batch hold tens of megabytes of text, and a Python worker then keeps many times that
+    in words and results, outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
+
+
 def split_words(text: str | None) -> list[str]:
     """The words of a text without case and punctuation. In scripts without spaces, each letter is a word."""
     text = unicodedata.normalize("NFKC", text or "").casefold()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scoutline.llm.common import salted_lookup, split_words
+from scoutline.llm.common import bound_text_batches, salted_lookup, split_words
 from scoutline.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -209,6 +209,7 @@ def find_benchmark_items(
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    bound_text_batches(spark)
     items = weigh_items(benchmark).checkpoint()
     block_count = items.agg(F.ceil(F.zeroifnull(F.sum(F.size("words"))) / block_words)).first()[0]
 

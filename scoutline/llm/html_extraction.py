@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.llm.common import bound_text_batches
+
 # HTML elements, by the part they play here.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = set(
@@ -233,6 +235,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     depth. Between equal density sums the earlier element wins. Repeated rows stay, and existing ``text`` and
     ``n_chars`` columns are replaced.
     """
+    bound_text_batches(pages.sparkSession)
 
     @F.pandas_udf("string")
     def main_text_of(markup: pd.Series) -> pd.Series:

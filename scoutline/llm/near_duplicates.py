@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scoutline.llm.common import salted_lookup
+from scoutline.llm.common import bound_text_batches, salted_lookup
 from scoutline.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -184,6 +184,7 @@ def group_near_duplicates(
     a whole group lacks ids. Other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    bound_text_batches(documents.sparkSession)
 
     @F.pandas_udf("long")
     def fingerprint_of(texts: pd.Series) -> pd.Series:

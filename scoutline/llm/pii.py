@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.llm.common import salted_lookup
+from scoutline.llm.common import bound_text_batches, salted_lookup
 from scoutline.storage import ensure_checkpoint_dir, new_folder
 
 logger = logging.getLogger(__name__)
@@ -264,6 +264,7 @@ def replace_personal_data(documents: DataFrame, key: str | None = None, spans_co
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    bound_text_batches(spark)
     key = key or spark.conf.get(KEY_SETTING, TRIAL_KEY)
     if key == TRIAL_KEY:
         logger.warning("Surrogates use a public key. Set %s before you release the result.", KEY_SETTING)

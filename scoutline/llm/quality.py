@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.llm.common import labelled_sample
+from scoutline.llm.common import bound_text_batches, labelled_sample
 
 KEEP_FROM_SCORE = 0.3
 
@@ -65,6 +65,7 @@ def fit_quality_model(
     At most ``max_examples`` labelled documents are used, chosen by a hash. That bounds both what the driver
     holds (4 kB per example) and the broadcast (8 bytes per example and dimension).
     """
+    bound_text_batches(documents.sparkSession)
 
     @F.pandas_udf("array<float>")
     def bag_of(texts: pd.Series) -> pd.Series:
@@ -108,6 +109,7 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 1
     """
     if not len(model.labels):
         return documents.withColumn("score", F.lit(0.5))
+    bound_text_batches(documents.sparkSession)
     model_arrays = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("double")

@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.llm.common import bound_text_batches
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -106,6 +108,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
     A null or empty text has no ids. Repeated rows stay, and an existing ``token_ids`` column is replaced. What
     counts as a letter follows the ``regex`` package, which can know newer characters than other tokenizers do.
     """
+    bound_text_batches(documents.sparkSession)
     shared_ranks = documents.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")
@@ -124,6 +127,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     The result is null if the array is null or holds a null or unknown id. An existing ``decoded`` is replaced.
     """
+    bound_text_batches(encoded.sparkSession)
     tokens = {rank: token for token, rank in ranks.items()}
     # Tokens by id, and a null after them that stands for every unknown id.
     unknown = max(tokens) + 1

@@ -21,7 +21,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.llm.common import labelled_sample, split_words
+from scoutline.llm.common import bound_text_batches, labelled_sample, split_words
 from scoutline.storage import ensure_checkpoint_dir
 
 logger = logging.getLogger(__name__)
@@ -235,6 +235,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
     driver gets one row per combination of votes, so at most 2 to the number of voters.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    bound_text_batches(documents.sparkSession)
     labelled = labelled_sample(documents, labels, max_examples).checkpoint()
     lexicons = [[f" {entry} " for entry in entries.split(", ")] for entries in LEXICONS.values()]
     lexicons += mine_lexicons(labelled)
