@@ -20,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from scoutline.llm.common import bound_text_batches, salted_lookup, split_words
 from scoutline.storage import ensure_checkpoint_dir
