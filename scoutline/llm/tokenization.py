@@ -2,16 +2,18 @@
 
 A pattern splits a text into pieces. Within a piece, the adjacent pair of tokens with the lowest rank is merged,
 the leftmost on a tie, until no pair is in the vocabulary. A segment tree finds that pair, so a piece of n bytes
-takes O(n log n) steps, and one endless word can't stall a task. Texts are independent; nothing is shuffled.
+takes O(n log n) steps, and one endless word can't stall a task. Nearly all pieces are short, and NumPy steps
+through thousands of their trees at once. Texts are independent; nothing is shuffled.
 """
 
 import base64
 import hashlib
 import os
-import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -25,10 +27,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Vocabularies are broadcast, so a file far larger than any of them is refused.
 MAX_RANKS_FILE_BYTES = 64 * 2**20
-# A task remembers the ids of at most this many pieces.
-REMEMBERED_PIECES = 2**19
+# Pieces shorter than these widths are merged side by side, in groups that fit a processor's cache.
+TREE_WIDTHS = (8, 16, 32, 64)
+TREES_AT_ONCE = 8_192
 # The rank of a pair that isn't in the vocabulary.
 NO_RANK = 2**24
+NO_TOKEN = -1
+ID_LIST = pa.list_(pa.int32())
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -88,18 +93,85 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PackedIds(dict):
-    """Pieces' ids as little-endian bytes, merged on first use. All are forgotten when there are too many."""
+class Vocabulary:
+    """Ranks as arrays, for looking up many tokens or pairs of tokens at once."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens, self.ids = pa.array(list(ranks)), np.array([*ranks.values(), NO_TOKEN])
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.pairs, self.pair_ranks = pd.Index(list(merges)), np.array([*merges.values(), NO_RANK], np.int32)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = merge_pairs(piece.encode(), self.ranks)
-        self[piece] = packed = struct.pack(f"<{len(ids)}i", *ids)
-        return packed
+    def rank_of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.pair_ranks[self.pairs.get_indexer(left.astype(np.int64) << 32 | right)]
+
+
+def merge_side_by_side(pieces: pa.Array, width: int, vocabulary: Vocabulary) -> pa.Array:
+    """``merge_pairs`` for many pieces at once, with a tree for each, and one merge in every tree per step.
+
+    ``width`` is a power of two above the longest piece. The pieces lie in rows of that width, padded with no token.
+    """
+    is_byte = np.arange(width) < pc.binary_length(pieces).to_numpy()[:, None]
+    positions = np.flatnonzero(is_byte)
+    tokens = np.full(is_byte.size, NO_TOKEN, np.int32)
+    tokens[positions] = vocabulary.byte_ids[np.frombuffer(b"".join(pieces.to_numpy(zero_copy_only=False)), np.uint8)]
+    following, preceding = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+
+    trees = np.full((len(pieces), 2 * width), NO_RANK * width, np.int32)
+    first_ranks = vocabulary.rank_of_pairs(tokens[positions], tokens[positions + 1])
+    trees[:, width:][is_byte] = first_ranks * width + positions % width
+    for node in range(width - 1, 0, -1):
+        trees[:, node] = np.minimum(trees[:, 2 * node], trees[:, 2 * node + 1])
+
+    def set_leaves(row_starts: np.ndarray, positions: np.ndarray, ranks: np.ndarray | int) -> None:
+        all_nodes, tree_starts = trees.ravel(), 2 * row_starts
+        nodes, keys = width + positions - row_starts, (ranks * width + positions - row_starts).astype(np.int32)
+        for _ in range(width.bit_length()):
+            places = tree_starts + nodes
+            all_nodes[places] = keys
+            nodes, keys = nodes >> 1, np.minimum(keys, all_nodes[places ^ 1])
+
+    while len(rows := np.flatnonzero(trees[:, 1] < NO_RANK * width)):
+        row_starts, (merged, offsets) = rows * width, np.divmod(trees[rows, 1], width)
+        start = row_starts + offsets
+        # A first token has no neighbour before it, and stands in for one.
+        before, absorbed = np.maximum(preceding[start], row_starts), following[start]
+        end = following[absorbed]
+        tokens[start], tokens[absorbed], following[start], preceding[end] = merged, NO_TOKEN, end, start
+
+        set_leaves(row_starts, absorbed, NO_RANK)
+        set_leaves(row_starts, before, vocabulary.rank_of_pairs(tokens[before], merged))
+        set_leaves(row_starts, start, vocabulary.rank_of_pairs(merged, tokens[end]))
+
+    is_token = tokens != NO_TOKEN
+    return pa.ListArray.from_arrays(np.append(0, is_token.cumsum()[width - 1 :: width]), tokens[is_token])
+
+
+def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The ids of each piece. Equal pieces are merged once, and short ones together with others of their size."""
+    coded = pieces.dictionary_encode()
+    distinct, lengths = coded.dictionary, pc.binary_length(coded.dictionary).to_numpy()
+    whole_ids = vocabulary.ids[pc.index_in(distinct, vocabulary.tokens).fill_null(-1)].astype(np.int32)
+
+    whole = np.flatnonzero(whole_ids != NO_TOKEN)
+    long = np.flatnonzero((whole_ids == NO_TOKEN) & (lengths >= TREE_WIDTHS[-1]))
+    places = [whole, long]
+    encoded = [
+        pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole_ids[whole]),
+        pa.array([merge_pairs(piece, vocabulary.ranks) for piece in distinct.take(long).to_pylist()], ID_LIST),
+    ]
+    for shortest, width in pairwise([0, *TREE_WIDTHS]):
+        fitting = np.flatnonzero((whole_ids == NO_TOKEN) & (lengths >= shortest) & (lengths < width))
+        for first in range(0, len(fitting), TREES_AT_ONCE):
+            places.append(fitting[first : first + TREES_AT_ONCE])
+            encoded.append(merge_side_by_side(distinct.take(places[-1]), width, vocabulary))
+    return pa.concat_arrays(encoded).take(np.concatenate(places).argsort()[coded.indices])
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -113,10 +185,11 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed_ids, split = PackedIds(shared_ranks.value).__getitem__, regex.compile(pattern).findall
+        vocabulary, split = Vocabulary(shared_ranks.value), regex.compile(pattern).findall
         for texts in batches:
-            packed = (b"".join(map(packed_ids, split(text.as_py() or ""))) for text in texts)
-            yield pa.array([np.frombuffer(ids, "<i4") for ids in packed], pa.list_(pa.int32()))
+            pieces = [pa.array(split(text.as_py() or ""), pa.binary()) for text in texts]
+            ids = encode_pieces(pa.concat_arrays(pieces), vocabulary)
+            yield pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, pieces)])), ids.values)
 
     # Without this mark, the optimizer would repeat the encoding for every function that reads the ids.
     return documents.withColumn("token_ids", encode.asNondeterministic()("text"))

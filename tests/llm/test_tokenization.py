@@ -3,16 +3,19 @@ import os
 import struct
 import unicodedata
 
+import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scoutline.llm.tokenization import (
     RANKS_FILE,
     SPLIT_PATTERN,
+    Vocabulary,
     decode_tokens,
+    encode_pieces,
     encode_texts,
     merge_pairs,
     read_ranks,
@@ -33,15 +36,21 @@ def library(ranks):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@given(st.text("ab", min_size=1, max_size=40), st.lists(st.text("ab", min_size=2, max_size=4), unique=True))
+@settings(deadline=None)
+@given(st.text("ab", min_size=1, max_size=80), st.lists(st.text("ab", min_size=2, max_size=4), unique=True))
 def test_the_tree_merges_like_a_scan_for_the_leftmost_lowest_pair(piece, merged):
-    ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *merged])}
+    tokens = [bytes([byte]) for byte in range(256)] + [token.encode() for token in merged]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
     parts = [piece.encode()] if piece.encode() in ranks else [letter.encode() for letter in piece]
     while pairs := [(ranks[a + b], place) for place, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         place = min(pairs)[1]
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
     assert merge_pairs(piece.encode(), ranks) == [ranks[part] for part in parts]
 
+    pieces = [piece.encode()[start:] for start in range(len(piece))] * 2
+    side_by_side = encode_pieces(pa.array(pieces), Vocabulary(ranks))
+    assert side_by_side.to_pylist() == [merge_pairs(piece, ranks) for piece in pieces]
+
 
 def test_sample_corpus_equals_tiktoken(spark, sample_dir, library):
     digests = keyed(token_digests(spark, sample_dir), "doc_id")
