@@ -2,7 +2,7 @@
 
 A batch job is a function of a session and a data folder, which holds one ``<table>.parquet`` per table,
 and returns its result as a DataFrame. A job that writes also takes an ``output_dir``; without one it
-writes to a new folder under ``spark.checkpoint.dir``.
+writes to a new folder under ``spark.scoutline.results.dir``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -1 +1 @@
-"""Logic that jobs of several modules share: parsing text, and ordering groups too large for one task."""
+"""Logic that jobs of several modules share: parsing text, ordering huge groups, and running actions at once."""

@@ -5,12 +5,17 @@ therefore name any store that Spark can read.
 """
 
 import hashlib
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
+RESULTS_SETTING = "spark.scoutline.results.dir"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, and make sure that ``checkpoint()`` can use it.
@@ -34,6 +39,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_results_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused folder for the results of a job that was given no ``output_dir``.
+
+    It lies under ``spark.scoutline.results.dir``. Without that setting the run counts as a trial, and its results
+    go to the checkpoint folder, where they may expire.
+    """
+    results_dir = spark.conf.get(RESULTS_SETTING, None)
+    if results_dir:
+        return f"{results_dir.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = new_folder(spark, purpose)
+    logger.warning("Writing to the temporary folder %s. Pass output_dir or set %s to keep it.", folder, RESULTS_SETTING)
+    return folder
+
+
 def progress_marker(spark: SparkSession, input_paths: list[str], *settings: object) -> str:
     """The name of the file that marks a stage's output folder as finished, for these inputs and settings.
 
@@ -65,6 +84,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its files. Only for folders that the caller itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_file(spark: SparkSession, path: str, text: str = "") -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)

@@ -8,7 +8,7 @@ import pytest
 from scoutline import __main__ as command_line
 from scoutline.operators.features_sql import ENGAGEMENT_TOTALS
 from scoutline.plans.serving import campaign_candidates
-from scoutline.storage import ensure_checkpoint_dir, new_folder
+from scoutline.storage import ensure_checkpoint_dir, new_folder, new_results_folder
 from scoutline.streaming.feeds import current_channel_rows
 from tests.support import assert_same_rows, run_sql
 
@@ -57,6 +57,11 @@ def test_new_folders_lie_in_the_shared_folder(spark):
     assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
 
 
+def test_results_have_a_place_of_their_own(spark, set_conf):
+    set_conf("spark.scoutline.results.dir", "/lasting/")
+    assert new_results_folder(spark, "training").startswith("/lasting/training-")
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     context = Mock(master=master, getCheckpointDir=lambda: None)
