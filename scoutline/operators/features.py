@@ -13,10 +13,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import BROADCAST_ROWS, exact_quantile, slice_in_order, with_running_totals
+from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS, exact_quantile, slice_in_order, with_running_totals
 from scoutline.operators.profiling import feature_summary, value_distributions
 from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
-from scoutline.storage import ensure_checkpoint_dir, is_same_path, new_folder
+from scoutline.storage import ensure_checkpoint_dir, is_same_path, new_results_folder
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +27,8 @@ DEFAULT_CUT_OFF = datetime(2025, 12, 1, tzinfo=UTC)
 MICROSECONDS_PER_DAY = 86_400_000_000
 MAX_LOYALTY = 10.0
 
-# A channel with more video rows than this is crowded. At most the largest so many are singled out.
+# A channel with more video rows than this is crowded.
 CROWDED_ROWS = 100_000
-MAX_CROWDED_CHANNELS = 10_000
 
 # Spark's quantile sketch misplaces a value by at most 1 / accuracy of the rows. These two sketched
 # quantiles lie ten times as far from the middle, so they always enclose the exact median.
@@ -83,14 +82,23 @@ def channel_totals(videos: DataFrame, *further_aggregates: Column) -> DataFrame:
     )
 
 
-def crowded_channel_ids(videos: DataFrame) -> list[str]:
-    """The channels whose rows are too many for one task, found from the id column alone.
+def crowded_channels(videos: DataFrame) -> DataFrame:
+    """The ids of the channels whose rows are too many for one task, found from the id column alone."""
+    ensure_checkpoint_dir(videos.sparkSession)
+    sizes = videos.where(F.isnotnull("channel_id")).groupBy("channel_id").count()
+    return sizes.where(F.col("count") > CROWDED_ROWS).select("channel_id").checkpoint()
+
 
-    Any other channel has at most ``CROWDED_ROWS`` rows, or 1 / ``MAX_CROWDED_CHANNELS`` of the table.
+def _join_crowded(videos: DataFrame, per_channel: DataFrame, how: str = "inner") -> DataFrame:
+    """Match videos with a row per crowded channel, without gathering any channel's videos in one task.
+
+    If the rows are too many to broadcast, each is repeated for every salt, which is little beside its videos.
     """
-    sizes = videos.where(F.isnotnull("channel_id")).groupBy("channel_id").count()
-    largest = sizes.where(F.col("count") > CROWDED_ROWS).orderBy(F.desc("count")).take(MAX_CROWDED_CHANNELS)
-    return [channel.channel_id for channel in largest]
+    if per_channel.count() <= BROADCAST_ROWS:
+        return videos.join(F.broadcast(per_channel), "channel_id", how)
+    repeated = per_channel.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = videos.withColumn("salt", F.spark_partition_id() % SALTS)
+    return salted.join(repeated, ["channel_id", "salt"], how).drop("salt")
 
 
 def measure_channels(videos: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -100,16 +108,16 @@ def measure_channels(videos: DataFrame, only: DataFrame | None = None) -> DataFr
     over the cluster. Both ways use every row and give the same result. ``only`` is a table of the
     channels to measure, if not all are wanted.
     """
-    crowded_ids = crowded_channel_ids(videos)
-    is_crowded = F.col("channel_id").isin(crowded_ids)
-    ordinary = videos.where(~is_crowded)
+    crowded = crowded_channels(videos)
+    has_crowded = not crowded.isEmpty()
+    ordinary = _join_crowded(videos, crowded, "left_anti") if has_crowded else videos
     if only is not None:
         ordinary = ordinary.join(only, "channel_id", "left_semi")
-        crowded_ids = [channel.channel_id for channel in only.where(is_crowded).select("channel_id").collect()]
+        crowded = crowded.join(only, "channel_id", "left_semi")
 
     measures = measure_small_channels(ordinary)
-    if crowded_ids:
-        measures = measures.unionByName(_measure_crowded_channels(videos.where(F.col("channel_id").isin(crowded_ids))))
+    if has_crowded:
+        measures = measures.unionByName(_measure_crowded_channels(_join_crowded(videos, crowded, "left_semi")))
     return measures
 
 
@@ -150,9 +158,7 @@ def _measure_crowded_channels(videos: DataFrame) -> DataFrame:
         for median, value in MEDIANS.items()
     ]
     tallies = (
-        with_engagement_rate(videos)
-        # There are at most MAX_CROWDED_CHANNELS totals.
-        .join(F.broadcast(totals), "channel_id")
+        _join_crowded(with_engagement_rate(videos), totals)
         .groupBy("channel_id", *clamped)
         .agg(F.count("*").alias("rows"), F.count_if(F.col("view_count") >= F.col("avg_views") / 2).alias("well_viewed"))
         .unpivot(["channel_id", "rows", "well_viewed"], list(MEDIANS), "measure", "value")
@@ -239,20 +245,18 @@ def view_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("channel_id"))
         .select("channel_id", F.zeroifnull("view_count").alias("view_count"))
     )
-    crowded_ids = crowded_channel_ids(videos)
-    is_crowded = F.col("channel_id").isin(crowded_ids)
-
-    mean = F.avg("view_count")
+    crowded = crowded_channels(videos)
+    mean, of_channel = F.avg("view_count"), Window.partitionBy("channel_id")
     share = F.count_if(F.col("view_count") >= F.col("avg_views") / 2) / F.count("*")
     figures = [F.count("*").alias("video_rows"), share.alias("view_consistency")]
 
-    ordinary = videos.where(~is_crowded).withColumn("avg_views", mean.over(Window.partitionBy("channel_id")))
-    shares = ordinary.groupBy("channel_id").agg(*figures)
-    if crowded_ids:
-        # A window would send a crowded channel to one task. Its mean, one of few, goes to its rows instead.
-        crowded = videos.where(is_crowded)
-        means = crowded.groupBy("channel_id").agg(mean.alias("avg_views"))
-        shares = shares.unionByName(crowded.join(F.broadcast(means), "channel_id").groupBy("channel_id").agg(*figures))
+    has_crowded = not crowded.isEmpty()
+    ordinary = _join_crowded(videos, crowded, "left_anti") if has_crowded else videos
+    shares = ordinary.withColumn("avg_views", mean.over(of_channel)).groupBy("channel_id").agg(*figures)
+    if has_crowded:
+        # A window would send a crowded channel to one task. Its mean goes to its rows instead.
+        means = _join_crowded(videos, crowded, "left_semi").groupBy("channel_id").agg(mean.alias("avg_views"))
+        shares = shares.unionByName(_join_crowded(videos, means.checkpoint()).groupBy("channel_id").agg(*figures))
     return shares
 
 
@@ -368,7 +372,7 @@ def build_creator_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write the table of features and labels as ``creator_catalog.parquet``, and report on it in JSON."""
-    output_dir = output_dir or new_folder(spark, "features")
+    output_dir = output_dir or new_results_folder(spark, "features")
     channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
     videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
 
@@ -395,7 +399,7 @@ def refresh_changed_features(
     table is only read, and the merged one goes to ``output_dir``, so a stopped refresh loses nothing.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or new_folder(spark, "features")
+    output_dir = output_dir or new_results_folder(spark, "features")
     merged_path = f"{output_dir}/creator_catalog.parquet"
     channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
     videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")

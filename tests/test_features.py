@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -71,11 +73,29 @@ def test_channels_worked_by_hand(spark, tmp_path):
     ids=["engagement", "consistency", "refresh"],
 )
 def test_crowded_channels_get_the_same_measures(spark, odd_dir, monkeypatch, job, sql):
-    monkeypatch.setattr(features, "CROWDED_ROWS", 0)
-    monkeypatch.setattr(features, "MAX_CROWDED_CHANNELS", 100 if job is features.engagement_features else 6)
+    monkeypatch.setattr(features, "CROWDED_ROWS", 0 if job is features.engagement_features else 3)
     assert_same_rows(job(spark, odd_dir), run_sql(sql, odd_dir))
 
 
+def test_crowded_channels_too_many_to_broadcast_are_salted_and_never_gathered(
+    spark, sample_dir, monkeypatch, set_conf, capsys
+):
+    monkeypatch.setattr(features, "CROWDED_ROWS", 3)
+    monkeypatch.setattr(features, "BROADCAST_ROWS", 10)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    gather = Mock(wraps=features.measure_small_channels)
+    monkeypatch.setattr(features, "measure_small_channels", gather)
+
+    measures = features.engagement_features(spark, sample_dir)
+
+    measures.explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert "SortMergeJoin [channel_id, salt]" in plan and "Broadcast" not in plan
+    assert max(row["count"] for row in gather.call_args.args[0].groupBy("channel_id").count().dropna().collect()) == 3
+    assert_same_rows(measures, run_sql(features_sql.ENGAGEMENT_FEATURES, sample_dir))
+    assert_same_rows(features.view_consistency(spark, sample_dir), run_sql(features_sql.VIEW_CONSISTENCY, sample_dir))
+
+
 @pytest.fixture(scope="module")
 def large_channels():
     """Channels large enough for sketches to drop values: spread out, nearly all tied, and split into two halves."""
@@ -95,7 +115,7 @@ def large_channels():
 
 def test_medians_of_large_channels_are_exact(spark, tmp_path, large_channels):
     data_dir = write_tables(tmp_path, videos=large_channels)
-    assert len(features.crowded_channel_ids(spark.read.parquet(f"{data_dir}/videos.parquet"))) == 3
+    assert features.crowded_channels(spark.read.parquet(f"{data_dir}/videos.parquet")).count() == 3
     assert_same_rows(features.engagement_features(spark, data_dir), run_sql(features_sql.ENGAGEMENT_FEATURES, data_dir))
 
 
