@@ -8,11 +8,12 @@ new catalog rows have no labels, so that no model is ever trained on its own out
 import logging
 import secrets
 from datetime import datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.functions.concurrency import run_side_by_side
 from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS
 from scoutline.operators.features import DEFAULT_AS_OF, measure_small_channels, with_age_and_size, with_loyalty
 from scoutline.operators.scoring import Model, load_models, with_predictions
@@ -26,7 +27,7 @@ from scoutline.schemas import (
     VIDEOS,
 )
 from scoutline.sources.responses import SEARCH_ITEM, parse_bodies, registration_channels, registration_videos
-from scoutline.storage import ensure_checkpoint_dir, exists, new_folder
+from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, new_results_folder, write_file
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ REGISTERED_CHANNEL_COLUMNS = [
     "niche",
 ]
 
-# The tables that registration adds to, in the order in which it writes them.
+# The tables that registration adds to.
 STORED_TABLES = {
     "registration_log": REGISTRATION_LOG,
     "videos": VIDEOS,
@@ -74,6 +75,9 @@ STORED_TABLES = {
     "creator_catalog": CREATOR_CATALOG,
 }
 
+# What the latest run added, or was about to add: one row per creator, with its videos.
+JOURNAL = "registration_journal.parquet"
+
 # An append commits all finished task output in its staging folder, including what a killed job left there.
 # Giving this option a new number each time gives every append a staging folder of its own.
 STAGING_NUMBER = "mapreduce.job.application.attempt.id"
@@ -120,13 +124,12 @@ def resolve_requests(registrations: DataFrame, responses: DataFrame) -> DataFram
 
 
 def look_up_creators(
-    requests: DataFrame, responses: DataFrame, stored: dict[str, DataFrame]
+    requests: DataFrame, responses: DataFrame, channels: DataFrame, catalog: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The requested channels that the responses describe, and the latest videos of the new ones among them.
 
-    A channel has the ``request_id`` and ``niche`` of its earliest request, the ``salts`` of all its
-    requests, and the names of the ``stored`` tables that it is ``known_to``. It ``is_new`` if none holds it,
-    or if an interrupted registration left it in the log but not in the catalog.
+    A channel has the ``request_id`` and ``niche`` of its earliest request, and the ``salts`` of all its
+    requests. It ``is_new`` if neither the stored channels nor the catalog hold it.
     """
     ensure_checkpoint_dir(requests.sparkSession)
     earliest = F.min(F.struct("requested_at", "request_id", "niche"))
@@ -137,8 +140,7 @@ def look_up_creators(
         .select("channel_id", "earliest.request_id", "earliest.niche", "salts")
         .checkpoint()
     )
-    ids_per_table = (rows.select("channel_id", F.lit(table).alias("table")) for table, rows in stored.items())
-    stored_ids = reduce(DataFrame.unionByName, ids_per_table)
+    stored_ids = channels.select("channel_id").unionByName(catalog.select("channel_id"))
 
     # A few requests shouldn't cost parsing every response and shuffling every stored id. With many, the
     # responses are reduced per channel first, because a join would gather an often polled one in one task.
@@ -147,14 +149,12 @@ def look_up_creators(
         responses = responses.join(wanted_ids, F.col("request_key") == F.col("wanted_id"), "left_semi")
         stored_ids = stored_ids.join(wanted_ids, F.col("channel_id") == F.col("wanted_id"), "left_semi")
 
-    known = stored_ids.groupBy("channel_id").agg(F.collect_set("table").alias("known_to"))
-    is_logged = F.array_contains("known_to", "registration_log")
-    is_new = F.isnull("known_to") | (is_logged & ~F.array_contains("known_to", "creator_catalog"))
+    known = stored_ids.distinct().withColumn("is_known", F.lit(True))
     found = (
         registration_channels(responses)
         .join(wanted, "channel_id")
         .join(known, "channel_id", "left")
-        .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", "known_to", is_new.alias("is_new"))
+        .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", F.isnull("is_known").alias("is_new"))
         .checkpoint()
     )
     return found, registration_videos(responses).join(found.where(F.col("is_new")), "channel_id", "left_semi")
@@ -172,52 +172,78 @@ def with_onboarding_features(channels: DataFrame, videos: DataFrame, as_of: date
     return with_loyalty(measured).fillna(UNKNOWN_AGE, "channel_age_months").withColumns(stand_ins)
 
 
+def score_new_creators(channels: DataFrame, videos: DataFrame, models: list[Model], as_of: datetime) -> DataFrame:
+    """Add to new channels their features as the catalog stores them, ``videos_added`` and the models' predictions."""
+    # For the models, the channel's own video count stands in where no videos were collected.
+    features = (
+        with_onboarding_features(channels, videos, as_of)
+        .withColumn("videos_added", F.zeroifnull("videos_collected"))
+        .withColumn("videos_collected", F.coalesce("videos_collected", "video_count"))
+    )
+    return with_predictions(features, models).withColumn("videos_collected", F.col("videos_added"))
+
+
+def apply_journal(journal: DataFrame, tables_dir: str, is_restart: bool) -> None:
+    """Append a journal's creators to all tables. After a restart, the rows that a table has already are left out."""
+    spark = journal.sparkSession
+    # Finishing a few creators shouldn't cost shuffling the stored tables.
+    are_few = is_restart and journal.count() <= BROADCAST_ROWS
+
+    def append(table: str) -> None:
+        schema, path = STORED_TABLES[table], f"{tables_dir}/{table}.parquet"
+        rows = journal.select(F.inline("videos")) if table == "videos" else journal
+        if is_restart:
+            present = spark.read.schema(schema).parquet(path)
+            if are_few:
+                present = present.join(F.broadcast(journal.select("channel_id")), "channel_id", "left_semi")
+            key = rows.columns if table == "videos" else ["channel_id"]
+            rows = rows.join(present, [rows[name].eqNullSafe(present[name]) for name in key], "left_anti")
+        # to() picks the table's columns by name, and makes those null that the rows lack.
+        rows.to(schema).write.mode("append").option(STAGING_NUMBER, secrets.randbits(31)).parquet(path)
+
+    run_side_by_side(spark, [partial(append, table) for table in STORED_TABLES])
+    write_file(spark, f"{tables_dir}/{JOURNAL}/_APPLIED")
+
+
 def store_new_creators(
     requests: DataFrame, responses: DataFrame, models: list[Model], tables_dir: str, as_of: datetime
-) -> DataFrame:
-    """Add the new creators among resolved requests to the tables in ``tables_dir``, and return the channels found.
+) -> tuple[DataFrame, DataFrame]:
+    """Add the new creators among resolved requests to the tables. Returns the channels found and the new log rows.
 
-    Parquet has no transactions, so the order of the writes makes a restart safe. A creator enters the
-    log first and the catalog last. One that is in the log but not in the catalog is half written: when
-    its request is run again, it gets the rows that it lacks. The tables must have one writer at a time.
+    Parquet has no transactions, so everything that a run will add is first written to one journal, and the tables
+    are filled from that alone. A restart begins by finishing a stopped run's journal. The tables therefore agree
+    with each other whatever responses have landed in between. They must have one writer at a time.
     """
-    spark = requests.sparkSession
-    stored = {}
+    spark, journal_path = requests.sparkSession, f"{tables_dir}/{JOURNAL}"
+    ensure_checkpoint_dir(spark)
     for table, schema in STORED_TABLES.items():
         if not exists(spark, f"{tables_dir}/{table}.parquet"):
             spark.range(0).to(schema).write.parquet(f"{tables_dir}/{table}.parquet")
-        stored[table] = spark.read.schema(schema).parquet(f"{tables_dir}/{table}.parquet")
-
-    creator_tables = {table: rows for table, rows in stored.items() if table != "videos"}
-    found, videos = look_up_creators(requests, responses, creator_tables)
-    channels = found.where(F.col("is_new"))
-    new_count, half_written_count = channels.agg(F.count("*"), F.count("known_to")).first()
-    logger.info("Registering %d creators, of which %d were half written", new_count, half_written_count)
-    if new_count == 0:
-        return found
-    videos = videos.checkpoint()
 
-    # For the models, the channel's own video count stands in where no videos were collected.
-    features = (
-        with_onboarding_features(channels, videos, as_of)
-        .withColumn("videos_added", F.zeroifnull("videos_collected"))
-        .withColumn("videos_collected", F.coalesce("videos_collected", "video_count"))
-    )
-    creators = with_predictions(features, models).withColumn("videos_collected", F.col("videos_added")).checkpoint()
+    registered = spark.range(0).to(REGISTRATION_LOG)
+    if exists(spark, f"{journal_path}/_WHOLE") and not exists(spark, f"{journal_path}/_APPLIED"):
+        stopped = spark.read.parquet(journal_path).checkpoint()
+        logger.info("Finishing the registrations of a stopped run")
+        apply_journal(stopped, tables_dir, is_restart=True)
+        registered = stopped.to(REGISTRATION_LOG)
 
-    # Finishing a few half-written creators shouldn't cost shuffling the stored tables.
-    half_written_ids = channels.where(F.isnotnull("known_to")).select("channel_id")
-    for table, schema in STORED_TABLES.items():
-        rows, key = (videos, videos.columns) if table == "videos" else (creators, ["channel_id"])
-        if half_written_count > 0:
-            present = stored[table]
-            if half_written_count <= BROADCAST_ROWS:
-                present = present.join(F.broadcast(half_written_ids), "channel_id", "left_semi")
-            rows = rows.join(present, key, "left_anti")
-        # to() picks the table's columns by name, and makes those null that the rows lack.
-        writer = rows.to(schema).write.mode("append").option(STAGING_NUMBER, secrets.randbits(31))
-        writer.parquet(f"{tables_dir}/{table}.parquet")
-    return found
+    channels = spark.read.schema(CHANNELS).parquet(f"{tables_dir}/channels.parquet")
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{tables_dir}/creator_catalog.parquet")
+    found, videos = look_up_creators(requests, responses, channels, catalog)
+    new_channels = found.where(F.col("is_new"))
+    if new_channels.isEmpty():
+        return found, registered
+
+    videos = videos.checkpoint()
+    video_lists = videos.groupBy("channel_id").agg(F.collect_list(F.struct("*")).alias("videos"))
+    journal = score_new_creators(new_channels, videos, models, as_of).join(video_lists, "channel_id", "left")
+    journal.write.mode("overwrite").parquet(journal_path)
+    write_file(spark, f"{journal_path}/_WHOLE")
+
+    journal = spark.read.schema(journal.schema).parquet(journal_path)
+    apply_journal(journal, tables_dir, is_restart=False)
+    log = spark.read.schema(REGISTRATION_LOG).parquet(f"{tables_dir}/registration_log.parquet")
+    return found, registered.unionByName(log.join(new_channels, ["channel_id", "request_id"], "left_semi"))
 
 
 def resolve_channel_refs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,28 +261,48 @@ def onboarding_features(spark: SparkSession, data_dir: str, as_of: datetime = DE
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
 
     requests = resolve_requests(registrations, responses)
-    found, videos = look_up_creators(requests, responses, {"channels": channels, "creator_catalog": catalog})
+    found, videos = look_up_creators(requests, responses, channels, catalog)
     features = with_onboarding_features(found.where(F.col("is_new")), videos, as_of)
     return features.select("channel_id", "title", *FEATURES)
 
 
+def preview_registrations(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The features and predictions that each new creator would get if the requests were run. No table is written."""
+    registrations = spark.read.schema(REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    models = load_models(spark, models_dir or data_dir)
+
+    found, videos = look_up_creators(resolve_requests(registrations, responses), responses, channels, catalog)
+    return score_new_creators(found.where(F.col("is_new")), videos, models, as_of).select(
+        "request_id", "channel_id", "title", *FEATURES, "match_score", "match_tier", "predicted_band", "roi_name"
+    )
+
+
 def append_registered_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the newly registered channels to a copy of the channel table in ``output_dir``, and return that table.
 
-    The copy is made on the first run. The five columns that registration doesn't fill are null.
+    The copy is made on the first run, and completed by the next if that was stopped. The five columns that
+    registration doesn't fill are null.
     """
-    output_dir = output_dir or new_folder(spark, "channels")
+    output_dir = output_dir or new_results_folder(spark, "channels")
     registrations = spark.read.schema(REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
 
     path = f"{output_dir}/channels.parquet"
     if not exists(spark, f"{path}/_SUCCESS"):
-        spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet").write.mode("errorifexists").parquet(path)
+        uncopied = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+        if exists(spark, path):
+            uncopied = uncopied.exceptAll(spark.read.schema(CHANNELS).parquet(path))
+        uncopied.write.mode("append").option(STAGING_NUMBER, secrets.randbits(31)).parquet(path)
     channels = spark.read.schema(CHANNELS).parquet(path)
 
     requests = resolve_requests(registrations, responses)
-    found, _ = look_up_creators(requests, responses, {"channels": channels, "creator_catalog": catalog})
+    found, _ = look_up_creators(requests, responses, channels, catalog)
     new_channels = found.where(F.col("is_new")).to(CHANNELS)
     new_channels.write.mode("append").option(STAGING_NUMBER, secrets.randbits(31)).parquet(path)
     return spark.read.schema(CHANNELS).parquet(path)
@@ -288,10 +334,9 @@ def register_creators(
             original.write.parquet(f"{tables_dir}/{table}.parquet")
 
     requests = resolve_requests(registrations, responses).checkpoint()
-    found = store_new_creators(requests, responses, models, tables_dir, as_of)
+    found, registered = store_new_creators(requests, responses, models, tables_dir, as_of)
 
-    log = spark.read.schema(REGISTRATION_LOG).parquet(f"{tables_dir}/registration_log.parquet").drop("request_id")
-    winners = found.where(F.col("is_new")).select("channel_id", "request_id").join(log, "channel_id").drop("channel_id")
+    winners = registered.drop("channel_id")
     known = found.select("channel_id", F.explode("salts").alias("salt"), F.lit(True).alias("is_found"))
     status = F.when(F.isnotnull("videos_added"), "registered").when(F.col("is_found"), "refused").otherwise("not_found")
     return (

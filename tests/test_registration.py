@@ -1,14 +1,16 @@
 """What registration stores, and that it stores it once, whenever it is stopped or repeated."""
 
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from scoutline.operators.scoring import score_creators
 from scoutline.plans import registration
 from scoutline.plans.registration_sql import APPEND_REGISTERED_CHANNELS, ONBOARDING_FEATURES, REGISTER_CREATORS
 from scoutline.sources.responses_sql import FLATTEN_VIDEOS_ONLINE
-from tests.support import assert_same_rows, rows_of, run_sql, write_rows
+from tests.support import assert_same_rows, at, response, rows_of, run_sql, write_rows, write_tables
 
 TABLES_AFTER_REGISTRATION = {
     "registration_log": f"""
@@ -63,6 +65,47 @@ def test_a_restart_finishes_half_written_creators(
     assert_each_creator_is_stored_once(spark, tables_dir, odd_dir)
 
 
+@pytest.mark.parametrize("table", ["registration_journal", *registration.STORED_TABLES])
+def test_tables_and_answer_agree_when_responses_land_before_the_restart(spark, odd_dir, tmp_path, stop_at_write, table):
+    data_dir = write_tables(
+        tmp_path / "data",
+        registrations=[{"request_id": 1, "channel_input": "UC1", "niche": "health", "requested_at": at(0)}],
+        api_responses=[response(1, "channels", "UC1", [{"snippet": {"title": "First"}}])],
+    )
+    register = partial(registration.register_creators, spark, data_dir, f"{tmp_path}/tables", odd_dir)
+    # The first stop comes just after the empty tables were created.
+    stop_at_write(f"/{registration.JOURNAL}")
+    with pytest.raises(InterruptedError):
+        register()
+    stop_at_write(f"/{table}.parquet")
+    with pytest.raises(InterruptedError):
+        register()
+
+    video = {"snippet": {"title": "Video", "publishedAt": "2025-01-01T00:00:00Z"}, "statistics": {"likeCount": "9"}}
+    late = [
+        response(2, "channels", "UC1", [{"snippet": {"title": "Renamed"}}], hours=1),
+        response(3, "videos", "UC1", [{"id": f"v{number}", **video} for number in range(5)], hours=1),
+    ]
+    write_rows(f"{data_dir}/api_responses.parquet/late.parquet", "api_responses", late)
+    (answer,) = register().collect()
+
+    stored = (spark.read.parquet(f"{tmp_path}/tables/{name}.parquet").collect() for name in registration.STORED_TABLES)
+    (logged,), videos, (channel,), (creator,) = stored
+    title, video_count = ("Renamed", 5) if table == "registration_journal" else ("First", 0)
+    assert answer.status == "registered" and channel.title == creator.title == title
+    assert answer.videos_added == logged.videos_added == len(videos) == creator.videos_collected == video_count
+    rescored = score_creators(spark, f"{tmp_path}/tables", odd_dir).first()
+    assert answer.match_score == logged.match_score == rescored.match_score
+    assert answer.predicted_band == logged.predicted_band == rescored.predicted_band
+
+
+def test_a_stopped_first_copy_of_the_channels_is_completed(spark, odd_dir, tmp_path):
+    (tmp_path / "channels.parquet").mkdir()
+    shutil.copy(f"{odd_dir}/channels.parquet/part-0.parquet", tmp_path / "channels.parquet")
+    channels = registration.append_registered_channels(spark, odd_dir, str(tmp_path))
+    assert_same_rows(channels, run_sql(APPEND_REGISTERED_CHANNELS, odd_dir))
+
+
 def test_task_output_left_by_a_killed_run_is_not_committed(spark, odd_dir, tables_dir):
     leftover = f"{tables_dir}/videos.parquet/_temporary/0/task_0_0000_m_000000/leftover.parquet"
     write_rows(leftover, "videos", [{"video_id": "left over"}])
