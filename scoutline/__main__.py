@@ -1,7 +1,7 @@
 """Run any job from the command line: ``python -m scoutline JOB DATA_DIR [options]``.
 
 A job's options are its function's parameters, and its help text is its docstring. Unlike the functions,
-the command line measures ages up to the present and runs the full search for boosting rounds.
+the command line measures ages up to the present.
 """
 
 import argparse
@@ -36,15 +36,7 @@ JOB_MODULES = [
     feeds,
 ]
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Streams keep state for every channel or response, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
 
 
 def find_jobs() -> dict[str, Callable]:

@@ -5,11 +5,16 @@ so it resumes where it stopped. By default it works off everything that has land
 a ``trigger`` such as ``{"processingTime": "1 minute"}`` it runs until it is stopped.
 
 No stream has a watermark, because no row may be dropped for being late. Their state is therefore one
-entry per channel or response, which on a cluster belongs in Spark's RocksDB state store.
+entry per channel or response, and is kept in RocksDB unless the session names a state store.
+
+A stream that stores a folder per batch keeps ``retained_batches`` superseded ones, for readers that are still
+at work, and removes older ones. It removes only folders that it wrote itself since it was started.
 """
 
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
+from functools import partial
 from types import MappingProxyType
 
 import numpy as np
@@ -24,18 +29,51 @@ from scoutline.plans.registration import resolve_requests, store_new_creators
 from scoutline.plans.serving import servable_creators, shortlist_creators
 from scoutline.schemas import API_RESPONSES, CAMPAIGNS, CREATOR_CATALOG, REGISTRATION_LOG, REGISTRATIONS, VIDEOS
 from scoutline.sources.responses import latest_channels, video_observations
-from scoutline.storage import exists, list_folder
+from scoutline.storage import exists, list_folder, remove_folder
 
 UNTIL_CAUGHT_UP = MappingProxyType({"availableNow": True})
 FILES_PER_BATCH = 1_000
 
 # A table with one row per channel is stored whole in every so many batches, and as changes in between.
 WHOLE_TABLE_EVERY = 32
+RETAINED_BATCHES = 64
+
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _keep_state_off_the_heap(spark: SparkSession) -> None:
+    """Choose RocksDB where the session has made no choice. A resumed stream keeps the store it began with."""
+    for key, value in STATE_STORE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 # Tables that batches update
 
 
+def _with_retention(store_batch: Callable, table_dir: str, whole_every: int, retained_batches: int) -> Callable:
+    """Extend a function that stores a batch, so that it retires the old folders which it made.
+
+    A batch's folder is superseded once a later one holds the whole table, as one in ``whole_every`` does.
+    """
+    made = deque()
+
+    def store_and_retire(rows: DataFrame, batch_id: int) -> None:
+        store_batch(rows, batch_id)
+        made.append(batch_id)
+        # This batch isn't committed yet, and a replay of it needs the table as it was before.
+        oldest_needed = (batch_id - 1) - (batch_id - 1) % whole_every
+        while made[0] < oldest_needed - max(retained_batches, 0):
+            remove_folder(rows.sparkSession, f"{table_dir}/batch_id={made.popleft()}")
+
+    return store_and_retire
+
+
 def last_finished_batch(spark: SparkSession, table_dir: str) -> int:
     """The newest batch whose folder in a stream's table is complete."""
     batch_ids = [int(name.partition("=")[2]) for name in list_folder(spark, table_dir) if name.startswith("batch_id=")]
@@ -85,14 +123,17 @@ def ingest_channels(
     progress_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    retained_batches: int = RETAINED_BATCHES,
 ) -> StreamingQuery:
     """Keep each channel's newest valid response, in whatever order they land. See ``current_channel_rows``."""
+    _keep_state_off_the_heap(spark)
     responses = spark.readStream.load(landing_dir, "parquet", API_RESPONSES, maxFilesPerTrigger=files_per_batch)
+    upsert = partial(upsert_channel_rows, table_dir=table_dir)
     return (
         latest_channels(responses)
         .drop("playlist_id")
         .writeStream.outputMode("update")
-        .foreachBatch(lambda changed, batch_id: upsert_channel_rows(changed, batch_id, table_dir))
+        .foreachBatch(_with_retention(upsert, table_dir, WHOLE_TABLE_EVERY, retained_batches))
         .option("checkpointLocation", progress_dir)
         .trigger(**trigger)
         .start()
@@ -108,6 +149,7 @@ def ingest_videos(
     trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append the items of each valid video response to a Parquet table, once, however often it is delivered."""
+    _keep_state_off_the_heap(spark)
     responses = spark.readStream.load(landing_dir, "parquet", API_RESPONSES, maxFilesPerTrigger=files_per_batch)
 
     # Unlike a batch's, a stream's de-duplication sends all copies of a response to one task. Those that
@@ -138,8 +180,10 @@ def track_engagement(
     progress_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    retained_batches: int = RETAINED_BATCHES,
 ) -> StreamingQuery:
     """Keep each channel's totals, engagement and posting rate while videos land. See ``current_channel_rows``."""
+    _keep_state_off_the_heap(spark)
     videos = spark.readStream.load(landing_dir, "parquet", VIDEOS, maxFilesPerTrigger=files_per_batch)
     totals = channel_totals(videos).select(
         "channel_id",
@@ -151,9 +195,10 @@ def track_engagement(
         "er_stability",
         "posts_per_week",
     )
+    upsert = partial(upsert_channel_rows, table_dir=table_dir)
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, batch_id: upsert_channel_rows(changed, batch_id, table_dir))
+        .foreachBatch(_with_retention(upsert, table_dir, WHOLE_TABLE_EVERY, retained_batches))
         .option("checkpointLocation", progress_dir)
         .trigger(**trigger)
         .start()
@@ -172,10 +217,12 @@ def maintain_shortlists(
     models_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    retained_batches: int = RETAINED_BATCHES,
 ) -> StreamingQuery:
     """Keep every campaign's shortlist while new creators land. See ``current_shortlists``.
 
-    A creator that has left a list can never return to it, so the previous lists are all the state needed.
+    The previous lists are all the state there is. A creator that lands again is listed once, by its newest row;
+    if that row is weaker, creators which the earlier one pushed off a list return only when they land again too.
     """
     creators = spark.readStream.load(landing_dir, "parquet", CREATOR_CATALOG, maxFilesPerTrigger=files_per_batch)
     campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path)
@@ -183,17 +230,20 @@ def maintain_shortlists(
     best_first = Window.partitionBy("campaign_id").orderBy(F.desc("match_score"), "channel_id")
 
     def update_lists(arrivals: DataFrame, batch_id: int) -> None:
-        lists = shortlist_creators(arrivals, campaigns, models)
+        newest = F.max_by(F.struct(*CREATOR_CATALOG.names), F.struct("landed_at", F.xxhash64(*CREATOR_CATALOG.names)))
+        newcomers = arrivals.groupBy("channel_id").agg(newest.alias("row")).select("row.*")
+        lists = shortlist_creators(servable_creators(newcomers), campaigns, models)
         lists = lists.select("campaign_id", "rank", "channel_id", "match_score", "top_n")
         if batch_id > 0:
             previous = spark.read.schema(lists.schema).parquet(f"{table_dir}/batch_id={batch_id - 1}")
-            merged = previous.unionByName(lists).withColumn("rank", F.row_number().over(best_first))
+            unchanged = previous.join(arrivals.select("channel_id").distinct(), "channel_id", "left_anti")
+            merged = lists.unionByName(unchanged).withColumn("rank", F.row_number().over(best_first))
             lists = merged.where(F.col("rank") <= F.col("top_n"))
         lists.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     return (
-        servable_creators(creators)
-        .writeStream.foreachBatch(update_lists)
+        creators.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+        .writeStream.foreachBatch(_with_retention(update_lists, table_dir, 1, retained_batches))
         .option("checkpointLocation", progress_dir)
         .trigger(**trigger)
         .start()

@@ -69,6 +69,28 @@ def test_shortlists_end_as_the_recommendations(spark, odd_dir, tmp_path):
     assert_same_rows(feeds.current_shortlists(spark, f"{tmp_path}/table"), run_sql(CAMPAIGN_SHORTLISTS, odd_dir))
 
 
+def test_a_creator_that_lands_again_is_listed_once(spark, odd_dir, tmp_path):
+    for part in range(2):
+        write_rows(tmp_path / "landing" / f"{part}.parquet", "creator_catalog", odd_tables()["creator_catalog"] * 2)
+    folders = (f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/progress")
+    feeds.maintain_shortlists(spark, *folders, f"{odd_dir}/campaigns.parquet", odd_dir, 1).awaitTermination()
+    assert_same_rows(feeds.current_shortlists(spark, f"{tmp_path}/table"), run_sql(CAMPAIGN_SHORTLISTS, odd_dir))
+
+
+def test_state_is_in_rocksdb_and_a_run_retires_only_its_own_superseded_batches(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "WHOLE_TABLE_EVERY", 2)
+    folders = (f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/progress")
+    for parts in (range(1), range(1, 6)):
+        for part in parts:
+            write_rows(tmp_path / "landing" / f"{part}.parquet", "videos", odd_tables()["videos"][part::6])
+        stream = feeds.track_engagement(spark, *folders, files_per_batch=1, retained_batches=1)
+        stream.awaitTermination()
+
+    assert "rocksdb" in stream.lastProgress.json
+    assert sorted(path.name for path in (tmp_path / "table").iterdir()) == [f"batch_id={n}" for n in (0, 3, 4, 5)]
+    assert_same_rows(feeds.current_channel_rows(spark, f"{tmp_path}/table"), run_sql(ENGAGEMENT_TOTALS, odd_dir))
+
+
 def test_registrations_survive_a_stop_and_refuse_later_requests(spark, odd_dir, tmp_path, stop_at_write):
     tables_dir = str(shutil.copytree(odd_dir, tmp_path / "tables"))
     requests = sorted(odd_tables()["registrations"], key=lambda row: (row["requested_at"], row["request_id"]))
