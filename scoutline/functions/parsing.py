@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+ISO_MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+ISO_TIME = rf"{ISO_MINUTE}:[0-9]{{2}}(\.[0-9]+)?"
 ISO_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})"
 
 
@@ -18,9 +19,11 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """An ISO-8601 time, with or without a fraction. One without a zone is UTC, whatever the session's zone."""
+    """An ISO-8601 time, to the minute or finer. One without a zone is UTC, whatever the session's zone."""
     return (
         F.when(text.rlike(rf"\A{ISO_TIME}{ISO_ZONE}\z"), text)
         .when(text.rlike(rf"\A{ISO_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{ISO_MINUTE}{ISO_ZONE}\z"), F.regexp_replace(text, ISO_MINUTE, "$0:00"))
+        .when(text.rlike(rf"\A{ISO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
         .try_cast("timestamp")
     )

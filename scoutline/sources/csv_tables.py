@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructType, T
 
 from scoutline.functions.parsing import parse_number, parse_time
 from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
-from scoutline.storage import new_folder
+from scoutline.storage import new_results_folder
 
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside text from being rewritten, and
 # unless the escape has an escape of its own, the parser takes NUL characters for one and drops them.
@@ -57,7 +57,7 @@ def raw_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     A video's tags travel as JSON text, so a null list stays distinct from an empty one.
     """
-    output_dir = output_dir or new_folder(spark, "export")
+    output_dir = output_dir or new_results_folder(spark, "export")
     channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
     videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet").withColumn("tags", F.to_json("tags"))
 
@@ -73,7 +73,7 @@ def raw_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def catalog_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the catalog of features and labels as a CSV folder, and return it as read back."""
-    output_dir = output_dir or new_folder(spark, "export")
+    output_dir = output_dir or new_results_folder(spark, "export")
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
     catalog.write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{output_dir}/creator_catalog.csv")
     return spark.read.schema(CREATOR_CATALOG).options(**READ_OPTIONS).csv(f"{output_dir}/creator_catalog.csv")

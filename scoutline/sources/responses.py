@@ -2,7 +2,8 @@
 
 A response can be damaged, delivered twice or answered again later. Bad responses never stop a job:
 they are passed over, and of the good ones the latest wins. The winner is picked by an aggregate, so
-each task forwards one row per key even for a channel that is polled all the time.
+each task forwards one row per key even for a channel that is polled all the time. A missing count
+is 0, while one too large for 64 bits is null.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.large_groups import SALTS
 from scoutline.functions.parsing import parse_time
 from scoutline.schemas import API_RESPONSES, VIDEOS
-from scoutline.storage import ensure_checkpoint_dir, new_folder
+from scoutline.storage import ensure_checkpoint_dir, new_folder, new_results_folder
 
 # What the stored tables keep of a description (in characters), of a tag list and of a channel's uploads.
 CHANNEL_DESCRIPTION_LENGTH = 500
@@ -53,16 +54,18 @@ VIDEO_FIGURES = ["published_at", "view_count", "like_count", "comment_count"]
 
 def parse_bodies(responses: DataFrame, item_schema: str) -> DataFrame:
     """Add each body as a ``document``, which is null unless the body is exactly one JSON object."""
-    # Spark's parser ignores whatever follows the first value. The body is therefore set into an
-    # envelope whose last member is reached only if the body ends where it should.
+    # Spark's parser ignores whatever follows the first value. The body is therefore set into a list, before a
+    # seal that is the second element only if the body is one value. As a hash of the body, it can't be forged.
+    document = f"struct<items: array<{item_schema}>, nextPageToken: string, error: variant, body_seal: bigint>"
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), "body", F.lit(',"is_whole":true}')),
-        f"document struct<items: array<{item_schema}>, nextPageToken: string, error: variant>, is_whole boolean",
+        F.concat(F.lit('{"elements":['), "body", F.lit(',{"body_seal":'), "seal", F.lit("}]}")),
+        f"elements array<{document}>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    is_whole = F.get("elements", 1)["body_seal"] == F.col("seal")
     # Filters can't be pushed below a generator, so unpacking with one has each body parsed just once.
-    unpacked = responses.select("*", F.inline(F.array(envelope)))
-    return unpacked.withColumn("document", F.when(F.col("is_whole"), F.col("document"))).drop("is_whole")
+    unpacked = responses.withColumn("seal", F.xxhash64("body")).select("*", F.inline(F.array(envelope)))
+    return unpacked.withColumn("document", F.when(is_whole, F.get("elements", 0))).drop("elements", "seal")
 
 
 def _has_readable_counts(item: Column, members: list[str]) -> Column:
@@ -87,7 +90,7 @@ def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     The outcome is the first that applies of unreadable, error, empty, invalid and ok.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or new_folder(spark, "audit")
+    output_dir = output_dir or new_results_folder(spark, "audit")
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
 
     endpoint, items = F.col("endpoint"), F.col("document.items")
@@ -137,9 +140,9 @@ def channel_observations(responses: DataFrame) -> DataFrame:
             F.col("item.snippet.customUrl").alias("custom_url"),
             "item.snippet.country",
             parse_time(F.col("item.snippet.publishedAt")).alias("created_at"),
-            F.col("item.statistics.subscriberCount").try_cast("long").alias("subscriber_count"),
-            F.col("item.statistics.viewCount").try_cast("long").alias("total_views"),
-            F.col("item.statistics.videoCount").try_cast("long").alias("video_count"),
+            F.coalesce("item.statistics.subscriberCount", F.lit("0")).try_cast("long").alias("subscriber_count"),
+            F.coalesce("item.statistics.viewCount", F.lit("0")).try_cast("long").alias("total_views"),
+            F.coalesce("item.statistics.videoCount", F.lit("0")).try_cast("long").alias("video_count"),
             F.col("item.statistics.hiddenSubscriberCount").alias("hidden_subscriber_count"),
             "item.brandingSettings.channel.keywords",
             F.col("fetched_at").alias("collected_at"),
@@ -147,7 +150,6 @@ def channel_observations(responses: DataFrame) -> DataFrame:
             F.coalesce(*urls).alias("thumbnail"),
         )
         .fillna("", ["description", "custom_url", "keywords", "thumbnail"])
-        .fillna(0, ["subscriber_count", "total_views", "video_count"])
         .fillna({"country": "Unknown", "hidden_subscriber_count": False})
     )
 
@@ -231,13 +233,12 @@ def video_observations(responses: DataFrame) -> DataFrame:
             F.slice(F.coalesce("item.snippet.tags", F.array()), 1, TAGS_PER_VIDEO).alias("tags"),
             "item.contentDetails.duration",
             "item.contentDetails.definition",
-            F.col("item.statistics.viewCount").try_cast("long").alias("view_count"),
-            F.col("item.statistics.likeCount").try_cast("long").alias("like_count"),
-            F.col("item.statistics.commentCount").try_cast("long").alias("comment_count"),
+            F.coalesce("item.statistics.viewCount", F.lit("0")).try_cast("long").alias("view_count"),
+            F.coalesce("item.statistics.likeCount", F.lit("0")).try_cast("long").alias("like_count"),
+            F.coalesce("item.statistics.commentCount", F.lit("0")).try_cast("long").alias("comment_count"),
             F.col("fetched_at").alias("collected_at"),
         )
         .fillna("", ["title", "description", "category_id", "duration", "definition"])
-        .fillna(0, ["view_count", "like_count", "comment_count"])
     )
 
 
@@ -340,6 +341,23 @@ def _follow_in_one_row(pages: DataFrame) -> DataFrame:
     )
 
 
+def _double_jumps(jumps: DataFrame) -> DataFrame:
+    """Join each jump with the one that starts at its target.
+
+    Where chains merge or end in a short loop, a large share of the pages jump to one target. That target is
+    therefore looked up once per salt in use. A jump onto its own page reaches nothing new, and is dropped.
+    """
+    jumps = jumps.where(F.col("target") != F.col("page_token"))
+    onward = jumps.toDF("playlist_id", "target", "next_target", "next_items")
+    salted = jumps.withColumn("salt", F.pmod(F.xxhash64("page_token"), F.lit(SALTS)))
+    answers = salted.select("playlist_id", "target", "salt").distinct().join(onward, ["playlist_id", "target"])
+    return (
+        salted.join(answers, ["playlist_id", "target", "salt"])
+        .withColumns({"target": F.col("next_target"), "items": F.col("items") + F.col("next_items")})
+        .select(jumps.columns)
+    )
+
+
 def _follow_by_doubling(pages: DataFrame, last_position: float) -> DataFrame:
     """Follow chains of any length with joins on single pages, in a logarithmic number of passes.
 
@@ -373,11 +391,7 @@ def _follow_by_doubling(pages: DataFrame, last_position: float) -> DataFrame:
         if reached.where((F.col("page_no") == stride) & (F.col("before") < last_position)).isEmpty():
             break
 
-        jumps = (
-            jumps.join(jumps.toDF("playlist_id", "target", "next_target", "next_items"), ["playlist_id", "target"])
-            .withColumns({"target": F.col("next_target"), "items": F.col("items") + F.col("next_items")})
-            .select(*key, "target", "items")
-        )
+        jumps = _double_jumps(jumps)
         jumps.write.parquet(f"{folder}/jumps-{stride}")
         jumps = spark.read.schema(jumps.schema).parquet(f"{folder}/jumps-{stride}")
 

@@ -40,9 +40,9 @@ SELECT request_key AS channel_id,
        coalesce(item ->> '$.snippet.customUrl', '') AS custom_url,
        coalesce(item ->> '$.snippet.country', 'Unknown') AS country,
        try_cast(item ->> '$.snippet.publishedAt' AS TIMESTAMPTZ) AS created_at,
-       coalesce(try_cast(item ->> '$.statistics.subscriberCount' AS BIGINT), 0) AS subscriber_count,
-       coalesce(try_cast(item ->> '$.statistics.viewCount' AS BIGINT), 0) AS total_views,
-       coalesce(try_cast(item ->> '$.statistics.videoCount' AS BIGINT), 0) AS video_count,
+       try_cast(coalesce(item ->> '$.statistics.subscriberCount', '0') AS BIGINT) AS subscriber_count,
+       try_cast(coalesce(item ->> '$.statistics.viewCount', '0') AS BIGINT) AS total_views,
+       try_cast(coalesce(item ->> '$.statistics.videoCount', '0') AS BIGINT) AS video_count,
        item, fetched_at, response_id
 FROM (SELECT *, items[1] AS item FROM ({DOCUMENTS}) WHERE endpoint = 'channels' AND len(items) > 0)
 WHERE {IS_VALID_CHANNEL}
@@ -80,9 +80,9 @@ SELECT DISTINCT response_id, item_no::INTEGER AS item_no, item ->> '$.id' AS vid
        json_extract_string(item, '$.snippet.tags[*]')[1:10] AS tags,
        coalesce(item ->> '$.contentDetails.duration', '') AS duration,
        coalesce(item ->> '$.contentDetails.definition', '') AS definition,
-       coalesce(try_cast(item ->> '$.statistics.viewCount' AS BIGINT), 0) AS view_count,
-       coalesce(try_cast(item ->> '$.statistics.likeCount' AS BIGINT), 0) AS like_count,
-       coalesce(try_cast(item ->> '$.statistics.commentCount' AS BIGINT), 0) AS comment_count,
+       try_cast(coalesce(item ->> '$.statistics.viewCount', '0') AS BIGINT) AS view_count,
+       try_cast(coalesce(item ->> '$.statistics.likeCount', '0') AS BIGINT) AS like_count,
+       try_cast(coalesce(item ->> '$.statistics.commentCount', '0') AS BIGINT) AS comment_count,
        fetched_at AS collected_at
 FROM (SELECT response_id, request_key, fetched_at, generate_subscripts(items, 1) AS item_no, unnest(items) AS item
       FROM ({DOCUMENTS})

@@ -6,13 +6,14 @@ therefore start from a table of numbered lines and bind each file's fields by it
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import SALTS, exact_quantile, slice_in_order, with_running_totals
 from scoutline.functions.parsing import parse_number, parse_time
 from scoutline.schemas import ROSTER_LINES
-from scoutline.storage import new_folder
+from scoutline.storage import ensure_checkpoint_dir, new_results_folder
 
 logger = logging.getLogger(__name__)
 
@@ -44,17 +45,30 @@ HEADER_NAMES = {
 # A comma and the field after it. The group is the text between the field's quotes, or else the bare field.
 CSV_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*)'
 
+# A line that ends inside a quoted field, one that begins inside one, and a record with all its quotes in place.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+WHOLE_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\n]*+)'
+OPENING_LINE = rf'\A\x{{FEFF}}?(?:{WHOLE_FIELD},)*+"{QUOTED_TEXT}\z'
+CLOSING_LINE = rf'\A{QUOTED_TEXT}"(?:,{WHOLE_FIELD})*+\r?\z'
+WHOLE_RECORD = rf"\A\x{{FEFF}}?{WHOLE_FIELD}(?:,{WHOLE_FIELD})*+\r?\z"
+# A quoted field with more lines than this is taken for a quote that was left open.
+MAX_RECORD_LINES = 1_000
+
+ROSTER_FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 LINES_PER_BLOCK = 1_000
 REQUESTS_PER_CHANNEL = 4
 
 
+def _readable_path(url: Column) -> Column:
+    """Spark reports paths URL-encoded, but for plus signs, and spells those without a host in two ways."""
+    return F.regexp_replace(F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
+
+
 def read_roster_files(spark: SparkSession, roster_dir: str) -> DataFrame:
-    """The numbered lines of all CSV files below a folder. Each line must be a whole record."""
-    text = spark.read.text(roster_dir, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    # Spark reports paths URL-encoded but leaves plus signs, which decoding would turn into spaces.
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    """The numbered lines of all CSV files below a folder."""
+    text = spark.read.text(roster_dir, **ROSTER_FILE_OPTIONS)
     lines = text.select(
-        file_path.alias("file_path"),
+        _readable_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
@@ -66,6 +80,52 @@ def read_roster_files(spark: SparkSession, roster_dir: str) -> DataFrame:
     return counted.select("file_path", F.col("lines_so_far").cast("int").alias("line_no"), "line")
 
 
+def read_roster_records(spark: SparkSession, roster_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The records of all CSV files below a folder, and the ``file_layouts`` of all these files, even empty ones.
+
+    A quoted field may hold line breaks; its record has the number of its first line. A line lies inside such a
+    field if an odd number of the lines before it open or close one, so no task has to read a whole file.
+    """
+    line = F.col("line")
+    is_border = (F.regexp_count(line, F.lit('"')) % 2 == 1) & (line.rlike(OPENING_LINE) | line.rlike(CLOSING_LINE))
+    lines = read_roster_files(spark, roster_dir).withColumns(
+        {"borders": is_border.cast("int"), "slice": F.floor(F.col("line_no") / LINES_PER_BLOCK)}
+    )
+    borders_before = F.col("borders_so_far") - F.col("borders")
+    record_no = F.when((borders_before % 2 == 1) | (F.col("borders") == 1), F.floor(borders_before / 2))
+    lines = (
+        with_running_totals(lines, ["file_path"], ["line_no"], ["borders"])
+        .select(*ROSTER_LINES.names, record_no.alias("record_no"))
+        .checkpoint()
+    )
+
+    # With a literal limit on the rank, every task cuts a runaway record down before the shuffle.
+    place = F.row_number().over(Window.partitionBy("file_path", "record_no").orderBy("line_no"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    joined = (
+        lines.where(F.isnotnull("record_no"))
+        .withColumn("place", place)
+        .where(F.col("place") <= MAX_RECORD_LINES)
+        .groupBy("file_path", "record_no")
+        .agg(F.min("line_no").alias("line_no"), text.alias("line"))
+    )
+    records = lines.where(F.isnull("record_no")).unionByName(joined).select(ROSTER_LINES.names)
+    unbalanced = joined.where(~line.rlike(WHOLE_RECORD)).select("file_path", F.lit(True).alias("is_unbalanced"))
+
+    # An empty file yields no row, so the files' names come from the listing that Spark plans its scan with.
+    urls = pa.array(spark.read.text(roster_dir, **ROSTER_FILE_OPTIONS).inputFiles(), pa.string())
+    reason = F.when(F.col("is_unbalanced"), "unbalanced quotes").when(F.isnull("data_lines"), "no lines")
+    layouts = (
+        spark.createDataFrame(pa.table({"url": urls}))
+        .select(_readable_path(F.col("url")).alias("file_path"))
+        .join(file_layouts(records), "file_path", "full")
+        .join(unbalanced.distinct(), "file_path", "left")
+        .withColumns({"reason": reason.otherwise(F.col("reason")), "data_lines": F.zeroifnull("data_lines")})
+        .drop("is_unbalanced")
+    )
+    return records, layouts
+
+
 def split_records(lines: DataFrame) -> DataFrame:
     """The non-blank lines of CSV files, each with all its ``fields``, however many."""
     line, record = F.col("line"), F.col("record")
@@ -83,12 +143,11 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == 1
     names = F.transform("fields", lambda name: F.lower(F.regexp_replace(name, r"\A[\s\x{FEFF}]+|\s+\z", "")))
     names = F.transform(names, lambda name: F.when(name == "channelid", "channel_id").otherwise(name))
-    headers = split_records(lines.where(is_header)).select("file_path", names.alias("header"))
-
     files = (
         split_records(lines)
         .groupBy("file_path")
         .agg(
+            F.array_min(F.collect_set(F.when(is_header, names))).alias("header"),
             F.bool_and(F.is_valid_utf8("line")).alias("is_text"),
             F.max(F.size("fields")).alias("most_fields"),
             F.max("line_no").alias("last_line_no"),
@@ -100,7 +159,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         .when(F.isnull("header"), "no header in line 1")
         .when(F.col("most_fields") > F.size("header"), "a line has more fields than the header")
     )
-    return files.join(headers, "file_path", "left").withColumn("reason", reason)
+    return files.withColumn("reason", reason)
 
 
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -148,7 +207,7 @@ def listed_channels(entries: DataFrame) -> DataFrame:
 
 def roster_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all roster files into one typed table, and list the skipped ones in ``skipped_files``."""
-    output_dir = output_dir or new_folder(spark, "roster")
+    output_dir = output_dir or new_results_folder(spark, "roster")
     lines = spark.read.schema(ROSTER_LINES).parquet(f"{data_dir}/roster_lines.parquet")
 
     file_layouts(lines).write.mode("overwrite").parquet(f"{output_dir}/roster_files.parquet")
@@ -184,10 +243,12 @@ def roster_micro_creators(
     spark: SparkSession, data_dir: str, min_subs: float = 5_000, max_subs: float = 100_000
 ) -> DataFrame:
     """The listed channels within a subscriber range, each with the number of them in its niche."""
+    ensure_checkpoint_dir(spark)
     found = (
         roster_catalog(spark, data_dir)
         .where(F.col("subscriber_count").between(min_subs, max_subs))
         .withColumn("salt", F.pmod(F.xxhash64("channel_id"), F.lit(SALTS)))
+        .checkpoint()
     )
     # One niche can hold most channels, so its count is joined back part by part.
     counts = (

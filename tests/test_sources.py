@@ -1,5 +1,6 @@
 """Roster files, service responses and CSV exports. The damaged lines and bodies are made up for the tests."""
 
+import itertools
 import json
 import random
 from datetime import UTC, datetime
@@ -24,6 +25,7 @@ def test_numbers_are_read_strictly(spark):
 def test_times_are_read_strictly_and_as_utc(spark):
     noon = datetime(2020, 1, 2, 12, tzinfo=UTC)
     expected = dict.fromkeys(["2020-01-02T12:00:00Z", "2020-01-02T12:00:00", "2020-01-02 14:00:00+02:00"], noon)
+    expected |= dict.fromkeys(["2020-01-02T12:00Z", "2020-01-02T12:00", "2020-01-02T14:00+02:00"], noon)
     expected["2020-01-02T12:00:00.12345Z"] = noon.replace(microsecond=123_450)
     expected |= dict.fromkeys(["2019", "2021-02-30T08:00:00Z", "31/07/2018", "now", ""])
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
@@ -65,6 +67,35 @@ def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, tmp_pat
     assert all(line["file_path"].endswith("/a b+c/Finance.csv") for line in lines)
 
 
+def test_quoted_line_breaks_are_read_and_every_unreadable_file_is_reported(spark, tmp_path, set_conf, monkeypatch):
+    files = {
+        "good one": 'channelId,title,country\r\nUC1,"two\r\n\r\n""lines""","U\nS"\r\nUC2,5" disk,DE\r\nUC3,"a\nb",FR',
+        "open": 'channelId,title\nUC4,fine\nUC5,"never closed\nUC6,x\n',
+        "endless": 'channelId,title\nUC7,"' + "line\n" * 20 + '"\n',
+        "stray": 'channelId,title,country\nUC8,5"\nUC9,7"\n',
+        "empty one": "",
+        "blank": "\n \n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    set_conf("spark.sql.files.maxPartitionBytes", "30")
+    monkeypatch.setattr(rosters, "MAX_RECORD_LINES", 10)
+
+    records, layouts = rosters.read_roster_records(spark, str(tmp_path))
+
+    entries = rosters.parse_lines(records, layouts).select("line_no", "channel_id", "title", "country").collect()
+    expected = [(2, "UC1", 'two\r\n\r\n"lines"', "U\nS"), (6, "UC2", '5" disk', "DE"), (7, "UC3", "a\nb", "FR")]
+    assert sorted(entries) == expected
+    assert sorted((row.file_path.rpartition("/")[2], row.reason) for row in layouts.collect()) == [
+        ("blank.csv", "no lines"),
+        ("empty one.csv", "no lines"),
+        ("endless.csv", "unbalanced quotes"),
+        ("good one.csv", None),
+        ("open.csv", "unbalanced quotes"),
+        ("stray.csv", "unbalanced quotes"),
+    ]
+
+
 # Responses
 
 
@@ -91,6 +122,40 @@ def test_members_of_an_unexpected_type_stop_nothing(spark, tmp_path):
     assert (video["title"], video["tags"]) == ("Kept", [])
 
 
+def test_text_after_the_body_makes_it_unreadable_for_every_endpoint(spark, tmp_path):
+    endpoints = ["channels", "playlist_items", "search", "videos"]
+    tails = [',"x":1', ",{}", "]}", '],"x":[1', ',{"body_seal":0}]}', " x"]
+    landed = [
+        response(number, endpoint, "UC1", '{"items":[{"id":"v1"}]}' + tail)
+        for number, (endpoint, tail) in enumerate(itertools.product(endpoints, tails))
+    ]
+    data_dir = write_tables(tmp_path, api_responses=landed)
+    audit = sorted(responses.response_audit(spark, data_dir).collect())
+    assert audit == [(endpoint, "unreadable", len(tails), len(tails), 1) for endpoint in endpoints]
+    assert responses.flatten_channels(spark, data_dir).isEmpty()
+
+
+def test_a_count_beyond_64_bits_is_unknown_rather_than_zero(spark, tmp_path):
+    landed = [response(1, "channels", "UC1", [{"statistics": {"viewCount": "9" * 20}}])]
+    channel = responses.flatten_channels(spark, write_tables(tmp_path, api_responses=landed)).first()
+    assert (channel.total_views, channel.video_count) == (None, 0)
+
+
+@pytest.mark.parametrize("last_target", ["end", "0"], ids=["self-loop", "longer loop"])
+def test_pages_that_jump_to_one_target_share_no_hot_join_key(spark, monkeypatch, last_target):
+    rows = [("UU1", str(number), "end", 1) for number in range(2_000)] + [("UU1", "end", last_target, 1)]
+    jumps = spark.createDataFrame(rows, ["playlist_id", "page_token", "target", "items"])
+    join, largest_groups = type(jumps).join, []
+
+    def watched_join(left, right, on):
+        largest_groups.extend(side.groupBy(on).count().agg(F.max("count")).first()[0] for side in (left, right))
+        return join(left, right, on)
+
+    monkeypatch.setattr(type(jumps), "join", watched_join)
+    assert responses._double_jumps(jumps).count() == (0 if last_target == "end" else len(rows))
+    assert max(filter(None, largest_groups)) <= responses.SALTS
+
+
 def test_audit_quarantines_each_failed_response_once(spark, odd_dir, tmp_path):
     outcomes = rows_of(responses.response_audit(spark, odd_dir, str(tmp_path)))
     quarantined = keyed(spark.read.parquet(f"{tmp_path}/quarantine.parquet"), "response_id")
