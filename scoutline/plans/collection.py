@@ -5,10 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.functions.concurrency import run_side_by_side
 from scoutline.schemas import API_RESPONSES, CHANNELS, ROSTER_LINES, VIDEOS
 from scoutline.sources.responses import VIDEOS_PER_CHANNEL, latest_channels, listed_uploads
-from scoutline.sources.rosters import file_layouts, listed_channels, parse_lines, read_roster_files
-from scoutline.storage import ensure_checkpoint_dir, exists, is_same_path, new_folder, progress_marker, write_file
+from scoutline.sources.rosters import file_layouts, listed_channels, parse_lines, read_roster_records
+from scoutline.storage import (
+    ensure_checkpoint_dir,
+    exists,
+    is_same_path,
+    new_results_folder,
+    progress_marker,
+    write_file,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -33,36 +41,47 @@ def collect_creators(
     nothing if no channel is listed. A stopped run resumes after its last finished stage.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or new_folder(spark, "collection")
+    output_dir = output_dir or new_results_folder(spark, "collection")
     roster_path = roster_dir or f"{data_dir}/roster_lines.parquet"
     responses_path = responses_path or f"{data_dir}/api_responses.parquet"
-    lines = read_roster_files(spark, roster_dir) if roster_dir else spark.read.schema(ROSTER_LINES).parquet(roster_path)
     responses = spark.read.schema(API_RESPONSES).parquet(responses_path)
     marker = progress_marker(spark, [roster_path, responses_path], per_channel)
 
-    # Which channels are wanted.
-    layouts = file_layouts(lines).checkpoint()
-    listed = listed_channels(parse_lines(lines, layouts)).select("channel_id", "niche").checkpoint()
-    if listed.isEmpty():
-        logger.warning("No readable roster file in %s lists a channel, so nothing was written", roster_path)
-        return spark.createDataFrame([], COLLECTION_REPORT)
-    skipped = layouts.where(F.isnotnull("reason")).select("file_path", "reason", "data_lines")
-    skipped.write.mode("overwrite").json(f"{output_dir}/skipped_files")
-
-    # The channels. The next stage needs their playlists, which the channel table has no column for.
-    found_path = f"{output_dir}/found_channels.parquet"
-    found = latest_channels(responses).join(listed, "channel_id")
-    if not exists(spark, f"{found_path}/{marker}"):
-        found.write.mode("overwrite").parquet(found_path)
-        write_file(spark, f"{found_path}/{marker}")
-    found = spark.read.schema(found.schema).parquet(found_path)
-    found.select(CHANNELS.names).write.mode("overwrite").parquet(f"{output_dir}/channels.parquet")
-
-    # Their videos.
+    # The listed channels, with what their latest responses say.
+    listed_path = f"{output_dir}/listed_channels.parquet"
+    described = latest_channels(responses).withColumn("status", F.lit("collected"))
+    if not exists(spark, f"{listed_path}/{marker}"):
+        if roster_dir:
+            records, layouts = read_roster_records(spark, roster_dir)
+        else:
+            records = spark.read.schema(ROSTER_LINES).parquet(roster_path)
+            layouts = file_layouts(records)
+        layouts = layouts.checkpoint()
+        wanted = listed_channels(parse_lines(records, layouts)).select("channel_id", "niche")
+        listed = wanted.join(described, "channel_id", "left").fillna({"status": "failed"}).checkpoint()
+        if listed.isEmpty():
+            logger.warning("No readable roster file in %s lists a channel, so nothing was written", roster_path)
+            return spark.createDataFrame([], COLLECTION_REPORT)
+        skipped = layouts.where(F.isnotnull("reason")).select("file_path", "reason", "data_lines")
+        writes = [
+            lambda: skipped.write.mode("overwrite").json(f"{output_dir}/skipped_files"),
+            lambda: listed.write.mode("overwrite").parquet(listed_path),
+        ]
+        run_side_by_side(spark, writes)
+        write_file(spark, f"{listed_path}/{marker}")
+    else:
+        listed = spark.read.parquet(listed_path)
+
+    # The tables of the channels that were found, and of their videos.
     videos_path = f"{output_dir}/videos.parquet"
     if not exists(spark, f"{videos_path}/{marker}"):
+        found = listed.where(F.col("status") == "collected")
         uploads = listed_uploads(found, responses, VIDEOS.names[2:], per_channel)
-        uploads.select(VIDEOS.names).write.mode("overwrite").parquet(videos_path)
+        writes = [
+            lambda: found.select(CHANNELS.names).write.mode("overwrite").parquet(f"{output_dir}/channels.parquet"),
+            lambda: uploads.select(VIDEOS.names).write.mode("overwrite").parquet(videos_path),
+        ]
+        run_side_by_side(spark, writes)
         write_file(spark, f"{videos_path}/{marker}")
     videos = spark.read.schema(VIDEOS).parquet(videos_path)
 
@@ -70,23 +89,25 @@ def collect_creators(
     video_totals = videos.groupBy("channel_id").agg(
         F.count("*").alias("videos_collected"), F.sum("view_count").alias("total_video_views")
     )
-    collected = found.select("channel_id", F.lit("collected").alias("status"), "title", "subscriber_count")
     report = (
-        listed.join(collected, "channel_id", "left")
+        listed.select("channel_id", "niche", "status", "title", "subscriber_count")
         .join(video_totals, "channel_id", "left")
-        .fillna({"status": "failed", "videos_collected": 0, "total_video_views": 0})
+        .fillna(0, ["videos_collected", "total_video_views"])
+        .checkpoint()
     )
-    report.write.mode("overwrite").parquet(f"{output_dir}/collection_report.parquet")
-    report = spark.read.schema(COLLECTION_REPORT).parquet(f"{output_dir}/collection_report.parquet")
-
     has_failed = F.col("status") == "failed"
-    report.where(has_failed).select("channel_id", "niche").write.mode("overwrite").json(f"{output_dir}/failed_channels")
+    failed = report.where(has_failed).select("channel_id", "niche")
     niche_totals = report.rollup("niche").agg(
         F.count_if(~has_failed).alias("collected"),
         F.count_if(has_failed).alias("failed"),
         F.sum("videos_collected").alias("videos"),
     )
-    niche_totals.write.mode("overwrite").json(f"{output_dir}/niche_totals", ignoreNullFields=False)
+    writes = [
+        lambda: report.write.mode("overwrite").parquet(f"{output_dir}/collection_report.parquet"),
+        lambda: failed.write.mode("overwrite").json(f"{output_dir}/failed_channels"),
+        lambda: niche_totals.write.mode("overwrite").json(f"{output_dir}/niche_totals", ignoreNullFields=False),
+    ]
+    run_side_by_side(spark, writes)
     logger.info("Wrote channels, videos, failed channels and totals by niche to %s", output_dir)
     return report
 
@@ -98,7 +119,7 @@ def upsert_channel_stats(spark: SparkSession, data_dir: str, output_dir: str | N
     its stored row is at least as new. The stored table is only read, and the merged one goes to
     ``output_dir``, so a stopped run loses nothing.
     """
-    output_dir = output_dir or new_folder(spark, "channels")
+    output_dir = output_dir or new_results_folder(spark, "channels")
     if is_same_path(spark, data_dir, output_dir):
         raise ValueError(f"The table in {data_dir} is read while the merged one is written; choose another output_dir")
     channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")

@@ -38,7 +38,7 @@ def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, odd_dir, t
 
     resumed = collect_creators(spark, data_dir, output_dir)
     assert_same_rows(resumed, run_sql(collection_sql.COLLECT_CREATORS, data_dir))
-    assert written.count(f"{output_dir}/found_channels.parquet") == 1
+    assert written.count(f"{output_dir}/listed_channels.parquet") == 1
 
     late_id = next(row["channel_id"] for row in rows_of(resumed) if row["status"] == "failed")
     late = response(9_000, "channels", late_id, [{"snippet": {"title": "Late"}}])
