@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.large_groups import BROADCAST_ROWS, slice_in_order, with_running_totals
 from scoutline.operators.scoring import MATCH_THRESHOLD
 from scoutline.schemas import BAND_NAMES, BAND_PROBABILITIES, LABELS, MODEL_NAMES, SCORE_LOG, SCORED_CLASSES
-from scoutline.storage import ensure_checkpoint_dir, new_folder
+from scoutline.storage import ensure_checkpoint_dir, new_results_folder
 
 CALIBRATION_BINS = {"match": 10, "roi": 8}
 HISTOGRAM_BINS = {"match": 30, "roi": 20}
@@ -535,7 +535,7 @@ def _auc_grade(auc: Column) -> Column:
 
 def match_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grade each run's match scores, and write one nested JSON report per run into ``match_reports``."""
-    output_dir = output_dir or new_folder(spark, "evaluation")
+    output_dir = output_dir or new_results_folder(spark, "evaluation")
     score_log = spark.read.schema(SCORE_LOG).parquet(f"{data_dir}/score_log.parquet")
 
     brier = F.col("brier")
@@ -569,7 +569,7 @@ def match_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str
 
 def roi_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grade each run's band probabilities, and write one nested JSON report per run into ``roi_reports``."""
-    output_dir = output_dir or new_folder(spark, "evaluation")
+    output_dir = output_dir or new_results_folder(spark, "evaluation")
     score_log = spark.read.schema(SCORE_LOG).parquet(f"{data_dir}/score_log.parquet")
 
     band_name = F.lit(BAND_NAMES)[F.col("class_no")].alias("band_name")

@@ -8,15 +8,17 @@ and with a creator's 24 attributions it adds up to that creator's margin.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.operators.scoring import Model, load_models, with_inputs, with_predictions
-from scoutline.schemas import BAND_NAMES, CREATOR_CATALOG, FEATURES, MODEL_NAMES, SCORED_CLASSES
-from scoutline.storage import ensure_checkpoint_dir, new_folder
+from scoutline.functions.concurrency import run_side_by_side
+from scoutline.operators.scoring import Model, load_models, read_catalog, with_inputs, with_predictions
+from scoutline.schemas import BAND_NAMES, FEATURES, MODEL_NAMES, SCORED_CLASSES
+from scoutline.storage import ensure_checkpoint_dir, new_results_folder
 
 # Interactions are measured in runs of a tenth of the creators, but of at most 50. Values that span
 # less than the last number within a run are taken as constant.
@@ -130,7 +132,7 @@ def per_feature(vectors: DataFrame) -> DataFrame:
 
 def explain_match(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Attribute every creator's match margin, which is in log-odds, to its 24 features."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
     attributions = per_feature(with_attributions(catalog, match))
     return attributions.select("channel_id", "feature", "feature_value", "attribution", "base_value")
@@ -138,7 +140,7 @@ def explain_match(spark: SparkSession, data_dir: str, models_dir: str | None = N
 
 def explain_roi(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Attribute every creator's margin for each return band to its 24 features."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     (roi,) = load_models(spark, models_dir or data_dir, ["roi"])
     attributions = per_feature(with_attributions(catalog, roi))
     return attributions.select("channel_id", "class_no", "feature", "feature_value", "attribution", "base_value")
@@ -161,7 +163,7 @@ def attribution_importance(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, top: int = 15
 ) -> DataFrame:
     """The features that move the match model's predictions most."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
     return rank_features(per_feature(with_attributions(catalog, match))).where(F.col("rank") <= top).drop("model")
 
@@ -170,7 +172,7 @@ def attribution_class_importance(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, top: int = 15
 ) -> DataFrame:
     """The features that move the return model's predictions most, with their importance for each band."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     (roi,) = load_models(spark, models_dir or data_dir, ["roi"])
     per_band = [
         F.avg(F.when(F.col("class_no") == band, F.abs("attribution"))).alias(f"importance_{name.lower()}")
@@ -184,7 +186,7 @@ def importance_comparison(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, top: int = 12
 ) -> DataFrame:
     """Which features matter to both models, on one scale where each model's leading feature is 1."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     match, roi = load_models(spark, models_dir or data_dir)
     vectors = with_attributions(catalog, match).unionByName(with_attributions(catalog, roi))
 
@@ -209,7 +211,7 @@ def attribution_summary_points(
 ) -> DataFrame:
     """Every creator's value and attribution for the match model's leading features, as a summary plot shows them."""
     ensure_checkpoint_dir(spark)
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
 
     vectors = with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions").checkpoint()
@@ -252,14 +254,19 @@ def attribution_waterfall(
 
     The last step, 'other', sums all features that have no step of their own.
     """
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
 
     best = with_predictions(catalog, [match]).orderBy(F.desc("match_score"), "channel_id").limit(1)
+    return waterfall_steps(with_attributions(best, match), steps)
+
+
+def waterfall_steps(vectors: DataFrame, steps: int = 12) -> DataFrame:
+    """Each vector's attributions as steps from its base value to its margin."""
     has_own_step = F.col("step") < steps
     so_far = F.sum("attribution").over(Window.partitionBy("channel_id").orderBy("step"))
     return (
-        with_strongest_first(with_attributions(best, match))
+        with_strongest_first(vectors)
         .select("channel_id", "base_value", F.posexplode("strongest").alias("place", "entry"))
         .withColumn("step", F.least(F.col("place") + 1, F.lit(steps)))
         .groupBy(
@@ -356,7 +363,7 @@ def attribution_interactions(
 ) -> DataFrame:
     """For the match model's leading features, rank the other features by how strongly they interact with them."""
     ensure_checkpoint_dir(spark)
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
 
     vectors = with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions").checkpoint()
@@ -369,7 +376,7 @@ def attribution_dependence(
 ) -> DataFrame:
     """Value against attribution for the match model's leading features, beside the one each interacts with most."""
     ensure_checkpoint_dir(spark)
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
 
     vectors = with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions").checkpoint()
@@ -389,30 +396,42 @@ def explain_models(
     and the insights as JSON.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or new_folder(spark, "explanation")
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    output_dir = output_dir or new_results_folder(spark, "explanation")
+    catalog = read_catalog(spark, data_dir)
     match, roi = load_models(spark, models_dir or data_dir)
     # A small catalog is read by few tasks, but 96 rows per creator are work enough for all cores.
     if catalog.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         catalog = catalog.repartition(spark.sparkContext.defaultParallelism, "channel_id")
 
-    vector = ["channel_id", "class_no", "base_value", "inputs", "attributions"]
-    match_vectors = with_attributions(catalog, match).select(vector).checkpoint()
+    # Each model passes over the catalog once, and everything else is made from its vectors.
+    vector = ["channel_id", "model", "class_no", "base_value", "inputs", "attributions"]
+    passes = [
+        with_attributions(with_predictions(catalog, [match]), match).select(*vector, "match_score").checkpoint,
+        with_attributions(catalog, roi).select(vector).checkpoint,
+    ]
+    match_vectors, roi_vectors = run_side_by_side(spark, passes)
+    ranked = rank_features(per_feature(match_vectors.select(vector).unionByName(roi_vectors))).checkpoint()
+
     # Each model's partition is written by itself, because partitionBy() would sort all rows first.
-    for name, vectors in {"match": match_vectors, "roi": with_attributions(catalog, roi)}.items():
+    def write_attributions(name: str, vectors: DataFrame) -> None:
         attributions = per_feature(vectors).select(
             "channel_id", "class_no", "feature", "feature_value", "attribution", "base_value"
         )
         attributions.write.mode("overwrite").parquet(f"{output_dir}/attributions.parquet/model={name}")
 
-    ranked = rank_features(spark.read.parquet(f"{output_dir}/attributions.parquet"))
-    ranked.write.mode("overwrite").parquet(f"{output_dir}/importance.parquet")
-    ranked = spark.read.schema(ranked.schema).parquet(f"{output_dir}/importance.parquet")
-
-    waterfall = attribution_waterfall(spark, data_dir, models_dir)
-    waterfall.write.mode("overwrite").parquet(f"{output_dir}/waterfall.parquet")
-    dependence = with_strongest_partner(feature_points(match_vectors, leading_features(ranked, top=3)))
-    dependence.write.mode("overwrite").parquet(f"{output_dir}/dependence.parquet")
+    def write_dependence() -> None:
+        dependence = with_strongest_partner(feature_points(match_vectors, leading_features(ranked, top=3)))
+        dependence.write.mode("overwrite").parquet(f"{output_dir}/dependence.parquet")
+
+    waterfall = waterfall_steps(match_vectors.orderBy(F.desc("match_score"), "channel_id").limit(1))
+    writes = [
+        write_dependence,
+        partial(write_attributions, "match", match_vectors),
+        partial(write_attributions, "roi", roi_vectors),
+        lambda: ranked.write.mode("overwrite").parquet(f"{output_dir}/importance.parquet"),
+        lambda: waterfall.write.mode("overwrite").parquet(f"{output_dir}/waterfall.parquet"),
+    ]
+    run_side_by_side(spark, writes)
 
     model, feature = F.col("model"), F.col("feature")
     themes = [F.when((model == name) & feature.contains(theme), theme) for name in THEMES for theme in THEMES[name]]

@@ -34,7 +34,7 @@ from scoutline.schemas import (
     SCORED_CLASSES,
     TEXT_FEATURES,
 )
-from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, read_file, write_file
+from scoutline.storage import ensure_checkpoint_dir, exists, new_results_folder, read_file, write_file
 
 MATCH_THRESHOLD = 0.5
 
@@ -150,6 +150,23 @@ def save_model(spark: SparkSession, model: Model, models_dir: str) -> None:
 # Applying
 
 
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog as every job that applies a model reads it, even if its files lack some feature columns.
+
+    An absent ``videos_collected`` takes the value of ``video_count``, and any other absent column is null. The
+    files' own schema is read for that, because a declared one would hide that a column is absent.
+    """
+    catalog = spark.read.parquet(f"{data_dir}/creator_catalog.parquet")
+    given = dict(catalog.dtypes)
+    columns = {field.name: F.lit(None).cast(field.dataType) for field in CREATOR_CATALOG}
+    for name in columns.keys() & given.keys():
+        is_number_as_text = name in NUMERIC_FEATURES and given[name] == "string"
+        columns[name] = parse_number(F.col(name)) if is_number_as_text else F.col(name)
+    if "videos_collected" not in given:
+        columns["videos_collected"] = columns["video_count"]
+    return catalog.withColumns(columns).select(CREATOR_CATALOG.names)
+
+
 def with_inputs(
     creators: DataFrame, codes: DataFrame, features: Sequence[str] = FEATURES, missing_category: str | None = None
 ) -> DataFrame:
@@ -248,8 +265,7 @@ def with_predictions(creators: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 def serving_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every creator as the 24 numbers that the stored models see, with the stored category codes."""
-    # The file's own schema is used here, because a declared one would hide that a column is absent.
-    catalog = spark.read.parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     codes = spark.read.schema(MODEL_CODES).parquet(f"{data_dir}/model_codes.parquet")
     inputs = F.col("inputs")
     matrix = with_inputs(catalog, codes).select("channel_id", *(inputs[place] for place in range(len(FEATURES))))
@@ -258,7 +274,7 @@ def serving_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_creators(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Score the whole catalog with both models, and name the resulting tiers and bands."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     models = load_models(spark, models_dir or data_dir)
     return with_predictions(catalog, models).select(
         "channel_id",
@@ -273,11 +289,11 @@ def score_creators(spark: SparkSession, data_dir: str, models_dir: str | None =
 
 def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a data folder's models as a bundle, and compute every creator's margins from the bundle alone."""
-    output_dir = output_dir or new_folder(spark, "bundle")
+    output_dir = output_dir or new_results_folder(spark, "bundle")
     for model in load_models(spark, data_dir):
         save_model(spark, model, f"{output_dir}/models")
 
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     entries = [
         F.struct(
             F.lit(name).alias("model"),
@@ -293,7 +309,7 @@ def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every creator its newest logged prediction. One without any gets a flagged, neutral fallback."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     score_log = spark.read.schema(SCORE_LOG).parquet(f"{data_dir}/score_log.parquet")
 
     likeliest_band = F.array_position("roi_probabilities", F.array_max("roi_probabilities")) - 1
