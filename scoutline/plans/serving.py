@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS
 from scoutline.operators.explanation import with_attributions, with_strongest_first
-from scoutline.operators.scoring import Model, load_models, with_predictions
-from scoutline.schemas import CAMPAIGNS, COMPARISONS, CREATOR_CATALOG, TEXT_FEATURES
+from scoutline.operators.scoring import Model, load_models, read_catalog, with_predictions
+from scoutline.schemas import CAMPAIGNS, COMPARISONS, TEXT_FEATURES
 from scoutline.storage import ensure_checkpoint_dir
 
 # The texts that stand for an unknown category. They are compared exactly, so the country 'NA' is known.
@@ -21,6 +21,9 @@ UNKNOWN_CATEGORIES = ["", "nan", "NaN", "None", "Unknown"]
 # The settings of a campaign that leaves them open.
 CAMPAIGN_DEFAULTS = {"min_er": 0.0, "min_subs": 0, "top_n": 20}
 
+# Creators that agree in these columns suit the same campaigns.
+PEERS = ["niche", "size_band", "er_limits_cleared", "subs_limits_cleared"]
+
 
 # Browsing
 
@@ -35,7 +38,7 @@ def servable_creators(catalog: DataFrame, required: Sequence[str] = TEXT_FEATURE
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creators that can be shown to a brand, with their categories and displayed numbers."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     return servable_creators(catalog).select(
         "channel_id",
         "title",
@@ -58,7 +61,7 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the servable catalog."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     # Two distinct counts would triple every row, so they are taken over the pairs that occur.
     return (
         servable_creators(catalog)
@@ -78,7 +81,7 @@ def catalog_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Niches and size bands fill menus and have a ``position``. Titles are too many for that and have none.
     """
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     creators = servable_creators(catalog)
     menus = (
         creators.unpivot([], ["niche", "size_band"], "facet", "value")
@@ -102,17 +105,24 @@ def compact_number(number: Column) -> Column:
     return F.when(number >= 1_000, shortened).otherwise(F.zeroifnull(number.try_cast("long")).cast("string"))
 
 
+def strength_flags() -> list[Column]:
+    """The three strengths that are pointed out to a brand."""
+    return [
+        (F.col("engagement_pct") > 3).alias("high_engagement"),
+        (F.col("subscriber_view_ratio") > 0.3).alias("strong_loyalty"),
+        (F.col("posts_per_week") >= 2).alias("active_posting"),
+    ]
+
+
 def creator_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each servable creator's card shows: compact numbers and three flags for its strengths."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     return servable_creators(catalog).select(
         "channel_id",
         compact_number(F.col("subscriber_count")).alias("subscribers_text"),
         compact_number(F.col("total_views")).alias("total_views_text"),
         compact_number(F.col("avg_views")).alias("avg_views_text"),
-        (F.col("engagement_pct") > 3).alias("high_engagement"),
-        (F.col("subscriber_view_ratio") > 0.3).alias("strong_loyalty"),
-        (F.col("posts_per_week") >= 2).alias("active_posting"),
+        *strength_flags(),
     )
 
 
@@ -129,12 +139,11 @@ def meets_campaign_limits() -> Column:
     )
 
 
-def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Each campaign's ``top_n`` suitable creators with their predictions, ranked by match score, then id.
+def group_peers(creators: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The creators of wanted niches with the columns of ``PEERS``, the campaigns ready to join, and the longest list.
 
-    Pairing every creator with every campaign of its niche would multiply the catalog before it is
-    sorted. But creators of one niche and size that clear the same limits suit exactly the same
-    campaigns, so only the best few of each such group can make any list. Only they are paired.
+    Pairing every creator with every campaign of its niche would multiply the catalog. But creators of one niche
+    and size that clear the same limits suit exactly the same campaigns, so they can be reduced as a group first.
     """
     campaigns = campaigns.fillna(CAMPAIGN_DEFAULTS)
     limits = campaigns.groupBy("niche").agg(
@@ -148,16 +157,24 @@ def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequen
         "er_limits_cleared": F.size(F.filter("er_limits", lambda limit: limit <= F.col("engagement_pct"))),
         "subs_limits_cleared": F.size(F.filter("subs_limits", lambda limit: limit <= F.col("subscriber_count"))),
     }
-    wanted = creators.join(limits, "niche").withColumns(cleared).drop("er_limits", "subs_limits")
+    return creators.join(limits, "niche").withColumns(cleared).drop("er_limits", "subs_limits"), campaigns, longest_list
+
+
+def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Each campaign's ``top_n`` suitable creators with their predictions, ranked by match score, then id.
+
+    Only the best few of each group of peers can make any list, so only they are paired with campaigns. The
+    return model plays no part in the ranking, and scores just the listed creators.
+    """
+    wanted, campaigns, longest_list = group_peers(creators, campaigns)
 
     # With a literal limit on a rank, every task cuts each group down before the shuffle. The hash leads
     # the group's columns only because Spark sorts quickest by a number that tells the groups apart.
     best_first = [F.desc("match_score"), "channel_id"]
-    peers = ["niche", "size_band", *cleared]
-    among_peers = Window.partitionBy(F.xxhash64(*peers), *peers).orderBy(*best_first)
+    among_peers = Window.partitionBy(F.xxhash64(*PEERS), *PEERS).orderBy(*best_first)
     rank = F.col("rank")
-    return (
-        with_predictions(wanted, models)
+    listed = (
+        with_predictions(wanted, [model for model in models if model.name == "match"])
         .withColumn("rank", F.row_number().over(among_peers))
         .where(rank <= longest_list)
         .join(campaigns, "niche")
@@ -165,6 +182,23 @@ def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequen
         .withColumn("rank", F.row_number().over(Window.partitionBy("campaign_id").orderBy(*best_first)))
         .where((rank <= longest_list) & (rank <= F.col("top_n")))
     )
+    return with_predictions(listed, [model for model in models if model.name != "match"])
+
+
+def sum_over_pools(peers: DataFrame, campaigns: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """For each campaign that anyone suits, the sums of the ``amounts`` over its suitable creators.
+
+    Takes what ``group_peers`` returns. A group's least engagement and audience clear the same limits as all of it.
+    """
+    least = [F.min(name).alias(name) for name in ("engagement_pct", "subscriber_count")]
+    return (
+        peers.groupBy(PEERS)
+        .agg(*least, *(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .join(campaigns, "niche")
+        .where(meets_campaign_limits())
+        .groupBy("campaign_id")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
 
 
 def recommend_creators(
@@ -174,7 +208,7 @@ def recommend_creators(
 
     The catalog comes from ``data_dir``, and so do the models and the campaigns unless they are named.
     """
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path or f"{data_dir}/campaigns.parquet")
     models = load_models(spark, models_dir or data_dir)
     return shortlist_creators(servable_creators(catalog), campaigns, models).select(
@@ -182,6 +216,33 @@ def recommend_creators(
     )
 
 
+def recommendation_details(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, campaigns_path: str | None = None
+) -> DataFrame:
+    """The lists of ``recommend_creators``, with each creator's audience, performance figures and strengths."""
+    catalog = read_catalog(spark, data_dir)
+    campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path or f"{data_dir}/campaigns.parquet")
+    models = load_models(spark, models_dir or data_dir)
+    return shortlist_creators(servable_creators(catalog), campaigns, models).select(
+        "campaign_id",
+        "rank",
+        "channel_id",
+        "title",
+        "country",
+        "size_band",
+        "match_score",
+        "roi_name",
+        "subscriber_count",
+        "video_count",
+        "total_views",
+        "engagement_pct",
+        "subscriber_view_ratio",
+        "posts_per_week",
+        "view_consistency",
+        *strength_flags(),
+    )
+
+
 def explain_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -191,7 +252,7 @@ def explain_recommendations(
 ) -> DataFrame:
     """The features that moved each recommended creator's match score most, whether up or down."""
     ensure_checkpoint_dir(spark)
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path or f"{data_dir}/campaigns.parquet")
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
 
@@ -212,24 +273,23 @@ def campaign_summary(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, campaigns_path: str | None = None
 ) -> DataFrame:
     """The size and quality of every campaign's whole pool of suitable creators, before its list is cut."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path or f"{data_dir}/campaigns.parquet")
     models = load_models(spark, models_dir or data_dir)
 
-    settings = campaigns.fillna(CAMPAIGN_DEFAULTS)
-    if campaigns.count() <= BROADCAST_ROWS:
-        settings = F.broadcast(settings)
-    pools = (
-        with_predictions(servable_creators(catalog).join(settings, "niche", "left_semi"), models)
-        .join(settings, "niche")
-        .where(meets_campaign_limits())
-        .groupBy("campaign_id")
-        .agg(
-            F.count("*").alias("creators"),
-            F.avg("engagement_pct").alias("mean_engagement_pct"),
-            F.count_if(F.col("roi_name") == "High").alias("high_roi"),
-            F.avg("match_score").alias("mean_match_score"),
-        )
+    peers, settings, _ = group_peers(servable_creators(catalog), campaigns)
+    amounts = {
+        "creators": F.lit(1),
+        "engagement": F.col("engagement_pct"),
+        "high_roi": (F.col("roi_name") == "High").cast("int"),
+        "scores": F.col("match_score"),
+    }
+    pools = sum_over_pools(with_predictions(peers, models), settings, amounts).select(
+        "campaign_id",
+        "creators",
+        (F.col("engagement") / F.col("creators")).alias("mean_engagement_pct"),
+        "high_roi",
+        (F.col("scores") / F.col("creators")).alias("mean_match_score"),
     )
     return campaigns.select("campaign_id").join(pools, "campaign_id", "left").fillna(0, ["creators", "high_roi"])
 
@@ -243,7 +303,7 @@ def campaign_candidates(
     min_subs: int = 10_000,
 ) -> DataFrame:
     """Every creator that passes one campaign's filters. ``min_er`` is in percent."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     return (
         servable_creators(catalog)
         .withColumn("size_bands", F.lit(list(size_bands)).cast("array<string>"))
@@ -260,7 +320,7 @@ def creator_profiles(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, title: str | None = None
 ) -> DataFrame:
     """The predictions, performance and quality figures of every title's creator, or of just one ``title``."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     models = load_models(spark, models_dir or data_dir)
 
     creators = servable_creators(catalog).where(F.isnotnull("title") if title is None else F.col("title") == title)
@@ -295,7 +355,7 @@ def compare_creators(
 
     Unknown titles drop out, and so does a comparison that is left with fewer than two creators.
     """
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     comparisons = spark.read.schema(COMPARISONS).parquet(comparisons_path or f"{data_dir}/comparisons.parquet")
     models = load_models(spark, models_dir or data_dir)
 

@@ -8,18 +8,17 @@ table, so that scoring and explanation treat a new model like any stored one.
 import json
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import BROADCAST_ROWS, with_running_totals
+from scoutline.functions.concurrency import run_side_by_side
+from scoutline.functions.large_groups import with_running_totals
 from scoutline.operators.evaluation import (
     calibration_bins,
     match_evaluation_report,
@@ -39,11 +38,12 @@ from scoutline.operators.scoring import (
     collect_nodes,
     load_models,
     margin,
+    read_catalog,
     save_model,
     with_inputs,
     with_predictions,
 )
-from scoutline.plans.serving import CAMPAIGN_DEFAULTS, meets_campaign_limits, servable_creators, shortlist_creators
+from scoutline.plans.serving import group_peers, servable_creators, shortlist_creators, sum_over_pools
 from scoutline.schemas import (
     BAND_PROBABILITIES,
     CAMPAIGNS,
@@ -55,7 +55,7 @@ from scoutline.schemas import (
     SCORE_LOG,
     SCORED_CLASSES,
 )
-from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, progress_marker, write_file
+from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, new_results_folder, progress_marker, write_file
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +73,11 @@ SAVED_TREES = """
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown and how their number is searched. A depth of 5 allows up to 32 leaves."""
+    """How trees are grown and how their number is searched. A depth of 5 allows up to 32 leaves.
+
+    Each running fit caches its own copy of the rows. With ``concurrent_fits`` at 0, only as many run at once as it
+    takes to occupy the cluster's cores, which for a large catalog is one.
+    """
 
     folds: int = FOLDS
     round_limit: int = 500
@@ -86,22 +90,14 @@ class BoostingSettings:
     max_bins: int = 255
     seed: int = SEED
     balance_bands: bool = False
-    concurrent_fits: int = 5
+    concurrent_fits: int = 0
 
     def __post_init__(self) -> None:
-        if self.folds < 2 or self.round_limit < 1:
-            raise ValueError("Cross-validation needs at least two folds and one boosting round")
-
+        if self.folds < 2 or min(self.round_limit, self.patience) < 1:
+            raise ValueError("Cross-validation needs at least two folds, one boosting round and a patience of one")
 
-# The search that the jobs run unless they are given settings. The command line runs the full one.
-SHORT_SEARCH = BoostingSettings(folds=3, round_limit=10, concurrent_fits=9)
 
-
-def _run_side_by_side(spark: SparkSession, tasks: Sequence[Callable], at_once: int | None = None) -> list:
-    """Run independent chains of Spark jobs at once, so that the cluster isn't idle between their short stages."""
-    with ThreadPoolExecutor(at_once or len(tasks)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [task.result() for task in running]
+FULL_SEARCH = BoostingSettings()
 
 
 # Fitting
@@ -176,7 +172,9 @@ def fit_models(
     """One model for each of several sets of examples."""
     classes = SCORED_CLASSES[name]
     fits = [partial(fit_ensemble, part, name, class_no, rounds, settings) for part in parts for class_no in classes]
-    ensembles = iter(_run_side_by_side(codes.sparkSession, fits, settings.concurrent_fits))
+    spark = codes.sparkSession
+    fits_to_fill_cores = spark.sparkContext.defaultParallelism // max(parts[0].rdd.getNumPartitions(), 1)
+    ensembles = iter(run_side_by_side(spark, fits, settings.concurrent_fits or max(fits_to_fill_cores, 1)))
     return [
         Model(name, [node for _ in classes for node in next(ensembles)], codes, missing_category=MISSING_CATEGORY)
         for _ in parts
@@ -222,15 +220,6 @@ def with_early_stopping(curves: DataFrame, loss: str, patience: int) -> DataFram
     )
 
 
-def cross_validate(examples: DataFrame, codes: DataFrame, name: str, settings: BoostingSettings) -> DataFrame:
-    """Replay on each fold of the train rows the model that was fitted on the other folds. Test rows take no part."""
-    fold, numbers = F.col("fold"), range(settings.folds)
-    other_folds = [examples.where(fold != number) for number in numbers]
-    models = fit_models(other_folds, codes, name, settings.round_limit, settings)
-    replays = (replay_rounds(examples.where(fold == number), models[number]) for number in numbers)
-    return reduce(DataFrame.unionByName, replays).withColumn("model", F.lit(name))
-
-
 def validation_curves(replayed: DataFrame, patience: int) -> DataFrame:
     """Per model and round until the search stops, the ``mean_loss`` over the folds, and whether it ``is_best``."""
     curves = (
@@ -242,17 +231,40 @@ def validation_curves(replayed: DataFrame, patience: int) -> DataFrame:
     return with_early_stopping(curves, "mean_loss", patience).where(F.col("reached"))
 
 
-def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_SEARCH) -> DataFrame:
+def cross_validate(
+    examples: DataFrame, codes: DataFrame, name: str, settings: BoostingSettings
+) -> tuple[DataFrame, list[Row]]:
+    """Replay on each fold of the train rows the model that was fitted on the other folds. Test rows take no part.
+
+    Returns the replayed rows and their validation curve in round order. MLlib can't continue a fit, so the search
+    fits twice the rounds that its patience calls for, and starts again with more only while the loss still falls.
+    """
+    fold, numbers = F.col("fold"), range(settings.folds)
+    other_folds = [examples.where(fold != number) for number in numbers]
+    best_round = 0
+    while True:
+        rounds = min(2 * (best_round + settings.patience), settings.round_limit)
+        models = fit_models(other_folds, codes, name, rounds, settings)
+        replays = (replay_rounds(examples.where(fold == number), models[number]) for number in numbers)
+        replayed = reduce(DataFrame.unionByName, replays).withColumn("model", F.lit(name))
+
+        curve = sorted(validation_curves(replayed, settings.patience).collect(), key=lambda point: point.round)
+        best_round = next(point.round for point in curve if point.is_best)
+        if best_round + settings.patience <= rounds or rounds == settings.round_limit:
+            return replayed, curve
+
+
+def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_SEARCH) -> DataFrame:
     """Both models' cross-validated loss after each boosting round, and the match model's ROC area."""
     ensure_checkpoint_dir(spark)
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
     codes = fit_category_codes(catalog).checkpoint()
 
     def validate(name: str) -> DataFrame:
-        replayed = cross_validate(prepare_examples(catalog, codes, name, settings), codes, name, settings)
+        replayed, _ = cross_validate(prepare_examples(catalog, codes, name, settings), codes, name, settings)
         return replayed.select("model", "round", "fold", "label", "margins", "loss")
 
-    match, roi = _run_side_by_side(spark, [partial(validate, name) for name in MODEL_NAMES])
+    match, roi = run_side_by_side(spark, [partial(validate, name) for name in MODEL_NAMES])
 
     # The match model has one exact ROC curve for every round and fold.
     curve = ["model", "round", "fold"]
@@ -279,7 +291,7 @@ def staged_loss_curve(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, patience: int = PATIENCE
 ) -> DataFrame:
     """Replay the stored models round by round on the labelled catalog, and show where early stopping would cut them."""
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = read_catalog(spark, data_dir)
     curves = []
     for model in load_models(spark, models_dir or data_dir):
         labelled = catalog.withColumn("label", F.col(LABELS[model.name])).where(F.isnotnull("label"))
@@ -305,21 +317,26 @@ def gain_importance(spark: SparkSession, data_dir: str, nodes_path: str | None =
 # The training jobs
 
 
-def search_and_fit(catalog: DataFrame, name: str, settings: BoostingSettings) -> tuple[DataFrame, Model]:
-    """Choose the number of rounds by cross-validation and refit on all train rows. Returns the examples too."""
+def search_and_fit(catalog: DataFrame, name: str, settings: BoostingSettings) -> tuple[DataFrame, Model, list[Row]]:
+    """Choose the number of rounds by cross-validation and refit on all train rows.
+
+    Returns the examples, the model and the validation curve.
+    """
     ensure_checkpoint_dir(catalog.sparkSession)
     codes = fit_category_codes(catalog).checkpoint()
     examples = prepare_examples(catalog, codes, name, settings)
 
-    curve = validation_curves(cross_validate(examples, codes, name, settings), settings.patience)
-    best = curve.where(F.col("is_best")).first()
+    _, curve = cross_validate(examples, codes, name, settings)
+    best = next(point for point in curve if point.is_best)
     logger.info("The %s model's validation loss is lowest, at %.4f, after %d rounds", name, best.mean_loss, best.round)
 
     (model,) = fit_models([examples.where(F.col("split") == "train")], codes, name, best.round, settings)
-    return examples, model
+    return examples, model, curve
 
 
-def write_report(predictions: DataFrame, model: Model, settings: BoostingSettings, output_dir: str) -> None:
+def write_report(
+    predictions: DataFrame, model: Model, curve: Sequence[Row], settings: BoostingSettings, output_dir: str
+) -> None:
     """Write a run's ``report.json``: its evaluation report, with the gain importances and how it was trained."""
     spark, run_dir = predictions.sparkSession, f"{output_dir}/{model.name}_training"
     report = json.loads(spark.read.text(f"{run_dir}/{model.name}_reports").first().value)
@@ -332,24 +349,26 @@ def write_report(predictions: DataFrame, model: Model, settings: BoostingSetting
         "test_rows": report["creators"],
         "features": len(FEATURES),
         "rounds": model.rounds,
+        "hit_round_limit": model.rounds + settings.patience > settings.round_limit,
+        "validation_loss_by_round": [point.mean_loss for point in curve],
         "settings": asdict(settings),
     }
     write_file(spark, f"{run_dir}/report.json", json.dumps(report, indent=2))
 
 
 def train_match_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = SHORT_SEARCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = FULL_SEARCH
 ) -> DataFrame:
     """Train the classifier of good matches, and return its prediction for every labelled creator.
 
     The model goes into the bundle ``models``. Its predictions, its report and the test rows' ROC,
     precision-recall, calibration and histogram tables go into ``match_training``.
     """
-    output_dir = output_dir or new_folder(spark, "training")
+    output_dir = output_dir or new_results_folder(spark, "training")
     run_dir = f"{output_dir}/match_training"
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
 
-    examples, model = search_and_fit(catalog, "match", settings)
+    examples, model, curve = search_and_fit(catalog, "match", settings)
     save_model(spark, model, f"{output_dir}/models")
 
     predictions = with_predictions(examples, [model]).select(
@@ -373,24 +392,24 @@ def train_match_model(
         lambda: calibration_bins(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/calibration_bins.parquet"),
         lambda: score_histograms(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/score_histograms.parquet"),
     ]
-    _run_side_by_side(spark, evaluations)
-    write_report(predictions, model, settings, output_dir)
+    run_side_by_side(spark, evaluations)
+    write_report(predictions, model, curve, settings, output_dir)
     return predictions
 
 
 def train_roi_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = SHORT_SEARCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = FULL_SEARCH
 ) -> DataFrame:
     """Train the classifier of return bands, and return its prediction for every labelled creator.
 
     The model goes into the bundle ``models``. Its predictions, its report and the test rows' ROC,
     calibration and histogram tables go into ``roi_training``.
     """
-    output_dir = output_dir or new_folder(spark, "training")
+    output_dir = output_dir or new_results_folder(spark, "training")
     run_dir = f"{output_dir}/roi_training"
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
 
-    examples, model = search_and_fit(catalog, "roi", settings)
+    examples, model, curve = search_and_fit(catalog, "roi", settings)
     save_model(spark, model, f"{output_dir}/models")
 
     predictions = with_predictions(examples, [model]).select(
@@ -417,8 +436,8 @@ def train_roi_model(
         lambda: calibration_bins(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/calibration_bins.parquet"),
         lambda: score_histograms(spark, run_dir).write.mode("overwrite").parquet(f"{run_dir}/score_histograms.parquet"),
     ]
-    _run_side_by_side(spark, evaluations)
-    write_report(predictions, model, settings, output_dir)
+    run_side_by_side(spark, evaluations)
+    write_report(predictions, model, curve, settings, output_dir)
     return predictions
 
 
@@ -427,13 +446,13 @@ def raw_to_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    settings: BoostingSettings = SHORT_SEARCH,
+    settings: BoostingSettings = FULL_SEARCH,
 ) -> DataFrame:
     """Build a catalog from the stored channels and videos, train both models on it, and answer every campaign.
 
     Run again with the same ``output_dir``, inputs and settings, it reuses the stages that had finished.
     """
-    output_dir = output_dir or new_folder(spark, "recommendations")
+    output_dir = output_dir or new_results_folder(spark, "recommendations")
     marker = progress_marker(spark, [f"{data_dir}/channels.parquet", f"{data_dir}/videos.parquet"], as_of, settings)
 
     # Features and labels.
@@ -447,17 +466,13 @@ def raw_to_recommendations(
             job(spark, output_dir, output_dir, settings)
             write_file(spark, f"{output_dir}/models/{name}/nodes/{marker}")
 
-    _run_side_by_side(spark, [partial(train, "match", train_match_model), partial(train, "roi", train_roi_model)])
+    run_side_by_side(spark, [partial(train, "match", train_match_model), partial(train, "roi", train_roi_model)])
 
     # The recommendations, each with the number of candidates that its campaign had.
     creators = servable_creators(spark.read.schema(CREATOR_CATALOG).parquet(f"{output_dir}/creator_catalog.parquet"))
-    campaigns = spark.read.schema(CAMPAIGNS).parquet(f"{data_dir}/campaigns.parquet").fillna(CAMPAIGN_DEFAULTS)
-    pool_sizes = (
-        creators.join(F.broadcast(campaigns) if campaigns.count() <= BROADCAST_ROWS else campaigns, "niche")
-        .where(meets_campaign_limits())
-        .groupBy("campaign_id")
-        .agg(F.count("*").alias("candidates"))
-    )
+    campaigns = spark.read.schema(CAMPAIGNS).parquet(f"{data_dir}/campaigns.parquet")
+    peers, settled_campaigns, _ = group_peers(creators, campaigns)
+    pool_sizes = sum_over_pools(peers, settled_campaigns, {"candidates": F.lit(1)})
     recommendations = (
         shortlist_creators(creators, campaigns, load_models(spark, f"{output_dir}/models"))
         .join(pool_sizes, "campaign_id")

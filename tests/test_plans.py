@@ -50,7 +50,7 @@ def test_number_of_shuffles(plan_of, job, shuffles):
     [
         (scoring.score_creators, 1),
         (scoring.model_store_round_trip, 1),
-        (serving.recommend_creators, 1),
+        (serving.recommend_creators, 2),
         (serving.campaign_summary, 1),
         (serving.compare_creators, 1),
         (explanation.explain_match, 1),
@@ -118,6 +118,16 @@ def test_rows_of_a_hot_key_are_spread_for_joins(plan_of, job, hot_key):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_the_return_model_scores_only_after_the_lists_are_cut(plan_of):
+    after_the_cut, _, before_the_cut = plan_of(serving.recommend_creators).partition("Window [")
+    assert (after_the_cut.count("sum_leaves("), before_the_cut.count("sum_leaves(")) == (3, 1)
+
+
+@pytest.mark.parametrize(("job", "scans"), [(rosters.roster_catalog, 2), (rosters.roster_micro_creators, 0)])
+def test_the_roster_is_scanned_for_layouts_and_entries_and_never_again(plan_of, job, scans):
+    assert plan_of(job).count("FileScan") == scans
+
+
 def test_a_group_with_all_rows_is_cut_into_even_slices(spark):
     rows = spark.range(20_000).select(F.lit("hot").alias("key"), F.exp(-F.col("id") / 100).alias("value"))
     sizes = [row["count"] for row in slice_in_order(rows, ["key"], ["value"]).groupBy("slice").count().collect()]

@@ -1,5 +1,6 @@
 """Splits, early stopping, and the training jobs, judged by their held-out accuracy."""
 
+import inspect
 import json
 import math
 import random
@@ -19,6 +20,7 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, keyed, rows_of, run_sql, write_tables
 
 TINY_SEARCH = training.BoostingSettings(folds=2, round_limit=2, max_depth=2, min_rows_per_leaf=1, concurrent_fits=6)
+QUICK_SEARCH = training.BoostingSettings(folds=3, round_limit=10, concurrent_fits=9)
 
 
 def area_under_roc(rows, is_positive, score):
@@ -120,13 +122,38 @@ def test_no_fit_sees_test_rows_or_its_own_fold(spark, odd_dir, monkeypatch):
     assert folds_seen in ([{0}, {1}, {0, 1}], [{1}, {0}, {0, 1}])
 
 
+@pytest.mark.parametrize("job", ["cv_best_rounds", "train_match_model", "train_roi_model", "raw_to_recommendations"])
+def test_jobs_run_the_full_search_by_default(job):
+    settings = inspect.signature(getattr(training, job)).parameters["settings"].default
+    assert (settings.folds, settings.round_limit, settings.patience) == (5, 500, 50)
+
+
+def test_on_noisy_labels_fitting_ends_long_before_the_limit(spark, tmp_path, monkeypatch):
+    draw = random.Random(6)
+    catalog = [
+        {"channel_id": str(number), "avg_views": draw.random(), "match_quality": draw.randrange(2)}
+        for number in range(300)
+    ]
+    fit_ensemble, rounds_fitted = training.fit_ensemble, []
+
+    def watched_fit(examples, name, class_no, rounds, settings):
+        rounds_fitted.append(rounds)
+        return fit_ensemble(examples, name, class_no, rounds, settings)
+
+    monkeypatch.setattr(training, "fit_ensemble", watched_fit)
+    settings = training.BoostingSettings(folds=2, patience=3, learning_rate=0.5, max_depth=3, min_rows_per_leaf=1)
+    table = spark.read.parquet(f"{write_tables(tmp_path, creator_catalog=catalog)}/creator_catalog.parquet")
+    _, model, curve = training.search_and_fit(table, "match", settings)
+    assert len(curve) == model.rounds + 3 <= max(rounds_fitted) <= 20
+
+
 def test_training_without_labels_is_an_error(spark, empty_dir):
     with pytest.raises(ValueError, match="Too few creators"):
         training.train_match_model(spark, empty_dir)
 
 
 def test_cross_validation_marks_the_lowest_loss(spark, sample_dir):
-    curves = keyed(training.cv_best_rounds(spark, sample_dir), "model", "round")
+    curves = keyed(training.cv_best_rounds(spark, sample_dir, QUICK_SEARCH), "model", "round")
     assert set(curves) == {(model, number) for model in ("match", "roi") for number in range(1, 11)}
     for model, classes in {"match": 2, "roi": 3}.items():
         curve = [curves[model, number] for number in range(1, 11)]
@@ -137,7 +164,7 @@ def test_cross_validation_marks_the_lowest_loss(spark, sample_dir):
 
 
 def test_match_model_ranks_held_out_creators_well(spark, sample_dir, tmp_path):
-    predictions = training.train_match_model(spark, sample_dir, str(tmp_path))
+    predictions = training.train_match_model(spark, sample_dir, str(tmp_path), QUICK_SEARCH)
 
     rows = rows_of(predictions)
     held_out = [row for row in rows if row["split"] == "test"]
@@ -154,13 +181,15 @@ def test_match_model_ranks_held_out_creators_well(spark, sample_dir, tmp_path):
     assert report["metrics"]["roc_auc"] == pytest.approx(area)
     assert np.sum(report["confusion_matrix"]) == report["training"]["test_rows"] == math.ceil(len(rows) / 5)
     assert report["training"]["train_rows"] == len(rows) - len(held_out)
+    losses = report["training"]["validation_loss_by_round"]
+    assert report["training"]["hit_round_limit"] and report["training"]["rounds"] == np.argmin(losses) + 1
     assert set(report["gain_importance"]) == set(FEATURES)
     for table in ("roc_curve", "pr_curve", "calibration_bins", "score_histograms"):
         assert spark.read.parquet(f"{tmp_path}/match_training/{table}.parquet").count() > 1
 
 
 def test_return_model_ranks_held_out_creators_well(spark, sample_dir, tmp_path):
-    predictions = training.train_roi_model(spark, sample_dir, str(tmp_path))
+    predictions = training.train_roi_model(spark, sample_dir, str(tmp_path), QUICK_SEARCH)
 
     rows = rows_of(predictions)
     held_out = [row for row in rows if row["split"] == "test"]
@@ -185,15 +214,20 @@ def test_return_model_ranks_held_out_creators_well(spark, sample_dir, tmp_path):
 
 
 def test_all_steps_in_one_run_resume_after_a_stop(spark, sample_dir, tmp_path, stop_at_write):
+    settings = training.BoostingSettings(folds=2, round_limit=5, concurrent_fits=6)
     written = stop_at_write("/roi_training/predictions.parquet")
     with pytest.raises(InterruptedError):
-        training.raw_to_recommendations(spark, sample_dir, str(tmp_path), settings=TINY_SEARCH)
+        training.raw_to_recommendations(spark, sample_dir, str(tmp_path), settings=settings)
 
-    lists = rows_of(training.raw_to_recommendations(spark, sample_dir, str(tmp_path), settings=TINY_SEARCH))
+    lists = rows_of(training.raw_to_recommendations(spark, sample_dir, str(tmp_path), settings=settings))
 
     stages = ["creator_catalog.parquet", "models/match/nodes", "models/roi/nodes", "recommendations.parquet"]
     assert [written.count(f"{tmp_path}/{stage}") for stage in stages] == [1, 1, 2, 1]
 
+    reports = [json.loads((tmp_path / f"{name}_training" / "report.json").read_text()) for name in ("match", "roi")]
+    assert reports[0]["metrics"]["roc_auc"] >= 0.85
+    assert np.mean([band["roc_auc"] for band in reports[1]["bands"]]) >= 0.85
+
     scores = keyed(scoring.score_creators(spark, str(tmp_path), f"{tmp_path}/models"), "channel_id")
     creators, expected = run_sql(CLEAN_CATALOG, str(tmp_path)).to_pylist(), []
     for campaign in run_sql("FROM campaigns", sample_dir).to_pylist():
