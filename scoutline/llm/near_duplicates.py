@@ -11,6 +11,7 @@ The comparison is exact and therefore quadratic. With four parts it looks at abo
 fingerprints; with eight, at about 0.1%, which pays from some hundred million fingerprints on.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from scoutline.llm.common import bound_text_batches, salted_lookup
-from scoutline.storage import ensure_checkpoint_dir
+from scoutline.storage import ensure_checkpoint_dir, new_folder
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -144,8 +145,12 @@ def connect(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), so even a long chain takes few rounds.
     """
-    links = links.checkpoint()
-    while True:
+    spark, folder = links.sparkSession, new_folder(links.sparkSession, "components")
+    for round_no in itertools.count():
+        # Unlike a checkpoint, a table resets Spark's estimate of its size. Self-joins raise that number to a power
+        # in every round, until just computing with it would stall the job.
+        links.write.parquet(f"{folder}/{round_no}")
+        links = spark.read.schema(links.schema).parquet(f"{folder}/{round_no}")
         ends = links.unpivot([], ["high", "low"], "end", "node")
         unsettled = (
             ends.groupBy("node")
@@ -169,7 +174,6 @@ def connect(links: DataFrame) -> DataFrame:
             salted_lookup(links, lowest, "high", spread_by="low")
             .select(linked_node.alias("high"), F.col("lowest").alias("low"))
             .distinct()
-            .checkpoint()
         )
 
 

@@ -71,6 +71,12 @@ def test_chains_and_crowds_equal_brute_force(spark, radius, parts, tile_rows):
     assert sorted(map(tuple, roots)) == sorted(expected)
 
 
+def test_a_long_path_is_contracted(spark):
+    ensure_checkpoint_dir(spark)
+    path = spark.createDataFrame([(node + 1, node) for node in range(1_000)], "high long, low long")
+    assert sorted(connect(path).collect()) == [(node + 1, 0) for node in range(1_000)]
+
+
 def test_one_document_of_each_group_stays(spark):
     original = prose(1, 3000)
     rows = [(7, original), (3, original.upper()), (9, f"{original} more"), (4, prose(2)), *[(5, prose(3))] * 50]
