@@ -74,7 +74,7 @@ class Element:
         )
         self.is_furniture = False
         self.holds_main, self.holds_headline, self.paragraphs = tag == "main", tag == "h1", int(tag == "p")
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.link_chars = self.furniture_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
     def is_declared_furniture(self) -> bool:
@@ -89,6 +89,11 @@ class Element:
         is_header = self.tag == "header" or "header" in ends
         return bool(ends & FURNITURE_WORDS) or is_header and not self.article
 
+    def is_link_list(self) -> bool:
+        """Whether this is a list or box in which, furniture aside, nearly all text is links."""
+        link_chars, chars = self.link_chars - self.furniture_chars, self.chars - self.furniture_chars
+        return self.tag in ("div", "ol", "section", "ul") and link_chars > 0.8 * chars
+
 
 class PageParser(HTMLParser):
     """List a page's visible elements in page order, closing unclosed ones much as a browser does."""
@@ -147,7 +152,8 @@ def measure_densities(elements: list[Element]) -> None:
     """Fill in every element's counts, density and sum of child densities. Parents are listed before children."""
     body, descendants = elements[0], elements[1:]
     for element in reversed(descendants):
-        element.parent.holds_main |= element.holds_main or element.tag == "article" and element.holds_headline
+        element.holds_main |= element.tag == "article" and element.holds_headline
+        element.parent.holds_main |= element.holds_main
         element.parent.holds_headline |= element.holds_headline
         element.parent.paragraphs += element.paragraphs
     for element in descendants:
@@ -158,9 +164,11 @@ def measure_densities(elements: list[Element]) -> None:
         counts_as_link = element.in_link or element.is_furniture
         element.chars += own_chars
         element.link_chars += own_chars * counts_as_link
+        element.furniture_chars += own_chars * element.is_furniture
         if parent := element.parent:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
+            parent.furniture_chars += element.furniture_chars
             parent.tags += element.tags + 1
             parent.link_tags += element.link_tags + counts_as_link
 
@@ -222,8 +230,7 @@ def main_text(html: str | None) -> str:
             if part.tag in BLOCK_TAGS or part.tag == "br":
                 blocks.append([])
                 pending.append((None, False))
-            is_link_list = part.tag in ("div", "ol", "section", "ul") and part.link_chars > 0.8 * part.chars
-            if not part.is_furniture and not (is_kept and is_link_list):
+            if not part.is_furniture and not (is_kept and part.is_link_list()):
                 pending.extend((child, is_kept or part in selected) for child in reversed(part.content))
     return "\n".join(line for block in blocks if (line := " ".join("".join(block).split())))
 
