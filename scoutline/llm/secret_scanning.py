@@ -120,7 +120,8 @@ def candidate_features() -> dict[str, Column]:
     for name, words in PATH_WORDS.items():
         features[name] = path.rlike(f"(?<![a-z])(?:{words})(?![a-z])")
     for name, words in NEIGHBOUR_WORDS.items():
-        features[f"near_{name}_word"] = neighbours.rlike(f"(?<![a-z])(?:{words})(?![a-z])")
+        # Part of a host's name, as in example.com, says nothing about a value nearby.
+        features[f"near_{name}_word"] = neighbours.rlike(rf"(?<![a-z])(?:{words})(?!\.?[a-z])")
         features[f"follows_{name}_word"] = before.rlike(f"(?<![a-z])(?:{words})[^a-z]*$")
     return {name: value.cast("double") for name, value in features.items()}
 
@@ -146,7 +147,8 @@ def train_forest(findings: DataFrame, max_findings: int = 20_000, trees: int = 4
     if examples.select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, RandomForestClassifier(numTrees=trees, maxDepth=10, seed=42)]).fit(examples)
+    learner = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.5", seed=42)
+    return Pipeline(stages=[assembler, learner]).fit(examples)
 
 
 def scan_for_secrets(documents: DataFrame, forest: PipelineModel | None, path_column: str = "source") -> DataFrame:
