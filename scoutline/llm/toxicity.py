@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -257,13 +258,12 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
     label_model = fit_label_model(combinations, counts, np.stack(known), first_guess)
     logger.info("Voter accuracies: %s; each voter depends on: %s", label_model.accuracies, label_model.parents)
 
-    @F.pandas_udf("double")
-    def posterior_of(vote_arrays: pd.Series) -> pd.Series:
-        return pd.Series(label_model.posterior(np.stack(vote_arrays)))
-
+    posteriors = pa.table({"votes": combinations.tolist(), "posterior": label_model.posterior(combinations)})
+    posteriors = documents.sparkSession.createDataFrame(posteriors, "votes array<int>, posterior double")
     examples = (
         labelled_sample(documents, documents.select("doc_id", F.lit(0).alias("label")), max_examples)
-        .select("text", posterior_of(votes).alias("posterior"))
+        .select("text", votes)
+        .join(F.broadcast(posteriors), "votes", "left")
         .join(labelled, "text", "full")
         .select("text", F.coalesce("label", "posterior").alias("label"))
     )
