@@ -174,25 +174,45 @@ def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.concat_arrays(encoded).take(np.concatenate(places).argsort()[coded.indices])
 
 
+def encode_batch(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.Array:
+    pieces = [pa.array(regex.findall(pattern, text.as_py() or ""), pa.binary()) for text in texts]
+    ids = encode_pieces(pa.concat_arrays(pieces), vocabulary)
+    return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, pieces)])), ids.values)
+
+
+def decode_batch(id_arrays: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    spellings = vocabulary.tokens.take(pc.index_in(id_arrays.values, pa.array(vocabulary.ids[:-1], pa.int32())))
+    return pc.binary_join(pa.ListArray.from_arrays(id_arrays.offsets, spellings, mask=id_arrays.is_null()), b"")
+
+
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``. There are no special tokens; their spellings are plain text.
 
-    A null or empty text has no ids. Repeated rows stay, and an existing ``token_ids`` column is replaced. What
+    Two digests come with them: ``ids_sha256``, of the ids as little-endian 32-bit numbers, as a token file stores
+    them, and ``decoded_sha256``, of the bytes that the ids decode to, which equals the text's if nothing was lost.
+
+    A null or empty text has no ids. Repeated rows stay, and existing columns of these names are replaced. What
     counts as a letter follows the ``regex`` package, which can know newer characters than other tokenizers do.
     """
     bound_text_batches(documents.sparkSession)
     shared_ranks = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("array<int>")
+    # The round trip is one function, because Spark would give a second one a Python worker of its own.
+    @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, split = Vocabulary(shared_ranks.value), regex.compile(pattern).findall
+        vocabulary = Vocabulary(shared_ranks.value)
         for texts in batches:
-            pieces = [pa.array(split(text.as_py() or ""), pa.binary()) for text in texts]
-            ids = encode_pieces(pa.concat_arrays(pieces), vocabulary)
-            yield pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, pieces)])), ids.values)
-
-    # Without this mark, the optimizer would repeat the encoding for every function that reads the ids.
-    return documents.withColumn("token_ids", encode.asNondeterministic()("text"))
+            ids = encode_batch(texts, vocabulary, pattern)
+            digests = [hashlib.sha256(row.astype("<u4")).hexdigest() for row in ids.to_numpy(zero_copy_only=False)]
+            fields = {"token_ids": ids, "ids_sha256": digests, "decoded": decode_batch(ids, vocabulary)}
+            yield pa.record_batch(fields).to_struct_array()
+
+    # Without this mark, the optimizer could repeat the encoding for a filter on its result.
+    encoded = documents.withColumn("token_ids", encode.asNondeterministic()("text"))
+    result = F.col("token_ids")
+    return encoded.withColumns(
+        {"ids_sha256": result.ids_sha256, "decoded_sha256": F.sha2(result.decoded, 256), "token_ids": result.token_ids}
+    )
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -201,40 +221,25 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     The result is null if the array is null or holds a null or unknown id. An existing ``decoded`` is replaced.
     """
     bound_text_batches(encoded.sparkSession)
-    tokens = {rank: token for token, rank in ranks.items()}
-    # Tokens by id, and a null after them that stands for every unknown id.
-    unknown = max(tokens) + 1
-    shared_tokens = encoded.sparkSession.sparkContext.broadcast(pa.array(map(tokens.get, range(unknown + 1))))
+    shared_ranks = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
-    def decode(id_arrays: pa.Array) -> pa.Array:
-        ids = pc.min_element_wise(id_arrays.values, unknown)
-        spellings = shared_tokens.value.take(pc.if_else(pc.less(ids, 0), unknown, ids))
-        return pc.binary_join(pa.ListArray.from_arrays(id_arrays.offsets, spellings, mask=id_arrays.is_null()), b"")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(shared_ranks.value)
+        for id_arrays in batches:
+            yield decode_batch(id_arrays, vocabulary)
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
 def tokenize_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every text. The vocabulary's folder defaults to the variable ``TOKENIZER_DIR``.
+    """A row per input row with ``doc_id``, ``n_tokens`` and what ``encode_texts`` adds.
 
-    Returns a row per input row with ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit
-    numbers, as a token file stores them), ``decoded_sha256``, which equals the text's own digest if nothing was
-    lost, and ``token_ids``. A null text counts as empty.
+    The vocabulary's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-
-    @F.arrow_udf("string")
-    def digest_of(id_arrays: pa.Array) -> pa.Array:
-        rows = id_arrays.to_numpy(zero_copy_only=False)
-        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows], pa.string())
-
-    return decode_tokens(encode_texts(documents.select("doc_id", "text"), ranks), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest_of("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+    return encode_texts(documents, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256", "token_ids"
     )
 
 
