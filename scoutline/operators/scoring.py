@@ -150,13 +150,13 @@ def save_model(spark: SparkSession, model: Model, models_dir: str) -> None:
 # Applying
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog as every job that applies a model reads it, even if its files lack some feature columns.
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A data folder's catalog as every job that applies a model reads it, even if it lacks feature columns.
 
     An absent ``videos_collected`` takes the value of ``video_count``, and any other absent column is null. The
     files' own schema is read for that, because a declared one would hide that a column is absent.
     """
-    catalog = spark.read.parquet(f"{data_dir}/creator_catalog.parquet")
+    catalog = spark.read.parquet(f"{folder}/creator_catalog.parquet")
     given = dict(catalog.dtypes)
     columns = {field.name: F.lit(None).cast(field.dataType) for field in CREATOR_CATALOG}
     for name in columns.keys() & given.keys():
