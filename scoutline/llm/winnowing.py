@@ -41,9 +41,9 @@ def window_minima(hashes: Column, window: int) -> Column:
     """The least hash of every window, the rightmost on a tie, once per position. Fewer hashes are one window."""
 
     def rightmost_minimum(_: Column, start: Column) -> Column:
-        inside = F.slice(hashes, start + 1, window)
-        end = F.least(start + window, F.size(hashes))
-        return end - F.array_position(F.reverse(inside), F.array_min(inside)).cast("int")
+        # Places past the end of a short text are null, which the minimum ignores.
+        backwards = F.array(*(F.get(hashes, start + offset) for offset in reversed(range(window))))
+        return start + window - F.array_position(backwards, F.array_min(backwards)).cast("int")
 
     window_count = F.greatest(F.size(hashes) - window + 1, F.lit(1))
     positions = F.array_distinct(F.transform(F.slice(hashes, 1, window_count), rightmost_minimum))
