@@ -26,7 +26,13 @@ from scoutline.schemas import (
     REGISTRATIONS,
     VIDEOS,
 )
-from scoutline.sources.responses import SEARCH_ITEM, parse_bodies, registration_channels, registration_videos
+from scoutline.sources.responses import (
+    SEARCH_ITEM,
+    parse_bodies,
+    registration_channels,
+    registration_videos,
+    responses_about,
+)
 from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, new_results_folder, write_file
 
 logger = logging.getLogger(__name__)
@@ -100,8 +106,7 @@ def resolve_requests(registrations: DataFrame, responses: DataFrame) -> DataFram
     # A few requests shouldn't cost parsing and shuffling every search.
     searches = responses.where(F.col("endpoint") == "search")
     if registrations.count() <= BROADCAST_ROWS:
-        asked = F.broadcast(registrations.select(handle.alias("request_key")))
-        searches = searches.join(asked, "request_key", "left_semi")
+        searches = responses_about(searches, registrations.select(handle.alias("request_key")).dropna())
     first_hit = F.get("document.items", 0)["snippet"]["channelId"]
     hits = (
         parse_bodies(searches, SEARCH_ITEM)
@@ -144,20 +149,25 @@ def look_up_creators(
 
     # A few requests shouldn't cost parsing every response and shuffling every stored id. With many, the
     # responses are reduced per channel first, because a join would gather an often polled one in one task.
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted_ids = F.broadcast(wanted.select(F.col("channel_id").alias("wanted_id")))
-        responses = responses.join(wanted_ids, F.col("request_key") == F.col("wanted_id"), "left_semi")
-        stored_ids = stored_ids.join(wanted_ids, F.col("channel_id") == F.col("wanted_id"), "left_semi")
+    are_few = wanted.count() <= BROADCAST_ROWS
+    request_key = F.col("channel_id").alias("request_key")
+    channel_responses = responses_about(responses, wanted.select(request_key)) if are_few else responses
+    if are_few:
+        stored_ids = stored_ids.join(F.broadcast(wanted.select("channel_id")), "channel_id", "left_semi")
 
     known = stored_ids.distinct().withColumn("is_known", F.lit(True))
     found = (
-        registration_channels(responses)
+        registration_channels(channel_responses)
         .join(wanted, "channel_id")
         .join(known, "channel_id", "left")
         .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", F.isnull("is_known").alias("is_new"))
         .checkpoint()
     )
-    return found, registration_videos(responses).join(found.where(F.col("is_new")), "channel_id", "left_semi")
+    new_channels = found.where(F.col("is_new"))
+    if are_few:
+        return found, registration_videos(responses_about(responses, new_channels.select(request_key)))
+    videos = registration_videos(responses)
+    return found, videos.join(new_channels, "channel_id", "left_semi").select(videos.columns)
 
 
 def with_onboarding_features(channels: DataFrame, videos: DataFrame, as_of: datetime) -> DataFrame:
@@ -327,13 +337,14 @@ def register_creators(
     registrations = spark.read.schema(REGISTRATIONS).parquet(requests_path or f"{data_dir}/registrations.parquet")
     responses = spark.read.schema(API_RESPONSES).parquet(responses_path or f"{data_dir}/api_responses.parquet")
     models = load_models(spark, models_dir or data_dir)
+    copies = []
     if tables_dir is None:
         tables_dir = new_folder(spark, "registration")
         for table in ("channels", "videos", "creator_catalog"):
             original = spark.read.schema(STORED_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
-            original.write.parquet(f"{tables_dir}/{table}.parquet")
+            copies.append(partial(original.write.parquet, f"{tables_dir}/{table}.parquet"))
 
-    requests = resolve_requests(registrations, responses).checkpoint()
+    requests, *_ = run_side_by_side(spark, [lambda: resolve_requests(registrations, responses).checkpoint(), *copies])
     found, registered = store_new_creators(requests, responses, models, tables_dir, as_of)
 
     winners = registered.drop("channel_id")

@@ -27,6 +27,9 @@ MAX_GATHERED_PAGES = 1_000
 # With more long playlists than this, they aren't singled out, and all playlists are followed by joins.
 MAX_LONG_PLAYLISTS = 10_000
 
+# A table of responses that is filed by key has this many partitions per endpoint. Tables depend on the number.
+KEY_BUCKETS = 256
+
 # The members that are read from each endpoint's items. The service sends counts and times as text.
 CHANNEL_ITEM = """struct<
     snippet: struct<
@@ -68,6 +71,22 @@ def parse_bodies(responses: DataFrame, item_schema: str) -> DataFrame:
     return unpacked.withColumn("document", F.when(is_whole, F.get("elements", 0))).drop("elements", "seal")
 
 
+def bucket_of(key: Column) -> Column:
+    """The ``key_bucket`` partition that holds a key's responses in a table that is filed by key."""
+    return F.pmod(F.hash(key), F.lit(KEY_BUCKETS))
+
+
+def responses_about(responses: DataFrame, keys: DataFrame) -> DataFrame:
+    """The responses with a ``request_key`` in ``keys``, which the caller has counted to be few enough to broadcast.
+
+    Of a table that is filed by key, only these keys' partitions are read. Any other is scanned, but not shuffled.
+    """
+    if "key_bucket" in responses.columns:
+        buckets = keys.agg(F.collect_set(bucket_of(F.col("request_key")))).first()[0]
+        responses = responses.where(F.col("key_bucket").isin(buckets))
+    return responses.join(F.broadcast(keys), "request_key", "left_semi")
+
+
 def _has_readable_counts(item: Column, members: list[str]) -> Column:
     """Whether each of these statistics is absent or consists of digits."""
     statistics, readable = item["statistics"], F.lit(True)

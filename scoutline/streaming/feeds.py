@@ -11,6 +11,7 @@ A stream that stores a folder per batch keeps ``retained_batches`` superseded on
 at work, and removes older ones. It removes only folders that it wrote itself since it was started.
 """
 
+import secrets
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
@@ -25,10 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoutline.operators.features import DEFAULT_AS_OF, channel_totals
 from scoutline.operators.scoring import load_models
-from scoutline.plans.registration import resolve_requests, store_new_creators
+from scoutline.plans.registration import STAGING_NUMBER, resolve_requests, store_new_creators
 from scoutline.plans.serving import servable_creators, shortlist_creators
 from scoutline.schemas import API_RESPONSES, CAMPAIGNS, CREATOR_CATALOG, REGISTRATION_LOG, REGISTRATIONS, VIDEOS
-from scoutline.sources.responses import latest_channels, video_observations
+from scoutline.sources.responses import bucket_of, latest_channels, video_observations
 from scoutline.storage import exists, list_folder, remove_folder
 
 UNTIL_CAUGHT_UP = MappingProxyType({"availableNow": True})
@@ -173,6 +174,37 @@ def ingest_videos(
     )
 
 
+def file_responses_by_key(
+    spark: SparkSession,
+    landing_dir: str,
+    table_dir: str,
+    progress_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    trigger: Mapping = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Append landed responses to a table that is partitioned by endpoint and by a hash of ``request_key``.
+
+    With that table as their ``responses_path``, registration and collection read only the partitions of the
+    channels they ask about. A replayed batch is appended again, which to them is one more repeated delivery.
+    """
+    responses = spark.readStream.load(landing_dir, "parquet", API_RESPONSES, maxFilesPerTrigger=files_per_batch)
+
+    def append(arrivals: DataFrame, _: int) -> None:
+        # Rebalancing gives a partition few files, and still splits that of an often polled channel over many tasks.
+        (
+            arrivals.withColumn("key_bucket", bucket_of(F.col("request_key")))
+            .hint("rebalance", "endpoint", "key_bucket")
+            .write.mode("append")
+            .option(STAGING_NUMBER, secrets.randbits(31))
+            .partitionBy("endpoint", "key_bucket")
+            .parquet(table_dir)
+        )
+
+    return (
+        responses.writeStream.foreachBatch(append).option("checkpointLocation", progress_dir).trigger(**trigger).start()
+    )
+
+
 def track_engagement(
     spark: SparkSession,
     landing_dir: str,
@@ -269,7 +301,8 @@ def register_arrivals(
     """Register creators in the tables of ``tables_dir`` as their requests land. See ``registered_creators``.
 
     The tables are the stream's memory: a late, repeated or replayed request finds its creator there and
-    is refused. Each batch sees the responses that have landed by then.
+    is refused. Each batch sees the responses that have landed by then. If ``responses_path`` is the table of
+    ``file_responses_by_key``, a batch reads only its own channels' partitions instead of all responses.
     """
     requests = spark.readStream.load(landing_dir, "parquet", REGISTRATIONS, maxFilesPerTrigger=files_per_batch)
     models = load_models(spark, models_dir)

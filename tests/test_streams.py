@@ -6,14 +6,17 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from scoutline.operators.features_sql import ENGAGEMENT_TOTALS
+from scoutline.plans.registration import register_creators
 from scoutline.plans.registration_sql import ONBOARDING_FEATURES, REGISTER_CREATORS
 from scoutline.plans.serving_sql import CAMPAIGN_SHORTLISTS
+from scoutline.sources import responses
 from scoutline.sources.responses_sql import FLATTEN_CHANNELS, VIDEO_OBSERVATIONS
 from scoutline.streaming import feeds
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, run_sql, write_rows
+from tests.support import assert_same_rows, at, response, rows_of, run_sql, write_rows
 from tests.test_registration import assert_each_creator_is_stored_once
 
 
@@ -110,3 +113,48 @@ def test_registrations_survive_a_stop_and_refuse_later_requests(spark, odd_dir,
         FROM ({REGISTER_CREATORS}) JOIN ({ONBOARDING_FEATURES}) USING (channel_id) WHERE status = 'registered'"""
     assert_same_rows(feeds.registered_creators(spark, tables_dir), run_sql(expected, odd_dir))
     assert_each_creator_is_stored_once(spark, tables_dir, odd_dir)
+
+
+def test_responses_filed_by_key_register_the_same_creators(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(responses, "KEY_BUCKETS", 5)
+    feed_with_a_restart(partial(feeds.file_responses_by_key, spark), tmp_path, "api_responses")
+    answers = register_creators(spark, odd_dir, responses_path=f"{tmp_path}/table")
+    assert_same_rows(answers, run_sql(REGISTER_CREATORS, odd_dir))
+
+
+def test_a_batch_of_requests_reads_only_its_own_partitions_of_filed_responses(spark, odd_dir, tmp_path):
+    video = {"id": "v", "snippet": {"title": "First", "publishedAt": "2025-01-01T00:00:00Z"}}
+    landed = []
+    for n in range(6):
+        landed += [
+            response(3 * n, "search", f"handle{n}", [{"snippet": {"channelId": f"UC{n}"}}]),
+            response(3 * n + 1, "channels", f"UC{n}", [{"snippet": {"title": f"Creator {n}"}}]),
+            response(3 * n + 2, "videos", f"UC{n}", [video]),
+        ]
+    write_rows(tmp_path / "landed" / "0.parquet", "api_responses", landed)
+    filed = tmp_path / "filed"
+    feeds.file_responses_by_key(spark, f"{tmp_path}/landed", str(filed), f"{tmp_path}/filing").awaitTermination()
+
+    # The other keys' files are corrupted for the test, so that reading any of them fails the stream.
+    others = spark.read.parquet(str(filed)).where(~F.col("request_key").isin("handle2", "UC2"))
+    for endpoint, bucket in others.select("endpoint", "key_bucket").collect():
+        (path,) = (filed / f"endpoint={endpoint}" / f"key_bucket={bucket}").glob("*.parquet")
+        path.write_bytes(b"not Parquet")
+
+    request = {"request_id": 1, "channel_input": "@handle2", "niche": "tech", "requested_at": at(1)}
+    write_rows(tmp_path / "landing" / "0.parquet", "registrations", [request])
+    folders = (f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/progress")
+    feeds.register_arrivals(spark, *folders, str(filed), odd_dir).awaitTermination()
+    (creator,) = rows_of(feeds.registered_creators(spark, f"{tmp_path}/tables"))
+    assert (creator["channel_id"], creator["title"], creator["videos_added"]) == ("UC2", "Creator 2", 1)
+
+
+def test_an_often_polled_channel_is_filed_by_several_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    for part in range(4):
+        polls = [response(500 * part + n, "channels", "UC1", [], hours=n) for n in range(500)]
+        write_rows(tmp_path / "landing" / f"{part}.parquet", "api_responses", polls)
+    folders = (f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/progress")
+    feeds.file_responses_by_key(spark, *folders).awaitTermination()
+    filed = spark.read.parquet(f"{tmp_path}/table")
+    assert filed.count() == 2_000 and len(filed.inputFiles()) > 1
