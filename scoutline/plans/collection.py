@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.concurrency import run_side_by_side
+from scoutline.functions.large_groups import BROADCAST_ROWS
 from scoutline.schemas import API_RESPONSES, CHANNELS, ROSTER_LINES, VIDEOS
-from scoutline.sources.responses import VIDEOS_PER_CHANNEL, latest_channels, listed_uploads
+from scoutline.sources.responses import VIDEOS_PER_CHANNEL, latest_channels, listed_uploads, responses_about
 from scoutline.sources.rosters import file_layouts, listed_channels, parse_lines, read_roster_records
 from scoutline.storage import (
     ensure_checkpoint_dir,
@@ -76,6 +77,10 @@ def collect_creators(
     videos_path = f"{output_dir}/videos.parquet"
     if not exists(spark, f"{videos_path}/{marker}"):
         found = listed.where(F.col("status") == "collected")
+        # A short roster shouldn't cost parsing and shuffling the playlists and videos of all other channels.
+        keys = found.select(F.explode(F.array("channel_id", "playlist_id")).alias("request_key"))
+        if keys.count() <= BROADCAST_ROWS:
+            responses = responses_about(responses, keys)
         uploads = listed_uploads(found, responses, VIDEOS.names[2:], per_channel)
         writes = [
             lambda: found.select(CHANNELS.names).write.mode("overwrite").parquet(f"{output_dir}/channels.parquet"),

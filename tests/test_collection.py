@@ -4,14 +4,16 @@ import shutil
 
 import pytest
 
-from scoutline.plans import collection_sql
+from scoutline.plans import collection, collection_sql
 from scoutline.plans.collection import collect_creators, upsert_channel_stats
 from scoutline.sources.responses_sql import FLATTEN_CHANNELS, FLATTEN_VIDEOS, RESOLVE_UPLOADS
 from scoutline.sources.rosters_sql import ROSTER_CATALOG
 from tests.support import assert_same_rows, keyed, read_json_lines, response, rows_of, run_sql, write_rows
 
 
-def test_written_tables_and_reports_agree_with_the_result(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, collection.BROADCAST_ROWS], ids=["long roster", "short roster"])
+def test_written_tables_and_reports_agree_with_the_result(spark, odd_dir, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(collection, "BROADCAST_ROWS", broadcast_rows)
     report = rows_of(collect_creators(spark, odd_dir, str(tmp_path)))
 
     channels = f"SELECT found.*, niche FROM ({FLATTEN_CHANNELS}) AS found JOIN ({ROSTER_CATALOG}) USING (channel_id)"
