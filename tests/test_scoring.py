@@ -103,6 +103,17 @@ def test_explanation_job_writes_what_it_reports(spark, odd_dir, tmp_path):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}.parquet").select(expected.column_names), expected)
 
 
+def test_a_catalog_that_is_spread_already_gets_the_same_explanation(spark, odd_dir, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "1m")
+    catalog = spark.read.parquet(f"{odd_dir}/creator_catalog.parquet")
+    catalog.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/creator_catalog.parquet")
+
+    insights = explanation.explain_models(spark, str(tmp_path), f"{tmp_path}/out", models_dir=odd_dir)
+
+    leading = run_sql(f"FROM ({explanation_sql.IMPORTANCES}) WHERE rank <= 5", odd_dir)
+    assert_same_rows(insights.drop("theme", "insight"), leading)
+
+
 def test_insights_name_the_theme_of_each_feature(spark, sample_dir):
     themes = {
         "match": ["engagement", "subscriber_view_ratio", "posts_per_week", "consistency"],
