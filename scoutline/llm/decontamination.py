@@ -32,8 +32,9 @@ MATCHES_TYPE = "array<struct<item_id: long, similarity: double>>"
 
 BLOCK_WORDS = 500_000
 # Texts are laid end to end and fingerprinted in stretches, so that short and long ones cost the same per word.
+# A stretch's running sums are read once per span, so they should stay in a core's cache: 64 bytes a position.
 TEXTS_AT_ONCE = 256
-POSITIONS_AT_ONCE = 16_384
+POSITIONS_AT_ONCE = 8_192
 # A key of the index is a block's number followed by its 16 bits.
 BLOCK_OFFSETS = np.arange(4) << 16
 
