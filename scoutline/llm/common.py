@@ -26,12 +26,17 @@ def bound_text_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, "2m")
 
 
-def split_words(text: str | None) -> list[str]:
-    """The words of a text without case and punctuation. In scripts without spaces, each letter is a word."""
+def spaced_words(text: str | None) -> bytes:
+    """A text in UTF-8 without case and punctuation, with one or more spaces between its words and none around them."""
     text = unicodedata.normalize("NFKC", text or "").casefold()
     if not text.isascii() and BEYOND_LATIN_LETTERS.search(text):
         text = UNSPACED_LETTER.sub(r" \g<0> ", OTHER_SEPARATORS.sub(" ", text))
-    return text.encode().translate(ASCII_SEPARATORS_TO_SPACE).decode().split()
+    return text.encode().translate(ASCII_SEPARATORS_TO_SPACE).strip()
+
+
+def split_words(text: str | None) -> list[str]:
+    """The words of a text without case and punctuation. In scripts without spaces, each letter is a word."""
+    return spaced_words(text).decode().split()
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

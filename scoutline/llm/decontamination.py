@@ -18,10 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.llm.common import bound_text_batches, salted_lookup, split_words
+from scoutline.llm.common import bound_text_batches, salted_lookup, spaced_words, split_words
 from scoutline.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -32,9 +34,9 @@ MATCHES_TYPE = "array<struct<item_id: long, similarity: double>>"
 
 BLOCK_WORDS = 500_000
 # Texts are laid end to end and fingerprinted in stretches, so that short and long ones cost the same per word.
-# A stretch's running sums are read once per span, so they should stay in a core's cache: 64 bytes a position.
+# A stretch's running sums are read once per span, so they should stay in the cache: 64 bytes a position.
 TEXTS_AT_ONCE = 256
-POSITIONS_AT_ONCE = 8_192
+POSITIONS_AT_ONCE = 16_384
 # A key of the index is a block's number followed by its 16 bits.
 BLOCK_OFFSETS = np.arange(4) << 16
 
@@ -70,19 +72,27 @@ def deciding_span(length: int) -> int:
     return length - 1 + length % 2
 
 
-def window_fingerprints(words: Sequence[str], spans: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each span that fits, the SimHash of the words of every window, from running sums of their hashes' bits."""
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
-    counter_type = np.min_scalar_type(max(spans))
-    bits = np.zeros((len(words) + 1, 64), counter_type)
-    bits[1:] = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. A word that repeats is hashed once."""
+    coded = words.dictionary_encode()
+    hashes = pd.util.hash_array(coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), categorize=False)
+    return hashes[coded.indices.to_numpy()]
+
+
+def window_fingerprints(hashes: np.ndarray, spans: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each span that fits, the SimHash of every window of word hashes, from running sums of their bits."""
+    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+    counts = np.zeros((len(hashes) + 1, 64), np.min_scalar_type(max(spans)))
+    counts[1:] = bits
     # Several counters are added as one 64-bit number. They overflow into each other, but that cancels out in the
     # difference of two sums, because a window's own counts fit the counters.
-    sums = bits.view(np.uint64).cumsum(axis=0)
+    sums = counts.view(np.uint64).cumsum(axis=0)
     for span in spans:
-        if span <= len(words):
-            counts = (sums[span:] - sums[:-span]).view(counter_type)
-            yield span, np.packbits(counts > span // 2).view(np.uint64)
+        if span <= len(hashes):
+            # Every span overwrites the two arrays above. Fresh memory would cost more than the arithmetic.
+            np.subtract(sums[span:], sums[:-span], out=counts[span:].view(np.uint64))
+            majorities = np.greater(counts[span:], span // 2, out=bits[span - 1 :].view(bool))
+            yield span, np.packbits(majorities, bitorder="little").view(np.uint64)
 
 
 def build_index(items: Sequence[Row], fingerprints: np.ndarray, max_distance: int) -> HammingIndex:
@@ -122,20 +132,19 @@ def match_texts(
     texts: Sequence[str | None], indexes: dict[int, HammingIndex], min_similarity: float
 ) -> dict[tuple[int, int], float]:
     """The best similarity for each pair of a text's place and the id of an item that it holds."""
-    words, ends = [], []
-    for text in texts:
-        words += split_words(text)
-        ends.append(len(words))
+    word_lists = pc.ascii_split_whitespace(pa.array(map(spaced_words, texts), pa.large_string()))
+    words, ends = word_lists.flatten(), word_lists.offsets[1:].to_pylist()
+    hashes = hash_words(words)
 
     matches = {}
     for start in range(0, len(words), POSITIONS_AT_ONCE):
-        stretch = words[start : start + POSITIONS_AT_ONCE + max(indexes) - 1]
+        stretch = hashes[start : start + POSITIONS_AT_ONCE + max(indexes) - 1]
         for span, fingerprints in window_fingerprints(stretch, list(indexes)):
             for offset, owner in search_index(indexes[span], fingerprints):
                 first, item = start + offset, indexes[span].items[owner]
                 text_place, end = bisect_right(ends, first), first + len(item.words)
                 if end <= ends[text_place]:
-                    similarity = weighted_similarity(words[first:end], item)
+                    similarity = weighted_similarity(words[first:end].to_pylist(), item)
                     if similarity >= matches.get((text_place, item.item_id), min_similarity):
                         matches[text_place, item.item_id] = similarity
     return matches
@@ -176,7 +185,8 @@ def matches_in(
         by_span[deciding_span(len(item.words))].append(item)
     index_fields = {}
     for span, group in by_span.items():
-        fingerprints = [found[0] for item in group for _, found in window_fingerprints(item.words, [span])]
+        item_hashes = (hash_words(pa.array(item.words)) for item in group)
+        fingerprints = [found[0] for hashes in item_hashes for _, found in window_fingerprints(hashes, [span])]
         index_fields[span] = vars(build_index(group, np.array(fingerprints), max_distance))
     shared_fields = spark.sparkContext.broadcast(index_fields)
 

@@ -4,16 +4,20 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from scoutline.llm import decontamination
-from scoutline.llm.common import split_words
+from scoutline.llm.common import spaced_words, split_words
 from scoutline.llm.decontamination import (
     build_index,
     contamination_report,
     deciding_span,
     drop_contaminated,
     find_benchmark_items,
+    hash_words,
     search_index,
     window_fingerprints,
 )
@@ -38,11 +42,16 @@ def test_words_ignore_case_and_punctuation_in_any_script():
     assert split_words("Straße, “naïve” ЖУК—大小 x_1") == ["strasse", "naïve", "жук", "大", "小", "x", "1"]
 
 
+@given(st.text() | st.text("aÄ大 \t\n\x1c\x85\xa0\u2028\u3000"))
+def test_only_plain_spaces_stand_between_words(text):
+    assert [word.decode() for word in spaced_words(text).split(b" ") if word] == split_words(text)
+
+
 @pytest.mark.parametrize("lengths", [[1, 2, 30, 255], [7, 256, 599, 601]])
 def test_window_fingerprints_equal_a_plain_count(lengths):
     words = prose(1, 300).split() + ["same"] * 300
     bits = hash_bits(words)
-    found = dict(window_fingerprints(words, lengths))
+    found = dict(window_fingerprints(hash_words(pa.array(words)), lengths))
     assert list(found) == [length for length in lengths if length <= len(words)]
     for length, fingerprints in found.items():
         majorities = [2 * bits[start : start + length].sum(axis=0) > length for start in range(len(words) - length + 1)]
@@ -52,7 +61,7 @@ def test_window_fingerprints_equal_a_plain_count(lengths):
 @pytest.mark.parametrize("length", [1, 2, 14, 15, 40])
 def test_the_deciding_span_gives_the_whole_windows_majority_wherever_there_is_one(length):
     words = prose(length, length).split()
-    fingerprint = int(next(window_fingerprints(words, [deciding_span(length)]))[1][0])
+    fingerprint = int(next(window_fingerprints(hash_words(pa.array(words)), [deciding_span(length)]))[1][0])
     for bit, ones in enumerate(hash_bits(words).sum(axis=0)):
         assert 2 * ones == length or fingerprint >> bit & 1 == (2 * ones > length)
 
