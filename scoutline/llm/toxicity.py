@@ -4,13 +4,14 @@
    languages and slang that no fixed list knows.
 2. A generative label model learns from the votes on all documents how accurate each voter is and which voters
    fire together, and turns a document's votes into a probability of being toxic.
-3. A logistic regression over words and stems is trained on those probabilities. It picks its own terms, so it
-   also learns words that merely keep company with what the voters know.
+3. A logistic regression over words, stems and their repeats is trained on those probabilities. It picks its own
+   terms, so it also learns words that merely keep company with what the voters know.
 """
 
 import logging
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -49,6 +50,9 @@ MINED_LEXICONS = 6
 
 # A term is a piece of the normalized text: " word " for a word or phrase, and " stem" for the start of a word.
 STEM_LETTERS = (4, 5, 6, 7)
+# With this mark at its end, a term needs its piece twice or more. Harmless words share stems with abusive ones, but
+# seldom come in numbers.
+REPEATED = "+"
 MAX_TERMS = 2_000
 # A term must be in this many toxic examples, and this share of the examples with it must be toxic.
 MIN_TOXIC_EXAMPLES = 3
@@ -83,29 +87,39 @@ class ToxicityModel:
     weights: dict[str, float]
 
 
+def terms_from(pieces: Iterable[str]) -> list[str]:
+    """The terms of a text with these pieces: each distinct piece, and a marked one for each that repeats."""
+    counts = Counter(pieces)
+    return [*counts, *(piece + REPEATED for piece, count in counts.items() if count > 1)]
+
+
 def terms_found(text: Column, terms: Sequence[str]) -> Column:
     """Which of the terms occur in a text, in sort order. One scan finds them all, however many there are."""
-    automaton = ahocorasick.Automaton()
-    for term in terms:
-        automaton.add_word(term, term)
+    wanted, automaton = set(terms), ahocorasick.Automaton()
+    for piece in {term.removesuffix(REPEATED) for term in terms}:
+        automaton.add_word(piece, piece)
     automaton.make_automaton()
 
     @F.pandas_udf("array<string>")
     def find(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: sorted({term for _, term in automaton.iter(f" {' '.join(split_words(text))} ")}))
+        def found_in(text: str | None) -> list[str]:
+            matches = automaton.iter(f" {' '.join(split_words(text))} ")
+            return sorted(wanted.intersection(terms_from(piece for _, piece in matches)))
+
+        return texts.map(found_in)
 
     return find(text) if terms else F.array().cast("array<string>")
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
-    """The words and stems that mostly occur in toxic ``examples`` (``text``, ``label``), best supported first."""
+    """The terms that mostly occur in toxic ``examples`` (``text``, ``label``), best supported first."""
 
     @F.pandas_udf("array<string>")
     def terms_of(texts: pd.Series) -> pd.Series:
         def terms(text: str) -> list[str]:
-            words = set(split_words(text))
-            stems = {f" {word[:letters]}" for letters in STEM_LETTERS for word in words if len(word) >= letters}
-            return [*(f" {word} " for word in words), *stems]
+            words = split_words(text)
+            stems = [f" {word[:letters]}" for letters in STEM_LETTERS for word in words if len(word) >= letters]
+            return terms_from([f" {word} " for word in words] + stems)
 
         return texts.map(terms)
 

@@ -10,6 +10,7 @@ from scoutline.llm.toxicity import (
     drop_toxic,
     fit_label_model,
     fit_toxicity_model,
+    terms_found,
     toxicity_of,
     toxicity_scores,
     votes_of,
@@ -48,6 +49,23 @@ def test_pattern_voters(spark):
     assert [row[0][:2] for row in votes] == [[1, 0], [0, 0], [0, 0], [0, 1], [0, 0], [0, 0]]
 
 
+def test_a_repeated_term_needs_two_occurrences(spark):
+    texts = ["Zorx", "zorx, zorx!", "zorxle and zorxish", "bazorx bazorx", None]
+    found = documents_of(spark, enumerate(texts)).select(terms_found(F.col("text"), [" zorx ", " zorx +", " zorx+"]))
+    assert [row[0] for row in found.collect()] == [[" zorx "], [" zorx ", " zorx +", " zorx+"], [" zorx+"], [], []]
+
+
+def test_a_stem_that_is_harmless_alone_is_toxic_in_numbers(spark):
+    def with_stem(seed: int, count: int) -> str:
+        return " ".join([prose(seed, 40), *(f"quazzle{seed}x{place}" for place in range(count))])
+
+    toxic = {doc_id: int(doc_id % 6 == 0) for doc_id in range(300)}
+    documents = documents_of(spark, [(n, with_stem(n, 3 if toxic[n] else n % 2)) for n in toxic])
+    model = fit_toxicity_model(documents, spark.createDataFrame(list(toxic.items()), LABELS))
+    unseen = documents_of(spark, [(count, with_stem(1000 + count, count)) for count in range(4)])
+    assert [row[0] > 0.5 for row in unseen.select(toxicity_of(F.col("text"), model)).collect()] == [0, 0, 1, 1]
+
+
 def test_held_out_documents_are_judged_right_although_their_labels_are_wrong(spark, tmp_path):
     toxic = {doc_id: int(doc_id % 6 == 0) for doc_id in range(900)}
     texts = [(n, abusive(n, SLANG if n % 12 else INSULTS) if toxic[n] else prose(n, 60)) for n in toxic]
