@@ -54,6 +54,8 @@ FURNITURE_WORDS = set(
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight of them already lie beyond every character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # A further container joins the article if its density sum is at least this share of the greatest.
 FURTHER_PART_SHARE = 0.5
 
@@ -214,7 +216,7 @@ def select_article(elements: list[Element]) -> set[Element]:
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line, with character references decoded and spaces tidied."""
     parser = PageParser()
-    parser.feed((html or "").removeprefix("\ufeff"))
+    parser.feed(LONG_REFERENCE.sub(r"&#\1", html or "").removeprefix("\ufeff"))
     parser.close()
     measure_densities(parser.elements)
     selected = select_article(parser.elements)
