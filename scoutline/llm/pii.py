@@ -126,11 +126,15 @@ def find_identifiers(text: str) -> Iterator[Mention]:
 
 def find_names(text: str) -> Iterator[Mention]:
     """The parts of full or titled names, and every other place where the text uses one of these parts alone."""
-    kinds = {}
-    for first, stop, second in CAPITALIZED_PAIR.findall(text):
-        first, second = first.lower(), second.lower()
-        if len(second) > 1 and second not in TITLES and (first in TITLES or first in GENDERS and not stop):
-            kinds |= {part: "given_name" if part in GENDERS else "surname" for part in {first, second} - TITLES}
+    kinds, after_title = {}, None
+    for pair in CAPITALIZED_PAIR.finditer(text):
+        first, stop, second = map(str.lower, pair.groups())
+        # Right after a title, a word can start a full name even if it is no listed given name.
+        starts_name = (first in GENDERS or pair.start() == after_title) and not stop
+        if len(second) > 1 and second not in TITLES and (first in TITLES or starts_name):
+            parts = {part for part in (first, second) if len(part) > 1} - TITLES
+            kinds |= {part: "given_name" if part in GENDERS else "surname" for part in parts}
+        after_title = pair.start(3) if first in TITLES else None
     for match in CAPITALIZED_WORD.finditer(text) if kinds else ():
         if kind := kinds.get(match[0].lower()):
             yield Mention(*match.span(), kind, match[0].lower())

@@ -87,6 +87,13 @@ def test_names_keep_gender_script_and_coreference():
     assert regex.fullmatch(r"\p{Greek}+ \p{Greek}+ος", masked("Νίκος Παπαδόπουλος"))
 
 
+def test_a_titled_full_name_is_replaced_whole_although_its_given_name_is_not_listed():
+    story = "Ask Mr. {0} {1} or Dr. {0}. Then thank {1}."
+    given_name, surname = masked("Mr. Zed Quill").split()[1:]
+    assert not {given_name, surname} & {"Zed", "Quill"}
+    assert masked(story.format("Zed", "Quill")) == story.format(given_name, surname)
+
+
 @given(st.lists(st.sampled_from([*"01.-:@+() \naÉİß²大", "42", "555", "com", "Mary", "Mr", "2001", "DE89"])))
 def test_any_text_can_be_rewritten(parts):
     text, spans = rewrite("".join(parts), "key", {})
