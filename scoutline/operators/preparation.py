@@ -7,6 +7,7 @@ ordered or divided, and a task that runs again after a failure draws the same ro
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoutline.functions.large_groups import slice_in_order, with_running_totals
 from scoutline.operators.scoring import with_inputs
 from scoutline.schemas import CREATOR_CATALOG, FEATURES, LABELS, TEXT_FEATURES
 
@@ -20,12 +21,16 @@ MISSING_CATEGORY = "nan"
 
 def fit_category_codes(catalog: DataFrame) -> DataFrame:
     """Number the distinct categories of each text feature from 0, in code-point order."""
-    return (
+    vocabulary = (
         catalog.unpivot([], TEXT_FEATURES, "feature", "category")
         .fillna(MISSING_CATEGORY)
-        # Each task drops its repeats before the shuffle, so the window sees a vocabulary, not the creators.
         .distinct()
-        .withColumn("code", F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1)
+        .withColumn("entries", F.lit(1))
+    )
+    # Niches are open text, so a vocabulary can be too large for one task to number.
+    sliced = slice_in_order(vocabulary, ["feature"], ["category"])
+    return with_running_totals(sliced, ["feature"], ["category"], ["entries"]).select(
+        "feature", "category", (F.col("entries_so_far") - 1).cast("int").alias("code")
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS
+from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS, slice_in_order, with_running_totals
 from scoutline.operators.explanation import with_attributions, with_strongest_first
 from scoutline.operators.scoring import Model, load_models, read_catalog, with_predictions
 from scoutline.schemas import CAMPAIGNS, COMPARISONS, TEXT_FEATURES
@@ -83,11 +83,16 @@ def catalog_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog = read_catalog(spark, data_dir)
     creators = servable_creators(catalog)
-    menus = (
+    entries = (
         creators.unpivot([], ["niche", "size_band"], "facet", "value")
         .groupBy("facet", "value")
         .agg(F.count("*").alias("creators"))
-        .withColumn("position", F.row_number().over(Window.partitionBy("facet").orderBy("value")))
+        .withColumn("entries", F.lit(1))
+    )
+    # Niches are open text, so a menu can be too long for one task to number.
+    sliced = slice_in_order(entries, ["facet"], ["value"])
+    menus = with_running_totals(sliced, ["facet"], ["value"], ["entries"]).select(
+        "facet", "value", "creators", F.col("entries_so_far").cast("int").alias("position")
     )
     titles = (
         creators.where(F.isnotnull("title"))
