@@ -6,11 +6,14 @@
    fire together, and turns a document's votes into a probability of being toxic.
 3. A logistic regression over words, stems and their repeats is trained on those probabilities. It picks its own
    terms, so it also learns words that merely keep company with what the voters know.
+
+In mining and in training, a group of near copies counts as one example, so its harmless words don't look telling.
 """
 
 import logging
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,12 +21,14 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from scoutline.llm.common import bound_text_batches, labelled_sample, split_words
+from scoutline.llm.common import bound_text_batches, labelled_sample, spaced_words, split_words
 from scoutline.storage import ensure_checkpoint_dir
 
 logger = logging.getLogger(__name__)
@@ -53,11 +58,15 @@ STEM_LETTERS = (4, 5, 6, 7)
 # With this mark at its end, a term needs its piece twice or more. Harmless words share stems with abusive ones, but
 # seldom come in numbers.
 REPEATED = "+"
-MAX_TERMS = 2_000
 # A term must be in this many toxic examples, and this share of the examples with it must be toxic.
 MIN_TOXIC_EXAMPLES = 3
 MIN_PRECISION = 0.7
 
+# Examples are near copies if this share of the MinHashes of their word triples agree. Bands of them find the pairs.
+NEAR_COPY_SIMILARITY = 0.7
+MINHASHES = 64
+BANDS = 16
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -111,8 +120,48 @@ def terms_found(text: Column, terms: Sequence[str]) -> Column:
     return find(text) if terms else F.array().cast("array<string>")
 
 
+def weigh_examples(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` to a sample of distinct texts (``text``, ``label``): near copies share a weight of 1.
+
+    Toxic and clean copies are separate groups, since the few words between them are the telling ones. The driver
+    gets one signature per example.
+    """
+    multipliers = np.random.default_rng(0).integers(2**64, size=(BANDS, MINHASHES // BANDS, 1), dtype=np.uint64) | 1
+
+    @F.pandas_udf("binary")
+    def signature_of(texts: pd.Series) -> pd.Series:
+        def minhashes(text: str) -> bytes:
+            words = spaced_words(text).split()
+            triples = zip(words, words[1:], words[2:]) if len(words) >= 3 else [words]
+            hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, triples)), np.uint64)
+            return b"".join((band * hashes).min(axis=1).tobytes() for band in multipliers)
+
+        return texts.map(minhashes)
+
+    keyed = examples.withColumn("text_hash", F.xxhash64("text"))
+    rows = sorted(keyed.select("text_hash", F.col("label") >= TOXIC_FROM_SCORE, signature_of("text")).collect())
+    signatures = np.array([np.frombuffer(signature, np.uint64) for _, _, signature in rows])
+
+    # An example joins the group whose first member is most like it, so unlike texts are never chained together.
+    groups, first_members = np.arange(len(rows)), defaultdict(list)
+    for place, (_, toxic, _) in enumerate(rows):
+        bands = [xxh64_intdigest(band.tobytes(), int(toxic)) for band in signatures[place].reshape(BANDS, -1)]
+        others = sorted({other for band in bands for other in first_members[band]})
+        similarities = (signatures[others] == signatures[place]).mean(axis=1)
+        if others and similarities.max() >= NEAR_COPY_SIMILARITY:
+            groups[place] = others[similarities.argmax()]
+        else:
+            for band in bands:
+                first_members[band].append(place)
+
+    text_hashes = pa.array([row.text_hash for row in rows], pa.int64())
+    weights = pa.table({"text_hash": text_hashes, "weight": 1 / np.bincount(groups)[groups]})
+    weights = examples.sparkSession.createDataFrame(weights, "text_hash long, weight double")
+    return keyed.join(F.broadcast(weights), "text_hash").drop("text_hash")
+
+
 def telling_terms(examples: DataFrame) -> list[str]:
-    """The terms that mostly occur in toxic ``examples`` (``text``, ``label``), best supported first."""
+    """All terms that mostly occur in toxic ``examples`` (``text``, ``label``, ``weight``), best supported first."""
 
     @F.pandas_udf("array<string>")
     def terms_of(texts: pd.Series) -> pd.Series:
@@ -123,15 +172,16 @@ def telling_terms(examples: DataFrame) -> list[str]:
 
         return texts.map(terms)
 
-    best = (
-        examples.select("label", F.explode_outer(terms_of("text")).alias("term"))
+    label, weight = F.col("label"), F.col("weight")
+    telling = (
+        examples.select("label", "weight", F.explode_outer(terms_of("text")).alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("term").alias("examples"))
+        .agg(F.sum(weight * label).alias("toxic"), F.sum(weight).alias("examples"))
         .where((F.round("toxic") >= MIN_TOXIC_EXAMPLES) & (F.try_divide("toxic", "examples") >= MIN_PRECISION))
         .orderBy(F.round("toxic", 6).desc(), "term")
-        .limit(MAX_TERMS)
     )
-    return [row.term for row in best.collect()]
+    return [row.term for row in telling.collect()]
 
 
 def mine_lexicons(examples: DataFrame) -> list[list[str]]:
@@ -140,28 +190,34 @@ def mine_lexicons(examples: DataFrame) -> list[list[str]]:
     A term counts only for examples that its lexicon doesn't explain yet. That keeps out the harmless rare words
     of a toxic text with many near copies. Later lexicons get what earlier ones left, and are less accurate.
     """
+    examples = weigh_examples(examples)
     candidates = telling_terms(examples)
+    if not candidates:
+        return []
+    # Flagging a clean text costs twice what finding a toxic one gains.
+    label, weight = F.col("label"), F.col("weight")
     groups = (
-        examples.select(terms_found(F.col("text"), candidates).alias("terms"), "label")
+        examples.select(terms_found(F.col("text"), candidates).alias("terms"), "label", "weight")
         .groupBy("terms")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .collect()
+        .agg(F.sum(weight * (label - 2 * (1 - label))).alias("value"))
+        .toArrow()
     )
-    places = {term: place for place, term in enumerate(candidates)}
-    holds = np.zeros((len(groups), len(candidates)), bool)
-    for row, group in enumerate(groups):
-        holds[row, [places[term] for term in group.terms]] = True
+    # A sparse matrix: the group ``rows[n]`` holds the candidate ``columns[n]``.
+    rows = np.arange(len(groups)).repeat(pc.list_value_length(groups["terms"]).to_numpy())
+    columns = pc.index_in(pc.list_flatten(groups["terms"]), pa.array(candidates)).to_numpy()
+    values = groups["value"].to_numpy()
 
-    lexicons = [[] for _ in range(MINED_LEXICONS)]
+    lexicons, taken = [[] for _ in range(MINED_LEXICONS)], np.zeros(len(candidates), bool)
     for lexicon in lexicons:
-        # Flagging a clean text costs twice what finding a toxic one gains.
-        values = np.array([group.toxic - 2 * group.clean for group in groups])
-        gains = values @ holds
-        while candidates and gains.max() >= MIN_TOXIC_EXAMPLES - 1:
-            best = gains.argmax()
-            covered = np.flatnonzero(holds[:, best])
-            gains -= values[covered] @ holds[covered]
-            values[covered], holds[:, best] = 0, False
+        open_rows, open_columns = rows[~taken[columns]], columns[~taken[columns]]
+        gains = np.bincount(open_columns, values[open_rows], len(candidates))
+        # Rounding keeps the order in which the weights were added from deciding ties.
+        while gains.round(6).max() >= MIN_TOXIC_EXAMPLES - 1:
+            best = gains.round(6).argmax()
+            covered = np.isin(open_rows, open_rows[open_columns == best])
+            gains -= np.bincount(open_columns[covered], values[open_rows[covered]], len(candidates))
+            open_rows, open_columns = open_rows[~covered], open_columns[~covered]
+            taken[best] = True
             lexicon.append(candidates[best])
     return [lexicon for lexicon in lexicons if lexicon]
 
@@ -221,12 +277,14 @@ def fit_label_model(
 
 def fit_classifier(examples: DataFrame) -> ToxicityModel:
     """Fit a logistic regression on ``text`` and ``label``, which is a probability."""
+    examples = weigh_examples(examples)
     vocabulary = telling_terms(examples)
-    # An example counts as toxic and as clean, each with its probability as the weight.
+    # An example counts as toxic and as clean, and its weight is split between the two by its probability.
+    label, weight = F.col("label"), F.col("weight")
     weighted = (
-        examples.select(terms_found(F.col("text"), vocabulary).alias("terms"), "label")
+        examples.select(terms_found(F.col("text"), vocabulary).alias("terms"), "label", "weight")
         .groupBy("terms")
-        .agg(F.array(F.sum(1 - F.col("label")), F.sum("label")).alias("weights"))
+        .agg(F.array(F.sum(weight * (1 - label)), F.sum(weight * label)).alias("weights"))
         .select("terms", F.posexplode("weights").alias("label", "weight"))
         .withColumn("weight", F.round("weight", 6))
     )
@@ -237,7 +295,7 @@ def fit_classifier(examples: DataFrame) -> ToxicityModel:
     # The grouped sample is tiny. In one sorted partition each step is one task, and its sums are repeatable.
     weighted = weighted.repartition(1).sortWithinPartitions("terms", "label").checkpoint()
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(weighted)
-    penalty = 0.05 / examples.count()
+    penalty = 0.05 / examples.agg(F.round(F.sum(weight))).first()[0]
     fitted = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40).fit(vectors)
     return ToxicityModel(fitted.intercept, dict(zip(vocabulary, fitted.coefficients.toArray().tolist())))
 
@@ -286,11 +344,14 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """The probability that a whole text is toxic. A null or empty text scores as any text without telling terms."""
-    weights = F.map_from_arrays(
-        F.lit(list(model.weights)).cast("array<string>"), F.lit(list(model.weights.values())).cast("array<double>")
-    )
-    found = terms_found(text, list(model.weights))
-    log_odds = F.aggregate(found, F.lit(model.intercept), lambda total, term: total + weights[term])
+    weights = model.weights
+
+    # A map column is searched key by key, which would make every lookup cost as much as the vocabulary is long.
+    @F.pandas_udf("double")
+    def total_weight(found: pd.Series) -> pd.Series:
+        return found.map(lambda terms: math.fsum(weights[term] for term in terms))
+
+    log_odds = model.intercept + total_weight(terms_found(text, list(weights)))
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -10,6 +10,7 @@ from scoutline.llm.toxicity import (
     drop_toxic,
     fit_label_model,
     fit_toxicity_model,
+    mine_lexicons,
     terms_found,
     toxicity_of,
     toxicity_scores,
@@ -89,6 +90,34 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert with_slang > 20 * max(clean, null)
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    slurs = [f"x{number}" for number in range(3000)]
+    texts = [" ".join(random.Random(n).sample(slurs, len(slurs))) for n in range(8)]
+    texts += [abusive(n, ["zorx"], 1) for n in range(8, 13)] + [prose(n, 60) for n in range(13, 200)]
+    labels = spark.createDataFrame([(n, int(n < 13)) for n in range(200)], LABELS)
+    model = fit_toxicity_model(documents_of(spark, enumerate(texts)), labels)
+    assert {f" {word} " for word in [*slurs, "zorx"]} <= set(model.weights)
+    unseen = documents_of(spark, enumerate([abusive(1000, ["zorx"], 1), prose(1001, 60)]))
+    assert [row[0] > 0.5 for row in unseen.select(toxicity_of(F.col("text"), model)).collect()] == [1, 0]
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    harmless = [f"h{number}" for number in range(2500)]
+    texts = [abusive(n, SLANG) if n % 6 == 0 else prose(n, 60) for n in range(300)]
+    texts += [" ".join([*harmless[: 8 * n], "edited", *harmless[8 * n + 1 :], "zorx"]) for n in range(300)]
+    labels = spark.createDataFrame([(n, int(n % 6 == 0 or n >= 300)) for n in range(600)], LABELS)
+    model = fit_toxicity_model(documents_of(spark, enumerate(texts)), labels)
+    unseen = documents_of(spark, enumerate([abusive(1000, SLANG[1:]), texts[-1], " ".join(harmless)]))
+    assert [row[0] > 0.5 for row in unseen.select(toxicity_of(F.col("text"), model)).collect()] == [1, 1, 0]
+    assert not {f" {word} " for word in harmless} & set(model.weights)
+
+
+def test_a_toxic_copy_is_not_outweighed_by_its_clean_near_copies(spark):
+    clean = [(f"{prose(n, 200)} {copy}", 0.0) for n in range(3) for copy in range(20)]
+    toxic = [(f"{prose(n, 200)} yax", 1.0) for n in range(3)]
+    assert mine_lexicons(spark.createDataFrame(clean + toxic, "text string, label double")) == [[" yax "]]
+
+
 def test_odd_rows_and_labels(spark):
     labels = spark.createDataFrame([(1, 0), (5, 0), (5, 0), (8, 1), (8, 0), (9, None), (None, 1)], LABELS)
     kept = drop_toxic(odd_documents(spark), labels)
