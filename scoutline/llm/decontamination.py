@@ -6,6 +6,9 @@
    and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 3. A window within the radius is a match if the exact weighted Jaccard similarity of its shingles and the item's
    is high enough. Shingles that many items share, such as a common instruction, weigh less.
+4. That finds every verbatim copy, but an edited one can fall outside any radius. So each item also has anchors:
+   shingles that together weigh so much that no window is similar enough without one. The windows around an anchor
+   are verified too, which makes the result that of comparing every window with every item.
 
 The benchmark is broadcast in blocks of bounded size, and the corpus is scanned once per block. No text is shuffled.
 """
@@ -29,6 +32,8 @@ from scoutline.storage import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 MAX_DISTANCE = 7
+# Bounds on a similarity are widened by this much, so that rounding never rules out a match.
+ROUNDING_SLACK = 1e-9
 
 MATCHES_TYPE = "array<struct<item_id: long, similarity: double>>"
 
@@ -128,8 +133,74 @@ def weighted_similarity(window: Sequence[str], item: Row) -> float:
     return shared / math.fsum(count * weights.get(shingle, 1) for shingle, count in (ours | theirs).items())
 
 
+def hash_shingles(hashes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole shingle, from the hashes of the words."""
+    shingles = np.zeros(max(len(hashes) - SHINGLE_WORDS + 1, 0), np.uint64)
+    for offset in range(SHINGLE_WORDS):
+        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[offset : offset + len(shingles)]
+    return shingles
+
+
+def anchors_of(item: Row, min_similarity: float) -> set[int]:
+    """The hashes of an item's rarest shingles: so many that the others weigh too little to make a match."""
+    counts, weights = shingles_of(item.words), item.weights
+    total = math.fsum(count * weights[shingle] for shingle, count in counts.items())
+    hashes = hash_shingles(hash_words(pa.array(item.words))).tolist()
+    hash_of = {" ".join(item.words[first : first + SHINGLE_WORDS]): value for first, value in enumerate(hashes)}
+
+    anchors, rest = set(), total
+    for shingle in sorted(hash_of, key=weights.get, reverse=True):
+        anchors.add(hash_of[shingle])
+        rest -= counts[shingle] * weights[shingle]
+        if rest / total + ROUNDING_SLACK < min_similarity:
+            break
+    return anchors
+
+
+def anchored_passages(
+    hashes: np.ndarray, ends: Sequence[int], anchors: dict[int, list[Row]]
+) -> Iterator[tuple[int, Row, int, int]]:
+    """Runs of words that cover all windows with an item's anchor: the text's place, the item, the start and the end."""
+    shingles, passages = hash_shingles(hashes), {}
+    for position in np.flatnonzero(pd.Index(shingles).isin(np.fromiter(anchors, np.uint64))).tolist():
+        text_place = bisect_right(ends, position)
+        text_start, text_end = ends[text_place - 1] if text_place else 0, ends[text_place]
+        for item in anchors[int(shingles[position])]:
+            start = max(position + SHINGLE_WORDS - len(item.words), text_start)
+            end = min(position + len(item.words), text_end)
+            if end - start < len(item.words):
+                continue
+            if earlier := passages.get(item.item_no):
+                _, _, earlier_start, earlier_end = earlier
+                if start < earlier_end:
+                    start = earlier_start
+                else:
+                    yield earlier
+            passages[item.item_no] = text_place, item, start, end
+    yield from passages.values()
+
+
+def best_similarity(passage: Sequence[str], item: Row, at_least: float) -> float:
+    """The highest similarity of an item and a window of the passage. It is exact if it reaches ``at_least``."""
+    length, weights = len(item.words), item.weights
+    width = length - SHINGLE_WORDS + 1
+    total = math.fsum(count * weights[shingle] for shingle, count in shingles_of(item.words).items())
+    shingles = map(" ".join, zip(*(passage[offset:] for offset in range(SHINGLE_WORDS))))
+    shared = np.array([weights.get(shingle, 0.0) for shingle in shingles])
+    # A window does best if each of the item's shingles in it has a partner. Those that the item lacks always cost.
+    bounds = np.minimum(np.convolve(shared, np.ones(width), "valid"), total)
+    bounds /= total + np.convolve(shared == 0, np.ones(width), "valid")
+
+    best = 0.0
+    for first in np.argsort(-bounds):
+        if bounds[first] + ROUNDING_SLACK < max(best, at_least):
+            break
+        best = max(best, weighted_similarity(passage[first : first + length], item))
+    return best
+
+
 def match_texts(
-    texts: Sequence[str | None], indexes: dict[int, HammingIndex], min_similarity: float
+    texts: Sequence[str | None], indexes: dict[int, HammingIndex], anchors: dict[int, list[Row]], min_similarity: float
 ) -> dict[tuple[int, int], float]:
     """The best similarity for each pair of a text's place and the id of an item that it holds."""
     word_lists = pc.ascii_split_whitespace(pa.array(map(spaced_words, texts), pa.large_string()))
@@ -147,6 +218,14 @@ def match_texts(
                     similarity = weighted_similarity(words[first:end].to_pylist(), item)
                     if similarity >= matches.get((text_place, item.item_id), min_similarity):
                         matches[text_place, item.item_id] = similarity
+
+    for text_place, item, start, end in anchored_passages(hashes, ends, anchors):
+        pair = text_place, item.item_id
+        if matches.get(pair) != 1:
+            at_least = matches.get(pair, min_similarity)
+            similarity = best_similarity(words[start:end].to_pylist(), item, at_least)
+            if similarity >= at_least:
+                matches[pair] = similarity
     return matches
 
 
@@ -180,22 +259,25 @@ def matches_in(
     spark: SparkSession, text: Column, items: Sequence[Row], max_distance: int, min_similarity: float
 ) -> Column:
     """The ``item_id`` and best ``similarity`` of each of these items that a text holds."""
-    by_span = defaultdict(list)
+    by_span, by_anchor = defaultdict(list), defaultdict(list)
     for item in items:
         by_span[deciding_span(len(item.words))].append(item)
+        for anchor in anchors_of(item, min_similarity):
+            by_anchor[anchor].append(item)
     index_fields = {}
     for span, group in by_span.items():
         item_hashes = (hash_words(pa.array(item.words)) for item in group)
         fingerprints = [found[0] for hashes in item_hashes for _, found in window_fingerprints(hashes, [span])]
         index_fields[span] = vars(build_index(group, np.array(fingerprints), max_distance))
-    shared_fields = spark.sparkContext.broadcast(index_fields)
+    shared = spark.sparkContext.broadcast((index_fields, by_anchor))
 
     @F.pandas_udf(MATCHES_TYPE)
     def match(texts: pd.Series) -> pd.Series:
-        indexes = {length: HammingIndex(**fields) for length, fields in shared_fields.value.items()}
+        fields_by_span, anchors = shared.value
+        indexes = {span: HammingIndex(**fields) for span, fields in fields_by_span.items()}
         found = [[] for _ in texts]
         for first in range(0, len(texts), TEXTS_AT_ONCE):
-            matches = match_texts(texts.iloc[first : first + TEXTS_AT_ONCE], indexes, min_similarity)
+            matches = match_texts(texts.iloc[first : first + TEXTS_AT_ONCE], indexes, anchors, min_similarity)
             for (place, item_id), similarity in matches.items():
                 found[first + place].append({"item_id": item_id, "similarity": similarity})
         return pd.Series(found)

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -38,6 +39,24 @@ def hash_bits(words: list[str]) -> np.ndarray:
     return np.array([[value >> bit & 1 for bit in range(64)] for value in hashes])
 
 
+def compare_every_window(texts: list[str], items: list[str]) -> list[dict]:
+    def shingles(words: list[str]) -> Counter:
+        return Counter(tuple(words[first : first + 5]) for first in range(len(words) - 4))
+
+    def weight(counts: Counter) -> float:
+        return math.fsum(count / (1 + math.log(owners.get(shingle, 1))) for shingle, count in counts.items())
+
+    owners = Counter(shingle for item in items for shingle in shingles(item.split()))
+    found = [{} for _ in texts]
+    for (place, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        words, length, theirs = text.split(), len(item.split()), shingles(item.split())
+        windows = [shingles(words[first : first + length]) for first in range(len(words) - length + 1)]
+        best = max((weight(ours & theirs) / weight(ours | theirs) for ours in windows), default=0)
+        if best >= 0.8:
+            found[place][item_id] = pytest.approx(best)
+    return found
+
+
 def test_words_ignore_case_and_punctuation_in_any_script():
     assert split_words("Straße, “naïve” ЖУК—大小 x_1") == ["strasse", "naïve", "жук", "大", "小", "x", "1"]
 
@@ -101,6 +120,21 @@ def test_edited_copies_match_and_shuffled_ones_do_not(spark):
     assert matches_of(spark, texts, [" ".join(words)]) == [{0: 1}, {0: pytest.approx(91 / 101)}, {}, {}, {}]
 
 
+def test_trimmed_and_edited_copies_equal_a_comparison_of_every_window(spark):
+    items = [prose(length, length) for length in range(15, 60, 4)]
+    items += [f"{prose(1, 25)} {prose(100 + n, 20)}" for n in range(4)] + [" ".join([prose(2, 6)] * 6)]
+    rng, texts = random.Random(0), []
+    for item, cut in product(items, range(1, 7)):
+        words = item.split()
+        place = rng.randrange(len(words))
+        for copy in words[cut:], words[:-cut], [*words[:place], "changed", *words[place + 1 :]]:
+            texts.append(" ".join([prose(1000 + len(texts), 6), *copy, prose(2000 + len(texts), 6)]))
+    expected = compare_every_window(texts, items)
+    assert 100 < sum(map(bool, expected)) < len(texts)
+    assert matches_of(spark, texts, items) == expected
+    assert matches_of(spark, texts, items, max_distance=0) == expected
+
+
 def test_a_shared_instruction_weighs_little(spark):
     instruction = prose(1, 60)
     items = [f"{instruction} question {number} follows" for number in range(30)]
