@@ -8,7 +8,8 @@
    is high enough. Shingles that many items share, such as a common instruction, weigh less.
 4. That finds every verbatim copy, but an edited one can fall outside any radius. So each item also has anchors:
    shingles that together weigh so much that no window is similar enough without one. The windows around an anchor
-   are verified too, which makes the result that of comparing every window with every item.
+   are verified too, which makes the result that of comparing every window with every item. A text that is shorter
+   than an item is one window.
 
 The benchmark is broadcast in blocks of bounded size, and the corpus is scanned once per block. No text is shuffled.
 """
@@ -165,11 +166,11 @@ def anchored_passages(
     for position in np.flatnonzero(pd.Index(shingles).isin(np.fromiter(anchors, np.uint64))).tolist():
         text_place = bisect_right(ends, position)
         text_start, text_end = ends[text_place - 1] if text_place else 0, ends[text_place]
+        if position + SHINGLE_WORDS > text_end:
+            continue
         for item in anchors[int(shingles[position])]:
             start = max(position + SHINGLE_WORDS - len(item.words), text_start)
             end = min(position + len(item.words), text_end)
-            if end - start < len(item.words):
-                continue
             if earlier := passages.get(item.item_no):
                 _, _, earlier_start, earlier_end = earlier
                 if start < earlier_end:
@@ -182,7 +183,7 @@ def anchored_passages(
 
 def best_similarity(passage: Sequence[str], item: Row, at_least: float) -> float:
     """The highest similarity of an item and a window of the passage. It is exact if it reaches ``at_least``."""
-    length, weights = len(item.words), item.weights
+    length, weights = min(len(item.words), len(passage)), item.weights
     width = length - SHINGLE_WORDS + 1
     total = math.fsum(count * weights[shingle] for shingle, count in shingles_of(item.words).items())
     shingles = map(" ".join, zip(*(passage[offset:] for offset in range(SHINGLE_WORDS))))

@@ -50,8 +50,8 @@ def compare_every_window(texts: list[str], items: list[str]) -> list[dict]:
     found = [{} for _ in texts]
     for (place, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
         words, length, theirs = text.split(), len(item.split()), shingles(item.split())
-        windows = [shingles(words[first : first + length]) for first in range(len(words) - length + 1)]
-        best = max((weight(ours & theirs) / weight(ours | theirs) for ours in windows), default=0)
+        windows = [shingles(words[first : first + length]) for first in range(max(len(words) - length, 0) + 1)]
+        best = max(weight(ours & theirs) / weight(ours | theirs) for ours in windows)
         if best >= 0.8:
             found[place][item_id] = pytest.approx(best)
     return found
@@ -135,6 +135,14 @@ def test_trimmed_and_edited_copies_equal_a_comparison_of_every_window(spark):
     assert matches_of(spark, texts, items, max_distance=0) == expected
 
 
+def test_a_text_shorter_than_the_item_is_one_window(spark):
+    words = prose(1, 40).split()
+    texts = [" ".join(part) for part in (words[1:], words[:-1], words[:33], words[:32], words[32:], words[:3], [])]
+    expected = [{0: pytest.approx(shared / 36)} for shared in (35, 35, 29)] + [{}] * 4
+    assert matches_of(spark, texts, [" ".join(words)]) == expected
+    assert matches_of(spark, texts[:1], [" ".join(words)]) == expected[:1]
+
+
 def test_a_shared_instruction_weighs_little(spark):
     instruction = prose(1, 60)
     items = [f"{instruction} question {number} follows" for number in range(30)]
