@@ -18,6 +18,12 @@ BROADCAST_ROWS = 200_000
 SALTS = 512
 
 
+def broadcast_if_few(rows: DataFrame, counted: DataFrame | int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcasting if they are few enough. ``counted`` is a bound that is cheaper to know."""
+    bound = rows if counted is None else counted
+    return F.broadcast(rows) if (bound if isinstance(bound, int) else bound.count()) <= BROADCAST_ROWS else rows
+
+
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add a ``slice`` number that never falls along a group's ``order``, which must have no ties.
 

@@ -34,6 +34,7 @@ from scoutline.schemas import (
     SCORED_CLASSES,
     TEXT_FEATURES,
 )
+from scoutline.sources.csv_tables import read_catalog_export
 from scoutline.storage import ensure_checkpoint_dir, exists, new_results_folder, read_file, write_file
 
 MATCH_THRESHOLD = 0.5
@@ -287,6 +288,27 @@ def score_creators(spark: SparkSession, data_dir: str, models_dir: str | None =
     )
 
 
+def score_catalog_export(
+    spark: SparkSession, data_dir: str, export_path: str, models_dir: str | None = None
+) -> DataFrame:
+    """Score a catalog that another tool exported as CSV files, with any set and order of feature columns.
+
+    Returns each creator's predictions beside the 24 numbers that the match model received for it. Nothing is
+    cleaned: an absent, empty or unreadable feature is 0, except that ``video_count`` stands in for an absent
+    ``videos_collected``. The models come from ``data_dir`` unless they are named.
+    """
+    match, roi = load_models(spark, models_dir or data_dir)
+    scored = with_predictions(read_catalog_export(spark, export_path), [match, roi])
+    return with_inputs(scored, match.codes, FEATURES, match.missing_category).select(
+        "channel_id",
+        *(F.col("inputs")[place].alias(name) for place, name in enumerate(FEATURES)),
+        "match_score",
+        "match_tier",
+        "predicted_band",
+        "roi_name",
+    )
+
+
 def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a data folder's models as a bundle, and compute every creator's margins from the bundle alone."""
     output_dir = output_dir or new_results_folder(spark, "bundle")

@@ -4,12 +4,13 @@ Titles and descriptions are free text with commas, quotes and line breaks, which
 options would damage. The options here keep every value, except that empty text comes back as null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, TimestampType
 
 from scoutline.functions.parsing import parse_number, parse_time
-from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
+from scoutline.schemas import CHANNELS, CREATOR_CATALOG, FEATURES, VIDEOS
+from scoutline.sources.csv_records import CsvError, read_csv_columns
 from scoutline.storage import new_results_folder
 
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside text from being rewritten, and
@@ -28,7 +29,7 @@ WRITE_OPTIONS = {
     "quoteAll": True,
     "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    # A file with line breaks inside fields can't be split among tasks, so files are kept moderate.
+    # Most readers can't split a file with line breaks inside fields, so files are kept moderate.
     "maxRecordsPerFile": 500_000,
 }
 # A wrong header or a damaged record in files that these jobs wrote stops the read.
@@ -79,30 +80,52 @@ def catalog_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.schema(CREATOR_CATALOG).options(**READ_OPTIONS).csv(f"{output_dir}/creator_catalog.csv")
 
 
+def _read_export(spark: SparkSession, csv_path: str, names: list[str]) -> DataFrame:
+    """The named columns that another tool's export has, as text. Empty text is null, but an id stays as written.
+
+    In a catalog file without ``videos_collected``, the channel's own ``video_count`` stands in for it.
+    """
+    text = read_csv_columns(spark, csv_path, names)
+    if not text.columns:
+        raise CsvError(f"No file in {csv_path} has any of the columns {', '.join(names)}")
+    if {"videos_collected", "video_count"} <= set(text.columns):
+        text = text.withColumn("videos_collected", F.coalesce("videos_collected", "video_count"))
+    return text.replace("", None, [name for name in text.columns if name != "channel_id"])
+
+
+def read_catalog_export(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The creators in another tool's CSV export, with their ids and whichever features it has, as text.
+
+    A feature that no file has stays absent, so that scoring can tell it from one that is there but empty.
+    """
+    creators = _read_export(spark, csv_path, ["channel_id", *FEATURES])
+    if "channel_id" not in creators.columns:
+        raise CsvError(f"No file in {csv_path} has a column channel_id")
+    return creators
+
+
+def _parse_as(text: Column, kind: DataType) -> Column:
+    match kind:
+        case IntegralType():
+            return F.coalesce(text.try_cast(kind), parse_number(text).try_cast(kind))
+        case DoubleType():
+            return parse_number(text)
+        case TimestampType():
+            return parse_time(text)
+        case ArrayType():
+            return F.from_json(text, kind)
+    return F.nullif(text, F.lit("")).try_cast(kind)
+
+
 def import_csv_table(spark: SparkSession, data_dir: str, table: str, csv_path: str) -> DataFrame:
     """Add channels, videos or a catalog that another tool exported to a data folder that lacks the table.
 
-    Columns bind by name, and absent ones and unreadable values are null. Dataframe libraries write a
-    column of counts as decimal numbers once one of them is missing, so ``7400.0`` is read as a count.
+    Each file binds by its own header, and a large one is read by many tasks. Unreadable values are null. A column
+    that no file has isn't stored either, and reads as null. Dataframe libraries write a column of counts as decimal
+    numbers once one of them is missing, so ``7400.0`` is read as a count.
     """
-    schema: StructType = IMPORTABLE_TABLES[table]
-    text = spark.read.csv(csv_path, header=True, multiLine=True, escape='"', enforceSchema=False)
-
-    columns = []
-    for field in schema:
-        value = F.col(field.name) if field.name in text.columns else F.lit(None).cast("string")
-        match field.dataType:
-            case IntegralType():
-                value = F.coalesce(value.try_cast(field.dataType), parse_number(value).try_cast(field.dataType))
-            case DoubleType():
-                value = parse_number(value)
-            case TimestampType():
-                value = parse_time(value)
-            case ArrayType():
-                value = F.from_json(value, field.dataType)
-            case _:
-                value = value.try_cast(field.dataType)
-        columns.append(value.alias(field.name))
-
-    text.select(columns).write.mode("errorifexists").parquet(f"{data_dir}/{table}.parquet")
+    schema = IMPORTABLE_TABLES[table]
+    text = _read_export(spark, csv_path, schema.names)
+    typed = text.select(*(_parse_as(F.col(name), schema[name].dataType).alias(name) for name in text.columns))
+    typed.write.mode("errorifexists").parquet(f"{data_dir}/{table}.parquet")
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")

@@ -6,13 +6,13 @@ therefore start from a table of numbered lines and bind each file's fields by it
 
 import logging
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import SALTS, exact_quantile, slice_in_order, with_running_totals
 from scoutline.functions.parsing import parse_number, parse_time
 from scoutline.schemas import ROSTER_LINES
+from scoutline.sources.csv_records import read_records, split_fields, unquote
 from scoutline.storage import ensure_checkpoint_dir, new_results_folder
 
 logger = logging.getLogger(__name__)
@@ -42,106 +42,36 @@ HEADER_NAMES = {
     "video_count": "videocount",
 }
 
-# A comma and the field after it. The group is the text between the field's quotes, or else the bare field.
-CSV_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*)'
-
-# A line that ends inside a quoted field, one that begins inside one, and a record with all its quotes in place.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-WHOLE_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\n]*+)'
-OPENING_LINE = rf'\A\x{{FEFF}}?(?:{WHOLE_FIELD},)*+"{QUOTED_TEXT}\z'
-CLOSING_LINE = rf'\A{QUOTED_TEXT}"(?:,{WHOLE_FIELD})*+\r?\z'
-WHOLE_RECORD = rf"\A\x{{FEFF}}?{WHOLE_FIELD}(?:,{WHOLE_FIELD})*+\r?\z"
-# A quoted field with more lines than this is taken for a quote that was left open.
-MAX_RECORD_LINES = 1_000
-
-ROSTER_FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 LINES_PER_BLOCK = 1_000
 REQUESTS_PER_CHANNEL = 4
 
 
-def _readable_path(url: Column) -> Column:
-    """Spark reports paths URL-encoded, but for plus signs, and spells those without a host in two ways."""
-    return F.regexp_replace(F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
-
-
-def read_roster_files(spark: SparkSession, roster_dir: str) -> DataFrame:
-    """The numbered lines of all CSV files below a folder."""
-    text = spark.read.text(roster_dir, **ROSTER_FILE_OPTIONS)
-    lines = text.select(
-        _readable_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-        F.lit(1).alias("lines"),
-    )
-    file_order = ["split_start", "read_order"]
-    sliced = slice_in_order(lines, ["file_path"], file_order)
-    counted = with_running_totals(sliced, ["file_path"], file_order, ["lines"])
-    return counted.select("file_path", F.col("lines_so_far").cast("int").alias("line_no"), "line")
-
-
 def read_roster_records(spark: SparkSession, roster_dir: str) -> tuple[DataFrame, DataFrame]:
     """The records of all CSV files below a folder, and the ``file_layouts`` of all these files, even empty ones.
 
-    A quoted field may hold line breaks; its record has the number of its first line. A line lies inside such a
-    field if an odd number of the lines before it open or close one, so no task has to read a whole file.
+    A quoted field may hold any number of line breaks; its record has the number of its first line.
     """
-    line = F.col("line")
-    is_border = (F.regexp_count(line, F.lit('"')) % 2 == 1) & (line.rlike(OPENING_LINE) | line.rlike(CLOSING_LINE))
-    lines = read_roster_files(spark, roster_dir).withColumns(
-        {"borders": is_border.cast("int"), "slice": F.floor(F.col("line_no") / LINES_PER_BLOCK)}
-    )
-    borders_before = F.col("borders_so_far") - F.col("borders")
-    record_no = F.when((borders_before % 2 == 1) | (F.col("borders") == 1), F.floor(borders_before / 2))
-    lines = (
-        with_running_totals(lines, ["file_path"], ["line_no"], ["borders"])
-        .select(*ROSTER_LINES.names, record_no.alias("record_no"))
-        .checkpoint()
-    )
-
-    # With a literal limit on the rank, every task cuts a runaway record down before the shuffle.
-    place = F.row_number().over(Window.partitionBy("file_path", "record_no").orderBy("line_no"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    joined = (
-        lines.where(F.isnotnull("record_no"))
-        .withColumn("place", place)
-        .where(F.col("place") <= MAX_RECORD_LINES)
-        .groupBy("file_path", "record_no")
-        .agg(F.min("line_no").alias("line_no"), text.alias("line"))
-    )
-    records = lines.where(F.isnull("record_no")).unionByName(joined).select(ROSTER_LINES.names)
-    unbalanced = joined.where(~line.rlike(WHOLE_RECORD)).select("file_path", F.lit(True).alias("is_unbalanced"))
-
-    # An empty file yields no row, so the files' names come from the listing that Spark plans its scan with.
-    urls = pa.array(spark.read.text(roster_dir, **ROSTER_FILE_OPTIONS).inputFiles(), pa.string())
-    reason = F.when(F.col("is_unbalanced"), "unbalanced quotes").when(F.isnull("data_lines"), "no lines")
+    records, files = read_records(spark, roster_dir, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    reason = F.when(F.col("is_unclosed"), "unbalanced quotes").when(F.isnull("data_lines"), "no lines")
     layouts = (
-        spark.createDataFrame(pa.table({"url": urls}))
-        .select(_readable_path(F.col("url")).alias("file_path"))
-        .join(file_layouts(records), "file_path", "full")
-        .join(unbalanced.distinct(), "file_path", "left")
+        files.join(file_layouts(records), "file_path", "left")
         .withColumns({"reason": reason.otherwise(F.col("reason")), "data_lines": F.zeroifnull("data_lines")})
-        .drop("is_unbalanced")
+        .drop("is_unclosed")
     )
     return records, layouts
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """The non-blank lines of CSV files, each with all its ``fields``, however many."""
-    line, record = F.col("line"), F.col("record")
-    # Most lines have no quotes, and splitting those at their commas is three times as fast as the pattern.
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), 1)
-    return (
-        lines.where(F.col("file_path").endswith(".csv") & line.rlike(r"\S"))
-        .withColumn("record", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
-        .withColumn("fields", F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ",")))
-    )
+    """The non-blank lines of CSV files, each with all its ``fields`` as written, however many."""
+    line = F.col("line")
+    return lines.where(F.col("file_path").endswith(".csv") & line.rlike(r"\S")).withColumn("fields", split_fields(line))
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per CSV file, with the column names in its ``header`` and, if it is unreadable, the ``reason``."""
     is_header = F.col("line_no") == 1
-    names = F.transform("fields", lambda name: F.lower(F.regexp_replace(name, r"\A[\s\x{FEFF}]+|\s+\z", "")))
+    names = F.transform("fields", lambda name: unquote(F.regexp_replace(name, r"\A\x{FEFF}", "")))
+    names = F.transform(names, lambda name: F.lower(F.regexp_replace(name, r"\A\s+|\s+\z", "")))
     names = F.transform(names, lambda name: F.when(name == "channelid", "channel_id").otherwise(name))
     files = (
         split_records(lines)
@@ -170,12 +100,11 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.floor(F.col("last_line_no") / LINES_PER_BLOCK))).alias("block"),
         *((F.array_position("header", name) - 1).cast("int").alias(column) for column, name in HEADER_NAMES.items()),
     )
-    unescaped = {column: F.replace(F.get("fields", column), F.lit('""'), F.lit('"')) for column in HEADER_NAMES}
     return (
         split_records(lines.where(F.col("line_no") > 1))
         .withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
         .join(places, ["file_path", "block"])
-        .withColumns(unescaped)
+        .withColumns({column: unquote(F.get("fields", column)) for column in HEADER_NAMES})
         .replace("", None, list(HEADER_NAMES))
         .select(
             "file_path",

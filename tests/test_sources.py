@@ -61,17 +61,17 @@ def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, tmp_pat
     (tmp_path / "notes.txt").write_text("not a roster")
     set_conf("spark.sql.files.maxPartitionBytes", "500")
 
-    lines = rows_of(rosters.read_roster_files(spark, str(tmp_path)))
+    lines = rows_of(rosters.read_roster_records(spark, str(tmp_path))[0])
 
     assert sorted((line["line_no"], line["line"]) for line in lines) == list(enumerate(texts, 1))
     assert all(line["file_path"].endswith("/a b+c/Finance.csv") for line in lines)
 
 
-def test_quoted_line_breaks_are_read_and_every_unreadable_file_is_reported(spark, tmp_path, set_conf, monkeypatch):
+def test_quoted_line_breaks_are_read_and_every_unreadable_file_is_reported(spark, tmp_path, set_conf):
     files = {
         "good one": 'channelId,title,country\r\nUC1,"two\r\n\r\n""lines""","U\nS"\r\nUC2,5" disk,DE\r\nUC3,"a\nb",FR',
         "open": 'channelId,title\nUC4,fine\nUC5,"never closed\nUC6,x\n',
-        "endless": 'channelId,title\nUC7,"' + "line\n" * 20 + '"\n',
+        "long": 'channelId,title\nUC7,"' + "line\n" * 20 + '"\n',
         "stray": 'channelId,title,country\nUC8,5"\nUC9,7"\n',
         "empty one": "",
         "blank": "\n \n",
@@ -79,20 +79,20 @@ def test_quoted_line_breaks_are_read_and_every_unreadable_file_is_reported(spark
     for name, text in files.items():
         (tmp_path / f"{name}.csv").write_bytes(text.encode())
     set_conf("spark.sql.files.maxPartitionBytes", "30")
-    monkeypatch.setattr(rosters, "MAX_RECORD_LINES", 10)
 
     records, layouts = rosters.read_roster_records(spark, str(tmp_path))
 
     entries = rosters.parse_lines(records, layouts).select("line_no", "channel_id", "title", "country").collect()
     expected = [(2, "UC1", 'two\r\n\r\n"lines"', "U\nS"), (6, "UC2", '5" disk', "DE"), (7, "UC3", "a\nb", "FR")]
-    assert sorted(entries) == expected
+    expected += [(2, "UC7", "line\n" * 20, None), (2, "UC8", '5"', None), (3, "UC9", '7"', None)]
+    assert sorted(entries) == sorted(expected)
     assert sorted((row.file_path.rpartition("/")[2], row.reason) for row in layouts.collect()) == [
         ("blank.csv", "no lines"),
         ("empty one.csv", "no lines"),
-        ("endless.csv", "unbalanced quotes"),
         ("good one.csv", None),
+        ("long.csv", None),
         ("open.csv", "unbalanced quotes"),
-        ("stray.csv", "unbalanced quotes"),
+        ("stray.csv", None),
     ]
 
 
