@@ -24,6 +24,29 @@ def broadcast_if_few(rows: DataFrame, counted: DataFrame | int | None = None) ->
     return F.broadcast(rows) if (bound if isinstance(bound, int) else bound.count()) <= BROADCAST_ROWS else rows
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join with a ``lookup`` that has few rows per key, when one key may hold much of ``rows``.
+
+    A key's rows are spread over many tasks by their ``spread_by`` column, and its lookup rows are repeated only
+    for the salts that it really has. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    answers = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(answers, [key, "salt"], how).drop("salt")
+
+
+def join_crowded(videos: DataFrame, per_channel: DataFrame, how: str = "inner") -> DataFrame:
+    """Match videos with a row per crowded channel, without gathering any channel's videos in one task.
+
+    If the rows are too many to broadcast, each is repeated for every salt, which is little beside its videos.
+    """
+    if per_channel.count() <= BROADCAST_ROWS:
+        return videos.join(F.broadcast(per_channel), "channel_id", how)
+    repeated = per_channel.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = videos.withColumn("salt", F.spark_partition_id() % SALTS)
+    return salted.join(repeated, ["channel_id", "salt"], how).drop("salt")
+
+
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add a ``slice`` number that never falls along a group's ``order``, which must have no ties.
 
@@ -65,6 +88,43 @@ def with_running_totals(
     )
 
 
+def as_of_join(rows: DataFrame, steps: DataFrame, keys: Sequence[str], on: str, tie_breaker: str) -> DataFrame:
+    """Add to each row the other columns of the last step in its group whose ``on`` is at most the row's.
+
+    Of steps that are equal in ``on``, the last is that with the largest ``tie_breaker``. A row before all steps gets
+    nulls. No row is paired with any step: both are sorted together, and the latest step is carried forward, within
+    a slice by a window and across slices by their summaries. Keys and ``on`` must not be null.
+    """
+    details = [name for name in steps.columns if name not in (*keys, on)]
+    is_row = F.isnotnull("row")
+    merged = steps.select(*keys, on, F.struct(*details).alias("step")).unionByName(
+        rows.select(*keys, on, F.struct(*rows.columns).alias("row")), allowMissingColumns=True
+    )
+    # Rows with the same value of ``on`` may be many, so their hash lets a slice end between them.
+    merged = merged.withColumns(
+        {"is_row": is_row, "tie": F.col("step")[tie_breaker], "spread": F.when(is_row, F.xxhash64("row"))}
+    )
+    order = [on, "is_row", "tie", "spread"]
+    ensure_checkpoint_dir(rows.sparkSession)
+    # Range partitioning reads its input twice.
+    sliced = slice_in_order(merged.checkpoint(), keys, order)
+
+    latest = F.last("step", ignorenulls=True)
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    within_slice = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        sliced.groupBy(*keys, "slice")
+        .agg(F.max_by("step", F.when(~is_row, F.struct(on, "tie"))).alias("step"))
+        .select(*keys, "slice", latest.over(earlier_slices).alias("carried"))
+    )
+    return (
+        sliced.join(carried, [*keys, "slice"])
+        .withColumn("step", F.coalesce(latest.over(within_slice), "carried"))
+        .where(is_row)
+        .select("row.*", "step.*")
+    )
+
+
 def exact_quantile(value: str, count: str, share: float) -> Column:
     """An aggregate that gives a group's exact quantile, interpolated linearly between its two neighbours.
 

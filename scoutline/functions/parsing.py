@@ -11,6 +11,8 @@ ISO_MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
 ISO_TIME = rf"{ISO_MINUTE}:[0-9]{{2}}(\.[0-9]+)?"
 ISO_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})"
 
+MICROSECONDS_PER_DAY = 86_400_000_000
+
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number as a double. An exponent and outer spaces are allowed."""
@@ -27,3 +29,8 @@ def parse_time(text: Column) -> Column:
         .when(text.rlike(rf"\A{ISO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
         .try_cast("timestamp")
     )
+
+
+def day_of(time: Column) -> Column:
+    """A time's calendar day in UTC as 'YYYY-MM-DD', whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / MICROSECONDS_PER_DAY).cast("int")).cast("string")

@@ -6,16 +6,36 @@ therefore name any store that Spark can read.
 
 import hashlib
 import logging
+import secrets
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
 RESULTS_SETTING = "spark.scoutline.results.dir"
 
+# An append commits all finished task output in its staging folder, including what a killed job left there.
+# Giving this option a new number each time gives every append a staging folder of its own.
+STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings for which the session has made no choice, and take them back afterwards."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, and make sure that ``checkpoint()`` can use it.
@@ -65,15 +85,41 @@ def progress_marker(spark: SparkSession, input_paths: list[str], *settings: obje
     return "_FINISHED_" + hashlib.sha256(repr((fingerprint, settings)).encode()).hexdigest()[:16]
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a Parquet table in place of any earlier one, and return the table as stored."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append rows to a Parquet table, without committing anything that an earlier, killed append left behind."""
+    # Rebalancing gives a partition few files, and still splits a large one over many tasks.
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+    rows.write.mode("append").option(STAGING_NUMBER, secrets.randbits(31)).partitionBy(*partition_by).parquet(path)
+
+
+def folder_state(spark: SparkSession, path: str) -> dict[str, int]:
+    """A folder's number of files, their bytes and its time of change: enough to tell that it was written to."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return {"files": summary.getFileCount(), "bytes": summary.getLength(), "changed_at": changed_at}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same_path(spark: SparkSession, path: str, other_path: str) -> bool:
     """Whether two paths name the same place, however they are spelled."""
-    places = (_locate(spark, path), _locate(spark, other_path))
-    return len({file_system.makeQualified(location).toString() for file_system, location in places}) == 1
+    return qualified_path(spark, path) == qualified_path(spark, other_path)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
