@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import SALTS
-from scoutline.functions.parsing import parse_time
+from scoutline.functions.large_groups import SALTS, salted_join
+from scoutline.functions.parsing import day_of, parse_time
 from scoutline.schemas import API_RESPONSES, VIDEOS
 from scoutline.storage import ensure_checkpoint_dir, new_folder, new_results_folder
 
@@ -30,6 +30,16 @@ MAX_LONG_PLAYLISTS = 10_000
 # A table of responses that is filed by key has this many partitions per endpoint. Tables depend on the number.
 KEY_BUCKETS = 256
 
+# The outcomes of responses that are set aside, and those of them for which the service charges nothing.
+FAILURES = ["unreadable", "error", "invalid"]
+FREE_FAILURES = ["unreadable", "error"]
+
+# The units that the service allows per day, what a search and any other call cost, and when to warn.
+DAILY_ALLOWANCE = 10_000
+SEARCH_UNITS = 100
+CALL_UNITS = 1
+NEAR_LIMIT_PERCENT = 90
+
 # The members that are read from each endpoint's items. The service sends counts and times as text.
 CHANNEL_ITEM = """struct<
     snippet: struct<
@@ -103,15 +113,8 @@ def _is_valid_video(item: Column) -> Column:
     return item["id"].isNotNull() & _has_readable_counts(item, ["viewCount", "likeCount", "commentCount"])
 
 
-def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the responses' outcomes per endpoint, and set each failed one aside in a quarantine table.
-
-    The outcome is the first that applies of unreadable, error, empty, invalid and ok.
-    """
-    ensure_checkpoint_dir(spark)
-    output_dir = output_dir or new_results_folder(spark, "audit")
-    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
-
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Add each response's ``outcome``: the first that applies of unreadable, error, empty, invalid and ok."""
     endpoint, items = F.col("endpoint"), F.col("document.items")
     outcome = (
         F.when(F.isnull("document"), "unreadable")
@@ -121,10 +124,21 @@ def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
         .when((endpoint == "videos") & ~F.forall(items, _is_valid_video), "invalid")
         .otherwise("ok")
     )
-    has_failed = F.col("outcome").isin("unreadable", "error", "invalid")
+    return parse_bodies(responses, AUDITED_ITEM).withColumn("outcome", outcome).drop("document")
+
+
+def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the responses' outcomes per endpoint, and set each failed one aside in a quarantine table.
+
+    The outcome is the first that applies of unreadable, error, empty, invalid and ok.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_results_folder(spark, "audit")
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+
+    has_failed = F.col("outcome").isin(FAILURES)
     judged = (
-        parse_bodies(responses, AUDITED_ITEM)
-        .withColumn("outcome", outcome)
+        with_outcome(responses)
         # Only the bodies of failed responses are needed later, so only they are shuffled.
         .withColumn("body", F.when(has_failed, F.col("body")))
         .groupBy(*API_RESPONSES.names, "outcome")
@@ -140,6 +154,26 @@ def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def quota_usage(spark: SparkSession, data_dir: str, daily_allowance: int = DAILY_ALLOWANCE) -> DataFrame:
+    """Per day in UTC, the calls that the landed responses answer, and how much of the service's allowance they used.
+
+    A response is one call however often it is delivered. Unreadable and error responses cost nothing, while empty
+    and invalid ones cost the full price. A day is ``near_limit`` above nine tenths of the allowance.
+    """
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    is_free, units = F.col("outcome").isin(FREE_FAILURES), F.col("units")
+    price = F.when(is_free, 0).when(F.col("endpoint") == "search", SEARCH_UNITS).otherwise(CALL_UNITS)
+    return (
+        with_outcome(responses)
+        .select("response_id", day_of(F.col("fetched_at")).alias("day"), is_free.alias("failed"), price.alias("units"))
+        .distinct()
+        .groupBy("day")
+        .agg(F.count("*").alias("calls"), F.count_if("failed").alias("failed_calls"), F.sum("units").alias("units"))
+        .withColumn("remaining_units", daily_allowance - units)
+        .withColumn("near_limit", 100 * units > NEAR_LIMIT_PERCENT * daily_allowance)
+    )
+
+
 # Channels
 
 
@@ -261,17 +295,21 @@ def video_observations(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_videos(responses: DataFrame, details: list[str]) -> DataFrame:
+def newest_observations(observations: DataFrame, details: list[str]) -> DataFrame:
     """Each video of each channel as last observed. Only the wanted ``details`` are shuffled."""
     recency = F.struct("collected_at", "response_id", -F.col("item_no"))
     return (
-        video_observations(responses)
-        .groupBy("video_id", "channel_id")
+        observations.groupBy("video_id", "channel_id")
         .agg(F.max_by(F.struct(*details), recency).alias("latest"))
         .select("video_id", "channel_id", "latest.*")
     )
 
 
+def latest_videos(responses: DataFrame, details: list[str]) -> DataFrame:
+    """The ``newest_observations`` among some responses."""
+    return newest_observations(video_observations(responses), details)
+
+
 def registration_videos(responses: DataFrame, per_channel: int = VIDEOS_PER_CHANNEL) -> DataFrame:
     """Each channel's most recently published videos among those with a title and a date."""
     newest_first = Window.partitionBy("channel_id").orderBy(F.desc("published_at"), "video_id")
@@ -300,27 +338,44 @@ def flatten_videos_online(spark: SparkSession, data_dir: str, per_channel: int =
 # Playlists
 
 
-def follow_playlists(responses: DataFrame, last_position: float = math.inf) -> DataFrame:
-    """One row per item on each playlist's chain of pages, with its ``position`` and ``page_no`` from 1.
-
-    A chain starts at the page with the empty token. It ends at a token that is missing, names no page,
-    or names a page already visited. Only the items up to ``last_position`` are wanted.
-    """
+def page_observations(responses: DataFrame) -> DataFrame:
+    """One row per delivery of a playlist response with a list of items, as a ``page`` of video ids."""
     answers = responses.where(F.col("endpoint") == "playlist_items").withColumnRenamed("request_key", "playlist_id")
     page = F.struct(
         F.col("document.nextPageToken").alias("next_token"),
         F.col("document.items.contentDetails.videoId").alias("video_ids"),
     )
-    pages = (
+    return (
         parse_bodies(answers, PLAYLIST_ITEM)
         .where(F.isnotnull("document.items"))
-        .groupBy("playlist_id", "page_token")
-        .agg(F.max_by(page, F.struct("fetched_at", "response_id")).alias("page"))
+        .select("playlist_id", "page_token", page.alias("page"), "fetched_at", "response_id")
     )
 
-    # Counting tokens reads no bodies. It only decides which of two exact methods a playlist gets.
+
+def latest_pages(responses: DataFrame) -> DataFrame:
+    """Each page of each playlist as last observed."""
+    latest = F.max_by("page", F.struct("fetched_at", "response_id"))
+    return page_observations(responses).groupBy("playlist_id", "page_token").agg(latest.alias("page"))
+
+
+def follow_playlists(responses: DataFrame, last_position: float = math.inf) -> DataFrame:
+    """One row per item on each playlist's chain of landed pages. See ``follow_pages``."""
+    # Counting the tokens that were asked for reads no bodies.
+    asked = responses.where(F.col("endpoint") == "playlist_items").withColumnRenamed("request_key", "playlist_id")
+    return follow_pages(latest_pages(responses), last_position, tokens=asked).drop("page_token")
+
+
+def follow_pages(pages: DataFrame, last_position: float = math.inf, tokens: DataFrame | None = None) -> DataFrame:
+    """One row per item on each playlist's chain of pages, with its ``position`` and ``page_no`` from 1.
+
+    A chain starts at the page with the empty token. It ends at a token that is missing, names no page,
+    or names a page already visited. Only the items up to ``last_position`` are wanted. ``tokens`` is a
+    table that holds at least the pages' playlists and tokens, and is cheaper to read.
+    """
+    # The count only decides which of two exact methods a playlist gets.
     long_playlists = (
-        answers.groupBy("playlist_id")
+        (pages if tokens is None else tokens)
+        .groupBy("playlist_id")
         .agg(F.count_distinct("page_token").alias("tokens"))
         .where(F.col("tokens") > MAX_GATHERED_PAGES)
         .take(MAX_LONG_PLAYLISTS + 1)
@@ -346,9 +401,8 @@ def _follow_in_one_row(pages: DataFrame) -> DataFrame:
         return F.when(goes_on, F.array_append(chain, token)).otherwise(chain)
 
     def page_entries(token: Column, place: Column) -> Column:
-        return F.transform(
-            by_token[token]["video_ids"], lambda video: F.struct((place + 1).alias("page_no"), video.alias("video_id"))
-        )
+        page = [(place + 1).alias("page_no"), token.alias("page_token")]
+        return F.transform(by_token[token]["video_ids"], lambda video: F.struct(*page, video.alias("video_id")))
 
     chain = F.aggregate(F.map_keys(by_token), F.lit([""]).cast("array<string>"), turn_page)
     return (
@@ -418,32 +472,34 @@ def _follow_by_doubling(pages: DataFrame, last_position: float) -> DataFrame:
         reached.join(pages, key)
         .select("*", F.posexplode("video_ids").alias("place", "video_id"))
         .withColumn("position", (F.col("before") + F.col("place") + 1).cast("int"))
-        .select("playlist_id", "position", "page_no", "video_id")
+        .select("playlist_id", "position", "page_no", "page_token", "video_id")
     )
 
 
-def listed_uploads(channels: DataFrame, responses: DataFrame, details: list[str], per_channel: int) -> DataFrame:
-    """The videos at the first positions of each channel's uploads playlist, with the wanted ``details``.
+def leading_uploads(channels: DataFrame, entries: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each channel's ``videos`` among the few first ``entries`` of its uploads playlist, with their positions.
 
     A video listed twice keeps its first position. One without details drops out and isn't replaced.
     """
-    leading = (
-        follow_playlists(responses, last_position=per_channel)
-        .groupBy("playlist_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "video_id")))["video_id"].alias("video_ids"))
-    )
-    # Any number of channels could name one playlist, so a playlist is looked up once per salt in use.
-    owners = channels.select("channel_id", "playlist_id", F.pmod(F.xxhash64("channel_id"), F.lit(SALTS)).alias("salt"))
-    wanted = owners.select("playlist_id", "salt").distinct().join(leading, "playlist_id")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "video_id")))["video_id"]
+    leading = entries.groupBy("playlist_id").agg(in_order.alias("video_ids"))
+    details = [name for name in videos.columns if name not in ("channel_id", "video_id")]
     return (
-        owners.join(wanted, ["playlist_id", "salt"])
+        # Any number of channels could name one playlist.
+        salted_join(channels.select("channel_id", "playlist_id"), leading, "playlist_id", spread_by="channel_id")
         .withColumn("video_id", F.explode(F.array_distinct("video_ids")))
         .withColumn("position", F.array_position("video_ids", F.col("video_id")).cast("int"))
-        .join(latest_videos(responses, details), ["video_id", "channel_id"])
+        .join(videos, ["video_id", "channel_id"])
         .select("channel_id", "video_id", "playlist_id", "position", *details)
     )
 
 
+def listed_uploads(channels: DataFrame, responses: DataFrame, details: list[str], per_channel: int) -> DataFrame:
+    """The videos at the first positions of each channel's uploads playlist, with the wanted ``details``."""
+    entries = follow_playlists(responses, last_position=per_channel)
+    return leading_uploads(channels, entries, latest_videos(responses, details))
+
+
 def playlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploads playlist in order, rebuilt from its landed pages."""
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")

@@ -102,7 +102,7 @@ WHERE title <> '' AND published_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY published_at DESC, video_id) <= 30
 """
 
-PLAYLIST_ENTRIES = f"""
+PLAYLIST_CHAINS = f"""
 WITH RECURSIVE playlist_pages AS MATERIALIZED (
     SELECT request_key AS playlist_id, page_token, document ->> '$.nextPageToken' AS next_token, items
     FROM ({DOCUMENTS})
@@ -114,11 +114,15 @@ chain AS (
     SELECT playlist_id, visited || [page_token], page.next_token, page.items
     FROM chain JOIN playlist_pages AS page USING (playlist_id)
     WHERE page_token = chain.next_token AND page_token NOT IN visited)
+FROM chain
+"""
+
+PLAYLIST_ENTRIES = f"""
 SELECT playlist_id, (row_number() OVER (PARTITION BY playlist_id ORDER BY page_no, place))::INTEGER AS position,
        page_no, item ->> '$.contentDetails.videoId' AS video_id
 FROM (SELECT playlist_id, len(visited)::INTEGER AS page_no,
              generate_subscripts(items, 1) AS place, unnest(items) AS item
-      FROM chain)
+      FROM ({PLAYLIST_CHAINS}))
 """
 
 RESOLVE_UPLOADS = f"""
@@ -129,3 +133,14 @@ JOIN ({FLATTEN_VIDEOS}) USING (channel_id, video_id)
 WHERE position <= 30
 GROUP BY ALL
 """
+
+QUOTA_USAGE = f"""
+SELECT strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m-%d') AS day, count(*) AS calls,
+       count(*) FILTER (has_failed) AS failed_calls,
+       sum(CASE WHEN has_failed THEN 0 WHEN endpoint = 'search' THEN 100 ELSE 1 END)::BIGINT AS units,
+       10000 - units AS remaining_units, units > 9000 AS near_limit
+FROM (SELECT DISTINCT response_id, endpoint, fetched_at,
+             json_type(document) IS DISTINCT FROM 'OBJECT' OR json_exists(document, '$.error') AS has_failed
+      FROM ({DOCUMENTS}))
+GROUP BY day
+"""

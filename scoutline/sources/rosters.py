@@ -61,6 +61,14 @@ def read_roster_records(spark: SparkSession, roster_dir: str) -> tuple[DataFrame
     return records, layouts
 
 
+def read_roster(spark: SparkSession, roster_path: str) -> tuple[DataFrame, DataFrame]:
+    """The records and ``file_layouts`` of a table of lines named ``*.parquet``, or else of a folder of CSV files."""
+    if not roster_path.rstrip("/").endswith(".parquet"):
+        return read_roster_records(spark, roster_path)
+    lines = spark.read.schema(ROSTER_LINES).parquet(roster_path)
+    return lines, file_layouts(lines)
+
+
 def split_records(lines: DataFrame) -> DataFrame:
     """The non-blank lines of CSV files, each with all its ``fields`` as written, however many."""
     line = F.col("line")
