@@ -8,15 +8,24 @@ Nobody has measured what a creator really earns a brand, so the two training lab
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS, exact_quantile, slice_in_order, with_running_totals
-from scoutline.operators.profiling import feature_summary, value_distributions
-from scoutline.schemas import CHANNELS, CREATOR_CATALOG, VIDEOS
-from scoutline.storage import ensure_checkpoint_dir, is_same_path, new_results_folder
+from scoutline.functions.large_groups import (
+    BROADCAST_ROWS,
+    exact_quantile,
+    join_crowded,
+    slice_in_order,
+    with_running_totals,
+)
+from scoutline.functions.parsing import MICROSECONDS_PER_DAY
+from scoutline.operators.profiling import write_catalog
+from scoutline.schemas import CHANNELS, CREATOR_CATALOG, LABELS, VIDEOS
+from scoutline.sources.bucketed_tables import create_store, read_crowded_channels, read_store
+from scoutline.storage import ensure_checkpoint_dir, exists, is_same_path, new_results_folder
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +33,6 @@ logger = logging.getLogger(__name__)
 DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=UTC)
 DEFAULT_CUT_OFF = datetime(2025, 12, 1, tzinfo=UTC)
 
-MICROSECONDS_PER_DAY = 86_400_000_000
 MAX_LOYALTY = 10.0
 
 # A channel with more video rows than this is crowded.
@@ -89,16 +97,14 @@ def crowded_channels(videos: DataFrame) -> DataFrame:
     return sizes.where(F.col("count") > CROWDED_ROWS).select("channel_id").checkpoint()
 
 
-def _join_crowded(videos: DataFrame, per_channel: DataFrame, how: str = "inner") -> DataFrame:
-    """Match videos with a row per crowded channel, without gathering any channel's videos in one task.
-
-    If the rows are too many to broadcast, each is repeated for every salt, which is little beside its videos.
-    """
-    if per_channel.count() <= BROADCAST_ROWS:
-        return videos.join(F.broadcast(per_channel), "channel_id", how)
-    repeated = per_channel.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = videos.withColumn("salt", F.spark_partition_id() % SALTS)
-    return salted.join(repeated, ["channel_id", "salt"], how).drop("salt")
+def without_channels(videos: DataFrame, channel_ids: DataFrame) -> DataFrame:
+    """The video rows that belong to none of these channels, those without a channel too."""
+    if channel_ids.count() <= BROADCAST_ROWS:
+        return videos.join(F.broadcast(channel_ids), "channel_id", "left_anti")
+    crowded, with_channel = crowded_channels(videos), videos.where(F.isnotnull("channel_id"))
+    ordinary = join_crowded(with_channel, crowded, "left_anti").join(channel_ids, "channel_id", "left_anti")
+    spread = join_crowded(with_channel, crowded.join(channel_ids, "channel_id", "left_anti"), "left_semi")
+    return ordinary.unionByName(spread).unionByName(videos.where(F.isnull("channel_id")))
 
 
 def measure_channels(videos: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -110,14 +116,14 @@ def measure_channels(videos: DataFrame, only: DataFrame | None = None) -> DataFr
     """
     crowded = crowded_channels(videos)
     has_crowded = not crowded.isEmpty()
-    ordinary = _join_crowded(videos, crowded, "left_anti") if has_crowded else videos
+    ordinary = join_crowded(videos, crowded, "left_anti") if has_crowded else videos
     if only is not None:
         ordinary = ordinary.join(only, "channel_id", "left_semi")
         crowded = crowded.join(only, "channel_id", "left_semi")
 
     measures = measure_small_channels(ordinary)
     if has_crowded:
-        measures = measures.unionByName(_measure_crowded_channels(_join_crowded(videos, crowded, "left_semi")))
+        measures = measures.unionByName(_measure_crowded_channels(join_crowded(videos, crowded, "left_semi")))
     return measures
 
 
@@ -158,7 +164,7 @@ def _measure_crowded_channels(videos: DataFrame) -> DataFrame:
         for median, value in MEDIANS.items()
     ]
     tallies = (
-        _join_crowded(with_engagement_rate(videos), totals)
+        join_crowded(with_engagement_rate(videos), totals)
         .groupBy("channel_id", *clamped)
         .agg(F.count("*").alias("rows"), F.count_if(F.col("view_count") >= F.col("avg_views") / 2).alias("well_viewed"))
         .unpivot(["channel_id", "rows", "well_viewed"], list(MEDIANS), "measure", "value")
@@ -251,12 +257,12 @@ def view_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = [F.count("*").alias("video_rows"), share.alias("view_consistency")]
 
     has_crowded = not crowded.isEmpty()
-    ordinary = _join_crowded(videos, crowded, "left_anti") if has_crowded else videos
+    ordinary = join_crowded(videos, crowded, "left_anti") if has_crowded else videos
     shares = ordinary.withColumn("avg_views", mean.over(of_channel)).groupBy("channel_id").agg(*figures)
     if has_crowded:
         # A window would send a crowded channel to one task. Its mean goes to its rows instead.
-        means = _join_crowded(videos, crowded, "left_semi").groupBy("channel_id").agg(mean.alias("avg_views"))
-        shares = shares.unionByName(_join_crowded(videos, means.checkpoint()).groupBy("channel_id").agg(*figures))
+        means = join_crowded(videos, crowded, "left_semi").groupBy("channel_id").agg(mean.alias("avg_views"))
+        shares = shares.unionByName(join_crowded(videos, means.checkpoint()).groupBy("channel_id").agg(*figures))
     return shares
 
 
@@ -311,6 +317,12 @@ def channel_base_features(spark: SparkSession, data_dir: str, as_of: datetime =
 # Labels
 
 
+def majority_of(votes: Sequence[str]) -> Column:
+    """The match label that some votes give. A tie counts as a match, and if all abstain, engagement decides."""
+    lead = sum(F.zeroifnull(F.col(vote) - 0.5) for vote in votes)
+    return F.when(F.coalesce(*votes).isNull(), F.col("avg_engagement_rate") > 0.02).otherwise(lead >= 0).cast("int")
+
+
 def with_match_label(creators: DataFrame) -> DataFrame:
     """Let five rules vote 1, vote 0 or abstain, and add the majority as ``match_quality``.
 
@@ -328,9 +340,7 @@ def with_match_label(creators: DataFrame) -> DataFrame:
             "vote_micro": F.when((F.col("size_band") == "micro") & (rate > 0.05), 1),
         }
     )
-    lead = sum(F.zeroifnull(F.col(vote) - 0.5) for vote in VOTES)
-    is_match = F.when(F.coalesce(*VOTES).isNull(), rate > 0.02).otherwise(lead >= 0)
-    return voted.withColumn("match_quality", is_match.cast("int"))
+    return voted.withColumn("match_quality", majority_of(VOTES))
 
 
 def with_roi_label(creators: DataFrame) -> DataFrame:
@@ -346,6 +356,14 @@ def with_roi_label(creators: DataFrame) -> DataFrame:
     return creators.withColumn("roi_points", points).withColumn("roi_band", band)
 
 
+def with_missing_labels_filled(catalog: DataFrame) -> DataFrame:
+    """Give the creators that lack a label the one that the rules assign. Everything else stays, null features too."""
+    ruled = with_roi_label(with_match_label(catalog.withColumn("stored", F.struct(*catalog.columns)).fillna(0)))
+    stored = {name: F.col("stored")[name] for name in catalog.columns}
+    filled = {name: F.coalesce(stored[name], name) for name in LABELS.values()}
+    return ruled.withColumns(stored | filled).select(catalog.columns)
+
+
 def match_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the catalog's creators as good or poor matches anew, and show each rule's vote."""
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
@@ -358,6 +376,32 @@ def roi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_roi_label(catalog.fillna(0)).select("channel_id", "roi_points", "roi_band")
 
 
+def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the five rules behind the match label: how often each votes, and how it fares against the others.
+
+    Of the creators on whom a rule votes, it is ``overlapping`` where another rule votes too, ``conflicting`` where
+    another votes the opposite, ``outvoted`` where the label differs from its vote, and ``decisive`` where the label
+    would change if this rule alone abstained. Stored labels are ignored. The catalog is read once.
+    """
+    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    label, audits = F.col("match_quality"), []
+    for name in VOTES:
+        vote, others = F.col(name), [other for other in VOTES if other != name]
+        audit = F.struct(
+            F.lit(name.removeprefix("vote_")).alias("rule_name"),
+            F.count("*").alias("creators"),
+            F.count_if(vote == 1).alias("votes_for"),
+            F.count_if(vote == 0).alias("votes_against"),
+            F.try_divide(F.count(vote), F.count("*")).alias("coverage"),
+            F.count_if(vote.isNotNull() & F.coalesce(*others).isNotNull()).alias("overlapping"),
+            F.count_if((1 - vote).isin(*map(F.col, others))).alias("conflicting"),
+            F.count_if(vote != label).alias("outvoted"),
+            F.count_if(vote.isNotNull() & (majority_of(others) != label)).alias("decisive"),
+        )
+        audits.append(audit)
+    return with_match_label(catalog.fillna(0)).agg(F.array(*audits).alias("rules")).select(F.inline("rules"))
+
+
 # The whole feature table
 
 
@@ -376,15 +420,49 @@ def build_creator_features(
     channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
     videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
 
-    catalog = labelled_creators(channels, measure_channels(videos), as_of)
-    catalog.write.mode("overwrite").parquet(f"{output_dir}/creator_catalog.parquet")
-
-    feature_summary(spark, output_dir).write.mode("overwrite").json(f"{output_dir}/feature_summary")
-    value_distributions(spark, output_dir).write.mode("overwrite").json(f"{output_dir}/value_distributions")
+    write_catalog(labelled_creators(channels, measure_channels(videos), as_of), output_dir)
     logger.info("Wrote the feature table, its summary and its distributions to %s", output_dir)
     return spark.read.schema(CREATOR_CATALOG).parquet(f"{output_dir}/creator_catalog.parquet")
 
 
+def creators_of_store(spark: SparkSession, store_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The catalog of a store of bucketed tables. Neither its channels nor its bucketed videos are exchanged."""
+    channels, videos, spread_videos = read_store(spark, store_dir)
+    crowded = read_crowded_channels(spark, store_dir)
+    if crowded.isEmpty():
+        return labelled_creators(channels, measure_channels(videos), as_of)
+    # A union of both kinds of measures would no longer lie in buckets, so each kind meets its own channels.
+    ordinary = labelled_creators(join_crowded(channels, crowded, "left_anti"), measure_channels(videos), as_of)
+    measures = _measure_crowded_channels(spread_videos)
+    return ordinary.unionByName(labelled_creators(join_crowded(channels, crowded, "left_semi"), measures, as_of))
+
+
+def bucketed_creator_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    buckets: int = 0,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Write what ``build_creator_features`` writes, from tables that are stored in buckets and need no shuffle.
+
+    If ``store_dir`` holds no store yet, the data folder's channels and videos are put there first, in as many
+    ``buckets`` as the session has shuffle partitions unless told. Later runs read only the store, which
+    ``append_channels`` and ``append_videos`` add to.
+    """
+    output_dir = output_dir or new_results_folder(spark, "features")
+    store_dir = store_dir or f"{output_dir}/store"
+    if not exists(spark, f"{store_dir}/layout.json"):
+        channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+        videos = spark.read.schema(VIDEOS).parquet(f"{data_dir}/videos.parquet")
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        create_store(channels, videos, crowded_channels(videos), store_dir, buckets)
+
+    write_catalog(creators_of_store(spark, store_dir, as_of), output_dir)
+    return spark.read.schema(CREATOR_CATALOG).parquet(f"{output_dir}/creator_catalog.parquet")
+
+
 def refresh_changed_features(
     spark: SparkSession,
     data_dir: str,

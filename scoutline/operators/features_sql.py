@@ -122,3 +122,23 @@ SELECT *, EXISTS (FROM videos WHERE videos.channel_id = built.channel_id
                                 AND epoch_us(collected_at) >= epoch_us(TIMESTAMP '2025-12-01')) AS refreshed
 FROM ({BUILD_CREATOR_FEATURES}) AS built
 """
+
+LABEL_RULE_AUDIT = f"""
+WITH ballots AS (
+    SELECT [vote_engagement, vote_loyalty, vote_consistency, vote_activity, vote_micro] AS votes,
+           labels.match_quality, coalesce(avg_engagement_rate, 0) > 0.02 AS is_engaged
+    FROM ({CATALOG_LABELS}) AS labels JOIN creator_catalog USING (channel_id)),
+rules AS (
+    SELECT unnest(['engagement', 'loyalty', 'consistency', 'activity', 'micro']) AS rule_name,
+           unnest([1, 2, 3, 4, 5]) AS place)
+SELECT rule_name, count(match_quality) AS creators,
+       count(*) FILTER (vote = 1) AS votes_for, count(*) FILTER (vote = 0) AS votes_against,
+       count(vote) / nullif(count(match_quality), 0) AS coverage,
+       count(vote) FILTER (list_count(others) > 0) AS overlapping,
+       count(vote) FILTER (list_contains(others, 1 - vote)) AS conflicting,
+       count(vote) FILTER (vote <> match_quality) AS outvoted,
+       count(vote) FILTER (coalesce(list_avg(others) >= 0.5, is_engaged)::INTEGER <> match_quality) AS decisive
+FROM (SELECT *, votes[place] AS vote, votes[1:place - 1] || votes[place + 1:5] AS others
+      FROM rules LEFT JOIN ballots ON true)
+GROUP BY rule_name
+"""

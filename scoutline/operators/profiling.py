@@ -1,10 +1,14 @@
 """Describe and check the stored tables: what was collected, what is wrong with it, and what the catalog holds."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import exact_quantile, slice_in_order, with_running_totals
 from scoutline.schemas import CHANNELS, CREATOR_CATALOG, NUMERIC_FEATURES, VIDEOS
+from scoutline.storage import write_file
 
 # The video service's category codes and their names.
 CATEGORY_NAMES = {
@@ -25,6 +29,61 @@ CATEGORY_NAMES = {
     "29": "Nonprofits & Activism",
 }
 
+# Every value that the feature job gives the columns whose distributions are reported.
+BUILT_VALUES = {
+    "size_band": ["nano", "micro", "mid", "mega"],
+    "er_band": ["0", "low", "medium", "high"],
+    "match_quality": ["0", "1"],
+    "roi_band": ["0", "1", "2"],
+}
+
+
+# Figures that are taken while a table is written, and so cost no scan of their own
+
+
+def write_observed(rows: DataFrame, path: str, figures: Sequence[Column]) -> dict:
+    """Write a Parquet table in place of any earlier one, and return these aggregates over the rows written."""
+    observation = Observation()
+    rows.observe(observation, *figures).write.mode("overwrite").parquet(path)
+    return observation.get
+
+
+def write_json_lines(spark: SparkSession, folder: str, records: Sequence[dict]) -> None:
+    """Write a few records as a folder that Spark's JSON reader takes, without running a job."""
+    write_file(spark, f"{folder}/part-00000.json", "".join(f"{json.dumps(record)}\n" for record in records))
+
+
+def channel_figures() -> list[Column]:
+    return [
+        F.count("*").alias("channels"),
+        F.min("subscriber_count").alias("min_subscribers"),
+        F.max("subscriber_count").alias("max_subscribers"),
+    ]
+
+
+def catalog_figures() -> list[Column]:
+    return [
+        F.count("*").alias("creators"),
+        F.avg("avg_engagement_rate").alias("mean_engagement_rate"),
+        F.avg("subscriber_view_ratio").alias("mean_subscriber_view_ratio"),
+        F.avg("posts_per_week").alias("mean_posts_per_week"),
+    ]
+
+
+def write_catalog(catalog: DataFrame, output_dir: str) -> None:
+    """Write a newly built catalog, and beside it what ``feature_summary`` and ``value_distributions`` say of it."""
+    values = [(name, value) for name, known in BUILT_VALUES.items() for value in known]
+    tallies = F.array(*(F.count_if(F.col(name).cast("string") == value) for name, value in values))
+    figures = [*catalog_figures(), tallies.alias("tallies")]
+    summary = write_observed(catalog, f"{output_dir}/creator_catalog.parquet", figures)
+    distributions = [
+        {"column_name": name, "value": value, "creators": creators, "share": creators / summary["creators"]}
+        for (name, value), creators in zip(values, summary.pop("tallies"))
+        if creators
+    ]
+    write_json_lines(catalog.sparkSession, f"{output_dir}/feature_summary", [summary])
+    write_json_lines(catalog.sparkSession, f"{output_dir}/value_distributions", distributions)
+
 
 # Channels and videos
 
@@ -179,12 +238,7 @@ def subscriber_histogram(spark: SparkSession, data_dir: str, bins: int = 30) ->
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the catalog and its mean engagement, loyalty and posting rate."""
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
-    return catalog.agg(
-        F.count("*").alias("creators"),
-        F.avg("avg_engagement_rate").alias("mean_engagement_rate"),
-        F.avg("subscriber_view_ratio").alias("mean_subscriber_view_ratio"),
-        F.avg("posts_per_week").alias("mean_posts_per_week"),
-    )
+    return catalog.agg(*catalog_figures())
 
 
 def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
