@@ -6,7 +6,6 @@ new catalog rows have no labels, so that no model is ever trained on its own out
 """
 
 import logging
-import secrets
 from datetime import datetime
 from functools import partial
 
@@ -26,6 +25,7 @@ from scoutline.schemas import (
     REGISTRATIONS,
     VIDEOS,
 )
+from scoutline.sources.id_index import IdIndex, stored_ids
 from scoutline.sources.responses import (
     SEARCH_ITEM,
     parse_bodies,
@@ -33,7 +33,7 @@ from scoutline.sources.responses import (
     registration_videos,
     responses_about,
 )
-from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, new_results_folder, write_file
+from scoutline.storage import append_files, ensure_checkpoint_dir, exists, new_folder, new_results_folder, write_file
 
 logger = logging.getLogger(__name__)
 
@@ -84,10 +84,6 @@ STORED_TABLES = {
 # What the latest run added, or was about to add: one row per creator, with its videos.
 JOURNAL = "registration_journal.parquet"
 
-# An append commits all finished task output in its staging folder, including what a killed job left there.
-# Giving this option a new number each time gives every append a staging folder of its own.
-STAGING_NUMBER = "mapreduce.job.application.attempt.id"
-
 
 def resolve_requests(registrations: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per request, with the ``channel_id`` that its input names directly or through a search for a handle."""
@@ -128,34 +124,36 @@ def resolve_requests(registrations: DataFrame, responses: DataFrame) -> DataFram
     )
 
 
-def look_up_creators(
-    requests: DataFrame, responses: DataFrame, channels: DataFrame, catalog: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The requested channels that the responses describe, and the latest videos of the new ones among them.
+def requested_channels(requests: DataFrame) -> DataFrame:
+    """Each channel that resolved requests name, with the ``request_id`` and ``niche`` of the earliest.
 
-    A channel has the ``request_id`` and ``niche`` of its earliest request, and the ``salts`` of all its
-    requests. It ``is_new`` if neither the stored channels nor the catalog hold it.
+    The ``salts`` of all its requests let a popular channel be joined back to them in many tasks.
     """
     ensure_checkpoint_dir(requests.sparkSession)
     earliest = F.min(F.struct("requested_at", "request_id", "niche"))
-    wanted = (
+    return (
         requests.where(F.isnotnull("channel_id"))
         .groupBy("channel_id")
         .agg(earliest.alias("earliest"), F.collect_set("salt").alias("salts"))
         .select("channel_id", "earliest.request_id", "earliest.niche", "salts")
         .checkpoint()
     )
-    stored_ids = channels.select("channel_id").unionByName(catalog.select("channel_id"))
 
+
+def look_up_creators(wanted: DataFrame, responses: DataFrame, known_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``requested_channels`` that the responses describe, and the latest videos of the new ones among them.
+
+    A channel ``is_new`` unless it is among the ``known_ids``.
+    """
     # A few requests shouldn't cost parsing every response and shuffling every stored id. With many, the
     # responses are reduced per channel first, because a join would gather an often polled one in one task.
     are_few = wanted.count() <= BROADCAST_ROWS
     request_key = F.col("channel_id").alias("request_key")
     channel_responses = responses_about(responses, wanted.select(request_key)) if are_few else responses
     if are_few:
-        stored_ids = stored_ids.join(F.broadcast(wanted.select("channel_id")), "channel_id", "left_semi")
+        known_ids = known_ids.join(F.broadcast(wanted.select("channel_id")), "channel_id", "left_semi")
 
-    known = stored_ids.distinct().withColumn("is_known", F.lit(True))
+    known = known_ids.distinct().withColumn("is_known", F.lit(True))
     found = (
         registration_channels(channel_responses)
         .join(wanted, "channel_id")
@@ -182,18 +180,21 @@ def with_onboarding_features(channels: DataFrame, videos: DataFrame, as_of: date
     return with_loyalty(measured).fillna(UNKNOWN_AGE, "channel_age_months").withColumns(stand_ins)
 
 
+def with_onboarding_predictions(creators: DataFrame, models: list[Model]) -> DataFrame:
+    """Add the models' predictions. For them, the channel's own video count stands in where none were collected."""
+    collected = F.col("videos_collected")
+    inputs = creators.withColumns({"as_collected": collected, "videos_collected": F.coalesce(collected, "video_count")})
+    scored = with_predictions(inputs, models)
+    return scored.withColumn("videos_collected", F.col("as_collected")).drop("as_collected")
+
+
 def score_new_creators(channels: DataFrame, videos: DataFrame, models: list[Model], as_of: datetime) -> DataFrame:
     """Add to new channels their features as the catalog stores them, ``videos_added`` and the models' predictions."""
-    # For the models, the channel's own video count stands in where no videos were collected.
-    features = (
-        with_onboarding_features(channels, videos, as_of)
-        .withColumn("videos_added", F.zeroifnull("videos_collected"))
-        .withColumn("videos_collected", F.coalesce("videos_collected", "video_count"))
-    )
-    return with_predictions(features, models).withColumn("videos_collected", F.col("videos_added"))
+    scored = with_onboarding_predictions(with_onboarding_features(channels, videos, as_of), models)
+    return scored.withColumns(dict.fromkeys(["videos_collected", "videos_added"], F.zeroifnull("videos_collected")))
 
 
-def apply_journal(journal: DataFrame, tables_dir: str, is_restart: bool) -> None:
+def apply_journal(journal: DataFrame, tables_dir: str, is_restart: bool, index: IdIndex | None = None) -> None:
     """Append a journal's creators to all tables. After a restart, the rows that a table has already are left out."""
     spark = journal.sparkSession
     # Finishing a few creators shouldn't cost shuffling the stored tables.
@@ -209,20 +210,31 @@ def apply_journal(journal: DataFrame, tables_dir: str, is_restart: bool) -> None
             key = rows.columns if table == "videos" else ["channel_id"]
             rows = rows.join(present, [rows[name].eqNullSafe(present[name]) for name in key], "left_anti")
         # to() picks the table's columns by name, and makes those null that the rows lack.
-        rows.to(schema).write.mode("append").option(STAGING_NUMBER, secrets.randbits(31)).parquet(path)
+        append_files(rows.to(schema), path)
 
-    run_side_by_side(spark, [partial(append, table) for table in STORED_TABLES])
+    appends = [partial(append, table) for table in STORED_TABLES]
+    run_side_by_side(spark, [*appends, partial(index.add, journal)] if index else appends)
+    if index:
+        index.mark_as_current()
     write_file(spark, f"{tables_dir}/{JOURNAL}/_APPLIED")
 
 
 def store_new_creators(
-    requests: DataFrame, responses: DataFrame, models: list[Model], tables_dir: str, as_of: datetime
+    requests: DataFrame,
+    responses: DataFrame,
+    models: list[Model],
+    tables_dir: str,
+    as_of: datetime,
+    build_index: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Add the new creators among resolved requests to the tables. Returns the channels found and the new log rows.
 
     Parquet has no transactions, so everything that a run will add is first written to one journal, and the tables
     are filled from that alone. A restart begins by finishing a stopped run's journal. The tables therefore agree
     with each other whatever responses have landed in between. They must have one writer at a time.
+
+    If the tables have a current index of their ids, it is used and kept current, and they aren't read at all.
+    With ``build_index``, one is built where there is none.
     """
     spark, journal_path = requests.sparkSession, f"{tables_dir}/{JOURNAL}"
     ensure_checkpoint_dir(spark)
@@ -237,9 +249,14 @@ def store_new_creators(
         apply_journal(stopped, tables_dir, is_restart=True)
         registered = stopped.to(REGISTRATION_LOG)
 
-    channels = spark.read.schema(CHANNELS).parquet(f"{tables_dir}/channels.parquet")
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{tables_dir}/creator_catalog.parquet")
-    found, videos = look_up_creators(requests, responses, channels, catalog)
+    index = IdIndex.open(spark, tables_dir)
+    if build_index and not index:
+        build = partial(IdIndex.build, spark, tables_dir)
+        wanted, index = run_side_by_side(spark, [partial(requested_channels, requests), build])
+    else:
+        wanted = requested_channels(requests)
+    known_ids = index.ids_beside(wanted) if index else stored_ids(spark, tables_dir)
+    found, videos = look_up_creators(wanted, responses, known_ids)
     new_channels = found.where(F.col("is_new"))
     if new_channels.isEmpty():
         return found, registered
@@ -251,7 +268,7 @@ def store_new_creators(
     write_file(spark, f"{journal_path}/_WHOLE")
 
     journal = spark.read.schema(journal.schema).parquet(journal_path)
-    apply_journal(journal, tables_dir, is_restart=False)
+    apply_journal(journal, tables_dir, is_restart=False, index=index)
     log = spark.read.schema(REGISTRATION_LOG).parquet(f"{tables_dir}/registration_log.parquet")
     return found, registered.unionByName(log.join(new_channels, ["channel_id", "request_id"], "left_semi"))
 
@@ -267,28 +284,45 @@ def onboarding_features(spark: SparkSession, data_dir: str, as_of: datetime = DE
     """The 24 features of the creators that the requests would add. Nothing is stored."""
     registrations = spark.read.schema(REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
-    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
 
-    requests = resolve_requests(registrations, responses)
-    found, videos = look_up_creators(requests, responses, channels, catalog)
+    wanted = requested_channels(resolve_requests(registrations, responses))
+    found, videos = look_up_creators(wanted, responses, stored_ids(spark, data_dir))
     features = with_onboarding_features(found.where(F.col("is_new")), videos, as_of)
     return features.select("channel_id", "title", *FEATURES)
 
 
 def preview_registrations(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    requests_path: str | None = None,
+    responses_path: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The features and predictions that each new creator would get if the requests were run. No table is written."""
-    registrations = spark.read.schema(REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
-    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
-    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
-    catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
+    """Analyse every request's creator with the request's own niche: its features and predictions. Nothing is stored.
+
+    No request is refused, so a creator that is stored already, or asked for again, is analysed like any other, and
+    the stored tables aren't read. A request is 'not_found' if no valid response describes its channel.
+    """
+    ensure_checkpoint_dir(spark)
+    registrations = spark.read.schema(REGISTRATIONS).parquet(requests_path or f"{data_dir}/registrations.parquet")
+    responses = spark.read.schema(API_RESPONSES).parquet(responses_path or f"{data_dir}/api_responses.parquet")
     models = load_models(spark, models_dir or data_dir)
 
-    found, videos = look_up_creators(resolve_requests(registrations, responses), responses, channels, catalog)
-    return score_new_creators(found.where(F.col("is_new")), videos, models, as_of).select(
-        "request_id", "channel_id", "title", *FEATURES, "match_score", "match_tier", "predicted_band", "roi_name"
+    requests = resolve_requests(registrations, responses).checkpoint()
+    wanted = requested_channels(requests)
+    found, videos = look_up_creators(wanted, responses, known_ids=wanted.select("channel_id").limit(0))
+    # A channel is measured once. Only its niche, and so its predictions, differ between its requests.
+    creators = with_onboarding_features(found.drop("request_id", "niche"), videos, as_of)
+    analysed = requests.join(creators.withColumn("salt", F.explode("salts")), ["channel_id", "salt"], "left")
+
+    is_found = F.isnotnull("title")
+    shown = ["title", *FEATURES, "match_score", "match_tier", "roi_name"]
+    return with_onboarding_predictions(analysed, models).select(
+        "request_id",
+        "channel_id",
+        F.when(is_found, "found").otherwise("not_found").alias("status"),
+        *(F.when(is_found, F.col(name)).alias(name) for name in shown),
     )
 
 
@@ -308,13 +342,12 @@ def append_registered_channels(spark: SparkSession, data_dir: str, output_dir: s
         uncopied = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
         if exists(spark, path):
             uncopied = uncopied.exceptAll(spark.read.schema(CHANNELS).parquet(path))
-        uncopied.write.mode("append").option(STAGING_NUMBER, secrets.randbits(31)).parquet(path)
+        append_files(uncopied, path)
     channels = spark.read.schema(CHANNELS).parquet(path)
 
-    requests = resolve_requests(registrations, responses)
-    found, _ = look_up_creators(requests, responses, channels, catalog)
-    new_channels = found.where(F.col("is_new")).to(CHANNELS)
-    new_channels.write.mode("append").option(STAGING_NUMBER, secrets.randbits(31)).parquet(path)
+    wanted = requested_channels(resolve_requests(registrations, responses))
+    found, _ = look_up_creators(wanted, responses, channels.select("channel_id").union(catalog.select("channel_id")))
+    append_files(found.where(F.col("is_new")).to(CHANNELS), path)
     return spark.read.schema(CHANNELS).parquet(path)
 
 

@@ -35,21 +35,37 @@ SELECT channel_id, title, country, created_at, subscriber_count, total_views, vi
 FROM ({DECIDED_REQUESTS}) WHERE status = 'registered'
 """
 
-ONBOARDING_FEATURES = f"""
-WITH admitted AS (FROM ({DECIDED_REQUESTS}) WHERE status = 'registered'),
+FEATURES_OF_REQUESTS = f"""
+WITH admitted AS (FROM ({DECIDED_REQUESTS}) WHERE {{condition}}),
 measures AS ({CHANNEL_MEASURES_OF.format(videos=f"({FLATTEN_VIDEOS_ONLINE})")})
-SELECT channel_id, title, subscriber_count, total_views, video_count, country, niche,
+SELECT request_id, channel_id, title, subscriber_count, total_views, video_count, country, niche,
        coalesce({CHANNEL_AGE}, 24) AS channel_age_months, avg_views, median_views, std_views, total_video_views,
        avg_likes, total_likes, avg_comments, total_comments, avg_engagement_rate, median_engagement_rate, er_stability,
        videos_collected, view_stability, view_consistency, posts_per_week,
        least(avg_views / (subscriber_count + 1), 10) AS subscriber_view_ratio, {SIZE_BAND} AS size_band, er_band
 FROM admitted JOIN measures USING (channel_id)
 UNION ALL
-SELECT channel_id, title, subscriber_count, total_views, video_count, country, niche,
+SELECT request_id, channel_id, title, subscriber_count, total_views, video_count, country, niche,
        24, 0, 0, 0, 0, 0, 0, 0, 0, 0.01, 0.01, 0.1, NULL, 0.1, 0.5, 0, 0.01, 'nano', 'low'
 FROM admitted ANTI JOIN measures USING (channel_id)
 """
 
+ONBOARDING_FEATURES = f"""
+SELECT * EXCLUDE (request_id) FROM ({FEATURES_OF_REQUESTS.format(condition="status = 'registered'")})
+"""
+
+PREVIEW_REGISTRATIONS = f"""
+WITH analysed AS MATERIALIZED ({FEATURES_OF_REQUESTS.format(condition="status <> 'not_found'")}),
+scored AS MATERIALIZED (
+    SELECT * REPLACE (request_id AS channel_id, coalesce(videos_collected, video_count) AS videos_collected)
+    FROM analysed)
+SELECT request.request_id, request.channel_id, if(title IS NULL, 'not_found', 'found') AS status,
+       analysed.* EXCLUDE (request_id, channel_id), match_score, match_tier, roi_name
+FROM ({RESOLVED_REQUESTS}) AS request
+LEFT JOIN analysed ON analysed.request_id = request.request_id
+LEFT JOIN ({SCORES_OF.format(creators="scored")}) AS scores ON scores.channel_id = request.request_id
+"""
+
 REGISTER_CREATORS = f"""
 WITH newcomers AS MATERIALIZED (
     SELECT * REPLACE (coalesce(videos_collected, video_count) AS videos_collected),
