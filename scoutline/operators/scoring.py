@@ -3,7 +3,8 @@
 The ``match`` model tells how likely a creator is a good partner, and the ``roi`` model which band of
 return on investment to expect. A model is a table of tree nodes and a table of category codes. A data
 folder holds both models as ``model_nodes.parquet`` and ``model_codes.parquet``. A bundle, which training
-writes, has one subfolder per model with its ``nodes``, its ``codes`` and a ``manifest.json``.
+writes, has one subfolder per model with its ``nodes``, its ``codes`` and a ``manifest.json``. A registry
+holds numbered releases, each a bundle, and stands for the latest that is complete.
 
 Scoring needs no shuffle. The trees travel with the tasks and are walked over Arrow batches. As nested
 ``when`` expressions, a model of some hundred trees takes many times as long to plan and run.
@@ -13,12 +14,14 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.functions.concurrency import run_side_by_side
 from scoutline.functions.large_groups import BROADCAST_ROWS
 from scoutline.functions.parsing import parse_number
 from scoutline.schemas import (
@@ -35,9 +38,18 @@ from scoutline.schemas import (
     TEXT_FEATURES,
 )
 from scoutline.sources.csv_tables import read_catalog_export
-from scoutline.storage import ensure_checkpoint_dir, exists, new_results_folder, read_file, write_file
+from scoutline.storage import ensure_checkpoint_dir, exists, list_folder, new_results_folder, read_file, write_file
 
 MATCH_THRESHOLD = 0.5
+SCORES = [
+    "channel_id",
+    "match_score",
+    f"match_score >= {MATCH_THRESHOLD} AS is_match",
+    "match_tier",
+    *BAND_PROBABILITIES,
+    "predicted_band",
+    "roi_name",
+]
 
 # Trees are held in memory. Both models at 500 rounds of 32 leaves have 126,000 nodes.
 MAX_NODES = 1_000_000
@@ -102,8 +114,17 @@ def collect_nodes(nodes: DataFrame) -> list[dict]:
     return collected.to_pylist()
 
 
+def _releases(spark: SparkSession, registry_dir: str) -> list[int]:
+    """The numbers of a registry's releases, complete or not, from the latest down."""
+    parts = (name.partition("-") for name in list_folder(spark, registry_dir))
+    return sorted((int(number) for kind, _, number in parts if kind == "release" and number.isdecimal()), reverse=True)
+
+
 def load_models(spark: SparkSession, models_dir: str, names: Sequence[str] = MODEL_NAMES) -> list[Model]:
-    """The named models, from a data folder or from a bundle."""
+    """The named models, from a registry's latest complete release, a data folder or a bundle."""
+    for number in _releases(spark, models_dir):
+        if exists(spark, f"{models_dir}/release-{number}/_COMPLETE"):
+            return load_models(spark, f"{models_dir}/release-{number}", names)
     if exists(spark, f"{models_dir}/model_nodes.parquet"):
         nodes = collect_nodes(spark.read.schema(MODEL_NODES).parquet(f"{models_dir}/model_nodes.parquet"))
         codes = spark.read.schema(MODEL_CODES).parquet(f"{models_dir}/model_codes.parquet")
@@ -148,6 +169,18 @@ def save_model(spark: SparkSession, model: Model, models_dir: str) -> None:
     write_file(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=2))
 
 
+def publish_models(spark: SparkSession, models: Sequence[Model], registry_dir: str) -> str:
+    """Add the models to a registry as its next release, and return that release's folder.
+
+    Readers see all of a release or none of it, because it counts only once its last, empty file exists. Earlier
+    releases stay as they are, for jobs that still read them and for going back.
+    """
+    release_dir = f"{registry_dir}/release-{max(_releases(spark, registry_dir), default=0) + 1}"
+    run_side_by_side(spark, [partial(save_model, spark, model, release_dir) for model in models])
+    write_file(spark, f"{release_dir}/_COMPLETE")
+    return release_dir
+
+
 # Applying
 
 
@@ -239,6 +272,15 @@ def with_margins(creators: DataFrame, models: Sequence[Model]) -> DataFrame:
     return creators.drop("inputs")
 
 
+def _probabilities_of(name: str) -> list[Column]:
+    """The probability of each scored class of a model, from its margins."""
+    margins = F.col(f"{name}_margins")
+    if len(SCORED_CLASSES[name]) == 1:
+        return [1 / (1 + F.exp(-margins[0]))]
+    odds = [F.exp(margins[place] - F.array_max(margins)) for place in range(len(SCORED_CLASSES[name]))]
+    return [own / sum(odds[1:], odds[0]) for own in odds]
+
+
 def with_predictions(creators: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Add what each of the models predicts.
 
@@ -247,20 +289,32 @@ def with_predictions(creators: DataFrame, models: Sequence[Model]) -> DataFrame:
     """
     columns = {}
     for model in models:
-        margins = F.col(f"{model.name}_margins")
+        margins, probabilities = F.col(f"{model.name}_margins"), _probabilities_of(model.name)
         if model.name == "match":
-            score = columns["match_score"] = 1 / (1 + F.exp(-margins[0]))
+            score = columns["match_score"] = probabilities[0]
             columns["match_tier"] = F.when(score >= 0.8, "high").when(score >= 0.5, "medium").otherwise("low")
         else:
-            largest = F.array_max(margins)
-            odds = [F.exp(margins[band] - largest) for band in SCORED_CLASSES["roi"]]
-            all_odds = odds[0] + odds[1] + odds[2]
-            columns |= {name: own / all_odds for name, own in zip(BAND_PROBABILITIES, odds)}
-            band = columns["predicted_band"] = (F.array_position(margins, largest) - 1).cast("int")
+            columns |= dict(zip(BAND_PROBABILITIES, probabilities))
+            band = columns["predicted_band"] = (F.array_position(margins, F.array_max(margins)) - 1).cast("int")
             columns["roi_name"] = F.lit(BAND_NAMES)[band]
     return with_margins(creators, models).withColumns(columns).drop("match_margins", "roi_margins")
 
 
+def class_probabilities(creators: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """One row per creator, ``model`` and scored class, with that class's ``probability`` and raw ``margin``."""
+    entries = [
+        F.struct(
+            F.lit(model.name).alias("model"),
+            F.lit(SCORED_CLASSES[model.name][place]).alias("class_no"),
+            probability.alias("probability"),
+            F.get(f"{model.name}_margins", place).alias("margin"),
+        )
+        for model in models
+        for place, probability in enumerate(_probabilities_of(model.name))
+    ]
+    return with_margins(creators, models).select("channel_id", F.inline(F.array(*entries)))
+
+
 # Jobs
 
 
@@ -277,15 +331,7 @@ def score_creators(spark: SparkSession, data_dir: str, models_dir: str | None =
     """Score the whole catalog with both models, and name the resulting tiers and bands."""
     catalog = read_catalog(spark, data_dir)
     models = load_models(spark, models_dir or data_dir)
-    return with_predictions(catalog, models).select(
-        "channel_id",
-        "match_score",
-        (F.col("match_score") >= MATCH_THRESHOLD).alias("is_match"),
-        "match_tier",
-        *BAND_PROBABILITIES,
-        "predicted_band",
-        "roi_name",
-    )
+    return with_predictions(catalog, models).selectExpr(SCORES)
 
 
 def score_catalog_export(
@@ -315,18 +361,8 @@ def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     for model in load_models(spark, data_dir):
         save_model(spark, model, f"{output_dir}/models")
 
-    catalog = read_catalog(spark, data_dir)
-    entries = [
-        F.struct(
-            F.lit(name).alias("model"),
-            F.lit(class_no).alias("class_no"),
-            F.get(f"{name}_margins", place).alias("margin"),
-        )
-        for name in MODEL_NAMES
-        for place, class_no in enumerate(SCORED_CLASSES[name])
-    ]
     reloaded = load_models(spark, f"{output_dir}/models")
-    return with_margins(catalog, reloaded).select("channel_id", F.inline(F.array(*entries)))
+    return class_probabilities(read_catalog(spark, data_dir), reloaded).drop("probability")
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

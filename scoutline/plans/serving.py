@@ -21,6 +21,8 @@ UNKNOWN_CATEGORIES = ["", "nan", "NaN", "None", "Unknown"]
 # The settings of a campaign that leaves them open.
 CAMPAIGN_DEFAULTS = {"min_er": 0.0, "min_subs": 0, "top_n": 20}
 
+RECOMMENDATION = ["campaign_id", "rank", "channel_id", "title", "size_band", "match_score", "match_tier", "roi_name"]
+
 # Creators that agree in these columns suit the same campaigns.
 PEERS = ["niche", "size_band", "er_limits_cleared", "subs_limits_cleared"]
 
@@ -216,9 +218,7 @@ def recommend_creators(
     catalog = read_catalog(spark, data_dir)
     campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path or f"{data_dir}/campaigns.parquet")
     models = load_models(spark, models_dir or data_dir)
-    return shortlist_creators(servable_creators(catalog), campaigns, models).select(
-        "campaign_id", "rank", "channel_id", "title", "size_band", "match_score", "match_tier", "roi_name"
-    )
+    return shortlist_creators(servable_creators(catalog), campaigns, models).select(RECOMMENDATION)
 
 
 def recommendation_details(
@@ -235,11 +235,13 @@ def recommendation_details(
         "title",
         "country",
         "size_band",
+        "video_count",
+        "subscriber_count",
+        compact_number(F.col("subscriber_count")).alias("subscribers_text"),
+        compact_number(F.col("total_views")).alias("total_views_text"),
         "match_score",
+        "match_tier",
         "roi_name",
-        "subscriber_count",
-        "video_count",
-        "total_views",
         "engagement_pct",
         "subscriber_view_ratio",
         "posts_per_week",

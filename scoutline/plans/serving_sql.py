@@ -68,6 +68,15 @@ FROM ({CAMPAIGN_POOLS})
 QUALIFY rank <= coalesce(top_n, 20)
 """
 
+RECOMMENDATION_DETAILS = f"""
+SELECT campaign_id, rank, channel_id, listed.title, country, listed.size_band, video_count, subscriber_count,
+       subscribers_text, total_views_text, match_score, match_tier, roi_name,
+       avg_engagement_rate * 100 AS engagement_pct, subscriber_view_ratio, posts_per_week, view_consistency,
+       high_engagement, strong_loyalty, active_posting
+FROM ({RECOMMEND_CREATORS}) AS listed
+JOIN ({CLEAN_CATALOG}) USING (channel_id) JOIN ({CREATOR_CARDS}) USING (channel_id)
+"""
+
 CAMPAIGN_SHORTLISTS = f"SELECT campaign_id, rank, channel_id, match_score FROM ({RECOMMEND_CREATORS})"
 
 EXPLAIN_RECOMMENDATIONS = f"""
