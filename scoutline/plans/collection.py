@@ -2,14 +2,23 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.concurrency import run_side_by_side
-from scoutline.functions.large_groups import BROADCAST_ROWS
-from scoutline.schemas import API_RESPONSES, CHANNELS, ROSTER_LINES, VIDEOS
-from scoutline.sources.responses import VIDEOS_PER_CHANNEL, latest_channels, listed_uploads, responses_about
-from scoutline.sources.rosters import file_layouts, listed_channels, parse_lines, read_roster_records
+from scoutline.functions.large_groups import BROADCAST_ROWS, salted_join
+from scoutline.operators.profiling import channel_figures, write_json_lines, write_observed
+from scoutline.schemas import API_RESPONSES, CHANNELS, VIDEOS
+from scoutline.sources.responses import (
+    VIDEOS_PER_CHANNEL,
+    follow_pages,
+    latest_channels,
+    latest_pages,
+    listed_uploads,
+    responses_about,
+    video_observations,
+)
+from scoutline.sources.rosters import listed_channels, parse_lines, read_roster
 from scoutline.storage import (
     ensure_checkpoint_dir,
     exists,
@@ -17,6 +26,7 @@ from scoutline.storage import (
     new_results_folder,
     progress_marker,
     write_file,
+    write_table,
 )
 
 logger = logging.getLogger(__name__)
@@ -38,8 +48,9 @@ def collect_creators(
 
     The roster is the CSV files below ``roster_dir``, or else the data folder's table of lines. A listed
     channel has failed if no valid response describes it. Besides ``channels.parquet``, ``videos.parquet``
-    and the report, the job writes ``skipped_files``, ``failed_channels`` and ``niche_totals``. It writes
-    nothing if no channel is listed. A stopped run resumes after its last finished stage.
+    and the report, the job writes ``skipped_files``, ``failed_channels``, ``niche_totals`` and
+    ``collection_totals``. It writes nothing if no channel is listed. A stopped run resumes after its last
+    finished stage.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_results_folder(spark, "collection")
@@ -52,11 +63,7 @@ def collect_creators(
     listed_path = f"{output_dir}/listed_channels.parquet"
     described = latest_channels(responses).withColumn("status", F.lit("collected"))
     if not exists(spark, f"{listed_path}/{marker}"):
-        if roster_dir:
-            records, layouts = read_roster_records(spark, roster_dir)
-        else:
-            records = spark.read.schema(ROSTER_LINES).parquet(roster_path)
-            layouts = file_layouts(records)
+        records, layouts = read_roster(spark, roster_path)
         layouts = layouts.checkpoint()
         wanted = listed_channels(parse_lines(records, layouts)).select("channel_id", "niche")
         listed = wanted.join(described, "channel_id", "left").fillna({"status": "failed"}).checkpoint()
@@ -83,10 +90,12 @@ def collect_creators(
             responses = responses_about(responses, keys)
         uploads = listed_uploads(found, responses, VIDEOS.names[2:], per_channel)
         writes = [
-            lambda: found.select(CHANNELS.names).write.mode("overwrite").parquet(f"{output_dir}/channels.parquet"),
-            lambda: uploads.select(VIDEOS.names).write.mode("overwrite").parquet(videos_path),
+            lambda: write_observed(found.select(CHANNELS.names), f"{output_dir}/channels.parquet", channel_figures()),
+            lambda: write_observed(uploads.select(VIDEOS.names), videos_path, [F.count("*").alias("videos")]),
         ]
-        run_side_by_side(spark, writes)
+        of_channels, of_videos = run_side_by_side(spark, writes)
+        per_channel_mean = {"videos_per_channel": of_videos["videos"] / max(of_channels["channels"], 1)}
+        write_json_lines(spark, f"{output_dir}/collection_totals", [of_channels | of_videos | per_channel_mean])
         write_file(spark, f"{videos_path}/{marker}")
     videos = spark.read.schema(VIDEOS).parquet(videos_path)
 
@@ -117,33 +126,102 @@ def collect_creators(
     return report
 
 
-def upsert_channel_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge newly landed responses into the channel table, and tell for each row which ``action`` was taken.
+def first_entries_and_gaps(responses: DataFrame, playlists: DataFrame, per_channel: int) -> DataFrame:
+    """Per playlist, the ``video_ids`` at its first positions, and the ``missing_token`` at which they fall short.
 
-    An unknown channel is inserted without a niche. A known one is updated, except for its niche, unless
-    its stored row is at least as new. The stored table is only read, and the merged one goes to
-    ``output_dir``, so a stopped run loses nothing.
+    Every page that a playlist could ask for but lacks gets a stand-in with one item. Following the chain as usual
+    then reaches a stand-in exactly if a missing page cuts the first positions short.
     """
-    output_dir = output_dir or new_results_folder(spark, "channels")
-    if is_same_path(spark, data_dir, output_dir):
-        raise ValueError(f"The table in {data_dir} is read while the merged one is written; choose another output_dir")
-    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
-    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    key = ["playlist_id", "page_token"]
+    pages = latest_pages(responses).checkpoint()
+    named = pages.select("playlist_id", F.col("page.next_token").alias("page_token")).dropna()
+    first_pages = playlists.select("playlist_id", F.lit("").alias("page_token")).dropna()
+    absent = named.unionByName(first_pages).distinct().join(pages, key, "left_anti").checkpoint()
+    no_text = F.lit(None).cast("string")
+    stand_in = F.struct(no_text.alias("next_token"), F.array(no_text).alias("video_ids"))
+
+    entries = follow_pages(pages.unionByName(absent.withColumn("page", stand_in)), last_position=per_channel)
+    return (
+        entries.join(absent.withColumn("missing_token", F.col("page_token")), key, "left")
+        .groupBy("playlist_id")
+        .agg(F.collect_set("video_id").alias("video_ids"), F.max("missing_token").alias("missing_token"))
+    )
+
+
+def collection_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    roster_dir: str | None = None,
+    responses_path: str | None = None,
+    per_channel: int = VIDEOS_PER_CHANNEL,
+) -> DataFrame:
+    """Write what must still be fetched for the listed channels as ``backlog.parquet``, one row per missing thing.
 
+    That is the channel itself if no valid response describes it. Otherwise it is the page at which its uploads
+    playlist breaks off too early, and the details of each video that is listed in time but not described. A row
+    names the request to make, and counts the ``attempts`` at that request so far, whatever came of them.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_results_folder(spark, "backlog")
+    responses = spark.read.schema(API_RESPONSES).parquet(responses_path or f"{data_dir}/api_responses.parquet")
+    roster = listed_channels(parse_lines(*read_roster(spark, roster_dir or f"{data_dir}/roster_lines.parquet")))
+
+    described = latest_channels(responses).select("channel_id", "playlist_id", F.lit(True).alias("is_described"))
+    listed = roster.select("channel_id", "niche").join(described, "channel_id", "left").checkpoint()
+    playlists = first_entries_and_gaps(responses, listed, per_channel)
+    owners = salted_join(listed.dropna(subset="playlist_id"), playlists, "playlist_id", "channel_id").checkpoint()
+
+    def requests(rows: DataFrame, endpoint: str, key: str, page_token: Column, video_id: Column) -> DataFrame:
+        asked = [F.lit(endpoint).alias("endpoint"), F.col(key).alias("request_key"), page_token.alias("page_token")]
+        return rows.select("channel_id", "niche", *asked, video_id.alias("video_id"))
+
+    detailed = video_observations(responses).select("channel_id", "video_id").distinct()
+    undetailed = owners.withColumn("video_id", F.explode("video_ids")).join(detailed, detailed.columns, "left_anti")
+    cut_short, nothing = owners.where(F.isnotnull("missing_token")), F.lit("")
+    missing = (
+        requests(listed.where(F.isnull("is_described")), "channels", "channel_id", nothing, nothing)
+        .unionByName(requests(cut_short, "playlist_items", "playlist_id", F.col("missing_token"), nothing))
+        .unionByName(requests(undetailed, "videos", "channel_id", nothing, F.col("video_id")))
+    )
+
+    request = F.struct("endpoint", "request_key", "page_token").alias("request")
+    attempts = responses.groupBy(request).agg(F.count_distinct("response_id").alias("attempts"))
+    # Any number of channels could wait for the same page.
+    backlog = salted_join(missing.select("*", request).checkpoint(), attempts, "request", "channel_id", "left")
+    return write_table(backlog.drop("request").fillna(0, "attempts"), f"{output_dir}/backlog.parquet")
+
+
+def merge_channels(channels: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored channels merged with freshly observed ones, and for each row which ``action`` was taken.
+
+    An unknown channel is inserted without a niche. A known one is updated, except for its niche, unless
+    its stored row is at least as new.
+    """
     figures = F.struct(*(name for name in CHANNELS.names if name not in ("channel_id", "niche")))
-    stored = channels.select("channel_id", "niche", figures.alias("stored"))
-    fresh = latest_channels(responses).select("channel_id", figures.alias("fresh"))
     action = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.isnull("fresh") | (F.col("stored.collected_at") >= F.col("fresh.collected_at")), "kept")
         .otherwise("updated")
     )
-    merged = (
-        stored.join(fresh, "channel_id", "full")
+    return (
+        channels.select("channel_id", "niche", figures.alias("stored"))
+        .join(fresh.select("channel_id", figures.alias("fresh")), "channel_id", "full")
         .withColumn("action", action)
         .withColumn("figures", F.when(F.col("action") == "kept", F.col("stored")).otherwise(F.col("fresh")))
         .select("channel_id", "figures.*", "niche", "action")
     )
 
-    merged.write.mode("overwrite").parquet(f"{output_dir}/channels.parquet")
-    return spark.read.schema(merged.schema).parquet(f"{output_dir}/channels.parquet")
+
+def upsert_channel_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge newly landed responses into the channel table, and tell for each row which ``action`` was taken.
+
+    A stale response never replaces newer data, and no niche changes. The stored table is only read, and the
+    merged one goes to ``output_dir``, so a stopped run loses nothing.
+    """
+    output_dir = output_dir or new_results_folder(spark, "channels")
+    if is_same_path(spark, data_dir, output_dir):
+        raise ValueError(f"The table in {data_dir} is read while the merged one is written; choose another output_dir")
+    channels = spark.read.schema(CHANNELS).parquet(f"{data_dir}/channels.parquet")
+    responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
+    return write_table(merge_channels(channels, latest_channels(responses)), f"{output_dir}/channels.parquet")

@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 
+from scoutline.operators.profiling import collection_summary
 from scoutline.plans import collection, collection_sql
 from scoutline.plans.collection import collect_creators, upsert_channel_stats
 from scoutline.sources.responses_sql import FLATTEN_CHANNELS, FLATTEN_VIDEOS, RESOLVE_UPLOADS
@@ -31,6 +32,10 @@ def test_written_tables_and_reports_agree_with_the_result(spark, odd_dir, tmp_pa
     all_videos = sum(row["videos_collected"] for row in report)
     assert totals[None] == {"collected": len(report) - len(failed), "failed": len(failed), "videos": all_videos}
 
+    (observed,) = read_json_lines(tmp_path / "collection_totals")
+    (queried,) = rows_of(collection_summary(spark, str(tmp_path)).where("scope = 'all'"))
+    assert len(observed) == 5 and observed == {name: queried[name] for name in observed}
+
 
 def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, odd_dir, tmp_path, stop_at_write):
     data_dir, output_dir = str(shutil.copytree(odd_dir, tmp_path / "data")), f"{tmp_path}/out"
