@@ -7,18 +7,19 @@ table, so that scoring and explanation treat a new model like any stored one.
 
 import json
 import logging
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.concurrency import run_side_by_side
-from scoutline.functions.large_groups import with_running_totals
+from scoutline.functions.large_groups import broadcast_if_few, with_running_totals
 from scoutline.operators.evaluation import (
     calibration_bins,
     match_evaluation_report,
@@ -30,11 +31,13 @@ from scoutline.operators.evaluation import (
     score_histograms,
     sliced_thresholds,
 )
+from scoutline.operators.explanation import explain_models
 from scoutline.operators.features import DEFAULT_AS_OF, build_creator_features
 from scoutline.operators.preparation import FOLDS, MISSING_CATEGORY, SEED, fit_category_codes, weigh_classes, with_split
 from scoutline.operators.scoring import (
     MATCH_THRESHOLD,
     Model,
+    class_probabilities,
     collect_nodes,
     load_models,
     margin,
@@ -43,6 +46,7 @@ from scoutline.operators.scoring import (
     with_inputs,
     with_predictions,
 )
+from scoutline.plans.collection import collect_creators
 from scoutline.plans.serving import group_peers, servable_creators, shortlist_creators, sum_over_pools
 from scoutline.schemas import (
     BAND_PROBABILITIES,
@@ -61,6 +65,8 @@ logger = logging.getLogger(__name__)
 
 # Early stopping gives up after this many boosting rounds in a row without a new lowest loss.
 PATIENCE = 50
+# The search allows this many rounds for each one that a probe fitted before its loss first rose.
+ROUNDS_PER_PROBED_ROUND = 4
 
 # The part of the table in which MLlib saves an ensemble that the node table is made from.
 SAVED_TREES = """
@@ -122,10 +128,8 @@ def prepare_examples(catalog: DataFrame, codes: DataFrame, name: str, settings:
     return with_inputs(examples, codes, FEATURES, MISSING_CATEGORY).withColumn("weight", F.lit(weights)[F.col("label")])
 
 
-def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, settings: BoostingSettings) -> list[dict]:
-    """Boost trees for one class against the rest, and return them as rows of the node table."""
-    spark = examples.sparkSession
-    learner = GBTClassifier(
+def _learner(rounds: int, settings: BoostingSettings) -> GBTClassifier:
+    return GBTClassifier(
         weightCol="weight",
         maxIter=rounds,
         stepSize=settings.learning_rate,
@@ -136,8 +140,23 @@ def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, set
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
+
+
+def _against_the_rest(examples: DataFrame, class_no: int, *further: Column) -> DataFrame:
     is_class = (F.col("label") == class_no).cast("double").alias("label")
-    fitted = learner.fit(examples.select(is_class, array_to_vector("inputs").alias("features"), "weight"))
+    return examples.select(is_class, array_to_vector("inputs").alias("features"), "weight", *further)
+
+
+def fits_at_once(examples: DataFrame, settings: BoostingSettings) -> int:
+    """How many fits on these examples may run at the same time."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return settings.concurrent_fits or max(cores // max(examples.rdd.getNumPartitions(), 1), 1)
+
+
+def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, settings: BoostingSettings) -> list[dict]:
+    """Boost trees for one class against the rest, and return them as rows of the node table."""
+    spark = examples.sparkSession
+    fitted = _learner(rounds, settings).fit(_against_the_rest(examples, class_no))
 
     # PySpark shows an ensemble's nodes only in its saved form. MLlib gives the first tree full weight and
     # the later ones the step size, and their sum is half the log-odds. Its gains are per unit of weight.
@@ -172,9 +191,7 @@ def fit_models(
     """One model for each of several sets of examples."""
     classes = SCORED_CLASSES[name]
     fits = [partial(fit_ensemble, part, name, class_no, rounds, settings) for part in parts for class_no in classes]
-    spark = codes.sparkSession
-    fits_to_fill_cores = spark.sparkContext.defaultParallelism // max(parts[0].rdd.getNumPartitions(), 1)
-    ensembles = iter(run_side_by_side(spark, fits, settings.concurrent_fits or max(fits_to_fill_cores, 1)))
+    ensembles = iter(run_side_by_side(codes.sparkSession, fits, fits_at_once(parts[0], settings)))
     return [
         Model(name, [node for _ in classes for node in next(ensembles)], codes, missing_category=MISSING_CATEGORY)
         for _ in parts
@@ -231,27 +248,66 @@ def validation_curves(replayed: DataFrame, patience: int) -> DataFrame:
     return with_early_stopping(curves, "mean_loss", patience).where(F.col("reached"))
 
 
+def rounds_until_loss_rises(examples: DataFrame, class_no: int, most: int, settings: BoostingSettings) -> int:
+    """Boost on the train rows but the first fold until that fold's loss first rises, or for ``most`` rounds.
+
+    MLlib watches the loss inside the fit and stops by itself, so this costs no more rounds than it counts.
+    """
+    rows = _against_the_rest(examples.where(F.isnotnull("fold")), class_no, (F.col("fold") == 0).alias("is_watched"))
+    probe = _learner(most, settings).setParams(validationIndicatorCol="is_watched", validationTol=0.0)
+    return probe.fit(rows).getNumTrees
+
+
+def size_search(examples: DataFrame, name: str, settings: BoostingSettings) -> int:
+    """How many rounds to fit each fold for, so that early stopping can be expected to end within them.
+
+    MLlib can neither continue a fit nor wait out a patience, so the rounds must be known beforehand. A probe finds
+    where the loss first rises, and the search allows several times that, as the lowest loss comes later. The probe
+    ends where that would reach the limit anyway: after 100 rounds, with the default settings.
+    """
+    allowance = 2 * settings.patience
+    most = math.ceil((settings.round_limit - allowance) / ROUNDS_PER_PROBED_ROUND)
+    if most < 2:
+        return settings.round_limit
+    probes = [partial(rounds_until_loss_rises, examples, number, most, settings) for number in SCORED_CLASSES[name]]
+    probed = max(run_side_by_side(examples.sparkSession, probes, fits_at_once(examples, settings)))
+    return min(ROUNDS_PER_PROBED_ROUND * probed + allowance, settings.round_limit)
+
+
+@dataclass(frozen=True)
+class Search:
+    """A cross-validation's ``replayed`` rows, its ``curve`` in round order, and any model ``fitted_alongside``."""
+
+    replayed: DataFrame
+    curve: list[Row]
+    fitted_alongside: Model | None
+
+    @property
+    def best(self) -> Row:
+        return next(point for point in self.curve if point.is_best)
+
+
 def cross_validate(
-    examples: DataFrame, codes: DataFrame, name: str, settings: BoostingSettings
-) -> tuple[DataFrame, list[Row]]:
+    examples: DataFrame, codes: DataFrame, name: str, settings: BoostingSettings, alongside: DataFrame | None = None
+) -> Search:
     """Replay on each fold of the train rows the model that was fitted on the other folds. Test rows take no part.
 
-    Returns the replayed rows and their validation curve in round order. MLlib can't continue a fit, so the search
-    fits twice the rounds that its patience calls for, and starts again with more only while the loss still falls.
+    Each fold is fitted once, for the rounds of ``size_search``. Should the loss still be falling at their end, the
+    probe has misjudged, and the folds are fitted once more, to the limit. A further model is fitted on the rows
+    ``alongside``, for as many rounds as the folds.
     """
     fold, numbers = F.col("fold"), range(settings.folds)
-    other_folds = [examples.where(fold != number) for number in numbers]
-    best_round = 0
-    while True:
-        rounds = min(2 * (best_round + settings.patience), settings.round_limit)
-        models = fit_models(other_folds, codes, name, rounds, settings)
+    parts = [examples.where(fold != number) for number in numbers] + ([] if alongside is None else [alongside])
+    for rounds in (size_search(examples, name, settings), settings.round_limit):
+        models = fit_models(parts, codes, name, rounds, settings)
         replays = (replay_rounds(examples.where(fold == number), models[number]) for number in numbers)
         replayed = reduce(DataFrame.unionByName, replays).withColumn("model", F.lit(name))
 
         curve = sorted(validation_curves(replayed, settings.patience).collect(), key=lambda point: point.round)
-        best_round = next(point.round for point in curve if point.is_best)
-        if best_round + settings.patience <= rounds or rounds == settings.round_limit:
-            return replayed, curve
+        search = Search(replayed, curve, None if alongside is None else models[-1])
+        if search.best.round + settings.patience <= rounds or rounds == settings.round_limit:
+            return search
+        logger.warning("The %s model's loss is still falling after %d rounds; searching to the limit", name, rounds)
 
 
 def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_SEARCH) -> DataFrame:
@@ -260,15 +316,16 @@ def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSetting
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
     codes = fit_category_codes(catalog).checkpoint()
 
-    def validate(name: str) -> DataFrame:
-        replayed, _ = cross_validate(prepare_examples(catalog, codes, name, settings), codes, name, settings)
-        return replayed.select("model", "round", "fold", "label", "margins", "loss")
+    def validate(name: str) -> Search:
+        return cross_validate(prepare_examples(catalog, codes, name, settings), codes, name, settings)
 
     match, roi = run_side_by_side(spark, [partial(validate, name) for name in MODEL_NAMES])
+    points = [(point.model, point.round, point.mean_loss, point.is_best) for point in match.curve + roi.curve]
+    losses = spark.createDataFrame(points, "model string, round int, mean_loss double, is_best boolean")
 
     # The match model has one exact ROC curve for every round and fold.
     curve = ["model", "round", "fold"]
-    scores = match.withColumns(
+    scores = match.replayed.where(F.col("round") <= len(match.curve)).withColumns(
         {"actual": F.col("label"), "class_no": F.lit(1), "probability": 1 / (1 + F.exp(-F.get("margins", 1)))}
     )
     thresholds = sliced_thresholds(scores, curve)
@@ -280,8 +337,7 @@ def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSetting
         .agg(F.avg("roc_auc").alias("mean_auc"))
     )
     return (
-        validation_curves(match.unionByName(roi), settings.patience)
-        .join(areas, ["model", "round"], "left")
+        losses.join(areas, ["model", "round"], "left")
         .withColumns({"folds": F.lit(settings.folds), "round_limit": F.lit(settings.round_limit)})
         .select("model", "round", "folds", "round_limit", "mean_loss", "mean_auc", "is_best")
     )
@@ -320,18 +376,22 @@ def gain_importance(spark: SparkSession, data_dir: str, nodes_path: str | None =
 def search_and_fit(catalog: DataFrame, name: str, settings: BoostingSettings) -> tuple[DataFrame, Model, list[Row]]:
     """Choose the number of rounds by cross-validation and refit on all train rows.
 
-    Returns the examples, the model and the validation curve.
+    Returns the examples, the model and the validation curve. A refit's trees don't depend on how many follow them.
+    If cores would stand idle during the search, the refit therefore runs alongside it, and is cut to the chosen
+    round afterwards: the same model in half the time.
     """
     ensure_checkpoint_dir(catalog.sparkSession)
     codes = fit_category_codes(catalog).checkpoint()
     examples = prepare_examples(catalog, codes, name, settings)
+    train_rows = examples.where(F.col("split") == "train")
 
-    _, curve = cross_validate(examples, codes, name, settings)
-    best = next(point for point in curve if point.is_best)
+    has_idle_cores = fits_at_once(examples, settings) >= (settings.folds + 1) * len(SCORED_CLASSES[name])
+    search = cross_validate(examples, codes, name, settings, alongside=train_rows if has_idle_cores else None)
+    best = search.best
     logger.info("The %s model's validation loss is lowest, at %.4f, after %d rounds", name, best.mean_loss, best.round)
 
-    (model,) = fit_models([examples.where(F.col("split") == "train")], codes, name, best.round, settings)
-    return examples, model, curve
+    model = search.fitted_alongside or fit_models([train_rows], codes, name, best.round, settings)[0]
+    return examples, replace(model, nodes=[node for node in model.nodes if node["tree_no"] <= best.round]), search.curve
 
 
 def write_report(
@@ -441,6 +501,75 @@ def train_roi_model(
     return predictions
 
 
+def train_models(spark: SparkSession, run_dir: str, settings: BoostingSettings, marker: str) -> None:
+    """Train both models on a folder's catalog and into that folder, except one that has the progress ``marker``."""
+
+    def train(name: str, job: Callable) -> None:
+        if not exists(spark, f"{run_dir}/models/{name}/nodes/{marker}"):
+            job(spark, run_dir, run_dir, settings)
+            write_file(spark, f"{run_dir}/models/{name}/nodes/{marker}")
+
+    run_side_by_side(spark, [partial(train, "match", train_match_model), partial(train, "roi", train_roi_model)])
+
+
+def read_splits(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Each creator's ``label`` and ``split`` for each ``model`` that was trained into a folder."""
+    splits = [
+        spark.read.schema(f"channel_id string, {label} int, split string")
+        .parquet(f"{run_dir}/{name}_training/predictions.parquet")
+        .select("channel_id", F.lit(name).alias("model"), F.col(label).alias("label"), "split")
+        for name, label in LABELS.items()
+    ]
+    return reduce(DataFrame.unionByName, splits)
+
+
+def build_and_train(
+    spark: SparkSession, tables_dir: str, output_dir: str, as_of: datetime, settings: BoostingSettings
+) -> None:
+    """Write the catalog of a folder's channels and videos, and both models. Finished stages aren't done again."""
+    tables = [f"{tables_dir}/channels.parquet", f"{tables_dir}/videos.parquet"]
+    marker = progress_marker(spark, tables, as_of, settings)
+    if not exists(spark, f"{output_dir}/creator_catalog.parquet/{marker}"):
+        build_creator_features(spark, tables_dir, output_dir, as_of)
+        write_file(spark, f"{output_dir}/creator_catalog.parquet/{marker}")
+    train_models(spark, output_dir, settings, marker)
+
+
+def rosters_to_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    roster_dir: str | None = None,
+    responses_path: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    settings: BoostingSettings = FULL_SEARCH,
+) -> DataFrame:
+    """Collect the listed channels, build their features and labels, train both models, and explain the new models.
+
+    ``output_dir`` gets all that those jobs write, with the attributions and insights in ``explanation``. The models
+    are explained as reloaded from there. Returns one row per creator, model, class and feature, with the creator's
+    label, split and prediction beside the attribution. Run again with the same ``output_dir``, inputs and settings,
+    it reuses the tables and models that were finished.
+    """
+    output_dir = output_dir or new_results_folder(spark, "explained-models")
+    report = collect_creators(spark, data_dir, output_dir, roster_dir, responses_path)
+    if report.where(F.col("status") == "collected").isEmpty():
+        raise ValueError("No listed channel could be collected, so there is nothing to train on")
+    build_and_train(spark, output_dir, output_dir, as_of, settings)
+    explain_models(spark, output_dir, f"{output_dir}/explanation", models_dir=f"{output_dir}/models")
+
+    catalog = read_catalog(spark, output_dir)
+    predictions = class_probabilities(catalog, load_models(spark, f"{output_dir}/models"))
+    predictions = predictions.join(read_splits(spark, output_dir), ["channel_id", "model"])
+    rows = catalog.count() * sum(map(len, SCORED_CLASSES.values()))
+    key, prediction = ["channel_id", "model", "class_no"], ["probability", "margin"]
+    return (
+        spark.read.parquet(f"{output_dir}/explanation/attributions.parquet")
+        .join(broadcast_if_few(predictions, counted=rows), key)
+        .select(*key, "feature", "label", "split", "feature_value", *prediction, "attribution", "base_value")
+    )
+
+
 def raw_to_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -453,20 +582,7 @@ def raw_to_recommendations(
     Run again with the same ``output_dir``, inputs and settings, it reuses the stages that had finished.
     """
     output_dir = output_dir or new_results_folder(spark, "recommendations")
-    marker = progress_marker(spark, [f"{data_dir}/channels.parquet", f"{data_dir}/videos.parquet"], as_of, settings)
-
-    # Features and labels.
-    if not exists(spark, f"{output_dir}/creator_catalog.parquet/{marker}"):
-        build_creator_features(spark, data_dir, output_dir, as_of)
-        write_file(spark, f"{output_dir}/creator_catalog.parquet/{marker}")
-
-    # Both models, with their reports.
-    def train(name: str, job: Callable) -> None:
-        if not exists(spark, f"{output_dir}/models/{name}/nodes/{marker}"):
-            job(spark, output_dir, output_dir, settings)
-            write_file(spark, f"{output_dir}/models/{name}/nodes/{marker}")
-
-    run_side_by_side(spark, [partial(train, "match", train_match_model), partial(train, "roi", train_roi_model)])
+    build_and_train(spark, data_dir, output_dir, as_of, settings)
 
     # The recommendations, each with the number of candidates that its campaign had.
     creators = servable_creators(spark.read.schema(CREATOR_CATALOG).parquet(f"{output_dir}/creator_catalog.parquet"))

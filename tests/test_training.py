@@ -5,6 +5,7 @@ import json
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from scoutline.operators import preparation, scoring
 from scoutline.plans import training
+from scoutline.plans.collection_sql import FEATURES_OF_COLLECTED_CREATORS
 from scoutline.plans.serving_sql import CLEAN_CATALOG
 from scoutline.schemas import BAND_PROBABILITIES, FEATURES
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, keyed, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, keyed, read_json_lines, rows_of, run_sql, write_tables
 
 TINY_SEARCH = training.BoostingSettings(folds=2, round_limit=2, max_depth=2, min_rows_per_leaf=1, concurrent_fits=6)
 QUICK_SEARCH = training.BoostingSettings(folds=3, round_limit=10, concurrent_fits=9)
@@ -119,10 +121,41 @@ def test_no_fit_sees_test_rows_or_its_own_fold(spark, odd_dir, monkeypatch):
 
     monkeypatch.setattr(training, "fit_ensemble", watched_fit)
     training.search_and_fit(spark.read.parquet(f"{odd_dir}/creator_catalog.parquet"), "match", TINY_SEARCH)
-    assert folds_seen in ([{0}, {1}, {0, 1}], [{1}, {0}, {0, 1}])
+    assert sorted(map(sorted, folds_seen)) == [[0], [0, 1], [1]]
 
 
-@pytest.mark.parametrize("job", ["cv_best_rounds", "train_match_model", "train_roi_model", "raw_to_recommendations"])
+def test_a_model_fitted_alongside_the_search_equals_one_fitted_afterwards(spark, odd_dir):
+    catalog = spark.read.parquet(f"{odd_dir}/creator_catalog.parquet")
+    settings = replace(TINY_SEARCH, round_limit=4, patience=2, learning_rate=1.0, max_depth=4)
+    _, alongside, _ = training.search_and_fit(catalog, "match", settings)
+    _, afterwards, _ = training.search_and_fit(catalog, "match", replace(settings, concurrent_fits=2))
+    assert alongside.rounds < 4 and alongside.nodes == [pytest.approx(node) for node in afterwards.nodes]
+
+
+def test_while_the_loss_keeps_falling_each_fold_is_fitted_once(spark, tmp_path, monkeypatch):
+    catalog = [{"channel_id": str(n), "avg_views": float(n % 2), "match_quality": n % 2} for n in range(100)]
+    table = spark.read.parquet(f"{write_tables(tmp_path, creator_catalog=catalog)}/creator_catalog.parquet")
+    learner, rounds_asked = training._learner, []
+
+    def watched_learner(rounds, settings):
+        rounds_asked.append(rounds)
+        return learner(rounds, settings)
+
+    monkeypatch.setattr(training, "_learner", watched_learner)
+    _, model, curve = training.search_and_fit(table, "match", replace(TINY_SEARCH, round_limit=12, patience=2))
+    # One probe, and then both folds and the refit.
+    assert rounds_asked == [2, 12, 12, 12] and model.rounds == len(curve) == 12
+
+    rounds_asked.clear()
+    monkeypatch.setattr(training, "rounds_until_loss_rises", lambda *_: 0)
+    _, model, curve = training.search_and_fit(table, "match", replace(TINY_SEARCH, round_limit=7, patience=1))
+    assert rounds_asked == [2, 2, 2, 7, 7, 7] and model.rounds == len(curve) == 7
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["cv_best_rounds", "train_match_model", "train_roi_model", "raw_to_recommendations", "rosters_to_explanations"],
+)
 def test_jobs_run_the_full_search_by_default(job):
     settings = inspect.signature(getattr(training, job)).parameters["settings"].default
     assert (settings.folds, settings.round_limit, settings.patience) == (5, 500, 50)
@@ -245,3 +278,28 @@ def test_all_steps_in_one_run_resume_after_a_stop(spark, sample_dir, tmp_path, s
             for rank, row in enumerate(best, 1)
         ]
     assert sorted(tuple(row.values()) for row in lists) == sorted(expected) != []
+
+
+def test_from_rosters_to_explanations_of_the_reloaded_models(spark, sample_dir, tmp_path):
+    settings = training.BoostingSettings(folds=2, round_limit=5, concurrent_fits=9)
+    explained = training.rosters_to_explanations(spark, sample_dir, str(tmp_path), settings=settings).toPandas()
+
+    catalog = run_sql(FEATURES_OF_COLLECTED_CREATORS, sample_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/creator_catalog.parquet"), catalog)
+    assert len(explained.drop_duplicates(["channel_id", "model", "class_no", "feature"])) == catalog.num_rows * 4 * 24
+
+    inputs = preparation.training_matrix(spark, str(tmp_path)).toPandas().set_index("channel_id").sort_index()
+    values = explained[explained.model == "match"].pivot(index="channel_id", columns="feature", values="feature_value")
+    assert values[FEATURES].to_numpy() == pytest.approx(inputs[FEATURES].to_numpy())
+
+    totals = dict.fromkeys(["label", "probability", "margin", "base_value"], "first") | {"attribution": "sum"}
+    sums = explained.groupby(["model", "class_no", "channel_id"]).agg(totals)
+    assert (sums.base_value + sums.attribution).to_numpy() == pytest.approx(sums.margin.to_numpy(), abs=1e-6)
+    assert sums.groupby(["model", "class_no"]).base_value.nunique().tolist() == [1] * 4
+    assert sums.loc["roi"].groupby("channel_id").probability.sum().to_numpy() == pytest.approx(1)
+    match = sums.loc["match", 1]
+    assert match.probability.to_numpy() == pytest.approx(1 / (1 + np.exp(-match.margin.to_numpy())))
+    assert match.label.tolist() == inputs.match_quality.tolist()
+
+    assert len(read_json_lines(tmp_path / "explanation" / "insights")) == 10
+    assert all((tmp_path / name).exists() for name in ("skipped_files", "failed_channels", "roi_training/report.json"))
