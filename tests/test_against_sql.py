@@ -20,12 +20,17 @@ from scoutline.operators import (
     scoring_sql,
 )
 from scoutline.plans import (
+    baskets,
+    baskets_sql,
     collection,
     collection_sql,
+    refresh,
+    refresh_sql,
     registration,
     registration_sql,
     serving,
     serving_sql,
+    stages,
     training,
     training_sql,
 )
@@ -112,6 +117,15 @@ STATEMENTS = {
     registration.resolve_channel_refs: registration_sql.RESOLVE_CHANNEL_REFS,
     registration.onboarding_features: registration_sql.ONBOARDING_FEATURES,
     registration.append_registered_channels: registration_sql.APPEND_REGISTERED_CHANNELS,
+    registration.preview_registrations: registration_sql.PREVIEW_REGISTRATIONS,
+    serving.recommendation_details: serving_sql.RECOMMENDATION_DETAILS,
+    responses.quota_usage: responses_sql.QUOTA_USAGE,
+    collection.collection_backlog: collection_sql.COLLECTION_BACKLOG,
+    features.label_rule_audit: features_sql.LABEL_RULE_AUDIT,
+    features.bucketed_creator_features: features_sql.BUILD_CREATOR_FEATURES,
+    baskets.micro_baskets_vs_mega: baskets_sql.MICRO_BASKETS_VS_MEGA,
+    refresh.recollect_and_rerank: refresh_sql.SHORTLIST_CHANGES,
+    stages.pipeline_model_round_trip: scoring_sql.SCORE_CREATORS,
 }
 
 

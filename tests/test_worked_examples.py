@@ -1,14 +1,16 @@
 """Small cases whose results were worked out by hand, and both sides of the joins that depend on size."""
 
 import math
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
-from scoutline.operators import evaluation, explanation, profiling, scoring
-from scoutline.plans import registration, serving
+from scoutline.functions.large_groups import as_of_join
+from scoutline.operators import evaluation, explanation, features, profiling, scoring
+from scoutline.plans import baskets, collection, registration, serving
 from scoutline.schemas import FEATURES
-from scoutline.sources import rosters
+from scoutline.sources import responses, rosters
 from tests.support import assert_same_rows, at, keyed, response, write_tables
 
 LN3 = math.log(3)
@@ -168,11 +170,17 @@ def test_campaign_summary_covers_the_whole_pool(spark, data_dir):
 
 
 def test_recommendation_details(spark, data_dir):
-    a = ("a", "Twin", "US", "nano", 0.75, "High", 100, 9, 0, 4, 0.5, 2, 0, True, True, True)
-    b = ("b", "Twin", "DE", "nano", 0.25, "Low", 200, 9, 0, 2, 0.3, 1, 0, False, False, False)
-    c = ("c", "Solo", "NA", "nano", 0.75, "Low", 300, 9, 0, 3, 0.1, 0, 0, False, False, False)
+    a = ("a", "Twin", "US", "nano", 9, 100, "100", "0", 0.75, "medium", "High", 4, 0.5, 2, 0, True, True, True)
+    b = ("b", "Twin", "DE", "nano", 9, 200, "200", "0", 0.25, "low", "Low", 2, 0.3, 1, 0, False, False, False)
+    c = ("c", "Solo", "NA", "nano", 9, 300, "300", "0", 0.75, "medium", "Low", 3, 0.1, 0, 0, False, False, False)
     expected = [("all", 1, *a), ("all", 2, *c), ("large", 1, *c), ("large", 2, *b)]
-    assert_rows(serving.recommendation_details(spark, data_dir), expected, ["campaign_id", "rank"])
+    details = serving.recommendation_details(spark, data_dir)
+    assert_rows(details, expected, ["campaign_id", "rank"])
+    assert " ".join(details.columns) == (
+        "campaign_id rank channel_id title country size_band video_count subscriber_count subscribers_text "
+        "total_views_text match_score match_tier roi_name engagement_pct subscriber_view_ratio posts_per_week "
+        "view_consistency high_engagement strong_loyalty active_posting"
+    )
 
 
 def test_waterfall_of_the_first_of_tied_creators(spark, data_dir):
@@ -212,11 +220,143 @@ def test_onboarding_defaults_with_one_video_and_with_none(spark, data_dir):
     assert_rows(registration.onboarding_features(spark, data_dir), expected, ["channel_id"])
 
 
-def test_a_preview_scores_new_creators_and_writes_no_table(spark, data_dir, stop_at_write):
+def test_a_preview_answers_every_request_and_writes_no_table(spark, data_dir, stop_at_write):
     stop_at_write("")
-    columns = ["request_id", "channel_id", "videos_collected", "match_score", "match_tier", "roi_name"]
-    expected = [(1, "UCquiet", 0, 0.75, "medium", "Low"), (2, "UCbusy", 1, 0.25, "low", "High")]
-    assert_rows(registration.preview_registrations(spark, data_dir).select(columns), expected, ["request_id"])
+    preview = registration.preview_registrations(spark, data_dir)
+    shown = ["match_score", "match_tier", "roi_name"]
+    assert preview.columns == ["request_id", "channel_id", "status", "title", *FEATURES, *shown]
+
+    busy = ("UCbusy", "found", 1, 0.25, "low", "High")
+    expected = [(1, "UCquiet", "found", None, 0.75, "medium", "Low"), (2, *busy), (3, *busy)]
+    expected.append((4, "UCgone", "not_found", None, None, None, None))
+    assert_rows(preview.select(*preview.columns[:3], "videos_collected", *shown), expected, ["request_id"])
+    assert set(preview.where("status = 'not_found'").first()[3:]) == {None}
+
+
+def test_a_preview_analyses_a_stored_creator_with_each_niche_asked_for(spark, data_dir, tmp_path):
+    nodes = [*stump("match", 1, "niche", 0.5, -LN3, LN3), *(node for node in NODES if node["model"] == "roi")]
+    requests = [
+        {"request_id": number, "channel_input": "UCbusy", "niche": niche, "requested_at": at(0)}
+        for number, niche in enumerate(["health", "finance"])
+    ]
+    stored = {table: [{"channel_id": "UCbusy"}] for table in ("channels", "creator_catalog")}
+    codes = [{"feature": "niche", "category": "finance", "code": 1}]
+    folder = write_tables(tmp_path, model_nodes=nodes, model_codes=codes, registrations=requests * 2, **stored)
+
+    preview = registration.preview_registrations(spark, folder, responses_path=f"{data_dir}/api_responses.parquet")
+
+    expected = [(0, "found", "health", 0.25), (1, "found", "finance", 0.75)]
+    assert_rows(preview.select("request_id", "status", "niche", "match_score"), expected, ["request_id"])
+
+
+def test_baskets_end_before_the_first_creator_who_does_not_fit(spark, tmp_path):
+    # The creators with nine videos collected have the better match score.
+    micros = [("m2", 30, 9), ("m1", 0, 9), ("m3", 50, 9), ("m0", 1, 1), ("m4", 0, 1)]
+    megas = [("exact", 80, 4.0), ("short", 79, 4.0), ("all", 10**9, 0.0), ("zero", 0, 1.0)]
+    common = {"country": "US", "niche": "health", "er_band": "low", "avg_views": 10.0}
+    catalog = [
+        common | {"channel_id": name, "size_band": "micro", "subscriber_count": count, "videos_collected": videos}
+        for name, count, videos in micros
+    ]
+    catalog = [creator | {"avg_likes": 1.5, "avg_comments": 0.5} for creator in catalog]
+    catalog += [
+        common | {"channel_id": name, "size_band": "mega", "subscriber_count": count, "avg_likes": likes}
+        for name, count, likes in megas
+    ]
+    catalog.append(catalog[-3] | {"channel_id": "alone", "niche": "Health"})
+    catalog.append(catalog[0] | {"channel_id": "m", "country": "Unknown"})
+    data_dir = write_tables(tmp_path, model_nodes=NODES, model_codes=[], creator_catalog=catalog)
+
+    expected = [
+        ("all", "health", 10**9, 10, 0, 5, 81, 50, 10, None),
+        ("alone", "Health", 79, 10, 4, 0, 0, 0, 0, 0),
+        ("exact", "health", 80, 10, 4, 3, 80, 30, 6, 1.5),
+        ("short", "health", 79, 10, 4, 2, 30, 20, 4, 1),
+        ("zero", "health", 0, 10, 1, 1, 0, 10, 2, 2),
+    ]
+    assert_rows(baskets.micro_baskets_vs_mega(spark, data_dir), expected, ["channel_id"])
+
+
+def test_as_of_join_equals_a_search_for_each_row(spark):
+    draw = random.Random(3)
+    steps = [(draw.choice("aaab"), draw.randrange(10, 40), number) for number in range(60)]
+    rows = [(number, draw.choice("aaabc"), draw.choice([25, draw.randrange(50)])) for number in range(600)]
+    tables = spark.createDataFrame(rows, ["id", "key", "at"]), spark.createDataFrame(steps, ["key", "at", "step_no"])
+
+    joined = as_of_join(*tables, ["key"], on="at", tie_breaker="step_no")
+
+    def last_step(key, time):
+        return max((step[1:] for step in steps if step[0] == key and step[1] <= time), default=(None, None))[1]
+
+    assert sorted(joined.collect()) == [(*row, last_step(*row[1:])) for row in rows]
+
+
+def test_quota_counts_each_response_once_on_its_day_in_utc(spark, tmp_path):
+    landed = [
+        response(1, "search", "a", [], hours=0),
+        response(2, "search", "a", {"error": {"code": 403}}, hours=1),
+        response(3, "videos", "UC1", [{"statistics": {"viewCount": "x"}}], hours=23.999),
+        response(4, "channels", "UC1", "<html>", hours=24),
+        *(response(number, "Search", "a", [{}], hours=25) for number in range(5, 104)),
+    ]
+    usage = responses.quota_usage(spark, write_tables(tmp_path, api_responses=landed * 2), daily_allowance=110)
+    assert_rows(usage, [("2025-11-01", 3, 1, 101, 9, True), ("2025-11-02", 100, 1, 99, 11, False)], ["day"])
+
+
+def test_rule_audit(spark, tmp_path):
+    # No rule votes on the plain creator, whose engagement then makes it a match.
+    plain = {"avg_engagement_rate": 0.03, "subscriber_view_ratio": 0.1, "er_stability": 0.03, "posts_per_week": 0.5}
+    changes = [
+        {},
+        {"posts_per_week": 0.0},
+        {"posts_per_week": 0.0, "subscriber_view_ratio": 0.9},
+        {"posts_per_week": 0.0, "subscriber_view_ratio": 0.9, "er_stability": 0.1},
+    ]
+    catalog = [plain | change | {"channel_id": str(number)} for number, change in enumerate(changes)]
+    expected = [
+        ("activity", 4, 0, 3, 0.75, 2, 2, 1, 2),
+        ("consistency", 4, 0, 1, 0.25, 1, 1, 0, 1),
+        ("engagement", 4, 0, 0, 0, 0, 0, 0, 0),
+        ("loyalty", 4, 2, 0, 0.5, 2, 2, 1, 1),
+        ("micro", 4, 0, 0, 0, 0, 0, 0, 0),
+    ]
+    audit = features.label_rule_audit(spark, write_tables(tmp_path, creator_catalog=catalog))
+    assert_rows(audit, expected, ["rule_name"])
+
+
+def test_backlog_names_the_missing_channel_page_and_videos(spark, tmp_path):
+    def channel(playlist):
+        return [{"contentDetails": {"relatedPlaylists": {"uploads": playlist}}}]
+
+    def page(video_ids, next_token):
+        return {"items": [{"contentDetails": {"videoId": video}} for video in video_ids], "nextPageToken": next_token}
+
+    lines = ["channelId", "UCgone", "UCbare", "UCunread", "UCbroken", "UCfull", "UCloop"]
+    roster = [{"file_path": "Money.csv", "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
+    answers = [
+        ("channels", "UCgone", {"error": {}}, ""),
+        ("channels", "UCgone", [], ""),
+        ("channels", "UCbare", [{}], ""),
+        *(("channels", f"UC{name}", channel(name), "") for name in ("unread", "broken", "full", "loop")),
+        ("playlist_items", "broken", page(["a", "b"], "empty"), ""),
+        ("playlist_items", "broken", page([], "lost"), "empty"),
+        ("playlist_items", "broken", "<html>", "lost"),
+        ("videos", "UCbroken", [{"id": "a"}], ""),
+        ("playlist_items", "full", page(["c", "c", None, "late"], "lost"), ""),
+        ("playlist_items", "loop", page([], ""), ""),
+    ]
+    landed = [response(number, *answer[:3], page_token=answer[3]) for number, answer in enumerate(answers)]
+    data_dir = write_tables(tmp_path, roster_lines=roster, api_responses=landed * 2)
+
+    expected = [
+        ("UCbroken", "playlist_items", "broken", "lost", "", 1),
+        ("UCbroken", "videos", "UCbroken", "", "b", 1),
+        ("UCfull", "videos", "UCfull", "", "c", 0),
+        ("UCgone", "channels", "UCgone", "", "", 2),
+        ("UCunread", "playlist_items", "unread", "", "", 0),
+    ]
+    backlog = collection.collection_backlog(spark, data_dir, per_channel=3).drop("niche")
+    assert_rows(backlog, expected, ["channel_id", "endpoint"])
 
 
 def test_roster_summary_truncates_its_figures(spark, tmp_path):
