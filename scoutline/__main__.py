@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scoutline.operators import evaluation, explanation, features, preparation, profiling, scoring
-from scoutline.plans import collection, registration, serving, training
+from scoutline.plans import baskets, collection, promotion, refresh, registration, serving, stages, training
 from scoutline.sources import csv_tables, responses, rosters
+from scoutline.streaming import features as feature_stream
 from scoutline.streaming import feeds
 
 JOB_MODULES = [
@@ -31,9 +32,14 @@ JOB_MODULES = [
     evaluation,
     scoring,
     explanation,
+    promotion,
+    stages,
     serving,
+    baskets,
     registration,
+    refresh,
     feeds,
+    feature_stream,
 ]
 
 SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
@@ -89,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             add_parameter(command, parameter)
-        if job.__module__ != feeds.__name__:
+        if inspect.signature(job).return_annotation is not StreamingQuery:
             command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     return parser
 

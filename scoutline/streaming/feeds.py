@@ -2,16 +2,16 @@
 
 Each stream reads the Parquet files that land in a folder and keeps its progress in ``progress_dir``,
 so it resumes where it stopped. By default it works off everything that has landed and then ends; with
-a ``trigger`` such as ``{"processingTime": "1 minute"}`` it runs until it is stopped.
+a ``trigger`` such as ``{"processingTime": "1 minute"}`` it runs until it is stopped. Responses can also
+land as raw JSON text, which ``landed_format="json"`` says.
 
-No stream has a watermark, because no row may be dropped for being late. Their state is therefore one
-entry per channel or response, and is kept in RocksDB unless the session names a state store.
+No row is ever dropped for being late. A stream's state is one entry per channel, or per response that landed
+recently, and is kept in RocksDB unless the session names a state store.
 
 A stream that stores a folder per batch keeps ``retained_batches`` superseded ones, for readers that are still
 at work, and removes older ones. It removes only folders that it wrote itself since it was started.
 """
 
-import secrets
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
@@ -22,15 +22,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoutline.functions.concurrency import run_side_by_side
+from scoutline.functions.parsing import day_of
 from scoutline.operators.features import DEFAULT_AS_OF, channel_totals
 from scoutline.operators.scoring import load_models
-from scoutline.plans.registration import STAGING_NUMBER, resolve_requests, store_new_creators
+from scoutline.plans.registration import resolve_requests, store_new_creators
 from scoutline.plans.serving import servable_creators, shortlist_creators
 from scoutline.schemas import API_RESPONSES, CAMPAIGNS, CREATOR_CATALOG, REGISTRATION_LOG, REGISTRATIONS, VIDEOS
-from scoutline.sources.responses import bucket_of, latest_channels, video_observations
-from scoutline.storage import exists, list_folder, remove_folder
+from scoutline.sources.responses import bucket_of, latest_channels, newest_observations, video_observations
+from scoutline.storage import append_files, default_settings, ensure_checkpoint_dir, exists, list_folder, remove_folder
+from scoutline.streaming.landing import append_once, quarantine, read_landed_responses
 
 UNTIL_CAUGHT_UP = MappingProxyType({"availableNow": True})
 FILES_PER_BATCH = 1_000
@@ -39,25 +42,29 @@ FILES_PER_BATCH = 1_000
 WHOLE_TABLE_EVERY = 32
 RETAINED_BATCHES = 64
 
-STATE_STORE_SETTINGS = {
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Old state is dropped along with the next batch that has rows, not by a batch of its own.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-def _keep_state_off_the_heap(spark: SparkSession) -> None:
-    """Choose RocksDB where the session has made no choice. A resumed stream keeps the store it began with."""
-    for key, value in STATE_STORE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def start_stream(writer: DataStreamWriter, spark: SparkSession, progress_dir: str, trigger: Mapping) -> StreamingQuery:
+    """Start a stream, with RocksDB where the session has made no choice. A resumed one keeps the store it began with.
+
+    A stream copies the session's settings as it starts, so the session itself is left as it was.
+    """
+    with default_settings(spark, STREAM_SETTINGS):
+        return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
 # Tables that batches update
 
 
-def _with_retention(store_batch: Callable, table_dir: str, whole_every: int, retained_batches: int) -> Callable:
+def with_retention(store_batch: Callable, table_dir: str, whole_every: int, retained_batches: int) -> Callable:
     """Extend a function that stores a batch, so that it retires the old folders which it made.
 
     A batch's folder is superseded once a later one holds the whole table, as one in ``whole_every`` does.
@@ -84,10 +91,16 @@ def last_finished_batch(spark: SparkSession, table_dir: str) -> int:
     raise FileNotFoundError(f"No batch has been stored in {table_dir} yet")
 
 
-def _rows_up_to(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
+def stores_whole_table(batch_id: int) -> bool:
+    """Whether a batch stores the earlier batches' rows along with its own changes."""
+    return batch_id > 0 and batch_id % WHOLE_TABLE_EVERY == 0
+
+
+def rows_up_to(spark: SparkSession, table_dir: str, batch_id: int, schema: str | None = None) -> DataFrame:
     """The last whole table and the changes after it, up to a batch. Each row has its ``batch_id``."""
     batch_ids = range(batch_id - batch_id % WHOLE_TABLE_EVERY, batch_id + 1)
-    return spark.read.option("basePath", table_dir).parquet(*(f"{table_dir}/batch_id={number}" for number in batch_ids))
+    folders = [f"{table_dir}/batch_id={number}" for number in batch_ids]
+    return spark.read.load(folders, "parquet", schema, basePath=table_dir)
 
 
 def _newest_per_channel(rows: DataFrame) -> DataFrame:
@@ -103,15 +116,21 @@ def upsert_channel_rows(changed: DataFrame, batch_id: int, table_dir: str) -> No
     cheap. Earlier folders are never touched, and a replayed batch just writes its folder again.
     """
     rows = changed
-    if batch_id > 0 and batch_id % WHOLE_TABLE_EVERY == 0:
-        earlier = _rows_up_to(changed.sparkSession, table_dir, batch_id - 1)
+    if stores_whole_table(batch_id):
+        earlier = rows_up_to(changed.sparkSession, table_dir, batch_id - 1)
         rows = _newest_per_channel(earlier.unionByName(changed.withColumn("batch_id", F.lit(batch_id))))
     rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
+def _upserting(rows: DataFrame, table_dir: str, retained_batches: int) -> DataStreamWriter:
+    upsert = partial(upsert_channel_rows, table_dir=table_dir)
+    store = with_retention(upsert, table_dir, WHOLE_TABLE_EVERY, retained_batches)
+    return rows.writeStream.outputMode("update").foreachBatch(store)
+
+
 def current_channel_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each channel's current row in a table that ``upsert_channel_rows`` keeps."""
-    return _newest_per_channel(_rows_up_to(spark, table_dir, last_finished_batch(spark, table_dir)))
+    return _newest_per_channel(rows_up_to(spark, table_dir, last_finished_batch(spark, table_dir)))
 
 
 # Streams of responses and videos
@@ -125,19 +144,36 @@ def ingest_channels(
     files_per_batch: int = FILES_PER_BATCH,
     trigger: Mapping = UNTIL_CAUGHT_UP,
     retained_batches: int = RETAINED_BATCHES,
+    landed_format: str = "parquet",
 ) -> StreamingQuery:
     """Keep each channel's newest valid response, in whatever order they land. See ``current_channel_rows``."""
-    _keep_state_off_the_heap(spark)
-    responses = spark.readStream.load(landing_dir, "parquet", API_RESPONSES, maxFilesPerTrigger=files_per_batch)
-    upsert = partial(upsert_channel_rows, table_dir=table_dir)
+    responses = read_landed_responses(spark, landing_dir, landed_format, files_per_batch)
+    channels = latest_channels(responses).drop("playlist_id")
+    return start_stream(_upserting(channels, table_dir, retained_batches), spark, progress_dir, trigger)
+
+
+def drop_recent_repeats(landed: DataFrame, remember_for: str) -> DataFrame:
+    """Pass on only the first delivery of each landed record, as long as the stream still remembers that one.
+
+    The stream's clock is the time at which a batch runs, not any time in the data, so no record can be late. A
+    record is forgotten between one and two times ``remember_for`` after it landed, which bounds the state.
+    """
+
+    # Unlike a batch's, a stream's de-duplication sends all copies of a response to one task. Those that
+    # lie close together are therefore dropped where they are read.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["record_key"].dictionary_encode().indices, return_index=True)
+            yield batch.take(first_places)
+
+    damage_key = F.sha2(F.concat_ws("\n", "file_path", "damaged_record"), 256)
+    keyed = landed.withColumn("record_key", F.coalesce(F.col("response_id").cast("string"), damage_key))
     return (
-        latest_channels(responses)
-        .drop("playlist_id")
-        .writeStream.outputMode("update")
-        .foreachBatch(_with_retention(upsert, table_dir, WHOLE_TABLE_EVERY, retained_batches))
-        .option("checkpointLocation", progress_dir)
-        .trigger(**trigger)
-        .start()
+        keyed.mapInArrow(drop_nearby_copies, keyed.schema)
+        .withColumn("landed_at", F.current_timestamp())
+        .withWatermark("landed_at", remember_for)
+        .dropDuplicatesWithinWatermark(["record_key"])
+        .select(landed.columns)
     )
 
 
@@ -148,30 +184,46 @@ def ingest_videos(
     progress_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    landed_format: str = "parquet",
+    quarantine_dir: str | None = None,
+    remember_for: str = "1 hour",
 ) -> StreamingQuery:
-    """Append the items of each valid video response to a Parquet table, once, however often it is delivered."""
-    _keep_state_off_the_heap(spark)
-    responses = spark.readStream.load(landing_dir, "parquet", API_RESPONSES, maxFilesPerTrigger=files_per_batch)
+    """Append the items of each valid video response to a table, once, however often and late it is delivered.
 
-    # Unlike a batch's, a stream's de-duplication sends all copies of a response to one task. Those that
-    # lie close together are therefore dropped where they are read.
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch["response_id"].to_numpy(), return_index=True)
-            yield batch.take(first_places)
+    The stream's state drops the repeats of recent responses before they are parsed. What passes is looked up among
+    the stored rows of its own day, which catches any later repeat, and a replayed batch too. With a
+    ``quarantine_dir``, damaged records and failed video responses are set aside there. See ``current_videos``.
+    """
+    ensure_checkpoint_dir(spark)
+    landed = read_landed_responses(spark, landing_dir, landed_format, files_per_batch)
+    is_wanted = (F.col("endpoint") == "videos") | F.isnotnull("damaged_record")
+    unseen = drop_recent_repeats(landed.where(is_wanted), remember_for)
 
-    unseen = (
-        responses.where(F.col("endpoint") == "videos")
-        .mapInArrow(drop_nearby_copies, API_RESPONSES)
-        .dropDuplicates(["response_id"])
-    )
-    return (
-        video_observations(unseen)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", progress_dir)
-        .trigger(**trigger)
-        .start(table_dir)
-    )
+    def append_items(arrivals: DataFrame) -> None:
+        items = video_observations(arrivals).withColumn("fetched_on", day_of(F.col("collected_at")))
+        append_once(items.checkpoint(), table_dir, ["response_id", "item_no"])
+
+    def append(arrivals: DataFrame, _: int) -> None:
+        if quarantine_dir is None:
+            append_items(arrivals)
+        else:
+            # Reading the batch updates the stream's state, so it is read only once.
+            arrivals = arrivals.checkpoint()
+            steps = [partial(append_items, arrivals), partial(quarantine, arrivals, quarantine_dir)]
+            run_side_by_side(arrivals.sparkSession, steps)
+
+    return start_stream(unseen.writeStream.foreachBatch(append), spark, progress_dir, trigger)
+
+
+def stored_observations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Everything that ``ingest_videos`` has stored: one row per item of each valid response."""
+    folders = [table_dir] if exists(spark, table_dir) else []
+    return spark.read.schema(f"response_id bigint, item_no int, {VIDEOS.toDDL()}").parquet(*folders).drop("fetched_on")
+
+
+def current_videos(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each video that ``ingest_videos`` has stored as it was last observed, with the columns of the video table."""
+    return newest_observations(stored_observations(spark, table_dir), VIDEOS.names[2:])
 
 
 def file_responses_by_key(
@@ -181,28 +233,26 @@ def file_responses_by_key(
     progress_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    landed_format: str = "parquet",
+    quarantine_dir: str | None = None,
 ) -> StreamingQuery:
     """Append landed responses to a table that is partitioned by endpoint and by a hash of ``request_key``.
 
     With that table as their ``responses_path``, registration and collection read only the partitions of the
     channels they ask about. A replayed batch is appended again, which to them is one more repeated delivery.
+    With a ``quarantine_dir``, damaged records and failed responses are listed there.
     """
-    responses = spark.readStream.load(landing_dir, "parquet", API_RESPONSES, maxFilesPerTrigger=files_per_batch)
+    ensure_checkpoint_dir(spark)
+    landed = read_landed_responses(spark, landing_dir, landed_format, files_per_batch)
 
     def append(arrivals: DataFrame, _: int) -> None:
-        # Rebalancing gives a partition few files, and still splits that of an often polled channel over many tasks.
-        (
-            arrivals.withColumn("key_bucket", bucket_of(F.col("request_key")))
-            .hint("rebalance", "endpoint", "key_bucket")
-            .write.mode("append")
-            .option(STAGING_NUMBER, secrets.randbits(31))
-            .partitionBy("endpoint", "key_bucket")
-            .parquet(table_dir)
-        )
+        responses = arrivals.where(F.isnull("damaged_record")).select(API_RESPONSES.names)
+        filed = responses.withColumn("key_bucket", bucket_of(F.col("request_key")))
+        append_files(filed, table_dir, partition_by=["endpoint", "key_bucket"])
+        if quarantine_dir:
+            quarantine(arrivals, quarantine_dir)
 
-    return (
-        responses.writeStream.foreachBatch(append).option("checkpointLocation", progress_dir).trigger(**trigger).start()
-    )
+    return start_stream(landed.writeStream.foreachBatch(append), spark, progress_dir, trigger)
 
 
 def track_engagement(
@@ -215,7 +265,6 @@ def track_engagement(
     retained_batches: int = RETAINED_BATCHES,
 ) -> StreamingQuery:
     """Keep each channel's totals, engagement and posting rate while videos land. See ``current_channel_rows``."""
-    _keep_state_off_the_heap(spark)
     videos = spark.readStream.load(landing_dir, "parquet", VIDEOS, maxFilesPerTrigger=files_per_batch)
     totals = channel_totals(videos).select(
         "channel_id",
@@ -227,14 +276,7 @@ def track_engagement(
         "er_stability",
         "posts_per_week",
     )
-    upsert = partial(upsert_channel_rows, table_dir=table_dir)
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_with_retention(upsert, table_dir, WHOLE_TABLE_EVERY, retained_batches))
-        .option("checkpointLocation", progress_dir)
-        .trigger(**trigger)
-        .start()
-    )
+    return start_stream(_upserting(totals, table_dir, retained_batches), spark, progress_dir, trigger)
 
 
 # Streams of creators and requests
@@ -273,13 +315,9 @@ def maintain_shortlists(
             lists = merged.where(F.col("rank") <= F.col("top_n"))
         lists.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    return (
-        creators.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-        .writeStream.foreachBatch(_with_retention(update_lists, table_dir, 1, retained_batches))
-        .option("checkpointLocation", progress_dir)
-        .trigger(**trigger)
-        .start()
-    )
+    timed = creators.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+    writer = timed.writeStream.foreachBatch(with_retention(update_lists, table_dir, 1, retained_batches))
+    return start_stream(writer, spark, progress_dir, trigger)
 
 
 def current_shortlists(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -301,22 +339,19 @@ def register_arrivals(
     """Register creators in the tables of ``tables_dir`` as their requests land. See ``registered_creators``.
 
     The tables are the stream's memory: a late, repeated or replayed request finds its creator there and
-    is refused. Each batch sees the responses that have landed by then. If ``responses_path`` is the table of
-    ``file_responses_by_key``, a batch reads only its own channels' partitions instead of all responses.
+    is refused. A batch looks its ids up in an index beside the tables, and never scans them. It sees the
+    responses that have landed by then. If ``responses_path`` is the table of ``file_responses_by_key``, it
+    reads only its own channels' partitions of those too, and so costs only as much as its requests.
     """
     requests = spark.readStream.load(landing_dir, "parquet", REGISTRATIONS, maxFilesPerTrigger=files_per_batch)
     models = load_models(spark, models_dir)
 
     def register(arrivals: DataFrame, _: int) -> None:
         responses = spark.read.schema(API_RESPONSES).parquet(responses_path)
-        store_new_creators(resolve_requests(arrivals, responses), responses, models, tables_dir, as_of)
+        resolved = resolve_requests(arrivals, responses)
+        store_new_creators(resolved, responses, models, tables_dir, as_of, build_index=True)
 
-    return (
-        requests.writeStream.foreachBatch(register)
-        .option("checkpointLocation", progress_dir)
-        .trigger(**trigger)
-        .start()
-    )
+    return start_stream(requests.writeStream.foreachBatch(register), spark, progress_dir, trigger)
 
 
 def registered_creators(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from scoutline.operators.features_sql import ENGAGEMENT_TOTALS
 from scoutline.plans.registration import register_creators
 from scoutline.plans.registration_sql import ONBOARDING_FEATURES, REGISTER_CREATORS
 from scoutline.plans.serving_sql import CAMPAIGN_SHORTLISTS
-from scoutline.sources import responses
+from scoutline.sources import id_index, responses
 from scoutline.sources.responses_sql import FLATTEN_CHANNELS, VIDEO_OBSERVATIONS
 from scoutline.streaming import feeds
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, at, response, rows_of, run_sql, write_rows
+from tests.support import assert_same_rows, at, response, rows_of, run_sql, write_rows, write_tables
 from tests.test_registration import assert_each_creator_is_stored_once
 
 
@@ -46,7 +46,7 @@ def test_channels_end_as_their_newest_valid_response(spark, odd_dir, tmp_path):
 
 def test_every_video_observation_is_stored_once(spark, odd_dir, tmp_path):
     feed_with_a_restart(partial(feeds.ingest_videos, spark), tmp_path, "api_responses")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), run_sql(VIDEO_OBSERVATIONS, odd_dir))
+    assert_same_rows(feeds.stored_observations(spark, f"{tmp_path}/table"), run_sql(VIDEO_OBSERVATIONS, odd_dir))
 
 
 @pytest.mark.parametrize("whole_table_every", [2, 3])
@@ -90,6 +90,7 @@ def test_state_is_in_rocksdb_and_a_run_retires_only_its_own_superseded_batches(s
         stream.awaitTermination()
 
     assert "rocksdb" in stream.lastProgress.json
+    assert all(spark.conf.get(key, None) is None for key in feeds.STREAM_SETTINGS)
     assert sorted(path.name for path in (tmp_path / "table").iterdir()) == [f"batch_id={n}" for n in (0, 3, 4, 5)]
     assert_same_rows(feeds.current_channel_rows(spark, f"{tmp_path}/table"), run_sql(ENGAGEMENT_TOTALS, odd_dir))
 
@@ -115,6 +116,44 @@ def test_registrations_survive_a_stop_and_refuse_later_requests(spark, odd_dir,
     assert_each_creator_is_stored_once(spark, tables_dir, odd_dir)
 
 
+def test_a_batch_of_requests_reads_only_its_own_partitions_of_the_id_index(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_index, "IDS_PER_PARTITION", 20)
+    stored = [{"channel_id": f"UC{number}"} for number in range(200)]
+    landed = [response(n, "channels", f"UC{n}", [{"snippet": {"title": "Creator"}}]) for n in (7, 150, 500, 501)]
+    tables = {"channels": stored[:100], "creator_catalog": stored[50:], "api_responses": landed}
+    tables_dir = write_tables(tmp_path / "tables", **tables)
+    folders = (f"{tmp_path}/landing", tables_dir, f"{tmp_path}/progress", f"{tables_dir}/api_responses.parquet")
+
+    def register(batch: int, channel_ids: list[str]) -> list[str]:
+        asked = {"niche": "tech", "requested_at": at(0)}
+        requests = [asked | {"request_id": n, "channel_input": typed} for n, typed in enumerate(channel_ids, 9 * batch)]
+        write_rows(tmp_path / "landing" / f"{batch}.parquet", "registrations", requests)
+        feeds.register_arrivals(spark, *folders, odd_dir).awaitTermination()
+        return sorted(row.channel_id for row in spark.read.parquet(f"{tables_dir}/registration_log.parquet").collect())
+
+    assert register(0, ["UC7", "UC500"]) == ["UC500"]
+
+    # All other partitions and both tables are corrupted in place for the test, so that reading any fails the stream.
+    wanted, index_dir = ["UC150", "UC500", "UC501"], tmp_path / "tables" / id_index.INDEX
+    own = spark.createDataFrame([(name,) for name in wanted], ["id"]).selectExpr("pmod(xxhash64(id), 13)").collect()
+    others = [folder for folder in index_dir.glob("id_bucket=*") if (int(folder.name.partition("=")[2]),) not in own]
+    assert len(others) >= 10
+    for folder in [*others, *(tmp_path / "tables" / f"{table}.parquet" for table in id_index.INDEXED_TABLES)]:
+        for path in folder.glob("*.parquet"):
+            path.write_bytes(bytes(path.stat().st_size))
+
+    assert register(1, wanted) == ["UC500", "UC501"]
+
+
+def test_the_id_index_is_given_up_once_another_writer_changes_a_table(spark, tmp_path):
+    tables_dir = write_tables(tmp_path, channels=[{"channel_id": "UC1"}], creator_catalog=[])
+    assert id_index.IdIndex.open(spark, tables_dir) is None
+    assert id_index.IdIndex.build(spark, tables_dir) == id_index.IdIndex.open(spark, tables_dir)
+
+    write_rows(f"{tables_dir}/channels.parquet/more.parquet", "channels", [{"channel_id": "UC2"}])
+    assert id_index.IdIndex.open(spark, tables_dir) is None
+
+
 def test_responses_filed_by_key_register_the_same_creators(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(responses, "KEY_BUCKETS", 5)
     feed_with_a_restart(partial(feeds.file_responses_by_key, spark), tmp_path, "api_responses")
