@@ -35,16 +35,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     return salted.join(answers, [key, "salt"], how).drop("salt")
 
 
-def join_crowded(videos: DataFrame, per_channel: DataFrame, how: str = "inner") -> DataFrame:
-    """Match videos with a row per crowded channel, without gathering any channel's videos in one task.
+def join_crowded(rows: DataFrame, crowded: DataFrame, how: str = "inner", key: str = "channel_id") -> DataFrame:
+    """Match rows with a table that has one row per crowded key, without gathering any key's rows in one task.
 
-    If the rows are too many to broadcast, each is repeated for every salt, which is little beside its videos.
+    If that table is too large to broadcast, it is repeated for every salt, which is little beside its keys' rows.
     """
-    if per_channel.count() <= BROADCAST_ROWS:
-        return videos.join(F.broadcast(per_channel), "channel_id", how)
-    repeated = per_channel.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = videos.withColumn("salt", F.spark_partition_id() % SALTS)
-    return salted.join(repeated, ["channel_id", "salt"], how).drop("salt")
+    if crowded.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(crowded), key, how)
+    repeated = crowded.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
