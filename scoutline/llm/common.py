@@ -1,12 +1,14 @@
 """What several corpus jobs share: word splitting, bounded batches and training samples, and lookups on hot keys."""
 
+import string
 import unicodedata
 
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import SALTS
+from scoutline.storage import default_settings, new_folder, remove_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -16,6 +18,33 @@ UNSPACED_LETTER = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]")
 BEYOND_LATIN_LETTERS = regex.compile(r"[^\x00-\x7f\xc0-\u024f]")
 
 
+class Scratch:
+    """Tables on shared storage that hold a job's intermediate results, and outlive any executor.
+
+    A step's shuffle files are released as soon as its table is written, so a job needs the disk of its largest
+    step and not that of all together. Only the folders that this object made are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose, self.tables = spark, purpose, []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = new_folder(self.spark, self.purpose)
+        with default_settings(self.spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            rows.write.parquet(folder, compression="zstd")
+        self.tables.append((self.spark.read.schema(rows.schema).parquet(folder), folder))
+        return self.tables[-1][0]
+
+    def discard(self, *unneeded: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table, folder in self.tables:
+            if any(table is other for other in unneeded):
+                remove_folder(self.spark, folder)
+
+    def discard_all_but(self, needed: DataFrame) -> None:
+        self.discard(*(table for table, _ in self.tables if table is not needed))
+
+
 def bound_text_batches(spark: SparkSession) -> None:
     """Bound the session's Arrow batches by bytes, unless the caller has chosen a bound.
 
@@ -26,6 +55,11 @@ def bound_text_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, "2m")
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A to Z in lower case, and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def spaced_words(text: str | None) -> bytes:
     """A text in UTF-8 without case and punctuation, with one or more spaces between its words and none around them."""
     text = unicodedata.normalize("NFKC", text or "").casefold()
