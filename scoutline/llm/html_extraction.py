@@ -5,13 +5,15 @@ many characters per tag and few links; menus and teasers are the opposite. The e
 greatest sum of densities holds the article, and the lowest density on the path from the body to that element
 is the threshold that further parts of it must reach.
 
-Density alone can't tell an article from a long notice or comment, so text that the markup itself declares to
-be such furniture counts like link text. Pages are independent of each other, and the job needs no shuffle.
+Density alone can't tell an article from a long notice or comment, so text in page furniture counts like link text.
+That is the only part which tags and names play: nothing is left out of the result unless its density is below the
+threshold. Whatever holds the page's headline is never furniture, and inside the headline's story a name that merely
+hints at furniture counts only against a thin block. Pages are independent, and the job needs no shuffle.
 """
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -52,12 +54,22 @@ FURNITURE_WORDS = set(
     disclaimer footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that only say what shape a part has. With these alone beside it, a furniture word is no mere hint.
+SHAPE_WORDS = set(
+    """area articles bar block bottom box buttons container item left links list main posts right section site slot
+    top unit wrap wrapper""".split()
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight of them already lie beyond every character.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # A further container joins the article if its density sum is at least this share of the greatest.
 FURTHER_PART_SHARE = 0.5
+# A block without density is a list of links if it has at least this many.
+LIST_LINKS = 3
+# Beside its headline, a story has a paragraph or this many characters.
+STORY_CHARS = 200
+MOSTLY = 0.8
 
 
 class Element:
@@ -67,34 +79,43 @@ class Element:
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.content: list[Element | str] = []
         self.article = self if tag == "article" else parent and parent.article
-        self.in_link = tag == "a" and "href" in attributes or bool(parent and parent.in_link)
+        self.is_link = tag == "a" and "href" in attributes
+        self.in_link = self.is_link or bool(parent and parent.in_link)
         self.is_unseen = (
             tag in UNSEEN_TAGS
             or "hidden" in attributes
             or bool(HIDING_STYLE.search(attributes.get("style", "")))
             or bool(parent and parent.is_unseen)
         )
+        self.is_declared, self.is_hinted = self._read_names() if tag in BLOCK_TAGS - HEADING_TAGS else (False, False)
         self.is_furniture = False
-        self.holds_main, self.holds_headline, self.paragraphs = tag == "main", tag == "h1", int(tag == "p")
-        self.chars = self.link_chars = self.furniture_chars = self.tags = self.link_tags = 0
+        self.own_chars = self.prose_chars = self.paragraphs = self.subheadings = self.links = 0
+        self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
-    def is_declared_furniture(self) -> bool:
-        """Whether the tag, role, class or id says so. A wrapper around the whole page never is."""
-        if self.holds_main or self.holds_headline and self.paragraphs > 1:
-            return False
-        if self.tag in FURNITURE_TAGS or self.attributes.get("role") in FURNITURE_ROLES:
-            return True
+    def _read_names(self) -> tuple[bool, bool]:
+        """Whether the tag, role, class or id plainly declares furniture, and whether a name at least hints at it."""
+        known = FURNITURE_WORDS if self.article else FURNITURE_WORDS | {"header"}
         names = f"{self.attributes.get('class', '')} {self.attributes.get('id', '')}".split()
-        named = [NAME_WORD.findall(name) for name in names if not name.startswith(("has-", "no-", "with-"))]
-        ends = {word.lower() for words in named for word in words[:1] + words[-1:]}
-        is_header = self.tag == "header" or "header" in ends
-        return bool(ends & FURNITURE_WORDS) or is_header and not self.article
+        named = [[word.lower() for word in NAME_WORD.findall(name)] for name in names]
+        named = [words for words in named if words and words[0] not in ("has", "no", "with")]
+        hints = [words for words in named if words[0] in known or words[-1] in known]
+        is_plain = any(all(word in known or word in SHAPE_WORDS for word in words) for words in hints)
+        by_tag = self.tag in FURNITURE_TAGS or self.tag == "header" and not self.article
+        return by_tag or is_plain or self.attributes.get("role") in FURNITURE_ROLES, bool(hints)
+
+    def children(self) -> list["Element"]:
+        return [part for part in self.content if not isinstance(part, str)]
+
+    def path(self) -> list["Element"]:
+        """This element and all above it, up to the body."""
+        path = [self]
+        while path[-1].parent:
+            path.append(path[-1].parent)
+        return path
 
-    def is_link_list(self) -> bool:
-        """Whether this is a list or box in which, furniture aside, nearly all text is links."""
-        link_chars, chars = self.link_chars - self.furniture_chars, self.chars - self.furniture_chars
-        return self.tag in ("div", "ol", "section", "ul") and link_chars > 0.8 * chars
+    def shape(self) -> tuple:
+        return self.tag, self.attributes.get("class"), tuple(child.tag for child in self.children())
 
 
 class PageParser(HTMLParser):
@@ -150,78 +171,158 @@ def composite_density(element: Element, page_link_share: float) -> float:
     return chars / tags * math.log(1 + link_rarity, math.log(max(link_weight, 1) + math.e))
 
 
-def measure_densities(elements: list[Element]) -> None:
-    """Fill in every element's counts, density and sum of child densities. Parents are listed before children."""
-    body, descendants = elements[0], elements[1:]
-    for element in reversed(descendants):
-        element.holds_main |= element.tag == "article" and element.holds_headline
-        element.parent.holds_main |= element.holds_main
-        element.parent.holds_headline |= element.holds_headline
-        element.parent.paragraphs += element.paragraphs
-    for element in descendants:
-        element.is_furniture = element.parent.is_furniture or element.is_declared_furniture()
+def find_headline(elements: list[Element]) -> Element | None:
+    """The first heading of the highest rank outside declared furniture.
+
+    Some sites put a whole page into a form, or name its column like a sidebar. A heading in there will do if it is
+    in a form, or if no text is outside.
+    """
+    in_landmark, in_declared, in_box, has_free_text = set(), set(), set(), False
+    for element in elements:
+        if element.parent in in_landmark or element.is_declared and element.tag in ("aside", "footer", "header", "nav"):
+            in_landmark.add(element)
+        if element.parent in in_box or element.is_declared and element.tag != "form":
+            in_box.add(element)
+        if element.parent in in_declared or element.is_declared:
+            in_declared.add(element)
+        else:
+            has_free_text |= element.own_chars > 0 and not element.in_link
+    ruled_out = in_box if has_free_text else in_landmark
+    headings = [element for element in elements if element.tag in HEADING_TAGS and element.chars]
+    headings = [heading for heading in headings if heading not in ruled_out]
+    return min(headings, key=lambda heading: (heading in in_declared, heading.tag), default=None)
+
 
+def find_story(headline: Element | None, body: Element) -> Element:
+    """The headline's article, or else the smallest container that holds it together with some prose."""
+    if headline is None:
+        return body
+    containers = (element for element in headline.path() if element.tag in CONTAINER_TAGS)
+    with_prose = (element for element in containers if element.paragraphs or element.prose_chars >= STORY_CHARS)
+    return headline.article or next(with_prose, body)
+
+
+def replies_among(parent: Element, story: Element) -> list[Element]:
+    """The children that look like a thread of comments: boxes of one shape, unlike the story, without subheadings."""
+    boxes = [child for child in parent.children() if child.tag in ("article", "div", "li") and not child.subheadings]
+    kin = story.attributes.get("class", story)
+    boxes = [box for box in boxes if box is not story and box.attributes.get("class") != kin]
+    shapes = Counter(box.shape() for box in boxes)
+    return [box for box in boxes if shapes[box.shape()] >= (2 if story.tag == "article" else 3)]
+
+
+def mark_furniture(elements: list[Element]) -> Element | None:
+    """Mark the elements whose text counts like link text, and return the headline. Parents are listed first."""
     for element in reversed(elements):
-        own_chars = sum(len(" ".join(part.split())) for part in element.content if isinstance(part, str))
-        counts_as_link = element.in_link or element.is_furniture
-        element.chars += own_chars
-        element.link_chars += own_chars * counts_as_link
-        element.furniture_chars += own_chars * element.is_furniture
+        element.own_chars = sum(len(" ".join(part.split())) for part in element.content if isinstance(part, str))
+        element.chars += element.own_chars
+        element.prose_chars += element.own_chars * (not element.in_link)
+        element.paragraphs += element.tag == "p" and element.prose_chars > 0
         if parent := element.parent:
             parent.chars += element.chars
+            parent.links += element.links + element.is_link
+            parent.subheadings += element.subheadings + (element.tag in ("h1", "h2", "h3"))
+            if not element.is_declared and element.tag not in HEADING_TAGS:
+                parent.prose_chars += element.prose_chars
+                parent.paragraphs += element.paragraphs
+
+    headline = find_headline(elements)
+    story = find_story(headline, elements[0])
+    exempt, in_story, replies = set(headline.path() if headline else ()), {story}, set()
+    if headline is None:
+        exempt = {element for element in elements if element.tag == "form" and element.paragraphs > 1}
+    for element in elements:
+        if element.parent in in_story:
+            in_story.add(element)
+        is_outside = element not in in_story
+        is_suspect = element.is_declared or is_outside and (element.is_hinted or element in replies)
+        is_suspect = is_suspect or bool(element.parent and element.parent.is_furniture)
+        element.is_furniture = is_suspect and element not in exempt
+        if is_outside and not element.is_furniture:
+            own_replies = replies_among(element, story)
+            replies.update(own_replies)
+            # A box that holds little else than a thread goes with it.
+            is_thread = sum(reply.chars for reply in own_replies) > MOSTLY * element.chars
+            element.is_furniture = is_thread and element not in exempt
+    return headline
+
+
+def measure_densities(elements: list[Element]) -> None:
+    """Fill in every element's counts of links and tags, its density and its sum of child densities."""
+    for element in reversed(elements):
+        counts_as_link = element.in_link or element.is_furniture
+        element.link_chars += element.own_chars * counts_as_link
+        if parent := element.parent:
             parent.link_chars += element.link_chars
-            parent.furniture_chars += element.furniture_chars
             parent.tags += element.tags + 1
             parent.link_tags += element.link_tags + counts_as_link
 
+    body = elements[0]
     for element in elements:
         element.density = composite_density(element, body.link_chars / max(body.chars, 1))
     for element in elements:
-        children = [part for part in element.content if not isinstance(part, str)]
         # Text that stands directly in an element is a child too, with its share of the element's density.
-        own_share = 1 - sum(child.chars for child in children) / max(element.chars, 1)
+        children, own_share = element.children(), element.own_chars / max(element.chars, 1)
         own_lines = 1 + sum(child.tag == "br" for child in children)
         element.density_sum = sum(child.density for child in children) + element.density * own_share * own_lines
 
 
-def select_article(elements: list[Element]) -> set[Element]:
-    """The roots of the subtrees that make up the article."""
-    containers = [element for element in elements if element.tag in CONTAINER_TAGS and not element.is_furniture]
+def select_article(elements: list[Element], headline: Element | None) -> tuple[set[Element], float]:
+    """The roots of the subtrees that make up the article, and the least density on the way to the densest."""
+    containers = [element for element in elements if element.tag in CONTAINER_TAGS]
     densest = max(containers, key=lambda element: element.density_sum)
     if not densest.density_sum:
-        return set()
-    path = [densest]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    threshold, on_path = min(element.density for element in path), set(path)
+        return set(), 0.0
+    on_path = set(densest.path())
+    threshold = min(element.density for element in on_path)
 
     core = densest.article or densest
     selected, reached = {core}, {elements[0]}
+    if headline and headline.parent is core.parent and core.tag != "article":
+        selected.add(headline)
     for element in elements[1:]:
-        is_beside_core = element.parent is core.parent and core.tag != "article"
-        if is_beside_core and element.tag == "h1" and element.density:
-            selected.add(element)
         if element.parent not in reached or element.density < threshold:
             continue
         reached.add(element)
+        is_beside_core = element.parent is core.parent and core.tag != "article"
         if element.tag in CONTAINER_TAGS and element not in on_path:
             is_twin = is_beside_core and "class" in core.attributes and element.attributes == core.attributes
             if is_twin or not densest.article and element.density_sum >= FURTHER_PART_SHARE * densest.density_sum:
                 selected.add(element)
         elif is_beside_core and element.tag in TEXT_BLOCK_TAGS and element.parent.tag != "body":
             selected.add(element)
-    return selected
+    return selected, threshold
 
 
-def main_text(html: str | None) -> str:
-    """The article's blocks in page order, one per line, with character references decoded and spaces tidied."""
+def is_noise(element: Element, threshold: float) -> bool:
+    """Whether a part of the article's subtree is to be left out. It must be below the threshold, and more.
+
+    Headings, short paragraphs and single links are thin too, so it must also be furniture, a list of links, or a
+    block without prose that a name hints at.
+    """
+    if element.density >= threshold:
+        return False
+    is_link_list = element.tag in ("div", "ol", "section", "ul") and element.links >= LIST_LINKS
+    is_link_list = is_link_list and element.link_chars > MOSTLY * element.chars and not element.paragraphs
+    return element.is_furniture or is_link_list or element.is_hinted and not element.paragraphs
+
+
+def measured_page(html: str | None) -> tuple[list[Element], Element | None]:
+    """A page's visible elements in page order with their densities, and its headline."""
     parser = PageParser()
     parser.feed(LONG_REFERENCE.sub(r"&#\1", html or "").removeprefix("\ufeff"))
     parser.close()
+    headline = mark_furniture(parser.elements)
     measure_densities(parser.elements)
-    selected = select_article(parser.elements)
+    return parser.elements, headline
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks in page order, one per line, with character references decoded and spaces tidied."""
+    elements, headline = measured_page(html)
+    selected, threshold = select_article(elements, headline)
 
-    blocks, pending = [[]], [(parser.elements[0], False)]
+    blocks, pending = [[]], [(elements[0], False)]
     while pending:
         part, is_kept = pending.pop()
         if part is None:
@@ -232,7 +333,7 @@ def main_text(html: str | None) -> str:
             if part.tag in BLOCK_TAGS or part.tag == "br":
                 blocks.append([])
                 pending.append((None, False))
-            if not part.is_furniture and not (is_kept and part.is_link_list()):
+            if not (is_kept and is_noise(part, threshold)):
                 pending.extend((child, is_kept or part in selected) for child in reversed(part.content))
     return "\n".join(line for block in blocks if (line := " ".join("".join(block).split())))
 
@@ -242,7 +343,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Null or empty markup, and pages that hold only furniture, give an empty text. Markup may be broken and of any
     depth. Between equal density sums the earlier element wins. Repeated rows stay, and existing ``text`` and
-    ``n_chars`` columns are replaced.
+    ``n_chars`` columns are replaced. An empty table gives an empty one. A task holds one page's tree at a time,
+    which takes about a kilobyte per element beside the text.
     """
     bound_text_batches(pages.sparkSession)
 
