@@ -6,19 +6,20 @@
    and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 3. A window within the radius is a match if the exact weighted Jaccard similarity of its shingles and the item's
    is high enough. Shingles that many items share, such as a common instruction, weigh less.
-4. That finds every verbatim copy, but an edited one can fall outside any radius. So each item also has anchors:
-   shingles that together weigh so much that no window is similar enough without one. The windows around an anchor
-   are verified too, which makes the result that of comparing every window with every item. A text that is shorter
-   than an item is one window.
 
-The benchmark is broadcast in blocks of bounded size, and the corpus is scanned once per block. No text is shuffled.
+The index is the only source of candidates. It finds every verbatim copy, and the radius is chosen so that it finds
+over 99 in 100 of the edited ones that would pass the verification. A text that is shorter than an item is one window,
+and its fingerprint is looked up among the longer items.
+
+The benchmark is broadcast in blocks of bounded size, and the corpus is scanned once per block. With a single block
+no text is shuffled. With more, only the hits of each block are kept, and they meet the documents once, at the end.
 """
 
 import math
-from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from scoutline.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-MAX_DISTANCE = 7
+MAX_DISTANCE = 11
 # Bounds on a similarity are widened by this much, so that rounding never rules out a match.
 ROUNDING_SLACK = 1e-9
 
@@ -49,19 +50,30 @@ BLOCK_OFFSETS = np.arange(4) << 16
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """The items of one span. The items with the sorted ``keys[k]`` are ``owners[starts[k] : starts[k + 1]]``.
+    """The items of one span, with their ``lengths`` in words and the ``totals`` of their shingles' weights.
 
-    Bit b of ``marks[value]`` says whether block b has a key with that value, which rules out most windows at once.
+    With ``slot = slots[key]``, a key's ``counts[slot]`` items are in ``owners`` from ``starts[slot]`` on. Bit b of
+    ``marks[value]`` says whether block b has a key with that value, which rules out most windows at once.
     """
 
     items: Sequence[Row]
+    lengths: np.ndarray
+    totals: np.ndarray
     fingerprints: np.ndarray
     max_distance: int
     marks: np.ndarray
     keys: np.ndarray
     starts: np.ndarray
+    counts: np.ndarray
     owners: np.ndarray
 
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """Made where it is used, since it is far larger than the keys that it is made from."""
+        slots = np.zeros(4 << 16, np.min_scalar_type(len(self.keys)))
+        slots[self.keys] = np.arange(len(self.keys))
+        return slots
+
 
 def shingles_of(words: Sequence[str]) -> Counter[str]:
     """How often each shingle occurs. Fewer words than a shingle are one shingle."""
@@ -101,6 +113,15 @@ def window_fingerprints(hashes: np.ndarray, spans: Sequence[int]) -> Iterator[tu
             yield span, np.packbits(majorities, bitorder="little").view(np.uint64)
 
 
+def fingerprint_of(hashes: np.ndarray) -> np.uint64:
+    """The SimHash of all of some words."""
+    return next(window_fingerprints(hashes, [deciding_span(len(hashes))]))[1][0]
+
+
+def total_weight(item: Row) -> float:
+    return math.fsum(count * item.weights[shingle] for shingle, count in shingles_of(item.words).items())
+
+
 def build_index(items: Sequence[Row], fingerprints: np.ndarray, max_distance: int) -> HammingIndex:
     values = np.arange(2**16)
     flips = values[np.bitwise_count(values) <= max_distance // 4]
@@ -109,22 +130,30 @@ def build_index(items: Sequence[Row], fingerprints: np.ndarray, max_distance: in
     marks = np.zeros(2**16, np.uint8)
     np.bitwise_or.at(marks, keys & 0xFFFF, (1 << (keys >> 16)).astype(np.uint8))
     owners = np.argsort(entries, axis=None) // entries[0].size
-    return HammingIndex(items, fingerprints, max_distance, marks, keys, np.append(0, counts.cumsum()), owners)
+    lengths, totals = np.array([len(item.words) for item in items]), np.array(list(map(total_weight, items)))
+    table = [column.astype(np.int32) for column in (keys, counts.cumsum() - counts, counts, owners)]
+    return HammingIndex(items, lengths, totals, fingerprints, max_distance, marks, *table)
 
 
-def search_index(index: HammingIndex, fingerprints: np.ndarray) -> set[tuple[int, int]]:
-    """All pairs of a fingerprint's place and an item's place that are within the index's radius."""
+def search_index(index: HammingIndex, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all fingerprints and items that are within the index's radius. A pair can come more than once."""
     blocks = fingerprints.view(np.uint16)
     # A fingerprint's four marks are read as one number, and the mask picks bit b of byte b.
     marks = index.marks.take(blocks, mode="wrap").view("<u4") & 0x08040201
     hits = np.flatnonzero(marks.view(np.uint8) != 0)
-    found = index.keys.searchsorted(blocks[hits] + BLOCK_OFFSETS[hits & 3])
-    ends = index.starts[found + 1]
-    counts = ends - index.starts[found]
-    places = (hits >> 2).repeat(counts)
-    owners = index.owners[np.arange(len(places)) + (ends - counts.cumsum()).repeat(counts)]
-    near = np.bitwise_count(fingerprints[places] ^ index.fingerprints[owners]) <= index.max_distance
-    return set(zip(places[near].tolist(), owners[near].tolist()))
+    found = index.slots.take(blocks[hits] + ((hits & 3) << 16))
+    places, starts, counts = hits >> 2, index.starts.take(found), index.counts.take(found)
+
+    # Most keys have one item, so the keys' first items are tried together, then their second ones, and so on.
+    near_places, near_owners = [places[:0]], [index.owners[:0]]
+    while len(places):
+        owners = index.owners.take(starts)
+        distances = np.bitwise_count(fingerprints.take(places) ^ index.fingerprints.take(owners))
+        near, more = np.flatnonzero(distances <= index.max_distance), np.flatnonzero(counts > 1)
+        near_places.append(places[near])
+        near_owners.append(owners[near])
+        places, starts, counts = places[more], starts[more] + 1, counts[more] - 1
+    return np.concatenate(near_places), np.concatenate(near_owners)
 
 
 def weighted_similarity(window: Sequence[str], item: Row) -> float:
@@ -142,91 +171,54 @@ def hash_shingles(hashes: np.ndarray) -> np.ndarray:
     return shingles
 
 
-def anchors_of(item: Row, min_similarity: float) -> set[int]:
-    """The hashes of an item's rarest shingles: so many that the others weigh too little to make a match."""
-    counts, weights = shingles_of(item.words), item.weights
-    total = math.fsum(count * weights[shingle] for shingle, count in counts.items())
-    hashes = hash_shingles(hash_words(pa.array(item.words))).tolist()
-    hash_of = {" ".join(item.words[first : first + SHINGLE_WORDS]): value for first, value in enumerate(hashes)}
-
-    anchors, rest = set(), total
-    for shingle in sorted(hash_of, key=weights.get, reverse=True):
-        anchors.add(hash_of[shingle])
-        rest -= counts[shingle] * weights[shingle]
-        if rest / total + ROUNDING_SLACK < min_similarity:
-            break
-    return anchors
-
-
-def anchored_passages(
-    hashes: np.ndarray, ends: Sequence[int], anchors: dict[int, list[Row]]
-) -> Iterator[tuple[int, Row, int, int]]:
-    """Runs of words that cover all windows with an item's anchor: the text's place, the item, the start and the end."""
-    shingles, passages = hash_shingles(hashes), {}
-    for position in np.flatnonzero(pd.Index(shingles).isin(np.fromiter(anchors, np.uint64))).tolist():
-        text_place = bisect_right(ends, position)
-        text_start, text_end = ends[text_place - 1] if text_place else 0, ends[text_place]
-        if position + SHINGLE_WORDS > text_end:
-            continue
-        for item in anchors[int(shingles[position])]:
-            start = max(position + SHINGLE_WORDS - len(item.words), text_start)
-            end = min(position + len(item.words), text_end)
-            if earlier := passages.get(item.item_no):
-                _, _, earlier_start, earlier_end = earlier
-                if start < earlier_end:
-                    start = earlier_start
-                else:
-                    yield earlier
-            passages[item.item_no] = text_place, item, start, end
-    yield from passages.values()
-
-
-def best_similarity(passage: Sequence[str], item: Row, at_least: float) -> float:
-    """The highest similarity of an item and a window of the passage. It is exact if it reaches ``at_least``."""
-    length, weights = min(len(item.words), len(passage)), item.weights
-    width = length - SHINGLE_WORDS + 1
-    total = math.fsum(count * weights[shingle] for shingle, count in shingles_of(item.words).items())
-    shingles = map(" ".join, zip(*(passage[offset:] for offset in range(SHINGLE_WORDS))))
-    shared = np.array([weights.get(shingle, 0.0) for shingle in shingles])
-    # A window does best if each of the item's shingles in it has a partner. Those that the item lacks always cost.
-    bounds = np.minimum(np.convolve(shared, np.ones(width), "valid"), total)
-    bounds /= total + np.convolve(shared == 0, np.ones(width), "valid")
-
-    best = 0.0
-    for first in np.argsort(-bounds):
-        if bounds[first] + ROUNDING_SLACK < max(best, at_least):
-            break
-        best = max(best, weighted_similarity(passage[first : first + length], item))
-    return best
+def candidate_windows(
+    hashes: np.ndarray, borders: np.ndarray, indexes: dict[int, HammingIndex]
+) -> Iterator[tuple[HammingIndex, np.ndarray, np.ndarray, np.ndarray]]:
+    """The windows within the radius of an item: an index, their starts and ends, and the items' places in it.
+
+    ``hashes`` are the words of several texts, which lie between the ``borders``.
+    """
+    for start in range(0, len(hashes), POSITIONS_AT_ONCE):
+        stretch = hashes[start : start + POSITIONS_AT_ONCE + max(indexes) - 1]
+        for span, fingerprints in window_fingerprints(stretch, list(indexes)):
+            offsets, owners = search_index(indexes[span], fingerprints)
+            yield indexes[span], start + offsets, start + offsets + indexes[span].lengths[owners], owners
+
+    lengths = np.diff(borders)
+    short = np.flatnonzero((lengths >= SHINGLE_WORDS) & (lengths <= max(indexes)))
+    if len(short):
+        own = np.array([fingerprint_of(hashes[borders[place] : borders[place + 1]]) for place in short.tolist()])
+        for index in indexes.values():
+            probes, owners = search_index(index, own)
+            is_shorter = lengths[short[probes]] < index.lengths[owners]
+            texts = short[probes[is_shorter]]
+            yield index, borders[texts], borders[texts + 1], owners[is_shorter]
 
 
 def match_texts(
-    texts: Sequence[str | None], indexes: dict[int, HammingIndex], anchors: dict[int, list[Row]], min_similarity: float
+    texts: Sequence[str | None], indexes: dict[int, HammingIndex], known_shingles: pd.Index, min_similarity: float
 ) -> dict[tuple[int, int], float]:
     """The best similarity for each pair of a text's place and the id of an item that it holds."""
     word_lists = pc.ascii_split_whitespace(pa.array(map(spaced_words, texts), pa.large_string()))
-    words, ends = word_lists.flatten(), word_lists.offsets[1:].to_pylist()
+    words, borders = word_lists.flatten(), word_lists.offsets.to_numpy()
     hashes = hash_words(words)
+    is_foreign = known_shingles.get_indexer(hash_shingles(hashes)) < 0
+    foreign_before = np.concatenate(([0], is_foreign.cumsum(), np.full(SHINGLE_WORDS, is_foreign.sum())))
 
     matches = {}
-    for start in range(0, len(words), POSITIONS_AT_ONCE):
-        stretch = hashes[start : start + POSITIONS_AT_ONCE + max(indexes) - 1]
-        for span, fingerprints in window_fingerprints(stretch, list(indexes)):
-            for offset, owner in search_index(indexes[span], fingerprints):
-                first, item = start + offset, indexes[span].items[owner]
-                text_place, end = bisect_right(ends, first), first + len(item.words)
-                if end <= ends[text_place]:
-                    similarity = weighted_similarity(words[first:end].to_pylist(), item)
-                    if similarity >= matches.get((text_place, item.item_id), min_similarity):
-                        matches[text_place, item.item_id] = similarity
-
-    for text_place, item, start, end in anchored_passages(hashes, ends, anchors):
-        pair = text_place, item.item_id
-        if matches.get(pair) != 1:
-            at_least = matches.get(pair, min_similarity)
-            similarity = best_similarity(words[start:end].to_pylist(), item, at_least)
-            if similarity >= at_least:
-                matches[pair] = similarity
+    for index, starts, ends, owners in candidate_windows(hashes, borders, indexes):
+        # Common words make many unrelated windows near. Verification therefore begins with a bound that is cheap
+        # for all of them at once: each shingle that no item has adds 1 to the union, and nothing to what is shared.
+        shingles_end = np.maximum(ends - SHINGLE_WORDS + 1, starts)
+        foreign = foreign_before.take(shingles_end, mode="clip") - foreign_before[starts]
+        totals = index.totals[owners]
+        possible = np.flatnonzero(totals / (totals + foreign) + ROUNDING_SLACK >= min_similarity)
+        for start, end, owner in set(zip(*(column[possible].tolist() for column in (starts, ends, owners)))):
+            text_place, item = int(borders.searchsorted(start, "right")) - 1, index.items[owner]
+            if end <= borders[text_place + 1] and matches.get((text_place, item.item_id)) != 1:
+                similarity = weighted_similarity(words[start:end].to_pylist(), item)
+                if similarity >= matches.get((text_place, item.item_id), min_similarity):
+                    matches[text_place, item.item_id] = similarity
     return matches
 
 
@@ -260,28 +252,28 @@ def matches_in(
     spark: SparkSession, text: Column, items: Sequence[Row], max_distance: int, min_similarity: float
 ) -> Column:
     """The ``item_id`` and best ``similarity`` of each of these items that a text holds."""
-    by_span, by_anchor = defaultdict(list), defaultdict(list)
+    by_span = defaultdict(list)
     for item in items:
-        by_span[deciding_span(len(item.words))].append(item)
-        for anchor in anchors_of(item, min_similarity):
-            by_anchor[anchor].append(item)
-    index_fields = {}
+        by_span[deciding_span(len(item.words))].append((item, hash_words(pa.array(item.words))))
+    index_fields, shingles = {}, []
     for span, group in by_span.items():
-        item_hashes = (hash_words(pa.array(item.words)) for item in group)
-        fingerprints = [found[0] for hashes in item_hashes for _, found in window_fingerprints(hashes, [span])]
-        index_fields[span] = vars(build_index(group, np.array(fingerprints), max_distance))
-    shared = spark.sparkContext.broadcast((index_fields, by_anchor))
+        fingerprints = np.array([fingerprint_of(hashes) for _, hashes in group])
+        index_fields[span] = vars(build_index([item for item, _ in group], fingerprints, max_distance))
+        shingles += [hash_shingles(hashes) for _, hashes in group]
+    shared = spark.sparkContext.broadcast((index_fields, np.unique(np.concatenate(shingles))))
 
     @F.pandas_udf(MATCHES_TYPE)
-    def match(texts: pd.Series) -> pd.Series:
-        fields_by_span, anchors = shared.value
+    def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        fields_by_span, shingle_hashes = shared.value
         indexes = {span: HammingIndex(**fields) for span, fields in fields_by_span.items()}
-        found = [[] for _ in texts]
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            matches = match_texts(texts.iloc[first : first + TEXTS_AT_ONCE], indexes, anchors, min_similarity)
-            for (place, item_id), similarity in matches.items():
-                found[first + place].append({"item_id": item_id, "similarity": similarity})
-        return pd.Series(found)
+        known_shingles = pd.Index(shingle_hashes)
+        for texts in batches:
+            found = [[] for _ in texts]
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                some = texts.iloc[first : first + TEXTS_AT_ONCE]
+                for (place, item_id), similarity in match_texts(some, indexes, known_shingles, min_similarity).items():
+                    found[first + place].append({"item_id": item_id, "similarity": similarity})
+            yield pd.Series(found)
 
     return match(text)
 
@@ -298,27 +290,38 @@ def find_benchmark_items(
     Case, punctuation and spacing don't count. Null and empty texts hold no item, and items without words are
     ignored. Items that tie are all listed, in id order, and a null id is reported as it is. Repeated documents
     stay, repeated items count once, and an existing ``matches`` column is replaced. A broadcast holds about
-    ``block_words`` words of the benchmark.
+    ``block_words`` words of the benchmark. An empty table gives an empty one, and an empty benchmark no matches. A
+    task holds a batch of texts with about 50 bytes per word, however long one of them is.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     bound_text_batches(spark)
     items = weigh_items(benchmark).checkpoint()
     block_count = items.agg(F.ceil(F.zeroifnull(F.sum(F.size("words"))) / block_words)).first()[0]
+    text, no_matches = F.col("text"), F.array().cast(MATCHES_TYPE)
 
-    matched = documents.withColumn("matches", F.array().cast(MATCHES_TYPE))
-    for block in range(block_count):
+    def matches_of_block(block: int) -> Column:
         block_items = items.where(F.pmod(F.xxhash64("item_no"), F.lit(block_count)) == block).collect()
-        if block_items:
-            # Finishing one block's scan before the next keeps a task from holding all the indexes at once.
-            matched = matched.checkpoint() if block else matched
-            found = matches_in(spark, F.col("text"), block_items, max_distance, min_similarity)
-            matched = matched.withColumn("matches", F.sort_array(F.concat("matches", found)))
-    return matched
+        return matches_in(spark, text, block_items, max_distance, min_similarity) if block_items else no_matches
+
+    if block_count <= 1:
+        return documents.withColumn("matches", F.sort_array(matches_of_block(0)) if block_count else no_matches)
+
+    # Finishing one block's scan before the next keeps a task from holding all the indexes at once.
+    text_key = F.sha2(F.coalesce(text, F.lit("")), 256).alias("text_key")
+    hits = [documents.select(text_key, F.explode(matches_of_block(block))).checkpoint() for block in range(block_count)]
+    by_text = reduce(DataFrame.union, hits).groupBy("text_key").agg(F.sort_array(F.collect_set("col")).alias("matches"))
+    keyed = documents.select(text_key, F.struct("*").alias("row"))
+    matched = salted_lookup(keyed, by_text, "text_key", spread_by="row")
+    columns = {name: F.col("row")[name] for name in documents.columns} | {"matches": F.coalesce("matches", no_matches)}
+    return matched.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the rows whose texts hold no benchmark item, with all their columns."""
+    """Keep the rows whose texts hold no benchmark item, with all their columns, whatever their names.
+
+    Null and empty texts stay, and all copies of a repeated row stay or go. An empty table gives an empty one.
+    """
     matched = find_benchmark_items(documents.select("text", F.struct("*").alias("row")), benchmark)
     return matched.where(F.size("matches") == 0).select("row.*")
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from scoutline.llm import decontamination
 from scoutline.llm.common import spaced_words, split_words
@@ -85,16 +86,16 @@ def test_the_deciding_span_gives_the_whole_windows_majority_wherever_there_is_on
         assert 2 * ones == length or fingerprint >> bit & 1 == (2 * ones > length)
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 9])
+@pytest.mark.parametrize("radius", [0, 3, 7, 9, 11])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = random.Random(radius)
     items = [rng.getrandbits(64) for _ in range(40)] * 2
     flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randrange(12))) for _ in range(3000)]
     probes = [rng.choice(items) ^ flip for flip in flips]
-    index = build_index(items, np.array(items, np.uint64), radius)
+    index = build_index([Row(words=["a"], weights={"a": 1.0})] * len(items), np.array(items, np.uint64), radius)
     pairs = product(range(len(probes)), range(len(items)))
     expected = {(probe, item) for probe, item in pairs if (probes[probe] ^ items[item]).bit_count() <= radius}
-    assert search_index(index, np.array(probes, np.uint64)) == expected
+    assert set(zip(*search_index(index, np.array(probes, np.uint64)))) == expected
 
 
 def test_sample_corpus_equals_a_search_for_the_items_words(spark, sample_dir):
@@ -120,7 +121,7 @@ def test_edited_copies_match_and_shuffled_ones_do_not(spark):
     assert matches_of(spark, texts, [" ".join(words)]) == [{0: 1}, {0: pytest.approx(91 / 101)}, {}, {}, {}]
 
 
-def test_trimmed_and_edited_copies_equal_a_comparison_of_every_window(spark):
+def test_the_index_alone_recalls_what_a_comparison_of_every_window_finds(spark):
     items = [prose(length, length) for length in range(15, 60, 4)]
     items += [f"{prose(1, 25)} {prose(100 + n, 20)}" for n in range(4)] + [" ".join([prose(2, 6)] * 6)]
     rng, texts = random.Random(0), []
@@ -131,8 +132,17 @@ def test_trimmed_and_edited_copies_equal_a_comparison_of_every_window(spark):
             texts.append(" ".join([prose(1000 + len(texts), 6), *copy, prose(2000 + len(texts), 6)]))
     expected = compare_every_window(texts, items)
     assert 100 < sum(map(bool, expected)) < len(texts)
-    assert matches_of(spark, texts, items) == expected
-    assert matches_of(spark, texts, items, max_distance=0) == expected
+    pairs = {(place, item_id) for place, matches in enumerate(expected) for item_id in matches}
+
+    def recall(**options) -> float:
+        found = matches_of(spark, texts, items, **options)
+        found_pairs = {(place, item_id) for place, matches in enumerate(found) for item_id in matches}
+        assert found_pairs <= pairs
+        assert all(0.8 <= found[place][item] <= expected[place][item].expected + 1e-9 for place, item in found_pairs)
+        return len(found_pairs) / len(pairs)
+
+    assert recall() >= 0.99 and recall(max_distance=0) < 0.5
+    assert matches_of(spark, texts, items, max_distance=24) == expected
 
 
 def test_a_text_shorter_than_the_item_is_one_window(spark):
