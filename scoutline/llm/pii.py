@@ -4,9 +4,14 @@ A surrogate is drawn from a secret key and the entity's canonical value, so ever
 same one throughout the corpus, and nobody without the key can trace it back. It has the entity's kind and is
 written in the mention's format. Names keep their gender and script, and check digits stay as valid as they were.
 
+A name is known by a title, by a listed given name, or by its capitals alone: two or three capitalized words in a row
+that the text never writes in lower case, and that no word in or before them marks as a place, a work or a firm. The
+titles that a name has anywhere in the corpus tell its gender.
+
 1. A first scan lists the corpus's distinct entities.
 2. Each draws a surrogate. One that equals a real entity or another's surrogate draws again, until all differ.
-3. A second scan rewrites the texts. It repeats the first draws by itself, so only redraws are joined to it.
+3. A second scan rewrites the texts. It repeats the first draws by itself, so only redraws, and the genders
+   that titles have shown, are joined to it.
 """
 
 import hmac
@@ -23,8 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.llm.common import bound_text_batches, salted_lookup
-from scoutline.storage import ensure_checkpoint_dir, new_folder
+from scoutline.llm.common import Scratch, bound_text_batches, salted_lookup
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +48,7 @@ ENTITY_PATTERN = regex.compile(
         | (?P<card> [0-9]{4}(?:[ -][0-9]{4}){3} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{5} | [0-9]{14,19} )
         | (?P<ssn> [0-9]{3}-[0-9]{2}-[0-9]{4} )
         | (?:\+?1[ .-]?)? (?P<phone> (?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-]) [0-9]{3}[ .-][0-9]{4} )
+        | 0 (?P<phone> [1-9] (?:[ .][0-9]{2}){4} | [1-9][0-9]{1,3} [ /-][0-9]{3,4} [ -]?[0-9]{3,4} )
         | \+(?:[17]|[0-9]{2})[ .-]? (?P<phone> \(?[0-9] (?:\)?[ .-]?\(?[0-9]){6,12} )
     ) (?!\w|[.,-][0-9])
     """,
@@ -65,9 +70,36 @@ GIVEN_NAMES = {
     ("GREEK", "male"): "γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης χρήστος",
 }
 GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}
-TITLES = set("mr mrs ms miss dr prof herr frau monsieur madame mme señor señora sr sra господин госпожа".split())
+# Titles, by the gender that they show.
+TITLE_GENDERS = {
+    **dict.fromkeys("mrs ms miss frau madame mme señora sra госпожа".split(), "female"),
+    **dict.fromkeys("mr herr monsieur señor sr господин".split(), "male"),
+    **dict.fromkeys("dr prof".split()),
+}
+TITLES = set(TITLE_GENDERS)
+# Words that begin a sentence or a phrase, and so are no part of a name even with a capital.
+OPENING_WORDS = set(
+    """a after all also an and as ask at before but by call contact dear for from hello hi how i if in it meet my no
+    of on our please so thanks that the then they this to today we what when with yesterday you your
+    das der die ein eine im le la les un une el los las""".split()
+)
+# Words before a run of capitals, and words within one, which show that it names no person.
+THING_MARKERS = set("a an the this in at near under das dem den der des ein eine im le la les el los".split())
+THING_WORDS = set(
+    """avenue bank bay city college commons company corp county east foundation gmbh group hospital inc institute
+    island kingdom lake licence license ltd mount new north park public reserved rights river road saint san school
+    software south square states street times union united university west""".split()
+)
 CAPITALIZED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+"
 CAPITALIZED_WORD = regex.compile(rf"(?<!\w){CAPITALIZED}(?!\w)")
+NAME_PART = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]++(?:['’-]?\p{Lu}[\p{Ll}\p{M}]++)*+"
+CAPITALIZED_RUN = regex.compile(rf"(?<!\w){NAME_PART}(?: {NAME_PART})++(?!\w)")
+SENTENCE_START = regex.compile(r"(?r)(?:\A|[.!?\n])\s*\Z")
+# What follows a person's name at the start of a sentence, where the first capital proves nothing.
+AFTER_A_SUBJECT = regex.compile(
+    r"\Z|[,:'’]| (?:and \p{Lu}|(?:\p{Ll}{2,6}ed|can|had|has|is|lives|met|said|says|sent|told|was|will|works|wrote)\b)"
+)
+WORD_BEFORE = regex.compile(r"(?r)(\w+) \Z")
 CAPITALIZED_PAIR = regex.compile(rf"(?<!\w)({CAPITALIZED})(\.?) (?=(?:\p{{Lu}}\. )?({CAPITALIZED})(?!\w))")
 
 # Consonants and vowels for invented names, and the endings of given names and surnames.
@@ -86,12 +118,16 @@ GENDERED_ENDING = regex.compile(r"(?:[оеё]ва?|ина?|ская|ский|ο
 
 
 class Mention(NamedTuple):
-    """Where a text names an entity. ``value`` is canonical: without case, separators or a country code."""
+    """Where a text names an entity. ``value`` is canonical: without case, separators or a country code.
+
+    ``gender`` is what a title in this text shows of a name.
+    """
 
     start: int
     end: int
     kind: str
     value: str
+    gender: str | None = None
 
 
 def luhn_remainder(digits: str) -> int:
@@ -124,20 +160,42 @@ def find_identifiers(text: str) -> Iterator[Mention]:
                 yield Mention(*match.span(kind), kind, value)
 
 
+def names_by_capitals(text: str) -> Iterator[str]:
+    """The parts of those runs of capitalized words that look like a person's full name."""
+    for run in CAPITALIZED_RUN.finditer(text):
+        parts = run[0].lower().split()
+        before = WORD_BEFORE.search(text, max(run.start() - 20, 0), run.start())
+        before = before[1].lower() if before else None
+        while parts and (parts[0] in OPENING_WORDS or parts[0] in TITLES):
+            before = parts.pop(0)
+        starts_sentence = not before and SENTENCE_START.search(text, max(run.start() - 20, 0), run.start())
+        if starts_sentence and not AFTER_A_SUBJECT.match(text, run.end()):
+            continue
+        is_thing = before in THING_MARKERS or THING_WORDS.intersection(parts) or OPENING_WORDS.intersection(parts)
+        if 2 <= len(set(parts)) == len(parts) <= 3 and not is_thing:
+            # A surname can be a common word, but a given name is not, unless an address spells it.
+            if not regex.search(rf"(?<![\w.@]){regex.escape(parts[0])}(?![\w@]|\.\w)", text):
+                yield from parts
+
+
 def find_names(text: str) -> Iterator[Mention]:
     """The parts of full or titled names, and every other place where the text uses one of these parts alone."""
-    kinds, after_title = {}, None
+    parts, genders, after_title, has_run = set(), {}, None, False
     for pair in CAPITALIZED_PAIR.finditer(text):
         first, stop, second = map(str.lower, pair.groups())
         # Right after a title, a word can start a full name even if it is no listed given name.
         starts_name = (first in GENDERS or pair.start() == after_title) and not stop
         if len(second) > 1 and second not in TITLES and (first in TITLES or starts_name):
-            parts = {part for part in (first, second) if len(part) > 1} - TITLES
-            kinds |= {part: "given_name" if part in GENDERS else "surname" for part in parts}
-        after_title = pair.start(3) if first in TITLES else None
-    for match in CAPITALIZED_WORD.finditer(text) if kinds else ():
-        if kind := kinds.get(match[0].lower()):
-            yield Mention(*match.span(), kind, match[0].lower())
+            parts |= {part for part in (first, second) if len(part) > 1} - TITLES
+            if TITLE_GENDERS.get(first):
+                genders.setdefault(second, set()).add(TITLE_GENDERS[first])
+        after_title, has_run = pair.start(3) if first in TITLES else None, has_run or not stop
+    parts.update(names_by_capitals(text) if has_run else ())
+
+    for match in CAPITALIZED_WORD.finditer(text) if parts else ():
+        if (part := match[0].lower()) in parts:
+            gender = "/".join(sorted(genders.get(part, ()))) or None
+            yield Mention(*match.span(), "given_name" if part in GENDERS else "surname", part, gender)
 
 
 def find_mentions(text: str | None) -> list[Mention]:
@@ -169,8 +227,11 @@ def scramble(value: str, rng: random.Random) -> str:
     return "".join(map(similar, value))
 
 
-def draw_name(kind: str, value: str, draw: int, rng: random.Random) -> str:
-    """A name of the same script and gender. Later draws invent ever longer names, so they never run out."""
+def draw_name(kind: str, value: str, draw: int, gender: str | None, rng: random.Random) -> str:
+    """A name of the same script and gender. Later draws invent ever longer names, so they never run out.
+
+    An unlisted name could be a given name or a surname. If titles have shown its ``gender``, it gets an ending of that.
+    """
     script = script_of(value[0])
     if script not in LETTERS:
         return scramble(value, rng)
@@ -181,14 +242,16 @@ def draw_name(kind: str, value: str, draw: int, rng: random.Random) -> str:
     if kind == "given_name":
         return stem + rng.choice(GIVEN_NAME_ENDINGS[script][GENDERS[value]])
     ending = GENDERED_ENDING.search(value)
+    if gender and not ending:
+        return stem + rng.choice(GIVEN_NAME_ENDINGS[script][gender])
     return stem + rng.choice(consonants) + (ending[0] if ending else "")
 
 
-def draw_surrogate(key: str, kind: str, value: str, draw: int) -> str:
+def draw_surrogate(key: str, kind: str, value: str, draw: int, gender: str | None = None) -> str:
     """An entity's surrogate in canonical form. Equal arguments always give the same one."""
     rng = random.Random(hmac.digest(key.encode(), f"{kind} {draw} {value}".encode(), "sha256"))
     if kind in ("given_name", "surname"):
-        return draw_name(kind, value, draw, rng)
+        return draw_name(kind, value, draw, gender, rng)
     if kind == "email":
         address, _, top_level = value.rpartition(".")
         return f"{scramble('0' * (draw // 4) + address, rng)}.{top_level}"
@@ -218,42 +281,47 @@ def in_format_of(original: str, kind: str, surrogate: str) -> str:
     return "".join(next(characters) if character.isalnum() else character for character in original)
 
 
-def rewrite(text: str | None, key: str, draws: dict[tuple[str, str], int]) -> tuple[str | None, list[dict]]:
-    """The text with its surrogates, and where they stand in it. An entity that ``draws`` lacks takes its first."""
+def rewrite(text: str | None, key: str, draws: dict[tuple[str, str], tuple]) -> tuple[str | None, list[dict]]:
+    """The text with its surrogates, and where they stand in it.
+
+    ``draws`` has entities' numbers of draws and genders. One that it lacks takes its first draw.
+    """
     pieces, spans, copied_to, growth = [], [], 0, 0
-    for start, end, kind, value in find_mentions(text):
-        surrogate = in_format_of(text[start:end], kind, draw_surrogate(key, kind, value, draws.get((kind, value), 0)))
+    for start, end, kind, value, _ in find_mentions(text):
+        canonical = draw_surrogate(key, kind, value, *draws.get((kind, value), (0, None)))
+        surrogate = in_format_of(text[start:end], kind, canonical)
         pieces += [text[copied_to:start], surrogate]
         spans.append({"kind": kind, "start": start + growth, "length": len(surrogate)})
         copied_to, growth = end, growth + len(surrogate) - (end - start)
     return ("".join(pieces) + text[copied_to:] if spans else text), spans
 
 
-def resolve_collisions(entities: DataFrame, key: str) -> DataFrame:
-    """The first ``draw`` for each distinct ``entity`` whose surrogate is no real entity and nobody else's.
+def resolve_collisions(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The first ``draw`` for each distinct ``entity`` and its ``gender`` whose surrogate is no real entity and no other's.
 
     Of several entities that draw the same free surrogate in one round, the first in sort order keeps it.
     """
 
     @F.pandas_udf("kind string, value string")
-    def surrogate_of(entity: pd.DataFrame, draws: pd.Series) -> pd.DataFrame:
-        return entity.assign(value=[draw_surrogate(key, *row) for row in zip(entity["kind"], entity["value"], draws)])
+    def surrogate_of(entity: pd.DataFrame, draws: pd.Series, genders: pd.Series) -> pd.DataFrame:
+        rows = zip(entity["kind"], entity["value"], draws, genders)
+        return entity.assign(value=[draw_surrogate(key, *row) for row in rows])
 
     # Every real entity claims its own value in a round before the first, which keeps that value from the others.
-    claims = entities.select(F.col("entity").alias("surrogate"), F.lit(-1).alias("draw"), "entity")
+    claims = entities.select(F.col("entity").alias("surrogate"), F.lit(-1).alias("draw"), "entity", "gender")
     waiting = entities
     for draw in range(MAX_DRAWS):
-        drawn = waiting.withColumn("draw", F.lit(draw)).withColumn("surrogate", surrogate_of("entity", "draw"))
-        claims = (
+        drawn = waiting.withColumn("draw", F.lit(draw))
+        drawn = drawn.withColumn("surrogate", surrogate_of("entity", "draw", "gender"))
+        claims = scratch.store(
             claims.unionByName(drawn)
             .groupBy("surrogate")
-            .agg(F.min(F.struct("draw", "entity")).alias("winner"))
+            .agg(F.min(F.struct("draw", "entity", "gender")).alias("winner"))
             .select("surrogate", "winner.*")
-            .checkpoint()
         )
-        waiting = waiting.join(claims.where(F.col("draw") == draw), "entity", "left_anti").checkpoint()
+        waiting = scratch.store(waiting.join(claims.where(F.col("draw") == draw), "entity", "left_anti"))
         if waiting.isEmpty():
-            return claims.where(F.col("draw") >= 0).select("entity", "draw")
+            return claims.where(F.col("draw") >= 0).select("entity", "draw", "gender")
     raise RuntimeError(f"Some format has too few values for distinct surrogates; gave up after {MAX_DRAWS} draws")
 
 
@@ -264,45 +332,49 @@ def replace_personal_data(documents: DataFrame, key: str | None = None, spans_co
     If ``spans_column`` is given, it gets each surrogate's ``kind``, ``start`` and ``length`` in code points. All
     rows and other columns stay as they are, and so do null, empty and clean texts. Equal texts stay equal.
 
-    The real values pass through the checkpoint folder, which needs the same protection as the corpus.
+    An empty table gives an empty one. A task holds a batch of texts and their rewritten copies. If a format has so
+    few values that 40 draws leave two entities with one surrogate, the job raises an error. The real values pass
+    through the checkpoint folder, which needs the same protection as the corpus; all but the redrawn ones are
+    removed from it before this function returns.
     """
     spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
     bound_text_batches(spark)
     key = key or spark.conf.get(KEY_SETTING, TRIAL_KEY)
     if key == TRIAL_KEY:
         logger.warning("Surrogates use a public key. Set %s before you release the result.", KEY_SETTING)
 
-    @F.pandas_udf("array<struct<kind: string, value: string>>")
+    @F.pandas_udf("array<struct<kind: string, value: string, gender: string>>")
     def entities_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: sorted({(mention.kind, mention.value) for mention in find_mentions(text)}))
+        return texts.map(lambda text: list({mention[2:] for mention in find_mentions(text)}))
 
     @F.pandas_udf("text string, spans array<struct<kind: string, start: int, length: int>>")
     def rewritten(texts: pd.Series, redraws: pd.Series) -> pd.DataFrame:
-        draws = ({(row["kind"], row["value"]): row["draw"] for row in rows} for rows in redraws)
+        draws = ({(row["kind"], row["value"]): (row["draw"], row["gender"]) for row in rows} for rows in redraws)
         return pd.DataFrame([rewrite(text, key, own) for text, own in zip(texts, draws)], columns=["text", "spans"])
 
     # Two documents that share this key merely see each other's redraws, which hold for the whole corpus anyway.
-    document_key = F.xxhash64("doc_id", "text").alias("document_key")
-    mentions = (
-        documents.select(document_key, F.explode(entities_of.asNondeterministic()("text")).alias("entity"))
+    scratch, document_key = Scratch(spark, "entities"), F.xxhash64("doc_id", "text").alias("document_key")
+    mentions = scratch.store(
+        documents.select(document_key, F.inline(entities_of.asNondeterministic()("text")))
+        .select("document_key", F.struct("kind", "value").alias("entity"), "gender")
         .distinct()
-        .checkpoint()
     )
-    redrawn = resolve_collisions(mentions.select("entity").distinct(), key).where(F.col("draw") > 0)
+    # A name has a gender only if all its titles agree, as those of a family's surname don't.
+    gender = F.when((F.min("gender") == F.max("gender")) & ~F.min("gender").contains("/"), F.min("gender"))
+    draws = resolve_collisions(mentions.groupBy("entity").agg(gender.alias("gender")), key, scratch)
+    redrawn = draws.where((F.col("draw") > 0) | F.isnotnull("gender"))
 
     # As a table, the redraws have a known size, so Spark broadcasts them if they are few and shuffles no text.
-    redraws_path = new_folder(spark, "redraws")
-    (
-        salted_lookup(mentions, redrawn, "entity", spread_by="document_key")
+    redraws = scratch.store(
+        salted_lookup(mentions.drop("gender"), redrawn, "entity", spread_by="document_key")
         .where(F.col("draw").isNotNull())
         .groupBy("document_key")
-        .agg(F.collect_list(F.struct("entity.kind", "entity.value", "draw")).alias("redraws"))
-        .write.parquet(redraws_path)
+        .agg(F.collect_list(F.struct("entity.kind", "entity.value", "draw", "gender")).alias("redraws"))
     )
+    scratch.discard_all_but(redraws)
     replaced = (
         documents.select(document_key, F.struct("*").alias("row"))
-        .join(spark.read.parquet(redraws_path), "document_key", "left")
+        .join(redraws, "document_key", "left")
         .withColumn("new", rewritten("row.text", F.coalesce("redraws", F.array())))
     )
     columns = {name: F.col("row")[name] for name in documents.columns}

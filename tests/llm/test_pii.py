@@ -3,6 +3,7 @@
 import ipaddress
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 import regex
@@ -39,6 +40,8 @@ def shape(text: str) -> str:
         ("phone", "+1 (017) 555-7713"),
         ("phone", "212.555.0142"),
         ("phone", "+49 30 9018 2000"),
+        ("phone", "020 7946 0958"),
+        ("phone", "06 12 34 56 78"),
         ("card", "4111 1111 1111 1111"),
         ("card", "9807915762804490"),
         ("card", "378282246310005"),
@@ -94,6 +97,44 @@ def test_a_titled_full_name_is_replaced_whole_although_its_given_name_is_not_lis
     assert masked(story.format("Zed", "Quill")) == story.format(given_name, surname)
 
 
+def test_names_that_are_on_no_list_are_found_by_their_capitals():
+    names = "Priya Sharma,Wei Zhang,Mohammed Ali,Kevin Brown,Ngozi Okafor,Siobhan O'Neill,Jean-Luc McAdams,Åsa Lind"
+    frames = ["{} wrote about a brown dog.", "We thank {} for the help.", "Dear {},", "Photo: {}", "{}"]
+    for name, frame in product(names.split(","), frames):
+        assert masked(frame.format(name)) == frame.format(masked(name))
+        assert not set(masked(name).split()) & set(name.split())
+
+    things = ["We flew to New York.", "It is under the Apache License.", "Red Wine is best, if the wine is red."]
+    things += ["Yesterday Berlin was cold.", "She lives in Buenos Aires.", "Acme Widgets Inc said so.", "Very Very"]
+    assert list(map(masked, things)) == things
+
+
+def test_a_title_anywhere_in_the_corpus_gives_an_unlisted_name_its_gender(spark):
+    texts = ["Ask Mrs. Zoe", "Ask Zoe Quill", "Ask Mr. Kofi", "Ask Mr. Quill or Mrs. Quill"]
+    rows = replace_personal_data(documents_of(spark, enumerate(texts)), "test key").orderBy("doc_id").collect()
+    (*_, zoe), (_, again, quill), (*_, kofi), _ = (row.text.split() for row in rows)
+    endings = pii.GIVEN_NAME_ENDINGS["LATIN"]
+    assert zoe == again and zoe.endswith(tuple(endings["female"])) and kofi.endswith(tuple(endings["male"]))
+    assert quill == masked("Dr. Quill").split()[1]
+
+
+def test_collisions_are_resolved_as_by_one_loop(spark):
+    entities = [("email", f"{user}@{host}.io") for user in range(10) for host in range(3)]
+    taken, waiting, expected = set(entities), sorted(entities), {}
+    for draw in range(pii.MAX_DRAWS):
+        for kind, value in list(waiting):
+            if (surrogate := (kind, pii.draw_surrogate("key", kind, value, draw))) not in taken:
+                taken.add(surrogate)
+                waiting.remove((kind, value))
+                expected[value] = surrogate[1]
+
+    texts = [(number, value) for number, (_, value) in enumerate(entities)]
+    rows = replace_personal_data(documents_of(spark, texts), "key").orderBy("doc_id").collect()
+
+    assert [row.text for row in rows] == [expected[value] for _, value in entities]
+    assert any(row.text != masked(value, "key") for row, (_, value) in zip(rows, entities))
+
+
 @given(st.lists(st.sampled_from([*"01.-:@+() \naÉİß²大", "42", "555", "com", "Mary", "Mr", "2001", "DE89"])))
 def test_any_text_can_be_rewritten(parts):
     text, spans = rewrite("".join(parts), "key", {})
