@@ -1,18 +1,21 @@
 """From raw documents to token ids: drop toxic texts, near copies and benchmark leaks, mask personal data, tokenize.
 
 Every stage's result is written as Parquet and read back by the next, so a lost executor costs only its own tasks.
-All stages but the last return their input's columns, extra ones included.
+All stages but the last return their input's columns, extra ones included, and an empty table gives an empty one.
+Secrets such as access tokens are not personal data and pass through; ``scoutline.llm.secret_scanning`` finds those.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.llm.decontamination import drop_contaminated
 from scoutline.llm.near_duplicates import drop_near_duplicates
-from scoutline.llm.pii import replace_personal_data
+from scoutline.llm.pii import KEY_SETTING, replace_personal_data
 from scoutline.llm.tokenization import tokenize_documents
 from scoutline.llm.toxicity import drop_toxic
-from scoutline.storage import new_folder
+from scoutline.storage import exists, new_folder, progress_marker, write_file
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,17 +37,20 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a benchmark item. Null and empty texts hold none."""
+    """Drop every row whose text holds a benchmark item, repeats alike. Null and empty texts hold none."""
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all rows, with surrogates in ``text`` and ``n_chars`` to match. Null and empty texts stay as they are."""
+    """Keep all rows, with surrogates in ``text`` and ``n_chars`` to match.
+
+    Null and empty texts stay as they are, and repeated rows stay repeated and equal.
+    """
     return replace_personal_data(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, with digests of the ids and of what they decode to. A null text has no ids."""
+    """Every row's token ids, repeats too, with digests of the ids and of what they decode to. A null text has none."""
     return tokenize_documents(docs)
 
 
@@ -60,11 +66,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result.
 
-    Each stage writes a new folder of its name under ``work_dir``, which defaults to a new one on shared storage.
+    Each stage writes a folder of its name under ``work_dir``. Run again on the same input tables and with the same
+    surrogate key, the pipeline resumes after its last finished stage. A ``work_dir`` means that the result is to be
+    kept, so it needs a key of your own. Without one this is a trial, in a new folder on shared storage.
     """
+    key = spark.conf.get(KEY_SETTING, None)
+    if work_dir and not key:
+        raise ValueError(f"Set {KEY_SETTING}: surrogates from the public trial key can be traced back")
     work_dir = work_dir or new_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    tables = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    # The marker's name is public, so only a deliberately slow hash of the key goes into it.
+    marker = progress_marker(spark, tables, hashlib.pbkdf2_hmac("sha256", (key or "").encode(), b"marker", 200_000))
+
+    docs, is_resuming = spark.read.parquet(tables[0]), True
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
+        is_resuming = is_resuming and exists(spark, f"{work_dir}/{name}/{marker}")
+        if not is_resuming:
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{work_dir}/{name}")
+            write_file(spark, f"{work_dir}/{name}/{marker}")
         docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs

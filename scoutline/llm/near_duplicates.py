@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from scoutline.functions.large_groups import BROADCAST_ROWS
 from scoutline.llm.common import bound_text_batches, salted_lookup
 from scoutline.storage import ensure_checkpoint_dir, new_folder
 
@@ -221,24 +222,39 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of near copies, with all its columns: the one with the smallest id.
 
     Null ids come last, and a hash of the text decides between equal ids. Repeated rows stay once. All null and
-    empty texts are one group.
+    empty texts are one group. An empty table gives an empty one. A task holds one text's shingles at a time.
+
+    All is decided on ids and hashes. If few rows lose or repeat, their keys are broadcast and no other text is
+    shuffled.
     """
     id_or_last = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id")
-    keepers = (
+    key, is_kept = ["id", "text_hash"], F.col("is_kept")
+    versions = (
         group_near_duplicates(documents, shingle_words, max_distance, parts)
-        .groupBy("component")
-        .agg(F.min(F.struct(id_or_last, "text_hash")).alias("keeper"))
-        .select("keeper.*")
+        .groupBy("component", id_or_last, "text_hash")
+        .agg(F.count("*").alias("rows"))
+        .checkpoint()
     )
-    # Spark applies the limit of one row per key before the shuffle too, so a much repeated row is no hot key.
-    repeats = Window.partitionBy("id", "text_hash").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return (
-        documents.select(id_or_last, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-        .withColumn("copy", F.row_number().over(repeats))
-        .where(F.col("copy") == 1)
-        .join(keepers, ["id", "text_hash"])
-        .select("row.*")
+    keepers = versions.groupBy("component").agg(F.min(F.struct(*key)).alias("keeper")).select("keeper.*")
+    # Every row that isn't one of these exceptions is kept as it is.
+    exceptions = (
+        versions.join(keepers.withColumn("is_kept", F.lit(True)), key, "left")
+        .where(is_kept.isNull() | (F.col("rows") > 1))
+        .select(*key, is_kept)
+        .checkpoint()
     )
+    keyed = documents.select(id_or_last, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    # Spark applies the limit of one row per key before the shuffle too, so a much repeated row is no hot key.
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    if exceptions.count() > BROADCAST_ROWS:
+        once = keyed.withColumn("copy", copy).where(F.col("copy") == 1)
+        return once.join(exceptions.where(is_kept.isNull()), key, "left_anti").select("row.*")
+
+    kept = keyed.join(F.broadcast(exceptions), key, "left_anti")
+    if not exceptions.where(is_kept).isEmpty():
+        repeated = keyed.join(F.broadcast(exceptions.where(is_kept)), key, "left_semi")
+        kept = kept.unionByName(repeated.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy"))
+    return kept.select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
+from scoutline.llm.pii import KEY_SETTING
 from tests.llm.corpora import documents_of, odd_documents, prose
 from tests.support import keyed
 
@@ -10,14 +11,15 @@ ITEM = prose(900, 30)
 
 
 @pytest.fixture
-def data_dir(spark, tmp_path):
+def data_dir(spark, tmp_path, set_conf):
+    set_conf(KEY_SETTING, "a key made up for the test")
     labels = [(doc_id, 1, int(doc_id >= 100)) for doc_id in [*range(60), *range(100, 112)]]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
+def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_resumes(spark, data_dir, stop_at_write):
     # The insults and the address are made up for the test.
     clean = {doc_id: prose(doc_id) for doc_id in range(80)}
     toxic = {doc_id: f"{prose(doc_id)} stupid idiot" for doc_id in range(100, 120)}
@@ -27,7 +29,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     documents = documents_of(spark, (clean | toxic | copies | leaks | personal).items())
     documents.write.parquet(f"{data_dir}/documents.parquet")
 
+    written = stop_at_write("/work/decontamination")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, f"{data_dir}/work")
     tokens = keyed(corpus_pipeline.run(spark, data_dir, f"{data_dir}/work"), "doc_id")
+
+    assert [written.count(f"{data_dir}/work/{name}") for name, _ in corpus_pipeline.STAGES] == [1] * 5
     outputs = [spark.read.parquet(f"{data_dir}/work/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(output.dtypes == documents.dtypes for output in outputs)
     polite, unique, unleaked, masked = (dict(output.select("doc_id", "text").collect()) for output in outputs)
@@ -49,3 +56,9 @@ def test_odd_rows(spark, data_dir):
 def test_empty_corpus(spark, data_dir):
     documents_of(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_a_result_that_is_to_be_kept_needs_a_key(spark, data_dir):
+    spark.conf.unset(KEY_SETTING)
+    with pytest.raises(ValueError, match=KEY_SETTING):
+        corpus_pipeline.run(spark, data_dir, f"{data_dir}/work")

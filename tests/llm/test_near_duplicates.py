@@ -83,7 +83,9 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(row.doc_id for row in drop_near_duplicates(documents_of(spark, rows)).collect()) == [3, 4, 5]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, near_duplicates.BROADCAST_ROWS], ids=["many losers", "few losers"])
+def test_odd_rows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", broadcast_rows)
     groups = group_near_duplicates(odd_documents(spark)).collect()
     assert sorted(row.fingerprint % 2**64 for row in groups) == sorted(plain_simhash(text) for _, text in ODD_ROWS)
     assert {row.component_id for row in groups if row.fingerprint == 0} == {1}
@@ -94,5 +96,10 @@ def test_odd_rows(spark):
     assert set(keyed(kept, "doc_id", "text")) == {(1, None)} | {row for row in ODD_ROWS if (row[1] or "").strip()}
 
 
+def test_no_text_is_shuffled_to_drop_a_few_copies(spark, capsys):
+    drop_near_duplicates(documents_of(spark, [(1, prose(1)), (2, prose(1)), (3, prose(3))])).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents_of(spark, [])).count() == 0
