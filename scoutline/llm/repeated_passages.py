@@ -29,10 +29,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
 
-from scoutline.functions.large_groups import SALTS, broadcast_if_few
+from scoutline.functions.large_groups import SALTS, broadcast_if_few, join_crowded
 from scoutline.llm.common import Scratch, bound_text_batches, salted_lookup
 from scoutline.llm.suffix_automaton import RepeatAutomaton, pack_repeats
 
@@ -116,19 +115,37 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int) -
             yield pa.record_batch(dict(zip(owners.column_names, owners.columns)) | columns)
 
 
-def _passages(batches: Iterator[pa.RecordBatch], window: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Join each stretch's neighbouring pieces that have one home, and cut out their words."""
     for batch in batches:
-        passages = []
-        for stretch in batch.to_pylist():
-            words = stretch["text"].split()
-            for (home, is_crowded), pieces in groupby(stretch["pieces"], lambda p: (p["home"], p["is_crowded"])):
-                for first, end in merge_ranges((piece["first"], piece["end"]) for piece in pieces):
-                    # However often a text repeats itself, no passage is longer than a home.
-                    for start in range(first, end, HOME_WINDOWS):
-                        part = words[start : min(start + HOME_WINDOWS, end) + window - 1]
-                        passage = {"offset": stretch["offset"] + start, "text": b" ".join(part), "words": len(part)}
-                        passages.append(stretch | passage | {"home": home, "is_crowded": is_crowded})
-        yield pa.RecordBatch.from_pylist(passages, schema)
+        rows, pieces = batch["pieces"].value_parent_indices().to_numpy(), batch["pieces"].flatten()
+        firsts, ends, homes, crowded = (column.to_numpy(zero_copy_only=False) for column in pieces.flatten())
+        goes_on = firsts[1:] == ends[:-1]
+        for column in (rows, homes, crowded):
+            goes_on &= column[1:] == column[:-1]
+        heads = np.flatnonzero(np.append(True, ~goes_on))
+        runs = zip(heads.tolist(), firsts[heads].tolist(), ends[np.append(heads[1:], len(ends)) - 1].tolist())
+
+        sources, starts, parts = [], [], []
+        for row, own_runs in groupby(runs, lambda run: rows[run[0]]):
+            words = batch["text"][row].as_py().split()
+            for head, first, end in own_runs:
+                # However often a text repeats itself, no passage is longer than a home.
+                for start in range(first, end, HOME_WINDOWS):
+                    sources.append(head)
+                    starts.append(start)
+                    parts.append(words[start : min(start + HOME_WINDOWS, end) + window - 1])
+        owners = batch.select(["text_key", "offset", "copies"]).take(rows[sources])
+        passages = {
+            "text_key": owners["text_key"],
+            "offset": owners["offset"].to_numpy() + np.array(starts, np.int32),
+            "text": pa.array(map(b" ".join, parts), pa.binary()),
+            "copies": owners["copies"],
+            "words": pa.array(map(len, parts), pa.int32()),
+            "home": homes[sources],
+            "is_crowded": crowded[sources],
+        }
+        yield pa.record_batch(passages)
 
 
 def _spans(passages: pa.Table | pa.RecordBatch, automaton: RepeatAutomaton, window: int) -> pa.RecordBatch:
@@ -147,36 +164,40 @@ def _spans(passages: pa.Table | pa.RecordBatch, automaton: RepeatAutomaton, wind
 
 def send_home(stretches: DataFrame, window: int, anchor_words: int, scratch: Scratch) -> DataFrame:
     """The passages of the windows whose anchors repeat, each with its ``home`` and whether that ``is_crowded``."""
-    pieces = stretches.mapInArrow(partial(_pieces, window=window, anchor_words=anchor_words), PIECE)
-    pieces = scratch.store(pieces.withColumn("salt", F.spark_partition_id() % SALTS))
+    pieces = scratch.store(stretches.mapInArrow(partial(_pieces, window=window, anchor_words=anchor_words), PIECE))
 
     # The text's hash leads the block's number, so that all anchors of a passage choose the same text.
     block = F.floor((F.col("offset") + F.col("first")) / HOME_WINDOWS) % 2**20
-    home = F.shiftleft(F.xxhash64("text_key"), 20) + block
-    # A common anchor is in a large share of all pieces, so it meets them once per salt in use.
-    homes = (
-        pieces.groupBy("anchor")
-        .agg(
-            F.sum("copies").alias("occurrences"),
-            F.min(home).alias("home"),
-            (F.count("*") > CROWDED_PLACES).alias("is_crowded"),
-            F.collect_set("salt").alias("salts"),
-        )
-        .where(F.col("occurrences") > 1)
-        .select("anchor", "home", "is_crowded", F.explode("salts").alias("salt"))
+    own_home = F.shiftleft(F.xxhash64("text_key"), 20) + block
+    by_home = Window.partitionBy("anchor").orderBy(own_home)
+    of_anchor = by_home.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # With a literal limit on the rank, every task keeps just enough of an anchor's pieces to tell that it is
+    # crowded, and to find its home. All pieces of those anchors then meet their homes where they are read.
+    rank, is_crowded = F.col("rank"), F.col("is_crowded")
+    verdicts = {
+        "occurrences": F.sum("copies").over(of_anchor),
+        "home": F.min(own_home).over(of_anchor),
+        "is_crowded": F.max(rank).over(of_anchor) > CROWDED_PLACES,
+    }
+    judged = scratch.store(
+        pieces.withColumn("rank", F.row_number().over(by_home))
+        .where(rank <= CROWDED_PLACES + 1)
+        .withColumns(verdicts)
+        .where((F.col("occurrences") > 1) & (~is_crowded | (rank == 1)))
+        .drop("copies", "rank", "occurrences")
     )
-    routes = (
-        pieces.join(homes, ["anchor", "salt"])
+    crowded = join_crowded(pieces, judged.where(is_crowded).select("anchor", "home", is_crowded), key="anchor")
+    routes = scratch.store(
+        judged.where(~is_crowded)
+        .unionByName(crowded.drop("copies"))
         .groupBy("text_key", "offset")
-        .agg(F.sort_array(F.collect_set(F.struct("first", "end", "home", "is_crowded"))).alias("pieces"))
+        .agg(F.sort_array(F.collect_set(F.struct("first", "end", "home", is_crowded))).alias("pieces"))
     )
-    routes = scratch.store(routes)
-    scratch.discard(pieces)
+    scratch.discard(pieces, judged)
 
     once = [F.first("text").alias("text"), F.sum("copies").alias("copies")]
-    distinct = stretches.groupBy("text_key", "offset").agg(*once)
-    cut = partial(_passages, window=window, schema=to_arrow_schema(StructType.fromDDL(PASSAGE)))
-    return scratch.store(distinct.join(routes, ["text_key", "offset"]).mapInArrow(cut, PASSAGE))
+    routed = stretches.groupBy("text_key", "offset").agg(*once).join(routes, ["text_key", "offset"])
+    return scratch.store(routed.mapInArrow(partial(_passages, window=window), PASSAGE))
 
 
 def build_automata(passages: DataFrame) -> DataFrame:
@@ -219,7 +240,8 @@ def stream_passages(passages: DataFrame, automata: DataFrame, window: int) -> Da
     loads = salted.groupBy("shard", "salt").agg(F.sum("words").alias("words"))
     parts = loads.select("shard", "salt", part.alias("part")).checkpoint()
     groups = salted.join(broadcast_if_few(parts), ["shard", "salt"]).groupBy("shard", "part")
-    replicas = automata.join(parts.select("shard", "part").distinct().toDF("shard", "replica"), "shard")
+    wanted = parts.select("shard", F.col("part").alias("replica")).distinct()
+    replicas = automata.join(broadcast_if_few(wanted), "shard")
     return groups.cogroup(replicas.groupBy("shard", "replica")).applyInArrow(stream_group, SPAN)
 
 
