@@ -138,7 +138,7 @@ def append_upwards(nodes: DataFrame, order: Sequence[str]) -> tuple[list[DataFra
 
 
 def witness_downwards(tiers: Sequence[DataFrame], roots: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The bottom tier's nodes with their whole ``witness``, from that of each tree's root, and its ``carried`` texts."""
+    """The bottom tier's nodes with their whole ``witness``, from their root's, and with its ``carried`` texts."""
     witnessed = None
     for height in range(len(tiers), 0, -1):
         tops = roots.where(F.col("tiers") == height).select("tree", F.lit(0).cast("long"), "witness", *carried)

@@ -297,7 +297,7 @@ def rewrite(text: str | None, key: str, draws: dict[tuple[str, str], tuple]) ->
 
 
 def resolve_collisions(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """The first ``draw`` for each distinct ``entity`` and its ``gender`` whose surrogate is no real entity and no other's.
+    """For each distinct ``entity`` and its ``gender``, the first ``draw`` that is no real entity and nobody else's.
 
     Of several entities that draw the same free surrogate in one round, the first in sort order keeps it.
     """

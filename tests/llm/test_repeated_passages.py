@@ -39,9 +39,10 @@ def test_matching_statistics_equal_a_count_of_all_sequences(passages, probe):
             counts.update([tuple(words[start:end]) for start in range(end)] * copies)
     automaton = RepeatAutomaton(pack_repeats((b" ".join(words), copies) for words, copies in passages))
 
-    ends = range(1, len(probe) + 1)
-    longest = [max((n for n in range(1, end + 1) if counts[tuple(probe[end - n : end])] > 1), default=0) for end in ends]
-    assert automaton.matching_statistics(probe) == longest
+    def longest_repeat(end: int) -> int:
+        return max((end - start for start in range(end) if counts[tuple(probe[start:end])] > 1), default=0)
+
+    assert automaton.matching_statistics(probe) == [longest_repeat(end) for end in range(1, len(probe) + 1)]
 
 
 @given(WORD_LISTS.filter(lambda words: len(words) >= 6), st.integers(1, 6))
