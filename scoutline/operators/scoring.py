@@ -14,7 +14,7 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,11 @@ class Model:
     def rounds(self) -> int:
         return max(node["tree_no"] for node in self.nodes)
 
+    @cached_property
+    def margins(self) -> Column:
+        """An array of a row's margin for each scored class. A stream builds it once, not in every batch."""
+        return F.array(*(margin(self.trees(class_no)) for class_no in SCORED_CLASSES[self.name]))
+
     def trees(self, class_no: int) -> list[list[dict]]:
         """A class's trees in the order of their rounds, as plain data that any executor can unpickle.
 
@@ -267,8 +272,7 @@ def with_margins(creators: DataFrame, models: Sequence[Model]) -> DataFrame:
         if encoding != (model.codes, model.features, model.missing_category):
             encoding = (model.codes, model.features, model.missing_category)
             creators = with_inputs(creators, *encoding)
-        margins = F.array(*(margin(model.trees(class_no)) for class_no in SCORED_CLASSES[model.name]))
-        creators = creators.withColumn(f"{model.name}_margins", margins)
+        creators = creators.withColumn(f"{model.name}_margins", model.margins)
     return creators.drop("inputs")
 
 

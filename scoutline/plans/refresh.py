@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 
 def list_changes(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
-    """One row per creator on either of a campaign's lists, which has 'entered', 'left', 'moved' or stayed the 'same'."""
+    """One row per creator on either list of a campaign, which has 'entered', 'left', 'moved' or stayed the 'same'."""
     key = ["campaign_id", "channel_id"]
     old = old_lists.select(*key, F.col("rank").alias("old_rank"), F.col("match_score").alias("old_score"))
     new = new_lists.select(*key, F.col("rank").alias("new_rank"), F.col("match_score").alias("new_score"))

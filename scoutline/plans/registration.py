@@ -140,32 +140,29 @@ def requested_channels(requests: DataFrame) -> DataFrame:
     )
 
 
-def look_up_creators(wanted: DataFrame, responses: DataFrame, known_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``requested_channels`` that the responses describe, and the latest videos of the new ones among them.
-
-    A channel ``is_new`` unless it is among the ``known_ids``.
-    """
+def describe_channels(wanted: DataFrame, responses: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The ``requested_channels`` that the responses describe. One ``is_new`` unless it is among the ``known_ids``."""
     # A few requests shouldn't cost parsing every response and shuffling every stored id. With many, the
     # responses are reduced per channel first, because a join would gather an often polled one in one task.
-    are_few = wanted.count() <= BROADCAST_ROWS
-    request_key = F.col("channel_id").alias("request_key")
-    channel_responses = responses_about(responses, wanted.select(request_key)) if are_few else responses
-    if are_few:
+    if wanted.count() <= BROADCAST_ROWS:
+        responses = responses_about(responses, wanted.select(F.col("channel_id").alias("request_key")))
         known_ids = known_ids.join(F.broadcast(wanted.select("channel_id")), "channel_id", "left_semi")
-
     known = known_ids.distinct().withColumn("is_known", F.lit(True))
-    found = (
-        registration_channels(channel_responses)
+    return (
+        registration_channels(responses)
         .join(wanted, "channel_id")
         .join(known, "channel_id", "left")
         .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", F.isnull("is_known").alias("is_new"))
         .checkpoint()
     )
-    new_channels = found.where(F.col("is_new"))
-    if are_few:
-        return found, registration_videos(responses_about(responses, new_channels.select(request_key)))
+
+
+def videos_of(wanted: DataFrame, responses: DataFrame) -> DataFrame:
+    """The latest videos of some channels, as registration stores them."""
+    if wanted.count() <= BROADCAST_ROWS:
+        return registration_videos(responses_about(responses, wanted.select(F.col("channel_id").alias("request_key"))))
     videos = registration_videos(responses)
-    return found, videos.join(new_channels, "channel_id", "left_semi").select(videos.columns)
+    return videos.join(wanted, "channel_id", "left_semi").select(videos.columns)
 
 
 def with_onboarding_features(channels: DataFrame, videos: DataFrame, as_of: datetime) -> DataFrame:
@@ -256,12 +253,15 @@ def store_new_creators(
     else:
         wanted = requested_channels(requests)
     known_ids = index.ids_beside(wanted) if index else stored_ids(spark, tables_dir)
-    found, videos = look_up_creators(wanted, responses, known_ids)
+    lookups = [
+        lambda: describe_channels(wanted, responses, known_ids),
+        lambda: videos_of(wanted, responses).checkpoint(),
+    ]
+    found, videos = run_side_by_side(spark, lookups)
     new_channels = found.where(F.col("is_new"))
     if new_channels.isEmpty():
         return found, registered
 
-    videos = videos.checkpoint()
     video_lists = videos.groupBy("channel_id").agg(F.collect_list(F.struct("*")).alias("videos"))
     journal = score_new_creators(new_channels, videos, models, as_of).join(video_lists, "channel_id", "left")
     journal.write.mode("overwrite").parquet(journal_path)
@@ -286,8 +286,8 @@ def onboarding_features(spark: SparkSession, data_dir: str, as_of: datetime = DE
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
 
     wanted = requested_channels(resolve_requests(registrations, responses))
-    found, videos = look_up_creators(wanted, responses, stored_ids(spark, data_dir))
-    features = with_onboarding_features(found.where(F.col("is_new")), videos, as_of)
+    new_channels = describe_channels(wanted, responses, stored_ids(spark, data_dir)).where(F.col("is_new"))
+    features = with_onboarding_features(new_channels, videos_of(new_channels, responses), as_of)
     return features.select("channel_id", "title", *FEATURES)
 
 
@@ -311,9 +311,9 @@ def preview_registrations(
 
     requests = resolve_requests(registrations, responses).checkpoint()
     wanted = requested_channels(requests)
-    found, videos = look_up_creators(wanted, responses, known_ids=wanted.select("channel_id").limit(0))
+    found = describe_channels(wanted, responses, known_ids=wanted.select("channel_id").limit(0))
     # A channel is measured once. Only its niche, and so its predictions, differ between its requests.
-    creators = with_onboarding_features(found.drop("request_id", "niche"), videos, as_of)
+    creators = with_onboarding_features(found.drop("request_id", "niche"), videos_of(found, responses), as_of)
     analysed = requests.join(creators.withColumn("salt", F.explode("salts")), ["channel_id", "salt"], "left")
 
     is_found = F.isnotnull("title")
@@ -346,7 +346,7 @@ def append_registered_channels(spark: SparkSession, data_dir: str, output_dir: s
     channels = spark.read.schema(CHANNELS).parquet(path)
 
     wanted = requested_channels(resolve_requests(registrations, responses))
-    found, _ = look_up_creators(wanted, responses, channels.select("channel_id").union(catalog.select("channel_id")))
+    found = describe_channels(wanted, responses, channels.select("channel_id").union(catalog.select("channel_id")))
     append_files(found.where(F.col("is_new")).to(CHANNELS), path)
     return spark.read.schema(CHANNELS).parquet(path)
 

@@ -74,7 +74,7 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "fault"),
-    [('a\n"open\nb\n', "ends inside a quoted field"), ("a\n1,2\n", "has a record with more"), (b"a\n\xff", "isn't UTF")],
+    [('a\n"open\nb\n', "ends inside a quoted"), ("a\n1,2\n", "has a record with more"), (b"a\n\xff", "isn't UTF")],
 )
 def test_a_file_that_would_have_to_be_guessed_at_is_named(spark, tmp_path, text, fault):
     with pytest.raises(CsvError, match=f"bad.csv {fault}"):

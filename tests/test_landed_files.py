@@ -50,7 +50,7 @@ def test_a_folder_with_a_damaged_file_yields_the_videos_and_a_quarantine(spark,
 
 def test_state_stays_bounded_and_a_very_late_repeat_is_still_stored_once(spark, tmp_path):
     def polls(batch: int) -> list[dict]:
-        return [response(n, "videos", "UC1", [{"id": "v"}], hours=24 * batch) for n in range(10 * batch, 10 * batch + 10)]
+        return [response(10 * batch + n, "videos", "UC1", [{"id": "v"}], hours=24 * batch) for n in range(10)]
 
     folders = (f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/progress")
     run = partial(feeds.ingest_videos, spark, *folders, files_per_batch=1, remember_for="1 millisecond")
@@ -102,7 +102,8 @@ def test_a_page_that_lands_alone_changes_only_its_own_creator(spark, tmp_path):
         items = [{"contentDetails": {"videoId": video}} for video in video_ids]
         return response(response_id, "playlist_items", playlist, items, hours)
 
-    lines = [{"file_path": "a.csv", "line_no": n, "line": line} for n, line in enumerate(["channelId", "UC0", "UC1"], 1)]
+    roster = ["channelId", "UC0", "UC1"]
+    lines = [{"file_path": "a.csv", "line_no": number, "line": line} for number, line in enumerate(roster, 1)]
     roster_path = f"{write_tables(tmp_path / 'data', roster_lines=lines)}/roster_lines.parquet"
     first = []
     for n in range(3):

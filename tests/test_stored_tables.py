@@ -50,7 +50,7 @@ def test_appends_keep_the_buckets_and_a_crowded_channel_stays_spread(spark, odd_
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
-def test_the_feature_job_reports_what_the_queries_do_without_a_second_scan(spark, tmp_path, monkeypatch, request, tables):
+def test_the_feature_job_reports_like_the_queries_without_a_second_scan(spark, tmp_path, monkeypatch, request, tables):
     read, paths_read = DataFrameReader.parquet, []
 
     def watched_read(reader, *paths):
