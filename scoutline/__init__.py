@@ -5,4 +5,4 @@ and returns its result as a DataFrame. A job that writes also takes an ``output_
 writes to a new folder under ``spark.scoutline.results.dir``.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"
