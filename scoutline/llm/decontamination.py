@@ -41,9 +41,9 @@ MATCHES_TYPE = "array<struct<item_id: long, similarity: double>>"
 
 BLOCK_WORDS = 500_000
 # Texts are laid end to end and fingerprinted in stretches, so that short and long ones cost the same per word.
-# A stretch's running sums are read once per span, so they should stay in the cache: 64 bytes a position.
+# A stretch's running sums take 64 bytes a position. In shorter stretches, the calls cost more than the cache saves.
 TEXTS_AT_ONCE = 256
-POSITIONS_AT_ONCE = 16_384
+POSITIONS_AT_ONCE = 65_536
 # A key of the index is a block's number followed by its 16 bits.
 BLOCK_OFFSETS = np.arange(4) << 16
 
@@ -52,27 +52,25 @@ BLOCK_OFFSETS = np.arange(4) << 16
 class HammingIndex:
     """The items of one span, with their ``lengths`` in words and the ``totals`` of their shingles' weights.
 
-    With ``slot = slots[key]``, a key's ``counts[slot]`` items are in ``owners`` from ``starts[slot]`` on. Bit b of
-    ``marks[value]`` says whether block b has a key with that value, which rules out most windows at once.
+    An entry files an item, its owner, under a key. The entries are sorted by key, and ``has_next`` tells which are
+    followed by another with the same. Bit b of ``marks[value]`` says whether block b has a key with that value, which
+    rules out most windows at once.
     """
 
     items: Sequence[Row]
     lengths: np.ndarray
     totals: np.ndarray
-    fingerprints: np.ndarray
     max_distance: int
     marks: np.ndarray
     keys: np.ndarray
-    starts: np.ndarray
-    counts: np.ndarray
     owners: np.ndarray
+    fingerprints: np.ndarray
+    has_next: np.ndarray
 
     @cached_property
-    def slots(self) -> np.ndarray:
-        """Made where it is used, since it is far larger than the keys that it is made from."""
-        slots = np.zeros(4 << 16, np.min_scalar_type(len(self.keys)))
-        slots[self.keys] = np.arange(len(self.keys))
-        return slots
+    def first_entries(self) -> np.ndarray:
+        """Each key's first entry. Made where it is used, since for few items it is far larger than the entries."""
+        return self.keys.searchsorted(np.arange(4 << 16)).astype(np.min_scalar_type(len(self.keys)))
 
 
 def shingles_of(words: Sequence[str]) -> Counter[str]:
@@ -126,34 +124,34 @@ def build_index(items: Sequence[Row], fingerprints: np.ndarray, max_distance: in
     values = np.arange(2**16)
     flips = values[np.bitwise_count(values) <= max_distance // 4]
     entries = (fingerprints.view(np.uint16).reshape(-1, 4) + BLOCK_OFFSETS)[:, :, None] ^ flips
-    keys, counts = np.unique(entries, return_counts=True)
+    order = np.argsort(entries, axis=None)
+    keys, owners = entries.ravel()[order].astype(np.int32), (order // entries[0].size).astype(np.int32)
     marks = np.zeros(2**16, np.uint8)
     np.bitwise_or.at(marks, keys & 0xFFFF, (1 << (keys >> 16)).astype(np.uint8))
-    owners = np.argsort(entries, axis=None) // entries[0].size
     lengths, totals = np.array([len(item.words) for item in items]), np.array(list(map(total_weight, items)))
-    table = [column.astype(np.int32) for column in (keys, counts.cumsum() - counts, counts, owners)]
-    return HammingIndex(items, lengths, totals, fingerprints, max_distance, marks, *table)
+    has_next = np.append(keys[1:] == keys[:-1], False)
+    return HammingIndex(items, lengths, totals, max_distance, marks, keys, owners, fingerprints[owners], has_next)
 
 
 def search_index(index: HammingIndex, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all fingerprints and items that are within the index's radius. A pair can come more than once."""
     blocks = fingerprints.view(np.uint16)
-    # A fingerprint's four marks are read as one number, and the mask picks bit b of byte b.
-    marks = index.marks.take(blocks, mode="wrap").view("<u4") & 0x08040201
-    hits = np.flatnonzero(marks.view(np.uint8) != 0)
-    found = index.slots.take(blocks[hits] + ((hits & 3) << 16))
-    places, starts, counts = hits >> 2, index.starts.take(found), index.counts.take(found)
-
-    # Most keys have one item, so the keys' first items are tried together, then their second ones, and so on.
-    near_places, near_owners = [places[:0]], [index.owners[:0]]
+    # Arrow gathers by 16-bit places without widening them first. A fingerprint's four marks are then read as one
+    # number, and the mask picks bit b of byte b.
+    marks = pc.take(pa.array(index.marks), pa.array(blocks), boundscheck=False).to_numpy().view("<u4") & 0x08040201
+    hits = (marks.view(np.uint8) != 0).nonzero()[0]
+    entries = index.first_entries.take((hits & 3) << 16 | blocks.take(hits)).astype(np.intp)
+    places = hits >> 2
+
+    # Most keys have one entry, so the keys' first entries are tried together, then their second ones, and so on.
+    near_places, near_entries = [places[:0]], [entries[:0]]
     while len(places):
-        owners = index.owners.take(starts)
-        distances = np.bitwise_count(fingerprints.take(places) ^ index.fingerprints.take(owners))
-        near, more = np.flatnonzero(distances <= index.max_distance), np.flatnonzero(counts > 1)
+        distances = np.bitwise_count(fingerprints.take(places) ^ index.fingerprints.take(entries))
+        near, more = (distances <= index.max_distance).nonzero()[0], index.has_next.take(entries).nonzero()[0]
         near_places.append(places[near])
-        near_owners.append(owners[near])
-        places, starts, counts = places[more], starts[more] + 1, counts[more] - 1
-    return np.concatenate(near_places), np.concatenate(near_owners)
+        near_entries.append(entries[near])
+        places, entries = places[more], entries[more] + 1
+    return np.concatenate(near_places), index.owners[np.concatenate(near_entries)]
 
 
 def weighted_similarity(window: Sequence[str], item: Row) -> float:
