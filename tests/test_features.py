@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from scoutline.functions import large_groups
 from scoutline.operators import features, features_sql, profiling
 from scoutline.schemas import NUMERIC_FEATURES
 from tests.support import assert_same_rows, at, keyed, read_json_lines, run_sql, write_tables
@@ -81,7 +82,7 @@ def test_crowded_channels_too_many_to_broadcast_are_salted_and_never_gathered(
     spark, sample_dir, monkeypatch, set_conf, capsys
 ):
     monkeypatch.setattr(features, "CROWDED_ROWS", 3)
-    monkeypatch.setattr(features, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(large_groups, "BROADCAST_ROWS", 10)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     gather = Mock(wraps=features.measure_small_channels)
     monkeypatch.setattr(features, "measure_small_channels", gather)
