@@ -3,11 +3,15 @@
 Generous patterns propose candidates. Most of those are harmless: checksums, identifiers and placeholders. A
 forest trained on reviewed findings tells them apart by the candidate's length, the transitions between its
 characters, how much of it dictionary words cover, the path of its document, and the words beside it.
+Besides a short list of programming words, the dictionary is the corpus's own, and is saved with the forest.
 """
 
+from collections.abc import Collection
+from itertools import groupby
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +21,9 @@ from scoutline.storage import ensure_checkpoint_dir
 SECRET_FROM_SCORE = 0.5
 # The characters on either side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 40
+DICTIONARY_WORDS = 10_000
+# Shorter words would also cover random letters.
+PLAIN_WORD = r"(?<![\p{L}\w])[a-z]{4,19}+(?![\p{L}\w])"
 
 CREDENTIAL_WORD = r"(?i:password|passwd|pwd|passphrase|secret|token|key|credentials?|auth)"
 CANDIDATE = "|".join(
@@ -58,7 +65,8 @@ def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFr
 
     Returns ``doc_id``, ``path``, ``start`` (in code points, from 0), ``candidate``, and the text ``before`` and
     ``after`` it. Null and empty texts have no candidates, a null id or path stays null, repeated rows count
-    once, and other columns are ignored.
+    once, and other columns are ignored. An empty table gives an empty one. A task holds one text and its pieces at
+    a time, in about five times its size.
     """
     # Spark reports no positions for matches. They follow from the lengths of the matches and the gaps between them.
     gaps = F.split("text", CANDIDATE)
@@ -98,6 +106,38 @@ def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFr
     ).where(F.col("after").isNotNull())
 
 
+def corpus_dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``size`` lower-case words that stand alone in the most texts, with ties in alphabetical order.
+
+    All texts are counted whole, repeated rows too. A word of only one text may be a password, and is left out.
+    Null and empty texts have no words, and an empty table gives an empty list.
+    """
+    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PLAIN_WORD), 0))).alias("word")
+    counts = documents.select(words).groupBy("word").count().where(F.col("count") > 1)
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+
+
+def _longest_of(words: Collection[str]) -> str:
+    """A pattern for the longest of some words. It branches letter by letter, so more words hardly slow it down."""
+    by_letter = groupby(sorted(filter(None, words)), lambda word: word[0])
+    branches = "|".join(letter + _longest_of([word[1:] for word in same]) for letter, same in by_letter)
+    if "|" not in branches and "" not in words:
+        return branches
+    return f"(?:{branches}){'?' if '' in words else ''}" if branches else ""
+
+
+def coverage_stage(dictionary: Collection[str]) -> SQLTransformer:
+    """A stage that adds ``corpus_coverage``: the share of a ``candidate`` that words cover, longest first.
+
+    Case is ignored, and so are words with anything but the letters A to Z. A null or empty candidate has 0.
+    """
+    pattern = _longest_of({word.lower() for word in dictionary if word.isascii() and word.isalpha()})
+    candidate = "lower(coalesce(candidate, ''))"
+    covered = f"length({candidate}) - length(regexp_replace({candidate}, '{pattern}', ''))"
+    share = f"({covered}) / greatest(length({candidate}), 1)"
+    return SQLTransformer(statement=f"SELECT *, {share} AS corpus_coverage FROM __THIS__")
+
+
 def candidate_features() -> dict[str, Column]:
     """The forest's inputs by name, from ``candidate``, ``path``, ``before`` and ``after``. Nulls count as empty."""
     candidate, path = F.coalesce("candidate", F.lit("")), F.lower(F.coalesce("path", F.lit("")))
@@ -117,6 +157,9 @@ def candidate_features() -> dict[str, Column]:
     features = {"length": length, "dictionary_coverage": 1 - F.length(uncovered) / length}
     for name, pattern in transitions.items():
         features[name] = F.regexp_count(candidate, F.lit(pattern)) / length
+    features["is_call"] = candidate.rlike(r"\A[A-Za-z_][\w.]*+[(\[]")
+    features["is_in_url_path"] = before.rlike(r"://[^\s:?]*$")
+    features["follows_colon"] = before.rlike(r"[a-z]: +$")
     for name, words in PATH_WORDS.items():
         features[name] = path.rlike(f"(?<![a-z])(?:{words})(?![a-z])")
     for name, words in NEIGHBOUR_WORDS.items():
@@ -126,11 +169,14 @@ def candidate_features() -> dict[str, Column]:
     return {name: value.cast("double") for name, value in features.items()}
 
 
-def train_forest(findings: DataFrame, max_findings: int = 20_000, trees: int = 40) -> PipelineModel | None:
+def train_forest(
+    findings: DataFrame, max_findings: int = 20_000, trees: int = 40, dictionary: Collection[str] = ()
+) -> PipelineModel | None:
     """Fit the forest on reviewed candidates: the columns of ``find_candidates``, and ``is_secret``.
 
     Findings without a verdict are ignored. Of the distinct others, at most ``max_findings`` are used, chosen by a
-    hash. Unless both verdicts occur there is nothing to learn, and the result is None.
+    hash. Unless both verdicts occur there is nothing to learn, and the result is None. The ``dictionary``, as
+    from ``corpus_dictionary``, becomes the model's first stage, so every scan uses the words that it was trained with.
     """
     ensure_checkpoint_dir(findings.sparkSession)
     columns, features = ["candidate", "path", "before", "after", "is_secret"], candidate_features()
@@ -141,14 +187,14 @@ def train_forest(findings: DataFrame, max_findings: int = 20_000, trees: int = 4
         .orderBy(F.xxhash64(*columns))
         .limit(max_findings)
         .withColumns(features)
-        .select(F.col("is_secret").cast("double").alias("label"), *features)
+        .select(F.col("is_secret").cast("double").alias("label"), "candidate", *features)
         .checkpoint()
     )
     if examples.select("label").distinct().count() < 2:
         return None
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembler = VectorAssembler(inputCols=[*features, "corpus_coverage"], outputCol="features")
     learner = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.5", seed=42)
-    return Pipeline(stages=[assembler, learner]).fit(examples)
+    return Pipeline(stages=[coverage_stage(dictionary), assembler, learner]).fit(examples)
 
 
 def scan_for_secrets(documents: DataFrame, forest: PipelineModel | None, path_column: str = "source") -> DataFrame:
@@ -179,5 +225,5 @@ def scan_for_secrets(documents: DataFrame, forest: PipelineModel | None, path_co
 def confirmed_secrets(spark: SparkSession, data_dir: str, findings_path: str) -> DataFrame:
     """Train on the reviewed findings at ``findings_path``, and list the secrets in all documents."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    forest = train_forest(spark.read.parquet(findings_path))
+    forest = train_forest(spark.read.parquet(findings_path), dictionary=corpus_dictionary(documents))
     return scan_for_secrets(documents, forest).where(F.col("is_secret")).drop("is_secret")
