@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,5 +14,5 @@ def run_side_by_side(spark: SparkSession, tasks: Sequence[Callable], at_once: in
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(at_once or len(tasks)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]

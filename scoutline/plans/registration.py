@@ -33,7 +33,15 @@ from scoutline.sources.responses import (
     registration_videos,
     responses_about,
 )
-from scoutline.storage import append_files, ensure_checkpoint_dir, exists, new_folder, new_results_folder, write_file
+from scoutline.storage import (
+    append_files,
+    checkpointed,
+    ensure_checkpoint_dir,
+    exists,
+    new_folder,
+    new_results_folder,
+    write_file,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -129,14 +137,12 @@ def requested_channels(requests: DataFrame) -> DataFrame:
 
     The ``salts`` of all its requests let a popular channel be joined back to them in many tasks.
     """
-    ensure_checkpoint_dir(requests.sparkSession)
     earliest = F.min(F.struct("requested_at", "request_id", "niche"))
-    return (
+    return checkpointed(
         requests.where(F.isnotnull("channel_id"))
         .groupBy("channel_id")
         .agg(earliest.alias("earliest"), F.collect_set("salt").alias("salts"))
         .select("channel_id", "earliest.request_id", "earliest.niche", "salts")
-        .checkpoint()
     )
 
 
@@ -148,12 +154,11 @@ def describe_channels(wanted: DataFrame, responses: DataFrame, known_ids: DataFr
         responses = responses_about(responses, wanted.select(F.col("channel_id").alias("request_key")))
         known_ids = known_ids.join(F.broadcast(wanted.select("channel_id")), "channel_id", "left_semi")
     known = known_ids.distinct().withColumn("is_known", F.lit(True))
-    return (
+    return checkpointed(
         registration_channels(responses)
         .join(wanted, "channel_id")
         .join(known, "channel_id", "left")
         .select(*REGISTERED_CHANNEL_COLUMNS, "request_id", "salts", F.isnull("is_known").alias("is_new"))
-        .checkpoint()
     )
 
 
@@ -234,14 +239,13 @@ def store_new_creators(
     With ``build_index``, one is built where there is none.
     """
     spark, journal_path = requests.sparkSession, f"{tables_dir}/{JOURNAL}"
-    ensure_checkpoint_dir(spark)
     for table, schema in STORED_TABLES.items():
         if not exists(spark, f"{tables_dir}/{table}.parquet"):
             spark.range(0).to(schema).write.parquet(f"{tables_dir}/{table}.parquet")
 
     registered = spark.range(0).to(REGISTRATION_LOG)
     if exists(spark, f"{journal_path}/_WHOLE") and not exists(spark, f"{journal_path}/_APPLIED"):
-        stopped = spark.read.parquet(journal_path).checkpoint()
+        stopped = checkpointed(spark.read.parquet(journal_path))
         logger.info("Finishing the registrations of a stopped run")
         apply_journal(stopped, tables_dir, is_restart=True)
         registered = stopped.to(REGISTRATION_LOG)
@@ -255,7 +259,7 @@ def store_new_creators(
     known_ids = index.ids_beside(wanted) if index else stored_ids(spark, tables_dir)
     lookups = [
         lambda: describe_channels(wanted, responses, known_ids),
-        lambda: videos_of(wanted, responses).checkpoint(),
+        lambda: checkpointed(videos_of(wanted, responses)),
     ]
     found, videos = run_side_by_side(spark, lookups)
     new_channels = found.where(F.col("is_new"))

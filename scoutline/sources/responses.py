@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.large_groups import SALTS, salted_join
 from scoutline.functions.parsing import day_of, parse_time
 from scoutline.schemas import API_RESPONSES, VIDEOS
-from scoutline.storage import ensure_checkpoint_dir, new_folder, new_results_folder
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, intermediate_table, new_results_folder
 
 # What the stored tables keep of a description (in characters), of a tag list and of a channel's uploads.
 CHANNEL_DESCRIPTION_LENGTH = 500
@@ -438,9 +438,8 @@ def _follow_by_doubling(pages: DataFrame, last_position: float) -> DataFrame:
     Jumping from every reached page doubles the known part of a chain, and joining the jumps with
     themselves doubles the stride. A loop only leads to pages that were reached by a shorter way.
     """
-    spark, key = pages.sparkSession, ["playlist_id", "page_token"]
-    folder = new_folder(spark, "playlists")
-    pages = pages.select(*key, "page.*").checkpoint()
+    key = ["playlist_id", "page_token"]
+    pages = checkpointed(pages.select(*key, "page.*"))
     reached = pages.where(F.col("page_token") == "").select(*key, F.lit(1).alias("page_no"), F.lit(0).alias("before"))
     jumps = pages.where(F.isnotnull("next_token")).select(
         *key, F.col("next_token").alias("target"), F.size("video_ids").cast("long").alias("items")
@@ -457,16 +456,11 @@ def _follow_by_doubling(pages: DataFrame, last_position: float) -> DataFrame:
             (F.col("before") + F.col("items")).alias("before"),
         )
         shortest = [F.min("page_no").alias("page_no"), F.min("before").alias("before")]
-        reached = reached.unionByName(landed).groupBy(key).agg(*shortest)
+        reached = intermediate_table(reached.unionByName(landed).groupBy(key).agg(*shortest), "reached-pages")
         stride *= 2
-        reached.write.parquet(f"{folder}/reached-{stride}")
-        reached = spark.read.schema(reached.schema).parquet(f"{folder}/reached-{stride}")
         if reached.where((F.col("page_no") == stride) & (F.col("before") < last_position)).isEmpty():
             break
-
-        jumps = _double_jumps(jumps)
-        jumps.write.parquet(f"{folder}/jumps-{stride}")
-        jumps = spark.read.schema(jumps.schema).parquet(f"{folder}/jumps-{stride}")
+        jumps = intermediate_table(_double_jumps(jumps), "page-jumps")
 
     return (
         reached.join(pages, key)

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ RESULTS_SETTING = "spark.scoutline.results.dir"
 # Giving this option a new number each time gives every append a staging folder of its own.
 STAGING_NUMBER = "mapreduce.job.application.attempt.id"
 
+# The folders that have been made inside the innermost ``removing_intermediates`` block.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -59,6 +63,40 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows as a checkpoint on shared storage, which an enclosing ``removing_intermediates`` block removes."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    stored = rows.checkpoint()
+    if (made := _intermediates.get(None)) is not None:
+        # Only the JVM's side of a DataFrame knows where its checkpoint went.
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+def intermediate_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, of which Spark knows the true size."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    _intermediates.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def removing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what ``checkpointed`` and ``intermediate_table`` have stored inside the block.
+
+    Nothing that was computed from those may be read afterwards. What other jobs store meanwhile is left alone.
+    """
+    made = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            remove_folder(spark, folder)
+
+
 def new_results_folder(spark: SparkSession, purpose: str) -> str:
     """An unused folder for the results of a job that was given no ``output_dir``.
 

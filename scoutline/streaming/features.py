@@ -31,7 +31,7 @@ from scoutline.sources.responses import (
     video_observations,
 )
 from scoutline.sources.rosters import listed_channels, parse_lines, read_roster
-from scoutline.storage import ensure_checkpoint_dir, exists, read_file, write_file
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, exists, read_file, write_file
 from scoutline.streaming import feeds
 from scoutline.streaming.landing import quarantine, read_landed_responses
 
@@ -112,17 +112,16 @@ def touched_creators(new_facts: DataFrame, facts: DataFrame, roster: DataFrame,
     playlists = new_facts.where(kind == "page").select("key").distinct()
     owners = facts_about(facts, playlists, buckets).where(kind == "owner").select(F.col("item").alias("key"))
     touched = new_facts.where(kind != "page").select("key").unionByName(owners).distinct()
-    return roster.withColumnRenamed("channel_id", "key").join(touched, "key", "left_semi").checkpoint()
+    return checkpointed(roster.withColumnRenamed("channel_id", "key").join(touched, "key", "left_semi"))
 
 
 def features_from_facts(creators: DataFrame, facts: DataFrame, buckets: int, as_of: datetime) -> DataFrame:
     """The catalog rows of those ``touched_creators`` that a channel response has described by now."""
     kind, own_facts = F.col("kind"), facts_about(facts, creators, buckets)
-    channels = (
+    channels = checkpointed(
         newest_facts(own_facts.where(kind == "channel"))
         .join(creators, "key")
         .select(F.col("key").alias("channel_id"), "channel.*", "niche")
-        .checkpoint()
     )
     videos = newest_facts(own_facts.where(kind == "video")).select(
         F.col("key").alias("channel_id"), F.col("item").alias("video_id"), "video.*"
@@ -163,21 +162,21 @@ def maintain_features(
     roster = listed_channels(parse_lines(*read_roster(spark, roster_path))).select("channel_id", "niche").checkpoint()
 
     def update_features(arrivals: DataFrame, batch_id: int) -> None:
-        new_facts = facts_of(arrivals).checkpoint()
+        new_facts = checkpointed(facts_of(arrivals))
         facts = store_facts(new_facts, batch_id, facts_dir, buckets)
         creators = touched_creators(new_facts, facts, roster, buckets)
         feeds.upsert_channel_rows(features_from_facts(creators, facts, buckets, as_of), batch_id, table_dir)
 
     def update(arrivals: DataFrame, batch_id: int) -> None:
         # The files are parsed once, however many steps read their records.
-        arrivals = arrivals.checkpoint()
+        arrivals = checkpointed(arrivals)
         set_aside = partial(quarantine, arrivals, f"{output_dir}/quarantine")
         run_side_by_side(arrivals.sparkSession, [set_aside, partial(update_features, arrivals, batch_id)])
 
     for folder in (facts_dir, table_dir):
         update = feeds.with_retention(update, folder, feeds.WHOLE_TABLE_EVERY, retained_batches)
     landed = read_landed_responses(spark, landing_dir, landed_format, files_per_batch)
-    return feeds.start_stream(landed.writeStream.foreachBatch(update), spark, f"{output_dir}/progress", trigger)
+    return feeds.start_stream(feeds.batch_writer(landed, update), spark, f"{output_dir}/progress", trigger)
 
 
 def current_features(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ No row is ever dropped for being late. A stream's state is one entry per channel
 recently, and is kept in RocksDB unless the session names a state store.
 
 A stream that stores a folder per batch keeps ``retained_batches`` superseded ones, for readers that are still
-at work, and removes older ones. It removes only folders that it wrote itself since it was started.
+at work, and removes older ones. A batch's intermediate results are removed as soon as it ends. A stream removes
+only folders that it wrote itself since it was started.
 """
 
 from collections import deque
@@ -32,7 +33,16 @@ from scoutline.plans.registration import resolve_requests, store_new_creators
 from scoutline.plans.serving import servable_creators, shortlist_creators
 from scoutline.schemas import API_RESPONSES, CAMPAIGNS, CREATOR_CATALOG, REGISTRATION_LOG, REGISTRATIONS, VIDEOS
 from scoutline.sources.responses import bucket_of, latest_channels, newest_observations, video_observations
-from scoutline.storage import append_files, default_settings, ensure_checkpoint_dir, exists, list_folder, remove_folder
+from scoutline.storage import (
+    append_files,
+    checkpointed,
+    default_settings,
+    ensure_checkpoint_dir,
+    exists,
+    list_folder,
+    remove_folder,
+    removing_intermediates,
+)
 from scoutline.streaming.landing import append_once, quarantine, read_landed_responses
 
 UNTIL_CAUGHT_UP = MappingProxyType({"availableNow": True})
@@ -61,6 +71,16 @@ def start_stream(writer: DataStreamWriter, spark: SparkSession, progress_dir: st
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
+def batch_writer(rows: DataFrame, store_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that stores each batch by a function, and leaves nothing of the batch in the checkpoint folder."""
+
+    def store_and_tidy(arrivals: DataFrame, batch_id: int) -> None:
+        with removing_intermediates(arrivals.sparkSession):
+            store_batch(arrivals, batch_id)
+
+    return rows.writeStream.foreachBatch(store_and_tidy)
+
+
 # Tables that batches update
 
 
@@ -125,7 +145,7 @@ def upsert_channel_rows(changed: DataFrame, batch_id: int, table_dir: str) -> No
 def _upserting(rows: DataFrame, table_dir: str, retained_batches: int) -> DataStreamWriter:
     upsert = partial(upsert_channel_rows, table_dir=table_dir)
     store = with_retention(upsert, table_dir, WHOLE_TABLE_EVERY, retained_batches)
-    return rows.writeStream.outputMode("update").foreachBatch(store)
+    return batch_writer(rows, store).outputMode("update")
 
 
 def current_channel_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -201,18 +221,18 @@ def ingest_videos(
 
     def append_items(arrivals: DataFrame) -> None:
         items = video_observations(arrivals).withColumn("fetched_on", day_of(F.col("collected_at")))
-        append_once(items.checkpoint(), table_dir, ["response_id", "item_no"])
+        append_once(checkpointed(items), table_dir, ["response_id", "item_no"])
 
     def append(arrivals: DataFrame, _: int) -> None:
         if quarantine_dir is None:
             append_items(arrivals)
         else:
             # Reading the batch updates the stream's state, so it is read only once.
-            arrivals = arrivals.checkpoint()
+            arrivals = checkpointed(arrivals)
             steps = [partial(append_items, arrivals), partial(quarantine, arrivals, quarantine_dir)]
             run_side_by_side(arrivals.sparkSession, steps)
 
-    return start_stream(unseen.writeStream.foreachBatch(append), spark, progress_dir, trigger)
+    return start_stream(batch_writer(unseen, append), spark, progress_dir, trigger)
 
 
 def stored_observations(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -252,7 +272,7 @@ def file_responses_by_key(
         if quarantine_dir:
             quarantine(arrivals, quarantine_dir)
 
-    return start_stream(landed.writeStream.foreachBatch(append), spark, progress_dir, trigger)
+    return start_stream(batch_writer(landed, append), spark, progress_dir, trigger)
 
 
 def track_engagement(
@@ -316,7 +336,7 @@ def maintain_shortlists(
         lists.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     timed = creators.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-    writer = timed.writeStream.foreachBatch(with_retention(update_lists, table_dir, 1, retained_batches))
+    writer = batch_writer(timed, with_retention(update_lists, table_dir, 1, retained_batches))
     return start_stream(writer, spark, progress_dir, trigger)
 
 
@@ -351,7 +371,7 @@ def register_arrivals(
         resolved = resolve_requests(arrivals, responses)
         store_new_creators(resolved, responses, models, tables_dir, as_of, build_index=True)
 
-    return start_stream(requests.writeStream.foreachBatch(register), spark, progress_dir, trigger)
+    return start_stream(batch_writer(requests, register), spark, progress_dir, trigger)
 
 
 def registered_creators(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from scoutline.functions.large_groups import BROADCAST_ROWS
 from scoutline.functions.parsing import day_of
 from scoutline.schemas import API_RESPONSES
 from scoutline.sources.responses import FAILURES, with_outcome
-from scoutline.storage import append_files, list_folder
+from scoutline.storage import append_files, checkpointed, list_folder
 
 LANDED_FORMATS = ("parquet", "json")
 
@@ -92,7 +92,7 @@ def quarantine(arrivals: DataFrame, quarantine_dir: str) -> None:
         .agg(F.min(entry).alias("entry"))
         .select("record_id", "entry.*")
     )
-    append_once(entries.checkpoint(), quarantine_dir, ["record_id"])
+    append_once(checkpointed(entries), quarantine_dir, ["record_id"])
 
 
 def quarantined_records(spark: SparkSession, quarantine_dir: str) -> DataFrame:

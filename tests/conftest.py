@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -62,6 +63,18 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def leftovers(spark):
+    """A function that lists the checkpoints and tables which the shared folder has gained during the test."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def folders() -> set[Path]:
+        return {*shared.glob("*/rdd-*"), *(marker.parent for marker in shared.glob("*/_SUCCESS"))}
+
+    before = folders()
+    return lambda: folders() - before
+
+
 @pytest.fixture
 def stop_at_write(monkeypatch):
     """Make the next Parquet write to a path with a given ending fail, and record the paths that are written."""

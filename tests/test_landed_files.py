@@ -97,7 +97,7 @@ def test_features_end_as_the_batch_jobs_after_a_stop_and_a_replay(spark, odd_dir
     assert dict(aside.groupBy("reason").count().collect()) == failures_by_reason(odd_dir) | {"damaged": 3}
 
 
-def test_a_page_that_lands_alone_changes_only_its_own_creator(spark, tmp_path):
+def test_a_page_that_lands_alone_changes_only_its_own_creator(spark, tmp_path, leftovers):
     def page(response_id: int, playlist: str, video_ids: str, hours: int) -> dict:
         items = [{"contentDetails": {"videoId": video}} for video in video_ids]
         return response(response_id, "playlist_items", playlist, items, hours)
@@ -123,3 +123,5 @@ def test_a_page_that_lands_alone_changes_only_its_own_creator(spark, tmp_path):
     counts = ["channel_id", "videos_collected"]
     assert spark.read.parquet(f"{tmp_path}/out/features/batch_id=1").select(counts).collect() == [("UC1", 1)]
     assert dict(features.current_features(spark, f"{tmp_path}/out").select(counts).collect()) == {"UC0": 3, "UC1": 1}
+    # Only the roster outlives a batch.
+    assert len(leftovers()) == 1

@@ -1,14 +1,23 @@
 """The command line, and where jobs put their intermediate data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 
 from scoutline import __main__ as command_line
+from scoutline.functions.concurrency import run_side_by_side
 from scoutline.operators.features_sql import ENGAGEMENT_TOTALS
 from scoutline.plans.serving import campaign_candidates
-from scoutline.storage import ensure_checkpoint_dir, new_folder, new_results_folder
+from scoutline.storage import (
+    checkpointed,
+    ensure_checkpoint_dir,
+    intermediate_table,
+    new_folder,
+    new_results_folder,
+    removing_intermediates,
+)
 from scoutline.streaming.feeds import current_channel_rows
 from tests.support import assert_same_rows, run_sql
 
@@ -57,6 +66,19 @@ def test_new_folders_lie_in_the_shared_folder(spark):
     assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
 
 
+def test_a_block_removes_its_own_intermediates_even_if_it_fails_and_no_others(spark, leftovers):
+    rows = spark.range(5)
+    earlier = checkpointed(rows)
+    with pytest.raises(InterruptedError), removing_intermediates(spark), ThreadPoolExecutor() as other_job:
+        run_side_by_side(spark, [lambda: checkpointed(rows.limit(0)), lambda: intermediate_table(rows, "trial")])
+        meanwhile = other_job.submit(checkpointed, rows).result()
+        assert len(leftovers()) == 4
+        raise InterruptedError
+
+    assert len(leftovers()) == 2
+    assert earlier.count() == meanwhile.count() == 5
+
+
 def test_results_have_a_place_of_their_own(spark, set_conf):
     set_conf("spark.scoutline.results.dir", "/lasting/")
     assert new_results_folder(spark, "training").startswith("/lasting/training-")

@@ -191,8 +191,7 @@ def test_a_long_chain_that_loops_is_followed_once(spark, tmp_path, pages):
     assert sorted(responses.follow_playlists(table, last_position=30).collect()) == numbered[:30]
 
 
-def test_uploads_follow_a_long_playlist_only_as_far_as_needed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(responses, "new_folder", lambda *_: f"{tmp_path}/passes")
+def test_uploads_follow_a_long_playlist_only_as_far_as_needed(spark, tmp_path, leftovers):
     landed = [
         response(-1, "channels", "UC1", [{"contentDetails": {"relatedPlaylists": {"uploads": "UU1"}}}]),
         response(-2, "videos", "UC1", [{"id": f"v{number}"} for number in range(9)]),
@@ -204,7 +203,7 @@ def test_uploads_follow_a_long_playlist_only_as_far_as_needed(spark, tmp_path, m
     uploads = responses.resolve_uploads(spark, write_tables(tmp_path, api_responses=landed), per_channel=3)
 
     assert dict(uploads.select("position", "video_id").collect()) == {1: "v0", 2: "v1", 3: "v2"}
-    assert len(list(tmp_path.glob("passes/reached-*"))) == 2
+    assert sum(folder.name.startswith("reached-pages") for folder in leftovers()) == 2
 
 
 # CSV

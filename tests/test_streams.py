@@ -44,9 +44,10 @@ def test_channels_end_as_their_newest_valid_response(spark, odd_dir, tmp_path):
     assert_same_rows(feeds.current_channel_rows(spark, f"{tmp_path}/table"), run_sql(FLATTEN_CHANNELS, odd_dir))
 
 
-def test_every_video_observation_is_stored_once(spark, odd_dir, tmp_path):
+def test_every_video_observation_is_stored_once(spark, odd_dir, tmp_path, leftovers):
     feed_with_a_restart(partial(feeds.ingest_videos, spark), tmp_path, "api_responses")
     assert_same_rows(feeds.stored_observations(spark, f"{tmp_path}/table"), run_sql(VIDEO_OBSERVATIONS, odd_dir))
+    assert not leftovers()
 
 
 @pytest.mark.parametrize("whole_table_every", [2, 3])
@@ -95,7 +96,7 @@ def test_state_is_in_rocksdb_and_a_run_retires_only_its_own_superseded_batches(s
     assert_same_rows(feeds.current_channel_rows(spark, f"{tmp_path}/table"), run_sql(ENGAGEMENT_TOTALS, odd_dir))
 
 
-def test_registrations_survive_a_stop_and_refuse_later_requests(spark, odd_dir, tmp_path, stop_at_write):
+def test_registrations_survive_a_stop_and_refuse_later_requests(spark, odd_dir, tmp_path, stop_at_write, leftovers):
     tables_dir = str(shutil.copytree(odd_dir, tmp_path / "tables"))
     requests = sorted(odd_tables()["registrations"], key=lambda row: (row["requested_at"], row["request_id"]))
     folders = (f"{tmp_path}/landing", tables_dir, f"{tmp_path}/progress")
@@ -114,6 +115,7 @@ def test_registrations_survive_a_stop_and_refuse_later_requests(spark, odd_dir,
         FROM ({REGISTER_CREATORS}) JOIN ({ONBOARDING_FEATURES}) USING (channel_id) WHERE status = 'registered'"""
     assert_same_rows(feeds.registered_creators(spark, tables_dir), run_sql(expected, odd_dir))
     assert_each_creator_is_stored_once(spark, tables_dir, odd_dir)
+    assert not leftovers()
 
 
 def test_a_batch_of_requests_reads_only_its_own_partitions_of_the_id_index(spark, odd_dir, tmp_path, monkeypatch):
