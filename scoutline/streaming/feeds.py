@@ -302,6 +302,17 @@ def track_engagement(
 # Streams of creators and requests
 
 
+def _weakened_campaigns(previous: DataFrame, newcomers: DataFrame, their_lists: DataFrame) -> DataFrame:
+    """The campaigns with a listed creator that has landed again, and isn't offered to them with as good a score."""
+    offered = their_lists.select("campaign_id", "channel_id", F.col("match_score").alias("new_score"))
+    return (
+        previous.join(newcomers, "channel_id", "left_semi")
+        .join(offered, ["campaign_id", "channel_id"], "left")
+        .where(F.isnull("new_score") | (F.col("new_score") < F.col("match_score")))
+        .select("campaign_id")
+    )
+
+
 def maintain_shortlists(
     spark: SparkSession,
     landing_dir: str,
@@ -313,31 +324,44 @@ def maintain_shortlists(
     trigger: Mapping = UNTIL_CAUGHT_UP,
     retained_batches: int = RETAINED_BATCHES,
 ) -> StreamingQuery:
-    """Keep every campaign's shortlist while new creators land. See ``current_shortlists``.
+    """Keep every campaign's shortlist while creators land. See ``current_shortlists``.
 
-    The previous lists are all the state there is. A creator that lands again is listed once, by its newest row;
-    if that row is weaker, creators which the earlier one pushed off a list return only when they land again too.
+    The lists always equal ``recommend_creators`` over each creator's newest row. A batch merges the best of its own
+    creators into the previous lists. Only if a listed creator lands again, and scores less or no longer suits, can
+    someone return who was pushed off earlier; that campaign's list is then drawn anew from all creators so far,
+    which are kept in the folder ``creators`` of ``table_dir``.
     """
     creators = spark.readStream.load(landing_dir, "parquet", CREATOR_CATALOG, maxFilesPerTrigger=files_per_batch)
     campaigns = spark.read.schema(CAMPAIGNS).parquet(campaigns_path)
     models = load_models(spark, models_dir, ["match"])
     best_first = Window.partitionBy("campaign_id").orderBy(F.desc("match_score"), "channel_id")
+    creators_dir = f"{table_dir}/creators"
+
+    def lists_of(candidates: DataFrame, wanted: DataFrame) -> DataFrame:
+        lists = shortlist_creators(servable_creators(candidates), wanted, models)
+        return lists.select("campaign_id", "rank", "channel_id", "match_score", "top_n")
 
     def update_lists(arrivals: DataFrame, batch_id: int) -> None:
         newest = F.max_by(F.struct(*CREATOR_CATALOG.names), F.struct("landed_at", F.xxhash64(*CREATOR_CATALOG.names)))
-        newcomers = arrivals.groupBy("channel_id").agg(newest.alias("row")).select("row.*")
-        lists = shortlist_creators(servable_creators(newcomers), campaigns, models)
-        lists = lists.select("campaign_id", "rank", "channel_id", "match_score", "top_n")
+        newcomers = checkpointed(arrivals.groupBy("channel_id").agg(newest.alias("row")).select("row.*"))
+        keep = partial(upsert_channel_rows, newcomers, batch_id, creators_dir)
+        lists, _ = run_side_by_side(spark, [lambda: checkpointed(lists_of(newcomers, campaigns)), keep])
         if batch_id > 0:
             previous = spark.read.schema(lists.schema).parquet(f"{table_dir}/batch_id={batch_id - 1}")
-            unchanged = previous.join(arrivals.select("channel_id").distinct(), "channel_id", "left_anti")
+            weakened = checkpointed(_weakened_campaigns(previous, newcomers, lists))
+            unchanged = previous.join(newcomers, "channel_id", "left_anti")
             merged = lists.unionByName(unchanged).withColumn("rank", F.row_number().over(best_first))
             lists = merged.where(F.col("rank") <= F.col("top_n"))
+            if not weakened.isEmpty():
+                everyone = _newest_per_channel(rows_up_to(spark, creators_dir, batch_id))
+                redrawn = lists_of(everyone, campaigns.join(weakened, "campaign_id", "left_semi"))
+                lists = lists.join(weakened, "campaign_id", "left_anti").unionByName(redrawn)
         lists.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     timed = creators.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-    writer = batch_writer(timed, with_retention(update_lists, table_dir, 1, retained_batches))
-    return start_stream(writer, spark, progress_dir, trigger)
+    update = with_retention(update_lists, table_dir, 1, retained_batches)
+    update = with_retention(update, creators_dir, WHOLE_TABLE_EVERY, retained_batches)
+    return start_stream(batch_writer(timed, update), spark, progress_dir, trigger)
 
 
 def current_shortlists(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -81,6 +81,36 @@ def test_a_creator_that_lands_again_is_listed_once(spark, odd_dir, tmp_path):
     assert_same_rows(feeds.current_shortlists(spark, f"{tmp_path}/table"), run_sql(CAMPAIGN_SHORTLISTS, odd_dir))
 
 
+def test_creators_return_to_a_list_when_those_above_them_weaken_or_leave(
+    spark, sample_dir, tmp_path, monkeypatch, leftovers
+):
+    monkeypatch.setattr(feeds, "WHOLE_TABLE_EVERY", 2)
+    names = ("campaigns", "model_nodes", "model_codes", "creator_catalog")
+    tables = {name: run_sql(f"FROM {name}", sample_dir).to_pylist() for name in names}
+    catalog = {row["channel_id"]: row for row in tables["creator_catalog"]}
+    before = run_sql(CAMPAIGN_SHORTLISTS, sample_dir).to_pylist()
+    first, second = ({row["channel_id"] for row in before if row["rank"] == rank} for rank in (1, 2))
+    faded = dict.fromkeys(["posts_per_week", "subscriber_view_ratio", "view_consistency"], 0.0)
+    batches = [
+        tables["creator_catalog"],
+        [catalog[channel_id] | faded for channel_id in first],
+        [catalog[channel_id] | {"niche": "another"} for channel_id in second],
+    ]
+
+    folders = (f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/progress")
+    for number, rows in enumerate(batches):
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "creator_catalog", rows)
+        feeds.maintain_shortlists(spark, *folders, f"{sample_dir}/campaigns.parquet", sample_dir).awaitTermination()
+
+        catalog |= {row["channel_id"]: row for row in rows}
+        so_far = write_tables(tmp_path / f"after {number}", **tables | {"creator_catalog": list(catalog.values())})
+        lists = feeds.current_shortlists(spark, f"{tmp_path}/table")
+        assert_same_rows(lists, run_sql(CAMPAIGN_SHORTLISTS, so_far))
+
+    assert {row.channel_id for row in lists.collect()} - {row["channel_id"] for row in before}
+    assert not leftovers()
+
+
 def test_state_is_in_rocksdb_and_a_run_retires_only_its_own_superseded_batches(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(feeds, "WHOLE_TABLE_EVERY", 2)
     folders = (f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/progress")
