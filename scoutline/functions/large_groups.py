@@ -6,6 +6,7 @@ window runs inside each slice, and what it needs from the others comes from one
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,15 +25,35 @@ def broadcast_if_few(rows: DataFrame, counted: DataFrame | int | None = None) ->
     return F.broadcast(rows) if (bound if isinstance(bound, int) else bound.count()) <= BROADCAST_ROWS else rows
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], spread_by: str | Column, how: str = "inner"
+) -> DataFrame:
     """Join with a ``lookup`` that has few rows per key, when one key may hold much of ``rows``.
 
     A key's rows are spread over many tasks by their ``spread_by`` column, and its lookup rows are repeated only
     for the salts that it really has. ``rows`` is read twice.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    answers = salted.select(key, "salt").distinct().join(lookup, key)
-    return salted.join(answers, [key, "salt"], how).drop("salt")
+    answers = salted.select(*keys, "salt").distinct().join(lookup, keys)
+    return salted.join(answers, [*keys, "salt"], how).drop("salt")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table that rows are matched with by a key, one value of which may hold much of them.
+
+    It is broadcast if a count has shown that it ``is_small``, and is otherwise joined by salt.
+    """
+
+    table: DataFrame
+    key: str | list[str]
+    is_small: bool
+
+    def match(self, rows: DataFrame, spread_by: str | Column, how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        return salted_join(rows, self.table, self.key, spread_by, how)
 
 
 def join_crowded(rows: DataFrame, crowded: DataFrame, how: str = "inner", key: str = "channel_id") -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import BROADCAST_ROWS, slice_in_order, with_running_totals
+from scoutline.functions.large_groups import BROADCAST_ROWS, Lookup, slice_in_order, with_running_totals
 from scoutline.operators.scoring import MATCH_THRESHOLD
 from scoutline.schemas import BAND_NAMES, BAND_PROBABILITIES, LABELS, MODEL_NAMES, SCORE_LOG, SCORED_CLASSES
 from scoutline.storage import ensure_checkpoint_dir, new_results_folder
@@ -58,7 +58,7 @@ def class_scores(score_log: DataFrame, models: Sequence[str], keep_copies: bool
         for model in models
         for class_no, probability in zip(SCORED_CLASSES[model], probabilities[model])
     ]
-    return rows.select("run_name", F.inline(F.array(*entries))).dropna(subset=["probability", "actual"])
+    return rows.select("run_name", "channel_id", F.inline(F.array(*entries))).dropna(subset=["probability", "actual"])
 
 
 # Predicted against actual classes
@@ -321,9 +321,8 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str, max_error: float
     if crowded.isEmpty():
         return close
 
-    if crowded.count() <= BROADCAST_ROWS:
-        crowded = F.broadcast(crowded)
-    sliced = sliced_thresholds(scores.join(crowded, "run_name", "left_semi"), ["run_name"])
+    runs = Lookup(crowded.select("run_name"), "run_name", crowded.count() <= BROADCAST_ROWS)
+    sliced = sliced_thresholds(runs.match(scores, "channel_id", "left_semi"), ["run_name"])
     counted = with_running_totals(sliced, ["run_name"], [F.desc("threshold")], ["positives", "negatives"])
     return close.unionByName(counted.groupBy("run_name").agg(*figures))
 
@@ -381,14 +380,12 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg((least - widening).alias("lo"), (greatest + widening).alias("hi"))
         .checkpoint()
     )
-    if ranges.count() <= BROADCAST_ROWS:
-        ranges = F.broadcast(ranges)
+    by_group = Lookup(ranges, group, ranges.count() <= BROADCAST_ROWS)
 
     bins = F.when(F.col("model") == "match", HISTOGRAM_BINS["match"]).otherwise(HISTOGRAM_BINS["roi"])
     place = F.floor((F.col("probability") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins)
     return (
-        class_scores(score_log, MODEL_NAMES)
-        .join(ranges, group)
+        by_group.match(class_scores(score_log, MODEL_NAMES), spread_by="channel_id")
         .groupBy(*group, "lo", "hi", F.least(place, bins - 1).cast("int").alias("bin"))
         .count()
         .groupBy(*group, "lo", "hi")
@@ -460,7 +457,8 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def _apply_fits(points: DataFrame, fits: DataFrame, are_few: bool) -> DataFrame:
     """Give each point its run's fit, its rescaled log-odds ``x``, the fitted ``line`` and the ``calibrated`` score."""
     return (
-        points.join(F.broadcast(fits) if are_few else fits, "run_name")
+        Lookup(fits, "run_name", are_few)
+        .match(points, spread_by="probability")
         .withColumn("x", (F.col("log_odds") - F.col("centre")) / F.col("radius"))
         .withColumn("line", F.col("slope") * F.col("x") + F.col("intercept"))
         .withColumn("calibrated", 1 / (1 + F.exp(-F.col("line"))))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS, slice_in_order, with_running_totals
+from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS, Lookup, slice_in_order, with_running_totals
 from scoutline.operators.explanation import with_attributions, with_strongest_first
 from scoutline.operators.scoring import Model, load_models, read_catalog, with_predictions
 from scoutline.schemas import CAMPAIGNS, COMPARISONS, TEXT_FEATURES
@@ -146,7 +146,7 @@ def meets_campaign_limits() -> Column:
     )
 
 
-def group_peers(creators: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def group_peers(creators: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, Lookup, int]:
     """The creators of wanted niches with the columns of ``PEERS``, the campaigns ready to join, and the longest list.
 
     Pairing every creator with every campaign of its niche would multiply the catalog. But creators of one niche
@@ -157,14 +157,14 @@ def group_peers(creators: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, D
         F.collect_set("min_er").alias("er_limits"), F.collect_set("min_subs").alias("subs_limits")
     )
     campaign_count, longest_list = campaigns.agg(F.count("*"), F.zeroifnull(F.max("top_n"))).first()
-    if campaign_count <= BROADCAST_ROWS:
-        campaigns, limits = F.broadcast(campaigns), F.broadcast(limits)
+    are_few = campaign_count <= BROADCAST_ROWS
 
     cleared = {
         "er_limits_cleared": F.size(F.filter("er_limits", lambda limit: limit <= F.col("engagement_pct"))),
         "subs_limits_cleared": F.size(F.filter("subs_limits", lambda limit: limit <= F.col("subscriber_count"))),
     }
-    return creators.join(limits, "niche").withColumns(cleared).drop("er_limits", "subs_limits"), campaigns, longest_list
+    peers = Lookup(limits, "niche", are_few).match(creators, spread_by="channel_id").withColumns(cleared)
+    return peers.drop("er_limits", "subs_limits"), Lookup(campaigns, "niche", are_few), longest_list
 
 
 def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -173,18 +173,20 @@ def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequen
     Only the best few of each group of peers can make any list, so only they are paired with campaigns. The
     return model plays no part in the ranking, and scores just the listed creators.
     """
-    wanted, campaigns, longest_list = group_peers(creators, campaigns)
+    wanted, by_niche, longest_list = group_peers(creators, campaigns)
 
     # With a literal limit on a rank, every task cuts each group down before the shuffle. The hash leads
     # the group's columns only because Spark sorts quickest by a number that tells the groups apart.
     best_first = [F.desc("match_score"), "channel_id"]
     among_peers = Window.partitionBy(F.xxhash64(*PEERS), *PEERS).orderBy(*best_first)
     rank = F.col("rank")
-    listed = (
+    best_peers = (
         with_predictions(wanted, [model for model in models if model.name == "match"])
         .withColumn("rank", F.row_number().over(among_peers))
         .where(rank <= longest_list)
-        .join(campaigns, "niche")
+    )
+    listed = (
+        by_niche.match(best_peers, spread_by="channel_id")
         .where(meets_campaign_limits())
         .withColumn("rank", F.row_number().over(Window.partitionBy("campaign_id").orderBy(*best_first)))
         .where((rank <= longest_list) & (rank <= F.col("top_n")))
@@ -192,16 +194,15 @@ def shortlist_creators(creators: DataFrame, campaigns: DataFrame, models: Sequen
     return with_predictions(listed, [model for model in models if model.name != "match"])
 
 
-def sum_over_pools(peers: DataFrame, campaigns: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+def sum_over_pools(peers: DataFrame, campaigns: Lookup, amounts: dict[str, Column]) -> DataFrame:
     """For each campaign that anyone suits, the sums of the ``amounts`` over its suitable creators.
 
     Takes what ``group_peers`` returns. A group's least engagement and audience clear the same limits as all of it.
     """
     least = [F.min(name).alias(name) for name in ("engagement_pct", "subscriber_count")]
+    groups = peers.groupBy(PEERS).agg(*least, *(F.sum(amount).alias(name) for name, amount in amounts.items()))
     return (
-        peers.groupBy(PEERS)
-        .agg(*least, *(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .join(campaigns, "niche")
+        campaigns.match(groups, spread_by=F.struct(*PEERS))
         .where(meets_campaign_limits())
         .groupBy("campaign_id")
         .agg(*(F.sum(name).alias(name) for name in amounts))

@@ -197,3 +197,15 @@ def test_refresh_adds_the_channels_that_the_stored_table_lacks(spark, odd_dir, e
     merged = features.refresh_changed_features(spark, odd_dir, features_path=f"{empty_dir}/creator_catalog.parquet")
     expected = f"SELECT *, true AS refreshed FROM ({features_sql.BUILD_CREATOR_FEATURES})"
     assert_same_rows(merged, run_sql(expected, odd_dir))
+
+
+def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key_over_all_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(4_000).selectExpr("id", "'hot' AS niche", "id % 1000 = 0 AS is_rare")
+    lookup = spark.createDataFrame([("hot", False, 7)], "niche string, is_rare boolean, value int")
+
+    matched = large_groups.Lookup(lookup, ["niche", "is_rare"], is_small=False).match(rows, "id", "left")
+
+    placed = matched.selectExpr("value", "spark_partition_id() AS task").toPandas()
+    assert (len(placed), placed["value"].count()) == (4_000, 3_996)
+    assert placed["task"].value_counts().max() < 1_400

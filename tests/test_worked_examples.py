@@ -388,6 +388,7 @@ def test_constant_subscriber_histogram_and_table_audit(spark, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
+        serving.recommend_creators,
         serving.explain_recommendations,
         serving.campaign_summary,
         evaluation.approx_ranking_metrics,
