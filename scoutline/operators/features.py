@@ -437,6 +437,17 @@ def creators_of_store(spark: SparkSession, store_dir: str, as_of: datetime = DEF
     return ordinary.unionByName(labelled_creators(join_crowded(channels, crowded, "left_semi"), measures, as_of))
 
 
+def repack_store(spark: SparkSession, store_dir: str, new_store_dir: str, buckets: int) -> None:
+    """Copy a store that has grown by appends into a new one, with one file per bucket. The old one is only read.
+
+    Every append adds a file to each bucket, and a channel that becomes crowded by appends stays in its bucket, where
+    one task reads it. In the copy, the channels that are crowded now are the ones that are kept apart.
+    """
+    channels, bucketed_videos, spread_videos = read_store(spark, store_dir)
+    videos = bucketed_videos.unionByName(spread_videos)
+    create_store(channels, videos, crowded_channels(videos), new_store_dir, buckets)
+
+
 def bucketed_creator_features(
     spark: SparkSession,
     data_dir: str,
@@ -449,7 +460,7 @@ def bucketed_creator_features(
 
     If ``store_dir`` holds no store yet, the data folder's channels and videos are put there first, in as many
     ``buckets`` as the session has shuffle partitions unless told. Later runs read only the store, which
-    ``append_channels`` and ``append_videos`` add to.
+    ``append_channels`` and ``append_videos`` add to, and ``repack_store`` tidies.
     """
     output_dir = output_dir or new_results_folder(spark, "features")
     store_dir = store_dir or f"{output_dir}/store"

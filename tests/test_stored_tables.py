@@ -49,6 +49,22 @@ def test_appends_keep_the_buckets_and_a_crowded_channel_stays_spread(spark, odd_
         bucketed_tables.create_store(channels, videos, channels, store_dir, 2)
 
 
+def test_repacking_sets_apart_a_channel_that_appends_have_crowded(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "CROWDED_ROWS", 20)
+    tables, grown, repacked = odd_tables(), f"{tmp_path}/grown", tmp_path / "repacked"
+    first = write_tables(tmp_path / "first", channels=tables["channels"], videos=tables["videos"][:15])
+    later = write_tables(tmp_path / "later", videos=tables["videos"][15:])
+    features.bucketed_creator_features(spark, first, f"{tmp_path}/out", grown, buckets=2)
+    bucketed_tables.append_videos(spark.read.parquet(f"{later}/videos.parquet"), grown)
+    assert bucketed_tables.read_crowded_channels(spark, grown).isEmpty()
+
+    features.repack_store(spark, grown, str(repacked), buckets=3)
+
+    assert bucketed_tables.read_crowded_channels(spark, str(repacked)).collect() == [("UC0",)]
+    assert [len(list(repacked.glob(f"{table}/*.parquet"))) for table in ("channels", "videos")] == [3, 3]
+    assert_same_rows(features.creators_of_store(spark, str(repacked)), run_sql(BUILD_CREATOR_FEATURES, odd_dir))
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_the_feature_job_reports_like_the_queries_without_a_second_scan(spark, tmp_path, monkeypatch, request, tables):
     read, paths_read = DataFrameReader.parquet, []
