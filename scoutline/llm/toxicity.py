@@ -62,6 +62,11 @@ REPEATED = "+"
 MIN_TOXIC_EXAMPLES = 3
 MIN_PRECISION = 0.7
 
+# The telling terms travel with every task, and mining holds their occurrences in the sample on Spark's driver.
+# Beyond these sizes, fitting raises an error; it never leaves a term out.
+MAX_VOCABULARY_BYTES = 8 * 2**20
+MAX_OCCURRENCE_BYTES = 128 * 2**20
+
 # Examples are near copies if this share of the MinHashes of their word triples agree. Bands of them find the pairs.
 NEAR_COPY_SIMILARITY = 0.7
 MINHASHES = 64
@@ -160,6 +165,16 @@ def weigh_examples(examples: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(weights), "text_hash").drop("text_hash")
 
 
+def collect_within(rows: DataFrame, text: Column, max_bytes: int, description: str) -> pa.Table:
+    """Bring rows to Spark's driver, once it is known that their ``text`` takes no more than ``max_bytes`` in all."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    size = rows.agg(F.zeroifnull(F.sum(F.octet_length(text)))).first()[0]
+    if size > max_bytes:
+        raise ValueError(f"The {description} take {size:,} bytes, more than {max_bytes:,}; lower max_examples")
+    return rows.toArrow()
+
+
 def telling_terms(examples: DataFrame) -> list[str]:
     """All terms that mostly occur in toxic ``examples`` (``text``, ``label``, ``weight``), best supported first."""
 
@@ -179,9 +194,10 @@ def telling_terms(examples: DataFrame) -> list[str]:
         .groupBy("term")
         .agg(F.sum(weight * label).alias("toxic"), F.sum(weight).alias("examples"))
         .where((F.round("toxic") >= MIN_TOXIC_EXAMPLES) & (F.try_divide("toxic", "examples") >= MIN_PRECISION))
-        .orderBy(F.round("toxic", 6).desc(), "term")
+        .select("term", F.round("toxic", 6).alias("support"))
     )
-    return [row.term for row in telling.collect()]
+    terms = collect_within(telling, F.col("term"), MAX_VOCABULARY_BYTES, "telling terms")
+    return terms.sort_by([("support", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def mine_lexicons(examples: DataFrame) -> list[list[str]]:
@@ -200,8 +216,8 @@ def mine_lexicons(examples: DataFrame) -> list[list[str]]:
         examples.select(terms_found(F.col("text"), candidates).alias("terms"), "label", "weight")
         .groupBy("terms")
         .agg(F.sum(weight * (label - 2 * (1 - label))).alias("value"))
-        .toArrow()
     )
+    groups = collect_within(groups, F.array_join("terms", ""), MAX_OCCURRENCE_BYTES, "occurrences of telling terms")
     # A sparse matrix: the group ``rows[n]`` holds the candidate ``columns[n]``.
     rows = np.arange(len(groups)).repeat(pc.list_value_length(groups["terms"]).to_numpy())
     columns = pc.index_in(pc.list_flatten(groups["terms"]), pa.array(candidates)).to_numpy()
@@ -305,7 +321,8 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
 
     Labels may be few or none. At most ``max_examples`` labelled documents are used, chosen by a hash, and the
     classifier learns from these and from as many others. The label model counts the votes on all documents; the
-    driver gets one row per combination of votes, so at most 2 to the number of voters.
+    driver gets one row per combination of votes, so at most 2 to the number of voters. A sample whose telling
+    terms exceed 8 MB, or their occurrences 128 MB, raises an error. The model of an empty table finds nothing toxic.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     bound_text_batches(documents.sparkSession)
@@ -358,7 +375,8 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit a model on these documents, and keep the rows that it finds clean, with all their columns.
 
-    Null and empty texts, null ids and repeated rows are scored by their text like any other.
+    Null and empty texts, null ids and repeated rows are scored by their text like any other. A score of exactly one
+    half counts as toxic, and an empty table gives an empty one. A task holds the words of one text at a time.
     """
     return documents.where(toxicity_of(F.col("text"), fit_toxicity_model(documents, labels)) < TOXIC_FROM_SCORE)
 
@@ -366,7 +384,8 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, holding out the labels of a fifth of them for evaluation.
 
-    Returns a row per input row with ``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1 for toxic.
+    Returns a row per input row with ``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1 from a score
+    of one half on. Odd rows are treated as in ``drop_toxic``, and one with a null id is not held out.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")

@@ -1,16 +1,23 @@
+import math
 import random
+import re
+from itertools import product
 from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoutline.llm import toxicity
 from scoutline.llm.toxicity import (
     PATTERNS,
+    LabelModel,
+    ToxicityModel,
     drop_toxic,
     fit_label_model,
     fit_toxicity_model,
     mine_lexicons,
+    telling_terms,
     terms_found,
     toxicity_of,
     toxicity_scores,
@@ -43,6 +50,58 @@ def test_label_model_recovers_accuracies_and_discounts_a_copying_voter():
     assert np.mean((model.posterior(votes) > 0.5) == toxic) > np.mean((votes.mean(axis=1) > 0.5) == toxic) + 0.02
 
 
+def test_posteriors_equal_bayes_rule_applied_vote_by_vote():
+    parents, fire_rates = [-1, 0, 0, 4, 2], np.random.default_rng(1).uniform(0.05, 0.95, (2, 2, 5))
+
+    def likelihood(votes: tuple, label: int) -> float:
+        rates = [fire_rates[label, votes[parent] if parent >= 0 else 0, voter] for voter, parent in enumerate(parents)]
+        return math.prod(rate if vote else 1 - rate for vote, rate in zip(votes, rates))
+
+    combinations = list(product([0, 1], repeat=5))
+    expected = [1 / (1 + 0.8 * likelihood(votes, 0) / (0.2 * likelihood(votes, 1))) for votes in combinations]
+    model = LabelModel(0.2, np.array(parents), fire_rates, np.ones(5))
+    assert model.posterior(np.array(combinations)) == pytest.approx(expected)
+
+
+def plain_terms(text: str | None) -> set[str]:
+    words = re.findall("[a-z0-9]+", (text or "").lower())
+    pieces = [f" {word} " for word in words] + [f" {word[:n]}" for word in words for n in range(4, 8) if len(word) >= n]
+    return {*pieces, *(f"{piece}+" for piece in pieces if pieces.count(piece) > 1)}
+
+
+def test_telling_terms_and_scores_equal_a_plain_count(spark):
+    examples = [(abusive(n, SLANG * 2, 3), 1.0) if n % 4 == 0 else (prose(n, 60), 0.0) for n in range(120)]
+    labels_by_term = {}
+    for text, label in examples:
+        for term in plain_terms(text):
+            labels_by_term.setdefault(term, []).append(label)
+    telling = {term: sum(found) for term, found in labels_by_term.items() if sum(found) >= 3 and np.mean(found) >= 0.7}
+
+    weighted = spark.createDataFrame(examples, "text string, label double").withColumn("weight", F.lit(1.0))
+    assert telling_terms(weighted) == sorted(telling, key=lambda term: (-telling[term], term))
+
+    weights = {term: random.Random(term).uniform(-1, 1) for term in telling}
+    texts = [text for text, _ in examples] + ["", None]
+    log_odds = [sum(weights.get(term, 0) for term in plain_terms(text)) - 2 for text in texts]
+    scores = documents_of(spark, enumerate(texts)).select(toxicity_of(F.col("text"), ToxicityModel(-2.0, weights)))
+    assert [row[0] for row in scores.collect()] == pytest.approx([1 / (1 + math.exp(-odds)) for odds in log_odds])
+    assert " zorx +" in weights
+
+
+def test_a_score_of_one_half_is_toxic(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_toxicity_model", lambda *_: ToxicityModel(-1.0, {" zorx ": 1.0}))
+    kept = drop_toxic(documents_of(spark, [(1, "zorx"), (2, "fine")]), spark.createDataFrame([], LABELS))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
+@pytest.mark.parametrize("bound", ["MAX_VOCABULARY_BYTES", "MAX_OCCURRENCE_BYTES"])
+def test_terms_beyond_their_bound_are_an_error_and_never_cut(spark, monkeypatch, bound):
+    monkeypatch.setattr(toxicity, bound, 4)
+    examples = spark.createDataFrame([(f"x{n} yax", 1.0) for n in range(3)], "text string, label double")
+    with pytest.raises(ValueError, match="take 5 bytes"):
+        mine_lexicons(examples)
+
+
 def test_pattern_voters(spark):
     texts = ["You are such a pain", "what the f*ck", "STOP!", "really!!", "2*3 is fine! Thank you", None]
     votes = documents_of(spark, enumerate(texts)).select(votes_of(F.col("text"), [[" pain "], [" real"]])).collect()
