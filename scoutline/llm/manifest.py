@@ -200,6 +200,16 @@ def build_manifest(documents: DataFrame) -> DataFrame:
     return with_witnesses(documents.select("doc_id", "lang", leaf_hash().alias("leaf")))
 
 
+def extend_manifest(manifest: DataFrame, documents: DataFrame) -> DataFrame:
+    """The manifest of a corpus after more documents have been added to it. The earlier texts aren't read again.
+
+    It equals ``build_manifest`` of all documents together, so one that is added again is a leaf twice. Either table
+    may be empty. The earlier witnesses are renewed too, since they lead to the earlier root.
+    """
+    added = documents.select("doc_id", "lang", leaf_hash().alias("leaf"))
+    return with_witnesses(manifest.select(added.columns).unionByName(added))
+
+
 def verify_documents(documents: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     """Per document, its ``doc_id`` and whether the manifest's witness leads from it to a trusted ``root``.
 
@@ -215,10 +225,46 @@ def verify_documents(documents: DataFrame, manifest: DataFrame, root: str) -> Da
     )
 
 
+def audit_documents(documents: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
+    """Per ``doc_id`` of a whole corpus or its manifest, whether it is 'intact', 'changed', 'added' or 'missing'.
+
+    A witness proves that a document belongs, but not that none is gone. So the manifest's leaves are first appended
+    anew, and an error is raised unless they give the trusted ``root``, which is '' for no documents. The root vouches
+    for the leaves, so every difference shows; the id that a missing leaf is reported under is the manifest's word.
+
+    Also returns an id's numbers of rows ``listed`` and ``found``. An id is intact only if both tables hold the same
+    rows equally often. Null ids count as one id, other columns are ignored, and two empty tables give no rows.
+    """
+    listed = manifest.select("doc_id", "lang", "leaf")
+    if root_of_manifest(with_witnesses(listed)) != root:
+        raise ValueError("The manifest's leaves don't give the trusted root: it is incomplete, altered or another's")
+    is_listed = F.col("is_listed")
+    rows = listed.select("doc_id", "leaf", F.lit(True).alias("is_listed")).union(
+        documents.select("doc_id", leaf_hash(), F.lit(False))
+    )
+    status = (
+        F.when(F.bool_and(F.col("listed") == F.col("found")), "intact")
+        .when(F.sum("listed") == 0, "added")
+        .when(F.sum("found") == 0, "missing")
+        .otherwise("changed")
+    )
+    return (
+        rows.groupBy("doc_id", "leaf")
+        .agg(F.count_if(is_listed).alias("listed"), F.count_if(~is_listed).alias("found"))
+        .groupBy("doc_id")
+        .agg(status.alias("status"), F.sum("listed").alias("listed"), F.sum("found").alias("found"))
+    )
+
+
+def root_of_manifest(manifest: DataFrame) -> str:
+    """The root that a manifest states, or '' if it is empty."""
+    return "".join(row.root for row in manifest.select("root").take(1))
+
+
 def write_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the manifest of a folder's documents as ``manifest.parquet``, and then its root into ``root.txt``."""
     output_dir = output_dir or new_results_folder(spark, "manifest")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     manifest = write_table(build_manifest(documents), f"{output_dir}/manifest.parquet")
-    write_file(spark, f"{output_dir}/root.txt", "".join(row.root for row in manifest.select("root").take(1)))
+    write_file(spark, f"{output_dir}/root.txt", root_of_manifest(manifest))
     return manifest

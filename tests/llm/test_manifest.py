@@ -4,8 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoutline.llm import manifest
-from scoutline.llm.manifest import GrowingTree, build_manifest, verify_documents, with_witnesses, write_manifest
-from tests.llm.corpora import DOCUMENTS, odd_documents
+from scoutline.llm.manifest import (
+    GrowingTree,
+    audit_documents,
+    build_manifest,
+    extend_manifest,
+    verify_documents,
+    with_witnesses,
+    write_manifest,
+)
+from tests.llm.corpora import DOCUMENTS, documents_of, odd_documents
 
 
 def sha256(text: str) -> str:
@@ -78,6 +86,34 @@ def test_a_written_manifest_verifies_all_but_changed_and_unknown_documents(spark
     assert verify_documents(documents, written, sha256("another root")).where("verified").isEmpty()
 
 
+def test_an_extended_manifest_equals_that_of_all_documents(spark):
+    documents, is_earlier = odd_documents(spark), F.col("doc_id").eqNullSafe(5) | F.isnull("text")
+    earlier, added = documents.where(is_earlier), documents.where(~is_earlier | F.isnull("doc_id"))
+    extended = extend_manifest(build_manifest(earlier), added)
+    assert manifest_rows(extended) == whole_manifest(earlier.collect() + added.collect())
+
+
+def test_an_audit_finds_what_is_gone_and_refuses_a_manifest_that_hides_it(spark):
+    original = documents_of(spark, [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (4, "d"), (5, None), (None, "e")])
+    later = documents_of(spark, [(1, "a"), (2, "B"), (4, "d"), (5, ""), (6, "f"), (None, "e")])
+    built, root = build_manifest(original).checkpoint(), whole_manifest(original.collect())[0][2]
+
+    audit = audit_documents(later.withColumns({"leaf": F.lit(1), "found": F.lit(2)}), built, root)
+
+    assert {row.doc_id: row[1:] for row in audit.collect()} == {
+        1: ("intact", 1, 1),
+        2: ("changed", 1, 1),
+        3: ("missing", 1, 0),
+        4: ("changed", 2, 1),
+        5: ("changed", 1, 1),
+        6: ("added", 0, 1),
+        None: ("intact", 1, 1),
+    }
+    with pytest.raises(ValueError, match="trusted root"):
+        audit_documents(later, built.where("doc_id IS DISTINCT FROM 3"), root)
+    assert audit_documents(later.limit(0), built.limit(0), "").collect() == []
+
+
 def test_odd_rows_and_empty_table(spark):
     documents = odd_documents(spark)
     built = with_witnesses(documents.withColumns({"leaf": manifest.leaf_hash(), "root": F.lit(1)}).drop("text"))
