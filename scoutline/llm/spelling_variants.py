@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import join_crowded
@@ -217,3 +217,8 @@ def group_spelling_variants(
     roots = roots_of(words.select("word", "form").dropna(), scratch)
     root = F.coalesce("root", "word").alias("root")
     return words.join(roots, "word", "left").select("word", "form", root, "n", "n_near", "form_n")
+
+
+def spelling_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of a folder's documents with their common forms. See ``group_spelling_variants``."""
+    return group_spelling_variants(word_occurrences(spark.read.parquet(f"{data_dir}/documents.parquet")))
