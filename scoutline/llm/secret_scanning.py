@@ -194,7 +194,10 @@ def train_forest(
         return None
     assembler = VectorAssembler(inputCols=[*features, "corpus_coverage"], outputCol="features")
     learner = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="0.5", seed=42)
-    return Pipeline(stages=[coverage_stage(dictionary), assembler, learner]).fit(examples)
+    model = Pipeline(stages=[coverage_stage(dictionary), assembler, learner]).fit(examples)
+    # The training summary holds the session, which can't travel to tasks once any job has observed metrics in it.
+    model.stages[-1]._java_obj.setSummary(findings.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def scan_for_secrets(documents: DataFrame, forest: PipelineModel | None, path_column: str = "source") -> DataFrame:
