@@ -14,7 +14,7 @@ import logging
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scoutline.llm.common import bound_text_batches, labelled_sample, spaced_words, split_words
+from scoutline.llm.common import Scratch, bound_text_batches, labelled_sample, spaced_words, split_words
 from scoutline.storage import ensure_checkpoint_dir
 
 logger = logging.getLogger(__name__)
@@ -61,6 +61,8 @@ REPEATED = "+"
 # A term must be in this many toxic examples, and this share of the examples with it must be toxic.
 MIN_TOXIC_EXAMPLES = 3
 MIN_PRECISION = 0.7
+# A text's terms take many times its size, so a task hands them on after this many texts.
+TEXTS_AT_ONCE = 32
 
 # The telling terms travel with every task, and mining holds their occurrences in the sample on Spark's driver.
 # Beyond these sizes, fitting raises an error; it never leaves a term out.
@@ -167,30 +169,37 @@ def weigh_examples(examples: DataFrame) -> DataFrame:
 
 def collect_within(rows: DataFrame, text: Column, max_bytes: int, description: str) -> pa.Table:
     """Bring rows to Spark's driver, once it is known that their ``text`` takes no more than ``max_bytes`` in all."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    size = rows.agg(F.zeroifnull(F.sum(F.octet_length(text)))).first()[0]
-    if size > max_bytes:
-        raise ValueError(f"The {description} take {size:,} bytes, more than {max_bytes:,}; lower max_examples")
-    return rows.toArrow()
+    scratch = Scratch(rows.sparkSession, "terms")
+    stored = scratch.store(rows)
+    try:
+        size = stored.agg(F.zeroifnull(F.sum(F.octet_length(text)))).first()[0]
+        if size > max_bytes:
+            raise ValueError(f"The {description} take {size:,} bytes, more than {max_bytes:,}; lower max_examples")
+        return stored.toArrow()
+    finally:
+        scratch.discard(stored)
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
     """All terms that mostly occur in toxic ``examples`` (``text``, ``label``, ``weight``), best supported first."""
 
-    @F.pandas_udf("array<string>")
-    def terms_of(texts: pd.Series) -> pd.Series:
-        def terms(text: str) -> list[str]:
-            words = split_words(text)
-            stems = [f" {word[:letters]}" for letters in STEM_LETTERS for word in words if len(word) >= letters]
-            return terms_from([f" {word} " for word in words] + stems)
+    def terms_of(text: str) -> list[str]:
+        words = split_words(text)
+        stems = [f" {word[:letters]}" for letters in STEM_LETTERS for word in words if len(word) >= letters]
+        return terms_from([f" {word} " for word in words] + stems)
 
-        return texts.map(terms)
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                terms = pa.array(map(terms_of, part["text"].to_pylist()), pa.list_(pa.string()))
+                per_term = part.select(["label", "weight"]).take(terms.value_parent_indices())
+                yield per_term.append_column("term", terms.flatten())
 
     label, weight = F.col("label"), F.col("weight")
     telling = (
-        examples.select("label", "weight", F.explode_outer(terms_of("text")).alias("term"))
-        .where(F.col("term").isNotNull())
+        examples.select("text", "label", "weight")
+        .mapInArrow(occurrences, "label double, weight double, term string")
         .groupBy("term")
         .agg(F.sum(weight * label).alias("toxic"), F.sum(weight).alias("examples"))
         .where((F.round("toxic") >= MIN_TOXIC_EXAMPLES) & (F.try_divide("toxic", "examples") >= MIN_PRECISION))
@@ -326,7 +335,8 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
     """
     ensure_checkpoint_dir(documents.sparkSession)
     bound_text_batches(documents.sparkSession)
-    labelled = labelled_sample(documents, labels, max_examples).checkpoint()
+    scratch = Scratch(documents.sparkSession, "examples")
+    labelled = scratch.store(labelled_sample(documents, labels, max_examples))
     lexicons = [[f" {entry} " for entry in entries.split(", ")] for entries in LEXICONS.values()]
     lexicons += mine_lexicons(labelled)
     votes = votes_of(F.col("text"), lexicons).alias("votes")
@@ -341,6 +351,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
         .collect()
     )
     if not tally:
+        scratch.discard(labelled)
         return ToxicityModel(float("-inf"), {})
     combinations, counts, *known = map(np.array, zip(*sorted(tally)))
     first_guess = 1 - 0.1 ** combinations[:, : len(lexicons)].sum(axis=1)
@@ -349,14 +360,18 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: in
 
     posteriors = pa.table({"votes": combinations.tolist(), "posterior": label_model.posterior(combinations)})
     posteriors = documents.sparkSession.createDataFrame(posteriors, "votes array<int>, posterior double")
-    examples = (
+    digest = F.sha2("text", 256).alias("digest")
+    others = scratch.store(
         labelled_sample(documents, documents.select("doc_id", F.lit(0).alias("label")), max_examples)
+        .select("text", digest)
+        .join(F.broadcast(labelled.select(digest)), "digest", "left_anti")
         .select("text", votes)
         .join(F.broadcast(posteriors), "votes", "left")
-        .join(labelled, "text", "full")
-        .select("text", F.coalesce("label", "posterior").alias("label"))
+        .select("text", F.col("posterior").alias("label"))
     )
-    return fit_classifier(examples.checkpoint())
+    model = fit_classifier(labelled.unionByName(others))
+    scratch.discard(labelled, others)
+    return model
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:

@@ -177,10 +177,11 @@ def test_a_toxic_copy_is_not_outweighed_by_its_clean_near_copies(spark):
     assert mine_lexicons(spark.createDataFrame(clean + toxic, "text string, label double")) == [[" yax "]]
 
 
-def test_odd_rows_and_labels(spark):
+def test_odd_rows_and_labels(spark, leftovers):
     labels = spark.createDataFrame([(1, 0), (5, 0), (5, 0), (8, 1), (8, 0), (9, None), (None, 1)], LABELS)
     kept = drop_toxic(odd_documents(spark), labels)
     assert kept.collect() == odd_documents(spark).collect() and kept.count() == len(ODD_ROWS)
+    assert not leftovers()
 
 
 def test_empty_table(spark):
