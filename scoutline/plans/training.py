@@ -15,6 +15,8 @@ from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +61,16 @@ from scoutline.schemas import (
     SCORE_LOG,
     SCORED_CLASSES,
 )
-from scoutline.storage import ensure_checkpoint_dir, exists, new_folder, new_results_folder, progress_marker, write_file
+from scoutline.storage import (
+    checkpointed,
+    ensure_checkpoint_dir,
+    exists,
+    intermediate_folder,
+    new_results_folder,
+    progress_marker,
+    removing_intermediates,
+    write_file,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -116,7 +127,7 @@ def prepare_examples(catalog: DataFrame, codes: DataFrame, name: str, settings:
         "channel_id", *FEATURES, F.lit(LABELS[name]).alias("target"), F.col(LABELS[name]).alias("label")
     )
     # Every fit reads these rows, and must find them in the same partitions if it has to read them again.
-    examples = with_split(labelled, settings.folds, settings.seed).checkpoint()
+    examples = checkpointed(with_split(labelled, settings.folds, settings.seed))
     if examples.where(F.col("fold") == settings.folds - 1).isEmpty():
         raise ValueError(f"Too few creators have a {LABELS[name]} to fill {settings.folds} folds")
 
@@ -128,18 +139,26 @@ def prepare_examples(catalog: DataFrame, codes: DataFrame, name: str, settings:
     return with_inputs(examples, codes, FEATURES, MISSING_CATEGORY).withColumn("weight", F.lit(weights)[F.col("label")])
 
 
+def _tree_parameters(settings: BoostingSettings) -> dict:
+    return {
+        "weightCol": "weight",
+        "maxDepth": settings.max_depth,
+        "subsamplingRate": settings.row_share,
+        "featureSubsetStrategy": str(float(settings.feature_share)),
+        "minInstancesPerNode": settings.min_rows_per_leaf,
+        "maxBins": settings.max_bins,
+    }
+
+
 def _learner(rounds: int, settings: BoostingSettings) -> GBTClassifier:
-    return GBTClassifier(
-        weightCol="weight",
-        maxIter=rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
+    parameters = _tree_parameters(settings)
+    return GBTClassifier(maxIter=rounds, stepSize=settings.learning_rate, seed=settings.seed, **parameters)
+
+
+def _round_learner(rounds_before: int, settings: BoostingSettings) -> RandomForestRegressor:
+    """The learner of a single boosting round, which draws the rows and features that ``_learner`` draws in it."""
+    parameters = _tree_parameters(settings)
+    return RandomForestRegressor(numTrees=1, bootstrap=False, seed=settings.seed + rounds_before, **parameters)
 
 
 def _against_the_rest(examples: DataFrame, class_no: int, *further: Column) -> DataFrame:
@@ -153,17 +172,16 @@ def fits_at_once(examples: DataFrame, settings: BoostingSettings) -> int:
     return settings.concurrent_fits or max(cores // max(examples.rdd.getNumPartitions(), 1), 1)
 
 
-def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, settings: BoostingSettings) -> list[dict]:
-    """Boost trees for one class against the rest, and return them as rows of the node table."""
-    spark = examples.sparkSession
-    fitted = _learner(rounds, settings).fit(_against_the_rest(examples, class_no))
-
+def _nodes_of(
+    spark: SparkSession, fitted: MLWritable, name: str, class_no: int, rounds_before: int, settings: BoostingSettings
+) -> list[dict]:
+    """The trees that MLlib fitted after so many earlier rounds, as rows of the node table."""
     # PySpark shows an ensemble's nodes only in its saved form. MLlib gives the first tree full weight and
     # the later ones the step size, and their sum is half the log-odds. Its gains are per unit of weight.
-    folder = new_folder(spark, "ensemble")
+    folder = intermediate_folder(spark, "ensemble")
     fitted.save(folder)
-    is_leaf = F.col("leftChild") < 0
-    tree_weight = F.when(F.col("treeID") == 0, 1.0).otherwise(settings.learning_rate)
+    is_leaf, tree_no = F.col("leftChild") < 0, F.col("treeID") + rounds_before + 1
+    tree_weight = F.when(tree_no == 1, 1.0).otherwise(settings.learning_rate)
     nodes = (
         spark.read.schema(SAVED_TREES)
         .parquet(f"{folder}/data")
@@ -171,7 +189,7 @@ def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, set
         .select(
             F.lit(name).alias("model"),
             F.lit(class_no).alias("class_no"),
-            (F.col("treeID") + 1).alias("tree_no"),
+            tree_no.alias("tree_no"),
             F.col("id").alias("node_no"),
             F.when(is_leaf, "").otherwise(F.get(F.lit(FEATURES), "split.featureIndex")).alias("feature"),
             F.when(is_leaf, 0.0).otherwise(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
@@ -185,6 +203,33 @@ def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, set
     return collect_nodes(nodes)
 
 
+def fit_ensemble(examples: DataFrame, name: str, class_no: int, rounds: int, settings: BoostingSettings) -> list[dict]:
+    """Boost trees for one class against the rest, and return them as rows of the node table."""
+    fitted = _learner(rounds, settings).fit(_against_the_rest(examples, class_no))
+    return _nodes_of(examples.sparkSession, fitted, name, class_no, 0, settings)
+
+
+def continue_ensemble(
+    examples: DataFrame, model: Model, class_no: int, rounds: int, settings: BoostingSettings
+) -> list[dict]:
+    """Boost a model's trees for one class on until there are ``rounds``, and return the new ones' nodes.
+
+    MLlib's booster always starts from nothing, so each further round is a regression tree that MLlib fits to the
+    loss's gradient. Such a round costs more than one of the booster's, because it bins the inputs anew.
+    """
+    spark, added = examples.sparkSession, []
+    with removing_intermediates(spark):
+        rows = checkpointed(examples.select("label", "inputs", "weight", margin(model.trees(class_no)).alias("margin")))
+        for rounds_before in range(model.rounds, rounds):
+            so_far = F.col("margin") + (margin(replace(model, nodes=added).trees(class_no)) if added else 0)
+            # MLlib's loss is twice the log loss, and it takes the gradient by half the log-odds.
+            descent = 4 * (F.col("label") - 1 / (1 + F.exp(-F.col("margin"))))
+            targets = _against_the_rest(rows, class_no, so_far.alias("margin")).withColumn("label", descent)
+            fitted = _round_learner(rounds_before, settings).fit(targets)
+            added += _nodes_of(spark, fitted, model.name, class_no, rounds_before, settings)
+    return added
+
+
 def fit_models(
     parts: Sequence[DataFrame], codes: DataFrame, name: str, rounds: int, settings: BoostingSettings
 ) -> list[Model]:
@@ -198,6 +243,20 @@ def fit_models(
     ]
 
 
+def continue_models(
+    parts: Sequence[DataFrame], models: Sequence[Model], rounds: int, settings: BoostingSettings
+) -> list[Model]:
+    """The models of ``fit_models``, each boosted on to ``rounds`` on its own set of examples."""
+    classes = SCORED_CLASSES[models[0].name]
+    fits = [
+        partial(continue_ensemble, part, model, class_no, rounds, settings)
+        for part, model in zip(parts, models)
+        for class_no in classes
+    ]
+    added = iter(run_side_by_side(parts[0].sparkSession, fits, fits_at_once(parts[0], settings)))
+    return [replace(model, nodes=model.nodes + [node for _ in classes for node in next(added)]) for model in models]
+
+
 # Choosing the number of rounds
 
 
@@ -261,17 +320,17 @@ def rounds_until_loss_rises(examples: DataFrame, class_no: int, most: int, setti
 def size_search(examples: DataFrame, name: str, settings: BoostingSettings) -> int:
     """How many rounds to fit each fold for, so that early stopping can be expected to end within them.
 
-    MLlib can neither continue a fit nor wait out a patience, so the rounds must be known beforehand. A probe finds
-    where the loss first rises, and the search allows several times that, as the lowest loss comes later. The probe
-    ends where that would reach the limit anyway: after 100 rounds, with the default settings.
+    MLlib's booster can't wait out a patience, and rounds that are added afterwards cost more, so a good guess pays.
+    A probe finds where the loss first rises, and the search allows several times that, as the lowest loss comes
+    later. The probe takes no more rounds than the patience. If the loss falls in all of them, the guess is the limit.
     """
     allowance = 2 * settings.patience
-    most = math.ceil((settings.round_limit - allowance) / ROUNDS_PER_PROBED_ROUND)
+    most = min(math.ceil((settings.round_limit - allowance) / ROUNDS_PER_PROBED_ROUND), settings.patience)
     if most < 2:
         return settings.round_limit
     probes = [partial(rounds_until_loss_rises, examples, number, most, settings) for number in SCORED_CLASSES[name]]
     probed = max(run_side_by_side(examples.sparkSession, probes, fits_at_once(examples, settings)))
-    return min(ROUNDS_PER_PROBED_ROUND * probed + allowance, settings.round_limit)
+    return settings.round_limit if probed == most else ROUNDS_PER_PROBED_ROUND * probed + allowance
 
 
 @dataclass(frozen=True)
@@ -292,29 +351,33 @@ def cross_validate(
 ) -> Search:
     """Replay on each fold of the train rows the model that was fitted on the other folds. Test rows take no part.
 
-    Each fold is fitted once, for the rounds of ``size_search``. Should the loss still be falling at their end, the
-    probe has misjudged, and the folds are fitted once more, to the limit. A further model is fitted on the rows
-    ``alongside``, for as many rounds as the folds.
+    Each fold is fitted for the rounds of ``size_search``. Should the patience not have run out by their end, the
+    folds' models are continued, just as far as it takes to tell. No fold starts over, so none is fitted for more
+    rounds than the limit and the probe's together. A further model is fitted on the rows ``alongside``, for as many
+    rounds as the folds.
     """
     fold, numbers = F.col("fold"), range(settings.folds)
     parts = [examples.where(fold != number) for number in numbers] + ([] if alongside is None else [alongside])
-    for rounds in (size_search(examples, name, settings), settings.round_limit):
-        models = fit_models(parts, codes, name, rounds, settings)
+    rounds = size_search(examples, name, settings)
+    models = fit_models(parts, codes, name, rounds, settings)
+    while True:
         replays = (replay_rounds(examples.where(fold == number), models[number]) for number in numbers)
         replayed = reduce(DataFrame.unionByName, replays).withColumn("model", F.lit(name))
 
         curve = sorted(validation_curves(replayed, settings.patience).collect(), key=lambda point: point.round)
         search = Search(replayed, curve, None if alongside is None else models[-1])
-        if search.best.round + settings.patience <= rounds or rounds == settings.round_limit:
+        needed = min(search.best.round + settings.patience, settings.round_limit)
+        if needed <= rounds:
             return search
-        logger.warning("The %s model's loss is still falling after %d rounds; searching to the limit", name, rounds)
+        logger.info("The %s model's loss may fall further after %d rounds; continuing to %d", name, rounds, needed)
+        models, rounds = continue_models(parts, models, needed, settings), needed
 
 
 def cv_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_SEARCH) -> DataFrame:
     """Both models' cross-validated loss after each boosting round, and the match model's ROC area."""
     ensure_checkpoint_dir(spark)
     catalog = spark.read.schema(CREATOR_CATALOG).parquet(f"{data_dir}/creator_catalog.parquet")
-    codes = fit_category_codes(catalog).checkpoint()
+    codes = checkpointed(fit_category_codes(catalog))
 
     def validate(name: str) -> Search:
         return cross_validate(prepare_examples(catalog, codes, name, settings), codes, name, settings)
@@ -381,7 +444,7 @@ def search_and_fit(catalog: DataFrame, name: str, settings: BoostingSettings) ->
     round afterwards: the same model in half the time.
     """
     ensure_checkpoint_dir(catalog.sparkSession)
-    codes = fit_category_codes(catalog).checkpoint()
+    codes = checkpointed(fit_category_codes(catalog))
     examples = prepare_examples(catalog, codes, name, settings)
     train_rows = examples.where(F.col("split") == "train")
 

@@ -73,17 +73,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of an unused folder on shared storage, which an enclosing ``removing_intermediates`` block removes."""
+    folder = new_folder(spark, purpose)
+    _intermediates.get([]).append(folder)
+    return folder
+
+
 def intermediate_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, of which Spark knows the true size."""
-    folder = new_folder(rows.sparkSession, purpose)
+    folder = intermediate_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    _intermediates.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def removing_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end what ``checkpointed`` and ``intermediate_table`` have stored inside the block.
+    """Remove at the end the checkpoints and intermediate folders that jobs have made inside the block.
 
     Nothing that was computed from those may be read afterwards. What other jobs store meanwhile is left alone.
     """

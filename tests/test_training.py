@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -97,7 +98,7 @@ def test_early_stopping_ignores_what_comes_after_the_stop(spark):
 
 
 def test_exported_trees_predict_what_mllib_predicts(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(training, "new_folder", lambda *_: f"{tmp_path}/ensemble")
+    monkeypatch.setattr(training, "intermediate_folder", lambda *_: f"{tmp_path}/ensemble")
     catalog = spark.read.parquet(f"{odd_dir}/creator_catalog.parquet")
     codes, settings = preparation.fit_category_codes(catalog), training.BoostingSettings(min_rows_per_leaf=1)
     examples = training.prepare_examples(catalog, codes, "match", settings)
@@ -146,10 +147,46 @@ def test_while_the_loss_keeps_falling_each_fold_is_fitted_once(spark, tmp_path,
     # One probe, and then both folds and the refit.
     assert rounds_asked == [2, 12, 12, 12] and model.rounds == len(curve) == 12
 
+    round_learner, rounds_added = training._round_learner, []
+
+    def watched_round_learner(rounds_before, settings):
+        rounds_added.append(rounds_before + 1)
+        return round_learner(rounds_before, settings)
+
+    # After a probe that misjudges, each of the three models is continued, and no round is fitted a second time.
     rounds_asked.clear()
+    monkeypatch.setattr(training, "_round_learner", watched_round_learner)
     monkeypatch.setattr(training, "rounds_until_loss_rises", lambda *_: 0)
-    _, model, curve = training.search_and_fit(table, "match", replace(TINY_SEARCH, round_limit=7, patience=1))
-    assert rounds_asked == [2, 2, 2, 7, 7, 7] and model.rounds == len(curve) == 7
+    _, model, continued = training.search_and_fit(table, "match", replace(TINY_SEARCH, round_limit=9, patience=2))
+    assert rounds_asked == [4, 4, 4] and Counter(rounds_added) == dict.fromkeys(range(5, 10), 3)
+    assert model.rounds == len(continued) == 9
+    assert [point.mean_loss for point in continued] == pytest.approx([point.mean_loss for point in curve[:9]])
+
+
+@pytest.mark.parametrize("probed, rounds", [(10, 140), (49, 296), (50, 500)])
+def test_the_probe_takes_no_more_rounds_than_the_patience(spark, monkeypatch, probed, rounds):
+    allowed = []
+    monkeypatch.setattr(training, "rounds_until_loss_rises", lambda *arguments: allowed.append(arguments[2]) or probed)
+    assert training.size_search(spark.range(1), "roi", training.FULL_SEARCH) == rounds
+    assert allowed == [training.PATIENCE] * 3
+
+
+@pytest.mark.parametrize("name", ["match", "roi"])
+def test_a_continued_model_equals_one_fitted_in_one_go(spark, sample_dir, leftovers, name):
+    catalog = spark.read.parquet(f"{sample_dir}/creator_catalog.parquet")
+    codes, settings = preparation.fit_category_codes(catalog), replace(QUICK_SEARCH, max_depth=2, learning_rate=0.3)
+    parts = [training.prepare_examples(catalog, codes, name, settings)]
+    (whole,) = training.fit_models(parts, codes, name, 5, settings)
+    begun = replace(whole, nodes=[node for node in whole.nodes if node["tree_no"] <= 2])
+    stored_before = leftovers()
+
+    (continued,) = training.continue_models(parts, [begun], 5, settings)
+
+    # A band and the count behind it can part the rows alike, in either order. Rounding then picks one of them, so
+    # a tree's nodes are compared without their features and sides.
+    figures = itemgetter("class_no", "tree_no", "cover", "gain", "leaf_value")
+    assert sorted(map(figures, continued.nodes)) == [pytest.approx(node) for node in sorted(map(figures, whole.nodes))]
+    assert leftovers() == stored_before
 
 
 @pytest.mark.parametrize(
