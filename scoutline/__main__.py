@@ -1,7 +1,7 @@
 """Run any job from the command line: ``python -m scoutline JOB DATA_DIR [options]``.
 
 A job's options are its function's parameters, and its help text is its docstring. Unlike the functions,
-the command line measures ages up to the present.
+the command line measures ages up to the present, and removes the job's intermediate results when it ends.
 """
 
 import argparse
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoutline.operators import evaluation, explanation, features, preparation, profiling, scoring
 from scoutline.plans import baskets, collection, promotion, refresh, registration, serving, stages, training
 from scoutline.sources import csv_tables, responses, rosters
+from scoutline.storage import removing_intermediates
 from scoutline.streaming import features as feature_stream
 from scoutline.streaming import feeds
 
@@ -113,13 +114,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("scoutline").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"scoutline {job.__name__}").config(map=SESSION_SETTINGS).getOrCreate()
 
-    result = job(spark, **options)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif save_path:
-        result.write.parquet(save_path)
-    else:
-        result.show(50, truncate=40)
+    with removing_intermediates(spark):
+        result = job(spark, **options)
+        if isinstance(result, StreamingQuery):
+            try:
+                result.awaitTermination()
+            finally:
+                # An interrupted stream must not go on to read what is about to be removed.
+                result.stop()
+        elif save_path:
+            result.write.parquet(save_path)
+        else:
+            result.show(50, truncate=40)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoutline.storage import ensure_checkpoint_dir
+from scoutline.storage import checkpointed, ensure_checkpoint_dir
 
 # Jobs broadcast a table of narrow rows only after counting at most this many.
 BROADCAST_ROWS = 200_000
@@ -75,7 +75,7 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     every run, so the checkpoint is what lets later steps read the same slices more than once.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    return rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()).checkpoint()
+    return checkpointed(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
 
 
 def with_running_totals(
@@ -128,7 +128,7 @@ def as_of_join(rows: DataFrame, steps: DataFrame, keys: Sequence[str], on: str,
     order = [on, "is_row", "tie", "spread"]
     ensure_checkpoint_dir(rows.sparkSession)
     # Range partitioning reads its input twice.
-    sliced = slice_in_order(merged.checkpoint(), keys, order)
+    sliced = slice_in_order(checkpointed(merged), keys, order)
 
     latest = F.last("step", ignorenulls=True)
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.large_groups import BROADCAST_ROWS, Lookup, slice_in_order, with_running_totals
 from scoutline.operators.scoring import MATCH_THRESHOLD
 from scoutline.schemas import BAND_NAMES, BAND_PROBABILITIES, LABELS, MODEL_NAMES, SCORE_LOG, SCORED_CLASSES
-from scoutline.storage import ensure_checkpoint_dir, new_results_folder
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, new_results_folder
 
 CALIBRATION_BINS = {"match": 10, "roi": 8}
 HISTOGRAM_BINS = {"match": 30, "roi": 20}
@@ -315,7 +315,7 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str, max_error: float
         bins.groupBy("run_name")
         .agg(*figures, (error_bound <= F.sum(positives) * max_error).alias("is_close"))
         .where((positives > 0) & (negatives > 0))
-        .checkpoint()
+        .transform(checkpointed)
     )
     close, crowded = estimates.where(F.col("is_close")).drop("is_close"), estimates.where(~F.col("is_close"))
     if crowded.isEmpty():
@@ -378,7 +378,7 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         class_scores(score_log, MODEL_NAMES, keep_copies=True)
         .groupBy(group)
         .agg((least - widening).alias("lo"), (greatest + widening).alias("hi"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     by_group = Lookup(ranges, group, ranges.count() <= BROADCAST_ROWS)
 
@@ -410,7 +410,7 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_name", score)
         .agg(F.count_if(F.col("actual") == 1).alias("positives"), F.count_if(F.col("actual") != 1).alias("negatives"))
         .withColumn("log_odds", F.log(limited / (1 - limited)))
-        .checkpoint()
+        .transform(checkpointed)
     )
 
     # Each fit starts as a flat line at the run's share of matches. Its targets are smoothed away from 0
@@ -429,12 +429,12 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("rarer_label") > 0) & (F.col("radius") > 0))
         .withColumns(dict.fromkeys(["slope", "slope_step", "intercept_step"], F.lit(0.0)))
         .withColumn("least_loss", F.lit(float("inf")))
-        .checkpoint()
+        .transform(checkpointed)
     )
     are_few = fits.count() <= BROADCAST_ROWS
 
     for _ in range(PLATT_MAX_PASSES):
-        fits = _take_newton_step(_apply_fits(points, fits, are_few), fits.columns).checkpoint()
+        fits = checkpointed(_take_newton_step(_apply_fits(points, fits, are_few), fits.columns))
         if fits.where(F.greatest(F.abs("slope_step"), F.abs("intercept_step")) > PLATT_TOLERANCE).isEmpty():
             break
     else:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.concurrency import run_side_by_side
 from scoutline.operators.scoring import Model, load_models, read_catalog, with_inputs, with_predictions
 from scoutline.schemas import BAND_NAMES, FEATURES, MODEL_NAMES, SCORED_CLASSES
-from scoutline.storage import ensure_checkpoint_dir, new_results_folder
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, new_results_folder
 
 # Interactions are measured in runs of a tenth of the creators, but of at most 50. Values that span
 # less than the last number within a run are taken as constant.
@@ -214,7 +214,7 @@ def attribution_summary_points(
     catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
 
-    vectors = with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions").checkpoint()
+    vectors = checkpointed(with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions"))
     leading = leading_features(rank_features(per_feature(vectors)), top)
     feature_rank = F.array_position(F.lit(leading).cast("array<string>"), F.col("feature")).cast("int")
     return (
@@ -313,7 +313,7 @@ def rank_partners(points: DataFrame) -> DataFrame:
         .sortWithinPartitions(order)
         .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
         .drop("feature_value", "channel_id")
-        .checkpoint()
+        .transform(checkpointed)
     )
     of_feature, count = Window.partitionBy("place"), F.sum("count")
     run_length = F.greatest(F.least(F.floor(count.over(of_feature) / MIN_RUNS), F.lit(MAX_RUN_LENGTH)), F.lit(1))
@@ -366,7 +366,7 @@ def attribution_interactions(
     catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
 
-    vectors = with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions").checkpoint()
+    vectors = checkpointed(with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions"))
     leading = leading_features(rank_features(per_feature(vectors)), top)
     return rank_partners(feature_points(vectors, leading))
 
@@ -379,7 +379,7 @@ def attribution_dependence(
     catalog = read_catalog(spark, data_dir)
     (match,) = load_models(spark, models_dir or data_dir, ["match"])
 
-    vectors = with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions").checkpoint()
+    vectors = checkpointed(with_attributions(catalog, match).select("channel_id", "model", "inputs", "attributions"))
     leading = leading_features(rank_features(per_feature(vectors)), top)
     return with_strongest_partner(feature_points(vectors, leading))
 
@@ -410,7 +410,7 @@ def explain_models(
         with_attributions(catalog, roi).select(vector).checkpoint,
     ]
     match_vectors, roi_vectors = run_side_by_side(spark, passes)
-    ranked = rank_features(per_feature(match_vectors.select(vector).unionByName(roi_vectors))).checkpoint()
+    ranked = checkpointed(rank_features(per_feature(match_vectors.select(vector).unionByName(roi_vectors))))
 
     # Each model's partition is written by itself, because partitionBy() would sort all rows first.
     def write_attributions(name: str, vectors: DataFrame) -> None:

@@ -25,7 +25,7 @@ from scoutline.functions.parsing import MICROSECONDS_PER_DAY
 from scoutline.operators.profiling import write_catalog
 from scoutline.schemas import CHANNELS, CREATOR_CATALOG, LABELS, VIDEOS
 from scoutline.sources.bucketed_tables import create_store, read_crowded_channels, read_store
-from scoutline.storage import ensure_checkpoint_dir, exists, is_same_path, new_results_folder
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, exists, is_same_path, new_results_folder
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +94,7 @@ def crowded_channels(videos: DataFrame) -> DataFrame:
     """The ids of the channels whose rows are too many for one task, found from the id column alone."""
     ensure_checkpoint_dir(videos.sparkSession)
     sizes = videos.where(F.isnotnull("channel_id")).groupBy("channel_id").count()
-    return sizes.where(F.col("count") > CROWDED_ROWS).select("channel_id").checkpoint()
+    return checkpointed(sizes.where(F.col("count") > CROWDED_ROWS).select("channel_id"))
 
 
 def without_channels(videos: DataFrame, channel_ids: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def _measure_crowded_channels(videos: DataFrame) -> DataFrame:
         F.percentile_approx(F.col(value).cast("double"), MEDIAN_BRACKET, SKETCH_ACCURACY).alias(f"{value}_bracket")
         for value in MEDIANS.values()
     ]
-    totals = channel_totals(videos, *brackets).checkpoint()
+    totals = checkpointed(channel_totals(videos, *brackets))
 
     clamped = [
         F.least(F.greatest(value, F.get(f"{value}_bracket", 0)), F.get(f"{value}_bracket", 1)).alias(median)
@@ -262,7 +262,7 @@ def view_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_crowded:
         # A window would send a crowded channel to one task. Its mean goes to its rows instead.
         means = join_crowded(videos, crowded, "left_semi").groupBy("channel_id").agg(mean.alias("avg_views"))
-        shares = shares.unionByName(join_crowded(videos, means.checkpoint()).groupBy("channel_id").agg(*figures))
+        shares = shares.unionByName(join_crowded(videos, checkpointed(means)).groupBy("channel_id").agg(*figures))
     return shares
 
 
@@ -506,7 +506,7 @@ def refresh_changed_features(
     # Channels that were added since the table was built are due as well.
     with_new_videos = videos.where(has_arrived_since).select("channel_id").distinct()
     up_to_date = stored.join(with_new_videos, "channel_id", "left_anti")
-    due_ids = channels.select("channel_id").join(up_to_date, "channel_id", "left_anti").checkpoint()
+    due_ids = checkpointed(channels.select("channel_id").join(up_to_date, "channel_id", "left_anti"))
     # If few channels are due, the others' videos are dropped where they are read instead of being shuffled.
     if due_ids.count() <= BROADCAST_ROWS:
         due_ids = F.broadcast(due_ids)

@@ -38,7 +38,15 @@ from scoutline.schemas import (
     TEXT_FEATURES,
 )
 from scoutline.sources.csv_tables import read_catalog_export
-from scoutline.storage import ensure_checkpoint_dir, exists, list_folder, new_results_folder, read_file, write_file
+from scoutline.storage import (
+    checkpointed,
+    ensure_checkpoint_dir,
+    exists,
+    list_folder,
+    new_results_folder,
+    read_file,
+    write_file,
+)
 
 MATCH_THRESHOLD = 0.5
 SCORES = [
@@ -160,7 +168,7 @@ def save_model(spark: SparkSession, model: Model, models_dir: str) -> None:
     folder = f"{models_dir}/{model.name}"
     nodes = spark.createDataFrame(pa.Table.from_pylist(model.nodes).select(MODEL_NODES.names), MODEL_NODES)
     # The codes could still be read from the very folder that is about to be replaced.
-    codes = model.codes.checkpoint()
+    codes = checkpointed(model.codes)
     manifest = {
         "features": model.features,
         "missing_category": model.missing_category,

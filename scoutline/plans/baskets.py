@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.large_groups import as_of_join, slice_in_order, with_running_totals
 from scoutline.operators.scoring import Model, load_models, read_catalog, with_predictions
 from scoutline.plans.serving import servable_creators
-from scoutline.storage import ensure_checkpoint_dir
+from scoutline.storage import checkpointed, ensure_checkpoint_dir
 
 BASKET_FIGURES = ["creators", "subscribers", "views", "reactions"]
 
@@ -31,7 +31,7 @@ def growing_baskets(micros: DataFrame, match: Model) -> DataFrame:
     """Per niche, the totals of its best creator, of its best two, and so on, ranked by match score and then id."""
     ensure_checkpoint_dir(micros.sparkSession)
     # Range partitioning reads its input twice, which shouldn't mean scoring twice.
-    scored = _figures(with_predictions(micros, [match]), "match_score").withColumn("creators", F.lit(1)).checkpoint()
+    scored = checkpointed(_figures(with_predictions(micros, [match]), "match_score").withColumn("creators", F.lit(1)))
     best_first = [F.desc("match_score"), "channel_id"]
     totals = with_running_totals(slice_in_order(scored, ["niche"], best_first), ["niche"], best_first, BASKET_FIGURES)
     return totals.select("niche", *(F.col(f"{name}_so_far").alias(f"basket_{name}") for name in BASKET_FIGURES))

@@ -20,6 +20,7 @@ from scoutline.sources.responses import (
 )
 from scoutline.sources.rosters import listed_channels, parse_lines, read_roster
 from scoutline.storage import (
+    checkpointed,
     ensure_checkpoint_dir,
     exists,
     is_same_path,
@@ -64,9 +65,9 @@ def collect_creators(
     described = latest_channels(responses).withColumn("status", F.lit("collected"))
     if not exists(spark, f"{listed_path}/{marker}"):
         records, layouts = read_roster(spark, roster_path)
-        layouts = layouts.checkpoint()
+        layouts = checkpointed(layouts)
         wanted = listed_channels(parse_lines(records, layouts)).select("channel_id", "niche")
-        listed = wanted.join(described, "channel_id", "left").fillna({"status": "failed"}).checkpoint()
+        listed = checkpointed(wanted.join(described, "channel_id", "left").fillna({"status": "failed"}))
         if listed.isEmpty():
             logger.warning("No readable roster file in %s lists a channel, so nothing was written", roster_path)
             return spark.createDataFrame([], COLLECTION_REPORT)
@@ -107,7 +108,7 @@ def collect_creators(
         listed.select("channel_id", "niche", "status", "title", "subscriber_count")
         .join(video_totals, "channel_id", "left")
         .fillna(0, ["videos_collected", "total_video_views"])
-        .checkpoint()
+        .transform(checkpointed)
     )
     has_failed = F.col("status") == "failed"
     failed = report.where(has_failed).select("channel_id", "niche")
@@ -133,10 +134,10 @@ def first_entries_and_gaps(responses: DataFrame, playlists: DataFrame, per_chann
     then reaches a stand-in exactly if a missing page cuts the first positions short.
     """
     key = ["playlist_id", "page_token"]
-    pages = latest_pages(responses).checkpoint()
+    pages = checkpointed(latest_pages(responses))
     named = pages.select("playlist_id", F.col("page.next_token").alias("page_token")).dropna()
     first_pages = playlists.select("playlist_id", F.lit("").alias("page_token")).dropna()
-    absent = named.unionByName(first_pages).distinct().join(pages, key, "left_anti").checkpoint()
+    absent = checkpointed(named.unionByName(first_pages).distinct().join(pages, key, "left_anti"))
     no_text = F.lit(None).cast("string")
     stand_in = F.struct(no_text.alias("next_token"), F.array(no_text).alias("video_ids"))
 
@@ -168,9 +169,9 @@ def collection_backlog(
     roster = listed_channels(parse_lines(*read_roster(spark, roster_dir or f"{data_dir}/roster_lines.parquet")))
 
     described = latest_channels(responses).select("channel_id", "playlist_id", F.lit(True).alias("is_described"))
-    listed = roster.select("channel_id", "niche").join(described, "channel_id", "left").checkpoint()
+    listed = checkpointed(roster.select("channel_id", "niche").join(described, "channel_id", "left"))
     playlists = first_entries_and_gaps(responses, listed, per_channel)
-    owners = salted_join(listed.dropna(subset="playlist_id"), playlists, "playlist_id", "channel_id").checkpoint()
+    owners = checkpointed(salted_join(listed.dropna(subset="playlist_id"), playlists, "playlist_id", "channel_id"))
 
     def requests(rows: DataFrame, endpoint: str, key: str, page_token: Column, video_id: Column) -> DataFrame:
         asked = [F.lit(endpoint).alias("endpoint"), F.col(key).alias("request_key"), page_token.alias("page_token")]
@@ -188,7 +189,7 @@ def collection_backlog(
     request = F.struct("endpoint", "request_key", "page_token").alias("request")
     attempts = responses.groupBy(request).agg(F.count_distinct("response_id").alias("attempts"))
     # Any number of channels could wait for the same page.
-    backlog = salted_join(missing.select("*", request).checkpoint(), attempts, "request", "channel_id", "left")
+    backlog = salted_join(checkpointed(missing.select("*", request)), attempts, "request", "channel_id", "left")
     return write_table(backlog.drop("request").fillna(0, "attempts"), f"{output_dir}/backlog.parquet")
 
 

@@ -20,7 +20,7 @@ from scoutline.plans.collection import merge_channels
 from scoutline.plans.serving import RECOMMENDATION, servable_creators, shortlist_creators
 from scoutline.schemas import API_RESPONSES, CAMPAIGNS, CHANNELS, VIDEOS
 from scoutline.sources.responses import VIDEOS_PER_CHANNEL, latest_channels, listed_uploads
-from scoutline.storage import ensure_checkpoint_dir, is_same_path, new_results_folder, write_table
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, is_same_path, new_results_folder, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -72,20 +72,20 @@ def recollect_and_rerank(
     models = load_models(spark, models_dir or data_dir)
 
     def recollect() -> tuple[DataFrame, DataFrame]:
-        fresh = latest_channels(responses).checkpoint()
-        merged = merge_channels(channels, fresh).checkpoint()
+        fresh = checkpointed(latest_channels(responses))
+        merged = checkpointed(merge_channels(channels, fresh))
         changed = fresh.join(merged.where(F.col("action") != "kept"), "channel_id", "left_semi")
         uploads = listed_uploads(changed, responses, VIDEOS.names[2:], VIDEOS_PER_CHANNEL)
-        return merged.select(CHANNELS.names), uploads.select(VIDEOS.names).checkpoint()
+        return merged.select(CHANNELS.names), checkpointed(uploads.select(VIDEOS.names))
 
     # The stored videos are measured once. A channel that keeps its videos keeps its measures to the last digit.
     (new_channels, uploads), measures = run_side_by_side(spark, [recollect, measure_channels(videos).checkpoint])
-    replaced = uploads.select("channel_id").distinct().checkpoint()
+    replaced = checkpointed(uploads.select("channel_id").distinct())
     new_videos = without_channels(videos, replaced).unionByName(uploads).select(VIDEOS.names)
     new_measures = measures.join(replaced, "channel_id", "left_anti").unionByName(measure_small_channels(uploads))
 
     def rank_as_before() -> DataFrame:
-        return _shortlists(labelled_creators(channels, measures, as_of), campaigns, models).checkpoint()
+        return checkpointed(_shortlists(labelled_creators(channels, measures, as_of), campaigns, models))
 
     def rank_anew() -> DataFrame:
         catalog = labelled_creators(new_channels, new_measures, as_of)

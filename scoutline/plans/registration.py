@@ -38,7 +38,7 @@ from scoutline.storage import (
     checkpointed,
     ensure_checkpoint_dir,
     exists,
-    new_folder,
+    intermediate_folder,
     new_results_folder,
     write_file,
 )
@@ -313,7 +313,7 @@ def preview_registrations(
     responses = spark.read.schema(API_RESPONSES).parquet(responses_path or f"{data_dir}/api_responses.parquet")
     models = load_models(spark, models_dir or data_dir)
 
-    requests = resolve_requests(registrations, responses).checkpoint()
+    requests = checkpointed(resolve_requests(registrations, responses))
     wanted = requested_channels(requests)
     found = describe_channels(wanted, responses, known_ids=wanted.select("channel_id").limit(0))
     # A channel is measured once. Only its niche, and so its predictions, differ between its requests.
@@ -376,12 +376,13 @@ def register_creators(
     models = load_models(spark, models_dir or data_dir)
     copies = []
     if tables_dir is None:
-        tables_dir = new_folder(spark, "registration")
+        tables_dir = intermediate_folder(spark, "registration")
         for table in ("channels", "videos", "creator_catalog"):
             original = spark.read.schema(STORED_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
             copies.append(partial(original.write.parquet, f"{tables_dir}/{table}.parquet"))
 
-    requests, *_ = run_side_by_side(spark, [lambda: resolve_requests(registrations, responses).checkpoint(), *copies])
+    steps = [lambda: checkpointed(resolve_requests(registrations, responses)), *copies]
+    requests, *_ = run_side_by_side(spark, steps)
     found, registered = store_new_creators(requests, responses, models, tables_dir, as_of)
 
     winners = registered.drop("channel_id")

@@ -13,7 +13,7 @@ from scoutline.functions.large_groups import BROADCAST_ROWS, SALTS, Lookup, slic
 from scoutline.operators.explanation import with_attributions, with_strongest_first
 from scoutline.operators.scoring import Model, load_models, read_catalog, with_predictions
 from scoutline.schemas import CAMPAIGNS, COMPARISONS, TEXT_FEATURES
-from scoutline.storage import ensure_checkpoint_dir
+from scoutline.storage import checkpointed, ensure_checkpoint_dir
 
 # The texts that stand for an unknown category. They are compared exactly, so the country 'NA' is known.
 UNKNOWN_CATEGORIES = ["", "nan", "NaN", "None", "Unknown"]
@@ -266,7 +266,7 @@ def explain_recommendations(
 
     # The ranking sorts narrow rows. Features are fetched again, and explained, for the chosen creators only.
     chosen = shortlist_creators(servable_creators(catalog), campaigns, [match])
-    chosen = chosen.select("campaign_id", "rank", "channel_id").checkpoint()
+    chosen = checkpointed(chosen.select("campaign_id", "rank", "channel_id"))
     if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     return (

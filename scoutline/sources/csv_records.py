@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import broadcast_if_few, with_running_totals
-from scoutline.storage import ensure_checkpoint_dir
+from scoutline.storage import checkpointed, ensure_checkpoint_dir
 
 LINES_PER_BLOCK = 10_000
 
@@ -88,7 +88,7 @@ def _settle_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
         lines.withColumn("block", F.expr(f"read_order div {LINES_PER_BLOCK}"))
         .withColumns(_state_before(in_block.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("line_no", F.row_number().over(in_block))
-        .checkpoint()
+        .transform(checkpointed)
     )
 
     # To the blocks after it, a block is like one long line.
@@ -102,7 +102,7 @@ def _settle_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .withColumn("block_starts_open", _state_before(earlier)["open_if_closed"])
         .withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier)))
-        .checkpoint()
+        .transform(checkpointed)
     )
     unclosed = (
         blocks.groupBy("file_path")
@@ -177,7 +177,7 @@ def read_csv_columns(spark: SparkSession, path: str, names: Sequence[str]) -> Da
         )
         .join(files, "file_path", "right")
         .withColumn("header", F.transform(fields, lambda name: F.trim(unquote(name))))
-        .checkpoint()
+        .transform(checkpointed)
     )
 
     fault = (

@@ -143,7 +143,7 @@ def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
         .withColumn("body", F.when(has_failed, F.col("body")))
         .groupBy(*API_RESPONSES.names, "outcome")
         .agg(F.count("*").alias("deliveries"))
-        .checkpoint()
+        .transform(checkpointed)
     )
 
     judged.where(has_failed).write.mode("overwrite").parquet(f"{output_dir}/quarantine.parquet")
@@ -505,5 +505,5 @@ def resolve_uploads(spark: SparkSession, data_dir: str, per_channel: int = VIDEO
     ensure_checkpoint_dir(spark)
     responses = spark.read.schema(API_RESPONSES).parquet(f"{data_dir}/api_responses.parquet")
     # The salted join reads the channels twice, which shouldn't mean parsing them twice.
-    channels = latest_channels(responses).select("channel_id", "playlist_id").checkpoint()
+    channels = checkpointed(latest_channels(responses).select("channel_id", "playlist_id"))
     return listed_uploads(channels, responses, VIDEO_FIGURES, per_channel)

@@ -13,7 +13,7 @@ from scoutline.functions.large_groups import SALTS, exact_quantile, slice_in_ord
 from scoutline.functions.parsing import parse_number, parse_time
 from scoutline.schemas import ROSTER_LINES
 from scoutline.sources.csv_records import read_records, split_fields, unquote
-from scoutline.storage import ensure_checkpoint_dir, new_results_folder
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, new_results_folder
 
 logger = logging.getLogger(__name__)
 
@@ -185,7 +185,7 @@ def roster_micro_creators(
         roster_catalog(spark, data_dir)
         .where(F.col("subscriber_count").between(min_subs, max_subs))
         .withColumn("salt", F.pmod(F.xxhash64("channel_id"), F.lit(SALTS)))
-        .checkpoint()
+        .transform(checkpointed)
     )
     # One niche can hold most channels, so its count is joined back part by part.
     counts = (

@@ -159,7 +159,7 @@ def maintain_features(
     if not exists(spark, facts_dir):
         write_file(spark, buckets_path, str(fact_buckets))
     buckets = int(read_file(spark, buckets_path))
-    roster = listed_channels(parse_lines(*read_roster(spark, roster_path))).select("channel_id", "niche").checkpoint()
+    roster = checkpointed(listed_channels(parse_lines(*read_roster(spark, roster_path))).select("channel_id", "niche"))
 
     def update_features(arrivals: DataFrame, batch_id: int) -> None:
         new_facts = checkpointed(facts_of(arrivals))

@@ -65,11 +65,12 @@ def set_conf(spark):
 
 @pytest.fixture
 def leftovers(spark):
-    """A function that lists the checkpoints and tables which the shared folder has gained during the test."""
+    """A function that lists the checkpoints, trees and tables which the shared folder has gained during the test."""
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
 
     def folders() -> set[Path]:
-        return {*shared.glob("*/rdd-*"), *(marker.parent for marker in shared.glob("*/_SUCCESS"))}
+        tables = (marker.parent for marker in shared.glob("*/_SUCCESS"))
+        return {*shared.glob("*/rdd-*"), *shared.glob("ensemble-*"), *tables}
 
     before = folders()
     return lambda: folders() - before

@@ -9,6 +9,7 @@ import pytest
 from scoutline import __main__ as command_line
 from scoutline.functions.concurrency import run_side_by_side
 from scoutline.operators.features_sql import ENGAGEMENT_TOTALS
+from scoutline.operators.scoring import load_models
 from scoutline.plans.serving import campaign_candidates
 from scoutline.storage import (
     checkpointed,
@@ -46,6 +47,26 @@ def test_a_stream_runs_until_it_has_caught_up(spark, odd_dir, tmp_path, main):
     assert_same_rows(current_channel_rows(spark, f"{tmp_path}/table"), run_sql(ENGAGEMENT_TOTALS, odd_dir))
 
 
+@pytest.mark.parametrize("job", ["collect_creators", "collection_backlog", "roc_curve", "micro_baskets_vs_mega"])
+def test_a_job_leaves_its_result_and_nothing_in_the_shared_folder(
+    spark, odd_dir, tmp_path, main, set_conf, leftovers, job
+):
+    set_conf("spark.scoutline.results.dir", f"{tmp_path}/results")
+    main([job, odd_dir, "--save", f"{tmp_path}/saved"])
+    assert not leftovers()
+
+    # Called as a function, the job keeps what its result is still to be computed from.
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/saved"), command_line.find_jobs()[job](spark, odd_dir))
+    assert leftovers()
+
+
+def test_a_trained_model_outlives_the_intermediates_of_its_training(spark, odd_dir, tmp_path, main, leftovers):
+    main(["train_match_model", odd_dir, "--output-dir", str(tmp_path), "--folds", "2", "--round-limit", "2"])
+    assert not leftovers()
+    (model,) = load_models(spark, f"{tmp_path}/models", ["match"])
+    assert model.rounds in (1, 2) and not model.codes.isEmpty()
+
+
 def test_training_runs_the_full_search_unless_told_otherwise():
     options = command_line.build_parser().parse_args(["train_roi_model", "data", "--balance-bands"])
     assert (options.folds, options.round_limit, options.balance_bands) == (5, 500, True)
