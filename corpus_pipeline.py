@@ -10,12 +10,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.llm.common import BATCH_BYTES, BATCH_BYTES_SETTING
 from scoutline.llm.decontamination import drop_contaminated
 from scoutline.llm.near_duplicates import drop_near_duplicates
 from scoutline.llm.pii import KEY_SETTING, replace_personal_data
 from scoutline.llm.tokenization import tokenize_documents
 from scoutline.llm.toxicity import drop_toxic
-from scoutline.storage import exists, new_folder, progress_marker, write_file
+from scoutline.storage import default_settings, exists, new_folder, progress_marker, removing_intermediates, write_file
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +70,9 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     Each stage writes a folder of its name under ``work_dir``. Run again on the same input tables and with the same
     surrogate key, the pipeline resumes after its last finished stage. A ``work_dir`` means that the result is to be
     kept, so it needs a key of your own. Without one this is a trial, in a new folder on shared storage.
+
+    A stage's intermediate results, among them the real personal data that it found, are removed as soon as it ends,
+    and the session's settings are left as they were. Each stage says what it makes of nulls and repeated rows.
     """
     key = spark.conf.get(KEY_SETTING, None)
     if work_dir and not key:
@@ -82,7 +86,8 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     for name, stage in STAGES:
         is_resuming = is_resuming and exists(spark, f"{work_dir}/{name}/{marker}")
         if not is_resuming:
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{work_dir}/{name}")
+            with removing_intermediates(spark), default_settings(spark, {BATCH_BYTES_SETTING: BATCH_BYTES}):
+                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{work_dir}/{name}")
             write_file(spark, f"{work_dir}/{name}/{marker}")
         docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs

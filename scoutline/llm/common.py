@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.large_groups import SALTS
-from scoutline.storage import default_settings, new_folder, remove_folder
+from scoutline.storage import default_settings, intermediate_folder, remove_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "2m"
 
 ASCII_SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 OTHER_SEPARATORS = regex.compile(r"[^\x00-\x7f\w]+")
@@ -29,7 +30,7 @@ class Scratch:
         self.spark, self.purpose, self.tables = spark, purpose, []
 
     def store(self, rows: DataFrame) -> DataFrame:
-        folder = new_folder(self.spark, self.purpose)
+        folder = intermediate_folder(self.spark, self.purpose)
         with default_settings(self.spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             rows.write.parquet(folder, compression="zstd")
         self.tables.append((self.spark.read.schema(rows.schema).parquet(folder), folder))
@@ -52,7 +53,7 @@ def bound_text_batches(spark: SparkSession) -> None:
     in words and results, outside the executor's heap.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, "2m")
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def lower_ascii(text: Column) -> Column:

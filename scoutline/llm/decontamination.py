@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.llm.common import bound_text_batches, salted_lookup, spaced_words, split_words
-from scoutline.storage import ensure_checkpoint_dir
+from scoutline.storage import checkpointed, ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -233,7 +233,7 @@ def weigh_items(benchmark: DataFrame) -> DataFrame:
         .distinct()
         .select(F.monotonically_increasing_id().alias("item_no"), "item_id", parse("text").alias("parsed"))
         .select("item_no", "item_id", "parsed.*")
-        .checkpoint()
+        .transform(checkpointed)
     )
     shingles = items.select("item_no", F.explode("shingles").alias("shingle"))
     weights = shingles.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
@@ -294,7 +294,7 @@ def find_benchmark_items(
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     bound_text_batches(spark)
-    items = weigh_items(benchmark).checkpoint()
+    items = checkpointed(weigh_items(benchmark))
     block_count = items.agg(F.ceil(F.zeroifnull(F.sum(F.size("words"))) / block_words)).first()[0]
     text, no_matches = F.col("text"), F.array().cast(MATCHES_TYPE)
 
@@ -307,7 +307,8 @@ def find_benchmark_items(
 
     # Finishing one block's scan before the next keeps a task from holding all the indexes at once.
     text_key = F.sha2(F.coalesce(text, F.lit("")), 256).alias("text_key")
-    hits = [documents.select(text_key, F.explode(matches_of_block(block))).checkpoint() for block in range(block_count)]
+    scans = (documents.select(text_key, F.explode(matches_of_block(block))) for block in range(block_count))
+    hits = [checkpointed(scan) for scan in scans]
     by_text = reduce(DataFrame.union, hits).groupBy("text_key").agg(F.sort_array(F.collect_set("col")).alias("matches"))
     keyed = documents.select(text_key, F.struct("*").alias("row"))
     matched = salted_lookup(keyed, by_text, "text_key", spread_by="row")

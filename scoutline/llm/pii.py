@@ -335,7 +335,7 @@ def replace_personal_data(documents: DataFrame, key: str | None = None, spans_co
     An empty table gives an empty one. A task holds a batch of texts and their rewritten copies. If a format has so
     few values that 40 draws leave two entities with one surrogate, the job raises an error. The real values pass
     through the checkpoint folder, which needs the same protection as the corpus; all but the redrawn ones are
-    removed from it before this function returns.
+    removed from it before this function returns, and those by an enclosing ``removing_intermediates`` block.
     """
     spark = documents.sparkSession
     bound_text_batches(spark)

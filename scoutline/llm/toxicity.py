@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from scoutline.llm.common import Scratch, bound_text_batches, labelled_sample, spaced_words, split_words
-from scoutline.storage import ensure_checkpoint_dir
+from scoutline.storage import checkpointed, ensure_checkpoint_dir
 
 logger = logging.getLogger(__name__)
 
@@ -318,7 +318,7 @@ def fit_classifier(examples: DataFrame) -> ToxicityModel:
         return ToxicityModel(float(np.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 1))), {})
 
     # The grouped sample is tiny. In one sorted partition each step is one task, and its sums are repeatable.
-    weighted = weighted.repartition(1).sortWithinPartitions("terms", "label").checkpoint()
+    weighted = checkpointed(weighted.repartition(1).sortWithinPartitions("terms", "label"))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(weighted)
     penalty = 0.05 / examples.agg(F.round(F.sum(weight))).first()[0]
     fitted = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40).fit(vectors)

@@ -3,6 +3,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
+from scoutline.llm.common import BATCH_BYTES_SETTING
 from scoutline.llm.pii import KEY_SETTING
 from tests.llm.corpora import documents_of, odd_documents, prose
 from tests.support import keyed
@@ -19,7 +20,9 @@ def data_dir(spark, tmp_path, set_conf):
     return str(tmp_path)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_resumes(spark, data_dir, stop_at_write):
+def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_resumes(
+    spark, data_dir, stop_at_write, leftovers
+):
     # The insults and the address are made up for the test.
     clean = {doc_id: prose(doc_id) for doc_id in range(80)}
     toxic = {doc_id: f"{prose(doc_id)} stupid idiot" for doc_id in range(100, 120)}
@@ -29,11 +32,13 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_resumes(s
     documents = documents_of(spark, (clean | toxic | copies | leaks | personal).items())
     documents.write.parquet(f"{data_dir}/documents.parquet")
 
+    spark.conf.unset(BATCH_BYTES_SETTING)
     written = stop_at_write("/work/decontamination")
     with pytest.raises(InterruptedError):
         corpus_pipeline.run(spark, data_dir, f"{data_dir}/work")
     tokens = keyed(corpus_pipeline.run(spark, data_dir, f"{data_dir}/work"), "doc_id")
 
+    assert not leftovers() and spark.conf.get(BATCH_BYTES_SETTING, None) is None
     assert [written.count(f"{data_dir}/work/{name}") for name, _ in corpus_pipeline.STAGES] == [1] * 5
     outputs = [spark.read.parquet(f"{data_dir}/work/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(output.dtypes == documents.dtypes for output in outputs)
