@@ -3,17 +3,16 @@
 1. Each text gets a fingerprint. Equal fingerprints count once from here on, however many copies there are.
 2. Fingerprints with the same profile, the population counts of their parts, are packed into tiles. Flipping a
    bit moves one count by one, so tiles whose counts differ by more than the radius hold no link and are skipped.
-3. The other tile pairs are compared with NumPy's exclusive-or and bit count. A task passes on only enough
-   links to connect what it found.
+3. Neighbouring profiles make up a region, and a tile is sent once to each region that holds partners of it. There
+   the tile pairs are compared with NumPy's exclusive-or and bit count. A task passes on only enough links to
+   connect what it found.
 4. The links are contracted to connected components on the cluster.
 
 The comparison is exact and therefore quadratic. With four parts it looks at about 4% of all pairs of distinct
 fingerprints; with eight, at about 0.1%, which pays from some hundred million fingerprints on.
 """
 
-import itertools
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from scoutline.functions.large_groups import BROADCAST_ROWS
 from scoutline.llm.common import bound_text_batches, salted_lookup
-from scoutline.storage import ensure_checkpoint_dir, new_folder
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, intermediate_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -32,10 +31,10 @@ HASH_SEED = 42
 
 # A profile is one number, with a digit of this base for each part's population count.
 PROFILE_BASE = 128
-# Bounds on what a task holds at a time: shingle hashes, cells of a distance matrix, and linked fingerprints.
+# Bounds on what a task holds at a time: shingle hashes, cells of a distance matrix, and full tiles of either side.
 SHINGLES_AT_ONCE = 65_536
 CELLS_AT_ONCE = 131_072
-LINKS_AT_ONCE = 500_000
+TILES_PER_BLOCK = 16
 
 
 def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -68,7 +67,19 @@ def profile_steps(parts: int, max_distance: int) -> list[int]:
     ]
 
 
-def compare_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def tile_pairs(meeting: pa.Table, steps: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each resident tile's fingerprints, with those of the visiting tiles that are one of the ``steps`` below it."""
+    profiles, numbers, is_visitor, members = (
+        meeting[name].to_numpy() for name in ("profile", "tile", "is_visitor", "members")
+    )
+    for own in np.flatnonzero(~is_visitor):
+        rises = profiles[own] - profiles
+        is_partner = is_visitor & np.isin(rises, steps) & ((rises > 0) | (numbers <= numbers[own]))
+        if is_partner.any():
+            yield members[own], np.concatenate(members[is_partner])
+
+
+def compare_tiles(pairs: Iterable[tuple[np.ndarray, np.ndarray]], max_distance: int) -> pa.Table:
     """Compare pairs of tiles, and link each fingerprint to the lowest one that it is connected with here."""
     parents: dict[int, int] = {}
 
@@ -78,66 +89,81 @@ def compare_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
             node = parents[node]
         return node
 
-    def take_links() -> pa.RecordBatch:
-        links = {"high": list(parents), "low": [root_of(node) for node in parents]}
-        parents.clear()
-        return pa.record_batch({name: pa.array(values, pa.int64()) for name, values in links.items()})
-
-    for batch in batches:
-        for tile, other in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
-            stripe_rows = max(1, CELLS_AT_ONCE // len(other))
-            for start in range(0, len(tile), stripe_rows):
-                stripe = tile[start : start + stripe_rows]
-                distances = np.bitwise_count((stripe[:, None] ^ other).view(np.uint64))
-                if distances.min() > max_distance:
-                    continue
-                rows, columns = np.nonzero(distances <= max_distance)
-                for pair in zip(stripe[rows].tolist(), other[columns].tolist()):
-                    low, high = sorted(map(root_of, pair))
-                    if low != high:
-                        parents[high] = low
-            if len(parents) >= LINKS_AT_ONCE:
-                yield take_links()
-    yield take_links()
-
-
-def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, parts: int = 4, tile_rows: int = 16_384
-) -> DataFrame:
-    """Links (``high``, ``low``) that connect exactly the fingerprints which chains of near ones connect.
-
-    ``fingerprints`` has one row per distinct ``fingerprint``. ``parts`` and ``tile_rows`` change only the cost:
-    a profile with many fingerprints is split by hash into tiles of about ``tile_rows``.
-    """
-    if parts not in (1, 2, 4, 8) or not 0 <= max_distance < 64:
-        raise ValueError("parts must be 1, 2, 4 or 8, and max_distance from 0 to 63")
+    for tile, partners in pairs:
+        stripe_rows = max(1, CELLS_AT_ONCE // len(partners))
+        for start in range(0, len(tile), stripe_rows):
+            stripe = tile[start : start + stripe_rows]
+            distances = np.bitwise_count((stripe[:, None] ^ partners).view(np.uint64))
+            if distances.min() > max_distance:
+                continue
+            rows, columns = np.divmod(np.flatnonzero(distances <= max_distance), len(partners))
+            for pair in zip(stripe[rows].tolist(), partners[columns].tolist()):
+                low, high = sorted(map(root_of, pair))
+                if low != high:
+                    parents[high] = low
+    links = {"high": list(parents), "low": [root_of(node) for node in parents]}
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in links.items()})
+
+
+def pack_tiles(fingerprints: DataFrame, parts: int, tile_rows: int) -> DataFrame:
+    """The ``members`` of each ``tile`` of each ``profile``. A profile is split by hash into about ``tile_rows``."""
     width = 64 // parts
     bits = [F.shiftrightunsigned(F.shiftleft("fingerprint", place * width), 64 - width) for place in range(parts)]
     profile = sum(F.bit_count(part).cast("long") * PROFILE_BASE**place for place, part in enumerate(bits))
     profiled = fingerprints.select("fingerprint", profile.alias("profile"))
     tile_counts = profiled.groupBy("profile").agg(F.ceil(F.count("*") / tile_rows).alias("tile_count"))
-    tiles = (
+    return checkpointed(
         salted_lookup(profiled, tile_counts, "profile", spread_by="fingerprint")
         .groupBy("profile", F.pmod(F.hash("fingerprint"), F.col("tile_count")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
-        .checkpoint()
     )
-    other_tiles = tiles.toDF("other_profile", "other_tile", "other_members")
 
-    # Pairs are planned from the tiles' names alone, each in one direction, before the members are attached.
-    upward_steps = [step for step in profile_steps(parts, max_distance) if step >= 0]
-    tile_pairs = (
-        tiles.select("profile", "tile", F.explode(F.lit(upward_steps)).alias("step"))
-        .withColumn("other_profile", F.col("profile") + F.col("step"))
-        .join(other_tiles.drop("other_members"), "other_profile")
-        .where((F.col("step") > 0) | (F.col("tile") <= F.col("other_tile")))
-    )
-    return (
-        tile_pairs.join(tiles.hint("merge"), ["profile", "tile"])
-        .join(other_tiles.hint("merge"), ["other_profile", "other_tile"])
-        .select("members", "other_members")
-        .mapInArrow(partial(compare_tiles, max_distance=max_distance), "high long, low long")
+
+def plan_meetings(tiles: DataFrame, steps: Sequence[int], parts: int, block_rows: int) -> DataFrame:
+    """Each tile once for every meeting that it takes part in, as a resident of the ``region`` or as a visitor.
+
+    A region is the profiles that are equal but for the lowest bit of each count. A tile visits those that the
+    ``steps`` lead to. Residents and visitors are both cut into blocks of about ``block_rows`` fingerprints, and a
+    meeting is one ``resident_block`` and one ``visitor_block``, so its size is bounded however crowded the region.
+    """
+    region_bits = ~sum(PROFILE_BASE**place for place in range(parts))
+    reached = F.transform(F.lit(steps), lambda step: (F.col("profile") + step).bitwiseAND(region_bits))
+    residents = tiles.withColumns({"region": F.col("profile").bitwiseAND(region_bits), "is_visitor": F.lit(False)})
+    visitors = tiles.withColumn("region", F.explode(F.array_distinct(reached))).withColumn("is_visitor", F.lit(True))
+    present, is_visitor = residents.unionByName(visitors), F.col("is_visitor")
+
+    # With eight parts there are at most 5 ** 8 inhabited regions, and with fewer parts fewer, so they are broadcast.
+    block_counts = present.groupBy("region").agg(
+        F.ceil(F.sum(F.when(~is_visitor, F.size("members"))) / block_rows).alias("resident_blocks"),
+        F.ceil(F.sum(F.when(is_visitor, F.size("members"))) / block_rows).alias("visitor_blocks"),
     )
+    meetings = present.join(F.broadcast(block_counts.dropna()), "region")
+    # A tile lies in one block of its own side, where a profile's tiles take turns, and meets all of the other's.
+    for side, is_own_side in {"resident": ~is_visitor, "visitor": is_visitor}.items():
+        blocks = F.col(f"{side}_blocks")
+        own = F.array(F.pmod(F.hash("profile") + F.col("tile"), blocks))
+        met = F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), blocks - 1))
+        meetings = meetings.withColumn(f"{side}_block", F.explode(met)).drop(f"{side}_blocks")
+    return meetings
+
+
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, parts: int = 4, tile_rows: int = 16_384
+) -> DataFrame:
+    """Links (``high``, ``low``) that connect exactly the fingerprints which chains of near ones connect.
+
+    ``fingerprints`` has one row per distinct ``fingerprint``. ``parts`` and ``tile_rows`` change only the cost.
+    """
+    if parts not in (1, 2, 4, 8) or not 0 <= max_distance < 64:
+        raise ValueError("parts must be 1, 2, 4 or 8, and max_distance from 0 to 63")
+    upward_steps = [step for step in profile_steps(parts, max_distance) if step >= 0]
+
+    def link(meeting: pa.Table) -> pa.Table:
+        return compare_tiles(tile_pairs(meeting, upward_steps), max_distance)
+
+    tiles = pack_tiles(fingerprints, parts, tile_rows)
+    meetings = plan_meetings(tiles, upward_steps, parts, TILES_PER_BLOCK * tile_rows)
+    return meetings.groupBy("region", "resident_block", "visitor_block").applyInArrow(link, "high long, low long")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -146,12 +172,10 @@ def connect(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), so even a long chain takes few rounds.
     """
-    spark, folder = links.sparkSession, new_folder(links.sparkSession, "components")
-    for round_no in itertools.count():
+    while True:
         # Unlike a checkpoint, a table resets Spark's estimate of its size. Self-joins raise that number to a power
         # in every round, until just computing with it would stall the job.
-        links.write.parquet(f"{folder}/{round_no}")
-        links = spark.read.schema(links.schema).parquet(f"{folder}/{round_no}")
+        links = intermediate_table(links, "components")
         ends = links.unpivot([], ["high", "low"], "end", "node")
         unsettled = (
             ends.groupBy("node")
@@ -166,7 +190,7 @@ def connect(links: DataFrame) -> DataFrame:
         links = (
             salted_lookup(links, lowest, "low", spread_by="high")
             .select("high", F.coalesce("lowest", "low").alias("low"))
-            .checkpoint()
+            .transform(checkpointed)
         )
         # Small star: a node's lower neighbours are linked to the lowest of them, and it keeps only that one.
         lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
@@ -200,14 +224,14 @@ def group_near_duplicates(
         F.xxhash64("text").alias("text_hash"),
         fingerprint_of(F.col("text").cast("binary")).alias("fingerprint"),
         F.monotonically_increasing_id().alias("row_id"),
-    ).checkpoint()
+    ).transform(checkpointed)
     fingerprints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
 
     roots = connect(link_fingerprints(fingerprints, max_distance, parts)).toDF("fingerprint", "root")
     members = (
         fingerprints.join(roots, "fingerprint", "left")
         .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("component"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named_members = salted_lookup(members, names, "component", spread_by="fingerprint")
@@ -233,7 +257,7 @@ def drop_near_duplicates(
         group_near_duplicates(documents, shingle_words, max_distance, parts)
         .groupBy("component", id_or_last, "text_hash")
         .agg(F.count("*").alias("rows"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     keepers = versions.groupBy("component").agg(F.min(F.struct(*key)).alias("keeper")).select("keeper.*")
     # Every row that isn't one of these exceptions is kept as it is.
@@ -241,7 +265,7 @@ def drop_near_duplicates(
         versions.join(keepers.withColumn("is_kept", F.lit(True)), key, "left")
         .where(is_kept.isNull() | (F.col("rows") > 1))
         .select(*key, is_kept)
-        .checkpoint()
+        .transform(checkpointed)
     )
     keyed = documents.select(id_or_last, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     # Spark applies the limit of one row per key before the shuffle too, so a much repeated row is no hot key.

@@ -1,7 +1,9 @@
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given
@@ -14,7 +16,11 @@ from scoutline.llm.near_duplicates import (
     group_near_duplicates,
     link_fingerprints,
     near_duplicate_groups,
+    pack_tiles,
+    plan_meetings,
+    profile_steps,
     simhash,
+    tile_pairs,
 )
 from scoutline.storage import ensure_checkpoint_dir
 from tests.llm.corpora import ODD_ROWS, documents_of, odd_documents, prose
@@ -71,6 +77,37 @@ def test_chains_and_crowds_equal_brute_force(spark, radius, parts, tile_rows):
     assert sorted(map(tuple, roots)) == sorted(expected)
 
 
+def test_tiles_meet_once_if_their_counts_are_within_the_radius_and_otherwise_never(spark):
+    rng = random.Random(1)
+    # A third of the fingerprints have one profile, with a single bit in each part.
+    values = {rng.getrandbits(63) for _ in range(400)}
+    values |= {sum(1 << 16 * part + rng.randrange(15) for part in range(4)) for _ in range(200)}
+    steps = [step for step in profile_steps(4, 3) if step >= 0]
+    tiles = pack_tiles(spark.createDataFrame([(value,) for value in values], "fingerprint long"), 4, tile_rows=5)
+    meetings, compared = defaultdict(list), Counter()
+    for row in plan_meetings(tiles, steps, 4, block_rows=20).collect():
+        meetings[row.region, row.resident_block, row.visitor_block].append(row.asDict())
+    for meeting in meetings.values():
+        for tile, partners in tile_pairs(pa.Table.from_pylist(meeting), steps):
+            compared.update((one, other) for one in tile.tolist() for other in partners.tolist() if one != other)
+
+    counts = {value: [(value >> 16 * part & 0xFFFF).bit_count() for part in range(4)] for value in values}
+    within_radius = {
+        frozenset(pair)
+        for pair in combinations(values, 2)
+        if sum(abs(one - other) for one, other in zip(*map(counts.get, pair))) <= 3
+    }
+    assert set(map(frozenset, compared)) == within_radius and set(compared.values()) == {1}
+    assert max(sum(len(tile["members"]) for tile in meeting) for meeting in meetings.values()) <= 80
+
+
+def test_a_tile_travels_far_less_often_than_it_has_partners(spark):
+    steps = [step for step in profile_steps(4, 3) if step >= 0]
+    tiles = pack_tiles(spark.range(50_000).selectExpr("xxhash64(id) AS fingerprint"), 4, tile_rows=1_000)
+    shipped = plan_meetings(tiles, steps, 4, block_rows=16_000).selectExpr("sum(size(members))").first()[0]
+    assert shipped / 50_000 < len(steps) / 3
+
+
 def test_a_long_path_is_contracted(spark):
     ensure_checkpoint_dir(spark)
     path = spark.createDataFrame([(node + 1, node) for node in range(1_000)], "high long, low long")
