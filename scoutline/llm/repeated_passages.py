@@ -34,6 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from scoutline.functions.large_groups import SALTS, broadcast_if_few, join_crowded
 from scoutline.llm.common import Scratch, bound_text_batches, salted_lookup
 from scoutline.llm.suffix_automaton import RepeatAutomaton, pack_repeats
+from scoutline.storage import checkpointed
 
 MIN_WORDS = 35
 ANCHOR_WORDS = 8
@@ -238,7 +239,7 @@ def stream_passages(passages: DataFrame, automata: DataFrame, window: int) -> Da
     salted = passages.withColumn("salt", F.pmod(F.xxhash64("text_key", "offset"), F.lit(SALTS)))
     part = F.floor(F.sum("words").over(Window.partitionBy("shard").orderBy("salt")) / STREAMED_WORDS)
     loads = salted.groupBy("shard", "salt").agg(F.sum("words").alias("words"))
-    parts = loads.select("shard", "salt", part.alias("part")).checkpoint()
+    parts = checkpointed(loads.select("shard", "salt", part.alias("part")))
     groups = salted.join(broadcast_if_few(parts), ["shard", "salt"]).groupBy("shard", "part")
     wanted = parts.select("shard", F.col("part").alias("replica")).distinct()
     replicas = automata.join(broadcast_if_few(wanted), "shard")
@@ -270,7 +271,9 @@ def find_repeated_spans(texts: DataFrame, min_words: int) -> DataFrame:
     return spans
 
 
-def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, min_words: int = MIN_WORDS, earlier: DataFrame | None = None
+) -> DataFrame:
     """Cut out of every ``text`` each word in a run of ``min_words`` or more that also occurs anywhere else.
 
     Words lie between ASCII white space and are compared unchanged. All occurrences go, the first too, and the other
@@ -278,6 +281,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     (before the cut), ``n_removed`` and the maximal ``removed_spans`` as word numbers, and replaces columns of those
     names. An ``n_chars`` column is brought up to date. The rest of a text stays as it was, line breaks included.
 
+    The texts of an ``earlier`` corpus join the reference shards, so what the documents repeat of them goes too. They
+    are neither changed nor returned, and only their column ``text`` is read.
+
     A null text stays null and has no words. Repeated rows repeat each other, so their texts go if they are long
     enough. ``doc_id`` only spreads the work, and may be null or repeated. An empty table gives an empty one. A task
     holds one text at a time as a list of words, which takes about 15 times its size.
@@ -286,7 +292,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
         raise ValueError("A repeated passage has at least one word")
     bound_text_batches(documents.sparkSession)
     text = F.col("text").cast("binary")
-    spans = find_repeated_spans(documents.select(text.alias("text")).dropna(), min_words)
+    texts = documents.select(text) if earlier is None else documents.select(text).union(earlier.select(text))
+    spans = find_repeated_spans(texts.toDF("text").dropna(), min_words)
 
     @F.arrow_udf(f"struct<text: binary, n_words: long, n_removed: long, removed_spans: {SPANS}>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:

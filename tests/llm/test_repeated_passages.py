@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from scoutline.llm import repeated_passages
 from scoutline.llm.repeated_passages import anchored_pieces, remove_repeated_passages, repeated_passage_report
 from scoutline.llm.suffix_automaton import RepeatAutomaton, pack_repeats
+from scoutline.storage import removing_intermediates
 from tests.llm.corpora import documents_of, odd_documents, prose
 from tests.support import keyed
 
@@ -92,6 +93,20 @@ def test_the_rest_of_a_text_stays_as_it_was_and_cutting_makes_no_new_repeats(spa
     assert [row.text for row in cut.collect()] == [" Für\tend.\xa0x ", "p q r", "p q r", "One two three"]
 
 
+def test_what_an_earlier_corpus_holds_is_cut_from_the_new_documents_only(spark, leftovers):
+    earlier = [prose(1, 80), prose(2, 80), prose(2, 80), None, ""]
+    quoted = words_of(earlier[0])
+    texts = [" ".join(["before", *quoted[5:45], "after"]), " ".join(quoted[46:]), earlier[1], prose(3, 80)]
+
+    with removing_intermediates(spark):
+        known = documents_of(spark, enumerate(earlier)).select("text")
+        cut = remove_repeated_passages(documents_of(spark, enumerate(texts)), earlier=known).orderBy("doc_id").collect()
+
+    assert [words_of(row.text) for row in cut] == count_every_window(texts + earlier, 35)[: len(texts)]
+    assert cut[0].text == "before after" and cut[2].text == "" and cut[3].n_removed == 0
+    assert not leftovers()
+
+
 def test_odd_rows_and_empty_table(spark):
     documents = odd_documents(spark)
     rows = documents.collect()
