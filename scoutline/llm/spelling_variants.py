@@ -186,6 +186,7 @@ def group_spelling_variants(
     min_letters: int = MIN_LETTERS,
     min_occurrences: int = MIN_OCCURRENCES,
     min_ratio: float = MIN_RATIO,
+    count_column: str | None = None,
 ) -> DataFrame:
     """Per distinct ``word`` of a table of occurrences, the commoner spelling that it is a variant of.
 
@@ -194,13 +195,17 @@ def group_spelling_variants(
     word, the first in code-point order on a tie, if that is at least ``min_ratio`` times as frequent. Its ``root`` is
     where following the forms ends. Also returns its count ``n``, its number of near words ``n_near``, and ``form_n``.
 
+    With a ``count_column``, a row stands for that many occurrences, and for none if it is null. The stored word counts
+    of several corpora can so be grouped together without reading their texts again.
+
     Null and empty words are ignored, repeated rows are what is counted, and other columns aren't read. An empty
     table gives an empty one. A task holds blocks of at most 2,048 words, at some 30 bytes a letter.
     """
     if min_ratio <= 1:
         raise ValueError("A form must be more frequent than its variants, or following the forms might never end")
     scratch = Scratch(occurrences.sparkSession, "spellings")
-    counts = occurrences.where(F.length("word") >= max(min_letters, 1)).groupBy("word").agg(F.count("*").alias("n"))
+    total = F.sum(count_column).cast("long") if count_column else F.count("*")
+    counts = occurrences.where(F.length("word") >= max(min_letters, 1)).groupBy("word").agg(total.alias("n"))
     vocabulary = scratch.store(counts.where(F.col("n") >= min_occurrences))
 
     has_form = F.col("best_n") >= min_ratio * F.col("n")

@@ -84,6 +84,17 @@ def test_words_are_maximal_runs_with_only_ascii_lowered(spark):
     assert words == ["Éclairs", "straßen", "summers", "naïveté×two", "megawatt"]
 
 
+def test_the_counts_of_two_corpora_are_added_before_the_limits_apply(spark):
+    # The misspellings are made up for the test.
+    first = [("separate", 12), ("seperate", 1), ("separete", 1), ("uncounted", None)]
+    second = [("separate", 8), ("seperate", 1), ("separate", None), (None, 5)]
+    counts = spark.createDataFrame(first + second, "word string, n int")
+    assert sorted(group_spelling_variants(counts, count_column="n").collect()) == [
+        ("separate", None, "separate", 20, 1, None),
+        ("seperate", "separate", "separate", 2, 1, 20),
+    ]
+
+
 def test_odd_rows_and_empty_table(spark):
     documents = odd_documents(spark).where("doc_id IS DISTINCT FROM 8")
     found = group_spelling_variants(word_occurrences(documents, min_letters=6), min_letters=6)
