@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoutline.functions.large_groups import slice_in_order, with_running_totals
-from scoutline.storage import ensure_checkpoint_dir, new_results_folder, write_file, write_table
+from scoutline.llm.common import salted_lookup
+from scoutline.storage import checkpointed, ensure_checkpoint_dir, new_results_folder, write_file, write_table
 
 ARITY = 8
 # A block is a subtree of this many levels: 4,096 nodes.
@@ -114,7 +115,7 @@ def witnessed_blocks(nodes: DataFrame, tops: DataFrame, levels: int, carried: Se
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each node's ``place`` in its ``tree`` from 0, and the tree's ``size``. No tree is sorted by one task."""
     # Range partitioning reads its input twice. The serial number lets a slice end between copies of a row.
-    nodes = nodes.withColumns({"one": F.lit(1), "serial": F.monotonically_increasing_id()}).checkpoint()
+    nodes = checkpointed(nodes.withColumns({"one": F.lit(1), "serial": F.monotonically_increasing_id()}))
     order = [*order, "serial"]
     counted = with_running_totals(slice_in_order(nodes, ["tree"], order), ["tree"], order, ["one"])
     numbers = [(F.col("one_so_far") - 1).alias("place"), F.col("one_total").alias("size")]
@@ -126,8 +127,8 @@ def append_upwards(nodes: DataFrame, order: Sequence[str]) -> tuple[list[DataFra
     block_size, tiers, roots = ARITY**BLOCK_LEVELS, [], None
     nodes = _numbered(nodes, order)
     while True:
-        tiers.append(nodes.withColumn("block", F.expr(f"place div {block_size}")).checkpoint())
-        tops = block_roots(tiers[-1], BLOCK_LEVELS).checkpoint()
+        tiers.append(checkpointed(nodes.withColumn("block", F.expr(f"place div {block_size}"))))
+        tops = checkpointed(block_roots(tiers[-1], BLOCK_LEVELS))
 
         finished = tops.where(F.col("size") <= block_size).select("tree", "node", F.lit(len(tiers)).alias("tiers"))
         roots = finished if roots is None else roots.unionByName(finished)
@@ -176,7 +177,7 @@ def with_witnesses(leaves: DataFrame, group_by: str = "lang", order_by: str = "d
         F.col("group").alias("tree"), "tiers", "witness", "root", F.col("node").alias("subroot")
     )
 
-    witnessed = witness_downwards(tiers, subroots.checkpoint(), ["root", "subroot"])
+    witnessed = witness_downwards(tiers, checkpointed(subroots), ["root", "subroot"])
     columns = {name: F.col("row")[name] for name in leaves.columns}
     columns |= {name: F.col(name) for name in ("subroot", "root", "witness")}
     return witnessed.select(*(column.alias(name) for name, column in columns.items()))
@@ -214,15 +215,13 @@ def verify_documents(documents: DataFrame, manifest: DataFrame, root: str) -> Da
     """Per document, its ``doc_id`` and whether the manifest's witness leads from it to a trusted ``root``.
 
     Only the root needs to be trusted: a forged manifest verifies nothing. A changed or unknown document isn't
-    ``verified``. Repeated rows are each judged, and null ids like any other.
+    ``verified``. Repeated rows are each judged, in many tasks if they are many, and null ids like any other.
     """
     folds = manifest.groupBy("leaf").agg(F.bool_or(fold_witness("leaf") == root).alias("verified"))
-    leaves = documents.select("doc_id", leaf_hash().alias("leaf")).groupBy("doc_id", "leaf").count()
-    return (
-        leaves.join(folds, "leaf", "left")
-        .select("doc_id", F.explode(F.array_repeat(F.col("verified").eqNullSafe(True), F.col("count").cast("int"))))
-        .toDF("doc_id", "verified")
-    )
+    serial = F.monotonically_increasing_id().alias("serial")
+    leaves = checkpointed(documents.select("doc_id", leaf_hash().alias("leaf"), serial))
+    judged = salted_lookup(leaves, folds, "leaf", spread_by="serial")
+    return judged.select("doc_id", F.col("verified").eqNullSafe(True).alias("verified"))
 
 
 def audit_documents(documents: DataFrame, manifest: DataFrame, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from scoutline.llm.manifest import (
     with_witnesses,
     write_manifest,
 )
+from scoutline.storage import removing_intermediates
 from tests.llm.corpora import DOCUMENTS, documents_of, odd_documents
 
 
@@ -114,6 +115,19 @@ def test_an_audit_finds_what_is_gone_and_refuses_a_manifest_that_hides_it(spark)
     assert audit_documents(later.limit(0), built.limit(0), "").collect() == []
 
 
+def test_many_copies_of_a_row_are_verified_by_several_tasks(spark, set_conf, leftovers):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = documents_of(spark, [(1, "listed")] * 2_000 + [(2, "unlisted")])
+    with removing_intermediates(spark):
+        built = build_manifest(documents_of(spark, [(1, "listed")]))
+        verdicts = verify_documents(copies, built, built.first().root)
+        tasks = verdicts.withColumn("task", F.spark_partition_id()).groupBy("verified", "task").count().collect()
+
+    verified = [row["count"] for row in tasks if row.verified]
+    assert sum(verified) == 2_000 and max(verified) < 1_000 and len(tasks) == len(verified) + 1
+    assert not leftovers()
+
+
 def test_odd_rows_and_empty_table(spark):
     documents = odd_documents(spark)
     built = with_witnesses(documents.withColumns({"leaf": manifest.leaf_hash(), "root": F.lit(1)}).drop("text"))
