@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.storage import ensure_checkpoint_dir
+from scoutline.storage import checkpointed, ensure_checkpoint_dir
 
 SHARD_COUNT = 24
 # What a stored document takes beside its text: its id.
@@ -48,8 +48,8 @@ def assign_shards(
         *(key.alias(name) for name, key in keys.items()),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         F.monotonically_increasing_id().alias("row_id"),
-    ).checkpoint()
-    ranged = numbered.drop("row").repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    ).transform(checkpointed)
+    ranged = checkpointed(numbered.drop("row").repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
 
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     all_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
