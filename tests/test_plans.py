@@ -118,6 +118,11 @@ def test_rows_of_a_hot_key_are_spread_for_joins(plan_of, job, hot_key):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_uploads_are_not_broadcast_however_small_they_are_estimated(plan_of, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1g")
+    assert "Broadcast" not in plan_of(responses.resolve_uploads)
+
+
 def test_the_return_model_scores_only_after_the_lists_are_cut(plan_of):
     after_the_cut, _, before_the_cut = plan_of(serving.recommend_creators).partition("Window [")
     assert (after_the_cut.count("sum_leaves("), before_the_cut.count("sum_leaves(")) == (3, 1)
