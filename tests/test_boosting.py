@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from scoutline.operators import boosting
+from scoutline.operators import boosting, explanation, scoring
 from scoutline.plans import training
-from scoutline.schemas import FEATURES, SCORED_CLASSES
+from scoutline.schemas import FEATURES, MODEL_CODES, NUMERIC_FEATURES, SCORED_CLASSES
 from scoutline.storage import checkpointed
 
 SETTINGS = training.BoostingSettings(max_depth=3, max_bins=32)
@@ -73,3 +73,17 @@ def test_an_input_that_is_no_number_is_refused(spark):
     examples = noisy_examples(spark, 100, [1.0] * 3).withColumn("inputs", F.lit([float("nan")] * len(FEATURES)))
     with pytest.raises(PythonException, match="NaN or infinite"):
         boosting.boost(examples, "match", 1, SETTINGS)
+
+
+def test_attributions_of_a_reloaded_model_add_up_to_its_margins(spark, tmp_path):
+    examples = noisy_examples(spark, 600, [1.0] * 3)
+    nodes, codes = boosting.boost(examples, "roi", 2, SETTINGS), spark.createDataFrame([], MODEL_CODES)
+    scoring.save_model(spark, scoring.Model("roi", nodes, codes), str(tmp_path))
+    (model,) = scoring.load_models(spark, str(tmp_path), ["roi"])
+
+    numbers = [F.col("inputs")[FEATURES.index(name)].alias(name) for name in NUMERIC_FEATURES]
+    rows = explanation.with_attributions(scoring.with_margins(examples.select(numbers), [model]), model).collect()
+
+    assert len(rows) == 3 * 600
+    margins = [row.roi_margins[row.class_no] for row in rows]
+    assert [row.base_value + sum(row.attributions) for row in rows] == pytest.approx(margins, abs=1e-9)
