@@ -87,3 +87,18 @@ def test_attributions_of_a_reloaded_model_add_up_to_its_margins(spark, tmp_path)
     assert len(rows) == 3 * 600
     margins = [row.roi_margins[row.class_no] for row in rows]
     assert [row.base_value + sum(row.attributions) for row in rows] == pytest.approx(margins, abs=1e-9)
+
+
+def test_a_stopped_fit_leaves_no_checkpoints(spark, monkeypatch, leftovers):
+    examples, grow_trees = noisy_examples(spark, 600, [1.0] * 3), boosting._grow_trees
+    stored_before = leftovers()
+
+    def grow_and_stop(*arguments):
+        grow_trees(*arguments)
+        assert leftovers() > stored_before
+        raise InterruptedError
+
+    monkeypatch.setattr(boosting, "_grow_trees", grow_and_stop)
+    with pytest.raises(InterruptedError):
+        boosting.boost(examples, "match", 2, SETTINGS)
+    assert leftovers() == stored_before
