@@ -340,3 +340,23 @@ def test_from_rosters_to_explanations_of_the_reloaded_models(spark, sample_dir,
 
     assert len(read_json_lines(tmp_path / "explanation" / "insights")) == 10
     assert all((tmp_path / name).exists() for name in ("skipped_files", "failed_channels", "roi_training/report.json"))
+
+
+def test_predictions_are_joined_to_whole_vectors_and_not_broadcast_uncounted(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("scoutline.functions.large_groups.BROADCAST_ROWS", 0)
+    settings = training.BoostingSettings(folds=2, round_limit=1, max_depth=2, concurrent_fits=9)
+
+    explained = training.rosters_to_explanations(spark, sample_dir, str(tmp_path), settings=settings)
+
+    plan = explained._jdf.queryExecution().executedPlan().toString()
+    after_the_joins, _, up_to_the_joins = plan.partition("SortMergeJoin")
+    assert "attribution#" in after_the_joins and "attribution#" not in up_to_the_joins
+    assert "BroadcastExchange" not in plan
+
+    catalog, models = scoring.read_catalog(spark, str(tmp_path)), scoring.load_models(spark, f"{tmp_path}/models")
+    expected = (
+        spark.read.parquet(f"{tmp_path}/explanation/attributions.parquet")
+        .join(scoring.class_probabilities(catalog, models), ["channel_id", "model", "class_no"])
+        .join(training.read_splits(spark, str(tmp_path)), ["channel_id", "model"])
+    )
+    assert sorted(explained.collect()) == sorted(expected.select(explained.columns).collect())
