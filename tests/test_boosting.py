@@ -4,6 +4,7 @@ from dataclasses import replace
 from operator import itemgetter
 
 import pytest
+from pyspark import RDD
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -102,3 +103,47 @@ def test_a_stopped_fit_leaves_no_checkpoints(spark, monkeypatch, leftovers):
     with pytest.raises(InterruptedError):
         boosting.boost(examples, "match", 2, SETTINGS)
     assert leftovers() == stored_before
+
+
+def test_folds_share_their_passes_and_each_gets_the_trees_of_its_own_rows(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 5_000)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    parts = [noisy_examples(spark, 3_000, [1.0] * 3), noisy_examples(spark, 5_000, [1.0, 1.7, 0.6])]
+    rounds, passes, collect = 3, [], RDD.collectAsMap
+    monkeypatch.setattr(RDD, "collectAsMap", lambda cuts: passes.append(cuts) or collect(cuts))
+
+    models = training.fit_models(parts, spark.range(0), "roi", rounds, SETTINGS)
+
+    assert len(passes) == rounds * SETTINGS.max_depth
+    for part, model in zip(parts, models, strict=True):
+        assert model.nodes == [pytest.approx(node) for node in boosting.boost(part, "roi", rounds, SETTINGS)]
+
+
+def test_only_the_smaller_side_of_a_cut_is_summed(spark, monkeypatch):
+    examples, histograms = noisy_examples(spark, 3_000, [1.0] * 3), boosting._histograms
+    summed_rows = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        for place, (number, (histogram, *bounds)) in histograms(*arguments):
+            summed_rows.add(0 if isinstance(histogram, int) else int(histogram[0, 0].sum()))
+            yield place, (number, (histogram, *bounds))
+
+    monkeypatch.setattr(boosting, "_histograms", counted)
+    nodes = boosting.boost(examples, "match", 1, replace(SETTINGS, max_depth=2))
+
+    root = nodes[0]
+    assert summed_rows.value == root["cover"] + min(nodes[root[side]]["cover"] for side in ("left_no", "right_no"))
+
+
+@pytest.mark.parametrize(
+    ("counts", "classes", "tasks"),
+    [
+        ([20_000, 20_000, 40_000], 3, [1, 1, 1]),
+        ([200_000, 200_000, 400_000], 3, [2, 2, 4]),
+        ([1_200_000, 1_200_000, 2_400_000], 1, [3, 3, 6]),
+        ([100_000_000], 1, [50]),
+    ],
+)
+def test_tasks_follow_the_work_of_all_classes_and_share_the_cores(counts, classes, tasks):
+    assert boosting._task_counts(counts, classes, cores=12) == tasks
